@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -50,7 +50,7 @@ class Clean(Step):
             series = series.fill_forward(**{name: name for name in with_holes})
             series = series.add(_has_price=f"coalesce({', '.join(prices)}) IS NOT NULL")
         series = series.looking(self.back).add(**{name: f"coalesce(double({name}), 0D)" for name in volume})
-        series = replace(self._clip(series, [*prices, *volume]), never_null=series.never_null.union(volume))
+        series = self._clip(series, [*prices, *volume]).known_filled(volume)
         return series.keep("_has_price") if with_holes else series
 
     def _clip(self, series: SeriesFrame, columns: list[str]) -> SeriesFrame:

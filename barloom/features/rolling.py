@@ -60,7 +60,7 @@ class RollingStats(Step):
             for statistic, formula in self._formulas(window).items():
                 if statistic in self.stats:
                     columns[f"{self.price_col}_{STATISTICS[statistic]}{window}"] = formula
-            for function in ("avg", "stddev_pop", "min", "max", "skewness", "kurtosis"):
+            for function in ("avg", "stddev_pop", "min", "max", "collect_list"):
                 if any(f"_{function}{window}" in formula for formula in columns.values()):
                     moments[f"_{function}{window}"] = series.rolling(function, self.price_col, window)
         series = series.add(**moments).add_features(**columns).drop(*moments)
@@ -68,8 +68,14 @@ class RollingStats(Step):
 
     def _formulas(self, w: int) -> dict[str, str]:
         deviation = denoised_deviation(f"_stddev_pop{w}")
-        skew = f"IF({deviation} = 0, 0, _skewness{w} * sqrt({w * (w - 1)}) / {w - 2})"
-        kurt = f"IF({deviation} = 0, -3, ({w + 1} * _kurtosis{w} + 6) * {w - 1} / {(w - 2) * (w - 3)})"
+
+        # Spark's own skewness and kurtosis compile to methods too large for the JIT, and are ten times slower.
+        def standardised_moment(order: int) -> str:
+            term = " * ".join([f"(x - _avg{w})"] * order)
+            return f"aggregate(_collect_list{w}, 0D, (total, x) -> total + {term}) / {w} / pow(_stddev_pop{w}, {order})"
+
+        skew = f"IF({deviation} = 0, 0, {standardised_moment(3)} * sqrt({w * (w - 1)}) / {w - 2})"
+        kurt = f"IF({deviation} = 0, -3, ({w + 1} * ({standardised_moment(4)} - 3) + 6) * {w - 1} / {(w - 2) * (w - 3)})"
         return {
             "mean": f"_avg{w}",
             "std": deviation,

@@ -98,7 +98,7 @@ class PrincipalComponents(FittedStep):
         if (self.n_components or 0) > len(features):
             raise ValueError(f"Cannot find {self.n_components} components in {len(features)} features")
         if not self._is_saved(series):
-            series = series.materialized()
+            series = series.checkpointed()
         fit = (self._saved_fit(series, lambda: _fit_axes(series)) if self.state else _fit_axes(series)).first()
         if fit is None:
             series, means, axes = series.keep_series("false"), np.zeros(len(features)), np.eye(len(features))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from barloom.functions.columns import literals
+from barloom.functions.columns import listed, literals
 from barloom.functions.times import DAY_SECONDS
 
 # Minutes per bar.
@@ -16,9 +16,8 @@ INTERVALS = (*INTRADAY_MINUTES, *PERIODS)
 DAILY = "1d"
 
 
-def _by_interval(choices: Mapping[str, object], otherwise: object = "NULL") -> str:
-    branches = " ".join(f"WHEN '{interval}' THEN {choice}" for interval, choice in choices.items())
-    return f"CASE bar_interval {branches} ELSE {otherwise} END"
+def _by_interval(choices: Mapping[str, object]) -> str:
+    return "map(" + listed(f"'{interval}', {choice!r}" for interval, choice in choices.items()) + ")[bar_interval]"
 
 
 IS_KNOWN = f"bar_interval IN ({literals(INTERVALS)})"
@@ -26,11 +25,9 @@ IS_INTRADAY = f"bar_interval IN ({literals(INTRADAY_MINUTES)})"
 IS_DAILY = f"bar_interval = '{DAILY}'"
 
 # The least time between two slots. An unknown interval is taken as daily.
-STEP_SECONDS = _by_interval(
-    {interval: f"{minutes * 60}L" for interval, minutes in INTRADAY_MINUTES.items()}
-    | {interval: f"{PERIOD_DAYS[period] * DAY_SECONDS}L" for interval, period in PERIODS.items()},
-    f"{DAY_SECONDS}L",
-)
+_SECONDS = {interval: minutes * 60 for interval, minutes in INTRADAY_MINUTES.items()}
+_SECONDS |= {interval: PERIOD_DAYS[period] * DAY_SECONDS for interval, period in PERIODS.items()}
+STEP_SECONDS = f"coalesce({_by_interval(_SECONDS)}, {DAY_SECONDS}L)"
 STEP_MICROS = f"({STEP_SECONDS} * 1000000)"
 
 # A session's intraday grid starts at market_open and steps on while it is before market_close.
@@ -41,8 +38,8 @@ IS_ON_GRID = f"{SINCE_OPEN} % {STEP_MICROS} = 0"
 
 def period_start(day: str) -> str:
     """The first day of the interval's period around ``day``. Weeks start on Monday."""
-    longer = {interval: f"trunc({day}, '{period}')" for interval, period in PERIODS.items() if period != "day"}
-    return _by_interval(longer, day)
+    longer = {interval: period for interval, period in PERIODS.items() if period != "day"}
+    return f"coalesce(trunc({day}, {_by_interval(longer)}), {day})"
 
 
 def next_period_start(day: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,11 @@ ZONE_LINKS = {
 }
 
 
+def instant_literal(moment: datetime) -> str:
+    """A Python time as a literal. One without a zone is taken as UTC."""
+    return f"TIMESTAMP_LTZ '{moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()}'"
+
+
 def utc_date(instant: str) -> str:
     """The UTC day of an instant."""
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {DAY_SECONDS})))"

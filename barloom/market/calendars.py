@@ -5,11 +5,13 @@ A calendar has one row per day at most, however large the store is, so windows o
 
 from __future__ import annotations
 
+from datetime import date, time
+
 from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, literal
 from barloom.functions.intervals import IS_INTRADAY
-from barloom.functions.times import plus_micros, utc_date
+from barloom.functions.times import instant_of, plus_micros, utc_date
 
 DEFAULT_CALENDAR = "NYSE"
 
@@ -24,6 +26,28 @@ def _block(day: str) -> str:
     return f"unix_date({day}) DIV {_BLOCK_DAYS}"
 
 
+def weekday_sessions(
+    name: str, zone: str, hours: tuple[time, time], days: tuple[date, date], exceptions: DataFrame
+) -> DataFrame:
+    """The sessions of an exchange that trades Monday to Friday between the given local ``hours``, on inclusive ``days``.
+
+    ``exceptions`` has a ``session_date`` and an ``early_close`` such as ``13:00:00``; without one the day is a holiday.
+    """
+    (opens, closes), (first, last) = hours, days
+
+    def instant(clock: str) -> str:
+        return instant_of(f"CAST(concat(session_date, ' ', {clock}) AS TIMESTAMP_NTZ)", literal(zone))
+
+    dates = exceptions.sparkSession.range((last - first).days + 1).selectExpr(f"DATE '{first}' + int(id) AS session_date")
+    marked = dates.join(add_columns(exceptions, is_holiday="early_close IS NULL"), "session_date", "left")
+    return marked.where("weekday(session_date) < 5 AND is_holiday IS NOT TRUE").selectExpr(
+        f"{literal(name)} AS calendar_name",
+        "session_date",
+        f"{instant(literal(str(opens)))} AS market_open",
+        f"{instant(f'coalesce(early_close, {literal(str(closes))})')} AS market_close",
+    )
+
+
 def on_calendar(rows: DataFrame, calendar: str) -> DataFrame:
     """Put all rows on one calendar."""
     return add_columns(rows, calendar_name=literal(calendar))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from barloom.functions.columns import add_columns
+from barloom.functions.columns import add_columns, literal
 from barloom.functions.intervals import IS_KNOWN
 from barloom.functions.numbers import double, finite
-from barloom.functions.times import DAY_MICROS, parse_instant, plus_micros
+from barloom.functions.times import DAY_MICROS, instant_literal, local_time, parse_instant, plus_micros
 from barloom.market.instruments import IS_BAD_TICKER
 from barloom.operators.ranking import last_per_key
 from barloom.schemas import ACCEPTED_BARS, BAR_VALUES, FEED_BAR_KEY, PRICE_TYPE, PRICES, REJECTED_BARS
@@ -33,6 +36,25 @@ _REASON = f"""CASE
 END"""
 
 
+def as_feed(download: DataFrame, ticker: str, interval: str, fetched_at: datetime) -> DataFrame:
+    """Turn one download as vendors shape it into feed rows.
+
+    Its first column is the time (UTC if it has no zone). ``Open``, ``High``, ``Low``, ``Close``, ``Volume`` and an
+    optional ``Adj Close`` are found in any case, and other columns are dropped.
+    """
+    named = download.toDF("bar_time", *(name.lower().replace(" ", "_") for name in download.columns[1:]))
+    require_columns(named.columns, BAR_VALUES, "The download")
+    is_instant = isinstance(named.schema["bar_time"].dataType, TimestampType)
+    rows = named.selectExpr(
+        f"{literal(ticker)} AS ticker",
+        f"{literal(interval)} AS bar_interval",
+        f"string({local_time('bar_time', literal('UTC')) if is_instant else 'bar_time'}) AS bar_time",
+        *(f"double({name if name in named.columns else 'NULL'}) AS {name}" for name in (*BAR_VALUES, "adj_close")),
+        f"{instant_literal(fetched_at)} AS fetched_at",
+    )
+    return add_columns(rows, feed_id="xxhash64(*)")
+
+
 def check_feed(feed: DataFrame) -> DataFrame:
     """Add ``date_time``, and the ``reason`` why the store cannot take a row, which is null if it can."""
     require_columns(feed.columns, BAR_VALUES, "The feed")

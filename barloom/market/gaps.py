@@ -18,6 +18,7 @@ from barloom.operators.ranking import last_per_key
 from barloom.schemas import PRICES, SERIES_KEY
 
 _INSTRUMENT_DAY = ["instrument_id", "session_date"]
+_ALL_STEPS = f"sequence(0L, {GRID_SIZE} - 1)"
 
 
 def _dated(bars: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def plan_backfill(missing: DataFrame, feed: DataFrame, instruments: DataFrame) -
     ).drop("run")
 
 
-def session_grids(prices: DataFrame, sessions: DataFrame, calendar: str = DEFAULT_CALENDAR) -> DataFrame:
+def _session_grids(prices: DataFrame, sessions: DataFrame, calendar: str) -> DataFrame:
     """One row per intraday series and session that overlaps it, with the ``filled`` steps of the session's grid."""
     spans = aggregate(prices.where(IS_INTRADAY), SERIES_KEY, first_time="min(date_time)", last_time="max(date_time)")
     # A session is dated by its exchange's clock, so its hours may fall on neighbouring UTC days.
@@ -97,7 +98,15 @@ def session_grids(prices: DataFrame, sessions: DataFrame, calendar: str = DEFAUL
 
 def missing_times(prices: DataFrame, sessions: DataFrame, calendar: str = DEFAULT_CALENDAR) -> DataFrame:
     """The grid times between each intraday series' first and last bar at which it has no bar."""
-    empty_steps = f"explode(array_except(sequence(0L, {GRID_SIZE} - 1), filled))"
-    steps = add_columns(session_grids(prices, sessions, calendar), step=empty_steps)
-    times = add_columns(steps, date_time=plus_micros("market_open", f"step * {STEP_MICROS}"))
+    return _grid_times(_session_grids(prices, sessions, calendar), f"array_except({_ALL_STEPS}, filled)")
+
+
+def expected_times(prices: DataFrame, sessions: DataFrame, calendar: str = DEFAULT_CALENDAR) -> DataFrame:
+    """All grid times between each intraday series' first and last bar."""
+    return _grid_times(_session_grids(prices, sessions, calendar), _ALL_STEPS)
+
+
+def _grid_times(grids: DataFrame, steps: str) -> DataFrame:
+    stepped = add_columns(grids, step=f"explode({steps})")
+    times = add_columns(stepped, date_time=plus_micros("market_open", f"step * {STEP_MICROS}"))
     return times.where("date_time BETWEEN first_time AND last_time").select(*SERIES_KEY, "date_time", "session_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, listed, literals
 from barloom.operators.ranking import first_per_key, number_rows
@@ -43,8 +43,8 @@ def with_ticker(rows: DataFrame, instruments: DataFrame, how: str = "inner") ->
 
 def list_instruments(instruments: DataFrame, limit: int | None = None) -> DataFrame:
     """Instruments with their ``list_position`` by id. A limit of ``None`` or 0 lists all."""
-    listing, _ = number_rows(instruments.orderBy("id").limit(limit) if limit else instruments, ["id"], "list_position")
-    return listing.selectExpr("list_position", *instruments.columns)
+    chosen = instruments.orderBy("id").limit(limit) if limit else instruments
+    return number_rows(chosen, ["id"], "list_position", chosen.count()).selectExpr("list_position", *instruments.columns)
 
 
 def look_up_tickers(instruments: DataFrame, *mentions: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def register_tickers(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return warehouse.read(INSTRUMENTS)
 
 
-def _add_unknown(warehouse: Warehouse, candidates: DataFrame) -> int:
+def _add_unknown(warehouse: Warehouse, candidates: DataFrame) -> Column:
     table = warehouse.table(INSTRUMENTS)
     return table.append_with_ids(candidates.join(table.read(), "ticker", "left_anti"), ["ticker"])
 
@@ -82,10 +82,10 @@ def create_instruments(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     fields = {name: f"{_entry_for(name)}.field_value" for name in FIELD_LIMITS}
     accepted = add_columns(calls.where("reason IS NULL"), ticker="upper(ticker)", **fields)
     candidates = first_per_key(accepted, ["ticker"], _CALL_ORDER).select("ticker", *fields)
-    first_id, _ = run_together(
+    is_new, _ = run_together(
         warehouse.spark, lambda: _add_unknown(warehouse, candidates), lambda: _set_aside(warehouse, calls)
     )
-    return add_columns(warehouse.read(INSTRUMENTS), is_new=f"id >= {first_id}")
+    return warehouse.read(INSTRUMENTS).withColumn("is_new", is_new)
 
 
 def update_instruments(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

@@ -155,6 +155,16 @@ def trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits
 
 
+def present_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct UTC days on which each instrument has a daily bar."""
+    return gaps.days_with_bars(read_table(spark, data_dir, PRICE_DATA))
+
+
+def intraday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time at which the calendar expects a bar, within the span of each intraday series."""
+    return gaps.expected_times(*_prices_and_sessions(spark, data_dir))
+
+
 def missing_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions on which a daily series has no bar."""
     return gaps.missing_days(*_prices_and_sessions(spark, data_dir)).drop("session_number")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.market.coverage import check_coverage
-from barloom.market.feed import quarantine_rejects, winning_bars
+from barloom.market.feed import accepted_rows, adjust_for_actions, quarantine_rejects, winning_bars
 from barloom.market.instruments import register_tickers, with_instrument_id, with_ticker
 from barloom.market.requests import resolve_requests, scan_store
 from barloom.operators.ranges import inside_any_range
@@ -25,7 +25,7 @@ from barloom.schemas import (
     REJECTED_REQUESTS,
     SERIES_KEY,
 )
-from barloom.session import materialize, run_together
+from barloom.session import materialize, materialize_and_measure, run_together
 from barloom.sources.tables import read_feed
 from barloom.sources.warehouse import Warehouse
 
@@ -44,26 +44,33 @@ def stored_bars(warehouse: Warehouse) -> DataFrame:
     return bars.selectExpr("ticker", *BAR_KEY, *BAR_VALUES)
 
 
-def upsert_bars(warehouse: Warehouse, winners: DataFrame) -> None:
-    """Insert or replace bars that are named by ticker, registering the tickers that are new."""
+def upsert_bars(warehouse: Warehouse, winners: DataFrame) -> int:
+    """Insert or replace bars that are named by ticker, registering the tickers that are new. Returns their number."""
+    winners, count = materialize_and_measure(winners, "count(*)")
     warehouse.table(PRICE_DATA).merge(with_instrument_id(winners, register_tickers(warehouse, winners)))
+    return count
 
 
 def sync_feed(warehouse: Warehouse, feed: DataFrame) -> SyncResult:
     """Merge the last valid delivery of every bar into the store, and quarantine the invalid rows."""
-    winners = materialize(winning_bars(feed))
-    n_affected, *_ = run_together(
-        warehouse.spark,
-        winners.count,
-        lambda: quarantine_rejects(warehouse, feed),
-        lambda: upsert_bars(warehouse, winners),
+    n_affected, _ = run_together(
+        warehouse.spark, lambda: upsert_bars(warehouse, winning_bars(feed)), lambda: quarantine_rejects(warehouse, feed)
     )
     return SyncResult(n_affected, stored_bars(warehouse))
 
 
-def sync_prices(warehouse: Warehouse, feed_path: str) -> SyncResult:
-    """Sync the vendor bars that have landed at ``feed_path``."""
-    return sync_feed(warehouse, read_feed(warehouse.spark, feed_path))
+def sync_prices(warehouse: Warehouse, feed_path: str, adjusted: bool = False, create_unknown: bool = True) -> SyncResult:
+    """Sync the vendor bars that have landed at ``feed_path``.
+
+    ``adjusted`` stores prices adjusted for splits and dividends; a store should always be synced the same way.
+    Without ``create_unknown``, a feed with a valid bar of an unknown ticker is refused before anything is written.
+    """
+    feed = read_feed(warehouse.spark, feed_path)
+    if not create_unknown:
+        unknown = accepted_rows(feed).join(warehouse.read(INSTRUMENTS), "ticker", "left_anti").select("ticker").first()
+        if unknown:
+            raise ValueError(f"The feed has bars of unknown tickers, such as {unknown.ticker!r}")
+    return sync_feed(warehouse, adjust_for_actions(feed) if adjusted else feed)
 
 
 def compare_with_store(winners: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:
@@ -91,7 +98,8 @@ def preview_sync(feed: DataFrame, instruments: DataFrame, prices: DataFrame) ->
 
 def feed_within(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     """The winning bars that lie in any of the ranges, which name their series by ticker."""
-    return materialize(inside_any_range(materialize(winning_bars(feed)), ranges, FEED_SERIES_KEY))
+    winners, ranges = run_together(feed.sparkSession, lambda: materialize(winning_bars(feed)), lambda: materialize(ranges))
+    return inside_any_range(winners, ranges, FEED_SERIES_KEY)
 
 
 def read_through(warehouse: Warehouse, requests: DataFrame, feed: DataFrame) -> DataFrame:

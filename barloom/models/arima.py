@@ -13,12 +13,12 @@ from barloom.features.cleaning import Clean
 from barloom.features.labels import HOLDOUT_ROWS, NextClose, Split
 from barloom.features.shaping import Difference
 from barloom.features.steps import check_counts, run_steps
-from barloom.functions.columns import add_columns, aggregate, listed
+from barloom.functions.columns import add_columns, aggregate
 from barloom.functions.numbers import finite, mape
 from barloom.operators.least_squares import fit_least_squares, fitted_value
 from barloom.operators.series import SeriesFrame
 from barloom.operators.skew import look_up
-from barloom.session import materialize
+from barloom.session import checkpoint, materialize
 
 # A series needs this many training rows per coefficient of the long autoregression.
 ROWS_PER_COEFFICIENT = 4
@@ -45,14 +45,14 @@ def fit_arima(
         target=f"lead(close_diff1) {returns.over()}",
         **{name: f"lag(close_diff1, {lag}) {returns.over()}" for lag, name in enumerate(recent)},
     )
-    rows = materialize(lagged.keep_complete(recent).feature_rows(["split_name", "close", "next_close", "target", *recent]))
+    rows = checkpoint(lagged.keep_complete(recent).feature_rows(["split_name", "close", "next_close", "target", *recent]))
     is_example = "split_name = 'train' AND target IS NOT NULL"
 
     long_fits = fit_least_squares(rows.where(is_example), keys, recent[:long_order], "target")
     usable = long_fits.where(f"n_rows >= {ROWS_PER_COEFFICIENT * (long_order + 1)}").select(*keys, "intercept", "coefficients")
     shocks = {f"e{lag}": f"r{lag} - ({fitted_value(recent[lag + 1 : lag + 1 + long_order])})" for lag in range(q)}
     with_shocks = add_columns(look_up(rows, usable, keys, ["date_time"]), **shocks)
-    examples = materialize(with_shocks.drop("intercept", "coefficients", *recent[p:]))
+    examples = checkpoint(with_shocks.drop("intercept", "coefficients", *recent[p:]))
 
     inputs = [*recent[:p], *shocks]
     fits = materialize(fit_least_squares(examples.where(is_example), keys, inputs, "target"))

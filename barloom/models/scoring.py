@@ -20,83 +20,101 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barloom.functions.columns import add_columns, listed, literals
-from barloom.operators.skew import GroupSizes
+from barloom.functions.columns import add_columns, aggregate, listed, literals
+from barloom.operators.series import SeriesFrame
 
 LINEAR, FOREST, RELATIVE_FOREST = "linear", "forest", "relative_forest"
 IS_FOREST = f"estimator IN ({literals([FOREST, RELATIVE_FOREST])})"
 
-# A forest with more rows to score is copied, and each copy takes this many.
-SHARD_ROWS = 32_768
+BLOCK_ROWS = 1024
 
 
-def input_vector(features: Sequence[str]) -> str:
-    """The ``inputs`` array of the named columns."""
-    return f"CAST(array({listed(f'double({name})' for name in features)}) AS array<double>)"
+def linear_terms(input_names: str) -> str:
+    """A registry row as an intercept and weights by place among the given input names; null unless it is linear."""
+    place = f"int(array_position({input_names}, named.feature)) - 1"
+    terms = f"transform(weights, named -> struct({place} AS place, named.weight AS weight))"
+    return f"IF(estimator = '{LINEAR}', struct(intercept, {terms} AS terms), NULL)"
 
 
-def predict(
-    rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str], any_forests: bool = True
-) -> DataFrame:
-    """Replace ``inputs`` by the ``prediction`` of the model that ``on`` names.
+def linear_value(model: str, inputs: str) -> str:
+    """The prediction of :func:`linear_terms` for an array of inputs."""
+    total = f"aggregate({model}.terms, {model}.intercept, (total, term) -> total + term.weight * get({inputs}, term.place))"
+    return f"IF({inputs} IS NULL, NULL, {total})"
 
-    Linear models are joined to their rows. Forests can be large, so rows are grouped by forest instead and meet
-    one copy of it; that reads ``rows`` more than once, which a caller who has no forests can turn off.
-    """
-    if not any_forests:
-        return _predict_linear(rows, models, on)
-    forests = models.where(IS_FOREST)
-    flagged = rows.join(forests.selectExpr(*on, "true AS _is_forest"), list(on), "left")
-    needs_forest = "_is_forest IS NOT NULL AND inputs IS NOT NULL"
-    others = _predict_linear(flagged.where(f"NOT ({needs_forest})").drop("_is_forest"), models, on)
-    return others.unionByName(_predict_forests(flagged.where(needs_forest).drop("_is_forest"), forests, on, row_id))
 
+def input_vector(features: Sequence[str]) -> str:
+    """The ``inputs`` array of the named columns."""
+    return f"CAST(array({listed(f'double({name})' for name in features)}) AS array<double>)"
 
-def _predict_linear(rows: DataFrame, models: DataFrame, on: Sequence[str]) -> DataFrame:
-    place = "int(array_position(input_names, named.feature)) - 1"
-    terms = f"transform(weights, named -> struct({place} AS place, named.weight AS weight))"
-    linear = models.where(f"estimator = '{LINEAR}'").selectExpr(*on, "intercept AS _intercept", f"{terms} AS _terms")
-    total = "aggregate(_terms, _intercept, (total, term) -> total + term.weight * get(inputs, term.place))"
-    scored = add_columns(rows.join(linear, list(on), "left"), prediction=f"IF(inputs IS NULL, NULL, {total})")
-    return scored.drop("inputs", "_intercept", "_terms")
 
+def in_blocks(series: SeriesFrame) -> SeriesFrame:
+    """Add ``block``, which numbers the runs of a series' rows that are scored together."""
+    return series.numbered().add(block=f"_position DIV {BLOCK_ROWS}")
 
-def _predict_forests(rows: DataFrame, forests: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-    demand = GroupSizes.measure(rows, on, SHARD_ROWS)
-    shards = demand.salt(rows, row_id).drop("_salts")
-    copies = demand.replicate(forests.select(*on, "estimator", "input_names", "nodes"))
-    # Fresh column ids keep Spark from taking the two sides, which share ancestors, for an ambiguous self-join.
-    shards, copies = (side.toDF(*side.columns).groupBy(*on, "_salt") for side in (shards, copies))
-    schema = rows.drop("inputs").schema.toNullable().add("prediction", "double")
 
-    def score_shard(shard: pa.Table, forest: pa.Table) -> pa.Table:
-        predictions = _forest_predictions(shard["inputs"].combine_chunks(), forest) if len(shard) else np.empty(0)
-        scored = shard.drop_columns(["inputs", "_salt"])
-        return scored.append_column("prediction", pa.array(predictions, mask=np.isnan(predictions)))
+def predict_linear(rows: DataFrame, models: DataFrame, on: Sequence[str]) -> DataFrame:
+    """:func:`predict` for a caller who knows that no model is a forest. It needs neither blocks nor Python."""
+    paired = rows.join(models.selectExpr(*on, f"{linear_terms('input_names')} AS _linear"), list(on), "left")
+    return add_columns(paired, prediction=linear_value("_linear", "inputs")).drop("inputs", "_linear")
 
-    return shards.cogroup(copies).applyInArrow(score_shard, schema)
 
+def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], block: Sequence[str]) -> DataFrame:
+    """Replace ``inputs`` by the ``prediction`` of the model that ``on`` names.
 
-def _forest_predictions(vectors: pa.ListArray, forest: pa.Table) -> np.ndarray:
+    Forests can be large, so a model is not joined to every row but to every block: the rows that agree in the
+    columns ``block``, of which there must be few. A model that many assets share is simply met by many blocks.
+    """
+    block_key = list(dict.fromkeys([*block, *on]))
+    others = [name for name in rows.columns if name not in block_key]
+    blocks = aggregate(rows, block_key, _rows=f"collect_list(struct({listed(others)}))")
+    paired = blocks.join(models.select(*on, "estimator", "intercept", "weights", "nodes", "input_names"), list(on), "left")
+    walk = F.arrow_udf(_walk_forests, "array<double>")
+    walked = paired.withColumn("_leaves", walk("nodes", "input_names", F.expr(f"IF({IS_FOREST}, _rows.inputs, NULL)")))
+    unpacked = walked.selectExpr(
+        *block_key,
+        "estimator",
+        f"{linear_terms('input_names')} AS _linear",
+        *(f"int(array_position(input_names, '{name}')) - 1 AS _{name}" for name in ("close", "price_unit")),
+        "arrays_zip(_rows, _leaves) AS _pairs",
+    ).selectExpr("*", "inline(_pairs) AS (_row, _leaf)")
+    return unpacked.selectExpr(
+        *block_key,
+        *(f"_row.{name}" for name in others if name != "inputs"),
+        f"""CASE estimator WHEN '{LINEAR}' THEN {linear_value("_linear", "_row.inputs")} WHEN '{FOREST}' THEN _leaf
+            WHEN '{RELATIVE_FOREST}' THEN get(_row.inputs, _close) + get(_row.inputs, _price_unit) * _leaf
+            END AS prediction""",
+    )
+
+
+def _walk_forests(forests: pa.Array, input_names: pa.Array, blocks: pa.Array) -> pa.Array:
+    """Per block, the mean leaf value of each of its rows; an empty list for a null block."""
+    results = [
+        _walk_forest(nodes.values, names.values, block.values) if block.is_valid else []
+        for nodes, names, block in zip(forests, input_names, blocks)
+    ]
+    return pa.array(results, pa.list_(pa.float64()), from_pandas=True)
+
+
+def _walk_forest(nodes: pa.StructArray, names: pa.Array, vectors: pa.ListArray) -> np.ndarray:
     """Walk all rows down all trees of one forest together. NaN stands for null."""
-    names, nodes = forest["input_names"][0].values, forest["nodes"][0].values
-    inputs = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), len(names))
+    result = np.full(len(vectors), np.nan)
     is_inner = nodes.field("leaf_value").is_null().to_numpy(zero_copy_only=False)
     feature = pc.index_in(nodes.field("feature"), names).fill_null(-1).to_numpy()
     if len(nodes) == 0 or (feature[is_inner] < 0).any():
-        return np.full(len(inputs), np.nan)
+        return result
 
     def column(name: str) -> np.ndarray:
         return nodes.field(name).fill_null(0).to_numpy()
 
-    tree = column("tree").astype(np.int64) << 32
-    ids = tree + column("node")
-    by_id = np.argsort(ids)
-    left, right = (by_id[np.searchsorted(ids[by_id], tree + column(side))] for side in ("left_node", "right_node"))
-    threshold = column("threshold")
+    tree, number, threshold = column("tree").astype(np.int64) << 32, column("node"), column("threshold")
+    by_id = np.argsort(tree + number)
+    left, right = (by_id[np.searchsorted((tree + number)[by_id], tree + column(side))] for side in ("left_node", "right_node"))
 
-    at = np.tile(np.flatnonzero(column("node") == 0), (len(inputs), 1))
+    has_inputs = np.flatnonzero(vectors.is_valid().to_numpy(zero_copy_only=False))
+    inputs = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(has_inputs), len(names))
+    at = np.tile(np.flatnonzero(number == 0), (len(inputs), 1))
     row, walk = np.nonzero(is_inner[at])
     while len(row):
         node = at[row, walk]
@@ -104,8 +122,6 @@ def _forest_predictions(vectors: pa.ListArray, forest: pa.Table) -> np.ndarray:
         row, walk = row[is_inner[node]], walk[is_inner[node]]
 
     leaves = column("leaf_value")[at]
-    result = np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1))
-    if forest["estimator"][0].as_py() == RELATIVE_FOREST:
-        close, unit = (inputs[:, names.to_pylist().index(name)] for name in ("close", "price_unit"))
-        result = close + unit * result
-    return np.where(np.isnan(inputs[:, np.unique(feature[is_inner])]).any(axis=1), np.nan, result)
+    lacks_input = np.isnan(inputs[:, np.unique(feature[is_inner])]).any(axis=1)
+    result[has_inputs] = np.where(lacks_input, np.nan, np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1)))
+    return result

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.columns import add_columns, listed, literals
 from barloom.models.linear import as_linear_models
 from barloom.models.registry import register
-from barloom.models.scoring import input_vector, predict
+from barloom.models.scoring import input_vector, predict_linear
 from barloom.models.training import model_name
 from barloom.monitoring.predictions import INSTRUMENT_DAY, STANDARD_TAGS, actual_closes, by_model
 from barloom.operators.least_squares import Group, fit_least_squares, partial_factors, solve_factors, solve_linear
@@ -34,7 +34,7 @@ def stack_models(warehouse: Warehouse, current: DataFrame, prices: DataFrame, ta
     saved = register(warehouse, add_columns(as_linear_models(fits, tags), feature_set="'meta'"))
     models = add_columns(saved, input_names=f"array({literals(tags)})")
     rows = add_columns(days, inputs=input_vector(tags))
-    scored = predict(rows, models, ["model_name"], INSTRUMENT_DAY, any_forests=False)
+    scored = predict_linear(rows, models, ["model_name"])
     return scored.select(*INSTRUMENT_DAY, "actual", "prediction")
 
 

@@ -13,7 +13,6 @@ from barloom.functions.columns import add_columns, aggregate, literal, literals
 from barloom.functions.intervals import IS_DAILY
 from barloom.functions.numbers import finite, relative_error
 from barloom.functions.times import utc_date
-from barloom.market.instruments import with_ticker
 from barloom.operators.ranking import last_per_key
 from barloom.serving.ensembles import Ensembles
 
@@ -86,5 +85,5 @@ def combine_all_models(current: DataFrame) -> DataFrame:
 def combine_as_served(current: DataFrame, ensembles: Ensembles, instruments: DataFrame) -> DataFrame:
     """Per served instrument and day: the ``prediction`` that its strategy makes of its own base models' values."""
     scores = aggregate(current, INSTRUMENT_DAY, scores="collect_list(struct(model_name AS tag, predicted_value AS value))")
-    named = with_ticker(scores, instruments).withColumnRenamed("ticker", "symbol")
-    return ensembles.combine(named, INSTRUMENT_DAY).where("arrays_overlap(scores.tag, tags)")
+    served = scores.join(ensembles.assets_of(instruments), "instrument_id")
+    return ensembles.combine(served, INSTRUMENT_DAY).where("arrays_overlap(scores.tag, tags)")

@@ -76,7 +76,7 @@ def inside_any_range(bars: DataFrame, ranges: DataFrame, keys: Sequence[str]) ->
         f"least(range_end, {bucket_end}) AS range_end",
         f"pmod(xxhash64(range_start, range_end), {MERGE_LOTS}) AS _lot",
     )
-    merged = _merge_overlaps(pieces, [*on, "_lot"])
+    merged = materialize(_merge_overlaps(pieces, [*on, "_lot"]))
     matches = " AND ".join([*(f"bar.{column} = piece.{column}" for column in on), _INSIDE])
     return _bucketed(bars).alias("bar").join(merged.alias("piece"), F.expr(matches), "left_semi").drop("_bucket")
 

@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, listed
-from barloom.session import materialize
+from barloom.operators.skew import MAX_GROUP_ROWS
+from barloom.session import GROUP_ROWS, checkpoint
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -37,14 +38,18 @@ def not_superseded(rows: DataFrame, stored: DataFrame, keys: Sequence[str], orde
     return paired.where(f"(_rival > struct({listed(order)})) IS NOT TRUE").drop("_rival")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> tuple[DataFrame, int]:
-    """Number rows consecutively by ``order``, and count them.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, n_rows: int) -> DataFrame:
+    """Number ``n_rows`` rows from 1 by ``order``.
 
     The rows are sorted into range partitions and numbered within each; only the partition sizes are collected.
     """
-    placed = materialize(add_columns(rows.orderBy(*order), _place="monotonically_increasing_id()"))
+    n_partitions = n_rows // (GROUP_ROWS.of(rows.sparkSession) or MAX_GROUP_ROWS) + 1
+    in_order = rows.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
+    placed, starts = add_columns(in_order, _place="monotonically_increasing_id()"), [1]
     partition = f"int(shiftright(_place, {_PLACE_BITS}))"
-    sizes = dict(aggregate(add_columns(placed, _part=partition), ["_part"], size="count(*)").collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
+    if n_partitions > 1:
+        placed = checkpoint(placed)
+        sizes = dict(aggregate(add_columns(placed, _part=partition), ["_part"], size="count(*)").collect())
+        starts = accumulate((sizes.get(part, 0) for part in range(n_partitions)), initial=1)
     number = f"array({listed(f'{start}L' for start in starts)})[{partition}] + _place % {1 << _PLACE_BITS}"
-    return add_columns(placed, **{name: number}).drop("_place"), sum(sizes.values())
+    return add_columns(placed, **{name: number}).drop("_place")

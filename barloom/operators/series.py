@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.functions.times import DAY_MICROS
 from barloom.operators.skew import GroupSizes, broadcast_if_small
-from barloom.session import materialize
+from barloom.session import checkpoint, materialize
 
 # Series that are short enough to stay in one piece carry this segment number.
 _UNCUT = -1
@@ -37,14 +37,24 @@ class _Whole:
 
     longest: int
 
+    def offers(self, back: int, ahead: int) -> bool:
+        return True
+
 
 @dataclass(frozen=True)
 class _Segments:
-    """Long series are cut every ``groups.limit`` rows. ``back`` and ``ahead`` count the overlap still valid."""
+    """Long series are cut every ``groups.limit`` rows. ``back`` and ``ahead`` count the overlap still valid.
+
+    Once rows have been dropped the segments are ``thinned``: still a good partitioning, but no longer fit for windows.
+    """
 
     groups: GroupSizes
     back: int
     ahead: int
+    thinned: bool = False
+
+    def offers(self, back: int, ahead: int) -> bool:
+        return not self.thinned and self.back >= back and self.ahead >= ahead
 
     @property
     def longest(self) -> float:
@@ -75,16 +85,15 @@ class SeriesFrame:
 
     def reserve(self, back: int = 0, ahead: int = 0) -> SeriesFrame:
         """Lay the series out with this much overlap. Reserving for several steps at once saves a shuffle for each."""
-        layout = self.layout
-        if isinstance(layout, _Whole) or (layout and layout.back >= back and layout.ahead >= ahead):
+        if self.layout and self.layout.offers(back, ahead):
             return self
         rows = self.result()
-        if layout or self.is_costly:
-            rows = materialize(rows)
+        if self.layout or self.is_costly:
+            rows = checkpoint(rows)
         groups = GroupSizes.measure(rows, self.keys)
         groups = replace(groups, limit=max(groups.limit, 4 * (back + ahead)))
         if not groups.is_skewed:
-            return replace(self, rows=rows, layout=_Whole(groups.largest))
+            return replace(self, rows=groups.repartition(rows, *self.keys), layout=_Whole(groups.largest))
         return replace(self, rows=_cut(rows, groups, back, ahead), layout=_Segments(groups, back, ahead))
 
     def looking(self, back: int = 0, ahead: int = 0) -> SeriesFrame:
@@ -96,9 +105,9 @@ class SeriesFrame:
         valid = series.rows.where(layout.holds(layout.back, layout.ahead))
         return replace(series, rows=valid, layout=replace(layout, back=layout.back - back, ahead=layout.ahead - ahead))
 
-    def materialized(self) -> SeriesFrame:
+    def checkpointed(self) -> SeriesFrame:
         """The same frame, computed once for several uses."""
-        return replace(self, rows=materialize(self.rows), is_costly=False)
+        return replace(self, rows=checkpoint(self.rows), is_costly=False)
 
     def result(self) -> DataFrame:
         """Every row once, without scratch columns."""
@@ -153,10 +162,14 @@ class SeriesFrame:
     def with_features(self, names: Iterable[str]) -> SeriesFrame:
         return replace(self, features=tuple(dict.fromkeys(names)))
 
+    def known_filled(self, names: Iterable[str]) -> SeriesFrame:
+        """State that columns hold no null, which saves later steps from counting and filling them."""
+        return replace(self, never_null=self.never_null.union(names))
+
     def keep(self, condition: str) -> SeriesFrame:
         """Drop the other rows. Later windows count only the rows that stay, so segments are cut anew for them."""
         kept = replace(self, rows=self._own_rows().where(condition))
-        return replace(kept, layout=None, is_costly=True) if self._is_cut else kept
+        return replace(kept, layout=replace(self.layout, thinned=True)) if self._is_cut else kept
 
     def keep_series(self, condition: str) -> SeriesFrame:
         """Drop whole series, by a condition that is the same on all rows of one. The layout stays as it is."""
@@ -223,14 +236,14 @@ class SeriesFrame:
 
     def add_totals(self, /, **aggregates: str) -> SeriesFrame:
         """Repeat aggregates of the whole series on each of its rows."""
-        series = self.looking()
+        series = self if self.layout else self.reserve()
         if series._is_cut:
             return series.attach(series.totals(**aggregates))
         whole = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
         return series.add(**{name: f"{total} {whole}" for name, total in aggregates.items()})
 
     def attach(self, per_series: DataFrame) -> SeriesFrame:
-        """Join one row per series, leaving the segments where they are. Series without such a row are dropped."""
+        """Join a table of few rows per series, leaving the segments where they are. Series that it lacks are dropped."""
         if not self._is_cut:
             return replace(self, rows=self.rows.join(per_series, list(self.keys)))
         groups = self.layout.groups
@@ -259,7 +272,7 @@ def _cut(rows: DataFrame, groups: GroupSizes, back: int, ahead: int) -> DataFram
     copies = add_columns(placed, _segment=f"explode(IF(_count IS NULL, array({_UNCUT}L), sequence({first}, {last})))")
     in_order = f"OVER (PARTITION BY {listed(keys)}, _segment ORDER BY date_time ROWS UNBOUNDED PRECEDING)"
     return add_columns(
-        copies.repartition(*keys, "_segment"),
+        groups.repartition(copies, *keys, "_segment"),
         _position=f"coalesce(first(_offset) {in_order}, 0) + row_number() {in_order}",
     ).drop("_bucket", "_count", "_offset")
 

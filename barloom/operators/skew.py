@@ -18,6 +18,12 @@ from barloom.session import BROADCAST_ROWS, GROUP_ROWS
 # A group is large when it would fill more than an eighth of a shuffle partition, within these bounds.
 MIN_GROUP_ROWS = 32_768
 MAX_GROUP_ROWS = 1_048_576
+MIN_TASK_ROWS = 2_048
+MAX_TASK_ROWS = 8 * MAX_GROUP_ROWS
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -41,7 +47,7 @@ class GroupSizes:
         spark = rows.sparkSession
         sizes = aggregate(rows, keys, _size="count(*)")
         ((total, largest),) = sizes.selectExpr("coalesce(sum(_size), 0)", "coalesce(max(_size), 0)").collect()
-        fair_share = total // (8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        fair_share = total // (8 * _shuffle_partitions(rows))
         usual = GROUP_ROWS.of(spark) or min(max(fair_share, MIN_GROUP_ROWS), MAX_GROUP_ROWS)
         return cls(tuple(keys), sizes, total, largest, min(limit or usual, usual))
 
@@ -49,6 +55,14 @@ class GroupSizes:
     def is_skewed(self) -> bool:
         return self.largest > self.limit
 
+    def repartition(self, rows: DataFrame, *keys: str, cost: int = 1) -> DataFrame:
+        """Shuffle into a number of partitions that suits the row count and the relative ``cost`` of a row.
+
+        Left to itself Spark merges partitions by their bytes, which starves stages that compute much per row.
+        """
+        tasks = min(_shuffle_partitions(rows), self.total * cost // MIN_TASK_ROWS + 1)
+        return rows.repartition(max(tasks, self.total // MAX_TASK_ROWS), *keys)
+
     def large(self) -> DataFrame:
         """The keys and ``_size`` of the large groups, of which there are at most ``total / limit``."""
         return broadcast_if_small(self.sizes.where(f"_size > {self.limit}"), self.total // self.limit)

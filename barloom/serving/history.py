@@ -9,38 +9,35 @@ from barloom.features.steps import run_steps, stored_series
 from barloom.functions.columns import add_columns, aggregate
 from barloom.functions.intervals import IS_DAILY
 from barloom.functions.numbers import mape, rmse
-from barloom.market.instruments import with_ticker
 from barloom.operators.ranking import last_per_key
 from barloom.operators.series import SeriesFrame
-from barloom.schemas import PRICES, SKIPPED_FILES
+from barloom.schemas import BAR_VALUES, PRICES, SKIPPED_FILES
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.routing import META_SLOT
-from barloom.session import materialize, run_together
+from barloom.session import checkpoint, materialize, run_together
 from barloom.sources.csv_files import PriceFiles
 from barloom.sources.warehouse import Warehouse
 
 
-def daily_history(prices: DataFrame, instruments: DataFrame) -> SeriesFrame:
-    """Every instrument's daily bars, keyed so that ensembles can score them."""
-    named = with_ticker(prices.where(IS_DAILY), instruments).withColumnRenamed("ticker", "symbol")
-    return stored_series(named, ["instrument_id", "symbol"])
+def _daily_history(prices: DataFrame) -> SeriesFrame:
+    return stored_series(prices.where(IS_DAILY), ["instrument_id"])
 
 
-def score_every_bar(ensembles: Ensembles, history: SeriesFrame) -> DataFrame:
-    """One row per bar and resolved base model. The prediction is null where the model has no inputs for the bar."""
-    row_id = [*history.keys, "date_time"]
-    models = ensembles.members.where(f"slot != {META_SLOT} AND model_version IS NOT NULL").select("symbol", "slot", "tag")
-    wanted = history.result().select(*row_id).join(models, "symbol")
-    return wanted.join(ensembles.score(history).drop("tag"), [*row_id, "slot"], "left")
+def score_every_bar(ensembles: Ensembles, instruments: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row per daily bar and resolved base model. The prediction is null where the model has no inputs for the bar."""
+    history, owners = _daily_history(prices), materialize(ensembles.assets_of(instruments))
+    members = owners.selectExpr("instrument_id", "inline(members)").where(f"slot != {META_SLOT} AND model_version IS NOT NULL")
+    wanted = history.result().join(members, "instrument_id").select("instrument_id", "date_time", "slot", "tag")
+    return wanted.join(ensembles.score(history, owners).drop("tag"), ["instrument_id", "date_time", "slot"], "left")
 
 
-def backtest(ensembles: Ensembles, history: SeriesFrame) -> DataFrame:
-    """Per instrument: the ensemble's errors on the next close, beside those of expecting no change."""
+def backtest(ensembles: Ensembles, instruments: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per instrument: the ensemble's errors on the next daily close, beside those of expecting no change."""
+    history, owners = _daily_history(prices), materialize(ensembles.assets_of(instruments).where("is_resolved"))
     labelled = run_steps(history, NextClose("actual")).feature_rows(["close", "actual"]).where("actual IS NOT NULL")
-    served = labelled.join(ensembles.assets.where("is_resolved"), "symbol", "left_semi")
     is_scored = "prediction IS NOT NULL"
     return aggregate(
-        ensembles.predict_bars(history, served),
+        ensembles.predict_bars(history, owners, labelled),
         ["instrument_id"],
         n_scored="count(prediction)",
         mape=mape("actual", "prediction"),
@@ -56,20 +53,21 @@ def score_files(warehouse: Warehouse, ensembles: Ensembles, files: PriceFiles) -
     Of lines with one time the last counts, and prices are carried over holes. Files whose ticker has no ensemble,
     or one with an unresolved model, are listed in ``skipped_files``.
     """
-    assets = ensembles.assets.selectExpr("symbol AS ticker", "is_resolved")
-    unserved = files.texts.select("file_id", "ticker").join(assets, "ticker", "left").where("is_resolved IS NOT TRUE")
-    skipped = add_columns(unserved, reason="IF(is_resolved IS NULL, 'unknown_asset', 'unknown_model')")
-    served = PriceFiles(files.texts.join(assets.where("is_resolved"), "ticker", "left_semi"))
-    series, _ = run_together(
-        warehouse.spark, lambda: _file_series(served), lambda: warehouse.table(SKIPPED_FILES).replace(skipped)
-    )
-    bars = series.result().select(*series.keys, "date_time")
-    return ensembles.predict_bars(series, bars).select("file_id", "date_time", "prediction")
+    named = files.texts.selectExpr("file_id", "ticker AS symbol").join(ensembles.assets, "symbol", "left")
+    series, owners = run_together(warehouse.spark, lambda: _file_series(files), lambda: _set_unserved_aside(warehouse, named))
+    bars = series.result().select("file_id", "date_time")
+    return ensembles.predict_bars(series, owners, bars).select("file_id", "symbol", "date_time", "prediction")
+
+
+def _set_unserved_aside(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    files = materialize(files)
+    reason = "IF(is_resolved IS NULL, 'unknown_asset', 'unknown_model')"
+    warehouse.table(SKIPPED_FILES).replace(add_columns(files.where("is_resolved IS NOT TRUE"), ticker="symbol", reason=reason))
+    return files.where("is_resolved")
 
 
 def _file_series(files: PriceFiles) -> SeriesFrame:
-    keys = ("file_id", "symbol")
-    lines = materialize(files.lines().drop("line").withColumnRenamed("ticker", "symbol")).where("date_time IS NOT NULL")
-    bars = SeriesFrame(last_per_key(lines, [*keys, "date_time"], ["line_number"]), keys)
+    lines = checkpoint(files.lines().drop("line", "ticker")).where("date_time IS NOT NULL")
+    bars = SeriesFrame(last_per_key(lines, ["file_id", "date_time"], ["line_number"]), ("file_id",))
     filled = bars.fill_forward(**{price: price for price in PRICES}).keep_complete(PRICES)
-    return stored_series(filled.result(), keys).materialized()
+    return filled.with_features(BAR_VALUES).known_filled(PRICES)

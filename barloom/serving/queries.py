@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.columns import literal
+from barloom.market.instruments import with_instrument_id
 from barloom.models.registry import Registry, set_alias
 from barloom.models.training import train
 from barloom.plans.training_plan import TrainingPlan
@@ -20,7 +21,7 @@ from barloom.schemas import (
 from barloom.serving import forecasts, history, routing
 from barloom.serving.ensembles import Ensembles, score_of
 from barloom.serving.release import own_model_ensembles
-from barloom.session import run_together
+from barloom.session import materialize, run_together
 from barloom.sources.configs import shipped_config
 from barloom.sources.csv_files import PriceFiles
 from barloom.sources.tables import read_feed, read_table, table_path
@@ -46,6 +47,21 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select(*forecasts.ANSWER_COLUMNS)
 
 
+def lookback_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars that each distinct forecast question rests on, for auditing an answer."""
+    lookback = forecasts.Lookback()
+    ranges = lookback.ranges(read_table(spark, data_dir, FORECAST_REQUESTS))
+    known = materialize(with_instrument_id(ranges, read_table(spark, data_dir, INSTRUMENTS)))
+    return lookback.bars(known, read_table(spark, data_dir, PRICE_DATA))
+
+
+def forecast_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ensemble's prediction at every bar of each question's look-back, which shows how it arrived at its answer."""
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    requests, instruments, prices = (warehouse.read(spec) for spec in (FORECAST_REQUESTS, INSTRUMENTS, PRICE_DATA))
+    return forecasts.predict_lookbacks(requests, Ensembles.of(warehouse), instruments, prices)
+
+
 def forecast_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill the gaps in each request's look-back from the vendor feed, then answer it."""
     warehouse = Warehouse.working_copy(spark, data_dir)
@@ -67,16 +83,13 @@ def prediction_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's base models, with their own feature steps, applied to its whole daily history."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    bars = history.daily_history(warehouse.read(PRICE_DATA), warehouse.read(INSTRUMENTS))
-    scores = history.score_every_bar(Ensembles.of(warehouse), bars)
-    return scores.select("instrument_id", "date_time", "slot", "tag", "prediction")
+    return history.score_every_bar(Ensembles.of(warehouse), warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's ensemble against the guess that the close stays unchanged, over its whole daily history."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    bars = history.daily_history(warehouse.read(PRICE_DATA), warehouse.read(INSTRUMENTS))
-    return history.backtest(Ensembles.of(warehouse), bars)
+    return history.backtest(Ensembles.of(warehouse), warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA))
 
 
 def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +98,7 @@ def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ensembles, files = run_together(
         spark, lambda: Ensembles.of(warehouse), lambda: PriceFiles.unpack(warehouse.read(PRICE_FILES))
     )
-    return history.score_files(warehouse, ensembles, files)
+    return history.score_files(warehouse, ensembles, files).drop("symbol")
 
 
 def retrain_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

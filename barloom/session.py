@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Results are the same in any session; these settings only make the jobs cheaper.
 SESSION_DEFAULTS = {
@@ -70,7 +71,24 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
+
+    Spark then knows their real size, and so whether to broadcast them in later joins.
+    """
+    folder = new_work_folder(rows.sparkSession, "rows")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """:func:`materialize`, followed by the values of some aggregates, which are gathered in the same pass."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(F.expr(f"{sql} AS m{i}") for i, sql in enumerate(aggregates))))
+    return written, *(observation.get[f"m{i}"] for i in range(len(aggregates)))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize` for large, wide rows: cheaper to write, and partitions and row order stay as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

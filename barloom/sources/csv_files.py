@@ -65,7 +65,7 @@ class PriceFiles:
         """
         split = add_columns(self.texts, lines=rf"regexp_extract_all(concat(csv_text, '\n'), r'{_LINE}')")
         named = add_columns(split, names=f"transform({_fields('lines[0]')}, name -> lower({_unquoted('name')}))")
-        places = {value: f"int(array_position(names, '{value}')) - 1" for value in BAR_VALUES}
+        places = {value: f"int(nullif(array_position(slice(names, 2, size(names)), '{value}'), 0))" for value in BAR_VALUES}
         numbered = add_columns(named, **places).selectExpr(
             "file_id", "ticker", *BAR_VALUES, "posexplode(lines) AS (place, line)"
         )

@@ -12,13 +12,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.columns import add_columns
 from barloom.operators.ranking import last_per_key, number_rows
 from barloom.schemas import TableSpec
-from barloom.session import REWRITE_BYTES, new_work_folder
+from barloom.session import REWRITE_BYTES, materialize_and_measure, new_work_folder
 from barloom.sources.files import Version, VersionedFolder, exists, size_in_bytes
 from barloom.sources.tables import read_parquet, table_path
 
@@ -52,25 +53,25 @@ class Table:
     def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
         """Insert or replace ``upserts`` and remove the keys of ``deletes``, as one change.
 
-        No key may occur twice in the two together. A small table is rewritten. A large one gets only a change
+        No key may occur twice in the two together, and each is computed once. A small table is rewritten. A large one gets only a change
         set, so the cost follows the size of the change, and is compacted when the change sets have added up.
         """
         parts = [(upserts, "false"), (deletes.select(*self.spec.key) if deletes is not None else None, "true")]
         flagged = [add_columns(self._conform(rows), _deleted=flag) for rows, flag in parts if rows is not None]
-        self._change(reduce(DataFrame.unionByName, flagged), self._apply)
+        self._change(reduce(DataFrame.unionByName, flagged), self._rewrite)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are new. This saves the join of :meth:`merge` and computes ``rows`` only once."""
+        """Add rows whose keys are new. This saves the shuffle of :meth:`merge`."""
         added = add_columns(self._conform(rows), _deleted="false")
         self._change(added, lambda stored, changes: stored.unionByName(changes.drop("_deleted")))
 
-    def append_with_ids(self, rows: DataFrame, order: list[str]) -> int:
-        """Add rows under consecutive values of ``id`` above all stored ones. Returns the first such id."""
-        ((first_id,),) = self.read().selectExpr("greatest(max(id), 0) + 1").collect()
-        numbered, count = number_rows(rows, order, "id", first_id)
+    def append_with_ids(self, rows: DataFrame, order: list[str]) -> Column:
+        """Add rows under consecutive values of ``id`` above all stored ones. Returns a condition that picks them out."""
+        last_id = self.read().selectExpr("greatest(max(id), 0)").scalar()
+        rows, count = materialize_and_measure(rows, "count(*)")
         if count or not self._folder.newest_first(_SNAPSHOT):
-            self.append(numbered)
-        return first_id
+            self.append(number_rows(rows, order, "id", count).withColumn("id", F.col("id") + last_id))
+        return F.col("id") > last_id
 
     def compact(self) -> None:
         """Write one snapshot whose files cover disjoint key ranges, so that scans of a few keys skip the rest."""
@@ -105,6 +106,11 @@ class Table:
         untouched = rows.join(changes, list(self.spec.key), "left_anti").selectExpr(*rows.columns)
         return untouched.unionByName(changes.where("NOT _deleted").drop("_deleted"))
 
+    def _rewrite(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The same rows as :meth:`_apply`. It shuffles the stored rows too, but reads ``changes`` only once."""
+        both = rows.unionByName(changes, allowMissingColumns=True).repartition(*self.spec.key)
+        return last_per_key(both, self.spec.key, ["_deleted"]).where("_deleted IS NOT TRUE")
+
     def _change(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         base, pending = self._state()
         if base is None:

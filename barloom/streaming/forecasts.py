@@ -62,6 +62,6 @@ def start_error_watch(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
         errors.merge(scored)
         touched = errors.read().join(scored.select(*INSTRUMENT_MODEL).distinct(), INSTRUMENT_MODEL, "left_semi")
         totals = aggregate(touched, INSTRUMENT_MODEL, n_scored="count(error)", mape="avg(error)")
-        alerts.merge(materialize(with_alert(totals.join(thresholds, "instrument_id", "left"))))
+        alerts.merge(with_alert(totals.join(thresholds, "instrument_id", "left")))
 
     return start(warehouse, "error_watch", landing, landing.stream(warehouse.spark, PREDICTIONS), handle)
