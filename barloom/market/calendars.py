@@ -66,17 +66,17 @@ def in_sequence(sessions: DataFrame) -> DataFrame:
     )
 
 
-def join_sessions(day_ranges: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per range and session of its ``calendar_name`` dated from ``first_day`` through ``last_day``."""
-    listed_days = aggregate(sessions, ["calendar_name"], _from="min(session_date)", _to="max(session_date)")
+def join_sessions(day_ranges: DataFrame, sessions: DataFrame, day: str = "session_date") -> DataFrame:
+    """One row per range and session of its ``calendar_name`` whose ``day`` is from ``first_day`` to ``last_day``."""
+    listed_days = aggregate(sessions, ["calendar_name"], _from=f"min({day})", _to=f"max({day})")
     overlaps = day_ranges.join(listed_days, "calendar_name").where(
         "first_day <= last_day AND first_day <= _to AND last_day >= _from"
     )
     blocks = f"explode(sequence({_block('greatest(first_day, _from)')}, {_block('least(last_day, _to)')}))"
     return (
         add_columns(overlaps, _block=blocks)
-        .join(add_columns(sessions, _block=_block("session_date")), ["calendar_name", "_block"])
-        .where("session_date BETWEEN first_day AND last_day")
+        .join(add_columns(sessions, _block=_block(day)), ["calendar_name", "_block"])
+        .where(f"{day} BETWEEN first_day AND last_day")
         .drop("_from", "_to", "_block")
     )
 

@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.columns import add_columns, aggregate, literal
+from barloom.functions.columns import add_columns, aggregate
 from barloom.functions.intervals import GRID_SIZE, IS_DAILY, IS_INTRADAY, IS_ON_GRID, SINCE_OPEN, STEP_MICROS
 from barloom.functions.times import plus_micros, utc_date
-from barloom.market.calendars import DEFAULT_CALENDAR, in_sequence, in_session, join_sessions, on_calendar
+from barloom.market.calendars import (
+    DEFAULT_CALENDAR,
+    SESSION_DAYS,
+    in_sequence,
+    in_session,
+    join_sessions,
+    on_calendar,
+    with_day_range,
+)
 from barloom.market.feed import accepted_rows
 from barloom.market.instruments import with_instrument_id
 from barloom.operators.ranking import last_per_key
@@ -76,23 +84,15 @@ def plan_backfill(missing: DataFrame, feed: DataFrame, instruments: DataFrame) -
 
 def _session_grids(prices: DataFrame, sessions: DataFrame, calendar: str) -> DataFrame:
     """One row per intraday series and session that overlaps it, with the ``filled`` steps of the session's grid."""
-    spans = aggregate(prices.where(IS_INTRADAY), SERIES_KEY, first_time="min(date_time)", last_time="max(date_time)")
-    # A session is dated by its exchange's clock, so its hours may fall on neighbouring UTC days.
-    drift = aggregate(
-        sessions.where(f"calendar_name = {literal(calendar)}"),
-        ["calendar_name"],
-        days_after=f"max(datediff({utc_date('market_close')}, session_date))",
-        days_before=f"max(datediff(session_date, {utc_date('market_open')}))",
-    )
-    day_ranges = add_columns(
-        on_calendar(spans, calendar).join(drift, "calendar_name"),
-        first_day=f"date_sub({utc_date('first_time')}, days_after)",
-        last_day=f"date_add({utc_date('last_time')}, days_before)",
+    spans = aggregate(prices.where(IS_INTRADAY), SERIES_KEY, range_start="min(date_time)", range_end="max(date_time)")
+    # A session is dated by its exchange's clock, so it is matched on the first UTC day that it shares with the series.
+    open_days = add_columns(sessions, day=f"explode({SESSION_DAYS})")
+    overlapping = join_sessions(with_day_range(on_calendar(spans, calendar)), open_days, "day").where(
+        f"day = greatest(first_day, {utc_date('market_open')})"
     )
     key = [*SERIES_KEY, "session_date"]
     on_grid = in_session(prices, sessions, calendar).where(IS_ON_GRID)
     filled = aggregate(on_grid, key, filled=f"collect_set({SINCE_OPEN} DIV {STEP_MICROS})")
-    overlapping = join_sessions(day_ranges, sessions).where("market_close > first_time AND market_open <= last_time")
     return add_columns(overlapping.join(filled, key, "left"), filled="coalesce(filled, array())")
 
 
@@ -109,4 +109,4 @@ def expected_times(prices: DataFrame, sessions: DataFrame, calendar: str = DEFAU
 def _grid_times(grids: DataFrame, steps: str) -> DataFrame:
     stepped = add_columns(grids, step=f"explode({steps})")
     times = add_columns(stepped, date_time=plus_micros("market_open", f"step * {STEP_MICROS}"))
-    return times.where("date_time BETWEEN first_time AND last_time").select(*SERIES_KEY, "date_time", "session_date")
+    return times.where("date_time BETWEEN range_start AND range_end").select(*SERIES_KEY, "date_time", "session_date")

@@ -66,7 +66,7 @@ def register(warehouse: Warehouse, models: DataFrame) -> DataFrame:
     present = {name: name if name in models.columns else "NULL" for name in ("intercept", "weights", "nodes")}
     table.append(
         add_columns(
-            models.join(newest, "model_name", "left"),
+            models.drop("model_version").join(newest, "model_name", "left"),
             model_version="coalesce(model_version, 0) + 1",
             aliases="array()",
             intercept=f"coalesce({present['intercept']}, 0)",

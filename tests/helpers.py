@@ -1,17 +1,21 @@
 """Building small tables, and comparing results."""
 
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barloom.sources.warehouse import Table
+
 
 def at(text):
     """An instant from ISO text, in UTC unless it has an offset."""
@@ -60,6 +64,20 @@ def delivery(feed_id, ticker="ACME", time="2025-03-07", price=10.0, fetched="202
     return row | dict.fromkeys(("open", "high", "low", "close", "adj_close"), price) | {"volume": 100.0} | fields
 
 
+@contextmanager
+def stopping_before_write(spec):
+    """Expect the job inside to stop just before it writes the given table."""
+    write = Table._write
+
+    def stop_or_write(self, kind, rows):
+        if self.spec.name == spec.name:
+            raise RuntimeError("stopped on purpose")
+        write(self, kind, rows)
+
+    with patch.object(Table, "_write", stop_or_write), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def physical_plan(rows):
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
@@ -68,7 +86,7 @@ def physical_plan(rows):
 
 def table(rows):
     """Arrow data with instants in UTC."""
-    data = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    data = rows.toArrow() if isinstance(rows, DataFrame) else pa.table(rows)
     instant = pa.timestamp("us", "UTC")
     return data.cast(pa.schema(f.with_type(instant) if getattr(f.type, "tz", None) else f for f in data.schema))
 
@@ -98,6 +116,13 @@ def run_sql(folder, statement):
         return table(connection.sql(statement).to_arrow_table())
 
 
+def assert_within_ranks(estimate, values, fraction, slack):
+    """The estimate of a quantile is off by at most ``slack`` in rank."""
+    ranks = np.floor((fraction - slack) * len(values)), np.ceil((fraction + slack) * len(values)) + 1
+    low, high = np.sort(values)[np.clip(ranks, 1, len(values)).astype(int) - 1]
+    assert low <= estimate <= high
+
+
 def assert_same_rows(actual, expected, rtol=1e-9, atol=1e-9):
     """The same columns, types and rows in any order. Floating-point values may differ within the tolerances."""
     actual, expected = table(actual), table(expected)

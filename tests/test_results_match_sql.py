@@ -1,5 +1,10 @@
-"""Every job whose result SQL can state is compared with that statement."""
+"""Every job whose result SQL can state is compared with that statement, on two sets of tables.
 
+``sample`` is the sample data with default settings. ``odd`` is the hand-built awkward rows, with limits so low that
+the jobs use their plans for large data: they cut series, salt keys, shuffle helper tables and write change sets.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -14,26 +19,32 @@ CASES = {
     for name, query in queries_of(package).items()
     if (statement := getattr(import_module(f"barloom.{package}.sql"), name.upper(), None))
 }
+LOW_LIMITS = {GROUP_ROWS: 64, BROADCAST_ROWS: 0, REWRITE_BYTES: 0}
 # Higher moments and single-precision scaling are less exact near zero than the rest.
 ABSOLUTE_TOLERANCE = {"rolling_shape": 1e-6, "sequence_features": 1e-6}
 
 
-def check(spark, folder, name):
+def compare(spark, folder, name):
     query, statement = CASES[name]
     expected = run_sql(folder, statement)
     assert expected.num_rows > 0
     assert_same_rows(query(spark, folder), expected, atol=ABSOLUTE_TOLERANCE.get(name, 1e-9))
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, data_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir):
+    """The selected comparisons, run a few at a time: on tables this small one job leaves most cores idle."""
+    limited = spark.newSession()
+    for setting, value in LOW_LIMITS.items():
+        limited.conf.set(setting.name, str(value))
+    inputs = {"sample": (spark, data_dir), "odd": (limited, odd_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["tables"], case["name"]): pool.submit(compare, *inputs[case["tables"]], case["name"]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, tune, name):
-    """Tiny limits make the jobs cut series, salt keys, shuffle their helper tables and write change sets."""
-    tune(GROUP_ROWS, 64)
-    tune(BROADCAST_ROWS, 0)
-    tune(REWRITE_BYTES, 0)
-    check(spark, odd_dir, name)
+def test_result_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
