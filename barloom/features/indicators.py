@@ -46,7 +46,7 @@ class Formula:
 
 def _simple_average(window: int) -> Formula:
     return Formula(
-        windows=lambda series: {"_sma": series.rolling("avg", "close", window)},
+        windows=lambda series: {"_sma": series.rolling_mean("close", window)},
         outputs={f"sma{window}": "_sma"},
         back=window - 1,
     )
@@ -121,7 +121,7 @@ def _bollinger_bands(window: int) -> Formula:
     width = f"{BAND_DEVIATIONS} * {denoised_deviation('_deviation')}"
     return Formula(
         windows=lambda series: {
-            "_middle": series.rolling("avg", "close", window),
+            "_middle": series.rolling_mean("close", window),
             "_deviation": series.rolling("stddev_pop", "close", window),
         },
         outputs={f"bbu{window}": f"_middle + {width}", f"bbm{window}": "_middle", f"bbl{window}": f"_middle - {width}"},

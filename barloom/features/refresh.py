@@ -13,7 +13,7 @@ from barloom.market.instruments import register_tickers, with_ticker
 from barloom.market.store import compare_with_store
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.schemas import BAR_KEY, BAR_VALUES, PRICE_DATA, SERIES_KEY, TableSpec
-from barloom.session import materialize, run_together
+from barloom.session import checkpoint, materialize, run_together
 from barloom.sources.warehouse import Table, Warehouse
 
 
@@ -46,18 +46,17 @@ class FeatureTable:
         instruments = register_tickers(self.warehouse, winners)
         compared = materialize(compare_with_store(winners, instruments, prices.read()))
         changed = compared.where("effect != 'unchanged'").selectExpr(*BAR_KEY, *BAR_VALUES)
-        touched = aggregate(changed, SERIES_KEY, changed_from="min(date_time)")
+        touched = materialize(aggregate(changed, SERIES_KEY, changed_from="min(date_time)"))
 
         def affected(features: DataFrame) -> DataFrame:
             return features.join(touched, list(SERIES_KEY)).where("date_time >= changed_from").drop("changed_from")
 
         unchanged = prices.read().join(touched, list(SERIES_KEY), "left_semi").join(changed, list(BAR_KEY), "left_anti")
-        history = materialize(unchanged.selectExpr(*changed.columns).union(changed))
-        fresh = materialize(affected(self._features(history)))
+        fresh = affected(self._features(checkpoint(unchanged.selectExpr(*changed.columns).union(changed))))
         table = self._table(fresh)
         if not table.exists():
             self.rebuild()
-        table.merge(fresh, deletes=affected(table.read()).join(fresh, list(BAR_KEY), "left_anti"))
+        table.merge(fresh, deletes=affected(table.read()))
         run_together(self.warehouse.spark, lambda: prices.merge(compared), lambda: quarantine_rejects(self.warehouse, feed))
         return with_ticker(affected(table.read()), instruments).selectExpr("ticker", *fresh.columns[1:])
 

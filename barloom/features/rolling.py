@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from barloom.features.steps import Step, check_choices, check_counts
 from barloom.functions.numbers import denoised_deviation, double, ratio
+from barloom.operators.moments import add_moments
 from barloom.operators.series import SeriesFrame
 
 # The statistics in the order of their columns, with the part of the column name that stands for each.
@@ -55,34 +56,37 @@ class RollingStats(Step):
         return [self.price_col]
 
     def apply(self, series: SeriesFrame) -> SeriesFrame:
-        series, moments, columns = series.looking(self.back), {}, {}
-        for window in sorted(set(self.windows)):
-            for statistic, formula in self._formulas(window).items():
-                if statistic in self.stats:
-                    columns[f"{self.price_col}_{STATISTICS[statistic]}{window}"] = formula
-            for function in ("avg", "stddev_pop", "min", "max", "collect_list"):
-                if any(f"_{function}{window}" in formula for formula in columns.values()):
-                    moments[f"_{function}{window}"] = series.rolling(function, self.price_col, window)
-        series = series.add(**moments).add_features(**columns).drop(*moments)
+        column, windows = self.price_col, sorted(set(self.windows))
+        series = series.looking(self.back)
+        if set(self.stats) - {"min", "max"}:
+            series = add_moments(series, column, windows)
+            series = series.add(**{f"_deviation{w}": denoised_deviation(f"sqrt(_variance{w})") for w in windows})
+        if set(self.stats) & {"skew", "kurt"}:
+            series = series.add(**{f"_values{w}": series.rolling("collect_list", column, w) for w in windows})
+        columns = {
+            f"{column}_{STATISTICS[statistic]}{window}": formula
+            for window in windows
+            for statistic, formula in self._formulas(series, window).items()
+            if statistic in self.stats
+        }
+        series = series.add_features(**columns)
         return series.keep_complete(columns) if self.drop_na else series
 
-    def _formulas(self, w: int) -> dict[str, str]:
-        deviation = denoised_deviation(f"_stddev_pop{w}")
-
-        # Spark's own skewness and kurtosis compile to methods too large for the JIT, and are ten times slower.
-        def standardised_moment(order: int) -> str:
-            term = " * ".join([f"(x - _avg{w})"] * order)
-            return f"aggregate(_collect_list{w}, 0D, (total, x) -> total + {term}) / {w} / pow(_stddev_pop{w}, {order})"
+    def _formulas(self, series: SeriesFrame, w: int) -> dict[str, str]:
+        # Spark's own skewness and kurtosis compile to methods too large for the JIT, and are several times slower.
+        def moment(order: int) -> str:
+            term = " * ".join([f"(x - _mean{w})"] * order)
+            return f"aggregate(_values{w}, 0D, (total, x) -> total + {term}) / {w} / pow(_deviation{w}, {order})"
 
-        skew = f"IF({deviation} = 0, 0, {standardised_moment(3)} * sqrt({w * (w - 1)}) / {w - 2})"
-        kurt = f"IF({deviation} = 0, -3, ({w + 1} * ({standardised_moment(4)} - 3) + 6) * {w - 1} / {(w - 2) * (w - 3)})"
+        skew = f"IF(_deviation{w} = 0, 0, {moment(3)} * sqrt({w * (w - 1)}) / {w - 2})"
+        kurt = f"IF(_deviation{w} = 0, -3, ({w + 1} * ({moment(4)} - 3) + 6) * {w - 1} / {(w - 2) * (w - 3)})"
         return {
-            "mean": f"_avg{w}",
-            "std": deviation,
-            "vol": f"{deviation} * {double(math.sqrt(self.trading_days))}",
-            "zscore": f"try_divide({self.price_col} - _avg{w}, {deviation})",
-            "min": f"double(_min{w})",
-            "max": f"double(_max{w})",
+            "mean": f"_mean{w}",
+            "std": f"_deviation{w}",
+            "vol": f"_deviation{w} * {double(math.sqrt(self.trading_days))}",
+            "zscore": f"try_divide({self.price_col} - _mean{w}, _deviation{w})",
+            "min": f"double({series.rolling('min', self.price_col, w)})",
+            "max": f"double({series.rolling('max', self.price_col, w)})",
             "skew": skew if w >= 3 else "double(NULL)",
             "kurt": kurt if w >= 4 else "double(NULL)",
         }
@@ -156,8 +160,8 @@ class Regime(Step):
     def apply(self, series: SeriesFrame) -> SeriesFrame:
         series = series.looking(self.back)
         averaged = series.add(
-            _short=series.rolling("avg", self.price_col, self.short_win),
-            _long=series.rolling("avg", self.price_col, self.long_win),
+            _short=series.rolling_mean(self.price_col, self.short_win),
+            _long=series.rolling_mean(self.price_col, self.long_win),
             _row=f"row_number() {series.over()}",
         )
         gap = ratio("_short - _long", "_long")

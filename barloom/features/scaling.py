@@ -28,14 +28,15 @@ SCALING_METHODS = {"minmax": ("min", "max"), "standard": ("min", "max", "mean",
 class FittedStep(Step):
     state: str | None = None
 
-    def _is_saved(self, series: SeriesFrame) -> bool:
-        return bool(self.state and VersionedFolder(series.rows.sparkSession, self.state).newest_first("fit"))
-
-    def _saved_fit(self, series: SeriesFrame, fit: Callable[[], DataFrame]) -> DataFrame:
-        folder = VersionedFolder(series.rows.sparkSession, self.state)
-        if not self._is_saved(series):
-            folder.add("fit", fit().write.parquet)
-        return folder.spark.read.parquet(folder.latest("fit"))
+    def _fit_once(self, series: SeriesFrame, fit: Callable[[SeriesFrame], DataFrame]) -> tuple[SeriesFrame, DataFrame]:
+        """The series to go on with, and the saved fit if there is one, or else a new one."""
+        folder = VersionedFolder(series.rows.sparkSession, self.state) if self.state else None
+        if not (folder and folder.newest_first("fit")):
+            series = series.for_reuse()
+            if not folder:
+                return series, fit(series)
+            folder.add("fit", fit(series).write.parquet)
+        return series, folder.spark.read.parquet(folder.latest("fit"))
 
 
 def _is_train(series: SeriesFrame) -> str:
@@ -65,7 +66,7 @@ class Scale(FittedStep):
             for function in SCALING_METHODS[self.method]
         }
         if self.state:
-            fitted = self._saved_fit(series, lambda: series.totals(**statistics))
+            series, fitted = self._fit_once(series, lambda training: training.totals(**statistics))
             series = series.attach(fitted.withColumnsRenamed({name: f"_{name}" for name in statistics}))
         else:
             series = series.add_totals(**{f"_{name}": total for name, total in statistics.items()})
@@ -97,9 +98,8 @@ class PrincipalComponents(FittedStep):
         features = series.features
         if (self.n_components or 0) > len(features):
             raise ValueError(f"Cannot find {self.n_components} components in {len(features)} features")
-        if not self._is_saved(series):
-            series = series.checkpointed()
-        fit = (self._saved_fit(series, lambda: _fit_axes(series)) if self.state else _fit_axes(series)).first()
+        series, fits = self._fit_once(series, _fit_axes)
+        fit = fits.first()
         if fit is None:
             series, means, axes = series.keep_series("false"), np.zeros(len(features)), np.eye(len(features))
         else:

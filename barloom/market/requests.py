@@ -50,8 +50,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
-    """The resolved requests whose status is ``ok``."""
-    return resolve_requests(requests).where("status = 'ok'").drop("status")
+    """The resolved requests whose status is ``ok``, materialized so that later filters do not each repeat the checks."""
+    return materialize(resolve_requests(requests)).where("status = 'ok'").drop("status")
 
 
 def scan_store(valid: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:

@@ -63,15 +63,14 @@ def register(warehouse: Warehouse, models: DataFrame) -> DataFrame:
     table = warehouse.table(MODEL_VERSIONS)
     before = table.read()
     newest = aggregate(before, ["model_name"], model_version="max(model_version)")
-    present = {name: name if name in models.columns else "NULL" for name in ("intercept", "weights", "nodes")}
     table.append(
         add_columns(
-            models.drop("model_version").join(newest, "model_name", "left"),
+            table.conform(models).drop("model_version").join(newest, "model_name", "left"),
             model_version="coalesce(model_version, 0) + 1",
             aliases="array()",
-            intercept=f"coalesce({present['intercept']}, 0)",
-            weights=f"coalesce({present['weights']}, array())",
-            nodes=f"coalesce({present['nodes']}, array())",
+            intercept="coalesce(intercept, 0)",
+            weights="coalesce(weights, array())",
+            nodes="coalesce(nodes, array())",
         )
     )
     return table.read().join(before, list(MODEL_KEY), "left_anti")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate, listed, literals
+from barloom.models.forest import unpack_nodes
 from barloom.operators.series import SeriesFrame
 
 LINEAR, FOREST, RELATIVE_FOREST = "linear", "forest", "relative_forest"
@@ -69,9 +70,10 @@ def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], block: Sequen
     block_key = list(dict.fromkeys([*block, *on]))
     others = [name for name in rows.columns if name not in block_key]
     blocks = aggregate(rows, block_key, _rows=f"collect_list(struct({listed(others)}))")
-    paired = blocks.join(models.select(*on, "estimator", "intercept", "weights", "nodes", "input_names"), list(on), "left")
+    forest = ("nodes", "packed_nodes", "input_names")
+    paired = blocks.join(models.select(*on, "estimator", "intercept", "weights", *forest), list(on), "left")
     walk = F.arrow_udf(_walk_forests, "array<double>")
-    walked = paired.withColumn("_leaves", walk("nodes", "input_names", F.expr(f"IF({IS_FOREST}, _rows.inputs, NULL)")))
+    walked = paired.withColumn("_leaves", walk(*forest, F.expr(f"IF({IS_FOREST}, _rows.inputs, NULL)")))
     unpacked = walked.selectExpr(
         *block_key,
         "estimator",
@@ -88,11 +90,13 @@ def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], block: Sequen
     )
 
 
-def _walk_forests(forests: pa.Array, input_names: pa.Array, blocks: pa.Array) -> pa.Array:
+def _walk_forests(forests: pa.Array, packs: pa.Array, input_names: pa.Array, blocks: pa.Array) -> pa.Array:
     """Per block, the mean leaf value of each of its rows; an empty list for a null block."""
     results = [
-        _walk_forest(nodes.values, names.values, block.values) if block.is_valid else []
-        for nodes, names, block in zip(forests, input_names, blocks)
+        _walk_forest(unpack_nodes(packed.as_py()) if packed.is_valid else nodes.values, names.values, block.values)
+        if block.is_valid
+        else []
+        for nodes, packed, names, block in zip(forests, packs, input_names, blocks)
     ]
     return pa.array(results, pa.list_(pa.float64()), from_pandas=True)
 

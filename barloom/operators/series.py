@@ -16,7 +16,6 @@ Either way the results are those of one window over the whole series.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -51,15 +50,12 @@ class _Segments:
     groups: GroupSizes
     back: int
     ahead: int
+    longest: int
     thinned: bool = False
 
     def offers(self, back: int, ahead: int) -> bool:
         return not self.thinned and self.back >= back and self.ahead >= ahead
 
-    @property
-    def longest(self) -> float:
-        return math.inf
-
     def holds(self, back: int, ahead: int) -> str:
         """Whether a row is among its segment's own rows, widened (or narrowed) by so many rows on each side."""
         size = self.groups.limit
@@ -72,6 +68,7 @@ class SeriesFrame:
 
     Call :meth:`looking` before using a window, to state how far it reaches. ``features`` lists the columns that
     are model inputs; all other columns pass through. Columns whose names start with ``_`` are scratch space.
+    ``is_costly`` marks rows that should be checkpointed rather than computed twice.
     """
 
     rows: DataFrame
@@ -94,12 +91,13 @@ class SeriesFrame:
         groups = replace(groups, limit=max(groups.limit, 4 * (back + ahead)))
         if not groups.is_skewed:
             return replace(self, rows=groups.repartition(rows, *self.keys), layout=_Whole(groups.largest))
-        return replace(self, rows=_cut(rows, groups, back, ahead), layout=_Segments(groups, back, ahead))
+        segments = _Segments(groups, back, ahead, longest=back + groups.limit + ahead)
+        return replace(self, rows=_cut(rows, groups, back, ahead), layout=segments)
 
     def looking(self, back: int = 0, ahead: int = 0) -> SeriesFrame:
         """Prepare for windows that together reach so many rows back and ahead, using up that much overlap."""
         series = self.reserve(back, ahead)
-        layout = series.layout
+        series, layout = replace(series, is_costly=series.is_costly or back > 0), series.layout
         if isinstance(layout, _Whole):
             return series
         valid = series.rows.where(layout.holds(layout.back, layout.ahead))
@@ -109,6 +107,10 @@ class SeriesFrame:
         """The same frame, computed once for several uses."""
         return replace(self, rows=checkpoint(self.rows), is_costly=False)
 
+    def for_reuse(self) -> SeriesFrame:
+        """The same frame, checkpointed if computing it twice would cost more than that."""
+        return self.checkpointed() if self.is_costly else self
+
     def result(self) -> DataFrame:
         """Every row once, without scratch columns."""
         rows = self._own_rows()
@@ -146,6 +148,10 @@ class SeriesFrame:
         seen = f"row_number() {self.over()}" if column in self.never_null else f"count({column}) {self.trailing(length)}"
         return f"IF({seen} >= {length}, {function}({column}) {self.trailing(length)}, NULL)"
 
+    def rolling_mean(self, column: str, length: int) -> str:
+        """The mean of the last ``length`` values. A sliding sum costs a third of a sliding ``avg``."""
+        return f"{self.rolling('sum', column, length)} / {length}"
+
     # Columns and rows
 
     def add(self, /, **expressions: str) -> SeriesFrame:

@@ -13,10 +13,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from barloom.functions.columns import listed
 from barloom.functions.numbers import double
 from barloom.operators.series import SeriesFrame
 
 _BLOCK_DECADES = 400
+_MOST_SEPARATE_SUMS = 16
 
 
 def memory(decay: float) -> int:
@@ -39,27 +41,32 @@ class Decayed:
 
 def add_decayed_sums(series: SeriesFrame, /, **sums: Decayed) -> SeriesFrame:
     """Add one column per recurrence. The caller has looked back by the largest :func:`memory`."""
-    scales, partials, carries, results = {}, {}, {}, {}
-    shapes = list(dict.fromkeys((term.decay, term.clock) for term in sums.values()))
+    prepared, summed, carried, results = {}, {}, {}, {}
+    so_far = "ROWS UNBOUNDED PRECEDING"
     for name, term in sums.items():
         if term.decay == 0:
             results[name] = term.impulse
             continue
-        block = memory(term.decay)
-        shape = shapes.index((term.decay, term.clock))
-        scale, step = f"_scale{shape}", f"{term.clock} % {block}"
-        scales[scale] = f"pow({double(term.decay)}, {step} - {double(block / 2)})"
-        total, within = f"{name}_sum * {scale}", []
-        if series.layout.longest >= block:
-            within = [f"_block{shape}"]
-            scales[within[0]] = f"{term.clock} DIV {block}"
+        length = memory(term.decay)
+        step, block, scaled = f"{term.clock} % {length}", f"{name}_block", f"{name}_scaled"
+        scale = f"pow({double(term.decay)}, {step} - {double(length / 2)})"
+        prepared |= {block: f"int({term.clock} DIV {length})", f"{name}_scale": scale, scaled: f"({term.impulse}) / {scale}"}
+
+        # A few blocks each get a running sum of their own. Many are partitions of one, which costs two sorts.
+        if (n_blocks := series.layout.longest // length + 1) <= _MOST_SEPARATE_SUMS:
+            per_block = (f"sum(IF({block} = {n}, {scaled}, NULL)) {series.over(so_far)}" for n in range(n_blocks))
+            summed[f"{name}_sums"] = f"array({listed(per_block)})"
+            own, left = f"get({name}_sums, {block})", f"get({name}_sums, {block} - 1)"
+        else:
+            own, left = f"{name}_sum", f"{name}_left"
+            summed[own] = f"sum({scaled}) {series.over(so_far, within=[f'{term.clock} DIV {length}'])}"
             earlier = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-            carries[f"{name}_left"] = f"last(IF({step} = {block - 1}, {name}_sum, NULL), true) {earlier}"
-            half = double(term.decay ** (block / 2))
-            total += f" + (coalesce({name}_left, 0D) * {half}) * ({half} * {scale})"
-        partials[f"{name}_sum"] = f"sum(({term.impulse}) / {scale}) {series.over('ROWS UNBOUNDED PRECEDING', within)}"
-        results[name] = f"IF(({term.impulse}) IS NULL, NULL, {total})"
-    return series.add(**scales).add(**partials).add(**carries).add(**results)
+            carried[left] = f"last(IF({step} = {length - 1}, {own}, NULL), true) {earlier}"
+
+        half = double(term.decay ** (length / 2))
+        total = f"{own} * {name}_scale + (coalesce({left}, 0D) * {half}) * ({half} * {name}_scale)"
+        results[name] = f"IF({scaled} IS NULL, NULL, {total})"
+    return series.add(**prepared).add(**summed).add(**carried).add(**results).drop(*prepared, *summed, *carried)
 
 
 def span_decay(span: int) -> float:

@@ -14,8 +14,8 @@ FEED_SERIES_KEY = ("ticker", "bar_interval")
 FEED_BAR_KEY = (*FEED_SERIES_KEY, "date_time")
 
 PRICE_TYPE = "decimal(20,6)"
-WEIGHTS_TYPE = "array<struct<feature: string, weight: double>>"
-NODES_TYPE = """array<struct<tree: int, node: int, feature: string, threshold: double,
+_WEIGHTS = "array<struct<feature: string, weight: double>>"
+_NODES = """array<struct<tree: int, node: int, feature: string, threshold: double,
     left_node: int, right_node: int, leaf_value: double>>"""
 
 _STORED_VALUES = ", ".join(f"{price} {PRICE_TYPE}" for price in PRICES) + ", volume bigint"
@@ -83,10 +83,11 @@ ASSET_CONFIGS = TableSpec(
     ("entry_id",),
 )
 # feature_steps holds a model's own feature plan as JSON. Where it is null, feature_set names a built-in plan.
+# packed_nodes, if not null, takes the place of nodes: the same rows as Arrow streams, which Spark moves far faster.
 MODEL_VERSIONS = TableSpec(
     "model_versions",
     f"""model_name string, model_version bigint, aliases array<string>, estimator string, feature_set string,
-    intercept double, weights {WEIGHTS_TYPE}, nodes {NODES_TYPE}, feature_steps string""",
+    intercept double, weights {_WEIGHTS}, nodes {_NODES}, packed_nodes array<binary>, feature_steps string""",
     ("model_name", "model_version"),
 )
 PREDICTIONS = TableSpec(

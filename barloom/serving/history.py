@@ -14,7 +14,7 @@ from barloom.operators.series import SeriesFrame
 from barloom.schemas import BAR_VALUES, PRICES, SKIPPED_FILES
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.routing import META_SLOT
-from barloom.session import checkpoint, materialize, run_together
+from barloom.session import materialize, run_together
 from barloom.sources.csv_files import PriceFiles
 from barloom.sources.warehouse import Warehouse
 
@@ -53,8 +53,10 @@ def score_files(warehouse: Warehouse, ensembles: Ensembles, files: PriceFiles) -
     Of lines with one time the last counts, and prices are carried over holes. Files whose ticker has no ensemble,
     or one with an unresolved model, are listed in ``skipped_files``.
     """
-    named = files.texts.selectExpr("file_id", "ticker AS symbol").join(ensembles.assets, "symbol", "left")
-    series, owners = run_together(warehouse.spark, lambda: _file_series(files), lambda: _set_unserved_aside(warehouse, named))
+    lines = materialize(files.lines().drop("line"))
+    headers = lines.where("line_number = 1").selectExpr("file_id", "ticker AS symbol")
+    named = headers.join(ensembles.assets, "symbol", "left")
+    series, owners = run_together(warehouse.spark, lambda: _file_series(lines), lambda: _set_unserved_aside(warehouse, named))
     bars = series.result().select("file_id", "date_time")
     return ensembles.predict_bars(series, owners, bars).select("file_id", "symbol", "date_time", "prediction")
 
@@ -66,8 +68,8 @@ def _set_unserved_aside(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return files.where("is_resolved")
 
 
-def _file_series(files: PriceFiles) -> SeriesFrame:
-    lines = checkpoint(files.lines().drop("line", "ticker")).where("date_time IS NOT NULL")
-    bars = SeriesFrame(last_per_key(lines, ["file_id", "date_time"], ["line_number"]), ("file_id",))
+def _file_series(lines: DataFrame) -> SeriesFrame:
+    timed = lines.where("date_time IS NOT NULL")
+    bars = SeriesFrame(last_per_key(timed, ["file_id", "date_time"], ["line_number"]), ("file_id",))
     filled = bars.fill_forward(**{price: price for price in PRICES}).keep_complete(PRICES)
     return filled.with_features(BAR_VALUES).known_filled(PRICES)

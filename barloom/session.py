@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,13 +15,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Results are the same in any session; these settings only make the jobs cheaper.
-SESSION_DEFAULTS = {
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RUNTIME_DEFAULTS = {
+    # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The legacy timestamp format has no statistics, so time filters could skip nothing in written tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods, and wide feature tables generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -45,10 +52,18 @@ REWRITE_BYTES = Setting("spark.barloom.rewriteBytes", 32 << 20)
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``conf``."""
-    builder = SparkSession.builder.appName("barloom").config(map={**SESSION_DEFAULTS, **(conf or {})})
+    builder = SparkSession.builder.appName("barloom").config(map={**STARTUP_DEFAULTS, **RUNTIME_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those :data:`RUNTIME_DEFAULTS` that its owner has not set."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -22,6 +22,8 @@ from barloom.sources.warehouse import Warehouse
 _FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\n]*+'
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)\n"
 
+_LOTS_PER_WRITER = 4
+
 
 def _fields(line: str) -> str:
     return rf"regexp_extract_all(concat(rtrim('\r', {line}), ','), r'({_FIELD}),')"
@@ -51,7 +53,9 @@ class PriceFiles:
         spark = archive.sparkSession
         folder = new_work_folder(spark, "price-files")
         writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        archive.select("file_id", "csv_text").repartition(writers, "file_id").write.partitionBy("file_id").text(folder)
+        # Spark lists the first level of folders in parallel, one task each, so the files are spread over a few lots.
+        lots = archive.selectExpr(f"pmod(xxhash64(file_id), {_LOTS_PER_WRITER * writers}) AS lot", "file_id", "csv_text")
+        lots.repartition(writers, "lot").write.partitionBy("lot", "file_id").text(folder)
         files = spark.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
         file_id = "bigint(regexp_extract(_metadata.file_path, 'file_id=(-?[0-9]+)/[^/]+$'))"
         tickers = archive.selectExpr("file_id", "upper(ticker) AS ticker")

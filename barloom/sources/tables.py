@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.schemas import BAR_VALUES, FEED_BARS, TableSpec
+from barloom.session import apply_runtime_defaults
 
 
 def table_path(folder: str, spec: TableSpec) -> str:
@@ -15,7 +16,8 @@ def table_path(folder: str, spec: TableSpec) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read the declared columns. Those that the files lack are null."""
+    """Read the declared columns; those that the files lack are null. Every job starts here, so this tunes the session."""
+    apply_runtime_defaults(spark)
     return spark.read.schema(spec.ddl).parquet(path)
 
 

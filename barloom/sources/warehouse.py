@@ -48,21 +48,21 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(_SNAPSHOT, self._conform(rows))
+        self._write(_SNAPSHOT, self.conform(rows))
 
     def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and remove the keys of ``deletes``, as one change.
+        """Remove the keys of ``deletes``, then insert or replace ``upserts``, whose keys are unique, as one change.
 
-        No key may occur twice in the two together, and each is computed once. A small table is rewritten. A large one gets only a change
-        set, so the cost follows the size of the change, and is compacted when the change sets have added up.
+        A small table is rewritten. A large one gets only a change set, so the cost follows the size of the change,
+        and is compacted when the change sets have added up.
         """
         parts = [(upserts, "false"), (deletes.select(*self.spec.key) if deletes is not None else None, "true")]
-        flagged = [add_columns(self._conform(rows), _deleted=flag) for rows, flag in parts if rows is not None]
-        self._change(reduce(DataFrame.unionByName, flagged), self._rewrite)
+        flagged = [add_columns(self.conform(rows), _deleted=flag) for rows, flag in parts if rows is not None]
+        self._change(reduce(DataFrame.unionByName, flagged), self._apply if upserts is None else self._rewrite)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new. This saves the shuffle of :meth:`merge`."""
-        added = add_columns(self._conform(rows), _deleted="false")
+        added = add_columns(self.conform(rows), _deleted="false")
         self._change(added, lambda stored, changes: stored.unionByName(changes.drop("_deleted")))
 
     def append_with_ids(self, rows: DataFrame, order: list[str]) -> Column:
@@ -77,6 +77,17 @@ class Table:
         """Write one snapshot whose files cover disjoint key ranges, so that scans of a few keys skip the rest."""
         self.replace(self.read().repartitionByRange(*self.spec.key))
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns and types; columns that ``rows`` lacks are null."""
+        present = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) "
+                f"AS {field.name}"
+                for field in StructType.fromDDL(self.spec.ddl)
+            )
+        )
+
     @property
     def _folder(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
@@ -92,7 +103,7 @@ class Table:
         return base, [version for version in versions if version.number >= merged_at]
 
     def _rows(self, base: str | None, pending: list[Version]) -> DataFrame:
-        rows = read_parquet(self.spark, base, self.spec) if base else self._conform(self.spark.range(0).select())
+        rows = read_parquet(self.spark, base, self.spec) if base else self.conform(self.spark.range(0).select())
         return self._apply(rows, self._net_changes(pending)) if pending else rows
 
     def _net_changes(self, pending: list[Version]) -> DataFrame:
@@ -100,7 +111,7 @@ class Table:
         if len(pending) == 1:
             return reader.parquet(pending[0].path)
         sets = (add_columns(reader.parquet(version.path), _version=str(version.number)) for version in pending)
-        return last_per_key(reduce(DataFrame.unionByName, sets), self.spec.key, ["_version"]).drop("_version")
+        return last_per_key(reduce(DataFrame.unionByName, sets), self.spec.key, ["_version", "NOT _deleted"]).drop("_version")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, list(self.spec.key), "left_anti").selectExpr(*rows.columns)
@@ -108,8 +119,8 @@ class Table:
 
     def _rewrite(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The same rows as :meth:`_apply`. It shuffles the stored rows too, but reads ``changes`` only once."""
-        both = rows.unionByName(changes, allowMissingColumns=True).repartition(*self.spec.key)
-        return last_per_key(both, self.spec.key, ["_deleted"]).where("_deleted IS NOT TRUE")
+        both = rows.unionByName(changes, allowMissingColumns=True).repartition(*self.spec.key[:2])
+        return last_per_key(both, self.spec.key, ["NOT _deleted"]).where("_deleted IS NOT TRUE")
 
     def _change(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         base, pending = self._state()
@@ -128,17 +139,6 @@ class Table:
         elif len(pending) >= MERGE_AT_COUNT:
             self._write(_MERGED_CHANGES, self._net_changes(pending))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns and types; columns that ``rows`` lacks are null."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) "
-                f"AS {field.name}"
-                for field in StructType.fromDDL(self.spec.ddl)
-            )
-        )
-
     def _write(self, kind: str, rows: DataFrame) -> None:
         self._folder.add(kind, rows.sortWithinPartitions(*self.spec.key).write.parquet)
 

@@ -10,9 +10,9 @@ from barloom.features.steps import stored_series
 from barloom.functions.columns import add_columns
 from barloom.models import queries, shared
 from barloom.models.arima import fit_arima
-from barloom.models.forest import ForestParams, fit_forests
+from barloom.models.forest import ForestParams, fit_forests, unpack_nodes
 from barloom.models.lstm import Network, train_lstm
-from barloom.models.registry import Registry
+from barloom.models.registry import Registry, register
 from barloom.models.scoring import predict
 from barloom.models.training import evaluate, load_bars, train
 from barloom.plans.feature_plan import FeaturePlan
@@ -80,18 +80,12 @@ def test_walk_forward_matches_refitting_each_fold(spark, odd_dir, tune):
 def forest_predictions(spark, inputs, targets, params, new_inputs=None):
     def rows(matrix):
         examples = [("a", place, list(row), target) for place, (row, target) in enumerate(zip(matrix, targets))]
-        return frame(spark, "name string, date_time int, inputs array<double>, target double", examples)
-
-    forests = fit_forests(rows(inputs), ["name"], ["x", "y"], params)
-    models = add_columns(
-        forests,
-        estimator="'forest'",
-        intercept="0D",
-        weights="array(struct('x' AS feature, 0D AS weight))",
-        input_names="array('x', 'y')",
-    )
-    scored = predict(rows(inputs if new_inputs is None else new_inputs), models, ["name"], [])
-    return np.array(column(scored, "prediction")), records(forests)[0]["nodes"]
+        return frame(spark, "model_name string, date_time int, inputs array<double>, target double", examples)
+
+    forests = add_columns(fit_forests(rows(inputs), ["model_name"], ["x", "y"], params), estimator="'forest'")
+    models = add_columns(register(Warehouse.empty(spark), forests), input_names="array('x', 'y')")
+    scored = predict(rows(inputs if new_inputs is None else new_inputs), models, ["model_name"], [])
+    return np.array(column(scored, "prediction")), unpack_nodes(records(models)[0]["packed_nodes"]).to_pylist()
 
 
 @pytest.mark.parametrize("group_rows", [10_000, 200])
