@@ -89,12 +89,15 @@ def _average_true_range(window: int) -> Formula:
 
 def _on_balance_volume(_: None) -> Formula:
     """The running total of volume, subtracted where the close fell. A null volume makes only its own row null."""
-    return Formula(
-        outputs={"obv": "IF(_change < 0, -volume, volume)"},
-        finish=lambda series: series.running_sum(obv="obv").add(obv="IF(volume IS NULL, NULL, obv)"),
-        back=1,
-        needs=("close", "volume"),
-    )
+
+    def add_up(series: SeriesFrame) -> SeriesFrame:
+        # Whole volumes are added as decimals, so that a total too large for its type is null only while it is.
+        kind = dict(series.rows.dtypes)["volume"]
+        volume = "CAST(volume AS DECIMAL(19))" if kind == "bigint" else "volume"
+        totalled = series.running_sum(obv=f"IF(_change < 0, -{volume}, {volume})")
+        return totalled.add(obv=f"IF(volume IS NULL, NULL, try_cast(obv AS {kind}))")
+
+    return Formula(outputs={"obv": "volume"}, finish=add_up, back=1, needs=("close", "volume"))
 
 
 def _typical_price(_: None) -> Formula:

@@ -21,7 +21,7 @@ from barloom.plans.feature_plan import FeaturePlan
 from barloom.schemas import BAR_KEY, BAR_VALUES, FEED_BARS, FEED_SERIES_KEY, INSTRUMENTS, PRICE_DATA, SERIES_KEY
 from barloom.session import new_work_folder
 from barloom.sources.configs import shipped_config
-from barloom.sources.tables import read_feed, read_table, table_path
+from barloom.sources.tables import read_landed_feed, read_table
 from barloom.sources.warehouse import Warehouse
 
 
@@ -198,7 +198,7 @@ def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tree feature table, sync the feed, and return the feature rows that the sync had to rewrite."""
     features = FeatureTable(Warehouse.working_copy(spark, data_dir), "tree_features", FeaturePlan.load("rf"))
     features.rebuild()
-    return features.sync(read_feed(spark, table_path(data_dir, FEED_BARS)))
+    return features.sync(read_landed_feed(spark, data_dir))
 
 
 # Labels, splits and fitted transforms

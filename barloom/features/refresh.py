@@ -57,7 +57,9 @@ class FeatureTable:
         if not table.exists():
             self.rebuild()
         table.merge(fresh, deletes=affected(table.read()))
-        run_together(self.warehouse.spark, lambda: prices.merge(compared), lambda: quarantine_rejects(self.warehouse, feed))
+        run_together(
+            self.warehouse.spark, lambda: prices.merge(compared), lambda: quarantine_rejects(self.warehouse, feed)
+        )
         return with_ticker(affected(table.read()), instruments).selectExpr("ticker", *fresh.columns[1:])
 
     def _features(self, prices: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class CompleteRows(Step):
 
 @dataclass(frozen=True)
 class Difference(Step):
-    """For autoregressive models: one feature, a column (or its logarithm) less its value ``diff_order`` rows earlier."""
+    """For autoregressive models: only a column, or its logarithm, less its value ``diff_order`` rows earlier."""
 
     diff_order: int = 1
     use_log: bool = False

@@ -62,7 +62,8 @@ def _roc(count: int) -> str:
 
 def _stats(count: int) -> str:
     mean, deviation = _last(count), _deviation(count)
-    return f"""{mean} AS close_mean{count}, {deviation} AS close_std{count}, {deviation} * sqrt(252) AS close_vol{count},
+    return f"""{mean} AS close_mean{count}, {deviation} AS close_std{count},
+        {deviation} * sqrt(252) AS close_vol{count},
         (close - {mean}) / nullif({deviation}, 0) AS close_z{count}"""
 
 
@@ -71,17 +72,18 @@ def _complete(rows: str) -> str:
 
 
 _GAINS, _LOSSES = _smooth("greatest(move, 0)", "1 / 14"), _smooth("greatest(-move, 0)", "1 / 14")
-_RSI = f"CASE WHEN n < 14 THEN NULL WHEN {_LOSSES} = 0 THEN 100 ELSE 100 - 100 / (1 + {_GAINS} / {_LOSSES}) END AS rsi14"
+_RSI = f"""CASE WHEN n < 14 THEN NULL WHEN {_LOSSES} = 0 THEN 100
+    ELSE 100 - 100 / (1 + {_GAINS} / {_LOSSES}) END AS rsi14"""
 _RANGES = "(list(greatest(high - low, abs(high - previous), abs(low - previous))) OVER (w ROWS UNBOUNDED PRECEDING))"
 _ATR = f"""CASE WHEN n < 14 THEN 0 ELSE list_reduce(list_prepend(list_avg({_RANGES}[:14]), {_RANGES}[15:]),
     lambda average, x: (13 * average + x) / 14) END AS atr14"""
 _OBV = "CASE WHEN volume IS NOT NULL THEN sum(CASE WHEN move < 0 THEN -volume ELSE volume END) OVER w END"
-_BANDS = f"{_last(20)} + 2 * {_deviation(20)} AS bbu20, {_last(20)} AS bbm20, {_last(20)} - 2 * {_deviation(20)} AS bbl20"
+_BANDS = f"""{_last(20)} + 2 * {_deviation(20)} AS bbu20, {_last(20)} AS bbm20,
+    {_last(20)} - 2 * {_deviation(20)} AS bbl20"""
 _VOL_STD = f"{_deviation(60, 'samp')} / nullif(close, 0) AS vol_std60"
 _GAP = f"({_last(20)} - {_last(60)}) / nullif({_last(60)}, 0)"
 
 REGIME_COLUMN = f"CAST(CASE WHEN abs({_GAP}) > 0.01 + 1e-14 THEN sign({_GAP}) ELSE 0 END AS TINYINT) AS regime"
-LIVE_COLUMNS = f"n AS n_bars, {_last(20)} AS sma20, {_ema(20)}, {_RSI}, {_ATR}, CAST({_OBV} AS BIGINT) AS obv"
 
 # Cleaning
 
@@ -107,7 +109,7 @@ CLEAN_BARS = _cleaned()
 
 CLEAN_FEED_BARS = _cleaned(DELIVERED_BARS, "ticker, bar_interval")
 
-_INCONSISTENT = "#.low - #.open >= 1e-8 OR #.low - #.close >= 1e-8 OR #.open - #.high >= 1e-8 OR #.close - #.high >= 1e-8"
+_INCONSISTENT = "greatest(#.low - #.open, #.low - #.close, #.open - #.high, #.close - #.high) >= 1e-8"
 
 OUTLIER_REPORT = f"""
 SELECT {_SERIES}, count(*) AS n_bars, count(*) FILTER (s.volume IS NULL) AS n_null_volume,
@@ -191,7 +193,8 @@ FROM ({per_series(REGIME_COLUMN)})"""
 
 MARKET_SNAPSHOT = f"""
 SELECT {_BAR}, ticker, close, close_mean20 AS sma20, close_z20, rsi14, regime
-FROM ({per_series(f"close, {_stats(20)}, {_RSI}, {REGIME_COLUMN}", CLEAN_BARS)}) LEFT JOIN instruments ON id = instrument_id
+FROM ({per_series(f"close, {_stats(20)}, {_RSI}, {REGIME_COLUMN}", CLEAN_BARS)})
+LEFT JOIN instruments ON id = instrument_id
 QUALIFY row_number() OVER (PARTITION BY {_SERIES} ORDER BY date_time DESC) = 1"""
 
 # Model inputs
@@ -212,10 +215,9 @@ def tree_features_of(bars: str, keys: str) -> str:
 TREE_FEATURES = tree_features_of(STORED, _SERIES)
 
 _SPAN = "(max(#) OVER whole - min(#) OVER whole)"
+_MINMAX = f"CAST((# - min(#) OVER whole) / CASE WHEN {_SPAN} < 1e-8 THEN 1 ELSE {_SPAN} END AS FLOAT)"
 _SCALED_ROWS = f"""
-SELECT {_BAR}, close,
-    [{each(f"CAST((# - min(#) OVER whole) / CASE WHEN {_SPAN} < 1e-8 THEN 1 ELSE {_SPAN} END AS FLOAT)", TREE_COLUMNS[:25])}]
-        AS scaled
+SELECT {_BAR}, close, [{each(_MINMAX, TREE_COLUMNS[:25])}] AS scaled
 FROM ({_all_features()}) WINDOW whole AS (PARTITION BY {_SERIES})"""
 
 SEQUENCE_FEATURES = f"""
@@ -228,7 +230,8 @@ STATIONARY_FEATURES = _complete(
 
 CONFIGURED_FEATURES = _complete(
     per_series(
-        f"open, high, low, close, volume, {_ema(10)}, {_roc(5)}, {each('# - lag(#, 2) OVER w AS #_diff2', ('close', 'volume'))}",
+        f"""open, high, low, close, volume, {_ema(10)}, {_roc(5)},
+        close - lag(close, 2) OVER w AS close_diff2, volume - lag(volume, 2) OVER w AS volume_diff2""",
         _cleaned(factor=3, count=20),
     )
 )
@@ -243,7 +246,8 @@ WHERE date_time >= changed_from"""
 
 _FROM_END = f"row_number() OVER (PARTITION BY {_SERIES} ORDER BY date_time DESC)"
 _LABELLED = f"""
-SELECT *, lead(close) OVER (PARTITION BY {_SERIES} ORDER BY date_time) AS target FROM price_data QUALIFY target IS NOT NULL"""
+SELECT *, lead(close) OVER (PARTITION BY {_SERIES} ORDER BY date_time) AS target FROM price_data
+QUALIFY target IS NOT NULL"""
 
 LABELLED_HOLDOUT = f"""
 SELECT {_BAR}, close, target,
@@ -251,7 +255,8 @@ SELECT {_BAR}, close, target,
 FROM ({_LABELLED})"""
 
 DATASET_SUMMARY = f"""
-SELECT {_SERIES}, count(*) AS n_rows, {utc_day("min(date_time)")} AS date_start, {utc_day("max(date_time)")} AS date_end,
+SELECT {_SERIES}, count(*) AS n_rows, {utc_day("min(date_time)")} AS date_start,
+    {utc_day("max(date_time)")} AS date_end,
     {each("first(# ORDER BY date_time) AS #", (*_VALUES, "target"))}
 FROM ({_LABELLED}) GROUP BY ALL"""
 
@@ -261,7 +266,8 @@ def _scaled(centre: str, spread: str) -> str:
     return f"""
     WITH marked AS (SELECT *, {_FROM_END} > 60 AS is_train FROM price_data)
     SELECT {_BAR}, is_train, {each("CAST(# - centre_# AS DOUBLE) / spread_# AS #", _VALUES)}
-    FROM marked JOIN (SELECT {_SERIES}, {each(fits, _VALUES)} FROM marked WHERE is_train GROUP BY ALL) USING ({_SERIES})"""
+    FROM marked JOIN (SELECT {_SERIES}, {each(fits, _VALUES)} FROM marked WHERE is_train GROUP BY ALL)
+    USING ({_SERIES})"""
 
 
 MINMAX_SCALE = _scaled("min(#)", "CAST(max(#) - min(#) AS DOUBLE)")

@@ -29,6 +29,8 @@ _SECONDS = {interval: minutes * 60 for interval, minutes in INTRADAY_MINUTES.ite
 _SECONDS |= {interval: PERIOD_DAYS[period] * DAY_SECONDS for interval, period in PERIODS.items()}
 STEP_SECONDS = f"coalesce({_by_interval(_SECONDS)}, {DAY_SECONDS}L)"
 STEP_MICROS = f"({STEP_SECONDS} * 1000000)"
+# Null for an intraday interval.
+PERIOD = _by_interval(PERIODS)
 
 # A session's intraday grid starts at market_open and steps on while it is before market_close.
 GRID_SIZE = f"((unix_micros(market_close) - unix_micros(market_open) - 1) DIV {STEP_MICROS} + 1)"
@@ -36,12 +38,6 @@ SINCE_OPEN = "(unix_micros(date_time) - unix_micros(market_open))"
 IS_ON_GRID = f"{SINCE_OPEN} % {STEP_MICROS} = 0"
 
 
-def period_start(day: str) -> str:
-    """The first day of the interval's period around ``day``. Weeks start on Monday."""
-    longer = {interval: period for interval, period in PERIODS.items() if period != "day"}
-    return f"coalesce(trunc({day}, {_by_interval(longer)}), {day})"
-
-
-def next_period_start(day: str) -> str:
-    """The first day of the following period, which is where one and a half steps from a period's start land."""
-    return period_start(f"date_add({period_start(day)}, int(1.5D * {STEP_SECONDS} / {DAY_SECONDS}))")
+def period_start(day: str, period: str) -> str:
+    """The first day of the period around ``day``; weeks start on Monday. Without a period, the day itself."""
+    return f"IF({period} != 'day', trunc({day}, {period}), {day})"

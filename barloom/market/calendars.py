@@ -9,7 +9,7 @@ from datetime import date, time
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.columns import add_columns, aggregate, literal
+from barloom.functions.columns import add_columns, literal
 from barloom.functions.intervals import IS_INTRADAY
 from barloom.functions.times import instant_of, plus_micros, utc_date
 
@@ -29,7 +29,7 @@ def _block(day: str) -> str:
 def weekday_sessions(
     name: str, zone: str, hours: tuple[time, time], days: tuple[date, date], exceptions: DataFrame
 ) -> DataFrame:
-    """The sessions of an exchange that trades Monday to Friday between the given local ``hours``, on inclusive ``days``.
+    """The sessions of an exchange that trades Monday to Friday in the given local ``hours``, on inclusive ``days``.
 
     ``exceptions`` has a ``session_date`` and an ``early_close`` such as ``13:00:00``; without one the day is a holiday.
     """
@@ -38,7 +38,8 @@ def weekday_sessions(
     def instant(clock: str) -> str:
         return instant_of(f"CAST(concat(session_date, ' ', {clock}) AS TIMESTAMP_NTZ)", literal(zone))
 
-    dates = exceptions.sparkSession.range((last - first).days + 1).selectExpr(f"DATE '{first}' + int(id) AS session_date")
+    offsets = exceptions.sparkSession.range((last - first).days + 1)
+    dates = offsets.selectExpr(f"DATE '{first}' + int(id) AS session_date")
     marked = dates.join(add_columns(exceptions, is_holiday="early_close IS NULL"), "session_date", "left")
     return marked.where("weekday(session_date) < 5 AND is_holiday IS NOT TRUE").selectExpr(
         f"{literal(name)} AS calendar_name",
@@ -68,16 +69,15 @@ def in_sequence(sessions: DataFrame) -> DataFrame:
 
 def join_sessions(day_ranges: DataFrame, sessions: DataFrame, day: str = "session_date") -> DataFrame:
     """One row per range and session of its ``calendar_name`` whose ``day`` is from ``first_day`` to ``last_day``."""
-    listed_days = aggregate(sessions, ["calendar_name"], _from=f"min({day})", _to=f"max({day})")
-    overlaps = day_ranges.join(listed_days, "calendar_name").where(
-        "first_day <= last_day AND first_day <= _to AND last_day >= _from"
-    )
-    blocks = f"explode(sequence({_block('greatest(first_day, _from)')}, {_block('least(last_day, _to)')}))"
+    # Ranges are narrowed to the listed days, so a far-fetched bound costs nothing.
+    ((first, last),) = sessions.selectExpr(*(f"coalesce({end}({_block(day)}), 0)" for end in ("min", "max"))).collect()
+    first_block, last_block = f"greatest({_block('first_day')}, {first})", f"least({_block('last_day')}, {last})"
+    overlaps = day_ranges.where(f"first_day <= last_day AND {first_block} <= {last_block}")
     return (
-        add_columns(overlaps, _block=blocks)
+        add_columns(overlaps, _block=f"explode(sequence({first_block}, {last_block}))")
         .join(add_columns(sessions, _block=_block(day)), ["calendar_name", "_block"])
         .where(f"{day} BETWEEN first_day AND last_day")
-        .drop("_from", "_to", "_block")
+        .drop("_block")
     )
 
 

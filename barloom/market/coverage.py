@@ -16,16 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate, listed, literals
-from barloom.functions.intervals import (
-    GRID_SIZE,
-    IS_INTRADAY,
-    IS_ON_GRID,
-    PERIODS,
-    STEP_SECONDS,
-    next_period_start,
-    period_start,
-)
-from barloom.functions.times import EARLIEST, LATEST, midnight, plus_micros, utc_date
+from barloom.functions.intervals import GRID_SIZE, IS_ON_GRID, PERIOD, PERIOD_DAYS, STEP_SECONDS, period_start
+from barloom.functions.times import DAY_SECONDS, EARLIEST, LATEST, midnight, plus_micros, utc_date
 from barloom.market.calendars import SESSION_DAYS, in_sequence, join_sessions, with_day_range
 from barloom.schemas import SERIES_KEY
 from barloom.session import materialize
@@ -34,18 +26,20 @@ from barloom.session import materialize
 _INTRADAY_SLOTS = 256
 _PERIOD_SLOTS = 64
 
+# Running totals are kept per series and calendar, and totalled per bucket.
 _LEDGER = (*SERIES_KEY, "calendar_name")
 _BUCKET = (*_LEDGER, "bucket")
+_COUNTS = {"bars": "count(date_time)", "slots": "count_if(on_grid) + bit_count(coalesce(bit_or(period_bit), 0))"}
 
 
 def _slot_number(instant: str) -> str:
     """A number that grows with time and is the same throughout a period."""
-    slot_start = f"IF({IS_INTRADAY}, {instant}, {midnight(period_start(utc_date(instant)))})"
-    return f"floor(unix_seconds({slot_start}) / {STEP_SECONDS})"
+    slot_start = f"IF(period IS NULL, {instant}, {midnight(period_start(utc_date(instant), 'period'))})"
+    return f"floor(unix_seconds({slot_start}) / step)"
 
 
 def _bucket(slot_number: str) -> str:
-    return f"floor({slot_number} / IF({IS_INTRADAY}, {_INTRADAY_SLOTS}, {_PERIOD_SLOTS}))"
+    return f"floor({slot_number} / IF(period IS NULL, {_INTRADAY_SLOTS}, {_PERIOD_SLOTS}))"
 
 
 def check_coverage(ranges: DataFrame, prices: DataFrame, sessions: DataFrame, range_id: Sequence[str]) -> DataFrame:
@@ -54,10 +48,10 @@ def check_coverage(ranges: DataFrame, prices: DataFrame, sessions: DataFrame, ra
     A range has ``instrument_id`` (null if unknown), ``bar_interval``, ``calendar_name`` and inclusive bounds.
     It is covered if its calendar and both bounds exist, it holds a bar, and no expected slot is empty.
     """
-    ids = list(range_id)
+    ids, described = list(range_id), add_columns(ranges, step=STEP_SECONDS, period=PERIOD)
     calendars = sessions.selectExpr("calendar_name", "true AS has_calendar").distinct()
-    expected = _expected_slots(ranges, sessions, ids)
-    asked = materialize(ranges.join(expected, ids, "left").join(calendars, "calendar_name", "left"))
+    expected = _expected_slots(described, sessions, ids)
+    asked = materialize(described.join(expected, ids, "left").join(calendars, "calendar_name", "left"))
     counted = asked.join(_count_in_ranges(asked, prices, sessions, ids), ids, "left")
     return counted.fillna(0, ["n_bars", "n_expected", "n_filled"]).selectExpr(
         *ranges.columns,
@@ -71,72 +65,75 @@ def check_coverage(ranges: DataFrame, prices: DataFrame, sessions: DataFrame, ra
 
 def _expected_slots(ranges: DataFrame, sessions: DataFrame, ids: list[str]) -> DataFrame:
     """Per range with sessions: how many slots they have, and the first and last instant of those slots."""
-    same_period = f"{period_start('previous_session')} = {period_start('session_date')}"
-    slot_end = f"IF({IS_INTRADAY}, market_close, {midnight(next_period_start('session_date'))})"
+    period_begins = period_start("session_date", "period")
+    # One and a half steps from a period's first day always land in the next period.
+    next_period = period_start(f"date_add({period_begins}, int(1.5D * step / {DAY_SECONDS}))", "period")
+    is_counted = f"previous_session >= greatest(first_day, {period_begins})"
     return aggregate(
         join_sessions(with_day_range(ranges), in_sequence(sessions)),
         ids,
-        n_expected=f"sum(IF({IS_INTRADAY}, {GRID_SIZE}, IF(previous_session >= first_day AND {same_period}, 0, 1)))",
-        slots_start=f"min(IF({IS_INTRADAY}, market_open, {midnight(period_start('session_date'))}))",
-        slots_end=plus_micros(f"max({slot_end})", -1),
+        n_expected=f"sum(IF(period IS NULL, {GRID_SIZE}, IF({is_counted}, 0, 1)))",
+        slots_start=f"min(IF(period IS NULL, market_open, {midnight(period_begins)}))",
+        slots_end=plus_micros(f"max(IF(period IS NULL, market_close, {midnight(next_period)}))", -1),
     )
 
 
 def _count_in_ranges(asked: DataFrame, prices: DataFrame, sessions: DataFrame, ids: list[str]) -> DataFrame:
     """Per range: ``n_bars`` within its bounds, and ``n_filled`` slots within the part that its sessions span."""
-    ledgers = add_columns(asked.where("instrument_id IS NOT NULL"), calendar_name="IF(has_calendar, calendar_name, '')")
-    spans = ledgers.selectExpr(
+    known = add_columns(asked.where("instrument_id IS NOT NULL"), calendar_name="IF(has_calendar, calendar_name, '')")
+    spans = known.selectExpr(
         *ids,
         *_LEDGER,
+        "step",
+        "period",
         f"""stack(2, 'bars', coalesce(range_start, {EARLIEST}), coalesce(range_end, {LATEST}),
             'slots', IF(n_expected > 0, greatest(range_start, slots_start), NULL), least(range_end, slots_end)
         ) AS (measure, since, until)""",
     ).where("since <= until")
     ends = add_columns(spans, first=_bucket(_slot_number("since")), last=_bucket(_slot_number("until")))
     edges = add_columns(ends, bucket="explode(array_distinct(array(first, last)))")
-    bars = _mark_filled_slots(prices.join(ledgers.select(*_LEDGER).distinct(), list(SERIES_KEY)), sessions)
 
-    counts = {"bars": "count(date_time)", "slots": "count_if(on_grid) + bit_count(coalesce(bit_or(period_bit), 0))"}
+    ledgers = aggregate(spans, [*_LEDGER, "step", "period"], since="min(since)", until="max(until)")
+    requested = prices.join(ledgers, list(SERIES_KEY)).where("date_time BETWEEN since AND until")
+    bars = _mark_filled_slots(requested, sessions)
     at_edges = edges.join(bars, list(_BUCKET)).where("date_time BETWEEN since AND until")
-    edge_counts = aggregate(at_edges, [*ids, "measure", "bucket"], **counts).drop("bucket")
-
-    # The edge buckets take part even if they are empty, so that each finds its running total.
-    totals = aggregate(bars.unionByName(edges.select(*_BUCKET), allowMissingColumns=True), _BUCKET, **counts)
-    so_far = f"OVER (PARTITION BY {listed(_LEDGER)} ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
-    running = add_columns(totals, **{f"{name}_so_far": f"sum({name}) {so_far}" for name in counts})
-    inner_counts = (
-        edges.where("first < last")
-        .join(running, list(_BUCKET))
-        .selectExpr(
-            *ids, "measure", *(f"IF(bucket = last, {name}_so_far - {name}, -{name}_so_far) AS {name}" for name in counts)
-        )
-    )
+    edge_counts = aggregate(at_edges, [*ids, "measure", "bucket"], **_COUNTS).drop("bucket")
     return aggregate(
-        edge_counts.unionByName(inner_counts),
+        edge_counts.unionByName(_between_edges(edges, bars).select(*edge_counts.columns)),
         ids,
         n_bars="sum(IF(measure = 'bars', bars, 0))",
         n_filled="sum(IF(measure = 'slots', slots, 0))",
     )
 
 
+def _between_edges(edges: DataFrame, bars: DataFrame) -> DataFrame:
+    """Signed running totals at a span's two edges, which add up to the counts of the whole buckets between them."""
+    # The edge buckets take part even if they are empty, so that each finds its running total.
+    totals = aggregate(bars.unionByName(edges.select(*_BUCKET), allowMissingColumns=True), _BUCKET, **_COUNTS)
+    so_far = f"OVER (PARTITION BY {listed(_LEDGER)} ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
+    running = add_columns(totals, **{f"{name}_so_far": f"sum({name}) {so_far}" for name in _COUNTS})
+    signed = {name: f"IF(bucket = last, {name}_so_far - {name}, -{name}_so_far)" for name in _COUNTS}
+    return add_columns(edges.where("first < last").join(running, list(_BUCKET)), **signed)
+
+
 def _mark_filled_slots(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """Give each bar its ``bucket``, and either ``on_grid`` or a ``period_bit`` if it fills a slot of its calendar."""
     open_hours = sessions.selectExpr(
-        "calendar_name AS calendar", "'' AS period", f"explode({SESSION_DAYS}) AS day", "market_open", "market_close"
+        "calendar_name AS calendar", "'hours' AS unit", f"explode({SESSION_DAYS}) AS day", "market_open", "market_close"
     )
     open_periods = (
-        add_columns(sessions, bar_interval=f"explode(array({literals(PERIODS)}))")
-        .selectExpr("calendar_name AS calendar", "bar_interval AS period", f"{period_start('session_date')} AS day")
+        add_columns(sessions, unit=f"explode(array({literals(PERIOD_DAYS)}))")
+        .selectExpr("calendar_name AS calendar", "unit", f"{period_start('session_date', 'unit')} AS day")
         .distinct()
     )
-    is_open = f"""calendar = calendar_name AND period = IF({IS_INTRADAY}, '', bar_interval) AND day = bar_day
-        AND (period != '' OR date_time >= market_open AND date_time < market_close)"""
-    placed = add_columns(bars, bar_day=period_start(utc_date("date_time")), slot=_slot_number("date_time"))
+    is_open = """calendar = calendar_name AND unit = coalesce(period, 'hours') AND day = bar_day
+        AND (unit != 'hours' OR date_time >= market_open AND date_time < market_close)"""
+    placed = add_columns(bars, bar_day=period_start(utc_date("date_time"), "period"), slot=_slot_number("date_time"))
     matched = placed.join(open_hours.unionByName(open_periods, allowMissingColumns=True), F.expr(is_open), "left")
     return matched.selectExpr(
         *_LEDGER,
         f"{_bucket('slot')} AS bucket",
         "date_time",
         f"{IS_ON_GRID} AS on_grid",
-        f"IF(period != '', shiftleft(1L, int(pmod(slot, {_PERIOD_SLOTS}))), NULL) AS period_bit",
+        f"IF(unit != 'hours', shiftleft(1L, int(pmod(slot, {_PERIOD_SLOTS}))), NULL) AS period_bit",
     )

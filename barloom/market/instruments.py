@@ -44,7 +44,8 @@ def with_ticker(rows: DataFrame, instruments: DataFrame, how: str = "inner") ->
 def list_instruments(instruments: DataFrame, limit: int | None = None) -> DataFrame:
     """Instruments with their ``list_position`` by id. A limit of ``None`` or 0 lists all."""
     chosen = instruments.orderBy("id").limit(limit) if limit else instruments
-    return number_rows(chosen, ["id"], "list_position", chosen.count()).selectExpr("list_position", *instruments.columns)
+    listing = number_rows(chosen, ["id"], "list_position", chosen.count())
+    return listing.selectExpr("list_position", *instruments.columns)
 
 
 def look_up_tickers(instruments: DataFrame, *mentions: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def update_instruments(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         reason=f"CASE WHEN is_known IS NULL THEN 'unknown_instrument' {_FIELD_PROBLEMS} END",
     )
     last_entries = {
-        f"new_{name}": f"max(IF({_entry_for(name)} IS NULL, NULL, ({listed(_CALL_ORDER)}, {_entry_for(name)} AS entry)))"
+        f"new_{name}": f"""max(struct({listed(_CALL_ORDER)}, {_entry_for(name)} AS entry))
+            FILTER (WHERE {_entry_for(name)} IS NOT NULL)"""
         for name in FIELD_LIMITS
     }
     accepted = add_columns(calls.where("reason IS NULL"), id="instrument_id")

@@ -20,7 +20,7 @@ from barloom.schemas import (
     PURGE_REQUESTS,
 )
 from barloom.sources.csv_files import PriceFiles, load_price_files
-from barloom.sources.tables import read_feed, read_table, table_path
+from barloom.sources.tables import read_landed_feed, read_table, table_path
 from barloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def instrument_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every vendor row against the store's schema and say why each rejected one cannot be stored."""
-    return feed.sort_out_feed(Warehouse.working_copy(spark, data_dir), read_feed(spark, table_path(data_dir, FEED_BARS)))
+    return feed.sort_out_feed(Warehouse.working_copy(spark, data_dir), read_landed_feed(spark, data_dir))
 
 
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def price_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_read_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer price requests from the store, first refilling from the feed each range that has gaps."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return store.read_through(warehouse, warehouse.read(PRICE_REQUESTS), read_feed(spark, table_path(data_dir, FEED_BARS)))
+    return store.read_through(warehouse, warehouse.read(PRICE_REQUESTS), read_landed_feed(spark, data_dir))
 
 
 # Price requests

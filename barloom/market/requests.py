@@ -50,7 +50,7 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
-    """The resolved requests whose status is ``ok``, materialized so that later filters do not each repeat the checks."""
+    """The resolved requests whose status is ``ok``, materialized so that later filters do not repeat the checks."""
     return materialize(resolve_requests(requests)).where("status = 'ok'").drop("status")
 
 

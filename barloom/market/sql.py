@@ -21,7 +21,8 @@ def utc_day(instant: str) -> str:
 
 
 def _instant(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?')
+    pattern = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?)?"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}')
         THEN TRY_CAST({text} || CASE length({text}) WHEN 10 THEN ' 00:00:00Z' WHEN 19 THEN 'Z' ELSE '' END
             AS TIMESTAMPTZ) END"""
 
@@ -60,11 +61,13 @@ SELECT instrument_id,
     (SELECT count(*) FROM instruments i WHERE i.id = d.instrument_id) AS n_instruments,
     (SELECT count(*) FROM price_data p WHERE p.instrument_id = d.instrument_id) AS n_bars,
     (SELECT count(*) FROM predictions p WHERE p.instrument_id = d.instrument_id) AS n_predictions_left
-FROM (SELECT DISTINCT instrument_id FROM instrument_changes WHERE change_kind = 'delete' AND instrument_id IS NOT NULL) d"""
+FROM (SELECT DISTINCT instrument_id FROM instrument_changes
+    WHERE change_kind = 'delete' AND instrument_id IS NOT NULL) d"""
 
 INSTRUMENT_LOOKUP = """
 WITH mentions AS (
-    SELECT ticker FROM feed_bars UNION ALL SELECT ticker FROM price_requests UNION ALL SELECT ticker FROM forecast_requests)
+    SELECT ticker FROM feed_bars UNION ALL SELECT ticker FROM price_requests UNION ALL SELECT ticker
+    FROM forecast_requests)
 SELECT ticker, n_mentions, id AS instrument_id, company_name, currency
 FROM (SELECT upper(ticker) AS ticker, count(*) AS n_mentions FROM mentions WHERE ticker IS NOT NULL GROUP BY 1)
 LEFT JOIN instruments USING (ticker)"""
@@ -82,7 +85,8 @@ SELECT *, CASE
     WHEN NOT isnan(volume) AND abs(volume) >= pow(2, 63) THEN 'bad_volume' END AS reason
 FROM (SELECT DISTINCT * REPLACE (upper(ticker) AS ticker), {_instant("bar_time")} AS date_time FROM feed_bars)"""
 
-_LAST_DELIVERY = "QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval, date_time ORDER BY fetched_at DESC, feed_id DESC) = 1"
+_LAST_DELIVERY = """
+QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval, date_time ORDER BY fetched_at DESC, feed_id DESC) = 1"""
 
 ACCEPTED_FEED = f"SELECT * FROM ({_CHECKED_FEED}) WHERE reason IS NULL"
 
@@ -93,7 +97,8 @@ FROM ({ACCEPTED_FEED}) {_LAST_DELIVERY}"""
 
 DELIVERED_BARS = f"""
 SELECT ticker, bar_interval, date_time, {each("CASE WHEN isfinite(#) THEN # END AS #", (*_PRICES, "volume"))}
-FROM ({_CHECKED_FEED}) WHERE ticker IS NOT NULL AND bar_interval IS NOT NULL AND date_time IS NOT NULL {_LAST_DELIVERY}"""
+FROM ({_CHECKED_FEED})
+WHERE ticker IS NOT NULL AND bar_interval IS NOT NULL AND date_time IS NOT NULL {_LAST_DELIVERY}"""
 
 VALIDATE_BARS = f"SELECT feed_id, date_time, reason FROM ({_CHECKED_FEED})"
 
@@ -101,7 +106,8 @@ ADJUST_PRICES = f"""
 SELECT feed_id, factor, {each("CASE WHEN isfinite(# * factor) THEN # * factor END AS #", _PRICES)},
     CASE WHEN isfinite(volume) THEN volume END AS volume
 FROM (
-    SELECT DISTINCT *, CASE WHEN isfinite(close) AND close != 0 AND isfinite(adj_close / close) THEN adj_close / close END
+    SELECT DISTINCT *,
+        CASE WHEN isfinite(close) AND close != 0 AND isfinite(adj_close / close) THEN adj_close / close END
         AS factor
     FROM feed_bars)"""
 
@@ -236,7 +242,8 @@ RANGE_COVERED = f"""
 WITH requests AS MATERIALIZED ({_VALID_REQUESTS}),
 counted AS MATERIALIZED (
     SELECT request_id,
-        CASE WHEN bar_interval IN {_INTRADAY} THEN epoch_us(date_time) ELSE {_period_slot(utc_day("date_time"))} END AS slot
+        CASE WHEN bar_interval IN {_INTRADAY} THEN epoch_us(date_time)
+            ELSE {_period_slot(utc_day("date_time"))} END AS slot
     FROM requests JOIN ({STORE}) USING (ticker, bar_interval) WHERE {_IN_RANGE}),
 sessions AS (SELECT * FROM requests JOIN market_sessions USING (calendar_name) WHERE {_SESSION_IN_RANGE}),
 expected AS MATERIALIZED (
@@ -318,4 +325,5 @@ grid AS (SELECT *, {_GRID} AS micros FROM spans JOIN ({NYSE}) ON market_close >
 SELECT instrument_id, bar_interval, timezone('UTC', make_timestamp(micros)) AS date_time, session_date
 FROM grid WHERE micros BETWEEN epoch_us(first_time) AND epoch_us(last_time)"""
 
-MISSING_INTRADAY_BARS = f"SELECT * FROM ({INTRADAY_GRID}) ANTI JOIN price_data USING (instrument_id, bar_interval, date_time)"
+MISSING_INTRADAY_BARS = f"""
+SELECT * FROM ({INTRADAY_GRID}) ANTI JOIN price_data USING (instrument_id, bar_interval, date_time)"""

@@ -59,7 +59,9 @@ def sync_feed(warehouse: Warehouse, feed: DataFrame) -> SyncResult:
     return SyncResult(n_affected, stored_bars(warehouse))
 
 
-def sync_prices(warehouse: Warehouse, feed_path: str, adjusted: bool = False, create_unknown: bool = True) -> SyncResult:
+def sync_prices(
+    warehouse: Warehouse, feed_path: str, adjusted: bool = False, create_unknown: bool = True
+) -> SyncResult:
     """Sync the vendor bars that have landed at ``feed_path``.
 
     ``adjusted`` stores prices adjusted for splits and dividends; a store should always be synced the same way.
@@ -98,7 +100,9 @@ def preview_sync(feed: DataFrame, instruments: DataFrame, prices: DataFrame) ->
 
 def feed_within(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     """The winning bars that lie in any of the ranges, which name their series by ticker."""
-    winners, ranges = run_together(feed.sparkSession, lambda: materialize(winning_bars(feed)), lambda: materialize(ranges))
+    winners, ranges = run_together(
+        feed.sparkSession, lambda: materialize(winning_bars(feed)), lambda: materialize(ranges)
+    )
     return inside_any_range(winners, ranges, FEED_SERIES_KEY)
 
 
@@ -116,7 +120,8 @@ def read_through(warehouse: Warehouse, requests: DataFrame, feed: DataFrame) ->
     )
     prices = warehouse.table(PRICE_DATA)
     ranges = with_instrument_id(valid, instruments)
-    uncovered = check_coverage(ranges, prices.read(), warehouse.read(MARKET_SESSIONS), ["request_id"]).where("NOT covered")
+    checked = check_coverage(ranges, prices.read(), warehouse.read(MARKET_SESSIONS), ["request_id"])
+    uncovered = checked.where("NOT covered")
     prices.merge(with_instrument_id(feed_within(feed, uncovered), instruments))
     return scan_store(valid, instruments, prices.read())
 
@@ -127,7 +132,9 @@ def purge_prices(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     before = table.read()
     ranges = requests.selectExpr(*SERIES_KEY, "start_time AS range_start", "end_time AS range_end")
     table.merge(deletes=inside_any_range(before, ranges.dropna(), SERIES_KEY))
-    kept = aggregate(table.read(), SERIES_KEY, n_kept="count(*)", first_kept="min(date_time)", last_kept="max(date_time)")
+    kept = aggregate(
+        table.read(), SERIES_KEY, n_kept="count(*)", first_kept="min(date_time)", last_kept="max(date_time)"
+    )
     report = aggregate(before, SERIES_KEY, n_before="count(*)").join(kept, list(SERIES_KEY), "left")
     return report.fillna(0, ["n_kept"]).selectExpr(
         *SERIES_KEY, "n_before - n_kept AS n_deleted", "n_kept", "first_kept", "last_kept"

@@ -45,11 +45,13 @@ def fit_arima(
         target=f"lead(close_diff1) {returns.over()}",
         **{name: f"lag(close_diff1, {lag}) {returns.over()}" for lag, name in enumerate(recent)},
     )
-    rows = checkpoint(lagged.keep_complete(recent).feature_rows(["split_name", "close", "next_close", "target", *recent]))
+    kept = ["split_name", "close", "next_close", "target", *recent]
+    rows = checkpoint(lagged.keep_complete(recent).feature_rows(kept))
     is_example = "split_name = 'train' AND target IS NOT NULL"
 
     long_fits = fit_least_squares(rows.where(is_example), keys, recent[:long_order], "target")
-    usable = long_fits.where(f"n_rows >= {ROWS_PER_COEFFICIENT * (long_order + 1)}").select(*keys, "intercept", "coefficients")
+    has_enough_rows = f"n_rows >= {ROWS_PER_COEFFICIENT * (long_order + 1)}"
+    usable = long_fits.where(has_enough_rows).select(*keys, "intercept", "coefficients")
     shocks = {f"e{lag}": f"r{lag} - ({fitted_value(recent[lag + 1 : lag + 1 + long_order])})" for lag in range(q)}
     with_shocks = add_columns(look_up(rows, usable, keys, ["date_time"]), **shocks)
     examples = checkpoint(with_shocks.drop("intercept", "coefficients", *recent[p:]))

@@ -85,4 +85,4 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """One recurrent network on the scaled 60-step sequences of all series, with its prediction for each sequence."""
     series = stored_series(read_table(spark, data_dir, PRICE_DATA))
-    return lstm.train_lstm(Warehouse.empty(spark), series, "lstm_shared", FeaturePlan.load("lstm"))
+    return lstm.train_lstm(Warehouse.empty(spark), series, "lstm_shared", FeaturePlan.load("lstm")).predictions

@@ -45,7 +45,8 @@ class Registry:
         parsed = add_columns(
             split,
             model_name=f"rtrim('/', replace(_parts[0], '{ADDRESS_PREFIX}', ''))",
-            _selector=rf"IF({alias} RLIKE r'^[0-9]+\z', concat('#', try_cast({alias} AS BIGINT)), concat('@', {alias}))",
+            _selector=rf"""IF({alias} RLIKE r'^[0-9]+\z',
+                concat('#', try_cast({alias} AS BIGINT)), concat('@', {alias}))""",
         )
         return parsed.join(self._selectors(), ["model_name", "_selector"], "left").drop("_parts", "_selector")
 

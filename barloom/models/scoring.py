@@ -41,7 +41,8 @@ def linear_terms(input_names: str) -> str:
 
 def linear_value(model: str, inputs: str) -> str:
     """The prediction of :func:`linear_terms` for an array of inputs."""
-    total = f"aggregate({model}.terms, {model}.intercept, (total, term) -> total + term.weight * get({inputs}, term.place))"
+    add_term = f"(total, term) -> total + term.weight * get({inputs}, term.place)"
+    total = f"aggregate({model}.terms, {model}.intercept, {add_term})"
     return f"IF({inputs} IS NULL, NULL, {total})"
 
 
@@ -114,7 +115,8 @@ def _walk_forest(nodes: pa.StructArray, names: pa.Array, vectors: pa.ListArray)
 
     tree, number, threshold = column("tree").astype(np.int64) << 32, column("node"), column("threshold")
     by_id = np.argsort(tree + number)
-    left, right = (by_id[np.searchsorted((tree + number)[by_id], tree + column(side))] for side in ("left_node", "right_node"))
+    ids = (tree + number)[by_id]
+    left, right = (by_id[np.searchsorted(ids, tree + column(side))] for side in ("left_node", "right_node"))
 
     has_inputs = np.flatnonzero(vectors.is_valid().to_numpy(zero_copy_only=False))
     inputs = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(has_inputs), len(names))
@@ -127,5 +129,6 @@ def _walk_forest(nodes: pa.StructArray, names: pa.Array, vectors: pa.ListArray)
 
     leaves = column("leaf_value")[at]
     lacks_input = np.isnan(inputs[:, np.unique(feature[is_inner])]).any(axis=1)
-    result[has_inputs] = np.where(lacks_input, np.nan, np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1)))
+    means = np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1))
+    result[has_inputs] = np.where(lacks_input, np.nan, means)
     return result

@@ -54,7 +54,9 @@ def best_weights(current: DataFrame, prices: DataFrame, tags: Sequence[str] = ST
     return (
         blends.selectExpr("*", "posexplode(weights) AS (place, weight)")
         .where("bit_get(models, place) = 1")
-        .selectExpr("instrument_id", f"array({literals(tags)})[place] AS model_name", "n_rows AS n_days", "weight", "rmse")
+        .selectExpr(
+            "instrument_id", f"array({literals(tags)})[place] AS model_name", "n_rows AS n_days", "weight", "rmse"
+        )
     )
 
 
@@ -67,7 +69,8 @@ def _best_blend(group: Group) -> tuple[np.ndarray, float]:
     for count in range(2, len(best_first) + 1):
         for base, *others in combinations(best_first, count):
             weights = np.zeros(len(sizes))
-            weights[others], _ = solve_linear(factor[:, others] - factor[:, [base]], -factor[:, base], sizes[others], n_days)
+            swaps = factor[:, others] - factor[:, [base]]
+            weights[others], _ = solve_linear(swaps, -factor[:, base], sizes[others], n_days)
             weights[base] = 1 - weights.sum()
             candidates.append(weights)
     best = min((weights for weights in candidates if weights.min() >= 0), key=lambda w: np.linalg.norm(factor @ w))

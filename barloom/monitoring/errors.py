@@ -56,9 +56,10 @@ def errors_per_regime(current: DataFrame, prices: DataFrame) -> DataFrame:
         actual="max_by(close, date_time)",
         regime="tinyint(min_by(coalesce(regime_lag1, 0), date_time))",
     )
-    scored = with_errors(current, days).where("error IS NOT NULL").select("id", "model_name", "regime", "error")
+    keys = ["model_name", "regime"]
+    scored = with_errors(current, days).where("error IS NOT NULL").select("id", *keys, "error")
     return with_exact_median(
-        materialize(scored), ["model_name", "regime"], "error", "median_error", ["id"], n_scored="count(*)", mape="avg(error)"
+        materialize(scored), keys, "error", "median_error", ["id"], n_scored="count(*)", mape="avg(error)"
     )
 
 

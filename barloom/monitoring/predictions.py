@@ -84,6 +84,7 @@ def combine_all_models(current: DataFrame) -> DataFrame:
 
 def combine_as_served(current: DataFrame, ensembles: Ensembles, instruments: DataFrame) -> DataFrame:
     """Per served instrument and day: the ``prediction`` that its strategy makes of its own base models' values."""
-    scores = aggregate(current, INSTRUMENT_DAY, scores="collect_list(struct(model_name AS tag, predicted_value AS value))")
+    pairs = "collect_list(struct(model_name AS tag, predicted_value AS value))"
+    scores = aggregate(current, INSTRUMENT_DAY, scores=pairs)
     served = scores.join(ensembles.assets_of(instruments), "instrument_id")
     return ensembles.combine(served, INSTRUMENT_DAY).where("arrays_overlap(scores.tag, tags)")

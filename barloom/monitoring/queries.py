@@ -37,7 +37,8 @@ def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars beside the standard models' predictions for their day, one column per model."""
-    return predictions.align_with_bars(read_table(spark, data_dir, PREDICTIONS), read_table(spark, data_dir, PRICE_DATA))
+    stored = read_table(spark, data_dir, PREDICTIONS)
+    return predictions.align_with_bars(stored, read_table(spark, data_dir, PRICE_DATA))
 
 
 def ensemble_combine(spark: SparkSession, data_dir: str) -> DataFrame:

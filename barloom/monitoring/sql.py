@@ -15,7 +15,8 @@ QUALIFY row_number() OVER (PARTITION BY instrument_id, forecast_day, model_name
 
 _DAILY = f"SELECT *, {utc_day('date_time')} AS forecast_day FROM price_data WHERE bar_interval = '1d'"
 _ACTUALS = f"""
-SELECT instrument_id, forecast_day, CAST(last(close ORDER BY date_time) AS DOUBLE) AS actual FROM ({_DAILY}) GROUP BY ALL"""
+SELECT instrument_id, forecast_day, CAST(last(close ORDER BY date_time) AS DOUBLE) AS actual
+FROM ({_DAILY}) GROUP BY ALL"""
 
 SCORED_PREDICTIONS = f"""
 SELECT *, abs(actual - predicted_value) / greatest(abs(actual), pow(2, -52)) AS error
@@ -24,11 +25,13 @@ FROM ({_CURRENT}) LEFT JOIN ({_ACTUALS}) USING (instrument_id, forecast_day)"""
 THRESHOLD = "CASE WHEN threshold_mape > 0 AND NOT isnan(threshold_mape) THEN threshold_mape ELSE 0.1 END"
 
 LATEST_PREDICTION = f"""
-SELECT * FROM ({_CURRENT}) QUALIFY row_number() OVER (PARTITION BY instrument_id, model_name ORDER BY forecast_day DESC) = 1"""
+SELECT * FROM ({_CURRENT})
+QUALIFY row_number() OVER (PARTITION BY instrument_id, model_name ORDER BY forecast_day DESC) = 1"""
 
 ALIGN_PREDICTIONS = f"""
 WITH by_model AS (
-    SELECT instrument_id, forecast_day, {each("max(predicted_value) FILTER (model_name = '#') AS #", ("lr", "rf", "xgb"))}
+    SELECT instrument_id, forecast_day,
+        {each("max(predicted_value) FILTER (model_name = '#') AS #", ("lr", "rf", "xgb"))}
     FROM ({_CURRENT}) GROUP BY ALL)
 SELECT instrument_id, date_time, close, lr, rf, xgb
 FROM ({_DAILY} AND instrument_id IN (SELECT instrument_id FROM predictions))
@@ -41,7 +44,8 @@ FROM ({_CURRENT}) GROUP BY ALL"""
 
 _AS_SERVED = combined(
     f"""SELECT instrument_id, symbol, forecast_day, slot, tag, predicted_value AS prediction
-    FROM ({_CURRENT}) c JOIN instruments i ON i.id = instrument_id JOIN ({MEMBERS}) ON symbol = ticker AND tag = c.model_name""",
+    FROM ({_CURRENT}) c JOIN instruments i ON i.id = instrument_id
+    JOIN ({MEMBERS}) ON symbol = ticker AND tag = c.model_name""",
     "instrument_id, symbol, forecast_day",
 )
 

@@ -14,7 +14,7 @@ from barloom.operators.series import SeriesFrame
 
 
 def add_moments(series: SeriesFrame, column: str, windows: Sequence[int]) -> SeriesFrame:
-    """Add ``_mean{w}`` and the population ``_variance{w}`` for each window; both are null unless all its values exist."""
+    """Add ``_mean{w}`` and the population ``_variance{w}`` per window; both are null unless all its values exist."""
     block = 5 * math.ceil(math.sqrt(max(windows, default=1)) / 10)
     blocks, lagged, pooled = {}, {}, {}
     for window in windows:

@@ -145,7 +145,8 @@ class SeriesFrame:
 
     def rolling(self, function: str, column: str, length: int) -> str:
         """An aggregate of the last ``length`` values, null unless all of them exist."""
-        seen = f"row_number() {self.over()}" if column in self.never_null else f"count({column}) {self.trailing(length)}"
+        is_filled = column in self.never_null
+        seen = f"row_number() {self.over()}" if is_filled else f"count({column}) {self.trailing(length)}"
         return f"IF({seen} >= {length}, {function}({column}) {self.trailing(length)}, NULL)"
 
     def rolling_mean(self, column: str, length: int) -> str:
@@ -249,7 +250,7 @@ class SeriesFrame:
         return series.add(**{name: f"{total} {whole}" for name, total in aggregates.items()})
 
     def attach(self, per_series: DataFrame) -> SeriesFrame:
-        """Join a table of few rows per series, leaving the segments where they are. Series that it lacks are dropped."""
+        """Join a table of few rows per series without moving the segments. Series that it lacks are dropped."""
         if not self._is_cut:
             return replace(self, rows=self.rows.join(per_series, list(self.keys)))
         groups = self.layout.groups

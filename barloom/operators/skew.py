@@ -60,7 +60,9 @@ class GroupSizes:
 
         Left to itself Spark merges partitions by their bytes, which starves stages that compute much per row.
         """
-        tasks = min(_shuffle_partitions(rows), self.total * cost // MIN_TASK_ROWS + 1)
+        # The pieces of a large group are few and big, so with more partitions fewer of them land in the same one.
+        wanted = _shuffle_partitions(rows) * (4 if self.is_skewed else 1)
+        tasks = min(wanted, self.total * cost // MIN_TASK_ROWS + 1)
         return rows.repartition(max(tasks, self.total // MAX_TASK_ROWS), *keys)
 
     def large(self) -> DataFrame:

@@ -50,7 +50,8 @@ def add_decayed_sums(series: SeriesFrame, /, **sums: Decayed) -> SeriesFrame:
         length = memory(term.decay)
         step, block, scaled = f"{term.clock} % {length}", f"{name}_block", f"{name}_scaled"
         scale = f"pow({double(term.decay)}, {step} - {double(length / 2)})"
-        prepared |= {block: f"int({term.clock} DIV {length})", f"{name}_scale": scale, scaled: f"({term.impulse}) / {scale}"}
+        prepared[block] = f"int({term.clock} DIV {length})"
+        prepared |= {f"{name}_scale": scale, scaled: f"({term.impulse}) / {scale}"}
 
         # A few blocks each get a running sum of their own. Many are partitions of one, which costs two sorts.
         if (n_blocks := series.layout.longest // length + 1) <= _MOST_SEPARATE_SUMS:

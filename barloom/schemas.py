@@ -87,7 +87,8 @@ ASSET_CONFIGS = TableSpec(
 MODEL_VERSIONS = TableSpec(
     "model_versions",
     f"""model_name string, model_version bigint, aliases array<string>, estimator string, feature_set string,
-    intercept double, weights {_WEIGHTS}, nodes {_NODES}, packed_nodes array<binary>, feature_steps string""",
+    intercept double, weights {_WEIGHTS}, nodes {_NODES}, packed_nodes array<binary>, feature_steps string,
+    params string""",
     ("model_name", "model_version"),
 )
 PREDICTIONS = TableSpec(
@@ -161,7 +162,7 @@ STREAMED_BARS = TableSpec(
 LATEST_INDICATORS = TableSpec(
     "latest_indicators",
     """ticker string, bar_interval string, n_bars bigint, date_time timestamp, sma20 double, ema20 double,
-    rsi14 double, atr14 double, obv bigint""",
+    rsi14 double, atr14 double, obv bigint, tail struct<start: timestamp, n_bars: bigint, obv: bigint>""",
     FEED_SERIES_KEY,
 )
 SESSION_GAPS = TableSpec(

@@ -24,9 +24,10 @@ def _daily_history(prices: DataFrame) -> SeriesFrame:
 
 
 def score_every_bar(ensembles: Ensembles, instruments: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per daily bar and resolved base model. The prediction is null where the model has no inputs for the bar."""
+    """One row per daily bar and resolved base model, with a null prediction where the model has no inputs."""
     history, owners = _daily_history(prices), materialize(ensembles.assets_of(instruments))
-    members = owners.selectExpr("instrument_id", "inline(members)").where(f"slot != {META_SLOT} AND model_version IS NOT NULL")
+    slots = owners.selectExpr("instrument_id", "inline(members)")
+    members = slots.where(f"slot != {META_SLOT} AND model_version IS NOT NULL")
     wanted = history.result().join(members, "instrument_id").select("instrument_id", "date_time", "slot", "tag")
     return wanted.join(ensembles.score(history, owners).drop("tag"), ["instrument_id", "date_time", "slot"], "left")
 
@@ -56,7 +57,9 @@ def score_files(warehouse: Warehouse, ensembles: Ensembles, files: PriceFiles) -
     lines = materialize(files.lines().drop("line"))
     headers = lines.where("line_number = 1").selectExpr("file_id", "ticker AS symbol")
     named = headers.join(ensembles.assets, "symbol", "left")
-    series, owners = run_together(warehouse.spark, lambda: _file_series(lines), lambda: _set_unserved_aside(warehouse, named))
+    series, owners = run_together(
+        warehouse.spark, lambda: _file_series(lines), lambda: _set_unserved_aside(warehouse, named)
+    )
     bars = series.result().select("file_id", "date_time")
     return ensembles.predict_bars(series, owners, bars).select("file_id", "symbol", "date_time", "prediction")
 
@@ -64,7 +67,8 @@ def score_files(warehouse: Warehouse, ensembles: Ensembles, files: PriceFiles) -
 def _set_unserved_aside(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     files = materialize(files)
     reason = "IF(is_resolved IS NULL, 'unknown_asset', 'unknown_model')"
-    warehouse.table(SKIPPED_FILES).replace(add_columns(files.where("is_resolved IS NOT TRUE"), ticker="symbol", reason=reason))
+    skipped = add_columns(files.where("is_resolved IS NOT TRUE"), ticker="symbol", reason=reason)
+    warehouse.table(SKIPPED_FILES).replace(skipped)
     return files.where("is_resolved")
 
 

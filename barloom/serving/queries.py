@@ -11,7 +11,6 @@ from barloom.models.training import train
 from barloom.plans.training_plan import TrainingPlan
 from barloom.schemas import (
     ASSET_CONFIGS,
-    FEED_BARS,
     FORECAST_REQUESTS,
     INSTRUMENTS,
     MODEL_VERSIONS,
@@ -24,7 +23,7 @@ from barloom.serving.release import own_model_ensembles
 from barloom.session import materialize, run_together
 from barloom.sources.configs import shipped_config
 from barloom.sources.csv_files import PriceFiles
-from barloom.sources.tables import read_feed, read_table, table_path
+from barloom.sources.tables import read_landed_feed, read_table
 from barloom.sources.warehouse import Warehouse
 
 
@@ -65,7 +64,7 @@ def forecast_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill the gaps in each request's look-back from the vendor feed, then answer it."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    requests, feed = warehouse.read(FORECAST_REQUESTS), read_feed(spark, table_path(data_dir, FEED_BARS))
+    requests, feed = warehouse.read(FORECAST_REQUESTS), read_landed_feed(spark, data_dir)
     ensembles, _ = run_together(
         spark, lambda: Ensembles.of(warehouse), lambda: forecasts.backfill_lookbacks(warehouse, requests, feed)
     )

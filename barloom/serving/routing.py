@@ -46,7 +46,8 @@ def entry_statuses(configs: DataFrame) -> DataFrame:
     entries = _checked(configs)
     winners = aggregate(entries.where("problem IS NULL"), ["symbol"], entry_id="max(entry_id)")
     judged = entries.join(winners.selectExpr("entry_id", "'active' AS status"), "entry_id", "left")
-    return judged.selectExpr("entry_id", "symbol", "strategy", "n_models", "coalesce(problem, status, 'superseded') AS status")
+    status = "coalesce(problem, status, 'superseded') AS status"
+    return judged.selectExpr("entry_id", "symbol", "strategy", "n_models", status)
 
 
 def model_addresses(entries: DataFrame) -> DataFrame:

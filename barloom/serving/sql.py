@@ -20,7 +20,8 @@ SELECT *, CASE WHEN problem IS NOT NULL THEN problem
 FROM checked"""
 
 ROUTE_ASSETS = f"""
-SELECT entry_id, symbol, strategy, CAST(coalesce(len(base_models), 0) AS INTEGER) AS n_models, status FROM ({ENTRIES})"""
+SELECT entry_id, symbol, strategy, CAST(coalesce(len(base_models), 0) AS INTEGER) AS n_models, status
+FROM ({ENTRIES})"""
 
 _ADDRESSES = """
 WITH addresses AS (
@@ -54,7 +55,8 @@ def _applied(rows: str) -> str:
     return f"""
     WITH RECURSIVE numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({rows})),
     tree_nodes AS MATERIALIZED (
-        SELECT model_name, model_version, unnest(nodes, recursive := true) FROM model_versions WHERE estimator = 'forest'),
+        SELECT model_name, model_version, unnest(nodes, recursive := true) FROM model_versions
+        WHERE estimator = 'forest'),
     walk AS (
         SELECT row_id, n.* FROM numbered JOIN tree_nodes n USING (model_name, model_version) WHERE node = 0
         UNION ALL
@@ -113,7 +115,8 @@ def combined(scores: str, keys: str) -> str:
 # Requests
 
 _REQUESTS = r"""
-SELECT *, timezone('UTC', CAST(day - 100 AS TIMESTAMP)) AS range_start, timezone('UTC', CAST(day AS TIMESTAMP)) AS range_end
+SELECT *, timezone('UTC', CAST(day - 100 AS TIMESTAMP)) AS range_start,
+    timezone('UTC', CAST(day AS TIMESTAMP)) AS range_end
 FROM (
     SELECT DISTINCT request_id, upper(ticker) AS symbol, upper(ticker) AS ticker, '1d' AS bar_interval,
         CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d?-\d\d?') THEN TRY_CAST(date_text AS DATE) END AS day
@@ -123,7 +126,8 @@ FROM (
 def _lookbacks(store: str) -> str:
     return f"""
     SELECT request_id, symbol, date_time, open, high, low, close, volume,
-        count(*) OVER (PARTITION BY request_id) AS n_bars, max(date_time) OVER (PARTITION BY request_id) AS last_bar_time
+        count(*) OVER (PARTITION BY request_id) AS n_bars,
+            max(date_time) OVER (PARTITION BY request_id) AS last_bar_time
     FROM ({_REQUESTS}) JOIN ({store}) USING (ticker, bar_interval) WHERE date_time BETWEEN range_start AND range_end"""
 
 
@@ -145,7 +149,8 @@ FORECAST = _forecasts(STORE)
 _QUESTION_BARS = f"""
 SELECT DISTINCT instrument_id, symbol, day AS forecast_day, date_time, open, high, low, close, volume
 FROM ({_REQUESTS}) r JOIN instruments USING (ticker)
-JOIN price_data p ON id = instrument_id AND p.bar_interval = r.bar_interval AND date_time BETWEEN range_start AND range_end"""
+JOIN price_data p ON id = instrument_id AND p.bar_interval = r.bar_interval AND date_time BETWEEN range_start
+    AND range_end"""
 
 LOOKBACK_JOIN = f"SELECT * EXCLUDE (symbol) FROM ({_QUESTION_BARS})"
 
@@ -164,7 +169,8 @@ WHERE day IS NOT NULL AND (request_id NOT IN (SELECT request_id FROM present)
 FORECAST_WITH_BACKFILL = _forecasts(store_refilled(_UNCOVERED))
 
 PREDICTION_SINK = f"""
-SELECT (SELECT greatest(max(id), 0) FROM predictions) + row_number() OVER (ORDER BY instrument_id, forecast_date) AS id, *
+SELECT (SELECT greatest(max(id), 0) FROM predictions) + row_number() OVER (ORDER BY instrument_id, forecast_date) AS id,
+    *
 FROM (
     SELECT id AS instrument_id, CAST(day AS TIMESTAMP) AS forecast_date, max(prediction) AS predicted_value,
         strategy || '(' || array_to_string(list_transform(base_models, lambda m: m.tag), ', ') || ')' AS model_name,
@@ -175,15 +181,18 @@ FROM (
 
 # Whole histories
 
-_HISTORY = "SELECT p.*, ticker AS symbol FROM price_data p JOIN instruments ON id = instrument_id WHERE bar_interval = '1d'"
+_HISTORY = """
+SELECT p.*, ticker AS symbol FROM price_data p JOIN instruments ON id = instrument_id WHERE bar_interval = '1d'"""
 _HISTORY_SCORES = _scores(_HISTORY, "instrument_id, symbol")
 
 SCORE_MODEL = f"SELECT instrument_id, date_time, slot, tag, prediction FROM ({_HISTORY_SCORES})"
 
 FORECAST_BACKTEST = f"""
 SELECT instrument_id, count(*) AS n_scored,
-    avg(abs(actual - prediction) / greatest(abs(actual), pow(2, -52))) AS mape, sqrt(avg(pow(actual - prediction, 2))) AS rmse,
-    avg(abs(actual - close) / greatest(abs(actual), pow(2, -52))) AS naive_mape, sqrt(avg(pow(actual - close, 2))) AS naive_rmse
+    avg(abs(actual - prediction) / greatest(abs(actual), pow(2, -52))) AS mape,
+        sqrt(avg(pow(actual - prediction, 2))) AS rmse,
+    avg(abs(actual - close) / greatest(abs(actual), pow(2, -52))) AS naive_mape,
+        sqrt(avg(pow(actual - close, 2))) AS naive_rmse
 FROM (SELECT *, lead(close) OVER (PARTITION BY instrument_id ORDER BY date_time) AS actual FROM ({_HISTORY}))
 JOIN ({combined(_HISTORY_SCORES, "instrument_id, symbol, date_time")}) USING (instrument_id, symbol, date_time)
 JOIN ({_ASSETS}) USING (symbol)
@@ -199,4 +208,5 @@ SELECT * FROM (
 WHERE COLUMNS(*) IS NOT NULL"""
 
 SCORE_CSV_FILES = f"""
-SELECT file_id, date_time, prediction FROM ({combined(_scores(_FILE_BARS, "file_id, symbol"), "file_id, symbol, date_time")})"""
+SELECT file_id, date_time, prediction
+FROM ({combined(_scores(_FILE_BARS, "file_id, symbol"), "file_id, symbol, date_time")})"""

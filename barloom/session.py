@@ -52,7 +52,8 @@ REWRITE_BYTES = Setting("spark.barloom.rewriteBytes", 32 << 20)
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``conf``."""
-    builder = SparkSession.builder.appName("barloom").config(map={**STARTUP_DEFAULTS, **RUNTIME_DEFAULTS, **(conf or {})})
+    settings = {**STARTUP_DEFAULTS, **RUNTIME_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName("barloom").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -103,7 +104,7 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFram
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize` for large, wide rows: cheaper to write, and partitions and row order stay as they are."""
+    """Like :func:`materialize` for large, wide rows: cheaper to write, and it keeps partitions and row order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -45,7 +45,8 @@ class PriceFiles:
         files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         ticker = f"upper(left({name}, length({name}) - length('.csv')))"
-        return cls(files.selectExpr("xxhash64(_metadata.file_path) AS file_id", f"{ticker} AS ticker", "value AS csv_text"))
+        file_id = "xxhash64(_metadata.file_path)"
+        return cls(files.selectExpr(f"{file_id} AS file_id", f"{ticker} AS ticker", "value AS csv_text"))
 
     @classmethod
     def unpack(cls, archive: DataFrame) -> PriceFiles:
@@ -54,7 +55,8 @@ class PriceFiles:
         folder = new_work_folder(spark, "price-files")
         writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Spark lists the first level of folders in parallel, one task each, so the files are spread over a few lots.
-        lots = archive.selectExpr(f"pmod(xxhash64(file_id), {_LOTS_PER_WRITER * writers}) AS lot", "file_id", "csv_text")
+        lot = f"pmod(xxhash64(file_id), {_LOTS_PER_WRITER * writers})"
+        lots = archive.selectExpr(f"{lot} AS lot", "file_id", "csv_text")
         lots.repartition(writers, "lot").write.partitionBy("lot", "file_id").text(folder)
         files = spark.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
         file_id = "bigint(regexp_extract(_metadata.file_path, 'file_id=(-?[0-9]+)/[^/]+$'))"
@@ -69,7 +71,8 @@ class PriceFiles:
         """
         split = add_columns(self.texts, lines=rf"regexp_extract_all(concat(csv_text, '\n'), r'{_LINE}')")
         named = add_columns(split, names=f"transform({_fields('lines[0]')}, name -> lower({_unquoted('name')}))")
-        places = {value: f"int(nullif(array_position(slice(names, 2, size(names)), '{value}'), 0))" for value in BAR_VALUES}
+        after_time = "slice(names, 2, size(names))"
+        places = {value: f"int(nullif(array_position({after_time}, '{value}'), 0))" for value in BAR_VALUES}
         numbered = add_columns(named, **places).selectExpr(
             "file_id", "ticker", *BAR_VALUES, "posexplode(lines) AS (place, line)"
         )

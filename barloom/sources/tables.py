@@ -16,7 +16,7 @@ def table_path(folder: str, spec: TableSpec) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read the declared columns; those that the files lack are null. Every job starts here, so this tunes the session."""
+    """Read the declared columns; those that the files lack are null. All jobs start here, so it tunes the session."""
     apply_runtime_defaults(spark)
     return spark.read.schema(spec.ddl).parquet(path)
 
@@ -40,3 +40,8 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """
     require_columns(spark.read.parquet(path).columns, BAR_VALUES, f"The feed at {path}")
     return read_parquet(spark, path, FEED_BARS)
+
+
+def read_landed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_feed` for the feed in a folder of input tables."""
+    return read_feed(spark, table_path(folder, FEED_BARS))

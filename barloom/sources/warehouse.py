@@ -66,7 +66,7 @@ class Table:
         self._change(added, lambda stored, changes: stored.unionByName(changes.drop("_deleted")))
 
     def append_with_ids(self, rows: DataFrame, order: list[str]) -> Column:
-        """Add rows under consecutive values of ``id`` above all stored ones. Returns a condition that picks them out."""
+        """Add rows under consecutive values of ``id`` above all stored ones. Returns a condition that selects them."""
         last_id = self.read().selectExpr("greatest(max(id), 0)").scalar()
         rows, count = materialize_and_measure(rows, "count(*)")
         if count or not self._folder.newest_first(_SNAPSHOT):
@@ -111,7 +111,8 @@ class Table:
         if len(pending) == 1:
             return reader.parquet(pending[0].path)
         sets = (add_columns(reader.parquet(version.path), _version=str(version.number)) for version in pending)
-        return last_per_key(reduce(DataFrame.unionByName, sets), self.spec.key, ["_version", "NOT _deleted"]).drop("_version")
+        changes = reduce(DataFrame.unionByName, sets)
+        return last_per_key(changes, self.spec.key, ["_version", "NOT _deleted"]).drop("_version")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, list(self.spec.key), "left_anti").selectExpr(*rows.columns)

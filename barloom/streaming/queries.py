@@ -46,7 +46,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor series' latest indicators, kept right through late and corrected bars."""
-    return _replay(spark, data_dir, FEED_BARS, prices.start_indicators).read(LATEST_INDICATORS)
+    return _replay(spark, data_dir, FEED_BARS, prices.start_indicators).read(LATEST_INDICATORS).drop("tail")
 
 
 def stream_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The tests compare each job with its statement.
 """
 
-from barloom.features.sql import LIVE_COLUMNS, per_series
+from barloom.features.sql import per_series
 from barloom.market.sql import ACCEPTED_FEED, NYSE, STEP_MICROS, WINNING_BARS, each
 from barloom.monitoring.sql import SCORED_PREDICTIONS, THRESHOLD
 from barloom.serving.sql import ENTRIES, FORECAST
@@ -12,14 +12,29 @@ STREAM_FORECAST = FORECAST
 
 STREAM_LATEST_PRICE = f"""
 SELECT ticker, bar_interval, date_time, fetched_at, close AS price FROM ({ACCEPTED_FEED})
-QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval ORDER BY date_time DESC, fetched_at DESC, feed_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval
+    ORDER BY date_time DESC, fetched_at DESC, feed_id DESC) = 1"""
 
 _BARS = f"SELECT * REPLACE ({each('CAST(# AS DOUBLE) AS #', ('high', 'low', 'close'))}) FROM ({WINNING_BARS})"
+_STEPS = "close, volume, move, greatest(high - low, abs(high - previous), abs(low - previous)) AS span"
+_WILDER = "lambda average, x: (13 * average + x) / 14"
 
 STREAM_INDICATORS = f"""
-SELECT ticker, bar_interval, n_bars, date_time, sma20, ema20, rsi14, atr14, obv
-FROM ({per_series(LIVE_COLUMNS, _BARS, "ticker, bar_interval")})
-QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval ORDER BY date_time DESC) = 1"""
+WITH histories AS (
+    SELECT ticker, bar_interval, count(*) AS n_bars, max(date_time) AS date_time,
+        list(close ORDER BY date_time) AS closes, list(span ORDER BY date_time) AS spans,
+        list_reduce(list(greatest(move, 0) ORDER BY date_time), {_WILDER}) AS gain,
+        list_reduce(list(greatest(-move, 0) ORDER BY date_time), {_WILDER}) AS loss,
+        sum(CASE WHEN move < 0 THEN -volume ELSE volume END) AS total, last(volume ORDER BY date_time) AS last_volume
+    FROM ({per_series(_STEPS, _BARS, "ticker, bar_interval")}) GROUP BY ticker, bar_interval)
+SELECT ticker, bar_interval, n_bars, date_time,
+    CASE WHEN n_bars >= 20 THEN list_avg(closes[-20:]) END AS sma20,
+    CASE WHEN n_bars >= 20 THEN list_reduce(closes, lambda average, x: (19 * average + 2 * x) / 21) END AS ema20,
+    CASE WHEN n_bars < 14 THEN NULL WHEN loss = 0 THEN 100 ELSE 100 - 100 / (1 + gain / loss) END AS rsi14,
+    CASE WHEN n_bars < 14 THEN 0 ELSE list_reduce(list_prepend(list_avg(spans[:14]), spans[15:]), {_WILDER}) END
+        AS atr14,
+    CASE WHEN last_volume IS NOT NULL THEN CAST(total AS BIGINT) END AS obv
+FROM histories"""
 
 STREAM_SESSION_GAPS = f"""
 WITH instants AS (

@@ -24,7 +24,7 @@ def at(text):
 
 
 def arrow_rows(schema, rows):
-    """An Arrow table for a table spec or DDL, from dicts or tuples. Absent fields are null; floats stand for decimals."""
+    """An Arrow table for a spec or DDL, from dicts or tuples. Absent fields are null; floats stand for decimals."""
     exact = to_arrow_schema(StructType.fromDDL(getattr(schema, "ddl", schema)))
     loose = pa.schema(field.with_type(pa.float64()) if pa.types.is_decimal(field.type) else field for field in exact)
     named = [row if isinstance(row, dict) else dict(zip(exact.names, row)) for row in rows]

@@ -52,10 +52,13 @@ def _prices():
         for interval, days in {"5d": 5, "1wk": 8, "1mo": 40, "3mo": 80}.items()
         for row in bars(random_walk(340 // days, 4), 3, interval, [_clock(day, 22) for day in DAYS[::days]])
     ]
-    flat = [row | dict.fromkeys(("open", "high", "low"), row["close"]) for row in _daily(2, [0.1] * 160 + [0.7] * 3 + [0.3] * 40)]
+    plateaus = _daily(2, [0.1] * 160 + [0.7] * 3 + [0.3] * 40)
+    flat = [row | dict.fromkeys(("open", "high", "low"), row["close"]) for row in plateaus]
     zero = [row | {"volume": None} for row in _daily(13, [0] * 40 + [-1, 2, 0, 1] * 20, hours=0)]
-    upside_down = [row | {"high": row["low"], "low": row["high"]} for row in _daily(3, random_walk(130, 5, 1e6), hours=-2)]
-    return hot + coarse + flat + zero + upside_down + _daily(5, [4]) + _daily(21, random_walk(90, 6)) + _daily(34, random_walk(90, 7))
+    dear = _daily(3, random_walk(130, 5, 1e6), hours=-2)
+    upside_down = [row | {"high": row["low"], "low": row["high"]} for row in dear]
+    plain = _daily(5, [4]) + _daily(21, random_walk(90, 6)) + _daily(34, random_walk(90, 7))
+    return hot + coarse + flat + zero + upside_down + plain
 
 
 def _feed():
@@ -76,7 +79,8 @@ def _feed():
         yield delivery(next(ids), ticker)
     for interval in (None, "", "1D", "4h"):
         yield delivery(next(ids), "HOT", bar_interval=interval)
-    for time in (None, "", "NaT", "2025-02-30", "2025-03-07 24:00:00", "2025-03-07 10:00", "2025-03-07\n", "2025-03-07Z"):
+    nearly_times = ("2025-02-30", "2025-03-07 24:00:00", "2025-03-07 10:00", "2025-03-07\n", "2025-03-07Z")
+    for time in (None, "", "NaT", *nearly_times):
         yield delivery(next(ids), "HOT", time)
     for fields in ({"low": -inf}, {"high": 1e14}, {"open": None}, {"volume": 2.0**63}, {"volume": -inf}):
         yield delivery(next(ids), "HOT", "2025-03-07T05:00:00Z", fetched="2025-04-01", **fields)
@@ -116,7 +120,8 @@ def _price_requests():
     for ticker, interval in series + [("öl.x", interval) for interval in ("5d", "1wk", "1mo", "3mo")]:
         for start, end in bounds:
             for calendar in (None, "EAST", "ALLDAY", "nyse"):
-                yield next(ids), ticker, interval, start and at(start), end and at(end), "", calendar, "Asia/Kathmandu", now
+                since, until = start and at(start), end and at(end)
+                yield next(ids), ticker, interval, since, until, "", calendar, "Asia/Kathmandu", now
     for period in ("30d", "1mo", "2wk", "1y", "007d", "0d", "-1d", "1 y", "1D", "d"):
         yield next(ids), "flat", None, None, None, period, None, "America/New_York", now
     yield next(ids), "HOT", None, None, now, "soon", None, None, now
@@ -126,7 +131,8 @@ def _price_requests():
 
 
 def _purges():
-    ranges = [(1, "1m", at("2025-03-06 12:00") + timedelta(minutes=5 * n), at("2025-03-06 12:30") + timedelta(minutes=5 * n)) for n in range(60)]
+    starts = [at("2025-03-06 12:00") + timedelta(minutes=5 * n) for n in range(60)]
+    ranges = [(1, "1m", start, start + timedelta(minutes=30)) for start in starts]
     ranges += [(1, "1d", at("2025-03-03 05:00"), at("2025-03-05 05:00"))] * 2
     ranges += [(1, "1d", at("2025-02-01"), at("2025-01-01")), (2, "1D", at("2000-01-01"), at("2030-01-01"))]
     ranges += [(5, "1d", at("1900-01-01"), at("2200-01-01")), (99, "1d", at("2000-01-01"), at("2030-01-01"))]
@@ -160,7 +166,8 @@ def _changes():
 def _forecast_requests():
     dates = ("2025-03-14", "2025-3-9", "2024-06-01", "1999-01-01")
     asked = [(ticker.lower(), day) for ticker in [*TICKERS.values(), "NEW", " HOT", ""] for day in dates]
-    asked += [("HOT", day) for day in ("2025-03-14", "2025-02-30", "2025-03", "25-03-07", "2025-03-07 ", "")]
+    unreadable = ("2025-02-30", "2025-03", "25-03-07", "2025-03-07 ", "")
+    asked += [("HOT", day) for day in ("2025-03-14", "0001-01-01", "9999-12-31", *unreadable)]
     requests = [(request_id, *question, at("2025-03-15")) for request_id, question in enumerate(asked)]
     return requests + requests[:3]
 
@@ -228,7 +235,8 @@ def _predictions():
             for model in ("lr", "rf", "xgb", "LR", "lr"):
                 if random.random() < 0.8:
                     value = random.choice([nan, inf, random.normal(100, 5)], p=[0.05, 0.02, 0.93])
-                    yield next(ids), instrument_id, _clock(day, random.choice([0, 23.5])).replace(tzinfo=None), value, model
+                    moment = _clock(day, random.choice([0, 23.5])).replace(tzinfo=None)
+                    yield next(ids), instrument_id, moment, value, model
 
 
 def write_odd_tables(folder):

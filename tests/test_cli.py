@@ -16,7 +16,8 @@ def test_sync_train_and_forecast(spark, warehouse, tmp_path, capsys):
     days = [date(2025, 1, 1) + timedelta(days=n) for n in range(30)]
     feed = [delivery(n, "acme", str(day), 10.0 + n) for n, day in enumerate(days)]
     frame(spark, FEED_BARS, feed).write.parquet(str(tmp_path / "feed"))
-    frame(spark, FORECAST_REQUESTS, [(1, "Acme", "2025-1-31", at("2025-01-31"))]).write.parquet(str(tmp_path / "requests"))
+    requests = frame(spark, FORECAST_REQUESTS, [(1, "Acme", "2025-1-31", at("2025-01-31"))])
+    requests.write.parquet(str(tmp_path / "requests"))
     (tmp_path / "train.yaml").write_text("{trainer: single, holdout_rows: 2, models: {lr: {estimator: linear}}}")
     (tmp_path / "serving.yaml").write_text("assets: [{symbol: acme, base_models: {lr: 'models:/lr_1'}}]")
     (tmp_path / "files").mkdir()

@@ -111,10 +111,12 @@ def test_plans_survive_saving_as_json(tag):
 
 def test_saved_fits_treat_later_bars_like_the_training_rows(spark, warehouse):
     rows = bars(random_walk(50, seed=1)) + bars(random_walk(50, seed=2), instrument_id=2)
-    plan = FeaturePlan((HoldOut(10), Scale("standard"), PrincipalComponents(2))).saving_fits_in(warehouse.new_fits_folder())
+    steps = HoldOut(10), Scale("standard"), PrincipalComponents(2)
+    plan = FeaturePlan(steps).saving_fits_in(warehouse.new_fits_folder())
     fitted = plan.apply(stored_series(frame(spark, PRICE_DATA, rows))).keep("NOT is_train")
 
-    later = FeaturePlan.from_json(plan.to_json()).apply(stored_series(frame(spark, PRICE_DATA, rows[40:50] + rows[90:])))
+    later_bars = frame(spark, PRICE_DATA, rows[40:50] + rows[90:])
+    later = FeaturePlan.from_json(plan.to_json()).apply(stored_series(later_bars))
 
     assert_same_rows(later.feature_rows(), fitted.feature_rows())
 

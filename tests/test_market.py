@@ -57,7 +57,8 @@ def test_periods_use_calendar_months_and_never_overflow(spark):
     expected = {"1mo": at("2024-02-29 06:00"), "13mo": at("2023-02-28 06:00"), "2wk": at("2024-03-17 06:00")}
     expected |= dict.fromkeys(["9" * 30 + unit for unit in ("d", "wk", "mo", "y")], at("0001-01-02"))
     ends = frame(spark, "period string, until timestamp", [(period, at("2024-03-31 06:00")) for period in expected])
-    assert mapping(ends.selectExpr("period", f"{period_before('until', 'period')} AS since"), "period", "since") == expected
+    starts = ends.selectExpr("period", f"{period_before('until', 'period')} AS since")
+    assert mapping(starts, "period", "since") == expected
 
 
 def test_every_accepted_zone_can_be_converted_to(spark):
@@ -118,7 +119,8 @@ def test_instrument_life_cycle(spark, odd_dir):
     assert_same_rows(instruments.create_instruments(warehouse, changes).where("NOT is_new").drop("is_new"), created)
     reasons = Counter(column(warehouse.read(REJECTED_CHANGES), "reason", order="change_id"))
     assert reasons == {"bad_ticker": 1, "unknown_field": 1, "value_too_long": 1}
-    assert column(instruments.list_instruments(warehouse.read(INSTRUMENTS), limit=4), "id", "list_position") == [1, 2, 3, 5]
+    first_four = instruments.list_instruments(warehouse.read(INSTRUMENTS), limit=4)
+    assert column(first_four, "id", order="list_position") == [1, 2, 3, 5]
 
     with stopping_before_write(INSTRUMENTS):
         instruments.delete_instruments(warehouse, changes)
@@ -147,7 +149,8 @@ def test_a_stopped_feature_refresh_still_ends_like_a_rebuild(spark, warehouse):
 
 
 def test_sessions_follow_daylight_saving_holidays_and_early_closes(spark):
-    exceptions = frame(spark, "session_date date, early_close string", [(date(2025, 3, 6),), (date(2025, 3, 7), "13:00:00")])
+    holiday, short_day = (date(2025, 3, 6), None), (date(2025, 3, 7), "13:00:00")
+    exceptions = frame(spark, "session_date date, early_close string", [holiday, short_day])
     days = date(2025, 3, 6), date(2025, 3, 10)
     sessions = weekday_sessions("X", "America/New_York", (time(9, 30), time(16)), days, exceptions)
     assert mapping(sessions, "market_open", "market_close") == {
@@ -162,7 +165,8 @@ def test_files_in_a_folder_are_named_by_ticker_and_bad_lines_are_set_aside(spark
 
     loaded = records(load_price_files(warehouse, PriceFiles.in_folder(spark, str(tmp_path))))
 
-    assert [(row["ticker"], row["close"], row["volume"]) for row in loaded] == [("^ACME.X", None, None), ("^ACME.X", 2, 1)]
+    assert {row["ticker"] for row in loaded} == {"^ACME.X"}
+    assert [(row["close"], row["volume"]) for row in loaded] == [(None, None), (2, 1)]
     assert mapping(warehouse.read(REJECTED_LINES), "line_number", "line") == {4: "total,1,2"}
 
 

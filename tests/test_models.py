@@ -11,7 +11,7 @@ from barloom.functions.columns import add_columns
 from barloom.models import queries, shared
 from barloom.models.arima import fit_arima
 from barloom.models.forest import ForestParams, fit_forests, unpack_nodes
-from barloom.models.lstm import Network, train_lstm
+from barloom.models.lstm import Network, score_lstm, train_lstm
 from barloom.models.registry import Registry, register
 from barloom.models.scoring import predict
 from barloom.models.training import evaluate, load_bars, train
@@ -35,7 +35,8 @@ FEATURES = tree_features_of(LOADED, "instrument_id")
 def labelled(folder, rows, keys="instrument_id"):
     """Rows with the next close as ``target``, and the number of rows that follow as ``later``."""
     window = f"OVER (PARTITION BY {keys} ORDER BY date_time DESC)"
-    columns = f"* REPLACE (coalesce(volume, 0) AS volume), lag(close) {window} AS target, row_number() {window} - 1 AS later"
+    columns = f"""* REPLACE (coalesce(volume, 0) AS volume), lag(close) {window} AS target,
+        row_number() {window} - 1 AS later"""
     return run_sql(folder, f"SELECT {columns} FROM ({rows}) QUALIFY later > 0 ORDER BY {keys}, date_time").to_pandas()
 
 
@@ -71,7 +72,8 @@ def test_walk_forward_matches_refitting_each_fold(spark, odd_dir, tune):
         size = len(rows) // 6
         past, block = rows[: -(6 - fold) * size], rows[-(6 - fold) * size :][:size]
         model, is_unique = least_squares(past)
-        assert (result["n_train"], result["n_test"], result["test_start"]) == (len(past), size, block["date_time"].min())
+        assert (result["n_train"], result["n_test"]) == (len(past), size)
+        assert result["test_start"] == block["date_time"].min()
         assert result["rmse_train"] == pytest.approx(rmse(past["target"], model(past)), rel=1e-6, abs=1e-7)
         if is_unique:
             assert result["rmse_test"] == pytest.approx(rmse(block["target"], model(block)), rel=1e-6)
@@ -107,7 +109,8 @@ def test_trees_respect_their_depth_and_cannot_split_equal_inputs(spark):
     _, nodes = forest_predictions(spark, inputs, np.arange(200.0), ForestParams(3, max_depth=5))
     assert [(node["feature"], node["threshold"]) for node in nodes if node["leaf_value"] is None] == [("x", 0.5)] * 3
 
-    _, nodes = forest_predictions(spark, np.c_[np.arange(200), np.zeros(200)], np.arange(200.0), ForestParams(3, max_depth=2))
+    inputs = np.c_[np.arange(200), np.zeros(200)]
+    _, nodes = forest_predictions(spark, inputs, np.arange(200.0), ForestParams(3, max_depth=2))
     assert len(nodes) == 3 * 7
 
 
@@ -121,7 +124,8 @@ def test_single_trainer_labels_splits_and_fits_every_instrument(spark, small_dat
     for _, rows in result.groupby("instrument_id"):
         learned = rows[rows["split_name"] == "train"]
         assert rows["prediction"].between(learned["target"].min(), learned["target"].max()).all()
-        assert len(learned) < 30 or rmse(learned["target"], learned["prediction"]) ** 2 <= learned["target"].var(ddof=0) / 2
+        if len(learned) >= 30:
+            assert rmse(learned["target"], learned["prediction"]) ** 2 <= learned["target"].var(ddof=0) / 2
 
 
 def test_multi_trainer_matches_numpy_and_records_its_work(spark, data_dir, warehouse):
@@ -134,7 +138,8 @@ def test_multi_trainer_matches_numpy_and_records_its_work(spark, data_dir, wareh
     for instrument_id, rows in bars_by_instrument.groupby("instrument_id"):
         result, (model, is_unique) = holdout.get_group(instrument_id), least_squares(rows[:-140])
         linear, forest = recorded.pop((instrument_id, "lr")), recorded.pop((instrument_id, "rf"), {"n_train": 0})
-        assert (linear["n_train"], linear["n_val"], linear["date_end"]) == (len(rows) - 140, 80, rows["date_time"].max().date())
+        assert (linear["n_train"], linear["n_val"]) == (len(rows) - 140, 80)
+        assert linear["date_end"] == rows["date_time"].max().date()
         assert forest["n_train"] == len(rows[:-140].merge(feature_rows))
         assert list(result["target"]) == list(rows["target"][-60:])
         np.testing.assert_allclose(result["final_prediction"], result[["lr", "rf"]].mean(axis=1))
@@ -205,7 +210,8 @@ def test_a_shared_model_beats_no_change_and_is_served_as_it_was_trained(spark, w
     run = shared.train_shared(warehouse, prices, "all", estimator(), FeaturePlan.load("rf"))
     assert holdout_mape(warehouse) < 0.01
 
-    ensembles = Ensembles.load(frame(spark, ASSET_CONFIGS, [(1, "A", [("m", "models:/all@1")])]), Registry.open(warehouse))
+    configs = frame(spark, ASSET_CONFIGS, [(1, "A", [("m", "models:/all@1")])])
+    ensembles = Ensembles.load(configs, Registry.open(warehouse))
     served = score_every_bar(ensembles, frame(spark, INSTRUMENTS, [(1, "A")]), prices)
     trained = column(run.predictions.where("instrument_id = 1"), "prediction")
     assert column(served, "prediction")[59:-1] == pytest.approx(trained, rel=1e-12)
@@ -229,7 +235,8 @@ def test_arima_recovers_a_known_process(spark, tune):
     assert fit["ar"] + fit["ma"] == pytest.approx([-0.5, -0.3], abs=0.04)
     assert fit["sigma"] == pytest.approx(0.001, rel=0.05)
     assert fit["mape_holdout"] < fit["mape_naive"]
-    assert fit["forecast"] == pytest.approx(closes[-1] * np.exp(0.0005 - 0.5 * returns[-1] - 0.3 * shocks[-1]), rel=2e-4)
+    next_return = 0.0005 - 0.5 * returns[-1] - 0.3 * shocks[-1]
+    assert fit["forecast"] == pytest.approx(closes[-1] * np.exp(next_return), rel=2e-4)
 
 
 def test_the_networks_gradient_matches_finite_differences():
@@ -244,9 +251,12 @@ def test_the_networks_gradient_matches_finite_differences():
     np.testing.assert_allclose(network.gradient(weights, sequences, moves), numeric, atol=1e-7)
 
 
-def test_the_network_learns_a_pattern_from_every_sequence(spark, warehouse):
+def test_the_network_learns_a_pattern_from_every_sequence_and_can_be_reloaded(spark, warehouse):
     series = stored_series(zigzags(spark, 6, 700))
-    predictions = train_lstm(warehouse, series, "all", FeaturePlan.load("lstm"), epochs=5, batch_size=32)
-
-    assert predictions.select("instrument_id", "date_time").distinct().count() == predictions.count() == 6 * (700 - 119)
+    run = train_lstm(warehouse, series, "all", FeaturePlan.load("lstm"), epochs=5, batch_size=32)
     assert holdout_mape(warehouse) < 0.02
+
+    trained, reloaded = (table(rows).to_pandas() for rows in (run.predictions, score_lstm(run.version, series)))
+    paired = trained.merge(reloaded, on=["instrument_id", "date_time"], validate="1:1")
+    assert (len(trained), len(paired), len(reloaded)) == (6 * (700 - 119), len(trained), len(trained) + 6)
+    np.testing.assert_allclose(paired["prediction_x"], paired["prediction_y"])

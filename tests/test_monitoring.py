@@ -25,7 +25,8 @@ def days_by_instrument(folder, tags):
 @both_table_sets
 def test_stacking_matches_numpy(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    result = table(queries.ensemble_stacking(spark, folder)).to_pandas().sort_values("forecast_day").groupby("instrument_id")
+    rows = table(queries.ensemble_stacking(spark, folder)).to_pandas()
+    result = rows.sort_values("forecast_day").groupby("instrument_id")
     for (_, stacked), (_, days) in zip(result, days_by_instrument(folder, ("lr", "rf")), strict=True):
         examples = days.dropna().assign(one=1.0)
         weights, _, rank, _ = np.linalg.lstsq(examples[["one", "lr", "rf"]], examples["actual"], rcond=1e-13)
@@ -61,7 +62,8 @@ def test_no_weights_on_a_fine_grid_beat_the_learned_ones(spark, request, tables)
         misses = days[tags].sub(days["actual"], axis=0).dropna().to_numpy()
         if misses.size:
             blend = result.pop(instrument_id).sort_values("model_name")
-            grid = [(*steps, 100 - sum(steps)) for steps in product(range(101), repeat=len(tags) - 1) if sum(steps) <= 100]
+            percents = product(range(101), repeat=len(tags) - 1)
+            grid = [(*shares, 100 - sum(shares)) for shares in percents if sum(shares) <= 100]
             errors = np.sqrt(np.mean((misses @ np.vstack([blend["weight"], np.array(grid) / 100]).T) ** 2, axis=0))
             assert (list(blend["model_name"]), blend["n_days"].max()) == (tags, len(misses))
             assert blend["weight"].min() >= 0 and blend["weight"].sum() == pytest.approx(1)
@@ -70,7 +72,8 @@ def test_no_weights_on_a_fine_grid_beat_the_learned_ones(spark, request, tables)
 
 
 def test_error_quantiles_are_within_their_rank_bounds(spark, data_dir):
-    by_model = f"SELECT model_name, list(error) AS errors FROM ({SCORED_PREDICTIONS}) WHERE error IS NOT NULL GROUP BY 1"
+    by_model = f"""SELECT model_name, list(error) AS errors
+        FROM ({SCORED_PREDICTIONS}) WHERE error IS NOT NULL GROUP BY 1"""
     errors = mapping(run_sql(data_dir, by_model), "model_name", "errors")
     for row in records(queries.approx_error_quantiles(spark, data_dir)):
         values = errors.pop(row["model_name"])

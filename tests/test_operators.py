@@ -28,7 +28,9 @@ def test_range_joins_match_comparing_every_pair(spark, tune):
     ddl = "id int, instrument_id bigint, bar_interval string, range_start timestamp, range_end timestamp"
     ranges = frame(spark, ddl, [(number, 1, "1m", *pair) for number, pair in enumerate(bounds)])
     prices = frame(spark, PRICE_DATA, bars(np.ones(400), 1, "1m", times) + bars(np.ones(400), 2, "1m", times))
-    pairs = [(n, time) for n, (start, end) in enumerate(bounds) for time in times if (start or time) <= time <= (end or time)]
+    pairs = [
+        (n, time) for n, (start, end) in enumerate(bounds) for time in times if (start or time) <= time <= (end or time)
+    ]
 
     joined = records(join_ranges(ranges, prices, SERIES_KEY, "id"))
 

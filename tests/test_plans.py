@@ -42,7 +42,9 @@ def test_the_interval_filter_reaches_the_scan(spark, data_dir, name):
     assert "EqualTo(bar_interval,1d)" in plan_of(spark, data_dir, name)
 
 
-@pytest.mark.parametrize("name", ["price_range_scan", "range_covered", "trading_days", "missing_intraday_bars", "latest_price"])
+@pytest.mark.parametrize(
+    "name", ["price_range_scan", "range_covered", "trading_days", "missing_intraday_bars", "latest_price"]
+)
 def test_range_joins_are_equi_joins(spark, data_dir, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(spark, data_dir, name)))
 

@@ -40,7 +40,8 @@ def comparisons(request, spark, data_dir, odd_dir):
     inputs = {"sample": (spark, data_dir), "odd": (limited, odd_dir)}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
-    yield {(case["tables"], case["name"]): pool.submit(compare, *inputs[case["tables"]], case["name"]) for case in selected}
+    pairs = [(case["tables"], case["name"]) for case in selected]
+    yield {(tables, name): pool.submit(compare, *inputs[tables], name) for tables, name in pairs}
     pool.shutdown(cancel_futures=True)
 
 

@@ -31,7 +31,8 @@ def test_aliases_move_only_to_stored_versions_and_old_versions_stay(spark, odd_d
 
 def test_a_serving_file_keeps_the_order_of_its_models(spark):
     configs = read_serving_config(spark, shipped_config("serving"))
-    assert mapping(configs.selectExpr("symbol", "base_models.tag"), "symbol", "tag") == {"ACME": ["lr", "rf"], "GLOBEX": ["xgb"]}
+    tags = mapping(configs.selectExpr("symbol", "base_models.tag"), "symbol", "tag")
+    assert tags == {"ACME": ["lr", "rf"], "GLOBEX": ["xgb"]}
     assert mapping(entry_statuses(configs), "strategy", "status") == {"mean": "active", "single": "active"}
 
 
@@ -43,13 +44,15 @@ def test_forecasts_are_stored_once_and_their_versions_recorded(spark, odd_dir):
     first, second = (forecasts.store_forecasts(warehouse, answers, ensembles).count() for _ in range(2))
 
     assert (first > 0, second, warehouse.read(PREDICTIONS).count()) == (True, 0, n_before + first)
-    assert mapping(warehouse.read(MODELS_SERVED).where("symbol = 'FLAT'"), "model_name", "model_version") == {"rf": 1, "lr": 2}
+    served = warehouse.read(MODELS_SERVED).where("symbol = 'FLAT'")
+    assert mapping(served, "model_name", "model_version") == {"rf": 1, "lr": 2}
 
 
 def test_retrained_models_answer_requests_as_numpy_would(spark, small_data_dir):
     examples = labelled(small_data_dir, LOADED).query("later > 140").groupby("instrument_id")
     newest_bars = r"""
-        SELECT request_id, day, id, date_time, CAST(COLUMNS('open|high|low|close') AS DOUBLE), coalesce(volume, 0) AS volume
+        SELECT request_id, day, id, date_time, CAST(COLUMNS('open|high|low|close') AS DOUBLE),
+            coalesce(volume, 0) AS volume
         FROM (
             SELECT DISTINCT request_id, upper(ticker) AS ticker, try_strptime(date_text, '%Y-%m-%d') AS day
             FROM forecast_requests)

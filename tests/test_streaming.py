@@ -1,7 +1,8 @@
 """Streams must end in the same tables whatever the batches, their order, and the stops in between."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.market.sql import PRICE_SYNC
@@ -19,7 +20,19 @@ from barloom.schemas import (
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import forecasts, prices, queries
 from barloom.streaming.runner import Landing
-from tests.helpers import assert_same_rows, bars, delivery, frame, mapping, records, run_sql, stopping_before_write
+from barloom.streaming.sql import STREAM_INDICATORS
+from tests.helpers import (
+    arrow_rows,
+    assert_same_rows,
+    bars,
+    delivery,
+    frame,
+    mapping,
+    random_walk,
+    records,
+    run_sql,
+    stopping_before_write,
+)
 
 
 @pytest.fixture
@@ -74,6 +87,24 @@ def test_a_late_bar_takes_its_place_in_the_indicators_despite_a_stop(warehouse,
     assert mapping(warehouse.read(LATEST_INDICATORS), "n_bars", "obv") == {3: 100 + 7 - 100}
 
 
+def test_indicators_of_a_long_series_stay_exact_when_only_its_tail_is_redone(warehouse, arrive, tmp_path_factory):
+    def minutes(numbers, first_id):
+        for feed_id, (number, price) in enumerate(zip(numbers, random_walk(len(numbers), first_id)), first_id):
+            time = datetime(2024, 1, 1) + timedelta(minutes=number)
+            yield delivery(feed_id, time=str(time), price=price, bar_interval="1m", volume=number % 5 or None)
+
+    folder, landed, tail_starts = tmp_path_factory.mktemp("landed"), [], []
+    # A long history, then new bars with a correction inside the tail, then a correction before the tail.
+    for numbers in (range(14_000), [*range(14_000, 14_500), 13_990], [7]):
+        batch = list(minutes(numbers, len(landed)))
+        landed += batch
+        arrive(prices.start_indicators, warehouse, batch)
+        pq.write_table(arrow_rows(FEED_BARS, landed), folder / "feed_bars.parquet")
+        assert_same_rows(warehouse.read(LATEST_INDICATORS).drop("tail"), run_sql(folder, STREAM_INDICATORS))
+        tail_starts.append(warehouse.read(LATEST_INDICATORS).first().tail.n_bars)
+    assert 0 < tail_starts[0] < tail_starts[1] == tail_starts[2]
+
+
 def test_a_late_bar_closes_its_gap(spark, odd_dir, arrive):
     warehouse = Warehouse.working_copy(spark, odd_dir)
     for feed_id, clock in enumerate(["14:30", "15:30"]):
@@ -87,6 +118,7 @@ def test_a_rerun_clears_an_alert_and_an_older_run_cannot_raise_it_again(spark, w
     warehouse.table(PRICE_DATA).replace(frame(spark, PRICE_DATA, bars([100])))
     alerts = []
     for prediction_id, value in [(1, 200.0), (3, 101.0), (2, 300.0)]:
-        arrive(forecasts.start_error_watch, warehouse, [(prediction_id, 1, datetime(2024, 1, 2), value, "lr")], PREDICTIONS)
+        prediction = prediction_id, 1, datetime(2024, 1, 2), value, "lr"
+        arrive(forecasts.start_error_watch, warehouse, [prediction], PREDICTIONS)
         alerts.append(warehouse.read(MODEL_ALERTS).first().is_alert)
     assert alerts == [True, False, False]
