@@ -103,6 +103,7 @@ PREDICTIONS = TableSpec(
 REJECTED_BARS = TableSpec("rejected_bars", f"{FEED_BARS.ddl}, date_time timestamp, reason string", FEED_BARS.key)
 REJECTED_CHANGES = TableSpec("rejected_changes", f"{INSTRUMENT_CHANGES.ddl}, reason string", INSTRUMENT_CHANGES.key)
 REJECTED_REQUESTS = TableSpec("rejected_requests", "request_id bigint, ticker string, status string", ("request_id",))
+REJECTED_ENTRIES = TableSpec("rejected_entries", "entry_id bigint, symbol string, problem string", ("entry_id",))
 REJECTED_LINES = TableSpec("rejected_lines", "file_id bigint, line_number int, line string", ("file_id", "line_number"))
 SKIPPED_FILES = TableSpec("skipped_files", "file_id bigint, ticker string, reason string", ("file_id",))
 

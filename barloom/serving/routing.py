@@ -41,6 +41,11 @@ def active_entries(configs: DataFrame) -> DataFrame:
     return last_per_key(_checked(configs).where("problem IS NULL"), ["symbol"], ["entry_id"]).drop("problem")
 
 
+def invalid_entries(configs: DataFrame) -> DataFrame:
+    """The entries that cannot be served, each with its ``problem``."""
+    return _checked(configs).where("problem IS NOT NULL")
+
+
 def entry_statuses(configs: DataFrame) -> DataFrame:
     """Every entry with its ``status``: ``active``, ``superseded`` by a later valid one, or what is wrong with it."""
     entries = _checked(configs)

@@ -34,7 +34,7 @@ def start_forecasts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     The table itself tells which requests are retries, however late they come, so the stream keeps no state.
     """
     ensembles, answers = Ensembles.of(warehouse), warehouse.table(FORECASTS)
-    ensembles.record_versions(warehouse)
+    ensembles.record(warehouse)
 
     def handle(batch: DataFrame) -> None:
         unanswered = materialize(batch.join(answers.read(), "request_id", "left_anti"))

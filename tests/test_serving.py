@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from barloom.models.registry import Registry, register, set_alias
-from barloom.schemas import FORECAST_REQUESTS, MODEL_VERSIONS, MODELS_SERVED, PREDICTIONS
+from barloom.schemas import FORECAST_REQUESTS, MODEL_VERSIONS, MODELS_SERVED, PREDICTIONS, REJECTED_ENTRIES
 from barloom.serving import forecasts, queries
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.routing import entry_statuses
@@ -46,6 +46,7 @@ def test_forecasts_are_stored_once_and_their_versions_recorded(spark, odd_dir):
     assert (first > 0, second, warehouse.read(PREDICTIONS).count()) == (True, 0, n_before + first)
     served = warehouse.read(MODELS_SERVED).where("symbol = 'FLAT'")
     assert mapping(served, "model_name", "model_version") == {"rf": 1, "lr": 2}
+    assert mapping(warehouse.read(REJECTED_ENTRIES), "entry_id", "problem")[2] == "bad_strategy"
 
 
 def test_retrained_models_answer_requests_as_numpy_would(spark, small_data_dir):
