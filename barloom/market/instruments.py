@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
-from barloom.functions.columns import add_columns, aggregate, listed, literals
+from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
 from barloom.operators.ranking import first_per_key, number_rows
 from barloom.schemas import INSTRUMENTS, PREDICTIONS, PRICE_DATA, REJECTED_CHANGES
 from barloom.session import run_together
@@ -41,6 +41,11 @@ def with_ticker(rows: DataFrame, instruments: DataFrame, how: str = "inner") ->
     return rows.join(instruments.selectExpr("id AS instrument_id", "ticker"), "instrument_id", how)
 
 
+def find_instrument(instruments: DataFrame, key: int | str) -> Row | None:
+    """The instrument with an id, or with a ticker in any case."""
+    return instruments.where(f"id = {key}" if isinstance(key, int) else f"ticker = upper({literal(key)})").first()
+
+
 def list_instruments(instruments: DataFrame, limit: int | None = None) -> DataFrame:
     """Instruments with their ``list_position`` by id. A limit of ``None`` or 0 lists all."""
     chosen = instruments.orderBy("id").limit(limit) if limit else instruments

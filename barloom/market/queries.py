@@ -101,6 +101,12 @@ def price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.store
 
 
+def adjusted_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new store of the feed's bars adjusted for splits and dividends. Rows without a factor are quarantined."""
+    synced = store.sync_prices(Warehouse.empty(spark), table_path(data_dir, FEED_BARS), adjusted=True)
+    return synced.store.drop("instrument_id")
+
+
 def price_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars a sync would insert, replace and really change, per series."""
     return store.preview_sync(*(read_table(spark, data_dir, spec) for spec in (FEED_BARS, INSTRUMENTS, PRICE_DATA)))

@@ -164,6 +164,11 @@ ids AS (
     FROM (SELECT ticker FROM merged EXCEPT SELECT ticker FROM instruments))
 SELECT ticker, id AS instrument_id, merged.* EXCLUDE (ticker) FROM merged JOIN ids USING (ticker)"""
 
+ADJUSTED_PRICE_SYNC = f"""
+WITH adjusted AS MATERIALIZED (
+    SELECT a.*, ticker, bar_interval, bar_time, fetched_at FROM ({ADJUST_PRICES}) a JOIN feed_bars USING (feed_id))
+SELECT * FROM (WITH feed_bars AS (FROM adjusted) {WINNING_BARS})"""
+
 COMPARED_BARS = f"""
 SELECT ticker, bar_interval, date_time, s.close IS NULL AS is_new,
     list_bool_or([{each("w.# IS DISTINCT FROM s.#", (*_PRICES, "volume"))}]) AS differs

@@ -39,6 +39,12 @@ def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("entry_id", "slot", "model_name", "model_version")
 
 
+def served_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets that can be served right now, with the model version in each slot of their ensemble."""
+    registry = Registry(read_table(spark, data_dir, MODEL_VERSIONS))
+    return Ensembles.load(read_table(spark, data_dir, ASSET_CONFIGS), registry).versions()
+
+
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each forecast request with its asset's ensemble, from the daily bars of the last 100 days."""
     warehouse = Warehouse.working_copy(spark, data_dir)

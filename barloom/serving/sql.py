@@ -47,6 +47,8 @@ SELECT symbol, strategy, slot, tag, model_name, model_version,
     bool_and(model_version IS NOT NULL) OVER (PARTITION BY symbol) AS is_resolved
 FROM ({ENTRIES}) JOIN ({_ADDRESSES}) USING (entry_id) WHERE status = 'active'"""
 
+SERVED_VERSIONS = f"SELECT symbol, slot, tag, model_name, model_version FROM ({MEMBERS}) WHERE is_resolved"
+
 _ASSETS = f"SELECT symbol, is_resolved FROM ({MEMBERS}) WHERE slot = 0"
 
 

@@ -119,6 +119,8 @@ def test_instrument_life_cycle(spark, odd_dir):
     assert_same_rows(instruments.create_instruments(warehouse, changes).where("NOT is_new").drop("is_new"), created)
     reasons = Counter(column(warehouse.read(REJECTED_CHANGES), "reason", order="change_id"))
     assert reasons == {"bad_ticker": 1, "unknown_field": 1, "value_too_long": 1}
+    fresh = instruments.find_instrument(warehouse.read(INSTRUMENTS), "fresh")
+    assert instruments.find_instrument(warehouse.read(INSTRUMENTS), fresh.id).sector == "first"
     first_four = instruments.list_instruments(warehouse.read(INSTRUMENTS), limit=4)
     assert column(first_four, "id", order="list_position") == [1, 2, 3, 5]
 

@@ -67,6 +67,29 @@ def test_recurrences_match_a_single_pass_across_segments(spark, tune):
         np.testing.assert_allclose(result[name], expected, rtol=1e-9, atol=1e-9, err_msg=name)
 
 
+def test_the_newest_row_needs_only_the_final_segment(spark, tune):
+    series = stored_series(frame(spark, PRICE_DATA, bars(random_walk(241, seed=3)) + bars([1, 2], instrument_id=2)))
+    step = RollingStats([7, 13])
+    whole = table(run_steps(series, step).newest())
+
+    tune(GROUP_ROWS, 60)
+
+    final = series.reserve(step.back).final_segments()
+    assert final.result().count() == 1 + 2
+    assert_same_rows(run_steps(final, step).newest(), whole)
+
+
+@pytest.mark.parametrize("windows", [[1, 2, 7, 13], [5, 101, 250]])
+def test_pooled_moments_match_each_window_computed_alone(spark, windows):
+    closes = np.round(random_walk(400, seed=4, start=1e5), 6)
+    closes[50] *= 1e4
+    result = in_time_order(run_steps(minute_bars(spark, closes), RollingStats(windows, ["mean", "std"])))
+    for window in windows:
+        values = np.lib.stride_tricks.sliding_window_view(np.r_[[np.nan] * (window - 1), closes], window)
+        np.testing.assert_allclose(result[f"close_mean{window}"], values.mean(axis=1), rtol=1e-12)
+        np.testing.assert_allclose(result[f"close_std{window}"], values.std(axis=1), rtol=1e-10)
+
+
 @pytest.mark.parametrize("span", [1, 2, 3])
 def test_short_averages_run_through_many_blocks(spark, span):
     closes = random_walk(4 * memory(span_decay(3)), seed=span)
