@@ -33,6 +33,7 @@ class Split(Step):
 
     holdout_rows: int = HOLDOUT_ROWS
     validation_rows: int = 0
+    is_causal = False
 
     def __post_init__(self) -> None:
         check_counts([self.holdout_rows, self.validation_rows], "A split's size", least=0)
@@ -51,6 +52,7 @@ class HoldOut(Step):
     """Add ``is_train``, false on each series' last ``rows`` rows. Fitted steps after it learn from the others only."""
 
     rows: int = HOLDOUT_ROWS
+    is_causal = False
 
     def __post_init__(self) -> None:
         check_counts([self.rows], "The hold-out size", least=0)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.features.cleaning import FILL_METHODS, Clean, cleaning_report, impute
 from barloom.features.indicators import DEFAULT_WINDOWS, Indicators
 from barloom.features.labels import VALIDATION_ROWS, HoldOut, NextClose, Split, describe_examples
-from barloom.features.refresh import FeatureTable
+from barloom.features.refresh import FeatureTable, PendingSync
 from barloom.features.rolling import Lags, Regime, RollingStats
 from barloom.features.scaling import PrincipalComponents, Scale
 from barloom.features.shaping import Narrow
@@ -19,7 +19,7 @@ from barloom.market.instruments import with_ticker
 from barloom.operators.series import SeriesFrame
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.schemas import BAR_KEY, BAR_VALUES, FEED_BARS, FEED_SERIES_KEY, INSTRUMENTS, PRICE_DATA, SERIES_KEY
-from barloom.session import new_work_folder
+from barloom.session import new_work_folder, run_together
 from barloom.sources.configs import shipped_config
 from barloom.sources.tables import read_landed_feed, read_table
 from barloom.sources.warehouse import Warehouse
@@ -197,9 +197,10 @@ def configured_features(
 
 def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tree feature table, sync the feed, and return the feature rows that the sync had to rewrite."""
-    features = FeatureTable(Warehouse.working_copy(spark, data_dir), "tree_features", FeaturePlan.load("rf"))
-    features.rebuild()
-    return features.sync(read_landed_feed(spark, data_dir))
+    warehouse, feed = Warehouse.working_copy(spark, data_dir), read_landed_feed(spark, data_dir)
+    features = FeatureTable(warehouse, "tree_features", FeaturePlan.load("rf"))
+    _, pending = run_together(spark, features.rebuild, lambda: PendingSync.prepare(warehouse, feed))
+    return features.apply(pending)
 
 
 # Labels, splits and fitted transforms

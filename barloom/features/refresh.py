@@ -12,14 +12,42 @@ from barloom.market.feed import quarantine_rejects, winning_bars
 from barloom.market.instruments import register_tickers, with_ticker
 from barloom.market.store import compare_with_store
 from barloom.plans.feature_plan import FeaturePlan
-from barloom.schemas import BAR_KEY, BAR_VALUES, PRICE_DATA, SERIES_KEY, TableSpec
+from barloom.schemas import BAR_KEY, BAR_VALUES, INSTRUMENTS, PRICE_DATA, SERIES_KEY, TableSpec
 from barloom.session import checkpoint, materialize, run_together
 from barloom.sources.warehouse import Table, Warehouse
 
+_IS_CHANGE = "effect != 'unchanged'"
+
+
+@dataclass(frozen=True)
+class PendingSync:
+    """A feed's winning ``bars`` with their effect on the store, and the ``touched`` series with ``changed_from``."""
+
+    bars: DataFrame
+    touched: DataFrame
+
+    @classmethod
+    def prepare(cls, warehouse: Warehouse, feed: DataFrame) -> PendingSync:
+        """Quarantine invalid rows and register new tickers, but leave the stored bars as they are."""
+        winners, _ = run_together(
+            warehouse.spark, lambda: materialize(winning_bars(feed)), lambda: quarantine_rejects(warehouse, feed)
+        )
+        instruments = register_tickers(warehouse, winners)
+        bars = materialize(compare_with_store(winners, instruments, warehouse.read(PRICE_DATA)))
+        return cls(bars, materialize(aggregate(bars.where(_IS_CHANGE), SERIES_KEY, changed_from="min(date_time)")))
+
+    @property
+    def changed_bars(self) -> DataFrame:
+        return self.bars.where(_IS_CHANGE).selectExpr(*BAR_KEY, *BAR_VALUES)
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows of touched series from their first changed bar on."""
+        return rows.join(self.touched, list(SERIES_KEY)).where("date_time >= changed_from").drop("changed_from")
+
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The features of every stored bar. The plan must not look ahead, or a new bar would change older rows."""
+    """The features of every stored bar."""
 
     warehouse: Warehouse
     name: str
@@ -36,31 +64,28 @@ class FeatureTable:
         return self._table(self._features(self.warehouse.read(PRICE_DATA).limit(0))).read()
 
     def sync(self, feed: DataFrame) -> DataFrame:
-        """Sync a feed into the store, and redo each touched series' features from its first changed bar on.
+        """Sync a feed into the store and refresh the features. Returns the rewritten rows, by ticker."""
+        return self.apply(PendingSync.prepare(self.warehouse, feed))
 
-        Returns the rewritten rows, by ticker. Features are written before prices: a rerun after a stop in between
-        still finds the same changes, whereas the other order would lose them.
+    def apply(self, pending: PendingSync) -> DataFrame:
+        """Redo each touched series' features from its first changed bar on, then store the bars.
+
+        Features are written before prices: a rerun after a stop in between still finds the same changes, whereas
+        the other order would lose them.
         """
-        prices = self.warehouse.table(PRICE_DATA)
-        winners = materialize(winning_bars(feed))
-        instruments = register_tickers(self.warehouse, winners)
-        compared = materialize(compare_with_store(winners, instruments, prices.read()))
-        changed = compared.where("effect != 'unchanged'").selectExpr(*BAR_KEY, *BAR_VALUES)
-        touched = materialize(aggregate(changed, SERIES_KEY, changed_from="min(date_time)"))
-
-        def affected(features: DataFrame) -> DataFrame:
-            return features.join(touched, list(SERIES_KEY)).where("date_time >= changed_from").drop("changed_from")
-
-        unchanged = prices.read().join(touched, list(SERIES_KEY), "left_semi").join(changed, list(BAR_KEY), "left_anti")
-        fresh = affected(self._features(checkpoint(unchanged.selectExpr(*changed.columns).union(changed))))
+        if not all(step.is_causal for step in self.plan.steps):
+            raise ValueError("New bars can change this plan's older rows, so its table has to be rebuilt")
+        prices, changed = self.warehouse.table(PRICE_DATA), pending.changed_bars
+        of_touched_series = prices.read().join(pending.touched, list(SERIES_KEY), "left_semi")
+        unchanged = of_touched_series.join(changed, list(BAR_KEY), "left_anti").selectExpr(*changed.columns)
+        fresh = pending.affected(self._features(checkpoint(unchanged.union(changed))))
         table = self._table(fresh)
         if not table.exists():
             self.rebuild()
-        table.merge(fresh, deletes=affected(table.read()))
-        run_together(
-            self.warehouse.spark, lambda: prices.merge(compared), lambda: quarantine_rejects(self.warehouse, feed)
-        )
-        return with_ticker(affected(table.read()), instruments).selectExpr("ticker", *fresh.columns[1:])
+        table.merge(fresh, deletes=pending.affected(table.read()))
+        prices.merge(pending.bars)
+        rewritten = with_ticker(pending.affected(table.read()), self.warehouse.read(INSTRUMENTS))
+        return rewritten.selectExpr("ticker", *fresh.drop("instrument_id").columns)
 
     def _features(self, prices: DataFrame) -> DataFrame:
         return self.plan.apply(stored_series(prices)).feature_rows()

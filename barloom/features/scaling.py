@@ -27,6 +27,7 @@ SCALING_METHODS = {"minmax": ("min", "max"), "standard": ("min", "max", "mean",
 @dataclass(frozen=True, kw_only=True)
 class FittedStep(Step):
     state: str | None = None
+    is_causal = False
 
     def _fit_once(self, series: SeriesFrame, fit: Callable[[SeriesFrame], DataFrame]) -> tuple[SeriesFrame, DataFrame]:
         """The series to go on with, and the saved fit if there is one, or else a new one."""

@@ -30,6 +30,10 @@ class CompleteRows(Step):
     def __post_init__(self) -> None:
         check_choices([self.fillna], (*FILL_METHODS, None), "fill method")
 
+    @property
+    def is_causal(self) -> bool:
+        return self.fillna in (None, "ffill")
+
     def apply(self, series: SeriesFrame) -> SeriesFrame:
         if self.fillna:
             series = impute(series, self.fillna, **{name: name for name in series.features})

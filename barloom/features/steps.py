@@ -29,6 +29,11 @@ class Step(ABC):
         """How many later rows an output row depends on."""
         return 0
 
+    @property
+    def is_causal(self) -> bool:
+        """Whether a row stays the same whatever bars come after it."""
+        return self.ahead == 0
+
     @property
     def needs(self) -> Sequence[str]:
         """The columns that the input must have."""

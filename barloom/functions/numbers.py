@@ -44,14 +44,14 @@ def relative_error(actual: str, predicted: str) -> str:
     return f"abs({actual} - {predicted}) / greatest(abs({actual}), {double(SMALLEST_DIVISOR)})"
 
 
-def mape(actual: str, predicted: str, where: str = "true") -> str:
+def mape(actual: str, predicted: str, where: str = "true", over: str = "") -> str:
     """Aggregate: the mean relative error of the rows that have both values."""
-    return f"avg(IF({where}, {relative_error(actual, predicted)}, NULL))"
+    return f"avg(IF({where}, {relative_error(actual, predicted)}, NULL)) {over}"
 
 
-def rmse(actual: str, predicted: str, where: str = "true") -> str:
+def rmse(actual: str, predicted: str, where: str = "true", over: str = "") -> str:
     """Aggregate: the root mean squared error of the rows that have both values."""
-    return f"sqrt(avg(IF({where}, pow({actual} - {predicted}, 2), NULL)))"
+    return f"sqrt(avg(IF({where}, pow({actual} - {predicted}, 2), NULL)) {over})"
 
 
 def sorted_quantile(values: str, fraction: float) -> str:

@@ -26,6 +26,8 @@ from barloom.functions.times import DAY_MICROS
 from barloom.operators.skew import GroupSizes, broadcast_if_small
 from barloom.session import checkpoint, materialize
 
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 # Series that are short enough to stay in one piece carry this segment number.
 _UNCUT = -1
 
@@ -189,7 +191,7 @@ class SeriesFrame:
     def numbered(self) -> SeriesFrame:
         """Add ``_position``, counted from 1 within the series, and ``_remaining``, the number of later rows."""
         series = self.looking()
-        length = f"count(*) {series.over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+        length = f"count(*) {series.over(ALL_ROWS)}"
         if series._is_cut:
             return series.add(_remaining=f"coalesce(_length, {length}) - _position")
         position = f"row_number() {series.over()}"
@@ -252,7 +254,7 @@ class SeriesFrame:
         series = self if self.layout else self.reserve()
         if series._is_cut:
             return series.attach(series.totals(**aggregates))
-        whole = series.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        whole = series.over(ALL_ROWS)
         return series.add(**{name: f"{total} {whole}" for name, total in aggregates.items()})
 
     def attach(self, per_series: DataFrame) -> SeriesFrame:

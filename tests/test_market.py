@@ -150,6 +150,11 @@ def test_a_stopped_feature_refresh_still_ends_like_a_rebuild(spark, warehouse):
     assert_same_rows(features.read(), features.rebuild())
 
 
+def test_features_that_later_bars_can_change_are_not_refreshed_in_part(warehouse):
+    with pytest.raises(ValueError, match="rebuilt"):
+        FeatureTable(warehouse, "sequences", FeaturePlan.load("lstm")).apply(None)
+
+
 def test_sessions_follow_daylight_saving_holidays_and_early_closes(spark):
     holiday, short_day = (date(2025, 3, 6), None), (date(2025, 3, 7), "13:00:00")
     exceptions = frame(spark, "session_date date, early_close string", [holiday, short_day])

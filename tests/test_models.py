@@ -5,6 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from barloom.features.cleaning import Clean
+from barloom.features.rolling import Lags
+from barloom.features.scaling import PrincipalComponents, Scale
 from barloom.features.sql import STORED, tree_features_of
 from barloom.features.steps import stored_series
 from barloom.functions.columns import add_columns
@@ -16,7 +19,7 @@ from barloom.models.registry import Registry, register
 from barloom.models.scoring import predict
 from barloom.models.training import evaluate, load_bars, train
 from barloom.plans.feature_plan import FeaturePlan
-from barloom.plans.training_plan import DataRange, TrainingPlan
+from barloom.plans.training_plan import DataRange, LinearParams, ModelPlan, TrainingPlan
 from barloom.schemas import ASSET_CONFIGS, BAR_VALUES, ENSEMBLE_RUNS, INSTRUMENTS, PRICE_DATA, SERIES_KEY, SHARED_RUNS
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.history import score_every_bar
@@ -167,6 +170,37 @@ def test_models_depend_neither_on_held_out_bars_nor_on_row_order(spark, warehous
     assert [row | {"model_version": 2} for row in versions[0]] == versions[1]
 
 
+@pytest.mark.parametrize("strategy", ["none", "median"])
+def test_models_on_raw_collinear_bars_are_combined_by_the_strategy(spark, warehouse, strategy):
+    ramp = [row | dict.fromkeys(("open", "high", "low"), row["close"]) for row in bars(np.linspace(20, 29, 10))]
+    models = ModelPlan("lr", "linear", LinearParams()), ModelPlan("rf", "forest", ForestParams(3))
+    plan = TrainingPlan("multi", models, strategy=strategy, holdout_rows=2, validation_rows=0)
+
+    holdout = records(evaluate(warehouse, train(warehouse, frame(spark, PRICE_DATA, ramp), plan)), "date_time")
+
+    assert [row["lr"] for row in holdout] == pytest.approx([28, 29])
+    for row in holdout:
+        assert 21 <= row["rf"] <= 27
+        expected = row["lr"] if strategy == "none" else (row["lr"] + row["rf"]) / 2
+        assert row["final_prediction"] == pytest.approx(expected)
+
+
+def test_a_model_with_fitted_steps_is_served_as_it_was_trained_on_cut_series(spark, warehouse, tune):
+    tune(GROUP_ROWS, 50)
+    steps = Clean(window=5), Lags([1], drop_na=True), Scale(), PrincipalComponents(2)
+    model = ModelPlan("pc", "forest", ForestParams(4), FeaturePlan(steps))
+    prices = frame(spark, PRICE_DATA, bars(random_walk(160, seed=2)))
+    run = train(warehouse, prices, TrainingPlan("single", (model,), holdout_rows=20))
+
+    tune(GROUP_ROWS, 0)
+    configs = frame(spark, ASSET_CONFIGS, [(1, "A", [("pc", "models:/pc_1@1")])])
+    ensembles = Ensembles.load(configs, Registry.open(warehouse))
+    served = score_every_bar(ensembles, frame(spark, INSTRUMENTS, [(1, "A")]), prices)
+
+    assert column(run.predictions, "split_name") == ["train"] * 138 + ["holdout"] * 20
+    assert column(served, "prediction")[:-1] == [None, *column(run.predictions, "prediction")]
+
+
 def test_training_ranges_take_bounds_and_tickers(spark, odd_dir):
     warehouse = Warehouse.working_copy(spark, odd_dir)
     data = DataRange(start="2025-03-10T05:00:00", end="2025-03-12T00:00:00-05:00", tickers=["stack"])
