@@ -11,8 +11,8 @@ from barloom.serving.routing import entry_statuses
 from barloom.session import materialize
 from barloom.sources.configs import read_serving_config, shipped_config
 from barloom.sources.warehouse import Warehouse
+from tests.brute_force import LOADED, labelled, least_squares
 from tests.helpers import frame, mapping, records, run_sql, table
-from tests.test_models import LOADED, labelled, least_squares
 
 
 def test_aliases_move_only_to_stored_versions_and_old_versions_stay(spark, odd_dir):
