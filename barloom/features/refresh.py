@@ -11,12 +11,14 @@ from barloom.functions.columns import aggregate
 from barloom.market.feed import quarantine_rejects, winning_bars
 from barloom.market.instruments import register_tickers, with_ticker
 from barloom.market.store import compare_with_store
+from barloom.operators.skew import look_up
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.schemas import BAR_KEY, BAR_VALUES, INSTRUMENTS, PRICE_DATA, SERIES_KEY, TableSpec
 from barloom.session import checkpoint, materialize, run_together
 from barloom.sources.warehouse import Table, Warehouse
 
 _IS_CHANGE = "effect != 'unchanged'"
+_IS_AFFECTED = "date_time >= changed_from"
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,8 @@ class PendingSync:
         return self.bars.where(_IS_CHANGE).selectExpr(*BAR_KEY, *BAR_VALUES)
 
     def affected(self, rows: DataFrame) -> DataFrame:
-        """The rows of touched series from their first changed bar on."""
-        return rows.join(self.touched, list(SERIES_KEY)).where("date_time >= changed_from").drop("changed_from")
+        """A stored table's rows of touched series, from their first changed bar on."""
+        return look_up(rows, self.touched, SERIES_KEY, ["date_time"]).where(_IS_AFFECTED).drop("changed_from")
 
 
 @dataclass(frozen=True)
@@ -76,9 +78,10 @@ class FeatureTable:
         if not all(step.is_causal for step in self.plan.steps):
             raise ValueError("New bars can change this plan's older rows, so its table has to be rebuilt")
         prices, changed = self.warehouse.table(PRICE_DATA), pending.changed_bars
-        of_touched_series = prices.read().join(pending.touched, list(SERIES_KEY), "left_semi")
+        of_touched_series = look_up(prices.read(), pending.touched, SERIES_KEY, ["date_time"])
         unchanged = of_touched_series.join(changed, list(BAR_KEY), "left_anti").selectExpr(*changed.columns)
-        fresh = pending.affected(self._features(checkpoint(unchanged.union(changed))))
+        features = self.plan.apply(stored_series(checkpoint(unchanged.union(changed))))
+        fresh = features.attach(pending.touched).keep(_IS_AFFECTED).feature_rows()
         table = self._table(fresh)
         if not table.exists():
             self.rebuild()

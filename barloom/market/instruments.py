@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 
 from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
 from barloom.operators.ranking import first_per_key, number_rows
+from barloom.operators.skew import look_up
 from barloom.schemas import INSTRUMENTS, PREDICTIONS, PRICE_DATA, REJECTED_CHANGES
 from barloom.session import run_together
 from barloom.sources.warehouse import Warehouse
@@ -134,7 +135,7 @@ def delete_instruments(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         "n_predictions_left": warehouse.read(PREDICTIONS),
     }
     # Bars go first, so that no bar is ever without its instrument, even if the job stops in between.
-    warehouse.table(PRICE_DATA).merge(deletes=counted["n_bars"].join(named, "instrument_id", "left_semi"))
+    warehouse.table(PRICE_DATA).merge(deletes=look_up(counted["n_bars"], named, ["instrument_id"], ["date_time"]))
     warehouse.table(INSTRUMENTS).merge(deletes=named.selectExpr("instrument_id AS id"))
     report = named
     for name, rows in counted.items():

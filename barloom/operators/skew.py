@@ -90,9 +90,9 @@ class GroupSizes:
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """Inner join to a table with one row per key.
+    """Inner join to a table with one row per key, salting the keys that are large in ``rows``, which is read twice.
 
-    Use it before grouping on the same key, where Spark would keep a large key in one task to save a shuffle.
+    Spark's own skew handling goes by compressed bytes, and so can miss a long series of very similar rows.
     """
     groups = GroupSizes.measure(rows, on)
     if not groups.is_skewed:
