@@ -263,7 +263,7 @@ class SeriesFrame:
             return replace(self, rows=self.rows.join(per_series, list(self.keys)))
         groups = self.layout.groups
         segments = f"explode(coalesce(sequence(0, (_size - 1) DIV {groups.limit}), array({_UNCUT}L)))"
-        per_segment = add_columns(per_series.join(groups.large(), list(self.keys), "left"), _segment=segments)
+        per_segment = add_columns(per_series.join(groups.large, list(self.keys), "left"), _segment=segments)
         return replace(self, rows=self.rows.join(per_segment.drop("_size"), list(self._partition)))
 
 
@@ -274,7 +274,7 @@ def _cut(rows: DataFrame, groups: GroupSizes, back: int, ahead: int) -> DataFram
     and where each segment's first row stands, without ever sorting a whole series.
     """
     keys, size = list(groups.keys), groups.limit
-    bucket, counts, n_buckets = _count_per_bucket(rows.join(groups.large(), keys, "left_semi"), keys, size)
+    bucket, counts, n_buckets = _count_per_bucket(rows.join(groups.large, keys, "left_semi"), keys, size)
     by_series = f"PARTITION BY {listed(keys)} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
     buckets = add_columns(
         counts,

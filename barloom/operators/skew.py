@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate, listed
-from barloom.session import BROADCAST_ROWS, GROUP_ROWS
+from barloom.session import BROADCAST_ROWS, GROUP_ROWS, materialize
 
 # A group is large when it would fill more than an eighth of a shuffle partition, within these bounds.
 MIN_GROUP_ROWS = 32_768
@@ -44,11 +45,15 @@ class GroupSizes:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> GroupSizes:
         """Count the rows per key. Groups above ``limit`` rows are large."""
-        spark = rows.sparkSession
-        sizes = aggregate(rows, keys, _size="count(*)")
+        return cls.of(aggregate(rows, keys, _size="count(*)"), keys, "_size", limit)
+
+    @classmethod
+    def of(cls, per_key: DataFrame, keys: Sequence[str], size: str, limit: int | None = None) -> GroupSizes:
+        """Like :meth:`measure`, from a table that already has each key's number of rows in ``size``."""
+        sizes = per_key.selectExpr(*keys, f"{size} AS _size")
         ((total, largest),) = sizes.selectExpr("coalesce(sum(_size), 0)", "coalesce(max(_size), 0)").collect()
-        fair_share = total // (8 * _shuffle_partitions(rows))
-        usual = GROUP_ROWS.of(spark) or min(max(fair_share, MIN_GROUP_ROWS), MAX_GROUP_ROWS)
+        fair_share = total // (8 * _shuffle_partitions(sizes))
+        usual = GROUP_ROWS.of(sizes.sparkSession) or min(max(fair_share, MIN_GROUP_ROWS), MAX_GROUP_ROWS)
         return cls(tuple(keys), sizes, total, largest, min(limit or usual, usual))
 
     @property
@@ -65,16 +70,20 @@ class GroupSizes:
         tasks = min(wanted, self.total * cost // MIN_TASK_ROWS + 1)
         return rows.repartition(max(tasks, self.total // MAX_TASK_ROWS), *keys)
 
+    @cached_property
     def large(self) -> DataFrame:
-        """The keys and ``_size`` of the large groups, of which there are at most ``total / limit``."""
-        return broadcast_if_small(self.sizes.where(f"_size > {self.limit}"), self.total // self.limit)
+        """The keys and ``_size`` of the large groups, computed once. There are at most ``total / limit`` of them."""
+        return broadcast_if_small(materialize(self.sizes.where(f"_size > {self.limit}")), self.total // self.limit)
 
     def _with_salt_count(self, rows: DataFrame, most: int | None) -> DataFrame:
         if not self.is_skewed:
             return add_columns(rows, _salts="1")
         count = f"int(coalesce(ceil(_size / {self.limit}), 1))"
-        sized = rows.join(self.large(), list(self.keys), "left")
-        return add_columns(sized, _salts=f"least({count}, {most})" if most else count).drop("_size")
+        # Null is a key like any other here: an outer join keeps its rows, and they may be many.
+        names = [f"_large_{key}" for key in self.keys]
+        same_key = " AND ".join(f"{key} <=> {name}" for key, name in zip(self.keys, names))
+        sized = rows.join(self.large.toDF(*names, "_size"), F.expr(same_key), "left")
+        return add_columns(sized, _salts=f"least({count}, {most})" if most else count).drop("_size", *names)
 
     def salt(self, rows: DataFrame, by: Sequence[str], most: int | None = None) -> DataFrame:
         """Deal each large group over ``_salts`` values of ``_salt``.
@@ -88,13 +97,28 @@ class GroupSizes:
         copies = "explode(sequence(0, _salts - 1))"
         return add_columns(self._with_salt_count(partners, None), _salt=copies).drop("_salts")
 
+    def join(self, rows: DataFrame, partners: DataFrame, salt_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join the measured rows to a table with few rows per key, spreading each large group over many tasks."""
+        if not self.is_skewed:
+            return rows.join(partners, list(self.keys), how)
+        joined = self.salt(rows, salt_by).join(self.replicate(partners), [*self.keys, "_salt"], how)
+        return joined.drop("_salt", "_salts")
+
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """Inner join to a table with one row per key, salting the keys that are large in ``rows``, which is read twice.
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a table with few rows per key, salting the keys that are large in ``rows``, which is read twice.
 
     Spark's own skew handling goes by compressed bytes, and so can miss a long series of very similar rows.
     """
-    groups = GroupSizes.measure(rows, on)
-    if not groups.is_skewed:
-        return rows.join(table, list(on))
-    return groups.salt(rows, salt_by).join(groups.replicate(table), [*on, "_salt"]).drop("_salt", "_salts")
+    return GroupSizes.measure(rows, on).join(rows, table, salt_by, how)
+
+
+def look_up_sized(
+    rows: DataFrame, table: DataFrame, n_keys: int, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`look_up` in a narrow table of at most ``n_keys`` rows, which is broadcast instead if these are few."""
+    if n_keys <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(on), how)
+    return look_up(rows, table, on, salt_by, how)
