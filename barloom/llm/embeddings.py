@@ -72,8 +72,8 @@ class RotatedCodes:
 
     def encode(self, vectors: np.ndarray, cell_bits: int) -> dict[str, np.ndarray | pa.Array]:
         """The code and the cells of each row of a matrix. Codes are padded to whole 64-bit words."""
-        random = np.random.default_rng(self.seed)
         units, n_dimensions = _unit_length(vectors), vectors.shape[1]
+        random = np.random.default_rng([self.seed, n_dimensions])
         n_bits = 64 * ceil(n_dimensions / 64)
         rotation, triangle = np.linalg.qr(random.standard_normal((n_bits, n_dimensions)))
         rotated = units @ (rotation * np.sign(np.diag(triangle))).T
@@ -156,7 +156,7 @@ def _links(vectors: DataFrame, originals: DataFrame, method: RotatedCodes) -> Da
     )
     wanted = screened.selectExpr("explode(members.id) AS id").distinct()
     full = vectors.select("id", "embedding").join(broadcast_if_small(wanted, n_members), "id", "left_semi")
-    items = full.join(originals.select("id", "n_copies", "cells"), "id")
+    items = full.join(originals.select("id", "n_copies", "cells", *_CODE), "id")
     return materialize(tiles.confirm(screened, items, method.link, "id bigint, root bigint, n_links bigint"))
 
 
