@@ -26,7 +26,7 @@ MAX_WORD_BYTES = 32 << 20
 
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
-_PROBE = "It's 12.5, isn't it?  Two  blanks,\n\n\tan indent   and Öl... é !\nfin "
+_PROBE = "It's 12.5, isn't it?  Two  blanks,\n\n\tan indent \xa0 and Öl... e\N{COMBINING ACUTE ACCENT} !\nfin "
 
 _OTHER, _GAP, _VISIBLE, _LETTER, _STOP = range(5)
 
