@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from barloom.features.steps import stored_series
 from barloom.functions.columns import aggregate
-from barloom.market.feed import quarantine_rejects, winning_bars
+from barloom.functions.intervals import bar_partition
+from barloom.market.feed import priced, quarantine_rejects, winning_bars
 from barloom.market.instruments import register_tickers, with_ticker
 from barloom.market.store import compare_with_store
-from barloom.operators.skew import look_up
+from barloom.operators.pruning import asked_bars
+from barloom.operators.skew import look_up_sized
 from barloom.plans.feature_plan import FeaturePlan
-from barloom.schemas import BAR_KEY, BAR_VALUES, INSTRUMENTS, PRICE_DATA, SERIES_KEY, TableSpec
-from barloom.session import checkpoint, materialize, run_together
+from barloom.schemas import BAR_KEY, BAR_VALUES, INSTRUMENTS, PARTITION, PRICE_DATA, SERIES_KEY, TableSpec
+from barloom.session import checkpoint, materialize, materialize_and_measure, run_together
 from barloom.sources.warehouse import Table, Warehouse
 
 _IS_CHANGE = "effect != 'unchanged'"
@@ -27,6 +29,7 @@ class PendingSync:
 
     bars: DataFrame
     touched: DataFrame
+    n_touched: int
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, feed: DataFrame) -> PendingSync:
@@ -36,15 +39,21 @@ class PendingSync:
         )
         instruments = register_tickers(warehouse, winners)
         bars = materialize(compare_with_store(winners, instruments, warehouse.read(PRICE_DATA)))
-        return cls(bars, materialize(aggregate(bars.where(_IS_CHANGE), SERIES_KEY, changed_from="min(date_time)")))
+        touched = aggregate(bars.where(_IS_CHANGE), SERIES_KEY, changed_from="min(date_time)")
+        return cls(bars, *materialize_and_measure(touched, "count(*)"))
 
     @property
     def changed_bars(self) -> DataFrame:
         return self.bars.where(_IS_CHANGE).selectExpr(*BAR_KEY, *BAR_VALUES)
 
+    def of_touched_series(self, rows: DataFrame, since: str = "NULL") -> DataFrame:
+        """A stored table's rows of the touched series, with their ``changed_from``; optionally only ``since`` then."""
+        spans = self.touched.selectExpr("bar_interval", f"timestamp({since}) AS range_start", "NULL AS range_end")
+        return look_up_sized(asked_bars(rows, spans), self.touched, self.n_touched, SERIES_KEY, ["date_time"])
+
     def affected(self, rows: DataFrame) -> DataFrame:
         """A stored table's rows of touched series, from their first changed bar on."""
-        return look_up(rows, self.touched, SERIES_KEY, ["date_time"]).where(_IS_AFFECTED).drop("changed_from")
+        return self.of_touched_series(rows, "changed_from").where(_IS_AFFECTED).drop("changed_from")
 
 
 @dataclass(frozen=True)
@@ -59,15 +68,15 @@ class FeatureTable:
         """Write the table anew from the whole store, and return it."""
         features = self._features(self.warehouse.read(PRICE_DATA))
         table = self._table(features)
-        table.replace(features)
-        return table.read()
+        table.replace(checkpoint(features))
+        return table.read().drop(PARTITION)
 
     def read(self) -> DataFrame:
-        return self._table(self._features(self.warehouse.read(PRICE_DATA).limit(0))).read()
+        return self._table(self._features(self.warehouse.read(PRICE_DATA).limit(0))).read().drop(PARTITION)
 
-    def sync(self, feed: DataFrame) -> DataFrame:
+    def sync(self, feed: DataFrame, adjusted: bool = False) -> DataFrame:
         """Sync a feed into the store and refresh the features. Returns the rewritten rows, by ticker."""
-        return self.apply(PendingSync.prepare(self.warehouse, feed))
+        return self.apply(PendingSync.prepare(self.warehouse, priced(feed, adjusted)))
 
     def apply(self, pending: PendingSync) -> DataFrame:
         """Redo each touched series' features from its first changed bar on, then store the bars.
@@ -78,12 +87,12 @@ class FeatureTable:
         if not all(step.is_causal for step in self.plan.steps):
             raise ValueError("New bars can change this plan's older rows, so its table has to be rebuilt")
         prices, changed = self.warehouse.table(PRICE_DATA), pending.changed_bars
-        of_touched_series = look_up(prices.read(), pending.touched, SERIES_KEY, ["date_time"])
-        unchanged = of_touched_series.join(changed, list(BAR_KEY), "left_anti").selectExpr(*changed.columns)
+        history = pending.of_touched_series(prices.read())
+        unchanged = history.join(changed, list(BAR_KEY), "left_anti").selectExpr(*changed.columns)
         features = self.plan.apply(stored_series(checkpoint(unchanged.union(changed))))
         fresh = features.attach(pending.touched).keep(_IS_AFFECTED).feature_rows()
         table = self._table(fresh)
-        if not table.exists():
+        if not table.is_written():
             self.rebuild()
         table.merge(fresh, deletes=pending.affected(table.read()))
         prices.merge(pending.bars)
@@ -94,4 +103,5 @@ class FeatureTable:
         return self.plan.apply(stored_series(prices)).feature_rows()
 
     def _table(self, features: DataFrame) -> Table:
-        return self.warehouse.table(TableSpec(self.name, features.schema.toNullable().toDDL(), BAR_KEY))
+        ddl = features.schema.toNullable().toDDL()
+        return self.warehouse.table(TableSpec(self.name, ddl, BAR_KEY, bar_partition()))

@@ -32,12 +32,12 @@ class FittedStep(Step):
     def _fit_once(self, series: SeriesFrame, fit: Callable[[SeriesFrame], DataFrame]) -> tuple[SeriesFrame, DataFrame]:
         """The series to go on with, and the saved fit if there is one, or else a new one."""
         folder = VersionedFolder(series.rows.sparkSession, self.state) if self.state else None
-        if not (folder and folder.newest_first("fit")):
+        if not (folder and folder.latest()):
             series = series.for_reuse()
             if not folder:
                 return series, fit(series)
-            folder.add("fit", fit(series).write.parquet)
-        return series, folder.spark.read.parquet(folder.latest("fit"))
+            folder.add(fit(series).write.parquet)
+        return series, folder.spark.read.parquet(folder.latest())
 
 
 def _is_train(series: SeriesFrame) -> str:

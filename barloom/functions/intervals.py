@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from barloom.functions.columns import listed, literals
-from barloom.functions.times import DAY_SECONDS
+from barloom.functions.times import DAY_SECONDS, EARLIEST, LATEST, utc_date
 
 # Minutes per bar.
 INTRADAY_MINUTES = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90, "1h": 60}
@@ -41,3 +41,18 @@ IS_ON_GRID = f"{SINCE_OPEN} % {STEP_MICROS} = 0"
 def period_start(day: str, period: str) -> str:
     """The first day of the period around ``day``; weeks start on Monday. Without a period, the day itself."""
     return f"IF({period} != 'day', trunc({day}, {period}), {day})"
+
+
+def month_of(day: str) -> str:
+    """A day's month as text, such as ``2025-03``."""
+    return f"left(string({day}), 7)"
+
+
+def bar_partition(interval: str = "bar_interval", instant: str = "date_time") -> str:
+    """Where a bar is stored: ``1m-2025-03`` if intraday, ``1d-2025`` if daily, and else by decade, as ``1wk-202``.
+
+    Within an interval the names sort like the times.
+    """
+    day = utc_date(f"least(greatest({instant}, {EARLIEST}), {LATEST})")
+    digits = f"IF({interval} IN ({literals(INTRADAY_MINUTES)}), 7, IF({interval} = '{DAILY}', 4, 3))"
+    return f"concat(IF({interval} IN ({literals(INTERVALS)}), {interval}, 'other'), '-', left(string({day}), {digits}))"

@@ -19,8 +19,11 @@ from barloom.functions.columns import add_columns, aggregate, listed, literals
 from barloom.functions.intervals import GRID_SIZE, IS_ON_GRID, PERIOD, PERIOD_DAYS, STEP_SECONDS, period_start
 from barloom.functions.times import DAY_SECONDS, EARLIEST, LATEST, midnight, plus_micros, utc_date
 from barloom.market.calendars import SESSION_DAYS, in_sequence, join_sessions, with_day_range
+from barloom.operators.pruning import asked_bars
+from barloom.operators.ranges import RANGES_PER_BUCKET
+from barloom.operators.skew import GroupSizes, look_up_sized
 from barloom.schemas import SERIES_KEY
-from barloom.session import materialize
+from barloom.session import materialize, materialize_and_measure
 
 # Slots per bucket. A period can hold several bars, so those slots are counted as the bits of one 64-bit number.
 _INTRADAY_SLOTS = 256
@@ -30,6 +33,8 @@ _PERIOD_SLOTS = 64
 _LEDGER = (*SERIES_KEY, "calendar_name")
 _BUCKET = (*_LEDGER, "bucket")
 _COUNTS = {"bars": "count(date_time)", "slots": "count_if(on_grid) + bit_count(coalesce(bit_or(period_bit), 0))"}
+# Signed running totals at a span's two edges, which add up to the counts of the whole buckets between them.
+_SIGNED = {name: f"IF(bucket = last, {name}_so_far - {name}, -{name}_so_far)" for name in _COUNTS}
 
 
 def _slot_number(instant: str) -> str:
@@ -93,27 +98,29 @@ def _count_in_ranges(asked: DataFrame, prices: DataFrame, sessions: DataFrame, i
     ends = add_columns(spans, first=_bucket(_slot_number("since")), last=_bucket(_slot_number("until")))
     edges = add_columns(ends, bucket="explode(array_distinct(array(first, last)))")
 
-    ledgers = aggregate(spans, [*_LEDGER, "step", "period"], since="min(since)", until="max(until)")
-    requested = prices.join(ledgers, list(SERIES_KEY)).where("date_time BETWEEN since AND until")
-    bars = _mark_filled_slots(requested, sessions)
-    at_edges = edges.join(bars, list(_BUCKET)).where("date_time BETWEEN since AND until")
+    reach = aggregate(spans, [*_LEDGER, "step", "period"], range_start="min(since)", range_end="max(until)")
+    ledgers, n_ledgers = materialize_and_measure(reach, "count(*)")
+    requested = look_up_sized(asked_bars(prices, ledgers), ledgers, n_ledgers, SERIES_KEY, ["date_time"])
+    bars = _mark_filled_slots(requested.where("date_time BETWEEN range_start AND range_end"), sessions)
+    # Most requests end at the present, so the newest bucket of a popular series is copied for its many askers.
+    demand = GroupSizes.measure(edges, _BUCKET, RANGES_PER_BUCKET)
+    at_edges = demand.join(edges, bars, ids).where("date_time BETWEEN since AND until")
+    between_edges = add_columns(demand.join(edges.where("first < last"), _running_totals(edges, bars), ids), **_SIGNED)
     edge_counts = aggregate(at_edges, [*ids, "measure", "bucket"], **_COUNTS).drop("bucket")
     return aggregate(
-        edge_counts.unionByName(_between_edges(edges, bars).select(*edge_counts.columns)),
+        edge_counts.unionByName(between_edges.select(*edge_counts.columns)),
         ids,
         n_bars="sum(IF(measure = 'bars', bars, 0))",
         n_filled="sum(IF(measure = 'slots', slots, 0))",
     )
 
 
-def _between_edges(edges: DataFrame, bars: DataFrame) -> DataFrame:
-    """Signed running totals at a span's two edges, which add up to the counts of the whole buckets between them."""
+def _running_totals(edges: DataFrame, bars: DataFrame) -> DataFrame:
+    """The counts of each bucket, and those of its ledger so far."""
     # The edge buckets take part even if they are empty, so that each finds its running total.
     totals = aggregate(bars.unionByName(edges.select(*_BUCKET), allowMissingColumns=True), _BUCKET, **_COUNTS)
     so_far = f"OVER (PARTITION BY {listed(_LEDGER)} ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
-    running = add_columns(totals, **{f"{name}_so_far": f"sum({name}) {so_far}" for name in _COUNTS})
-    signed = {name: f"IF(bucket = last, {name}_so_far - {name}, -{name}_so_far)" for name in _COUNTS}
-    return add_columns(edges.where("first < last").join(running, list(_BUCKET)), **signed)
+    return add_columns(totals, **{f"{name}_so_far": f"sum({name}) {so_far}" for name in _COUNTS})
 
 
 def _mark_filled_slots(bars: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ def winning_bars(feed: DataFrame) -> DataFrame:
         *(f"CAST({price} AS {PRICE_TYPE}) AS {price}" for price in PRICES),
         "bigint(nanvl(volume, NULL)) AS volume",
         *DELIVERY_ORDER,
+        "is_adjusted" if "is_adjusted" in feed.columns else "false AS is_adjusted",
     )
     return last_per_key(typed, FEED_BAR_KEY, DELIVERY_ORDER)
 
@@ -112,7 +113,13 @@ def adjust_for_actions(feed: DataFrame) -> DataFrame:
     The result is again a feed, so it can be synced to keep a store of adjusted prices.
     """
     factored = add_columns(feed, factor=finite(f"try_divide({finite('adj_close')}, {finite('close')})"))
-    return add_columns(factored, volume=finite("volume"), **{price: finite(f"{price} * factor") for price in PRICES})
+    prices = {price: finite(f"{price} * factor") for price in PRICES}
+    return add_columns(factored, volume=finite("volume"), is_adjusted="true", **prices)
+
+
+def priced(feed: DataFrame, adjusted: bool) -> DataFrame:
+    """The feed with adjusted prices or as delivered. A store should always be filled in the same one of these ways."""
+    return adjust_for_actions(feed) if adjusted else feed
 
 
 def latest_prices(feed: DataFrame, instruments: DataFrame) -> DataFrame:

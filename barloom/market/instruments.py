@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 
 from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
 from barloom.operators.ranking import first_per_key, number_rows
-from barloom.operators.skew import look_up
+from barloom.operators.skew import look_up, look_up_sized
 from barloom.schemas import INSTRUMENTS, PREDICTIONS, PRICE_DATA, REJECTED_CHANGES
 from barloom.session import run_together
 from barloom.sources.warehouse import Warehouse
@@ -32,14 +32,21 @@ def _entry_for(name: str) -> str:
     return f"get(filter(field_values, field -> field.field_name = '{name}'), 0)"
 
 
+def _named(rows: DataFrame, instruments: DataFrame, on: str, how: str) -> DataFrame:
+    """One instrument may have most of the rows, so names are broadcast while they are few, and else salted."""
+    names = instruments.selectExpr("id AS instrument_id", "ticker")
+    salt_by = [name for name in ("date_time", "request_id", "forecast_day") if name in rows.columns]
+    return look_up_sized(rows, names, names.count(), [on], salt_by or rows.columns, how)
+
+
 def with_instrument_id(rows: DataFrame, instruments: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``instrument_id`` of each row's upper-case ``ticker``."""
-    return rows.join(instruments.selectExpr("id AS instrument_id", "ticker"), "ticker", how)
+    return _named(rows, instruments, "ticker", how)
 
 
 def with_ticker(rows: DataFrame, instruments: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``ticker`` of each row's ``instrument_id``."""
-    return rows.join(instruments.selectExpr("id AS instrument_id", "ticker"), "instrument_id", how)
+    return _named(rows, instruments, "instrument_id", how)
 
 
 def find_instrument(instruments: DataFrame, key: int | str) -> Row | None:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.market import calendars, coverage, feed, gaps, instruments, profile, requests, store
+from barloom.market import calendars, coverage, feed, gaps, instruments, profile, requests, resampling, store
 from barloom.schemas import (
     BAR_VALUES,
     FEED_BARS,
@@ -107,6 +107,12 @@ def adjusted_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return synced.store.drop("instrument_id")
 
 
+def price_range_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync only the series and ranges that price requests ask for. Returns the store, with the calls per bar."""
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    return store.sync_ranges(warehouse, warehouse.read(PRICE_REQUESTS), table_path(data_dir, FEED_BARS)).store
+
+
 def price_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars a sync would insert, replace and really change, per series."""
     return store.preview_sync(*(read_table(spark, data_dir, spec) for spec in (FEED_BARS, INSTRUMENTS, PRICE_DATA)))
@@ -121,7 +127,20 @@ def price_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_read_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer price requests from the store, first refilling from the feed each range that has gaps."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    return store.read_through(warehouse, warehouse.read(PRICE_REQUESTS), read_landed_feed(spark, data_dir))
+    answers = store.read_through(warehouse, warehouse.read(PRICE_REQUESTS), read_landed_feed(spark, data_dir))
+    return answers.drop("is_adjusted")
+
+
+def adjusted_read_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`price_read_through`, with refills adjusted for splits and dividends and marked as such."""
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    landed = read_landed_feed(spark, data_dir)
+    return store.read_through(warehouse, warehouse.read(PRICE_REQUESTS), landed, adjusted=True)
+
+
+def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars rolled up into the coarser intervals."""
+    return resampling.resample(read_table(spark, data_dir, PRICE_DATA))
 
 
 # Price requests
@@ -140,7 +159,7 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer price requests from the store as it is, with times also in each caller's zone."""
     known, prices = read_table(spark, data_dir, INSTRUMENTS), read_table(spark, data_dir, PRICE_DATA)
-    return requests.scan_store(_valid_requests(spark, data_dir), known, prices)
+    return requests.scan_store(_valid_requests(spark, data_dir), known, prices).drop("is_adjusted")
 
 
 def range_covered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.columns import add_columns, literal, literals
 from barloom.functions.intervals import DAILY, IS_KNOWN
-from barloom.functions.times import is_period, local_time, period_before, zone_names
+from barloom.functions.times import instant_literal, is_period, local_time, period_before, zone_names
 from barloom.market.calendars import DEFAULT_CALENDAR
 from barloom.market.feed import delivered_bars
 from barloom.market.instruments import IS_BAD_TICKER, with_instrument_id
@@ -21,6 +23,29 @@ DEFAULT_FEED_PERIOD = "1y"
 BOUNDS = ("range_start", "range_end")
 
 
+def one_request(
+    spark: SparkSession,
+    ticker: str,
+    interval: str = DAILY,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    period: str | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """A table with one price request, made ``now``. Times without a zone are UTC."""
+    request = spark.range(1, numPartitions=1).selectExpr(
+        f"{literal(ticker)} AS ticker",
+        f"{literal(interval)} AS bar_interval",
+        f"timestamp({instant_literal(start) if start else 'NULL'}) AS start_time",
+        f"timestamp({instant_literal(end) if end else 'NULL'}) AS end_time",
+        f"{literal(period or '')} AS period_text",
+        "string(NULL) AS calendar_name",
+        "string(NULL) AS zone_name",
+        f"{instant_literal(now or datetime.now(UTC))} AS requested_at",
+    )
+    return add_columns(request, request_id="xxhash64(*)")
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Apply the defaults, give each request a ``status``, and give the ``ok`` ones their time range."""
     defaulted = add_columns(
@@ -55,19 +80,27 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 
 def scan_store(valid: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:
-    """The stored bars of each valid request, with their time also on the caller's clock."""
+    """The stored bars of each valid request, with their time also on the caller's clock, and ``is_adjusted``."""
     ranges = with_instrument_id(valid, instruments).selectExpr("request_id", *SERIES_KEY, *BOUNDS, "zone_name")
     return join_ranges(ranges, prices, SERIES_KEY, "request_id").selectExpr(
-        "request_id", "date_time", f"{local_time('date_time', 'zone_name')} AS local_time", *BAR_VALUES
+        "request_id",
+        "date_time",
+        f"{local_time('date_time', 'zone_name')} AS local_time",
+        *BAR_VALUES,
+        "is_adjusted IS TRUE AS is_adjusted",
     )
 
 
-def scan_feed(valid: DataFrame, feed: DataFrame) -> DataFrame:
-    """The vendor's bars for each valid request. Open ranges end when the request was made and span a year."""
+def feed_ranges(valid: DataFrame) -> DataFrame:
+    """What each valid request asks of the vendor. Open ranges end when the request was made and span a year."""
     ended = add_columns(valid, range_end="coalesce(range_end, requested_at)")
     default_start = period_before("range_end", literal(DEFAULT_FEED_PERIOD))
-    ranges = ended.selectExpr(
+    return ended.selectExpr(
         "request_id", *FEED_SERIES_KEY, f"coalesce(range_start, {default_start}) AS range_start", "range_end"
     )
-    answers = join_ranges(ranges, materialize(delivered_bars(feed)), FEED_SERIES_KEY, "request_id")
+
+
+def scan_feed(valid: DataFrame, feed: DataFrame) -> DataFrame:
+    """The vendor's bars for each valid request."""
+    answers = join_ranges(feed_ranges(valid), materialize(delivered_bars(feed)), FEED_SERIES_KEY, "request_id")
     return answers.selectExpr("request_id", "date_time", *BAR_VALUES)

@@ -230,9 +230,9 @@ JOIN ({DELIVERED_BARS}) USING (ticker, bar_interval)
 WHERE date_time BETWEEN coalesce(range_start, timezone('UTC', timezone('UTC', until) - INTERVAL 1 YEAR)) AND until"""
 
 
-def _answers_from(store: str) -> str:
+def _answers_from(store: str, more: str = "") -> str:
     return f"""
-    SELECT request_id, date_time, timezone(zone_name, date_time) AS local_time, open, high, low, close, volume
+    SELECT request_id, date_time, timezone(zone_name, date_time) AS local_time, open, high, low, close, volume, {more}
     FROM ({_VALID_REQUESTS}) JOIN ({store}) USING (ticker, bar_interval) WHERE {_IN_RANGE}"""
 
 
@@ -274,10 +274,47 @@ def store_refilled(ranges: str) -> str:
         SELECT DISTINCT w.* FROM ({WINNING_BARS}) w JOIN ({ranges}) USING (ticker, bar_interval) WHERE {_IN_RANGE}""")
 
 
-PRICE_READ_THROUGH = _answers_from(
-    store_refilled(f"SELECT * FROM ({_VALID_REQUESTS}) JOIN ({RANGE_COVERED}) USING (request_id) WHERE NOT covered")
+_UNCOVERED = f"SELECT * FROM ({_VALID_REQUESTS}) JOIN ({RANGE_COVERED}) USING (request_id) WHERE NOT covered"
+
+PRICE_READ_THROUGH = _answers_from(store_refilled(_UNCOVERED))
+
+ADJUSTED_READ_THROUGH = _answers_from(
+    f"""
+    WITH refills AS MATERIALIZED (
+        SELECT DISTINCT w.* FROM ({ADJUSTED_PRICE_SYNC}) w JOIN ({_UNCOVERED}) USING (ticker, bar_interval)
+        WHERE {_IN_RANGE})
+    SELECT *, false AS is_adjusted FROM ({STORE}) ANTI JOIN refills USING (ticker, bar_interval, date_time)
+    UNION ALL SELECT *, true FROM refills""",
+    "is_adjusted",
 )
 
+PRICE_RANGE_SYNC = f"""
+WITH calls AS MATERIALIZED (SELECT *, coalesce(range_end, requested_at) AS until FROM ({_VALID_REQUESTS})),
+asked AS MATERIALIZED (
+    SELECT w.*, count(*) AS n_calls FROM ({WINNING_BARS}) w JOIN calls USING (ticker, bar_interval)
+    WHERE date_time BETWEEN coalesce(range_start, timezone('UTC', timezone('UTC', until) - INTERVAL 1 YEAR)) AND until
+    GROUP BY ALL),
+merged AS (
+    SELECT *, 0 AS n_calls FROM ({STORE}) ANTI JOIN asked USING (ticker, bar_interval, date_time)
+    UNION ALL SELECT * FROM asked),
+ids AS (
+    SELECT ticker, id FROM instruments
+    UNION ALL
+    SELECT ticker, (SELECT greatest(max(id), 0) FROM instruments) + row_number() OVER (ORDER BY ticker)
+    FROM (SELECT ticker FROM calls EXCEPT SELECT ticker FROM instruments))
+SELECT ticker, id AS instrument_id, merged.* EXCLUDE (ticker) FROM merged JOIN ids USING (ticker)"""
+
+RESAMPLE_BARS = f"""
+WITH rollups(source_interval, target, width) AS (
+    VALUES ('1m', '5m', '5 minutes'), ('1m', '15m', '15 minutes'), ('1m', '30m', '30 minutes'),
+        ('1d', '1wk', '1 week'), ('1d', '1mo', '1 month'), ('1d', '3mo', '3 months')
+    UNION ALL SELECT unnest(list_value{_INTRADAY}), '1d', '1 day')
+SELECT instrument_id, source_interval, target AS bar_interval,
+    timezone('UTC', time_bucket(CAST(width AS INTERVAL), timezone('UTC', p.date_time))) AS date_time,
+    arg_min(open, p.date_time) AS open, max(high) AS high, min(low) AS low, arg_max(close, p.date_time) AS close,
+    TRY_CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_bars
+FROM price_data p JOIN rollups ON p.bar_interval = source_interval GROUP BY 1, 2, 3, 4"""
+
 TRADING_DAYS = f"""
 WITH requests AS ({_VALID_REQUESTS})
 SELECT request_id, session_date, market_open, market_close

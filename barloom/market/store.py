@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.market.coverage import check_coverage
-from barloom.market.feed import accepted_rows, adjust_for_actions, quarantine_rejects, winning_bars
+from barloom.market.feed import accepted_rows, priced, quarantine_rejects, winning_bars
 from barloom.market.instruments import register_tickers, with_instrument_id, with_ticker
-from barloom.market.requests import resolve_requests, scan_store
-from barloom.operators.ranges import inside_any_range
+from barloom.market.requests import feed_ranges, resolve_requests, scan_store
+from barloom.operators.pruning import bars_around
+from barloom.operators.ranges import count_overlaps, inside_any_range
 from barloom.schemas import (
     BAR_KEY,
     BAR_VALUES,
+    FEED_BAR_KEY,
     FEED_SERIES_KEY,
     INSTRUMENTS,
     MARKET_SESSIONS,
     PRICE_DATA,
     REJECTED_REQUESTS,
     SERIES_KEY,
+    SYNC_REPORTS,
 )
 from barloom.session import materialize, materialize_and_measure, run_together
 from barloom.sources.tables import read_feed
@@ -38,6 +41,14 @@ class SyncResult:
     store: DataFrame
 
 
+@dataclass(frozen=True)
+class RangeSyncResult:
+    """Per call, ``n_affected``: how many bars it inserted or replaced. Per bar of the written store, ``n_calls``."""
+
+    calls: DataFrame
+    store: DataFrame
+
+
 def stored_bars(warehouse: Warehouse) -> DataFrame:
     """The whole store, with tickers."""
     bars = with_ticker(warehouse.read(PRICE_DATA), warehouse.read(INSTRUMENTS))
@@ -72,7 +83,39 @@ def sync_prices(
         unknown = accepted_rows(feed).join(warehouse.read(INSTRUMENTS), "ticker", "left_anti").select("ticker").first()
         if unknown:
             raise ValueError(f"The feed has bars of unknown tickers, such as {unknown.ticker!r}")
-    return sync_feed(warehouse, adjust_for_actions(feed) if adjusted else feed)
+    return sync_feed(warehouse, priced(feed, adjusted))
+
+
+def _admit(warehouse: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Set invalid requests aside and register the tickers of the others. Returns those, and the instruments."""
+    resolved = materialize(resolve_requests(requests))
+    valid = resolved.where("status = 'ok'")
+    instruments, _ = run_together(
+        warehouse.spark,
+        lambda: register_tickers(warehouse, valid),
+        lambda: warehouse.table(REJECTED_REQUESTS).merge(resolved.where("status != 'ok'")),
+    )
+    return valid, instruments
+
+
+def sync_ranges(warehouse: Warehouse, calls: DataFrame, feed_path: str, adjusted: bool = False) -> RangeSyncResult:
+    """Sync only the tickers, intervals and ranges that ``calls``, a table of price requests, ask for.
+
+    Every bar that a call asks for is merged, whether or not its range has a gap. See ``requests.one_request`` for a
+    single ticker. The number of bars of each call is also kept in ``sync_reports``.
+    """
+    feed = priced(read_feed(warehouse.spark, feed_path), adjusted)
+    valid, instruments = _admit(warehouse, calls)
+    asked, counted = count_overlaps(winning_bars(feed), feed_ranges(valid), FEED_SERIES_KEY, "request_id")
+    warehouse.table(PRICE_DATA).merge(with_instrument_id(asked, instruments))
+    reports = warehouse.table(SYNC_REPORTS)
+    reports.merge(add_columns(counted, n_affected="n_bars"))
+    n_calls = asked.selectExpr(*FEED_BAR_KEY, "n_ranges AS n_calls")
+    store = stored_bars(warehouse)
+    return RangeSyncResult(
+        reports.read().join(valid, "request_id", "left_semi"),
+        store.join(n_calls, list(FEED_BAR_KEY), "left").selectExpr(*store.columns, "coalesce(n_calls, 0) AS n_calls"),
+    )
 
 
 def compare_with_store(winners: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:
@@ -80,7 +123,7 @@ def compare_with_store(winners: DataFrame, instruments: DataFrame, prices: DataF
     values = f"struct({listed(BAR_VALUES)})"
     # Bars of unknown tickers keep their interval and time in the join key, so they do not pile up on a null id.
     paired = with_instrument_id(winners, instruments, "left").join(
-        prices.selectExpr(*BAR_KEY, f"{values} AS stored"), list(BAR_KEY), "left"
+        bars_around(prices, winners).selectExpr(*BAR_KEY, f"{values} AS stored"), list(BAR_KEY), "left"
     )
     effect = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored <=> {values} THEN 'unchanged' ELSE 'changed' END"
     return add_columns(paired, effect=effect).drop("stored")
@@ -89,7 +132,7 @@ def compare_with_store(winners: DataFrame, instruments: DataFrame, prices: DataF
 def preview_sync(feed: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:
     """Per series, how many bars a sync would insert, replace and really change."""
     return aggregate(
-        compare_with_store(winning_bars(feed), instruments, prices),
+        compare_with_store(materialize(winning_bars(feed)), instruments, prices),
         FEED_SERIES_KEY,
         n_inserted="count_if(effect = 'inserted')",
         n_replaced="count_if(effect != 'inserted')",
@@ -106,23 +149,18 @@ def feed_within(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     return inside_any_range(winners, ranges, FEED_SERIES_KEY)
 
 
-def read_through(warehouse: Warehouse, requests: DataFrame, feed: DataFrame) -> DataFrame:
+def read_through(warehouse: Warehouse, requests: DataFrame, feed: DataFrame, adjusted: bool = False) -> DataFrame:
     """Answer price requests from the store, after refilling from the feed every requested range that has a gap.
 
-    A refill replaces the whole range, stored bars included. Gaps that the feed cannot fill stay.
+    A refill replaces the whole range, stored bars included. Gaps that the feed cannot fill stay. With ``adjusted``,
+    refills are adjusted for splits and dividends; the answers' ``is_adjusted`` tells which bars are.
     """
-    resolved = materialize(resolve_requests(requests))
-    valid = resolved.where("status = 'ok'")
-    instruments, _ = run_together(
-        warehouse.spark,
-        lambda: register_tickers(warehouse, valid),
-        lambda: warehouse.table(REJECTED_REQUESTS).merge(resolved.where("status != 'ok'")),
-    )
+    valid, instruments = _admit(warehouse, requests)
     prices = warehouse.table(PRICE_DATA)
     ranges = with_instrument_id(valid, instruments)
     checked = check_coverage(ranges, prices.read(), warehouse.read(MARKET_SESSIONS), ["request_id"])
     uncovered = checked.where("NOT covered")
-    prices.merge(with_instrument_id(feed_within(feed, uncovered), instruments))
+    prices.merge(with_instrument_id(feed_within(priced(feed, adjusted), uncovered), instruments))
     return scan_store(valid, instruments, prices.read())
 
 

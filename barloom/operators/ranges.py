@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.functions.intervals import STEP_SECONDS
 from barloom.functions.times import plus_micros
-from barloom.operators.skew import GroupSizes
+from barloom.operators.pruning import asked_bars
+from barloom.operators.series import SeriesFrame
+from barloom.operators.skew import GroupSizes, look_up
 from barloom.session import materialize
 
 BUCKET_BARS = 512
@@ -45,29 +47,30 @@ def _narrowed(ranges: DataFrame, bars: DataFrame, keys: Sequence[str]) -> DataFr
     """Shrink ranges to the span of their series, which closes open bounds and tames far-fetched ones."""
     spans = aggregate(bars, keys, _first="min(date_time)", _last="max(date_time)")
     return add_columns(
-        ranges.join(spans, list(keys)), range_start="greatest(range_start, _first)", range_end="least(range_end, _last)"
+        look_up(ranges, spans, keys, ranges.columns),
+        range_start="greatest(range_start, _first)",
+        range_end="least(range_end, _last)",
     ).drop("_first", "_last")
 
 
 def join_ranges(ranges: DataFrame, bars: DataFrame, keys: Sequence[str], range_id: str) -> DataFrame:
     """One row per range and bar inside it, for ranges of any length and popularity."""
-    on = [*keys, "_bucket"]
-    pieces, bars = materialize(_pieces(_narrowed(ranges, bars, keys))), _bucketed(bars)
-    demand = GroupSizes.measure(pieces, on, RANGES_PER_BUCKET)
-    if demand.is_skewed:
-        pieces, bars, on = demand.salt(pieces, [range_id]), demand.replicate(bars), [*on, "_salt"]
+    bars = asked_bars(bars, ranges, keys)
+    pieces = materialize(_pieces(_narrowed(ranges, bars, keys)))
+    demand = GroupSizes.measure(pieces, [*keys, "_bucket"], RANGES_PER_BUCKET)
     # A broadcast would leave all the copies of a busy series to the few tasks that scan it.
-    return pieces.hint("merge").join(bars, on).where(_INSIDE).drop("_bucket", "_salt", "_salts")
+    return demand.join(pieces, _bucketed(bars), [range_id], strategy="merge").where(_INSIDE).drop("_bucket")
 
 
 def join_short_ranges(ranges: DataFrame, bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`join_ranges`, for closed ranges of which only a bounded number can hold any one bar."""
-    return _pieces(ranges).join(_bucketed(bars), [*keys, "_bucket"]).where(_INSIDE).drop("_bucket")
+    asked = _bucketed(asked_bars(bars, ranges, keys))
+    return _pieces(ranges).join(asked, [*keys, "_bucket"]).where(_INSIDE).drop("_bucket")
 
 
 def inside_any_range(bars: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The bars that at least one range holds, each once."""
-    on = [*keys, "_bucket"]
+    on, bars = [*keys, "_bucket"], asked_bars(bars, ranges, keys)
     bucket_start = f"timestamp_seconds(_bucket * {_BUCKET_SECONDS})"
     bucket_end = plus_micros(f"timestamp_seconds((_bucket + 1) * {_BUCKET_SECONDS})", -1)
     pieces = _pieces(_narrowed(ranges, bars, keys)).selectExpr(
@@ -81,6 +84,28 @@ def inside_any_range(bars: DataFrame, ranges: DataFrame, keys: Sequence[str]) ->
     return _bucketed(bars).alias("bar").join(merged.alias("piece"), F.expr(matches), "left_semi").drop("_bucket")
 
 
+def count_overlaps(
+    bars: DataFrame, ranges: DataFrame, keys: Sequence[str], range_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """The bars inside closed ranges, each once with its ``n_ranges``; and every range's id with its ``n_bars``.
+
+    No range meets a bar: both counts are running totals along a series' bars and the times where ranges open and close.
+    """
+    sides = f"stack(2, range_start, 1, {plus_micros('range_end', 1)}, -1) AS (date_time, opened)"
+    edges = ranges.where("range_start <= range_end").selectExpr(range_id, *keys, sides)
+    moment = [*keys, "date_time"]
+    of_bars = bars.selectExpr(*moment, f"struct({listed(bars.drop(*moment).columns)}) AS bar")
+    both = of_bars.unionByName(edges.drop(range_id), allowMissingColumns=True)
+    events = aggregate(both, moment, bar="first(bar, true)", is_bar="count(bar)", opened="coalesce(sum(opened), 0)")
+    series = SeriesFrame(events, tuple(keys), is_costly=True)
+    swept = materialize(series.running_sum(n_ranges="opened", n_seen="is_bar").result())
+
+    at_edges = look_up(edges, swept.selectExpr(*moment, "n_seen - is_bar AS n_before"), moment, [range_id])
+    counts = ranges.join(aggregate(at_edges, [range_id], n="-sum(opened * n_before)"), range_id, "left")
+    inside = swept.where("is_bar > 0 AND n_ranges > 0").select(*moment, "bar.*", "n_ranges")
+    return inside, counts.selectExpr(range_id, "coalesce(n, 0) AS n_bars")
+
+
 def _merge_overlaps(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace each run of overlapping ranges by one range, so that a bar has few to be compared with."""
     in_order = f"PARTITION BY {listed(keys)} ORDER BY range_start"

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.functions.times import DAY_MICROS
 from barloom.operators.skew import GroupSizes, broadcast_if_small
-from barloom.session import checkpoint, materialize
+from barloom.session import checkpoint, materialize, materialize_and_measure
 
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -241,6 +241,8 @@ class SeriesFrame:
             f"_segment + {-1 if backward else 1} AS _segment",
             *(f"{fold.format(name)} {earlier} AS _carry_{name}" for name in inputs),
         )
+        # Written out, the few carries keep the steps so far from appearing twice in the plan of every later one.
+        carries = broadcast_if_small(*materialize_and_measure(carries, "count(*)"))
         merged = {name: merge.format(local=name, carry=f"_carry_{name}") for name in inputs}
         rows = add_columns(series.rows.join(carries, list(partition), "left"), **merged)
         return replace(series, rows=rows.drop(*(f"_carry_{name}" for name in inputs)))
@@ -253,7 +255,7 @@ class SeriesFrame:
         """Repeat aggregates of the whole series on each of its rows."""
         series = self if self.layout else self.reserve()
         if series._is_cut:
-            return series.attach(series.totals(**aggregates))
+            return series.attach(materialize(series.totals(**aggregates)))
         whole = series.over(ALL_ROWS)
         return series.add(**{name: f"{total} {whole}" for name, total in aggregates.items()})
 
@@ -297,8 +299,8 @@ def _count_per_bucket(rows: DataFrame, keys: list[str], most: int) -> tuple[str,
     width = DAY_MICROS
     while True:
         bucket = f"unix_micros(date_time) DIV {width}"
-        counts = materialize(aggregate(add_columns(rows, _bucket=bucket), [*keys, "_bucket"], _count="count(*)"))
-        ((n_buckets, fullest),) = counts.selectExpr("count(*)", "max(_count)").collect()
+        counts = aggregate(add_columns(rows, _bucket=bucket), [*keys, "_bucket"], _count="count(*)")
+        counts, n_buckets, fullest = materialize_and_measure(counts, "count(*)", "max(_count)")
         if fullest <= most or width == 1:
             return bucket, counts, n_buckets
         width = max(width * most // (16 * fullest), 1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate, listed
-from barloom.session import BROADCAST_ROWS, GROUP_ROWS, materialize
+from barloom.session import BROADCAST_ROWS, GROUP_ROWS, materialize_and_measure
 
 # A group is large when it would fill more than an eighth of a shuffle partition, within these bounds.
 MIN_GROUP_ROWS = 32_768
@@ -23,7 +23,7 @@ MIN_TASK_ROWS = 2_048
 MAX_TASK_ROWS = 8 * MAX_GROUP_ROWS
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -52,7 +52,7 @@ class GroupSizes:
         """Like :meth:`measure`, from a table that already has each key's number of rows in ``size``."""
         sizes = per_key.selectExpr(*keys, f"{size} AS _size")
         ((total, largest),) = sizes.selectExpr("coalesce(sum(_size), 0)", "coalesce(max(_size), 0)").collect()
-        fair_share = total // (8 * _shuffle_partitions(sizes))
+        fair_share = total // (8 * shuffle_partitions(sizes))
         usual = GROUP_ROWS.of(sizes.sparkSession) or min(max(fair_share, MIN_GROUP_ROWS), MAX_GROUP_ROWS)
         return cls(tuple(keys), sizes, total, largest, min(limit or usual, usual))
 
@@ -66,14 +66,14 @@ class GroupSizes:
         Left to itself Spark merges partitions by their bytes, which starves stages that compute much per row.
         """
         # The pieces of a large group are few and big, so with more partitions fewer of them land in the same one.
-        wanted = _shuffle_partitions(rows) * (4 if self.is_skewed else 1)
+        wanted = shuffle_partitions(rows) * (4 if self.is_skewed else 1)
         tasks = min(wanted, self.total * cost // MIN_TASK_ROWS + 1)
         return rows.repartition(max(tasks, self.total // MAX_TASK_ROWS), *keys)
 
     @cached_property
     def large(self) -> DataFrame:
         """The keys and ``_size`` of the large groups, computed once. There are at most ``total / limit`` of them."""
-        return broadcast_if_small(materialize(self.sizes.where(f"_size > {self.limit}")), self.total // self.limit)
+        return broadcast_if_small(*materialize_and_measure(self.sizes.where(f"_size > {self.limit}"), "count(*)"))
 
     def _with_salt_count(self, rows: DataFrame, most: int | None) -> DataFrame:
         if not self.is_skewed:
@@ -85,24 +85,26 @@ class GroupSizes:
         sized = rows.join(self.large.toDF(*names, "_size"), F.expr(same_key), "left")
         return add_columns(sized, _salts=f"least({count}, {most})" if most else count).drop("_size", *names)
 
-    def salt(self, rows: DataFrame, by: Sequence[str], most: int | None = None) -> DataFrame:
+    def salt(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Deal each large group over ``_salts`` values of ``_salt``.
 
         The deal hashes the columns ``by``, so a retried task repeats it.
         """
-        return add_columns(self._with_salt_count(rows, most), _salt=f"int(pmod(xxhash64({listed(by)}), _salts))")
+        return add_columns(self._with_salt_count(rows, None), _salt=f"int(pmod(xxhash64({listed(by)}), _salts))")
 
-    def replicate(self, partners: DataFrame) -> DataFrame:
-        """Copy the rows that match a large group once for each of its salts."""
-        copies = "explode(sequence(0, _salts - 1))"
-        return add_columns(self._with_salt_count(partners, None), _salt=copies).drop("_salts")
+    def replicate(self, partners: DataFrame, most: int | None = None) -> DataFrame:
+        """Copy the rows that match a large group once for each of its ``_salts``, or for at ``most`` so many."""
+        return add_columns(self._with_salt_count(partners, most), _salt="explode(sequence(0, _salts - 1))")
 
-    def join(self, rows: DataFrame, partners: DataFrame, salt_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, partners: DataFrame, salt_by: Sequence[str], how: str = "inner", strategy: str = ""
+    ) -> DataFrame:
         """Join the measured rows to a table with few rows per key, spreading each large group over many tasks."""
-        if not self.is_skewed:
-            return rows.join(partners, list(self.keys), how)
-        joined = self.salt(rows, salt_by).join(self.replicate(partners), [*self.keys, "_salt"], how)
-        return joined.drop("_salt", "_salts")
+        on = list(self.keys)
+        if self.is_skewed:
+            rows, partners, on = self.salt(rows, salt_by), self.replicate(partners), [*on, "_salt"]
+        joined = rows.join(partners.hint(strategy) if strategy else partners, on, how)
+        return joined.drop("_salt", "_salts") if self.is_skewed else joined
 
 
 def look_up(

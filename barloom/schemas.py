@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from barloom.functions.intervals import bar_partition, month_of
+
 PRICES = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 
@@ -13,6 +15,9 @@ BAR_KEY = (*SERIES_KEY, "date_time")
 FEED_SERIES_KEY = ("ticker", "bar_interval")
 FEED_BAR_KEY = (*FEED_SERIES_KEY, "date_time")
 
+# The column that a partitioned table has besides its declared ones.
+PARTITION = "part"
+
 PRICE_TYPE = "decimal(20,6)"
 _WEIGHTS = "array<struct<feature: string, weight: double>>"
 _NODES = """array<struct<tree: int, node: int, feature: string, threshold: double,
@@ -25,11 +30,15 @@ _ORIGIN = "fetched_at timestamp, feed_id bigint"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, and the non-null columns that identify and order its rows."""
+    """A table's name, its columns as DDL, and the non-null columns that identify and order its rows.
+
+    A table that grows large also has a ``partition``: SQL that turns a row's key into the name of its folder.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...]
+    partition: str | None = None
 
 
 # Inputs
@@ -39,11 +48,14 @@ INSTRUMENTS = TableSpec(
     "id bigint, ticker string, company_name string, sector string, industry string, currency string, country string",
     ("id",),
 )
-# fetched_at and feed_id name the download that a bar came from; they are null for bars loaded otherwise.
+# fetched_at and feed_id name the download that a bar came from, and is_adjusted tells whether its prices were adjusted
+# for splits and dividends. All three are null for bars loaded otherwise.
 PRICE_DATA = TableSpec(
     "price_data",
-    f"instrument_id bigint, bar_interval string, date_time timestamp, {_STORED_VALUES}, {_ORIGIN}",
+    f"""instrument_id bigint, bar_interval string, date_time timestamp, {_STORED_VALUES}, {_ORIGIN},
+    is_adjusted boolean""",
     ("bar_interval", "instrument_id", "date_time"),
+    bar_partition(),
 )
 FEED_BARS = TableSpec(
     "feed_bars",
@@ -110,6 +122,7 @@ SKIPPED_FILES = TableSpec("skipped_files", "file_id bigint, ticker string, reaso
 # Results
 
 ACCEPTED_BARS = TableSpec("accepted_bars", f"{FEED_BARS.ddl}, date_time timestamp", FEED_BARS.key)
+SYNC_REPORTS = TableSpec("sync_reports", "request_id bigint, n_affected bigint", ("request_id",))
 FILE_BARS = TableSpec(
     "file_bars",
     f"file_id bigint, ticker string, date_time timestamp, line_number int, {_FLOAT_VALUES}",
@@ -143,8 +156,8 @@ ENSEMBLE_RUNS = TableSpec(
 )
 SHARED_RUNS = TableSpec(
     "shared_runs",
-    """model_name string, model_version bigint, split_name string, params string, n_rows bigint, mape double,
-    rmse double""",
+    """model_name string, model_version bigint, split_name string, params string, date_start date, date_end date,
+    n_rows bigint, mape double, rmse double""",
     ("model_name", "model_version", "split_name"),
 )
 
@@ -159,6 +172,7 @@ STREAMED_BARS = TableSpec(
     "streamed_bars",
     f"ticker string, bar_interval string, date_time timestamp, {_STORED_VALUES}, {_ORIGIN}",
     FEED_BAR_KEY,
+    bar_partition(),
 )
 LATEST_INDICATORS = TableSpec(
     "latest_indicators",
@@ -166,15 +180,28 @@ LATEST_INDICATORS = TableSpec(
     rsi14 double, atr14 double, obv bigint, tail struct<start: timestamp, n_bars: bigint, obv: bigint>""",
     FEED_SERIES_KEY,
 )
+SESSION_BARS = TableSpec(
+    "session_bars",
+    "ticker string, bar_interval string, session_date date, date_time timestamp, n_expected bigint, on_grid boolean",
+    (*FEED_SERIES_KEY, "session_date", "date_time"),
+    month_of("session_date"),
+)
 SESSION_GAPS = TableSpec(
     "session_gaps",
     "ticker string, bar_interval string, session_date date, n_expected bigint, n_missing bigint, n_off_grid bigint",
     (*FEED_SERIES_KEY, "session_date"),
+    month_of("session_date"),
 )
 DAILY_ERRORS = TableSpec(
     "daily_errors",
     "instrument_id bigint, model_name string, forecast_day date, id bigint, error double",
     ("instrument_id", "model_name", "forecast_day"),
+    month_of("forecast_day"),
+)
+MONTHLY_ERRORS = TableSpec(
+    "monthly_errors",
+    "instrument_id bigint, model_name string, month date, n_scored bigint, total_error double",
+    ("instrument_id", "model_name", "month"),
 )
 MODEL_ALERTS = TableSpec(
     "model_alerts",

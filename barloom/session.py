@@ -28,6 +28,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM only interprets longer methods, and wide feature tables generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing a table's few hundred partition folders is quicker than starting a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 
@@ -46,8 +48,6 @@ class Setting:
 GROUP_ROWS = Setting("spark.barloom.groupRows", 0)
 # Most rows of a narrow helper table that may be broadcast.
 BROADCAST_ROWS = Setting("spark.barloom.broadcastRows", 500_000)
-# Tables up to this size are rewritten on change; larger ones get change sets.
-REWRITE_BYTES = Setting("spark.barloom.rewriteBytes", 32 << 20)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

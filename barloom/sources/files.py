@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,17 +22,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with ``prefix``, sorted; none if the folder is absent."""
+    file_system, hadoop_path = _locate(spark, folder)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
     file_system, hadoop_path = _locate(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode().splitlines()
 
 
-@dataclass(frozen=True, order=True)
-class Version:
-    number: int
-    kind: str
-    path: str
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
 
 
 @dataclass(frozen=True)
@@ -45,31 +52,18 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def newest_first(self, until_kind: str | None = None) -> list[Version]:
-        """The complete versions, back to the newest one of ``until_kind``."""
-        file_system, folder = _locate(self.spark, self.path)
-        listing = file_system.listStatus(folder) if file_system.exists(folder) else []
-        versions = []
-        for name in sorted((entry.getPath().getName() for entry in listing), reverse=True):
-            if exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                number, kind, _ = name.split("-")
-                versions.append(Version(int(number), kind, f"{self.path}/{name}"))
-                if kind == until_kind:
-                    break
-        return versions
-
-    def latest(self, kind: str) -> str:
-        """The path of the newest complete version of a kind."""
-        versions = self.newest_first(kind)
-        if not versions or versions[-1].kind != kind:
-            raise FileNotFoundError(f"No complete {kind} in {self.path}")
-        return versions[-1].path
-
-    def add(self, kind: str, write: Callable[[str], None]) -> str:
+    def latest(self) -> str | None:
+        """The path of the newest complete version, if there is one."""
+        paths = (f"{self.path}/{name}" for name in reversed(self._names()))
+        return next((path for path in paths if exists(self.spark, f"{path}/{_MARKER}")), None)
+
+    def add(self, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new version, then make it visible. Returns its path."""
-        number = max((version.number for version in self.newest_first(kind)), default=0) + 1
-        path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        number = max((int(name.removeprefix("version=").split("-")[0]) for name in self._names()), default=0) + 1
+        path = f"{self.path}/version={number:010d}-{uuid.uuid4().hex[:8]}"
         write(path)
-        file_system, marker = _locate(self.spark, f"{path}/{_MARKER}")
-        file_system.create(marker, False).close()
+        write_lines(self.spark, f"{path}/{_MARKER}", [])
         return path
+
+    def _names(self) -> list[str]:
+        return names_in(self.spark, self.path, "version=")

@@ -5,10 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from barloom.functions.columns import listed
 from barloom.schemas import BAR_VALUES, FEED_BARS, TableSpec
 from barloom.session import apply_runtime_defaults
 
+# A declared schema reads a column that a file lacks as nulls, and an upsert would then erase stored values. So feeds
+# are read with this value as the default of such a column. No price or volume that could be stored comes near it.
+_ABSENT = "-1.234567E300D"
+LACKS_COLUMN = " OR ".join(f"{name} = {_ABSENT}" for name in BAR_VALUES)
+_ABSENT_NAMES = listed(f"IF({name} = {_ABSENT}, '{name}', NULL)" for name in BAR_VALUES)
+LACK_MESSAGE = f"concat('The feed file ', _metadata.file_path, ' lacks the columns ', concat_ws(', ', {_ABSENT_NAMES}))"
+
 
 def table_path(folder: str, spec: TableSpec) -> str:
     """Where a folder of input tables keeps one of them, as a Parquet file or folder."""
@@ -33,12 +42,23 @@ def require_columns(present: Iterable[str], needed: Iterable[str], what: str) ->
         raise ValueError(f"{what} lacks the columns {absent}")
 
 
+def feed_schema() -> StructType:
+    """The feed's declared schema, with which the rows of a file without a price or volume meet :data:`LACKS_COLUMN`."""
+    schema = StructType.fromDDL(FEED_BARS.ddl)
+    for name in BAR_VALUES:
+        schema[name].metadata = {"EXISTS_DEFAULT": _ABSENT}
+    return schema
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed vendor bars, refusing a feed without a price or volume column.
+    """Read landed vendor bars, refusing the feed if any of its files lacks a price or volume column.
 
-    The declared schema alone would read an absent column as nulls, and an upsert would then erase stored values.
+    The executors check all files at once, and rule out most intact ones by their statistics alone.
     """
     require_columns(spark.read.parquet(path).columns, BAR_VALUES, f"The feed at {path}")
+    faults = spark.read.schema(feed_schema()).parquet(path).where(LACKS_COLUMN)
+    if fault := faults.selectExpr(f"min({LACK_MESSAGE})").first()[0]:
+        raise ValueError(fault)
     return read_parquet(spark, path, FEED_BARS)
 
 

@@ -1,14 +1,15 @@
-"""Keyed Parquet tables that jobs can change safely.
+"""Keyed, partitioned Parquet tables that jobs can change safely.
 
-Parquet has no ``MERGE``, so a change is an anti-join and a union written to a new version of the table.
-Readers see a table entirely before or entirely after a change, and applying the same change twice gives the
-same rows, which is what makes every job safe to rerun. Old versions are never removed here.
+Parquet has no ``MERGE``, so a change is an anti-join and a union over the partitions that it touches. These are
+written to a new version of the table, with a list of the folders that are then live. The live folders are plain
+Parquet and hold exactly the table's rows. Readers see a table entirely before or entirely after a change, and applying
+the same change twice gives the same rows, which makes every job safe to rerun. Old versions are never removed here.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,65 +18,78 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.columns import add_columns
-from barloom.operators.ranking import last_per_key, number_rows
-from barloom.schemas import TableSpec
-from barloom.session import REWRITE_BYTES, materialize_and_measure, new_work_folder
-from barloom.sources.files import Version, VersionedFolder, exists, size_in_bytes
+from barloom.operators.ranking import number_rows
+from barloom.operators.skew import broadcast_if_small, shuffle_partitions
+from barloom.schemas import PARTITION, TableSpec
+from barloom.session import apply_runtime_defaults, materialize_and_measure, new_work_folder
+from barloom.sources.files import VersionedFolder, exists, names_in, read_lines, write_lines
 from barloom.sources.tables import read_parquet, table_path
 
-# Change sets are folded into the snapshot at this share of its size, and into one another at this count.
-COMPACT_AT_SHARE = 0.25
-MERGE_AT_COUNT = 12
-
-_SNAPSHOT, _CHANGES, _MERGED_CHANGES = "snapshot", "changes", "merged"
+_LIVE_LIST = "_LIVE"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The newest snapshot (or the ``seed`` files, before there is one) with any later change sets applied."""
+    """The live folders of the newest version or, before there is one, the ``seed`` files."""
 
     spark: SparkSession
     spec: TableSpec
     path: str
     seed: str | None = None
 
-    def exists(self) -> bool:
-        return self._state()[0] is not None
+    def is_written(self) -> bool:
+        return self._versions.latest() is not None
+
+    def live_folders(self) -> list[str] | None:
+        """The folders, relative to ``path``, that hold the rows; ``None`` if the table was never written."""
+        latest = self._versions.latest()
+        return latest and read_lines(self.spark, f"{latest}/{_LIVE_LIST}")
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the returned DataFrame."""
-        return self._rows(*self._state())
+        """The rows as they are now, with their partition if they have one. Later changes do not affect them."""
+        return self._read(self.live_folders())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(_SNAPSHOT, self.conform(rows))
+        self._write(rows, [])
 
     def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
         """Remove the keys of ``deletes``, then insert or replace ``upserts``, whose keys are unique, as one change.
 
-        A small table is rewritten. A large one gets only a change set, so the cost follows the size of the change,
-        and is compacted when the change sets have added up.
+        Only the partitions that hold a changed key are rewritten, except that the first change lays out the seed.
         """
         parts = [(upserts, "false"), (deletes.select(*self.spec.key) if deletes is not None else None, "true")]
         flagged = [add_columns(self.conform(rows), _deleted=flag) for rows, flag in parts if rows is not None]
-        self._change(reduce(DataFrame.unionByName, flagged), self._apply if upserts is None else self._rewrite)
+        changes, live = reduce(DataFrame.unionByName, flagged), self.live_folders()
+        if live is None and not self._has_seed():
+            return self.replace(changes.where("NOT _deleted"))
+
+        partitions = f"array_join(collect_set(concat('{PARTITION}=', {self.spec.partition or 'NULL'})), ' ')"
+        changes, n_changes, touched = materialize_and_measure(changes, "count(*)", partitions)
+        touched = set(touched.split())
+        untouched = {folder for folder in live or [] if self.spec.partition and folder.split("/")[-1] not in touched}
+        stored = self._read(live and sorted(set(live) - untouched))
+        keys = broadcast_if_small(changes.select(*self.spec.key), n_changes)
+        unchanged = self.conform(stored.join(keys, list(self.spec.key), "left_anti"))
+        self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), sorted(untouched))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are new. This saves the shuffle of :meth:`merge`."""
-        added = add_columns(self.conform(rows), _deleted="false")
-        self._change(added, lambda stored, changes: stored.unionByName(changes.drop("_deleted")))
+        """Add rows whose keys are new, without rewriting any."""
+        if (live := self.live_folders()) is None and self._has_seed():
+            rows = self.conform(rows).union(self.read())
+        self._write(rows, live or [])
 
     def append_with_ids(self, rows: DataFrame, order: list[str]) -> Column:
         """Add rows under consecutive values of ``id`` above all stored ones. Returns a condition that selects them."""
         last_id = self.read().selectExpr("greatest(max(id), 0)").scalar()
         rows, count = materialize_and_measure(rows, "count(*)")
-        if count or not self._folder.newest_first(_SNAPSHOT):
+        if count or not self.is_written():
             self.append(number_rows(rows, order, "id", count).withColumn("id", F.col("id") + last_id))
         return F.col("id") > last_id
 
     def compact(self) -> None:
-        """Write one snapshot whose files cover disjoint key ranges, so that scans of a few keys skip the rest."""
-        self.replace(self.read().repartitionByRange(*self.spec.key))
+        """Write all rows into one version, after which every older version can be expired."""
+        self.replace(self.read())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types; columns that ``rows`` lacks are null."""
@@ -89,59 +103,38 @@ class Table:
         )
 
     @property
-    def _folder(self) -> VersionedFolder:
+    def _versions(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
-    def _state(self) -> tuple[str | None, list[Version]]:
-        """The path of the base files, and the change sets to apply to them."""
-        versions = self._folder.newest_first(_SNAPSHOT)
-        if versions and versions[-1].kind == _SNAPSHOT:
-            base = versions.pop().path
-        else:
-            base = self.seed if self.seed and exists(self.spark, self.seed) else None
-        merged_at = max((version.number for version in versions if version.kind == _MERGED_CHANGES), default=0)
-        return base, [version for version in versions if version.number >= merged_at]
-
-    def _rows(self, base: str | None, pending: list[Version]) -> DataFrame:
-        rows = read_parquet(self.spark, base, self.spec) if base else self.conform(self.spark.range(0).select())
-        return self._apply(rows, self._net_changes(pending)) if pending else rows
-
-    def _net_changes(self, pending: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.ddl}, _deleted boolean")
-        if len(pending) == 1:
-            return reader.parquet(pending[0].path)
-        sets = (add_columns(reader.parquet(version.path), _version=str(version.number)) for version in pending)
-        changes = reduce(DataFrame.unionByName, sets)
-        return last_per_key(changes, self.spec.key, ["_version", "NOT _deleted"]).drop("_version")
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.spec.key), "left_anti").selectExpr(*rows.columns)
-        return untouched.unionByName(changes.where("NOT _deleted").drop("_deleted"))
-
-    def _rewrite(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The same rows as :meth:`_apply`. It shuffles the stored rows too, but reads ``changes`` only once."""
-        both = rows.unionByName(changes, allowMissingColumns=True).repartition(*self.spec.key)
-        return last_per_key(both, self.spec.key, ["NOT _deleted"]).where("_deleted IS NOT TRUE")
-
-    def _change(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        base, pending = self._state()
-        if base is None:
-            self.replace(changes.where("NOT _deleted"))
-        elif (base_bytes := size_in_bytes(self.spark, base)) <= REWRITE_BYTES.of(self.spark):
-            self.replace(apply(self._rows(base, pending), changes))
-        else:
-            self._write(_CHANGES, changes)
-            self._tidy(base_bytes)
-
-    def _tidy(self, base_bytes: int) -> None:
-        _, pending = self._state()
-        if sum(size_in_bytes(self.spark, version.path) for version in pending) > COMPACT_AT_SHARE * base_bytes:
-            self.replace(self.read())
-        elif len(pending) >= MERGE_AT_COUNT:
-            self._write(_MERGED_CHANGES, self._net_changes(pending))
-
-    def _write(self, kind: str, rows: DataFrame) -> None:
-        self._folder.add(kind, rows.sortWithinPartitions(*self.spec.key).write.parquet)
+    def _has_seed(self) -> bool:
+        return self.seed is not None and exists(self.spark, self.seed)
+
+    def _read(self, folders: Sequence[str] | None) -> DataFrame:
+        if folders is None and self._has_seed():
+            return read_parquet(self.spark, self.seed, self.spec)
+        if not folders:
+            return self.conform(self.spark.range(0).select())
+        apply_runtime_defaults(self.spark)
+        schema = f"{self.spec.ddl}, version string" + f", {PARTITION} string" * bool(self.spec.partition)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("version")
+
+    def _write(self, rows: DataFrame, untouched: Sequence[str]) -> None:
+        """Add a version with ``rows``, in which the ``untouched`` folders of earlier versions stay live."""
+        apply_runtime_defaults(self.spark)
+        rows, partition = self.conform(rows), [PARTITION] * bool(self.spec.partition)
+        if partition:
+            # Each file gets a narrow range of keys, so scans of a few skip the rest, and a long series fills many.
+            rows = add_columns(rows, **{PARTITION: self.spec.partition})
+            rows = rows.repartitionByRange(shuffle_partitions(rows), PARTITION, *self.spec.key)
+
+        def write(path: str) -> None:
+            rows.sortWithinPartitions(*partition, *self.spec.key).write.parquet(path, partitionBy=partition)
+            version = path.split("/")[-1]
+            written = [f"{version}/{name}" for name in names_in(self.spark, path, f"{PARTITION}=")]
+            write_lines(self.spark, f"{path}/{_LIVE_LIST}", [*untouched, *(written if partition else [version])])
+
+        self._versions.add(write)
 
 
 @dataclass(frozen=True)
@@ -179,4 +172,4 @@ class Warehouse:
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write ``rows`` as CSV files with a header into a new version of an export. Returns its path."""
-        return self.export(name).add("csv", rows.write.options(header=True, timeZone="UTC").csv)
+        return self.export(name).add(rows.write.options(header=True, timeZone="UTC").csv)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.columns import aggregate
+from barloom.functions.columns import add_columns, aggregate
 from barloom.market.instruments import with_instrument_id
 from barloom.monitoring.errors import with_alert
 from barloom.monitoring.predictions import INSTRUMENT_MODEL, actual_closes, current_predictions, with_errors
+from barloom.operators.pruning import same_partitions
 from barloom.operators.ranking import not_superseded
 from barloom.schemas import (
     ASSET_CONFIGS,
@@ -17,13 +18,14 @@ from barloom.schemas import (
     FORECASTS,
     INSTRUMENTS,
     MODEL_ALERTS,
+    MONTHLY_ERRORS,
     PREDICTIONS,
     PRICE_DATA,
 )
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.forecasts import answer_requests
 from barloom.serving.routing import active_entries
-from barloom.session import materialize, run_together
+from barloom.session import materialize, materialize_and_measure, run_together
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.runner import Landing, start
 
@@ -37,31 +39,42 @@ def start_forecasts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     ensembles.record(warehouse)
 
     def handle(batch: DataFrame) -> None:
-        unanswered = materialize(batch.join(answers.read(), "request_id", "left_anti"))
+        first, last = batch.selectExpr("coalesce(min(request_id), 0)", "coalesce(max(request_id), 0)").first()
+        earlier = answers.read().where(f"request_id BETWEEN {first} AND {last}")
+        unanswered = materialize(batch.join(earlier, "request_id", "left_anti"))
         answers.append(answer_requests(unanswered, ensembles, warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA)))
 
-    return start(warehouse, "forecasts", landing, landing.stream(warehouse.spark, FORECAST_REQUESTS), handle)
+    return start(warehouse, "forecasts", landing, landing.stream(warehouse.spark, FORECAST_REQUESTS.ddl), handle)
 
 
 def start_error_watch(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Keep ``model_alerts`` at each model's MAPE per instrument, against the closes known when the job started.
 
     ``daily_errors`` holds the error of every current prediction. A rerun replaces its row there, so an alert can clear.
+    A batch reads only the months that it touches, and the other months' totals from ``monthly_errors``.
     """
-    errors, alerts = warehouse.table(DAILY_ERRORS), warehouse.table(MODEL_ALERTS)
+    errors, months, alerts = (warehouse.table(spec) for spec in (DAILY_ERRORS, MONTHLY_ERRORS, MODEL_ALERTS))
     entries = active_entries(warehouse.read(ASSET_CONFIGS)).selectExpr("symbol AS ticker", "threshold_mape")
     actuals, thresholds = run_together(
         warehouse.spark,
-        lambda: materialize(actual_closes(warehouse.read(PRICE_DATA))),
+        lambda: materialize(actual_closes(warehouse.read(PRICE_DATA)).orderBy("forecast_day")),
         lambda: materialize(with_instrument_id(entries, warehouse.read(INSTRUMENTS))),
     )
 
     def handle(batch: DataFrame) -> None:
-        current = not_superseded(current_predictions(batch), errors.read(), DAILY_ERRORS.key, ["id"])
-        scored = materialize(with_errors(current, actuals))
-        errors.merge(scored)
-        touched = errors.read().join(scored.select(*INSTRUMENT_MODEL).distinct(), INSTRUMENT_MODEL, "left_semi")
-        totals = aggregate(touched, INSTRUMENT_MODEL, n_scored="count(error)", mape="avg(error)")
+        days = (f"coalesce({extreme}(unix_date(forecast_day)), 0)" for extreme in ("min", "max"))
+        arrived, first, last = materialize_and_measure(current_predictions(batch), *days)
+        rivals = same_partitions(errors.read(), DAILY_ERRORS, arrived)
+        current = not_superseded(arrived, rivals, DAILY_ERRORS.key, ["id"])
+        closes = actuals.where(f"forecast_day BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})")
+        errors.merge(with_errors(current, closes))
+
+        models = arrived.select(*INSTRUMENT_MODEL).distinct()
+        touched = same_partitions(errors.read(), DAILY_ERRORS, arrived).join(models, INSTRUMENT_MODEL, "left_semi")
+        by_month = add_columns(touched, month="trunc(forecast_day, 'month')")
+        months.merge(aggregate(by_month, MONTHLY_ERRORS.key, n_scored="count(error)", total_error="sum(error)"))
+        sums = {"n_scored": "sum(n_scored)", "mape": "try_divide(sum(total_error), sum(n_scored))"}
+        totals = aggregate(months.read().join(models, INSTRUMENT_MODEL, "left_semi"), INSTRUMENT_MODEL, **sums)
         alerts.merge(with_alert(totals.join(thresholds, "instrument_id", "left")))
 
-    return start(warehouse, "error_watch", landing, landing.stream(warehouse.spark, PREDICTIONS), handle)
+    return start(warehouse, "error_watch", landing, landing.stream(warehouse.spark, PREDICTIONS.ddl), handle)

@@ -15,11 +15,12 @@ from barloom.schemas import (
     LATEST_INDICATORS,
     LATEST_PRICES,
     MODEL_ALERTS,
+    PARTITION,
     PREDICTIONS,
     SESSION_GAPS,
     TableSpec,
 )
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_landed_feed, read_table
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import forecasts, prices
 from barloom.streaming.runner import Landing
@@ -30,7 +31,8 @@ def _replay(
 ) -> Warehouse:
     """The working copy after a job has taken in all of ``source``."""
     warehouse = Warehouse.working_copy(spark, data_dir)
-    start_job(warehouse, Landing.replaying(read_table(spark, data_dir, source))).awaitTermination()
+    rows = read_landed_feed(spark, data_dir) if source is FEED_BARS else read_table(spark, data_dir, source)
+    start_job(warehouse, Landing.replaying(rows)).awaitTermination()
     return warehouse
 
 
@@ -51,7 +53,7 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each ticker's intraday bars are per trading session."""
-    return _replay(spark, data_dir, FEED_BARS, prices.start_session_gaps).read(SESSION_GAPS)
+    return _replay(spark, data_dir, FEED_BARS, prices.start_session_gaps).read(SESSION_GAPS).drop(PARTITION)
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

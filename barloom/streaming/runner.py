@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from barloom.schemas import TableSpec
 from barloom.session import new_work_folder
+from barloom.sources.tables import LACK_MESSAGE, LACKS_COLUMN, feed_schema
 from barloom.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -41,8 +42,12 @@ class Landing:
         n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
         return cls(folder, max(math.ceil(n_files / batches), 1))
 
-    def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+    def stream(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+
+    def feed(self, spark: SparkSession) -> DataFrame:
+        """The stream of vendor bars. A file without a price or volume column fails its batch until it is repaired."""
+        return self.stream(spark, feed_schema()).where(f"IF({LACKS_COLUMN}, raise_error({LACK_MESSAGE}), true)")
 
 
 def start(

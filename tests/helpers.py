@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barloom.schemas import INSTRUMENTS, MARKET_SESSIONS, PRICE_DATA
 from barloom.sources.warehouse import Table
 
 
@@ -54,6 +55,18 @@ def bars(closes, instrument_id=1, interval="1d", times=None, volumes=None):
     ]
 
 
+def january_store(warehouse, days):
+    """Instrument A with daily bars on some days of January 2024, each closing at its day; and sessions on weekdays."""
+    weekdays = [day for n in range(30) if (day := at("2024-01-02") + timedelta(days=n)).weekday() < 5]
+    contents = {
+        INSTRUMENTS: [(1, "A")],
+        PRICE_DATA: bars(days, times=[at(f"2024-01-{day:02}") for day in days]),
+        MARKET_SESSIONS: [("NYSE", day.date(), day.replace(hour=14), day.replace(hour=21)) for day in weekdays],
+    }
+    for spec, rows in contents.items():
+        warehouse.table(spec).replace(frame(warehouse.spark, spec, rows))
+
+
 def random_walk(length, seed, start=100.0):
     return start * np.exp(np.cumsum(np.random.default_rng(seed).normal(0, 0.01, length)))
 
@@ -69,10 +82,10 @@ def stopping_before_write(spec):
     """Expect the job inside to stop just before it writes the given table."""
     write = Table._write
 
-    def stop_or_write(self, kind, rows):
+    def stop_or_write(self, *arguments):
         if self.spec.name == spec.name:
             raise RuntimeError("stopped on purpose")
-        write(self, kind, rows)
+        write(self, *arguments)
 
     with patch.object(Table, "_write", stop_or_write), pytest.raises(Exception, match="stopped on purpose"):
         yield

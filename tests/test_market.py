@@ -3,8 +3,10 @@
 from collections import Counter
 from datetime import date, datetime, time
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.features.refresh import FeatureTable
@@ -12,17 +14,24 @@ from barloom.features.rolling import RollingStats
 from barloom.functions.times import local_time, parse_instant, period_before, zone_names
 from barloom.market import instruments, queries, store
 from barloom.market.calendars import weekday_sessions
+from barloom.market.coverage import check_coverage
 from barloom.market.feed import as_feed
+from barloom.market.requests import one_request
+from barloom.market.resampling import resample
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.schemas import (
     FEED_BARS,
     INSTRUMENT_CHANGES,
     INSTRUMENTS,
+    MARKET_SESSIONS,
     PRICE_DATA,
+    PRICE_REQUESTS,
     PURGE_REQUESTS,
     REJECTED_BARS,
     REJECTED_CHANGES,
     REJECTED_LINES,
+    REJECTED_REQUESTS,
+    SYNC_REPORTS,
 )
 from barloom.sources.csv_files import PriceFiles, load_price_files
 from barloom.sources.warehouse import Warehouse
@@ -34,6 +43,7 @@ from tests.helpers import (
     column,
     delivery,
     frame,
+    january_store,
     mapping,
     records,
     run_sql,
@@ -104,6 +114,70 @@ def test_sync_options_and_refusals(spark, warehouse, tmp_path):
     assert column(store.sync_prices(warehouse, str(tmp_path / "whole"), adjusted=True).store, "open") == [5]
 
 
+def test_a_feed_in_which_any_file_lacks_a_column_is_refused_before_anything_is_written(spark, warehouse, tmp_path):
+    feed = frame(spark, FEED_BARS, [delivery(1), delivery(2, "B", volume=None)]).toArrow()
+    for name, rows in {"a": feed, "b": feed.drop_columns("volume"), "c": feed}.items():
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    with pytest.raises(ValueError, match="b.parquet lacks the columns volume"):
+        store.sync_prices(warehouse, str(tmp_path))
+    with pytest.raises(ValueError, match="volume"):
+        store.sync_ranges(warehouse, one_request(spark, "acme"), str(tmp_path))
+    assert not Path(warehouse.root).exists()
+    assert store.sync_prices(warehouse, str(tmp_path / "a.parquet")).n_affected == 2
+
+
+def test_a_range_sync_takes_only_what_is_asked_and_survives_a_stop(spark, warehouse, tmp_path):
+    days = [delivery(9 * n + day, ticker, f"2025-03-0{day}") for n, ticker in enumerate("AB") for day in range(1, 8)]
+    frame(spark, FEED_BARS, days).write.parquet(path := str(tmp_path / "feed"))
+    asked = [("a", 2, 4), ("A", 4, 5), ("a", 7, 1), ("new", 1, 7), ("", 1, 7)]
+    rows = [(n, ticker, "1d", at(f"2025-03-0{a}"), at(f"2025-03-0{b}")) for n, (ticker, a, b) in enumerate(asked)]
+    with stopping_before_write(SYNC_REPORTS):
+        store.sync_ranges(warehouse, frame(spark, PRICE_REQUESTS, rows), path)
+
+    result = store.sync_ranges(warehouse, frame(spark, PRICE_REQUESTS, rows), path)
+
+    assert mapping(result.calls, "request_id", "n_affected") == {0: 3, 1: 2, 2: 0, 3: 0}
+    assert column(result.store, "n_calls") == [1, 1, 2, 1]
+    assert mapping(warehouse.read(INSTRUMENTS), "ticker", "id") == {"A": 1, "NEW": 2}
+    assert mapping(warehouse.read(REJECTED_REQUESTS), "request_id", "status") == {4: "bad_ticker"}
+    last_days = one_request(spark, "b", period="2d", now=at("2025-03-07"))
+    assert store.sync_ranges(warehouse, last_days, path).calls.first().n_affected == 3
+
+
+def test_coverage_worked_by_hand(spark, warehouse):
+    january_store(warehouse, days=[2, 3, 5, 6, 8])
+    # The 4th is a session without a bar, and the 6th a bar on a Saturday.
+    expected = {(2, 3): (2, 2, 0, True), (2, 8): (5, 5, 1, False), (5, 8): (3, 2, 0, True), (7, 7): (0, 0, 0, False)}
+    ddl = """n int, instrument_id bigint, bar_interval string, calendar_name string,
+        range_start timestamp, range_end timestamp"""
+    rows = [(n, 1, "1d", "NYSE", at(f"2024-01-0{a}"), at(f"2024-01-0{b}")) for n, (a, b) in enumerate(expected)]
+    checked = check_coverage(frame(spark, ddl, rows), *map(warehouse.read, (PRICE_DATA, MARKET_SESSIONS)), ["n"])
+    assert [tuple(row.values())[-4:] for row in records(checked, "n")] == list(expected.values())
+
+
+@pytest.mark.parametrize("adjusted, refilled", [(False, 100), (True, 50)])
+def test_a_read_through_refills_only_ranges_with_gaps_however_often_it_runs(spark, warehouse, adjusted, refilled):
+    january_store(warehouse, days=[2, 3, 5, 8])
+    feed = frame(spark, FEED_BARS, [delivery(day, "a", f"2024-01-0{day}", 100.0, adj_close=50.0) for day in (2, 4, 5)])
+    bounds = [(1, "2024-01-02", "2024-01-03"), (2, "2024-01-04", "2024-01-08")]
+    requests = frame(spark, PRICE_REQUESTS, [(n, "a", "1d", at(start), at(end)) for n, start, end in bounds])
+    with stopping_before_write(PRICE_DATA):
+        store.read_through(warehouse, requests, feed, adjusted)
+
+    for _ in range(2):
+        answers = records(store.read_through(warehouse, requests, feed, adjusted), "date_time")
+        assert [row["close"] for row in answers] == [2, 3, refilled, refilled, 8]
+        assert [row["is_adjusted"] for row in answers] == [False, False, adjusted, adjusted, False]
+
+
+def test_resampling_worked_by_hand(spark):
+    days = bars(range(1, 9), volumes=[None, 1, 2, 3, 4, 5, 2**62, 2**62])
+    first, second = records(resample(frame(spark, PRICE_DATA, days), {"1d": ["1wk"]}), "date_time")
+    assert (first["date_time"], first["close"], first["volume"], first["n_bars"]) == (at("2024-01-01"), 6, 15, 6)
+    assert (float(second["open"]), float(second["high"]), second["volume"]) == (days[6]["open"], days[7]["high"], None)
+
+
 def test_a_purge_includes_both_bounds_and_deletes_nothing_twice(spark, warehouse):
     warehouse.table(PRICE_DATA).replace(frame(spark, PRICE_DATA, bars([1, 2, 3, 4, 5])))
     purge = frame(spark, PURGE_REQUESTS, [(1, 1, "1d", at("2024-01-02"), at("2024-01-05"))])

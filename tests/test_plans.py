@@ -1,12 +1,19 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+import shutil
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.catalog import all_queries
-from barloom.session import GROUP_ROWS
-from tests.helpers import physical_plan
+from barloom.market.instruments import with_instrument_id, with_ticker
+from barloom.market.requests import one_request, scan_store, valid_requests
+from barloom.schemas import FORECAST_REQUESTS, INSTRUMENTS, PRICE_DATA
+from barloom.serving.forecasts import Lookback
+from barloom.session import BROADCAST_ROWS, GROUP_ROWS
+from tests.helpers import at, bars, frame, physical_plan, run_sql
 
 
 def plan_of(spark, data_dir, name):
@@ -52,3 +59,77 @@ def test_range_joins_are_equi_joins(spark, data_dir, name):
 def test_reruns_are_collapsed_before_the_shuffle(spark, data_dir):
     used = operators(plan_of(spark, data_dir, "latest_prediction"))
     assert used.index("WindowGroupLimit") < used.index("Exchange")
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(small_data_dir, tmp_path_factory):
+    """The sample tables plus a made-up series so long that even the longest overlaps cut it; fed and asked for."""
+    folder, minute = tmp_path_factory.mktemp("skewed"), "to_timestamp(epoch(DATE '2025-02-01') + 60 * range + 7)"
+    values = "'1m' AS bar_interval, 1 AS open, 9 AS high, 1 AS low, 1 + range % 7 AS close, nullif(range % 9, 0) volume"
+    first, download = "(FROM instruments ORDER BY id LIMIT 1)", f"-1 - range AS feed_id, {minute} AS fetched_at"
+    bar_time = f"CAST(timezone('UTC', {minute}) + INTERVAL 1 MINUTE AS VARCHAR) AS bar_time"
+    added = {
+        "price_data": f"SELECT id AS instrument_id, {minute} AS date_time, {values} FROM range(60000), {first}",
+        "feed_bars": f"SELECT ticker, {bar_time}, {download}, {values} FROM range(5000), {first}",
+        "price_requests": f"SELECT -1 AS request_id, ticker, '1m' AS bar_interval, now() AS requested_at FROM {first}",
+    }
+    for file in Path(small_data_dir).glob("*.parquet"):
+        if rows := added.get(file.stem):
+            both = run_sql(small_data_dir, f"FROM {file.stem} UNION ALL BY NAME {rows}")
+            pq.write_table(both.cast(pq.read_schema(file)), folder / file.name)
+        else:
+            shutil.copy(file, folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["impute_volume", "obv", "clean_feed_bars", "tree_features"])
+def test_carries_between_segments_do_not_repeat_the_plan(spark, skewed_dir, tune, name):
+    tune(GROUP_ROWS, 2000)
+    plan = plan_of(spark, skewed_dir, name)
+    assert "_segment" in plan
+    assert len(re.findall(r"ReadSchema: .*date_time|\) Scan ExistingRDD", plan)) == 1
+    assert len(re.findall(r"\) Exchange\nInput .*date_time", plan)) == 1
+
+
+def test_a_narrow_request_reads_only_its_partitions(spark, warehouse):
+    warehouse.table(PRICE_DATA).replace(frame(spark, PRICE_DATA, bars(range(900)) + bars(range(90), interval="1h")))
+    instruments, prices = frame(spark, INSTRUMENTS, [(1, "A")]), warehouse.read(PRICE_DATA)
+    request = one_request(spark, "a", start=at("2025-03-01"), end=at("2025-03-05"))
+    question = Lookback(days=4).ranges(frame(spark, FORECAST_REQUESTS, [(1, "a", "2025-03-05")]))
+
+    for answer in (
+        scan_store(valid_requests(request), instruments, prices),
+        Lookback().bars(with_instrument_id(question, instruments), prices),
+    ):
+        plan = physical_plan(answer)
+        assert re.search(r"PartitionFilters: .*>= 1d-2025.*<= 1d-2025", plan)
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_time", plan) and answer.count() == 5
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session that broadcasts no growing table and merges no partitions, as on very large data."""
+    session = spark.newSession()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    for name, value in (settings | {GROUP_ROWS.name: 200, BROADCAST_ROWS.name: 0}).items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def test_naming_the_bars_of_a_long_series_spreads_them_over_tasks(shuffling):
+    instruments = shuffling.range(100).selectExpr("id", "string(id) AS ticker")
+    rows = shuffling.range(30_000).selectExpr("IF(id % 3 = 0, 0, id % 100) instrument_id", "timestamp(id) date_time")
+    by_ticker = rows.selectExpr("string(instrument_id) AS ticker", "date_time")
+    for named in (with_ticker(rows, instruments), with_instrument_id(by_ticker, instruments)):
+        tasks = named.selectExpr("instrument_id", "spark_partition_id() AS task").toPandas()
+        assert len(tasks) == 30_000 and tasks.query("instrument_id == 0")["task"].value_counts().max() < 4000
+
+
+@pytest.mark.parametrize("name", ["price_sync", "price_upsert_counts", "range_covered", "feature_refresh"])
+def test_bars_are_never_shuffled_by_their_series_alone(shuffling, skewed_dir, name):
+    # Only the handful of long series may be broadcast.
+    shuffling.conf.set(GROUP_ROWS.name, "2000")
+    shuffling.conf.set(BROADCAST_ROWS.name, "2")
+    plan = plan_of(shuffling, skewed_dir, name)
+    keys = re.findall(r"Input .*date_time.*\nArguments: hashpartitioning\((.*?)\)", plan)
+    assert keys and all(re.search("_salt|date_time|bucket|bar_day|period", key) for key in keys)

@@ -1,7 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, on two sets of tables.
 
 ``sample`` is the sample data with default settings. ``odd`` is the hand-built awkward rows, with limits so low that
-the jobs use their plans for large data: they cut series, salt keys, shuffle helper tables and write change sets.
+the jobs use their plans for large data: they cut series, salt keys and shuffle helper tables.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +10,7 @@ from importlib import import_module
 import pytest
 
 from barloom.catalog import queries_of
-from barloom.session import BROADCAST_ROWS, GROUP_ROWS, REWRITE_BYTES
+from barloom.session import BROADCAST_ROWS, GROUP_ROWS
 from tests.helpers import assert_same_rows, run_sql
 
 CASES = {
@@ -19,7 +19,7 @@ CASES = {
     for name, query in queries_of(package).items()
     if (statement := getattr(import_module(f"barloom.{package}.sql"), name.upper(), None))
 }
-LOW_LIMITS = {GROUP_ROWS: 64, BROADCAST_ROWS: 0, REWRITE_BYTES: 0}
+LOW_LIMITS = {GROUP_ROWS: 64, BROADCAST_ROWS: 0}
 # Higher moments and single-precision scaling are less exact near zero than the rest.
 ABSOLUTE_TOLERANCE = {"rolling_shape": 1e-6, "sequence_features": 1e-6}
 

@@ -1,6 +1,7 @@
 """Streams must end in the same tables whatever the batches, their order, and the stops in between."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,8 @@ from barloom.market.sql import PRICE_SYNC
 from barloom.market.store import stored_bars
 from barloom.schemas import (
     FEED_BARS,
+    FORECAST_REQUESTS,
+    FORECASTS,
     LATEST_INDICATORS,
     LATEST_PRICES,
     MODEL_ALERTS,
@@ -72,6 +75,31 @@ def test_price_sync_resumes_after_a_stop_and_ignores_outdated_downloads(warehous
     assert mapping(warehouse.read(REJECTED_BARS), "feed_id", "reason") == {2: "bad_ticker"}
 
 
+def test_a_streamed_file_without_a_column_changes_nothing_until_it_is_repaired(spark, warehouse, arrive, tmp_path):
+    adjusted_sync = partial(prices.start_price_sync, adjusted=True)
+    arrive(adjusted_sync, warehouse, [delivery(1, adj_close=5.0)])
+    correction = arrow_rows(FEED_BARS, [delivery(2, adj_close=6.0, volume=None)])
+    pq.write_table(correction.drop_columns("volume"), tmp_path / "feed_bars.parquet")
+
+    with pytest.raises(Exception, match="lacks the columns volume"):
+        arrive(adjusted_sync, warehouse)
+    with pytest.raises(ValueError, match="volume"):
+        queries.stream_price_sync(spark, str(tmp_path))
+    assert mapping(stored_bars(warehouse), "close", "volume") == {5: 100}
+
+    pq.write_table(correction, tmp_path / "feed_bars.parquet")
+    arrive(adjusted_sync, warehouse)
+    assert mapping(stored_bars(warehouse), "close", "volume") == {6: None}
+
+
+def test_each_request_is_answered_once_despite_a_stop_and_a_retry(spark, odd_dir, arrive):
+    warehouse, first, second = Warehouse.working_copy(spark, odd_dir), (1, "flat", "2025-03-12"), (2, "flat", "soon")
+    with stopping_before_write(FORECASTS):
+        arrive(forecasts.start_forecasts, warehouse, [first, first], FORECAST_REQUESTS)
+    arrive(forecasts.start_forecasts, warehouse, [first, second], FORECAST_REQUESTS)
+    assert mapping(warehouse.read(FORECASTS), "request_id", "status") == {1: "ok", 2: "bad_date"}
+
+
 def test_the_board_takes_corrections_but_not_older_bars(warehouse, arrive):
     arrive(prices.start_price_board, warehouse, [delivery(1, "a", price=1.0), delivery(2, "b", price=2.0)])
     arrive(prices.start_price_board, warehouse, [delivery(3, "A", price=3.0), delivery(4, "B", "2025-03-06", 4.0)])

@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from barloom.schemas import TableSpec
-from barloom.session import REWRITE_BYTES, new_work_folder, shared_folder
-from barloom.sources import warehouse as storage
-from tests.helpers import frame, mapping
+from barloom.market.store import purge_prices
+from barloom.schemas import PRICE_DATA, PURGE_REQUESTS, TableSpec
+from barloom.session import new_work_folder, shared_folder
+from tests.helpers import at, bars, frame, mapping
 
 NOTES = TableSpec("notes", "id bigint, note string", ("id",))
 
@@ -18,29 +19,38 @@ def contents(table):
     return mapping(table.read(), "id", "note")
 
 
-def version_kinds(table):
-    return [folder.name.split("-")[1] for folder in sorted(Path(table.path).iterdir())]
+def live_files(table):
+    return [file for folder in table.live_folders() for file in (Path(table.path) / folder).glob("*.parquet")]
 
 
-def test_small_changes_to_a_large_table_do_not_rewrite_it(spark, warehouse, tune, monkeypatch):
-    tune(REWRITE_BYTES, 0)
-    monkeypatch.setattr(storage, "MERGE_AT_COUNT", 3)
+def test_merges_and_appends_change_exactly_their_keys(spark, warehouse):
     table = warehouse.table(NOTES)
-    table.replace(spark.range(5000).selectExpr("id", "sha2(string(id), 256) AS note"))
-    expected = contents(table)
-
-    for step in range(4):
-        upserts, doomed = {1: f"v{step}", 9000 + step: None, 9 + step: "back"}, 10 + step
-        table.merge(frame(spark, NOTES, upserts.items()), deletes=frame(spark, NOTES, [(doomed,)]))
-        expected |= upserts
-        del expected[doomed]
-        assert contents(table) == expected
-    assert version_kinds(table) == ["snapshot", "changes", "changes", "changes", "merged", "changes"]
-
-    table.merge(spark.range(2500, 5000).selectExpr("id", "sha2(string(id), 256) AS note"))
-    assert version_kinds(table)[-1] == "snapshot"
+    table.append(frame(spark, NOTES, [(1, "a"), (2, "b")]))
+    table.append(frame(spark, NOTES, [(3, "c")]))
+    table.merge(frame(spark, NOTES, [(1, None), (4, "d")]), deletes=frame(spark, NOTES, [(2,), (4,), (9,)]))
+    assert contents(table) == {1: None, 3: "c", 4: "d"}
+
+
+def test_a_change_rewrites_only_its_partitions_and_purged_bars_leave_the_live_files(spark, warehouse):
+    table = warehouse.table(PRICE_DATA)
+    years = [at(f"{year}-06-01") for year in (2021, 2022, 2023, 2024)]
+    odd = [*bars([7], 2, "", years), *bars([8], 2, "a/b=c", years)]
+    table.replace(frame(spark, PRICE_DATA, [*bars([1, 2, 3, 4], times=years), *bars([5], 2, times=years[2:]), *odd]))
+    before = set(table.live_folders())
+
+    purge_prices(warehouse, frame(spark, PURGE_REQUESTS, [(1, 1, "1d", years[1], years[2])]))
+
+    assert sorted(folder.split("=")[-1] for folder in before - set(table.live_folders())) == ["1d-2022", "1d-2023"]
+    stored = [row for file in live_files(table) for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row["close"]: row["bar_interval"] for row in stored} == {1: "1d", 4: "1d", 5: "1d", 7: "", 8: "a/b=c"}
     table.compact()
-    assert contents(table) == expected
+    assert len({folder.split("/")[0] for folder in table.live_folders()}) == 1 and table.read().count() == 5
+
+
+def test_one_long_series_is_written_by_many_tasks(spark, warehouse):
+    minutes = spark.range(20_000).selectExpr("1 instrument_id", "'1m' bar_interval", "timestamp(60 * id) date_time")
+    warehouse.table(PRICE_DATA).merge(minutes)
+    assert max(pq.read_metadata(file).num_rows for file in live_files(warehouse.table(PRICE_DATA))) < 5000
 
 
 def test_a_failed_write_is_invisible_and_earlier_reads_stay_as_they_were(spark, warehouse):
