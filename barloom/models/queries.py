@@ -6,12 +6,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.features.steps import stored_series
+from barloom.features.cleaning import Clean
+from barloom.features.market import with_market_context
+from barloom.features.steps import run_steps, stored_series
+from barloom.functions.columns import add_columns
 from barloom.functions.intervals import IS_DAILY
-from barloom.models import arima, linear, lstm, shared, training
+from barloom.models import arima, configured, linear, lstm, shared, training
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.plans.training_plan import TrainingPlan
 from barloom.schemas import PRICE_DATA
+from barloom.session import materialize
 from barloom.sources.configs import shipped_config
 from barloom.sources.tables import read_table
 from barloom.sources.warehouse import Warehouse
@@ -82,6 +86,16 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.train_shared(Warehouse.empty(spark), bars, "xgb_shared", shared.boosted_trees(), features).predictions
 
 
+def train_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regressors that a configuration names, fitted on the cleaned close, the weekday and the market's breadth."""
+    plan = configured.ConfiguredModels.load(shipped_config("train_configured"))
+    bars = _daily_bars(spark, data_dir)
+    closes = run_steps(stored_series(bars, ["instrument_id"]), Clean()).feature_rows(["close"])
+    table = materialize(with_market_context(closes, bars))
+    predictions = configured.train_on_table(Warehouse.empty(spark), table, ["instrument_id"], plan)
+    return add_columns(predictions, weekday="int(weekday)")
+
+
 def train_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """One recurrent network on the scaled 60-step sequences of all series, with its prediction for each sequence."""
     series = stored_series(read_table(spark, data_dir, PRICE_DATA))

@@ -50,6 +50,10 @@ class Registry:
         )
         return parsed.join(self._selectors(), ["model_name", "_selector"], "left").drop("_parts", "_selector")
 
+    def aliased(self, alias: str) -> DataFrame:
+        """The ``model_name`` and ``model_version`` of every version that an alias points at."""
+        return self._selectors().where(f"_selector = {literal('@' + alias)}").select(*MODEL_KEY)
+
     def _selectors(self) -> DataFrame:
         """The version that each ``#number`` and ``@alias`` of a name selects."""
         own = "array_append(transform(aliases, alias -> concat('@', alias)), concat('#', model_version))"

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate, listed, literals
 from barloom.models.forest import unpack_nodes
-from barloom.operators.series import SeriesFrame
+from barloom.operators.skew import GroupSizes
 
 LINEAR, FOREST, RELATIVE_FOREST = "linear", "forest", "relative_forest"
 IS_FOREST = f"estimator IN ({literals([FOREST, RELATIVE_FOREST])})"
 
-BLOCK_ROWS = 1024
+# About how many rows of one model are scored together.
+BATCH_ROWS = 8192
 
 
 def linear_terms(input_names: str) -> str:
@@ -51,53 +52,56 @@ def input_vector(features: Sequence[str]) -> str:
     return f"CAST(array({listed(f'double({name})' for name in features)}) AS array<double>)"
 
 
-def in_blocks(series: SeriesFrame) -> SeriesFrame:
-    """Add ``block``, which numbers the runs of a series' rows that are scored together."""
-    return series.numbered().add(block=f"_position DIV {BLOCK_ROWS}")
+def predict_linear(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """:func:`predict` for a caller who knows that no model is a forest."""
+    return _apply_linear(rows, models, GroupSizes.measure(rows, on), row_id)
 
 
-def predict_linear(rows: DataFrame, models: DataFrame, on: Sequence[str]) -> DataFrame:
-    """:func:`predict` for a caller who knows that no model is a forest. It needs neither blocks nor Python."""
-    paired = rows.join(models.selectExpr(*on, f"{linear_terms('input_names')} AS _linear"), list(on), "left")
-    return add_columns(paired, prediction=linear_value("_linear", "inputs")).drop("inputs", "_linear")
+def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """Replace ``inputs`` by the ``prediction`` of the model that ``on`` names. ``rows`` is read more than once.
 
+    Linear models are SQL, and only the rows of forests enter Python. Those are gathered per model, whatever series
+    they belong to, so a forest is shipped and parsed once per batch. A model with more rows than a batch has them
+    dealt over many tasks by a hash of ``row_id``.
+    """
+    groups = GroupSizes.measure(rows, on, BATCH_ROWS)
+    return _apply_linear(rows, models, groups, row_id).unionByName(_apply_forests(rows, models, groups, row_id))
 
-def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], block: Sequence[str]) -> DataFrame:
-    """Replace ``inputs`` by the ``prediction`` of the model that ``on`` names.
 
-    Forests can be large, so a model is not joined to every row but to every block: the rows that agree in the
-    columns ``block``, of which there must be few. A model that many assets share is simply met by many blocks.
-    """
-    block_key = list(dict.fromkeys([*block, *on]))
-    others = [name for name in rows.columns if name not in block_key]
-    blocks = aggregate(rows, block_key, _rows=f"collect_list(struct({listed(others)}))")
-    forest = ("nodes", "packed_nodes", "input_names")
-    paired = blocks.join(models.select(*on, "estimator", "intercept", "weights", *forest), list(on), "left")
-    walk = F.arrow_udf(_walk_forests, "array<double>")
-    walked = paired.withColumn("_leaves", walk(*forest, F.expr(f"IF({IS_FOREST}, _rows.inputs, NULL)")))
+def _apply_linear(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
+    """Score the rows whose model is absent or no forest."""
+    terms = models.selectExpr(*groups.keys, f"{IS_FOREST} AS _is_forest", f"{linear_terms('input_names')} AS _linear")
+    paired = groups.join(rows, terms, row_id, "left").where("_is_forest IS NOT TRUE")
+    return add_columns(paired, prediction=linear_value("_linear", "inputs")).drop("inputs", "_is_forest", "_linear")
+
+
+def _apply_forests(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
+    on, batch_key, forest = groups.keys, [*groups.keys, "_salt"], ("nodes", "packed_nodes", "input_names")
+    others = [name for name in rows.columns if name not in on]
+    forests = groups.replicate(models.where(IS_FOREST).select(*on, "estimator", *forest)).drop("_salts")
+    wanted = groups.salt(rows, row_id).join(forests.select(*batch_key), batch_key, "left_semi")
+    spread = groups.repartition(wanted, *batch_key, cost=8)
+    batches = aggregate(spread, batch_key, _rows=f"collect_list(struct({listed(others)}))").join(forests, batch_key)
+    walked = batches.withColumn("_leaves", F.arrow_udf(_walk_forests, "array<double>")(*forest, "_rows.inputs"))
     unpacked = walked.selectExpr(
-        *block_key,
+        *on,
         "estimator",
-        f"{linear_terms('input_names')} AS _linear",
         *(f"int(array_position(input_names, '{name}')) - 1 AS _{name}" for name in ("close", "price_unit")),
         "arrays_zip(_rows, _leaves) AS _pairs",
     ).selectExpr("*", "inline(_pairs) AS (_row, _leaf)")
+    moved = "get(_row.inputs, _close) + get(_row.inputs, _price_unit) * _leaf"
     return unpacked.selectExpr(
-        *block_key,
+        *on,
         *(f"_row.{name}" for name in others if name != "inputs"),
-        f"""CASE estimator WHEN '{LINEAR}' THEN {linear_value("_linear", "_row.inputs")} WHEN '{FOREST}' THEN _leaf
-            WHEN '{RELATIVE_FOREST}' THEN get(_row.inputs, _close) + get(_row.inputs, _price_unit) * _leaf
-            END AS prediction""",
+        f"IF(estimator = '{FOREST}', _leaf, {moved}) AS prediction",
     )
 
 
-def _walk_forests(forests: pa.Array, packs: pa.Array, input_names: pa.Array, blocks: pa.Array) -> pa.Array:
-    """Per block, the mean leaf value of each of its rows; an empty list for a null block."""
+def _walk_forests(forests: pa.Array, packs: pa.Array, input_names: pa.Array, batches: pa.Array) -> pa.Array:
+    """Per batch, the mean leaf value of each of its rows."""
     results = [
-        _walk_forest(unpack_nodes(packed.as_py()) if packed.is_valid else nodes.values, names.values, block.values)
-        if block.is_valid
-        else []
-        for nodes, packed, names, block in zip(forests, packs, input_names, blocks)
+        _walk_forest(unpack_nodes(packed.as_py()) if packed.is_valid else nodes.values, names.values, batch.values)
+        for nodes, packed, names, batch in zip(forests, packs, input_names, batches)
     ]
     return pa.array(results, pa.list_(pa.float64()), from_pandas=True)
 

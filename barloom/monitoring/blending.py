@@ -34,7 +34,7 @@ def stack_models(warehouse: Warehouse, current: DataFrame, prices: DataFrame, ta
     saved = register(warehouse, add_columns(as_linear_models(fits, tags), feature_set="'meta'"))
     models = add_columns(saved, input_names=f"array({literals(tags)})")
     rows = add_columns(days, inputs=input_vector(tags))
-    scored = predict_linear(rows, models, ["model_name"])
+    scored = predict_linear(rows, models, ["model_name"], ["forecast_day"])
     return scored.select(*INSTRUMENT_DAY, "actual", "prediction")
 
 

@@ -10,6 +10,7 @@ import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import takewhile
 from pathlib import Path
 from typing import Any
 
@@ -94,6 +95,10 @@ class FeaturePlan:
         """How many earlier rows the steps together look at."""
         return sum(step.back for step in self.steps)
 
+    def before_fits(self) -> FeaturePlan:
+        """The steps ahead of the first fitted one. They are the same for all models trained from one configuration."""
+        return FeaturePlan(tuple(takewhile(lambda step: not isinstance(step, FittedStep), self.steps)))
+
     def then(self, *steps: Step) -> FeaturePlan:
         return FeaturePlan((*self.steps, *steps))
 

@@ -19,13 +19,13 @@ from barloom.sources.csv_files import PriceFiles
 from barloom.sources.warehouse import Warehouse
 
 
-def _daily_history(prices: DataFrame) -> SeriesFrame:
+def daily_history(prices: DataFrame) -> SeriesFrame:
     return stored_series(prices.where(IS_DAILY), ["instrument_id"])
 
 
 def score_every_bar(ensembles: Ensembles, instruments: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per daily bar and resolved base model, with a null prediction where the model has no inputs."""
-    history, owners = _daily_history(prices), materialize(ensembles.assets_of(instruments))
+    history, owners = daily_history(prices), materialize(ensembles.assets_of(instruments))
     slots = owners.selectExpr("instrument_id", "inline(members)")
     members = slots.where(f"slot != {META_SLOT} AND model_version IS NOT NULL")
     wanted = history.result().join(members, "instrument_id").select("instrument_id", "date_time", "slot", "tag")
@@ -34,7 +34,7 @@ def score_every_bar(ensembles: Ensembles, instruments: DataFrame, prices: DataFr
 
 def backtest(ensembles: Ensembles, instruments: DataFrame, prices: DataFrame) -> DataFrame:
     """Per instrument: the ensemble's errors on the next daily close, beside those of expecting no change."""
-    history, owners = _daily_history(prices), materialize(ensembles.assets_of(instruments).where("is_resolved"))
+    history, owners = daily_history(prices), materialize(ensembles.assets_of(instruments).where("is_resolved"))
     labelled = run_steps(history, NextClose("actual")).feature_rows(["close", "actual"]).where("actual IS NOT NULL")
     is_scored = "prediction IS NOT NULL"
     return aggregate(

@@ -17,7 +17,7 @@ from barloom.schemas import (
     PRICE_DATA,
     PRICE_FILES,
 )
-from barloom.serving import forecasts, history, routing
+from barloom.serving import forecasts, history, promotion, routing
 from barloom.serving.ensembles import Ensembles, score_of
 from barloom.serving.release import own_model_ensembles
 from barloom.session import materialize, run_together
@@ -106,6 +106,11 @@ def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.score_files(warehouse, ensembles, files).drop("symbol")
 
 
+def promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each staged model version with the one in production, and promote it where it is better."""
+    return promotion.promote(Warehouse.working_copy(spark, data_dir))
+
+
 def retrain_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and promote every instrument's models, then answer the requests with them as reloaded by alias."""
     warehouse, plan = Warehouse.empty(spark), TrainingPlan.load(shipped_config("train_multi"))

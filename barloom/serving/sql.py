@@ -82,7 +82,7 @@ def _applied(rows: str) -> str:
     LEFT JOIN (SELECT row_id, avg(leaf_value) AS mean_leaf FROM walk GROUP BY 1) USING (row_id)"""
 
 
-def _scores(bars: str, keys: str, wanted: str = "true") -> str:
+def _scores(bars: str, keys: str, wanted: str = "true", members: str = MEMBERS) -> str:
     """Every resolved base model's ``prediction`` for the wanted bars. ``keys`` include ``symbol``."""
     raw = each("'#': CAST(coalesce(b.#, 0) AS DOUBLE)", TREE_COLUMNS[:5])
     return _applied(f"""
@@ -92,7 +92,7 @@ def _scores(bars: str, keys: str, wanted: str = "true") -> str:
             WHEN feature_set != 'rf' THEN MAP {{}}
             WHEN f.close IS NOT NULL THEN MAP {{{each("'#': f.#", TREE_COLUMNS)}}} END AS inputs
         FROM bars b LEFT JOIN ({tree_features_of("FROM bars", keys)}) f USING ({keys}, date_time)
-        JOIN ({MEMBERS}) USING (symbol)
+        JOIN ({members}) USING (symbol)
         JOIN (SELECT model_name, model_version, feature_set FROM model_versions) USING (model_name, model_version)
         WHERE slot >= 0 AND {wanted}""")
 
@@ -212,3 +212,32 @@ WHERE COLUMNS(*) IS NOT NULL"""
 SCORE_CSV_FILES = f"""
 SELECT file_id, date_time, prediction
 FROM ({combined(_scores(_FILE_BARS, "file_id, symbol"), "file_id, symbol, date_time")})"""
+
+# Promotion
+
+PROMOTE_MODELS = f"""
+WITH rivals AS MATERIALIZED (
+    SELECT model_name, max(model_version) FILTER (list_contains(aliases, 'Production')) AS production_version,
+        max(model_version) FILTER (list_contains(aliases, 'Staging')) AS staging_version
+    FROM model_versions GROUP BY 1 HAVING production_version != staging_version),
+trials AS MATERIALIZED (
+    SELECT symbol, unnest([0, 1]) AS slot, model_name AS tag, model_name,
+        unnest([production_version, staging_version]) AS model_version
+    FROM (SELECT DISTINCT symbol, model_name FROM ({MEMBERS}) WHERE slot >= 0) JOIN rivals USING (model_name)),
+history AS MATERIALIZED (
+    SELECT ticker AS symbol, date_time, open, high, low, close, volume,
+        CAST(lag(close) OVER newest_first AS DOUBLE) AS actual, row_number() OVER newest_first - 1 AS n_later
+    FROM ({STORE}) WHERE bar_interval = '1d' AND ticker IN (SELECT symbol FROM trials)
+    WINDOW newest_first AS (PARTITION BY ticker ORDER BY date_time DESC)),
+errors AS (
+    SELECT tag AS model_name, symbol, date_time,
+        max(error) FILTER (slot = 0) AS production, max(error) FILTER (slot = 1) AS staging
+    FROM (
+        SELECT *, abs(actual - prediction) / greatest(abs(actual), pow(2, -52)) AS error
+        FROM ({_scores("FROM history", "symbol", "n_later BETWEEN 1 AND 60", "FROM trials")})
+        JOIN history USING (symbol, date_time))
+    GROUP BY 1, 2, 3 HAVING count(error) = 2)
+SELECT model_name, production_version, staging_version, count(symbol) AS n_scored,
+    avg(production) AS mape_production, avg(staging) AS mape_staging,
+    coalesce(avg(staging) < 0.999999 * avg(production), false) AS promoted
+FROM rivals LEFT JOIN errors USING (model_name) GROUP BY 1, 2, 3"""

@@ -32,3 +32,7 @@ def least_squares(examples):
 
 def rmse(actual, predicted):
     return np.sqrt(np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2))
+
+
+def mape(actual, predicted):
+    return np.mean(np.abs(np.asarray(actual) - np.asarray(predicted)) / np.maximum(np.abs(actual), 2.0**-52))

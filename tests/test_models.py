@@ -8,11 +8,12 @@ import pytest
 from barloom.features.cleaning import Clean
 from barloom.features.rolling import Lags
 from barloom.features.scaling import PrincipalComponents, Scale
-from barloom.features.sql import STORED
+from barloom.features.sql import CLEAN_BARS, STORED, tree_features_of
 from barloom.features.steps import stored_series
 from barloom.functions.columns import add_columns
 from barloom.models import queries, shared
 from barloom.models.arima import fit_arima
+from barloom.models.configured import ConfiguredModels, score_table, train_on_table
 from barloom.models.forest import ForestParams, fit_forests, unpack_nodes
 from barloom.models.lstm import Network, score_lstm, train_lstm
 from barloom.models.registry import Registry, register
@@ -20,15 +21,24 @@ from barloom.models.scoring import predict
 from barloom.models.training import evaluate, load_bars, train
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.plans.training_plan import DataRange, LinearParams, ModelPlan, TrainingPlan
-from barloom.schemas import ASSET_CONFIGS, BAR_VALUES, ENSEMBLE_RUNS, INSTRUMENTS, PRICE_DATA, SERIES_KEY, SHARED_RUNS
+from barloom.schemas import (
+    ASSET_CONFIGS,
+    BAR_VALUES,
+    ENSEMBLE_RUNS,
+    INSTRUMENTS,
+    MODEL_VERSIONS,
+    PRICE_DATA,
+    SERIES_KEY,
+    SHARED_RUNS,
+)
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.history import score_every_bar
 from barloom.session import GROUP_ROWS
 from barloom.sources.configs import shipped_config
 from barloom.sources.tables import read_table
 from barloom.sources.warehouse import Warehouse
-from tests.brute_force import FEATURES, LOADED, labelled, least_squares, rmse
-from tests.helpers import bars, column, frame, mapping, random_walk, records, table
+from tests.brute_force import FEATURES, LOADED, labelled, least_squares, mape, rmse
+from tests.helpers import bars, column, frame, mapping, random_walk, records, run_sql, table
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
@@ -55,6 +65,7 @@ def test_walk_forward_matches_refitting_each_fold(spark, odd_dir, tune):
         assert result["rmse_train"] == pytest.approx(rmse(past["target"], model(past)), rel=1e-6, abs=1e-7)
         if is_unique:
             assert result["rmse_test"] == pytest.approx(rmse(block["target"], model(block)), rel=1e-6)
+            assert result["mape_test"] == pytest.approx(mape(block["target"], model(block)), rel=1e-6)
 
 
 def forest_predictions(spark, inputs, targets, params, new_inputs=None):
@@ -64,12 +75,12 @@ def forest_predictions(spark, inputs, targets, params, new_inputs=None):
 
     forests = add_columns(fit_forests(rows(inputs), ["model_name"], ["x", "y"], params), estimator="'forest'")
     models = add_columns(register(Warehouse.empty(spark), forests), input_names="array('x', 'y')")
-    scored = predict(rows(inputs if new_inputs is None else new_inputs), models, ["model_name"], [])
+    scored = predict(rows(inputs if new_inputs is None else new_inputs), models, ["model_name"], ["date_time"])
     return np.array(column(scored, "prediction")), unpack_nodes(records(models)[0]["packed_nodes"]).to_pylist()
 
 
 @pytest.mark.parametrize("group_rows", [10_000, 200])
-def test_a_forest_learns_a_pattern_whether_whole_or_in_shards(spark, tune, group_rows):
+def test_a_forest_learns_a_pattern_whether_grown_by_one_task_or_many(spark, tune, group_rows):
     tune(GROUP_ROWS, group_rows)
     seen, unseen = np.random.default_rng(0).uniform(-1, 1, (2, 1000, 2))
 
@@ -82,6 +93,37 @@ def test_a_forest_learns_a_pattern_whether_whole_or_in_shards(spark, tune, group
     assert np.median(np.abs(predicted - pattern(unseen))) < 0.02
 
 
+def test_a_large_forest_grows_to_pure_leaves_from_all_its_rows(spark):
+    inputs = np.c_[np.arange(5000), np.zeros(5000)]
+    _, nodes = forest_predictions(spark, inputs, np.arange(5000.0), ForestParams(2, min_samples_leaf=1))
+    leaves = [node["leaf_value"] for node in nodes if node["leaf_value"] is not None]
+    assert len(leaves) == pytest.approx(2 * 5000 * (1 - 1 / np.e), rel=0.03) and all(map(float.is_integer, leaves))
+
+
+@pytest.mark.parametrize("job", [queries.train_single, queries.train_lstm])
+def test_predictions_depend_on_no_setting_of_the_cluster(spark, small_data_dir, job):
+    other = spark.newSession()
+    other.conf.set(GROUP_ROWS.name, "64")
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    usual, changed = (records(job(session, small_data_dir), "date_time", "target") for session in (spark, other))
+    assert len(usual) > 500 and [row["prediction"] for row in changed] == [row["prediction"] for row in usual]
+
+
+def test_a_shared_forest_is_scored_by_many_tasks_and_linear_rows_stay_out_of_python(spark, tune):
+    tune(GROUP_ROWS, 500)
+    stump = [(0, 0, "x", 0.5, 1, 2, None), (0, 1, None, None, None, None, -1.0), (0, 2, None, None, None, None, 1.0)]
+    versions = [("f", 1, [], "forest", "raw", 0.0, [], stump), ("l", 1, [], "linear", "raw", 5.0, [("x", 2.0)], [])]
+    models = add_columns(frame(spark, MODEL_VERSIONS, versions), input_names="array('x')")
+    rows = spark.range(30_000).selectExpr("id", "substr('fl?', id % 3 + 1, 1) model_name", "array(id % 2D) inputs")
+
+    scored = predict(rows, models, ["model_name"], ["id"]).selectExpr("*", "spark_partition_id() task").toPandas()
+
+    values = scored.fillna(0).groupby("model_name")["prediction"].agg(set).to_dict()
+    assert len(scored) == 30_000 and values == {"f": {-1, 1}, "l": {5, 7}, "?": {0}}
+    tasks = scored.groupby("model_name")["task"].agg(set)
+    assert len(tasks["f"]) > 4 and not tasks["f"] & tasks["l"]
+
+
 def test_trees_respect_their_depth_and_cannot_split_equal_inputs(spark):
     inputs = np.c_[np.arange(200) // 100, np.zeros(200)]
     _, nodes = forest_predictions(spark, inputs, np.arange(200.0), ForestParams(3, max_depth=5))
@@ -122,15 +164,29 @@ def test_multi_trainer_matches_numpy_and_records_its_work(spark, data_dir, wareh
         assert list(result["target"]) == list(rows["target"][-60:])
         np.testing.assert_allclose(result["final_prediction"], result[["lr", "rf"]].mean(axis=1))
         np.testing.assert_allclose(result["rmse_combined"], rmse(result["target"], result["final_prediction"]))
+        np.testing.assert_allclose(result["mape_combined"], mape(result["target"], result["final_prediction"]))
         if is_unique:
             np.testing.assert_allclose(result["lr"], model(rows[-60:]), rtol=1e-7)
             assert linear["rmse_val"] == pytest.approx(rmse(rows["target"][-140:-60], model(rows[-140:-60])))
 
     assert not recorded
     assert warehouse.read(ENSEMBLE_RUNS).where("strategy = 'mean'").count() == len(holdout)
-    exported = spark.read.csv(warehouse.export("holdout_predictions").latest("csv"), header=True)
+    exported = spark.read.csv(warehouse.export("holdout_predictions").latest(), header=True)
     assert (exported.count(), exported.columns[2:]) == (60 * len(holdout), ["target", "lr", "rf", "final_prediction"])
-    assert len(spark.read.csv(warehouse.export("sample_rf").latest("csv"), header=True).columns) == 2 + 27 + 1
+    assert len(spark.read.csv(warehouse.export("sample_rf").latest(), header=True).columns) == 2 + 27 + 1
+
+
+def test_the_training_jobs_report_the_errors_that_numpy_finds(spark, small_data_dir):
+    linear = queries.train_multi(spark, small_data_dir).where("model_name = 'lr'")
+    errors = {row["instrument_id"]: row for row in records(linear)}
+    holdout = table(queries.train_evaluate(spark, small_data_dir)).to_pandas().groupby("instrument_id")
+    assert set(errors) == set(holdout.groups) != set()
+    for instrument_id, result in holdout:
+        rows = labelled(small_data_dir, LOADED).query(f"instrument_id == {instrument_id}")
+        model, is_unique = least_squares(rows[:-140])
+        for name, part in [("mape_train", rows[:-140]), ("mape_val", rows[-140:-60])][: 1 + is_unique]:
+            assert errors[instrument_id][name] == pytest.approx(mape(part["target"], model(part)), rel=1e-6, abs=1e-9)
+        np.testing.assert_allclose(result["mape_combined"], mape(result["target"], result[["lr", "rf"]].mean(axis=1)))
 
 
 def test_models_depend_neither_on_held_out_bars_nor_on_row_order(spark, warehouse):
@@ -176,6 +232,19 @@ def test_a_model_with_fitted_steps_is_served_as_it_was_trained_on_cut_series(spa
     assert column(served, "prediction")[:-1] == [None, *column(run.predictions, "prediction")]
 
 
+def test_versions_that_differ_in_their_fits_are_each_served_with_their_own(spark, warehouse):
+    model = ModelPlan("m", "linear", LinearParams(), FeaturePlan((Clean(window=5), Scale())))
+    prices = frame(spark, PRICE_DATA, bars(np.arange(60) + random_walk(60, seed=3)))
+    runs = [train(warehouse, prices, TrainingPlan("single", (model,), holdout_rows=rows)) for rows in (5, 30)]
+
+    configs = frame(spark, ASSET_CONFIGS, [(1, "A", [("old", "models:/m_1@1"), ("new", "models:/m_1@2")])])
+    ensembles = Ensembles.load(configs, Registry.open(warehouse))
+    served = records(score_every_bar(ensembles, frame(spark, INSTRUMENTS, [(1, "A")]), prices), "date_time", "slot")
+
+    for slot, run in enumerate(runs):
+        assert [row["prediction"] for row in served[slot:-2:2]] == column(run.predictions, "prediction")
+
+
 def test_training_ranges_take_bounds_and_tickers(spark, odd_dir):
     warehouse = Warehouse.working_copy(spark, odd_dir)
     data = DataRange(start="2025-03-10T05:00:00", end="2025-03-12T00:00:00-05:00", tickers=["stack"])
@@ -226,6 +295,56 @@ def test_a_shared_model_beats_no_change_and_is_served_as_it_was_trained(spark, w
     assert column(served, "prediction")[59:-1] == pytest.approx(trained, rel=1e-12)
 
 
+@pytest.mark.parametrize("job", [queries.train_shared_forest, queries.train_boosted_trees])
+def test_shared_models_halve_the_error_of_a_constant_in_both_splits(spark, small_data_dir, job):
+    daily = tree_features_of(f"FROM ({STORED}) WHERE bar_interval = '1d'", "instrument_id")
+    result = table(job(spark, small_data_dir)).to_pandas().sort_values(["instrument_id", "date_time"])
+    np.testing.assert_allclose(result["target"], labelled(small_data_dir, daily)["target"])
+    constant = result.query("split_name == 'train'")["target"].median()
+    for _, rows in result.groupby("split_name"):
+        assert (rows["target"] - rows["prediction"]).abs().median() <= (rows["target"] - constant).abs().median() / 2
+
+
+def test_the_configured_models_are_a_least_squares_fit_and_a_tree_of_means(spark, small_data_dir):
+    day = "CAST(timezone('UTC', date_time) AS DATE)"
+    inputs = f"""
+        SELECT *, isodow(day) AS weekday FROM (SELECT *, {day} AS day FROM ({CLEAN_BARS}) WHERE bar_interval = '1d')
+        JOIN (SELECT {day} AS day, avg(CAST(close > open AS INT)) AS breadth
+            FROM price_data WHERE bar_interval = '1d' GROUP BY 1) USING (day)"""
+    expected, names = labelled(small_data_dir, inputs), ["close", "weekday", "breadth"]
+    result = table(queries.train_configured(spark, small_data_dir)).to_pandas()
+    (_, linear), (_, tree) = result.sort_values(["instrument_id", "date_time"]).groupby("model_name")
+
+    np.testing.assert_allclose(linear[[*names, "target"]], expected[[*names, "target"]])
+    design, is_train = np.c_[np.ones(len(expected)), expected[names]], (expected["later"] > 60).to_numpy()
+    best = design @ np.linalg.lstsq(design[is_train], expected["target"][is_train])[0]
+    np.testing.assert_allclose(linear["prediction"], best, atol=1e-7 * expected["target"].abs().mean())
+    leaves = tree[is_train].groupby("prediction")["target"].mean()
+    np.testing.assert_allclose(leaves, leaves.index)
+    assert 2 < len(leaves) <= 32 and list(tree["split_name"] == "train") == list(is_train)
+
+
+def test_any_regressor_is_trained_on_any_columns_and_can_be_reloaded(spark, warehouse, tmp_path):
+    def plan(model):
+        (tmp_path / "own.yaml").write_text(f"{{holdout_rows: 5, models: {{own: {model}}}}}")
+        return ConfiguredModels.load(tmp_path / "own.yaml")
+
+    hint = "IF(id = 3, NULL, (id + 1) % 7) AS hint"
+    rows = spark.range(40).selectExpr("'x' AS name", "timestamp(id) AS date_time", "id % 7 AS close", hint)
+    with pytest.raises(ValueError, match="Unknown estimator"):
+        plan("{estimator: Oracle}")
+    with pytest.raises(ValueError, match="Bad parameters"):
+        plan("{estimator: GBTRegressor, params: {depth: 2}}")
+    chosen = plan("{estimator: GeneralizedLinearRegression}")
+    with pytest.raises(ValueError, match="close"):
+        train_on_table(warehouse, rows.drop("close"), ["name"], chosen)
+
+    expected = pytest.approx([None if place == 3 else (place + 1) % 7 for place in range(39)], abs=1e-9)
+    assert column(train_on_table(warehouse, rows, ["name"], chosen), "prediction") == expected
+    assert column(score_table(warehouse.read(MODEL_VERSIONS), rows), "prediction")[:-1] == expected
+    assert mapping(warehouse.read(SHARED_RUNS), "split_name", "n_rows") == {"train": 34, "holdout": 5}
+
+
 def test_a_shared_model_needs_training_rows(spark, warehouse):
     run = shared.train_shared(warehouse, zigzags(spark, 1, 100), "all", shared.random_forest(), FeaturePlan.load("rf"))
     assert (run.version, run.predictions.count()) == (None, 0)
@@ -248,6 +367,14 @@ def test_arima_recovers_a_known_process(spark, tune):
     assert fit["forecast"] == pytest.approx(closes[-1] * np.exp(next_return), rel=2e-4)
 
 
+def test_the_arima_job_fits_every_long_series_and_forecasts_near_its_close(spark, small_data_dir):
+    newest = f"SELECT instrument_id, bar_interval, arg_max(close, date_time) AS last FROM ({CLEAN_BARS}) GROUP BY ALL"
+    long_series = run_sql(small_data_dir, f"{newest} HAVING count(*) > 200 AND min(close) > 0").to_pandas()
+    fits = table(queries.train_arima(spark, small_data_dir)).to_pandas().merge(long_series, validate="1:1")
+    assert len(fits) == len(long_series) > 0
+    np.testing.assert_allclose(fits["forecast"], fits["last"], rtol=0.1)
+
+
 def test_the_networks_gradient_matches_finite_differences():
     network, random = Network(n_inputs=3, seq_len=5, n_hidden=2), np.random.default_rng(0)
     weights = random.normal(size=len(network.initial_weights()))

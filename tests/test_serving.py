@@ -4,15 +4,28 @@ import numpy as np
 import pytest
 
 from barloom.models.registry import Registry, register, set_alias
-from barloom.schemas import FORECAST_REQUESTS, MODEL_VERSIONS, MODELS_SERVED, PREDICTIONS, REJECTED_ENTRIES
+from barloom.schemas import (
+    ASSET_CONFIGS,
+    FEED_BARS,
+    FORECAST_REQUESTS,
+    INSTRUMENTS,
+    MODEL_ALIASES,
+    MODEL_VERSIONS,
+    MODELS_SERVED,
+    PREDICTIONS,
+    PRICE_DATA,
+    REJECTED_ENTRIES,
+)
 from barloom.serving import forecasts, queries
 from barloom.serving.ensembles import Ensembles
+from barloom.serving.history import backtest
+from barloom.serving.promotion import promote
 from barloom.serving.routing import entry_statuses
 from barloom.session import materialize
 from barloom.sources.configs import read_serving_config, shipped_config
 from barloom.sources.warehouse import Warehouse
 from tests.brute_force import LOADED, labelled, least_squares
-from tests.helpers import frame, mapping, records, run_sql, table
+from tests.helpers import delivery, frame, january_store, mapping, records, run_sql, stopping_before_write, table
 
 
 def test_aliases_move_only_to_stored_versions_and_old_versions_stay(spark, odd_dir):
@@ -73,3 +86,49 @@ def test_retrained_models_answer_requests_as_numpy_would(spark, small_data_dir):
         model, is_unique = least_squares(examples.get_group(instrument_id))
         assert list(rows["last_bar_time"]) == list(rows["date_time"])
         assert not is_unique or list(rows["lr"]) == pytest.approx(model(rows), rel=1e-7)
+
+
+def serve_shifted_closes(warehouse, shifts):
+    """Serve A by the first name. Each name's production and staged versions predict the close plus a constant."""
+    versions = [
+        (name, number, [alias], "linear", "raw", shift, [("close", 1.0)], [])
+        for name, both in shifts.items()
+        for number, alias, shift in zip((1, 2), ("Production", "Staging"), both)
+    ]
+    entry = 1, "a", [(name, f"models:/{name}") for name in shifts if name != "unused"], "single"
+    warehouse.table(MODEL_VERSIONS).replace(frame(warehouse.spark, MODEL_VERSIONS, versions))
+    warehouse.table(ASSET_CONFIGS).replace(frame(warehouse.spark, ASSET_CONFIGS, [entry]))
+
+
+def test_a_backtest_worked_by_hand(warehouse):
+    january_store(warehouse, days=[2, 4, 8])
+    serve_shifted_closes(warehouse, {"up": [2.0]})
+    (row,) = records(backtest(Ensembles.of(warehouse), warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA)))
+    assert list(row.values()) == pytest.approx([1, 2, 0.125, 2**0.5, 0.5, 10**0.5])
+
+
+def test_a_backfill_completes_the_lookback_however_often_it_runs(spark, warehouse):
+    january_store(warehouse, days=[2, 3])
+    serve_shifted_closes(warehouse, {"up": [2.0]})
+    requests = frame(spark, FORECAST_REQUESTS, [(1, "a", "2024-01-04")])
+    feed = frame(spark, FEED_BARS, [delivery(day, "A", f"2024-01-0{day}", adj_close=7.0) for day in (4, 5)])
+    with stopping_before_write(PRICE_DATA):
+        forecasts.backfill_lookbacks(warehouse, requests, feed, adjusted=True)
+    for _ in range(2):
+        forecasts.backfill_lookbacks(warehouse, requests, feed, adjusted=True)
+    assert mapping(forecasts.serve(warehouse, requests, Ensembles.of(warehouse)), "n_bars", "prediction") == {3: 9}
+    assert warehouse.read(PRICE_DATA).count() == 3
+
+
+def test_only_better_versions_are_promoted_and_a_rerun_changes_nothing(warehouse):
+    january_store(warehouse, days=[2, 3, 4])
+    serve_shifted_closes(warehouse, {"better": [0.0, 1.0], "equal": [0.0, 2.0], "unused": [0.0, 1.0]})
+    with stopping_before_write(MODEL_ALIASES):
+        promote(warehouse)
+
+    better, equal, unused = (tuple(row.values())[3:] for row in records(promote(warehouse), "model_name"))
+
+    assert (better, equal[-1], unused) == ((2, pytest.approx(7 / 24), 0, True), False, (0, None, None, False))
+    assert not any(row.promoted for row in promote(warehouse).collect())
+    production = Registry.open(warehouse).aliased("Production")
+    assert mapping(production, "model_name", "model_version") == {"better": 2, "equal": 1, "unused": 1}
