@@ -5,15 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.catalog import all_queries
 from barloom.features.refresh import FeatureTable
-from barloom.functions.intervals import IS_DAILY
+from barloom.functions.intervals import DAILY, IS_DAILY
 from barloom.market import instruments, store
-from barloom.market.requests import scan_store, valid_requests
-from barloom.models import shared, training
+from barloom.market.requests import one_request, scan_store, valid_requests
+from barloom.market.resampling import resample
+from barloom.models import configured, shared, training
 from barloom.models.registry import Registry, set_alias
 from barloom.plans.feature_plan import BRANCHES, FeaturePlan
 from barloom.plans.training_plan import TrainingPlan
@@ -26,7 +29,7 @@ from barloom.schemas import (
     PRICE_REQUESTS,
     PURGE_REQUESTS,
 )
-from barloom.serving import forecasts, history
+from barloom.serving import forecasts, history, promotion
 from barloom.serving.ensembles import Ensembles
 from barloom.session import build_session, materialize
 from barloom.sources.configs import read_serving_config, shipped_config
@@ -61,11 +64,28 @@ def _sync(warehouse: Warehouse, options: Options) -> None:
     print(f"Inserted or replaced {result.n_affected} bars")
 
 
+def _sync_ranges(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Sync only what a table of price requests asks for, and report the bars of each."""
+    calls = read_parquet(warehouse.spark, options.requests, PRICE_REQUESTS)
+    return store.sync_ranges(warehouse, calls, options.feed, options.adjusted).calls
+
+
+def _sync_ticker(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Sync one ticker and interval, between two times or over a period up to now."""
+    call = one_request(warehouse.spark, options.ticker, options.interval, options.start, options.end, options.period)
+    return store.sync_ranges(warehouse, call, options.feed, options.adjusted).calls
+
+
+def _resample(warehouse: Warehouse, _: Options) -> DataFrame:
+    """Roll the stored bars up into coarser intervals."""
+    return resample(warehouse.read(PRICE_DATA))
+
+
 def _prices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Answer price requests, refilling their gaps first if a feed is given."""
     requests = read_parquet(warehouse.spark, options.requests, PRICE_REQUESTS)
     if options.feed:
-        return store.read_through(warehouse, requests, read_feed(warehouse.spark, options.feed))
+        return store.read_through(warehouse, requests, read_feed(warehouse.spark, options.feed), options.adjusted)
     return scan_store(valid_requests(requests), warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA))
 
 
@@ -75,7 +95,7 @@ def _purge(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, _: Options) -> None:
-    """Rewrite the price store as one snapshot, clustered by series and time."""
+    """Rewrite the price store into one version, so that all older ones can be expired."""
     warehouse.table(PRICE_DATA).compact()
 
 
@@ -92,7 +112,7 @@ def _load_files(warehouse: Warehouse, options: Options) -> DataFrame:
 def _features(warehouse: Warehouse, options: Options) -> DataFrame:
     """Build the feature table of a model tag or, given a feed, sync it and refresh only what it changes."""
     table = FeatureTable(warehouse, f"{options.tag}_features", FeaturePlan.load(options.tag, options.config))
-    return table.sync(read_feed(warehouse.spark, options.feed)) if options.feed else table.rebuild()
+    return table.sync(read_feed(warehouse.spark, options.feed), options.adjusted) if options.feed else table.rebuild()
 
 
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -113,6 +133,17 @@ def _train_shared(warehouse: Warehouse, options: Options) -> DataFrame:
     return run.predictions
 
 
+def _train_table(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Train and register configured MLlib regressors on a Parquet table of keys, date_time, close and other numbers."""
+    plan = configured.ConfiguredModels.load(options.config)
+    return configured.train_on_table(warehouse, warehouse.spark.read.parquet(options.table), options.keys, plan)
+
+
+def _promote(warehouse: Warehouse, _: Options) -> DataFrame:
+    """Move the Production alias to the staged versions that do better on their assets' latest bars."""
+    return promotion.promote(warehouse)
+
+
 def _ensembles(warehouse: Warehouse, options: Options) -> Ensembles:
     configs = read_serving_config(warehouse.spark, options.config) if options.config else warehouse.read(ASSET_CONFIGS)
     return Ensembles.load(configs, Registry.open(warehouse))
@@ -123,7 +154,8 @@ def _forecast(warehouse: Warehouse, options: Options) -> DataFrame:
     requests = read_parquet(warehouse.spark, options.requests, FORECAST_REQUESTS)
     ensembles, lookback = _ensembles(warehouse, options), forecasts.Lookback(options.days, options.interval)
     if options.feed:
-        forecasts.backfill_lookbacks(warehouse, requests, read_feed(warehouse.spark, options.feed), lookback)
+        feed = read_feed(warehouse.spark, options.feed)
+        forecasts.backfill_lookbacks(warehouse, requests, feed, lookback, adjusted=options.adjusted)
     answers = forecasts.serve(warehouse, requests, ensembles, lookback)
     if options.store:
         answers = materialize(answers)
@@ -139,7 +171,10 @@ def _score_files(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Start or resume a streaming job on a folder in which Parquet files arrive."""
-    STREAMS[options.job](warehouse, Landing(options.landing, options.files_per_batch, options.every)).awaitTermination()
+    start = STREAMS[options.job]
+    if start is price_streams.start_price_sync:
+        start = partial(start, adjusted=options.adjusted)
+    start(warehouse, Landing(options.landing, options.files_per_batch, options.every)).awaitTermination()
 
 
 def _query(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -159,11 +194,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for argument in arguments:
             subparser.add_argument(argument)
+        if {"feed", "--feed"} & set(arguments) or run is _stream:
+            subparser.add_argument("--adjusted", action="store_true", help="adjust prices for splits and dividends")
         return subparser.add_argument
 
-    option = command(_sync, "feed")
-    option("--adjusted", action="store_true", help="adjust prices for splits and dividends")
-    option("--known-only", action="store_true", help="refuse a feed with unknown tickers")
+    command(_sync, "feed")("--known-only", action="store_true", help="refuse a feed with unknown tickers")
+    command(_sync_ranges, "feed", "requests")
+    option = command(_sync_ticker, "feed", "ticker", "--period")
+    option("--interval", default=DAILY)
+    option("--start", type=datetime.fromisoformat)
+    option("--end", type=datetime.fromisoformat)
+    command(_resample)
     command(_prices, "requests", "--feed")
     command(_purge, "requests")
     command(_compact)
@@ -172,6 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_features, "--config", "--feed")("tag", choices=BRANCHES)
     command(_train, "--alias")("--config", default=shipped_config("train_multi"))
     command(_train_shared, "--alias")("tag", choices=SHARED_ESTIMATORS)
+    option = command(_train_table, "table")
+    option("--keys", nargs="+", default=["instrument_id"])
+    option("--config", default=shipped_config("train_configured"))
+    command(_promote)
     option = command(_forecast, "requests", "--config", "--feed")
     option("--days", type=int, default=forecasts.Lookback.days)
     option("--interval", default=forecasts.Lookback.interval)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from barloom.cli import main
-from barloom.schemas import FEED_BARS, FORECAST_REQUESTS, PREDICTIONS, SKIPPED_FILES
+from barloom.schemas import FEED_BARS, FORECAST_REQUESTS, PREDICTIONS, PRICE_DATA, SKIPPED_FILES
 from tests.helpers import at, column, delivery, frame, mapping
 
 
@@ -24,6 +24,8 @@ def test_sync_train_and_forecast(spark, warehouse, tmp_path, capsys):
     for ticker in ("acme", "other"):
         (tmp_path / "files" / f"{ticker}.csv").write_text("Date,Open,High,Low,Close\n2025-02-01,50,50,50,50\n")
 
+    run("sync-ticker", tmp_path / "feed", "acme", "--start", "2025-01-01", "--end", "2025-01-03", "--adjusted")
+    assert column(warehouse.read(PRICE_DATA), "is_adjusted") == [True] * 3
     run("sync", tmp_path / "feed")
     run("train", "--config", tmp_path / "train.yaml", "--alias", "Production")
     run("forecast", tmp_path / "requests", "--config", tmp_path / "serving.yaml", "--store")
