@@ -8,7 +8,8 @@
 
 Large groups cost no more than their size: each document is first compared with just the best of its buckets' first
 members, which already connects a group of close copies. Only buckets that still span several components are then
-searched in full, in bounded tiles, and only across components.
+searched in full, in bounded tiles, and only across components. That search skips documents and pairs that have too
+many shingles of their own to reach the threshold, which empties the buckets of a merely shared passage.
 """
 
 from __future__ import annotations
@@ -132,12 +133,13 @@ class MinHash:
         return minima
 
     def may_link(self, tile: tiles.Tile) -> np.ndarray:
-        """The pairs of a tile that lie in different components and whose sizes and signatures allow a link."""
+        """The pairs of a tile that lie in different components and whose counts and signatures allow a link."""
         signatures, sizes, components = tile.matrix("signature").view(np.uint64), tile["n_shingles"], tile["component"]
         left, right = tile.left[:, None], tile.right
         unequal = signatures[left] ^ signatures[right]
         n_differing = np.bitwise_count((unequal | unequal >> 1) & _FIELD_STARTS).sum(2)
-        sizes_allow = self.is_similar(np.minimum(sizes[left], sizes[right]), sizes[left], sizes[right])
+        most_shared = np.minimum(tile["n_common"][left], tile["n_common"][right])
+        sizes_allow = self.is_similar(most_shared, sizes[left], sizes[right])
         return tile.pairs() & (components[left] != components[right]) & sizes_allow & self.is_plausible(n_differing)
 
     def link(self, tile: tiles.Tile) -> pa.Table:
@@ -192,17 +194,25 @@ def _links_to_pivots(buckets: DataFrame, sets: DataFrame, method: MinHash) -> Da
     return both_sides(best, "shingles").where(method.is_similar(*sizes)).select("id", "pivot")
 
 
+def _linkable(sets: DataFrame, method: MinHash) -> DataFrame:
+    """The sketches with ``n_common``, the number of shingles that another set has too, where that allows any link."""
+    holders = aggregate(sets.selectExpr("id", "explode(shingles) AS shingle"), ["shingle"], id="min(id)", n="count(*)")
+    own = aggregate(holders.where("n = 1"), ["id"], n_own="count(*)")
+    counted = add_columns(sets.drop("shingles").join(own, "id", "left"), n_common="n_shingles - coalesce(n_own, 0)")
+    return counted.where(method.is_similar(*map(F.col, ("n_common", "n_common", "n_shingles")))).drop("n_own")
+
+
 def _links_across(
     components: DataFrame, buckets: DataFrame, sizes: GroupSizes, sets: DataFrame, method: MinHash
 ) -> DataFrame:
     """Confirmed links between those ``components`` that meet in a bucket."""
     block = BLOCK_DOCUMENTS.of(buckets.sparkSession) * _USUAL_SHINGLES
     known = add_columns(
-        sets.drop("shingles").join(components, "id", "left"),
+        _linkable(sets, method).join(components, "id", "left"),
         component="coalesce(component, id)",
         weight=f"greatest(n_shingles, {_USUAL_SHINGLES})",
     )
-    members = buckets.drop("pivot").join(known, "id")
+    members = buckets.drop("pivot").join(materialize(known), "id")
     parts = aggregate(members, ["bucket", "component"], weight="sum(weight)")
     weighed = aggregate(parts, ["bucket"], total="sum(weight)", main="max(struct(weight, component))")
     # A large bucket's main component gets blocks of its own, which need no comparing with one another.
@@ -218,7 +228,7 @@ def _links_across(
         n_blocks="n_open + n_closed",
     )
     # The same few documents often meet in many bands, and are confirmed once.
-    screened = tiles.screen(blocks, ["n_shingles", "signature"], method.may_link, ["component"]).distinct()
+    screened = tiles.screen(blocks, ["n_shingles", "signature"], method.may_link, ["component", "n_common"]).distinct()
     return tiles.confirm(screened, sets, method.link, "a bigint, b bigint").distinct()
 
 
