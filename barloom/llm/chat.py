@@ -8,6 +8,7 @@ many steps. The best paths are unfolded through the same joins, and only then jo
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -24,17 +25,18 @@ _MESSAGE_KEY = ["conv_id", "message_id"]
 def reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the row before.
 
-    Every row is a message, also a repeated one. Rows without a turn come last, and ties go by role and text.
+    Every row is a message, also a repeated one. Rows without a turn come last. Ties go by role and then by a digest of
+    the text, so that a job which needs only the links shuffles no text.
     """
-    place = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text))"
+    place = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, unhex(md5(text))))"
     numbered = turns.where("conv_id IS NOT NULL").selectExpr("conv_id", f"{place} AS message_id", "role", "text")
     return add_columns(numbered, parent_id="nullif(message_id - 1, 0)", score="0D")
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
-    """Table ``k`` has each message's ``ancestor`` ``2 ** k`` steps up, and the length and score of the path below it.
+    """Table ``k`` has a message's ``ancestor`` ``2 ** k`` steps up, and the length and score of the path below it.
 
-    The last table has reached every root, except from messages on or below a circle of replies.
+    A message appears for the last time where it reaches its root. One on or below a circle of replies never does.
     """
     level, n_climbing = materialize_and_measure(links, "count(ancestor)")
     levels, has_large_tree = [level], GroupSizes.measure(level, ["conv_id"]).is_skewed
@@ -46,8 +48,8 @@ def _climb(links: DataFrame) -> list[DataFrame]:
         climbed = add_columns(
             joined, ancestor="up.ancestor", n_turns="n_turns + nvl(up.n_turns, 0)", total="total + nvl(up.total, 0)"
         )
-        n_before, everyone = n_climbing, level.where("ancestor IS NULL").unionByName(climbed.drop("up"))
-        level, n_climbing = materialize_and_measure(everyone, "count(ancestor)")
+        n_before = n_climbing
+        level, n_climbing = materialize_and_measure(climbed.drop("up"), "count(ancestor)")
         levels.append(level)
     return levels
 
@@ -70,7 +72,7 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     levels = _climb(links.selectExpr(*_MESSAGE_KEY, "parent_id AS ancestor", "1L AS n_turns", "score AS total"))
 
     answered = levels[0].selectExpr("conv_id", "ancestor AS message_id").distinct()
-    leaves = levels[-1].where("ancestor IS NULL").join(answered, _MESSAGE_KEY, "left_anti")
+    leaves = reduce(DataFrame.unionByName, levels).where("ancestor IS NULL").join(answered, _MESSAGE_KEY, "left_anti")
     rank = "row_number() OVER (PARTITION BY conv_id ORDER BY total / n_turns DESC, n_turns DESC, message_id)"
     paths = leaves.selectExpr(
         *_MESSAGE_KEY, f"{rank} AS branch", "total / n_turns AS branch_score", "n_turns - 1 AS turn"
