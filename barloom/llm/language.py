@@ -7,6 +7,7 @@ greatest penalty for one that is missing. The nearest language wins.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate
-from barloom.llm.arrays import as_struct, text_function, text_slices
+from barloom.llm.arrays import SLICE_BYTES, as_struct, text_function, text_slices
 from barloom.llm.tables import make_room
 
 UNDETERMINED = "und"
@@ -29,13 +30,23 @@ MAX_LANGUAGES = 256
 
 _BOUNDARY = ord(" ")
 _CODE_BITS = sys.maxunicode.bit_length()
+_PASSAGE = re.compile(rf"(?s).{{1,{SLICE_BYTES}}}\S*")
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 1-, 2- and 3-grams of a text, each packed into one number, in ascending order; and their counts.
 
-    N-grams come from the lower-cased runs of letters, with a blank before and after each run.
+    N-grams come from the lower-cased runs of letters, with a blank before and after each run. A very long text is
+    counted in passages that end at white space, which no n-gram crosses.
     """
+    if len(text) <= SLICE_BYTES:
+        return _count_in_passage(text)
+    grams, counts = map(np.concatenate, zip(*(_count_in_passage(found[0]) for found in _PASSAGE.finditer(text))))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _count_in_passage(text: str) -> tuple[np.ndarray, np.ndarray]:
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<U1")
     is_letter = np.strings.isalpha(characters)
     wanted = is_letter | np.append(True, is_letter[:-1])
