@@ -7,17 +7,20 @@ return the columns of ``documents`` and drop any others; no documents give no ro
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.llm import language, minhash, mixing, quality
-from barloom.llm.queries import packing_layout
+from barloom.llm import language, minhash, mixing, packing, quality
 from barloom.llm.tables import DOCUMENTS
-from barloom.session import materialize, materialize_and_measure
+from barloom.llm.tokenizer import DocumentEncoder
+from barloom.session import build_session, materialize, materialize_and_measure
 from barloom.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Below this score a text resembles none of the languages that the corpus is labelled with.
 MIN_LANGUAGE_SCORE = 0.25
+TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, a null text as an empty one, and place its pieces in sequences of 2,048 tokens."""
-    return packing_layout(docs)
+    return packing.pack(packing.cut_pieces(docs, DocumentEncoder(spark, TOKENIZER, END_ID)))
 
 
 STAGES = [
@@ -60,8 +63,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Returns the place of every piece of every surviving document."""
+    """Apply all stages to the table ``documents``.
+
+    Returns every piece of every surviving document with its token ids and its place. ``packing.assemble_sequences``
+    turns these into one row per sequence.
+    """
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, mix and pack a corpus.")
+    parser.add_argument("folder", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the training sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.folder)).write.parquet(options.output)
