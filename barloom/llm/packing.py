@@ -25,6 +25,8 @@ from barloom.llm.tokenizer import DocumentEncoder
 from barloom.session import materialize
 
 CAPACITY = 2048
+# Tells apart even the pieces of different texts that share an id.
+PIECE_IDENTITY = ("doc_id", "start", "ids_crc32")
 
 _SLOT_COLUMNS = ("_length", "_first_piece", "_n_pieces", "_per_sequence", "_first_sequence", "_offset")
 
@@ -33,8 +35,9 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACI
     """Encode every row's whole ``text`` into rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document that fits is one piece. A longer one is a first piece of up to ``capacity`` tokens, followed by full
-    ones. ``ids`` holds little-endian unsigned 32-bit integers. A null text is an empty document, which is just the
-    end id. Every row is a document, also if its id is null or repeated. Other columns are ignored.
+    ones. ``ids`` holds little-endian unsigned 32-bit integers, and ``ids_crc32`` is their checksum. A null text is an
+    empty document, which is just the end id. Every row is a document, also if its id is null or repeated. Other
+    columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +51,8 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACI
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    pieces = texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return add_columns(pieces, ids_crc32="crc32(ids)")
 
 
 def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
@@ -65,7 +69,7 @@ def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, identity: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, identity: Sequence[str] = PIECE_IDENTITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, so that each sequence is filled gaplessly from 0.
 
     Every row is placed exactly once and keeps its other columns; any with these two names are replaced. Pieces of

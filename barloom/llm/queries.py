@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.columns import add_columns
-from barloom.llm import embeddings, language, licenses, minhash, mixing, packing, quality, token_files, urls
-from barloom.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
+from barloom.llm import chat, embeddings, language, licenses, minhash, mixing, packing, quality, token_files, urls
+from barloom.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, PAGES
 from barloom.llm.tokenizer import DocumentEncoder
 from barloom.session import materialize, new_work_folder
 from barloom.sources.tables import read_table
@@ -65,16 +65,17 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicates(read_table(spark, data_dir, DOCUMENTS), method)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of some documents lies among sequences of 2,048 byte-pair tokens, with its checksum."""
-    pieces = packing.cut_pieces(docs, DocumentEncoder(docs.sparkSession, "byte_bpe_50k.json", end_id=0))
-    summed = add_columns(pieces, ids_crc32="crc32(ids)").drop("ids")
-    return packing.pack(summed, identity=["doc_id", "piece", "start", "ids_crc32"])
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one text in the default chat template, with the spans that a model should learn."""
+    messages = chat.reply_chains(read_table(spark, data_dir, CONVERSATIONS))
+    return chat.ChatTemplate().format(chat.best_branches(messages))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`packing_layout` of all documents."""
-    return packing_layout(read_table(spark, data_dir, DOCUMENTS))
+    """Where each piece of each document lies among sequences of 2,048 byte-pair tokens, with its checksum."""
+    encoder = DocumentEncoder(spark, "byte_bpe_50k.json", end_id=0)
+    pieces = packing.cut_pieces(read_table(spark, data_dir, DOCUMENTS), encoder)
+    return packing.pack(pieces.drop("ids"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,4 +103,4 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert queries.packing_layout(documents(spark, [])).count() == 0
+    assert pack(cut_pieces(documents(spark, []), DocumentEncoder(spark, TOKENIZER, 0))).count() == 0
