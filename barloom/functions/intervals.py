@@ -49,10 +49,12 @@ def month_of(day: str) -> str:
 
 
 def bar_partition(interval: str = "bar_interval", instant: str = "date_time") -> str:
-    """Where a bar is stored: ``1m-2025-03`` if intraday, ``1d-2025`` if daily, and else by decade, as ``1wk-202``.
+    """Where a bar is stored: by month (``5m-2025-03``), by year from 15 minutes to a day (``1d-2025``), else by decade.
 
     Within an interval the names sort like the times.
     """
     day = utc_date(f"least(greatest({instant}, {EARLIEST}), {LATEST})")
-    digits = f"IF({interval} IN ({literals(INTRADAY_MINUTES)}), 7, IF({interval} = '{DAILY}', 4, 3))"
+    finest = [name for name, minutes in INTRADAY_MINUTES.items() if minutes < 15]
+    digits = f"""CASE WHEN {interval} IN ({literals(finest)}) THEN 7
+        WHEN {interval} IN ({literals([*INTRADAY_MINUTES, DAILY])}) THEN 4 ELSE 3 END"""
     return f"concat(IF({interval} IN ({literals(INTERVALS)}), {interval}, 'other'), '-', left(string({day}), {digits}))"

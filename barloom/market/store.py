@@ -28,7 +28,7 @@ from barloom.schemas import (
     SERIES_KEY,
     SYNC_REPORTS,
 )
-from barloom.session import materialize, materialize_and_measure, run_together
+from barloom.session import materialize, run_together
 from barloom.sources.tables import read_feed
 from barloom.sources.warehouse import Warehouse
 
@@ -55,17 +55,21 @@ def stored_bars(warehouse: Warehouse) -> DataFrame:
     return bars.selectExpr("ticker", *BAR_KEY, *BAR_VALUES)
 
 
-def upsert_bars(warehouse: Warehouse, winners: DataFrame) -> int:
-    """Insert or replace bars that are named by ticker, registering the tickers that are new. Returns their number."""
-    winners, count = materialize_and_measure(winners, "count(*)")
-    warehouse.table(PRICE_DATA).merge(with_instrument_id(winners, register_tickers(warehouse, winners)))
-    return count
+def upsert_bars(warehouse: Warehouse, winners: DataFrame, tickers: DataFrame | None = None) -> int:
+    """Insert or replace bars that are named by ticker, registering the tickers that are new. Returns their number.
+
+    ``tickers`` are rows with the same tickers as ``winners`` that are cheaper to compute.
+    """
+    instruments = register_tickers(warehouse, winners if tickers is None else tickers)
+    return warehouse.table(PRICE_DATA).merge(with_instrument_id(winners, instruments))
 
 
 def sync_feed(warehouse: Warehouse, feed: DataFrame) -> SyncResult:
     """Merge the last valid delivery of every bar into the store, and quarantine the invalid rows."""
     n_affected, _ = run_together(
-        warehouse.spark, lambda: upsert_bars(warehouse, winning_bars(feed)), lambda: quarantine_rejects(warehouse, feed)
+        warehouse.spark,
+        lambda: upsert_bars(warehouse, winning_bars(feed), accepted_rows(feed)),
+        lambda: quarantine_rejects(warehouse, feed),
     )
     return SyncResult(n_affected, stored_bars(warehouse))
 

@@ -3,46 +3,66 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barloom.functions.columns import add_columns, aggregate, literal, literals
+from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
 from barloom.functions.intervals import IS_KNOWN, bar_partition
 from barloom.functions.times import EARLIEST, LATEST
-from barloom.operators.skew import broadcast_if_small
 from barloom.schemas import PARTITION, TableSpec
 from barloom.session import BROADCAST_ROWS
 
 
-def asked_bars(bars: DataFrame, ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Leave out bars that no range can hold. ``ranges`` has ``bar_interval`` and bounds that are open where null.
+@dataclass(frozen=True)
+class Asked:
+    """What some ranges ask for: per interval the ``spans`` of their times in microseconds, and which ``series``.
 
-    Per interval, the span of its ranges becomes a filter on the time and, for a written table, on the partition.
-    Given their ``keys``, series that nobody asks for are dropped too, if the others are few enough to broadcast.
+    Ranges have ``bar_interval`` and bounds that are open where null. All unknown intervals share the span of ``''``.
     """
-    spans = aggregate(
-        add_columns(ranges, _interval=f"IF({IS_KNOWN}, bar_interval, '')"),
-        ["_interval"],
-        since=f"min(unix_micros(coalesce(range_start, {EARLIEST})))",
-        until=f"max(unix_micros(coalesce(range_end, {LATEST})))",
-        n_series=f"count(DISTINCT {', '.join(keys) or 1})",
-    ).collect()
-    conditions = []
-    for interval, *bounds, _ in spans:
-        since, until = (f"timestamp_micros({micros})" for micros in bounds)
-        parts = [
-            f"bar_interval = {literal(interval)}" if interval else f"NOT {IS_KNOWN}",
-            f"({since} = {EARLIEST} OR date_time >= {since}) AND ({until} = {LATEST} OR date_time <= {until})",
-        ]
-        if PARTITION in bars.columns:
-            first, last = (bar_partition(literal(interval), instant) for instant in (since, until))
-            parts.append(f"{PARTITION} >= {first} AND {PARTITION} <= {last}")
-        conditions.append(" AND ".join(parts))
-    in_spans = bars.where(" OR ".join(conditions) or "false")
-    n_series = sum(span.n_series for span in spans)
-    if not keys or n_series > BROADCAST_ROWS.of(bars.sparkSession):
-        return in_spans
-    return in_spans.join(broadcast_if_small(ranges.select(*keys).distinct(), n_series), list(keys), "left_semi")
+
+    spans: dict[str, tuple[int, int]]
+    series: DataFrame
+    n_series: int
+
+    @classmethod
+    def by(cls, ranges: DataFrame, keys: Sequence[str] = ("bar_interval",)) -> Asked:
+        found = aggregate(
+            add_columns(ranges, known=f"IF({IS_KNOWN}, bar_interval, '')"),
+            ["known"],
+            since=f"min(unix_micros(coalesce(range_start, {EARLIEST})))",
+            until=f"max(unix_micros(coalesce(range_end, {LATEST})))",
+            n_series=f"count(DISTINCT {listed(keys)})",
+        ).collect()
+        spans = {row.known: (row.since, row.until) for row in found}
+        return cls(spans, ranges.select(*keys).distinct(), sum(row.n_series for row in found))
+
+    def in_spans(self, bars: DataFrame) -> DataFrame:
+        """Filter bars by interval and time and, if they are read from a written table, by partition."""
+        conditions = []
+        for interval, bounds in sorted(self.spans.items()):
+            since, until = (f"timestamp_micros({micros})" for micros in bounds)
+            parts = [
+                f"bar_interval = {literal(interval)}" if interval else f"NOT {IS_KNOWN}",
+                f"({since} = {EARLIEST} OR date_time >= {since}) AND ({until} = {LATEST} OR date_time <= {until})",
+            ]
+            if PARTITION in bars.columns:
+                first, last = (bar_partition(literal(interval), instant) for instant in (since, until))
+                parts.append(f"{PARTITION} >= {first} AND {PARTITION} <= {last}")
+            conditions.append(" AND ".join(parts))
+        return bars.where(" OR ".join(conditions) or "false")
+
+    def of_series(self, bars: DataFrame) -> DataFrame:
+        """Drop the bars of other series ahead of a shuffle, if the series asked for are few enough to broadcast."""
+        if self.n_series > BROADCAST_ROWS.of(bars.sparkSession):
+            return bars
+        return bars.join(F.broadcast(self.series), self.series.columns, "left_semi")
+
+
+def asked_bars(bars: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Leave out the bars outside all that the ranges of their interval span."""
+    return Asked.by(ranges).in_spans(bars)
 
 
 def bars_around(bars: DataFrame, others: DataFrame) -> DataFrame:

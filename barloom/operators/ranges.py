@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.functions.intervals import STEP_SECONDS
 from barloom.functions.times import plus_micros
-from barloom.operators.pruning import asked_bars
+from barloom.operators.pruning import Asked
 from barloom.operators.series import SeriesFrame
-from barloom.operators.skew import GroupSizes, look_up
+from barloom.operators.skew import GroupSizes, look_up, look_up_sized
 from barloom.session import materialize
 
 BUCKET_BARS = 512
@@ -43,20 +43,23 @@ def _pieces(ranges: DataFrame) -> DataFrame:
     return add_columns(ranges.where("range_start <= range_end"), _bucket=buckets)
 
 
-def _narrowed(ranges: DataFrame, bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shrink ranges to the span of their series, which closes open bounds and tames far-fetched ones."""
+def _narrowed(ranges: DataFrame, bars: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Prune the bars to what is asked for, and shrink the ranges to the span of their series.
+
+    The latter closes open bounds and tames far-fetched ones.
+    """
+    asked = Asked.by(ranges, keys)
+    bars = asked.of_series(asked.in_spans(bars))
     spans = aggregate(bars, keys, _first="min(date_time)", _last="max(date_time)")
-    return add_columns(
-        look_up(ranges, spans, keys, ranges.columns),
-        range_start="greatest(range_start, _first)",
-        range_end="least(range_end, _last)",
-    ).drop("_first", "_last")
+    spanned = look_up_sized(ranges, spans, asked.n_series, keys, ranges.columns)
+    closed = add_columns(spanned, range_start="greatest(range_start, _first)", range_end="least(range_end, _last)")
+    return closed.drop("_first", "_last"), bars
 
 
 def join_ranges(ranges: DataFrame, bars: DataFrame, keys: Sequence[str], range_id: str) -> DataFrame:
     """One row per range and bar inside it, for ranges of any length and popularity."""
-    bars = asked_bars(bars, ranges, keys)
-    pieces = materialize(_pieces(_narrowed(ranges, bars, keys)))
+    ranges, bars = _narrowed(ranges, bars, keys)
+    pieces = materialize(_pieces(ranges))
     demand = GroupSizes.measure(pieces, [*keys, "_bucket"], RANGES_PER_BUCKET)
     # A broadcast would leave all the copies of a busy series to the few tasks that scan it.
     return demand.join(pieces, _bucketed(bars), [range_id], strategy="merge").where(_INSIDE).drop("_bucket")
@@ -64,16 +67,18 @@ def join_ranges(ranges: DataFrame, bars: DataFrame, keys: Sequence[str], range_i
 
 def join_short_ranges(ranges: DataFrame, bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`join_ranges`, for closed ranges of which only a bounded number can hold any one bar."""
-    asked = _bucketed(asked_bars(bars, ranges, keys))
-    return _pieces(ranges).join(asked, [*keys, "_bucket"]).where(_INSIDE).drop("_bucket")
+    asked = Asked.by(ranges, keys)
+    wanted = _bucketed(asked.of_series(asked.in_spans(bars)))
+    return _pieces(ranges).join(wanted, [*keys, "_bucket"]).where(_INSIDE).drop("_bucket")
 
 
 def inside_any_range(bars: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The bars that at least one range holds, each once."""
-    on, bars = [*keys, "_bucket"], asked_bars(bars, ranges, keys)
+    on = [*keys, "_bucket"]
+    ranges, bars = _narrowed(ranges, bars, keys)
     bucket_start = f"timestamp_seconds(_bucket * {_BUCKET_SECONDS})"
     bucket_end = plus_micros(f"timestamp_seconds((_bucket + 1) * {_BUCKET_SECONDS})", -1)
-    pieces = _pieces(_narrowed(ranges, bars, keys)).selectExpr(
+    pieces = _pieces(ranges).selectExpr(
         *on,
         f"greatest(range_start, {bucket_start}) AS range_start",
         f"least(range_end, {bucket_end}) AS range_end",

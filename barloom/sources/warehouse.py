@@ -53,17 +53,15 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         self._write(rows, [])
 
-    def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
+    def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> int:
         """Remove the keys of ``deletes``, then insert or replace ``upserts``, whose keys are unique, as one change.
 
         Only the partitions that hold a changed key are rewritten, except that the first change lays out the seed.
+        Returns the number of rows given.
         """
         parts = [(upserts, "false"), (deletes.select(*self.spec.key) if deletes is not None else None, "true")]
         flagged = [add_columns(self.conform(rows), _deleted=flag) for rows, flag in parts if rows is not None]
         changes, live = reduce(DataFrame.unionByName, flagged), self.live_folders()
-        if live is None and not self._has_seed():
-            return self.replace(changes.where("NOT _deleted"))
-
         partitions = f"array_join(collect_set(concat('{PARTITION}=', {self.spec.partition or 'NULL'})), ' ')"
         changes, n_changes, touched = materialize_and_measure(changes, "count(*)", partitions)
         touched = set(touched.split())
@@ -72,6 +70,7 @@ class Table:
         keys = broadcast_if_small(changes.select(*self.spec.key), n_changes)
         unchanged = self.conform(stored.join(keys, list(self.spec.key), "left_anti"))
         self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), sorted(untouched))
+        return n_changes
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new, without rewriting any."""
