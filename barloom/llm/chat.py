@@ -43,7 +43,8 @@ def _climb(links: DataFrame) -> list[DataFrame]:
     on, n_before = ["conv_id", "ancestor"], None
     while n_climbing not in (0, n_before):
         below = level.where("ancestor IS NOT NULL")
-        above = level.selectExpr("conv_id", "struct(ancestor, n_turns, total) AS up", "message_id AS ancestor")
+        everyone = below.unionByName(_rooted(levels))
+        above = everyone.selectExpr("conv_id", "struct(ancestor, n_turns, total) AS up", "message_id AS ancestor")
         joined = look_up(below, above, on, ["message_id"], "left") if has_large_tree else below.join(above, on, "left")
         climbed = add_columns(
             joined, ancestor="up.ancestor", n_turns="n_turns + nvl(up.n_turns, 0)", total="total + nvl(up.total, 0)"
@@ -54,6 +55,11 @@ def _climb(links: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def _rooted(levels: list[DataFrame]) -> DataFrame:
+    """The messages that have reached their root, with the length and score of their whole path."""
+    return reduce(DataFrame.unionByName, levels).where("ancestor IS NULL")
+
+
 def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """The turns of each thread's ``n_branches`` best paths from a root to a leaf.
 
@@ -72,7 +78,7 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     levels = _climb(links.selectExpr(*_MESSAGE_KEY, "parent_id AS ancestor", "1L AS n_turns", "score AS total"))
 
     answered = levels[0].selectExpr("conv_id", "ancestor AS message_id").distinct()
-    leaves = reduce(DataFrame.unionByName, levels).where("ancestor IS NULL").join(answered, _MESSAGE_KEY, "left_anti")
+    leaves = _rooted(levels).join(answered, _MESSAGE_KEY, "left_anti")
     rank = "row_number() OVER (PARTITION BY conv_id ORDER BY total / n_turns DESC, n_turns DESC, message_id)"
     paths = leaves.selectExpr(
         *_MESSAGE_KEY, f"{rank} AS branch", "total / n_turns AS branch_score", "n_turns - 1 AS turn"

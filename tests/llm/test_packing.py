@@ -99,7 +99,7 @@ def test_odd_long_and_repeated_documents_come_back_from_their_sequences(spark):
 @pytest.mark.parametrize("length", [None, 0, 33])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="cannot be packed"):
-        pack(frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, length)]), capacity=32)
+        pack(frame(spark, "doc_id bigint, length bigint", [(1, length)]), capacity=32, identity=["doc_id"])
 
 
 def test_no_documents_give_no_pieces(spark):
