@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom import schemas
 from barloom.catalog import all_queries
 from barloom.features.refresh import FeatureTable
 from barloom.functions.intervals import DAILY, IS_DAILY
@@ -45,6 +46,7 @@ INSTRUMENT_JOBS = {
     "update": instruments.update_instruments,
     "delete": instruments.delete_instruments,
 }
+TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)}
 SHARED_ESTIMATORS = {"rf": shared.random_forest, "xgb": shared.boosted_trees}
 STREAMS = {
     "price-sync": price_streams.start_price_sync,
@@ -94,9 +96,9 @@ def _purge(warehouse: Warehouse, options: Options) -> DataFrame:
     return store.purge_prices(warehouse, read_parquet(warehouse.spark, options.requests, PURGE_REQUESTS))
 
 
-def _compact(warehouse: Warehouse, _: Options) -> None:
-    """Rewrite the price store into one version, so that all older ones can be expired."""
-    warehouse.table(PRICE_DATA).compact()
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite a table, by default the price store, into one version, so that all older ones can be expired."""
+    warehouse.table(TABLES[options.table]).compact()
 
 
 def _instruments(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -207,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_resample)
     command(_prices, "requests", "--feed")
     command(_purge, "requests")
-    command(_compact)
+    command(_compact)("--table", choices=TABLES, default=PRICE_DATA.name)
     command(_instruments, "changes")("--kind", choices=INSTRUMENT_JOBS, required=True)
     command(_load_files, "folder")
     command(_features, "--config", "--feed")("tag", choices=BRANCHES)

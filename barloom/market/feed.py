@@ -92,7 +92,8 @@ def delivered_bars(feed: DataFrame) -> DataFrame:
 
 def quarantine_rejects(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the rows that the store cannot take, each once and with its reason, to the rejected bars."""
-    warehouse.table(REJECTED_BARS).merge(check_feed(feed).where("reason IS NOT NULL").distinct())
+    rejected = warehouse.table(REJECTED_BARS)
+    rejected.append(rejected.unseen(check_feed(feed).where("reason IS NOT NULL")).distinct())
 
 
 def sort_out_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

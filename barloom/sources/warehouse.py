@@ -49,6 +49,14 @@ class Table:
         """The rows as they are now, with their partition if they have one. Later changes do not affect them."""
         return self._read(self.live_folders())
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key, a single number, is not stored. Files outside the range of their keys are skipped."""
+        if not self.is_written() and not self._has_seed():
+            return rows
+        (key,) = self.spec.key
+        first, last = rows.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
+        return rows.join(self.read().where(f"{key} BETWEEN {first} AND {last}"), key, "left_anti")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self._write(rows, [])
@@ -64,6 +72,8 @@ class Table:
         changes, live = reduce(DataFrame.unionByName, flagged), self.live_folders()
         partitions = f"array_join(collect_set(concat('{PARTITION}=', {self.spec.partition or 'NULL'})), ' ')"
         changes, n_changes, touched = materialize_and_measure(changes, "count(*)", partitions)
+        if live is not None and not n_changes:
+            return 0
         touched = set(touched.split())
         untouched = {folder for folder in live or [] if self.spec.partition and folder.split("/")[-1] not in touched}
         stored = self._read(live and sorted(set(live) - untouched))

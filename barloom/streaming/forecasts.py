@@ -39,9 +39,7 @@ def start_forecasts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     ensembles.record(warehouse)
 
     def handle(batch: DataFrame) -> None:
-        first, last = batch.selectExpr("coalesce(min(request_id), 0)", "coalesce(max(request_id), 0)").first()
-        earlier = answers.read().where(f"request_id BETWEEN {first} AND {last}")
-        unanswered = materialize(batch.join(earlier, "request_id", "left_anti"))
+        unanswered = materialize(answers.unseen(batch))
         answers.append(answer_requests(unanswered, ensembles, warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA)))
 
     return start(warehouse, "forecasts", landing, landing.stream(warehouse.spark, FORECAST_REQUESTS.ddl), handle)
