@@ -134,13 +134,15 @@ class MinHash:
 
     def may_link(self, tile: tiles.Tile) -> np.ndarray:
         """The pairs of a tile that lie in different components and whose counts and signatures allow a link."""
-        signatures, sizes, components = tile.matrix("signature").view(np.uint64), tile["n_shingles"], tile["component"]
+        components, sizes, n_common = tile["component"], tile["n_shingles"], tile["n_common"]
         left, right = tile.left[:, None], tile.right
-        unequal = signatures[left] ^ signatures[right]
-        n_differing = np.bitwise_count((unequal | unequal >> 1) & _FIELD_STARTS).sum(2)
-        most_shared = np.minimum(tile["n_common"][left], tile["n_common"][right])
-        sizes_allow = self.is_similar(most_shared, sizes[left], sizes[right])
-        return tile.pairs() & (components[left] != components[right]) & sizes_allow & self.is_plausible(n_differing)
+        candidates = tile.pairs() & (components[left] != components[right])
+        candidates &= self.is_similar(np.minimum(n_common[left], n_common[right]), sizes[left], sizes[right])
+        rows, columns = np.nonzero(candidates)
+        signatures = tile.matrix("signature").view(np.uint64)
+        unequal = signatures[tile.left[rows]] ^ signatures[tile.right[columns]]
+        candidates[rows, columns] = self.is_plausible(np.bitwise_count((unequal | unequal >> 1) & _FIELD_STARTS).sum(1))
+        return candidates
 
     def link(self, tile: tiles.Tile) -> pa.Table:
         """The pairs of components that a tile's full sets prove to be one. Pairs already connected are skipped."""
