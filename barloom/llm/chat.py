@@ -3,6 +3,7 @@
 Each message names the one that it answers, so a thread is a tree and every path from a root to a leaf is one
 conversation. Self-joins that double their reach each time give every path its length and score in logarithmically
 many steps. The best paths are unfolded through the same joins, and only then joined to their texts and formatted.
+A conversation is written in parts of a bounded number of turns, so that no task holds a very long one whole.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, listed, literal
-from barloom.operators.ranking import last_per_key
-from barloom.operators.skew import GroupSizes, look_up
+from barloom.operators.ranking import last_per_key, number_rows
+from barloom.operators.skew import GroupSizes, broadcast_if_small, look_up
 from barloom.session import materialize_and_measure
 
 BRANCH_KEY = ("conv_id", "branch")
+# Turns in one part of a formatted conversation. All but the very longest conversations are a single part.
+PART_TURNS = 1024
 
 _MESSAGE_KEY = ["conv_id", "message_id"]
 
@@ -25,12 +28,22 @@ _MESSAGE_KEY = ["conv_id", "message_id"]
 def reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the row before.
 
-    Every row is a message, also a repeated one. Rows without a turn come last. Ties go by role and then by a digest of
-    the text, so that a job which needs only the links shuffles no text.
+    Every row with a ``conv_id`` is a message, also a repeated one. Rows without a turn come last. Ties go by role and
+    then by a digest of the text, so that a job which needs only the links shuffles no text. A conversation too long
+    for one task is numbered in sorted ranges. Other columns are ignored.
     """
-    place = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, unhex(md5(text))))"
-    numbered = turns.where("conv_id IS NOT NULL").selectExpr("conv_id", f"{place} AS message_id", "role", "text")
-    return add_columns(numbered, parent_id="nullif(message_id - 1, 0)", score="0D")
+    rows = turns.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id", "turn IS NULL AS is_unnumbered", "turn", "role", "unhex(md5(text)) AS digest", "text"
+    )
+    order, sizes = ["is_unnumbered", "turn", "role", "digest"], GroupSizes.measure(rows, ["conv_id"])
+    place = f"bigint(row_number() OVER (PARTITION BY conv_id ORDER BY {listed(order)}))"
+    if sizes.is_skewed:
+        short, long = (rows.join(sizes.large, "conv_id", how) for how in ("anti", "semi"))
+        in_ranges = number_rows(long, ["conv_id", *order], "message_id", sizes.total)
+        numbered = add_columns(short, message_id=place).unionByName(in_ranges)
+    else:
+        numbered = add_columns(rows, message_id=place)
+    return numbered.selectExpr(*_MESSAGE_KEY, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score")
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
@@ -64,8 +77,8 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """The turns of each thread's ``n_branches`` best paths from a root to a leaf.
 
     Takes rows of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Returns ``conv_id``,
-    ``branch`` (its rank, from 1), ``branch_score`` (the mean over its messages), ``turn`` (from 0), ``role`` and
-    ``text``. Of equally good paths the longer ranks first, then the one whose leaf has the smaller id.
+    ``branch`` (its rank, from 1), ``branch_score`` (the mean over its messages), ``n_turns``, ``turn`` (from 0),
+    ``role`` and ``text``. Of equally good paths the longer ranks first, then the one whose leaf has the smaller id.
 
     A message whose parent is null or absent is a root. A null or NaN score is 0. Messages that lack either id, and
     those on or below a circle of replies, are on no path. Of rows with the same ids the last by score, parent, role
@@ -81,17 +94,19 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     leaves = _rooted(levels).join(answered, _MESSAGE_KEY, "left_anti")
     rank = "row_number() OVER (PARTITION BY conv_id ORDER BY total / n_turns DESC, n_turns DESC, message_id)"
     paths = leaves.selectExpr(
-        *_MESSAGE_KEY, f"{rank} AS branch", "total / n_turns AS branch_score", "n_turns - 1 AS turn"
+        *_MESSAGE_KEY, f"{rank} AS branch", "total / n_turns AS branch_score", "n_turns", "n_turns - 1 AS turn"
     ).where(f"branch <= {n_branches}")
+    placement = [*BRANCH_KEY, "branch_score", "n_turns", "turn"]
     for power, level in reversed(list(enumerate(levels[:-1]))):
         jumps = level.where("ancestor IS NOT NULL").select(*_MESSAGE_KEY, "ancestor")
         both = paths.join(jumps, _MESSAGE_KEY, "left").selectExpr(
-            *BRANCH_KEY, "branch_score", "turn", "posexplode(array(message_id, ancestor)) AS (jumped, message_id)"
+            *placement, "posexplode(array(message_id, ancestor)) AS (jumped, message_id)"
         )
         paths = add_columns(both.where("message_id IS NOT NULL"), turn=f"turn - jumped * {1 << power}L")
 
     texts = last_per_key(scored, _MESSAGE_KEY, ["score", "parent_id", "role", "text"])
-    return paths.join(texts, _MESSAGE_KEY).select(*BRANCH_KEY, "branch_score", "turn", "role", "text")
+    chosen = broadcast_if_small(*materialize_and_measure(paths, "count(*)"))
+    return texts.join(chosen, _MESSAGE_KEY).select(*placement, "role", "text")
 
 
 def _pattern(text: str) -> str:
@@ -128,30 +143,33 @@ class ChatTemplate:
     def unescape(text: str) -> str:
         return f"regexp_replace({text}, {literal(r'(?s)\\(.)')}, '$1')"
 
-    def format(self, turns: DataFrame) -> DataFrame:
-        """One row per branch of :func:`best_branches` with its ``formatted`` text and its ``loss_mask``.
+    def format(self, turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+        """Each branch of :func:`best_branches` as ``formatted`` text with its ``loss_mask``.
 
-        The mask lists the ``start`` (from 0) and ``length``, in code points, of every text of the trained role. A
-        null role or text is empty. A branch becomes one value, so it must fit in a task's memory; a thread need not.
+        A row is one ``part`` (from 0) of the branch's ``n_parts``, with up to ``part_turns`` whole turns; end to end
+        they are the conversation. The mask lists the ``start`` (from 0) and ``length``, in code points of the part, of
+        every text of the trained role. A null role or text is empty. Other columns are ignored.
         """
-        keys = [*BRANCH_KEY, "branch_score"]
+        part_key = [*BRANCH_KEY, "part"]
         parts = add_columns(
             turns,
+            part=f"turn DIV {part_turns}",
+            n_parts=f"(n_turns - 1) DIV {part_turns} + 1",
             head=f"concat({literal(self.start)}, {self.escape('role')}, {literal(self.separator)})",
             body=self.escape("text"),
         )
         written = add_columns(parts, written=f"concat(head, body, {literal(self.end)})", length="length(body)")
-        so_far = f"sum(length(written)) OVER (PARTITION BY {listed(BRANCH_KEY)} ORDER BY turn)"
+        so_far = f"sum(length(written)) OVER (PARTITION BY {listed(part_key)} ORDER BY turn)"
         placed = add_columns(written, start=f"{so_far} - length - {len(self.end)}")
         return aggregate(
             placed,
-            keys,
+            [*part_key, "n_parts", "branch_score"],
             formatted="array_join(sort_array(collect_list(struct(turn, written))).written, '')",
             loss_mask=f"sort_array(collect_list(IF(role = {literal(self.trained_role)}, struct(start, length), NULL)))",
         )
 
     def parse(self, formatted: str = "formatted") -> str:
-        """The turns of a formatted conversation, as an array of ``role`` and ``text``."""
+        """The turns of a formatted conversation, or of a part of one, as an array of ``role`` and ``text``."""
         turns = f"filter(split({formatted}, {literal(_pattern(self.end))}), turn -> turn != '')"
         head, body = (f"split_part(turn, {literal(self.separator)}, {part})" for part in (1, 2))
         role = self.unescape(f"substring({head}, {len(self.start) + 1})")
