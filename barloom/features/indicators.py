@@ -30,16 +30,22 @@ DEFAULT_WINDOWS = {
 }
 PPO_FAST, PPO_SLOW, PPO_SIGNAL = 12, 26, 9
 BAND_DEVIATIONS = 2
+# Smoothed moves below this are about to underflow, and their ratio can no longer be trusted.
+_FADED = 1e-280
 
 
 @dataclass(frozen=True)
 class Formula:
-    """An indicator's expressions, in the order in which they are evaluated, and how far ``back`` they look."""
+    """An indicator's expressions, in the order in which they are evaluated, and how far ``back`` they look.
+
+    ``carry`` is for what has no horizon. It trims the overlap that windows have used up, so it comes last of all.
+    """
 
     windows: Callable[[SeriesFrame], dict[str, str]] = lambda series: {}
     smoothed: dict[str, Decayed] = field(default_factory=dict)
     outputs: dict[str, str] = field(default_factory=dict)
     finish: Callable[[SeriesFrame], SeriesFrame] = lambda series: series
+    carry: Callable[[SeriesFrame], SeriesFrame] = lambda series: series
     back: int = 0
     needs: tuple[str, ...] = ("close",)
 
@@ -61,14 +67,26 @@ def _exponential_average(window: int) -> Formula:
 
 
 def _relative_strength(window: int) -> Formula:
-    """Smoothed gains as a share of all smoothed moves; 100 while there has been no loss."""
-    decay = 1 - 1 / window
+    """Smoothed gains as a share of all smoothed moves; 100 while there has been no loss.
+
+    While the close stands still, gains and losses fade alike, so the share holds however long that lasts.
+    """
+    name, decay = f"rsi{window}", 1 - 1 / window
+    share = "IF(_loss = 0, 100, 100 * (_gain / (_gain + _loss)))"
+
+    def hold_when_faded(series: SeriesFrame) -> SeriesFrame:
+        if not decay:
+            return series
+        held = series.fill_forward(_strength=f"IF(_gain + _loss < {double(_FADED)}, NULL, {share})")
+        return held.add(**{name: f"IF({name} IS NULL, NULL, coalesce(_strength, 100))"})
+
     return Formula(
         smoothed={
             "_gain": Decayed(f"IF(_change < 0, 0, _change) / {window}", decay, "_seen"),
             "_loss": Decayed(f"IF(_change > 0, 0, -_change) / {window}", decay, "_seen"),
         },
-        outputs={f"rsi{window}": f"IF(_seen >= {window}, IF(_loss = 0, 100, 100 * (_gain / (_gain + _loss))), NULL)"},
+        outputs={name: f"IF(_seen >= {window}, {share}, NULL)"},
+        carry=hold_when_faded,
         back=memory(decay) + 1,
     )
 
@@ -97,7 +115,7 @@ def _on_balance_volume(_: None) -> Formula:
         totalled = series.running_sum(obv=f"IF(_change < 0, -{volume}, {volume})")
         return totalled.add(obv=f"IF(volume IS NULL, NULL, try_cast(obv AS {kind}))")
 
-    return Formula(outputs={"obv": "volume"}, finish=add_up, back=1, needs=("close", "volume"))
+    return Formula(outputs={"obv": "volume"}, carry=add_up, back=1, needs=("close", "volume"))
 
 
 def _typical_price(_: None) -> Formula:
@@ -207,7 +225,8 @@ class Indicators(Step):
         ).add(_change=denoised("close - coalesce(_previous, close)"))
         series = add_decayed_sums(series, **{name: term for f in formulas for name, term in f.smoothed.items()})
         series = series.add_features(**{name: sql for f in formulas for name, sql in f.outputs.items()})
-        # A running total trims the overlap that windows have used up, so the furthest-looking formulas finish first.
-        for formula in sorted(formulas, key=lambda formula: -formula.back):
+        for formula in formulas:
             series = formula.finish(series)
+        for formula in formulas:
+            series = formula.carry(series)
         return series.keep_complete(name for name in series.features if name not in known) if self.drop_na else series

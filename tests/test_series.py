@@ -67,6 +67,18 @@ def test_recurrences_match_a_single_pass_across_segments(spark, tune):
         np.testing.assert_allclose(result[name], expected, rtol=1e-9, atol=1e-9, err_msg=name)
 
 
+@pytest.mark.parametrize("group_rows", [1000, 1_000_000])
+def test_the_strength_index_holds_through_a_flat_run_of_any_length(spark, tune, group_rows):
+    tune(GROUP_ROWS, group_rows)
+    moves = random_walk(300, seed=5)
+    closes = np.r_[[moves[0]] * 100, moves, [moves[-1]] * 110_000, moves[-1] - 1]
+
+    strength = in_time_order(run_steps(minute_bars(spark, closes), Indicators(["RSI"])))["rsi14"]
+
+    before = step_by_step(closes[:400])["rsi14"]
+    np.testing.assert_allclose(strength, np.r_[before, [before[399]] * 110_000, 0], rtol=1e-9, atol=1e-9)
+
+
 def test_the_newest_row_needs_only_the_final_segment(spark, tune):
     series = stored_series(frame(spark, PRICE_DATA, bars(random_walk(241, seed=3)) + bars([1, 2], instrument_id=2)))
     step = RollingStats([7, 13])
