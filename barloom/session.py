@@ -30,6 +30,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Listing a table's few hundred partition folders is quicker than starting a job with a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # A batch for Python is buffered several times outside the heap, and the allocators keep what they once needed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
@@ -91,6 +93,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Spark then knows their real size, and so whether to broadcast them in later joins.
     """
+    apply_runtime_defaults(rows.sparkSession)
     folder = new_work_folder(rows.sparkSession, "rows")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
