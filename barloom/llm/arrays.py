@@ -58,11 +58,18 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and would else keep the most that any of them needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts. Null texts become empty."""
+    """Consecutive slices of whole texts, after which their working memory is released. Null texts become empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for first, end in bounded_ranges(offsets_of(sizes + 1), most_bytes):
         yield texts[first:end].fill_null("")
+    release_freed_memory()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
