@@ -4,10 +4,14 @@ Each message names the one that it answers, so a thread is a tree and every path
 conversation. Self-joins that double their reach each time give every path its length and score in logarithmically
 many steps. The best paths are unfolded through the same joins, and only then joined to their texts and formatted.
 A conversation is written in parts of a bounded number of turns, so that no task holds a very long one whole.
+
+The self-joins move only ids and scores. The texts of ordinary threads are shuffled once, by thread, however many there
+are. Those of very long threads are spread by message and then by part; :func:`apart_by_length` keeps the two apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,14 +19,15 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, listed, literal
 from barloom.operators.ranking import last_per_key, number_rows
-from barloom.operators.skew import GroupSizes, broadcast_if_small, look_up
-from barloom.session import materialize_and_measure
+from barloom.operators.skew import GroupSizes, look_up
+from barloom.session import materialize, materialize_and_measure
 
 BRANCH_KEY = ("conv_id", "branch")
 # Turns in one part of a formatted conversation. All but the very longest conversations are a single part.
 PART_TURNS = 1024
 
 _MESSAGE_KEY = ["conv_id", "message_id"]
+_PLACE = ["branch", "branch_score", "n_turns", "turn"]
 
 
 def reply_chains(turns: DataFrame) -> DataFrame:
@@ -46,14 +51,13 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     return numbered.selectExpr(*_MESSAGE_KEY, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score")
 
 
-def _climb(links: DataFrame) -> list[DataFrame]:
+def _climb(links: DataFrame, has_large_tree: bool) -> list[DataFrame]:
     """Table ``k`` has a message's ``ancestor`` ``2 ** k`` steps up, and the length and score of the path below it.
 
     A message appears for the last time where it reaches its root. One on or below a circle of replies never does.
     """
     level, n_climbing = materialize_and_measure(links, "count(ancestor)")
-    levels, has_large_tree = [level], GroupSizes.measure(level, ["conv_id"]).is_skewed
-    on, n_before = ["conv_id", "ancestor"], None
+    levels, on, n_before = [level], ["conv_id", "ancestor"], None
     while n_climbing not in (0, n_before):
         below = level.where("ancestor IS NOT NULL")
         everyone = below.unionByName(_rooted(levels))
@@ -73,6 +77,13 @@ def _rooted(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).where("ancestor IS NULL")
 
 
+def _place_by_thread(texts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Give the messages of short threads their places on the paths, by a join that leaves each thread in one task."""
+    places = aggregate(paths, ["conv_id"], places=f"collect_list(struct(message_id AS id, {listed(_PLACE)}))")
+    own_places = "inline(filter(places, place -> place.id = message_id))"
+    return texts.join(places, "conv_id").selectExpr("conv_id", "role", "text", own_places)
+
+
 def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """The turns of each thread's ``n_branches`` best paths from a root to a leaf.
 
@@ -87,8 +98,11 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     scored = messages.dropna(subset=_MESSAGE_KEY).selectExpr(
         *_MESSAGE_KEY, "parent_id", "role", "text", "coalesce(nanvl(double(score), 0D), 0D) AS score"
     )
-    links = last_per_key(scored, _MESSAGE_KEY, ["score", "parent_id"])
-    levels = _climb(links.selectExpr(*_MESSAGE_KEY, "parent_id AS ancestor", "1L AS n_turns", "score AS total"))
+    sizes = GroupSizes.measure(messages.where("conv_id IS NOT NULL"), ["conv_id"], PART_TURNS)
+    links = last_per_key(scored, _MESSAGE_KEY, ["score", "parent_id"]).selectExpr(
+        *_MESSAGE_KEY, "parent_id AS ancestor", "1L AS n_turns", "score AS total"
+    )
+    levels = _climb(links, sizes.is_skewed)
 
     answered = levels[0].selectExpr("conv_id", "ancestor AS message_id").distinct()
     leaves = _rooted(levels).join(answered, _MESSAGE_KEY, "left_anti")
@@ -96,17 +110,30 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     paths = leaves.selectExpr(
         *_MESSAGE_KEY, f"{rank} AS branch", "total / n_turns AS branch_score", "n_turns", "n_turns - 1 AS turn"
     ).where(f"branch <= {n_branches}")
-    placement = [*BRANCH_KEY, "branch_score", "n_turns", "turn"]
     for power, level in reversed(list(enumerate(levels[:-1]))):
         jumps = level.where("ancestor IS NOT NULL").select(*_MESSAGE_KEY, "ancestor")
         both = paths.join(jumps, _MESSAGE_KEY, "left").selectExpr(
-            *placement, "posexplode(array(message_id, ancestor)) AS (jumped, message_id)"
+            "conv_id", *_PLACE, "posexplode(array(message_id, ancestor)) AS (jumped, message_id)"
         )
         paths = add_columns(both.where("message_id IS NOT NULL"), turn=f"turn - jumped * {1 << power}L")
 
     texts = last_per_key(scored, _MESSAGE_KEY, ["score", "parent_id", "role", "text"])
-    chosen = broadcast_if_small(*materialize_and_measure(paths, "count(*)"))
-    return texts.join(chosen, _MESSAGE_KEY).select(*placement, "role", "text")
+    chosen = materialize(paths)
+    placed = texts.join(chosen, _MESSAGE_KEY) if sizes.is_skewed else _place_by_thread(texts, chosen)
+    return placed.select("conv_id", *_PLACE, "role", "text")
+
+
+def apart_by_length(rows: DataFrame, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a ``job`` that treats each ``conv_id`` by itself on the ordinary and on the very long threads separately.
+
+    The result is that of one run over all rows with a ``conv_id``, but only the long threads pay for being spread.
+    """
+    rows = rows.where("conv_id IS NOT NULL")
+    sizes = GroupSizes.measure(rows, ["conv_id"], PART_TURNS)
+    if not sizes.is_skewed:
+        return job(rows)
+    short, long = (rows.join(sizes.large, "conv_id", how) for how in ("anti", "semi"))
+    return job(short).unionByName(job(long))
 
 
 def _pattern(text: str) -> str:
@@ -179,3 +206,8 @@ class ChatTemplate:
         """The texts under a conversation's loss mask, as an array."""
         masked = f"substring({formatted}, int(span.start) + 1, span.length)"
         return f"transform({loss_mask}, span -> {self.unescape(masked)})"
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text``, read by :func:`reply_chains`, as formatted parts."""
+    return apart_by_length(turns, lambda some: template.format(best_branches(reply_chains(some))))

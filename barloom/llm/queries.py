@@ -67,8 +67,7 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as text in the default chat template, with the spans that a model should learn."""
-    messages = chat.reply_chains(read_table(spark, data_dir, CONVERSATIONS))
-    return chat.ChatTemplate().format(chat.best_branches(messages))
+    return chat.format_conversations(read_table(spark, data_dir, CONVERSATIONS))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
