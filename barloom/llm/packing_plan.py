@@ -11,6 +11,10 @@ weight multiplied up, and one used too often down, until use matches the histogr
 
 The fractional solution is rounded by walking the same table to draw configurations and giving each a whole number
 of sequences. As pieces run out, the program is solved again for those that remain.
+
+The discount alone hardly tells a full sequence from one with a gap of a token or two, and such gaps add up. A first
+attempt therefore discounts every gap further. It suits corpora with enough short pieces to fill all sequences, and
+ends the search if it meets the lower bound. If not, the program is also solved without that; the better plan wins.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ import numpy as np
 
 # A configuration that left a whole sequence empty would be discounted by e to this power; doubles allow about 700.
 SHARPNESS = 600.0
+# Per attempt, a configuration that leaves any room is also discounted by e to this power.
+GAP_PENALTIES = (8.0, 0.0)
 FIRST_UPDATES, LATER_UPDATES = 60, 4
 # Rounding gives a configuration this share of the sequences that it could have, which leaves room for the others.
 ROUNDING_SHARE = 0.4
@@ -35,11 +41,11 @@ Configuration = tuple[int, ...]
 class ConfigurationProgram:
     """The weight of each length, and ``ways[room]``: the total weight of all ways to fill so much room."""
 
-    def __init__(self, demand: np.ndarray):
+    def __init__(self, demand: np.ndarray, gap_penalty: float = 0.0):
         self.capacity = len(demand) - 1
         self.weights = demand / demand.sum()
         self._fullness = np.arange(len(demand)) / self.capacity
-        self._discounts = self.ways = np.exp(-SHARPNESS * self._fullness)
+        self._discounts = self.ways = np.exp(-SHARPNESS * self._fullness - gap_penalty * (self._fullness > 0))
 
     def price(self) -> np.ndarray:
         """Fill the knapsack table. Returns how often the fractional solution uses each length."""
@@ -78,12 +84,21 @@ def plan_sequences(histogram: np.ndarray, seed: int = 0) -> Counter[Configuratio
 
     The histogram runs from 0, which must not occur, to the capacity. A configuration lists its longest piece first.
     """
+    lower_bound, plans = -(-int(histogram @ np.arange(len(histogram))) // (len(histogram) - 1)), []
+    for gap_penalty in GAP_PENALTIES:
+        plans.append(_solve_and_round(histogram, gap_penalty, seed))
+        if plans[-1].total() == lower_bound:
+            break
+    return min(plans, key=Counter.total)
+
+
+def _solve_and_round(histogram: np.ndarray, gap_penalty: float, seed: int) -> Counter[Configuration]:
     remaining, random = histogram.astype(np.int64), np.random.default_rng(seed)
     plan = +Counter({(len(histogram) - 1,): int(histogram[-1])})
     remaining[-1] = 0
     if not remaining.any():
         return plan
-    program = ConfigurationProgram(remaining)
+    program = ConfigurationProgram(remaining, gap_penalty)
     program.solve(remaining, FIRST_UPDATES)
     while remaining.any():
         solved_for, enough = remaining.copy(), RESOLVE_AT * remaining.sum()

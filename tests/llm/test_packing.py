@@ -47,6 +47,11 @@ def test_usual_lengths_are_packed_near_the_lower_bound(n_pieces):
     assert n_sequences(lengths, 512) <= 1.002 * lengths.sum() / 512 + 2
 
 
+def test_small_gaps_do_not_add_up_to_extra_sequences():
+    lengths = np.random.default_rng(7).lognormal(6, 1.1, 80_000).astype(int) % 2048 + 1
+    assert n_sequences(lengths, 2048) <= -(-lengths.sum() // 2048) + 1
+
+
 @pytest.mark.parametrize("length, expected", [(1, 1), (683, 500), (1024, 500), (1025, 1000), (2048, 1000)])
 def test_pieces_of_one_length(length, expected):
     assert n_sequences(np.full(1000, length), 2048) == expected
