@@ -164,7 +164,7 @@ def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screen of all series on their newest cleaned bar: close, average, z-score, strength and regime."""
     plan = FeaturePlan((Clean(), Indicators(["SMA", "RSI"]), RollingStats([20], ["zscore"]), Regime(one_hot=False)))
     closes = _series(spark, data_dir).with_features(["close"])
-    newest = plan.apply(closes.reserve(plan.back).final_segments()).newest()
+    newest = plan.apply(closes.reserve(plan.back)).newest()
     named = with_ticker(newest, read_table(spark, data_dir, INSTRUMENTS), "left")
     return named.selectExpr(*BAR_KEY, "ticker", "close", "sma20", "close_z20", "rsi14", "regime")
 

@@ -197,12 +197,6 @@ class SeriesFrame:
         position = f"row_number() {series.over()}"
         return series.add(_position=f"bigint({position})", _remaining=f"{length} - {position}")
 
-    def final_segments(self) -> SeriesFrame:
-        """Skip all but the last segment of long series. Windows stay right, but whole-series calculations do not."""
-        if not self._is_cut:
-            return self
-        return self.keep_series(f"_segment IN ({_UNCUT}, (_length - 1) DIV {self.layout.groups.limit})")
-
     def newest(self) -> DataFrame:
         """The last row of each series."""
         return self.numbered().keep("_remaining = 0").result()

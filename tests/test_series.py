@@ -4,16 +4,18 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.features.cleaning import Clean
 from barloom.features.indicators import Indicators
+from barloom.features.queries import market_snapshot
 from barloom.features.rolling import Lags, RollingStats
 from barloom.features.steps import any_series, run_steps, stored_series
 from barloom.operators.smoothing import memory, span_decay
-from barloom.schemas import PRICE_DATA
+from barloom.schemas import INSTRUMENTS, PRICE_DATA
 from barloom.session import GROUP_ROWS
-from tests.helpers import assert_same_rows, at, bars, frame, random_walk, table
+from tests.helpers import arrow_rows, assert_same_rows, at, bars, frame, physical_plan, random_walk, table
 
 
 def minute_bars(spark, closes):
@@ -79,16 +81,30 @@ def test_the_strength_index_holds_through_a_flat_run_of_any_length(spark, tune,
     np.testing.assert_allclose(strength, np.r_[before, [before[399]] * 110_000, 0], rtol=1e-9, atol=1e-9)
 
 
-def test_the_newest_row_needs_only_the_final_segment(spark, tune):
+def test_the_newest_row_is_right_when_it_is_alone_in_its_segment(spark, tune):
     series = stored_series(frame(spark, PRICE_DATA, bars(random_walk(241, seed=3)) + bars([1, 2], instrument_id=2)))
     step = RollingStats([7, 13])
     whole = table(run_steps(series, step).newest())
 
     tune(GROUP_ROWS, 60)
 
-    final = series.reserve(step.back).final_segments()
-    assert final.result().count() == 1 + 2
-    assert_same_rows(run_steps(final, step).newest(), whole)
+    assert_same_rows(run_steps(series, step).newest(), whole)
+
+
+def test_the_snapshot_keeps_the_strength_from_before_a_wholly_flat_segment(spark, tune, tmp_path):
+    moves = random_walk(300, seed=5)
+    closes = np.r_[moves, [moves[-1]] * 52_000]
+    times = [at("2024-01-02") + timedelta(minutes=minute) for minute in range(len(closes))]
+    pq.write_table(arrow_rows(PRICE_DATA, bars(closes, interval="1m", times=times)), tmp_path / "price_data.parquet")
+    pq.write_table(arrow_rows(INSTRUMENTS, [(1, "A")]), tmp_path / "instruments.parquet")
+    tune(GROUP_ROWS, 1_000_000)
+    whole = table(market_snapshot(spark, str(tmp_path)))
+
+    tune(GROUP_ROWS, 1000)
+
+    cut = market_snapshot(spark, str(tmp_path))
+    assert "_segment" in physical_plan(cut) and whole["rsi14"][0].as_py() < 100
+    assert_same_rows(cut, whole)
 
 
 @pytest.mark.parametrize("windows", [[1, 2, 7, 13], [5, 101, 250]])
