@@ -2,46 +2,74 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
+from barloom.functions.columns import add_columns, listed, literal, literals
 from barloom.functions.intervals import IS_KNOWN, bar_partition
-from barloom.functions.times import EARLIEST, LATEST
+from barloom.functions.times import DAY_MICROS, EARLIEST, LATEST
 from barloom.schemas import PARTITION, TableSpec
 from barloom.session import BROADCAST_ROWS
 
+# Spans of one interval that a filter tells apart. Only the widest gaps between ranges are skipped.
+MAX_SPANS = 4
+
+_MONTH_MICROS = 31 * DAY_MICROS
+# Ranges are pooled by the month of their start. Those further than this from 1970 share one, which bounds the pools.
+_MOST_MONTHS = 1200
+
+Span = tuple[int, int]
+
+
+def covering_spans(spans: Sequence[Span]) -> list[Span]:
+    """At most :data:`MAX_SPANS` spans, more than a month apart, that hold all the given ones."""
+    starts, ends = zip(*sorted(spans))
+    reach = list(accumulate(ends, max))
+    gaps = [(starts[place] - reach[place - 1], place) for place in range(1, len(starts))]
+    cuts = sorted(place for width, place in nlargest(MAX_SPANS - 1, gaps) if width > _MONTH_MICROS)
+    return [(starts[first], reach[end - 1]) for first, end in pairwise([0, *cuts, len(starts)])]
+
 
 @dataclass(frozen=True)
 class Asked:
-    """What some ranges ask for: per interval the ``spans`` of their times in microseconds, and which ``series``.
+    """What some ranges ask for: a few ``spans`` of time in microseconds per interval, and which ``series``.
 
-    Ranges have ``bar_interval`` and bounds that are open where null. All unknown intervals share the span of ``''``.
+    Ranges have ``bar_interval`` and bounds that are open where null. All unknown intervals share the spans of ``''``.
     """
 
-    spans: dict[str, tuple[int, int]]
+    spans: list[tuple[str, Span]]
     series: DataFrame
     n_series: int
 
     @classmethod
     def by(cls, ranges: DataFrame, keys: Sequence[str] = ("bar_interval",)) -> Asked:
-        found = aggregate(
-            add_columns(ranges, known=f"IF({IS_KNOWN}, bar_interval, '')"),
-            ["known"],
-            since=f"min(unix_micros(coalesce(range_start, {EARLIEST})))",
-            until=f"max(unix_micros(coalesce(range_end, {LATEST})))",
-            n_series=f"count(DISTINCT {listed(keys)})",
-        ).collect()
-        spans = {row.known: (row.since, row.until) for row in found}
-        return cls(spans, ranges.select(*keys).distinct(), sum(row.n_series for row in found))
+        since, until = f"unix_micros(nvl(range_start, {EARLIEST}))", f"unix_micros(nvl(range_end, {LATEST}))"
+        pooled = add_columns(
+            ranges,
+            known=f"IF({IS_KNOWN}, bar_interval, '')",
+            pool=f"least(greatest({since} DIV {_MONTH_MICROS}, -{_MOST_MONTHS}), {_MOST_MONTHS})",
+        )
+        measures = map(F.expr, (f"min({since})", f"max({until})", f"count(DISTINCT {listed(keys)})"))
+        pools_and_total = pooled.groupingSets([["known", "pool"], []], "known", "pool").agg(*measures)
+        pools, n_series = defaultdict(list), 0
+        for interval, _, first, last, count in pools_and_total.collect():
+            if interval is None:
+                n_series = count
+            else:
+                pools[interval].append((first, last))
+        spans = [(interval, span) for interval in sorted(pools) for span in covering_spans(pools[interval])]
+        return cls(spans, ranges.select(*keys).distinct(), n_series)
 
     def in_spans(self, bars: DataFrame) -> DataFrame:
         """Filter bars by interval and time and, if they are read from a written table, by partition."""
         conditions = []
-        for interval, bounds in sorted(self.spans.items()):
+        for interval, bounds in self.spans:
             since, until = (f"timestamp_micros({micros})" for micros in bounds)
             parts = [
                 f"bar_interval = {literal(interval)}" if interval else f"NOT {IS_KNOWN}",
@@ -61,7 +89,7 @@ class Asked:
 
 
 def asked_bars(bars: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Leave out the bars outside all that the ranges of their interval span."""
+    """Leave out the bars outside a few spans that hold all the ranges of their interval."""
     return Asked.by(ranges).in_spans(bars)
 
 

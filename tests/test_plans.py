@@ -10,10 +10,11 @@ import pytest
 from barloom.catalog import all_queries
 from barloom.market.instruments import with_instrument_id, with_ticker
 from barloom.market.requests import one_request, scan_store, valid_requests
+from barloom.operators.pruning import MAX_SPANS, Asked
 from barloom.schemas import FORECAST_REQUESTS, INSTRUMENTS, PRICE_DATA
 from barloom.serving.forecasts import Lookback
 from barloom.session import BROADCAST_ROWS, GROUP_ROWS
-from tests.helpers import at, bars, frame, physical_plan, run_sql
+from tests.helpers import at, bars, column, frame, physical_plan, run_sql
 
 
 def plan_of(spark, data_dir, name):
@@ -106,6 +107,20 @@ def test_a_narrow_request_reads_only_its_partitions(spark, warehouse):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_time", plan) and answer.count() == 5
 
 
+def test_ranges_years_apart_skip_the_widest_gaps_between_them(spark, warehouse):
+    times = [at(f"{year}-06-15") for year in range(1995, 2026)]
+    warehouse.table(PRICE_DATA).replace(frame(spark, PRICE_DATA, bars(range(len(times)), times=times)))
+    closed = [("1d", at(f"{year}-06-01"), at(f"{year}-06-15")) for year in (2004, 2006, 2015)]
+    odd = [("1d", None, times[1]), ("1d", times[-1], None), ("1h", times[3], times[2]), ("7m", None, None)]
+    asked = Asked.by(frame(spark, "bar_interval string, range_start timestamp, range_end timestamp", closed + odd))
+
+    read = asked.in_spans(warehouse.read(PRICE_DATA))
+
+    assert [interval for interval, _ in asked.spans].count("1d") == MAX_SPANS and asked.n_series == 3
+    assert [time.year for time in column(read, "date_time")] == [1995, 1996, 2004, 2005, 2006, 2015, 2025]
+    assert re.search(r"PartitionFilters: .*>= 1d-2015.*<= 1d-2015", physical_plan(read))
+
+
 @pytest.fixture
 def shuffling(spark):
     """A session that broadcasts no growing table and merges no partitions, as on very large data."""
