@@ -5,15 +5,13 @@ a source with weight ``w`` may not start before slot ``floor(j / w)``, and is du
 each slot to the released block that is due first meets every deadline. After any number of slots, every source is
 therefore less than one block away from its share.
 
-With weights in whole numbers the schedule repeats after their sum. One period is worked out ahead, and each document
-finds its slot from it and from a prefix sum, without a sequential pass over the corpus.
+Weights are not rounded. The blocks get their slots in a narrow table of their own, and each document finds its block
+from a prefix sum, without a sequential pass over the corpus.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from heapq import heappop, heappush
+from collections.abc import Mapping
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,20 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate
+from barloom.llm.deadlines import assign_slots
 from barloom.llm.prefix_sums import running_totals
 from barloom.llm.tables import make_room
-from barloom.session import materialize_and_measure
+from barloom.operators.skew import look_up_sized
+from barloom.session import materialize, materialize_and_measure
 
 # The key of the weight that all sources without one of their own share, as do documents without a source.
 OTHERS = None
 TEXT_SIZE = "length(text)"
 # About the characters of one training sequence.
 BLOCK_SIZE = 8192
-# Weights are rounded down to whole slots of a period of at most this length, which also bounds what is broadcast.
-MAX_PERIOD = 50_400
 MAX_SOURCES = 1000
 
 _OUTPUTS = ("block", "block_offset", "release", "deadline", "slot", "selected")
+# A time this close to a whole slot is that slot, so that floating-point error does not widen a block's window.
+_TOLERANCE = 1e-6
+# The blocks of a large source are listed in runs of this length, spread over tasks.
+_RUN_BLOCKS = 50_000
 
 Weights = Mapping[str | None, float]
 
@@ -63,69 +65,62 @@ def tempered_weights(
     return {source: quota / sum(quotas.values()) for source, quota in quotas.items()}
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of one period that go to each source, which gets ``shares[source]`` of them."""
-    period, slots, ready = sum(shares), [[] for _ in shares], []
-    releases = defaultdict(list, {0: list(range(len(shares)))})
-    for slot in range(period):
-        for source in releases.pop(slot, []):
-            heappush(ready, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heappop(ready)
-        slots[source].append(slot)
-        releases[max(len(slots[source]) * period // shares[source], slot + 1)].append(source)
-    return slots
-
-
-def _with_streams(docs: DataFrame, sources: Sequence[str | None]) -> DataFrame:
-    """Add ``_stream``: the place of the document's source in ``sources``, where the first stands for all others."""
-    named = pa.table({"_source": pa.array(sources, pa.string()), "_stream": range(len(sources))})
-    joined = docs.join(F.broadcast(docs.sparkSession.createDataFrame(named)), F.expr("source = _source"), "left")
-    return add_columns(joined, _stream="coalesce(_stream, 0)").drop("_source")
-
-
-def _small_table(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple[int, ...]]) -> DataFrame:
-    columns = {name: pa.array([row[place] for row in rows], pa.int64()) for place, name in enumerate(names)}
-    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+def _weight_table(spark: SparkSession, weights: Weights) -> tuple[DataFrame, int]:
+    """Rows of ``_source``, ``_weight`` and ``_stream``, a name that is empty for all others, and their number."""
+    if len(weights) > MAX_SOURCES or not all(0 <= weight < float("inf") for weight in weights.values()):
+        raise ValueError(f"Give at most {MAX_SOURCES} weights, each finite and not negative")
+    columns = [pa.array(list(weights), pa.string()), pa.array(map(float, weights.values()), pa.float64())]
+    named = spark.createDataFrame(pa.table(columns, ["_source", "_weight"]))
+    return add_columns(named, _stream="coalesce('=' || _source, '')"), len(weights)
+
+
+def _timed_blocks(streams: DataFrame, block_size: int) -> DataFrame:
+    """Cut each stream's ``_total`` into blocks, with the ``release``, ``deadline`` and ``selected`` of its weight."""
+    streams, weight_sum, supply, span = materialize_and_measure(
+        add_columns(streams, _last=f"(_total - 1) DIV {block_size}"),
+        "coalesce(sum(_weight), 0)",
+        "coalesce(min(_total / _weight), 0)",
+        "coalesce(max((_last + 1) / _weight), 0)",
+    )
+    if weight_sum * span >= 2**62:
+        raise ValueError("The weights are too far apart for 64-bit slot numbers")
+    runs = add_columns(streams, _first=f"explode(sequence(0L, _last, {_RUN_BLOCKS}L))").repartition("_stream", "_first")
+    blocks = add_columns(runs, _block=f"explode(sequence(_first, least(_first + {_RUN_BLOCKS - 1}, _last)))")
+    return blocks.selectExpr(
+        "_stream",
+        "_block",
+        f"floor(_block * ({weight_sum}D / _weight) + {_TOLERANCE}D) AS release",
+        f"ceil((_block + 1) * ({weight_sum}D / _weight) - {_TOLERANCE}D) AS deadline",
+        f"_block * {block_size} < greatest(rint(_weight * {supply}D), 1) AS selected",
+    )
 
 
 def schedule(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add every row's place in the mixture. ``weights`` are shares of ``size``, a SQL expression, per ``source``.
 
     A document belongs to the ``block`` of its source in which it starts, at ``block_offset``. The block has a
-    ``release``, a ``deadline`` and, from the first to just before the second, its ``slot``. The mixture holds its
-    weights until a source runs out; the documents up to there are ``selected``, and the others follow in later slots.
+    ``release``, a ``deadline`` and, from the first to just before the second, its ``slot``. The mixture is as large as
+    it can be before a source runs out, and the blocks that start within their source's share of it are ``selected``.
+    So every source with a weight takes part, even if it is so light that its slot follows some unselected ones.
 
-    A null or empty text has size 1. A weight without documents is ignored. Documents without a weight, or with one
-    below a slot per period, have no slot and are not selected. Repeated rows are scheduled like any others. Columns
-    with the names of the added ones are replaced.
+    A null or empty text has size 1. A weight without documents is ignored. Documents without a weight above zero have
+    no slot and are not selected. Repeated rows are scheduled like any others. Columns with the names of the added ones
+    are replaced.
     """
-    if len(weights) > MAX_SOURCES or not all(0 <= weight < float("inf") for weight in weights.values()):
-        raise ValueError(f"Give at most {MAX_SOURCES} weights, each finite and not negative")
-    sources = [OTHERS, *sorted(source for source in weights if source is not OTHERS)]
-    sized = add_columns(_with_streams(make_room(docs, *_OUTPUTS), sources), _amount=_at_least_one(size))
-    laid_out, totals = running_totals(sized, "_stream", ["doc_id", "_amount"], "_amount")
-
-    n_blocks = {stream: -(-total // block_size) for stream, total in sorted(totals.collect())}
-    present = {stream: weights[sources[stream]] for stream in n_blocks if weights.get(sources[stream])}
-    rounded = {stream: int(weight / sum(present.values()) * MAX_PERIOD + 1e-6) for stream, weight in present.items()}
-    shares = {stream: share for stream, share in rounded.items() if share}
-    period, slots = sum(shares.values()), dict(zip(shares, earliest_deadline_first(list(shares.values()))))
-    first_missing = [n_blocks[s] // share * period + slots[s][n_blocks[s] % share] for s, share in shares.items()]
-
-    spark = docs.sparkSession
-    turns = [(stream, turn, slot) for stream in shares for turn, slot in enumerate(slots[stream])]
-    blocks = add_columns(laid_out, block=f"_before DIV {block_size}", block_offset=f"_before % {block_size}")
-    weighted = blocks.join(_small_table(spark, ["_stream", "_share"], list(shares.items())), "_stream", "left")
-    in_period = add_columns(weighted, _turn="block % _share").join(
-        _small_table(spark, ["_stream", "_turn", "_slot"], turns), ["_stream", "_turn"], "left"
-    )
-    timed = add_columns(
-        in_period,
-        release=f"block * {period} DIV _share",
-        deadline=f"((block + 1) * {period} + _share - 1) DIV _share",
-        slot=f"block DIV _share * {period} + _slot",
+    table, n_weights = _weight_table(docs.sparkSession, weights)
+    sized = add_columns(make_room(docs, *_OUTPUTS), _source="source", _amount=_at_least_one(size))
+    named = look_up_sized(sized, table.drop("_weight"), n_weights, ["_source"], ["doc_id"], "left")
+    streamed = add_columns(named, _stream="coalesce(_stream, '')").drop("_source")
+    laid_out, totals = running_totals(streamed, "_stream", ["doc_id", "_amount"], "_amount")
+
+    blocks = materialize(_timed_blocks(totals.join(table.where("_weight > 0"), "_stream"), block_size))
+    slots, n_blocks = materialize_and_measure(
+        assign_slots(blocks).select("_stream", "_block", "release", "deadline", "slot", "selected"), "count(*)"
     )
-    return make_room(add_columns(timed, selected=f"coalesce(slot < {min(first_missing, default=0)}, false)"))
+    block = f"_before DIV {block_size}"
+    cut = add_columns(laid_out, _block=block, block=block, block_offset=f"_before % {block_size}")
+    placed = look_up_sized(cut, slots, n_blocks, ["_stream", "_block"], ["block_offset"], "left")
+    return make_room(add_columns(placed, selected="coalesce(selected, false)"))
 
 
 def mix(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from barloom.llm import mixing, queries
-from barloom.llm.mixing import OTHERS, earliest_deadline_first, mix, schedule, tempered_weights
+from barloom.llm import deadlines, mixing, queries
+from barloom.llm.deadlines import earliest_deadline_first
+from barloom.llm.mixing import OTHERS, mix, schedule, tempered_weights
 from tests.helpers import records
 from tests.llm.helpers import ODD_TEXTS, documents, sample_rows, with_clashes
 
@@ -23,15 +24,24 @@ def sources(spark, sizes):
     return documents(spark, [(doc_id, "ten chars.", None, name) for doc_id, name in enumerate(names)])
 
 
+def slots_in_one_pass(shares, n_blocks):
+    """The slot of each source's blocks, in whole-number arithmetic and without ranges."""
+    total, blocks = sum(shares.values()), [(name, block) for name in sorted(shares) for block in range(n_blocks[name])]
+    releases = [block * total // shares[name] for name, block in blocks]
+    due = [-(-(block + 1) * total // shares[name]) for name, block in blocks]
+    return dict(zip(blocks, earliest_deadline_first(releases, due)))
+
+
 @pytest.mark.parametrize("shares", [[1], [5, 3, 2], [50] + [1] * 50, [997, 2, 1], list(range(1, 40))])
 def test_a_period_never_strays_a_whole_block(shares):
-    owners = {slot: source for source, slots in enumerate(earliest_deadline_first(shares)) for slot in slots}
+    period = dict(enumerate(shares))
+    owners = {slot: source for (source, _), slot in slots_in_one_pass(period, period).items()}
     assert largest_deviation([owners[slot] for slot in range(sum(shares))] * 2, dict(enumerate(shares))) < 1
 
 
-@pytest.mark.parametrize("period", [mixing.MAX_PERIOD, 10])
-def test_the_mixture_holds_its_weights_until_a_source_runs_out(spark, monkeypatch, period):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", period)
+@pytest.mark.parametrize("width", [deadlines.RANGE_SLOTS, 10])
+def test_the_mixture_holds_its_weights_until_a_source_runs_out(spark, monkeypatch, width):
+    monkeypatch.setattr(deadlines, "RANGE_SLOTS", width)
     docs, weights = sources(spark, {"web": 3000, "books": 300, "code": 500}), {"web": 5, "books": 3, "code": 2}
     rows = records(schedule(docs.repartition(5), weights | {"absent": 4}, block_size=20), "slot", "block_offset")
     assert len(rows) == 3800 and all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
@@ -43,6 +53,33 @@ def test_the_mixture_holds_its_weights_until_a_source_runs_out(spark, monkeypatc
     assert [row.doc_id for row in mix(docs, weights, block_size=20).collect()] == [row["doc_id"] for row in selected]
 
 
+@pytest.mark.parametrize("width", [1, 7, 64])
+def test_ranges_give_the_same_slots_as_one_pass(spark, monkeypatch, width):
+    monkeypatch.setattr(deadlines, "RANGE_SLOTS", width)
+    random = np.random.default_rng(width)
+    shares = {f"s{n}": int(share) for n, share in enumerate([700, 311, 97, *random.integers(1, 30, 40)])}
+    n_blocks = {name: share // 2 + int(random.integers(1, 4)) for name, share in shares.items()}
+    rows = records(schedule(sources(spark, n_blocks), shares, block_size=10))
+    assert {(row["source"], row["block"]): row["slot"] for row in rows} == slots_in_one_pass(shares, n_blocks)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
+def test_very_light_sources_keep_their_shares_of_a_long_mixture(spark):
+    weights = {"web": 500_000, "light": 19, "rare": 4}
+    docs = sources(spark, {"web": 500, "light": 19, "rare": 4})
+    rows = records(schedule(docs, weights, size="IF(source = 'web', 1000, 1)", block_size=1))
+    assert Counter(row["source"] for row in rows if row["selected"]) == {"web": 500, "light": 19, "rare": 4}
+    for row in rows:
+        share = weights[row["source"]] / sum(weights.values())
+        assert abs(row["block"] - share * row["slot"]) < 1 and abs(row["block"] + 1 - share * (row["slot"] + 1)) < 1
+
+
+def test_a_source_with_a_share_below_one_block_is_in_the_mixture(spark):
+    docs = sources(spark, {"hot": 3600, "a": 900, "tiny": 1})
+    mixed = records(mix(docs, tempered_weights(docs), block_size=100))
+    assert Counter(row["source"] for row in mixed) == {"hot": 1800, "a": 900, "tiny": 1}
+
+
 def test_odd_rows_are_scheduled_and_unweighted_ones_are_left_without_a_slot(spark):
     rows = [(None, text, None, None) for text in [*ODD_TEXTS, *ODD_TEXTS, "x" * 3_000_000]]
     rows += [(1, "a", None, "unlisted"), (2, "b", None, "unwanted")]
