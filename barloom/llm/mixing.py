@@ -12,11 +12,9 @@ from a prefix sum, without a sequential pass over the corpus.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate
 from barloom.llm.deadlines import assign_slots
@@ -30,7 +28,6 @@ OTHERS = None
 TEXT_SIZE = "length(text)"
 # About the characters of one training sequence.
 BLOCK_SIZE = 8192
-MAX_SOURCES = 1000
 
 _OUTPUTS = ("block", "block_offset", "release", "deadline", "slot", "selected")
 # A time this close to a whole slot is that slot, so that floating-point error does not widen a block's window.
@@ -38,7 +35,8 @@ _TOLERANCE = 1e-6
 # The blocks of a large source are listed in runs of this length, spread over tasks.
 _RUN_BLOCKS = 50_000
 
-Weights = Mapping[str | None, float]
+# A weight per source, as a mapping or as rows of ``source`` and ``weight``.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def _at_least_one(size: str) -> str:
@@ -47,31 +45,38 @@ def _at_least_one(size: str) -> str:
 
 def tempered_weights(
     docs: DataFrame, exponent: float = 0.5, whole_share: float = 0.1, size: str = TEXT_SIZE
-) -> Weights:
+) -> DataFrame:
     """Weights that damp large sources, and that the corpus can meet without repeating a document.
 
     The smallest sources, which together hold ``whole_share`` of the corpus, are used whole. From there on a source's
-    weight grows only with its size to the power ``exponent``. Those beyond the :data:`MAX_SOURCES` largest are pooled.
+    weight grows only with its size to the power ``exponent``. Returns a row of ``source`` and ``weight`` for every
+    source; the documents without one count as one source, :data:`OTHERS`.
     """
     per_source = aggregate(docs, ["source"], size=f"sum({_at_least_one(size)})")
     per_source, total = materialize_and_measure(per_source, "coalesce(sum(size), 0)")
-    largest = per_source.where("source IS NOT NULL").orderBy(F.desc("size"), "source").limit(MAX_SOURCES - 1)
-    sizes = dict(largest.collect())
-    if rest := total - sum(sizes.values()):
-        sizes[OTHERS] = rest
-    rising = sorted(sizes.values())
-    knee = next((amount for amount, so_far in zip(rising, accumulate(rising)) if so_far >= whole_share * total), 1)
-    quotas = {source: min(amount, knee * (amount / knee) ** exponent) for source, amount in sizes.items()}
-    return {source: quota / sum(quotas.values()) for source, quota in quotas.items()}
+    # The window runs over distinct sizes, of which there are fewer than the square root of twice the total.
+    per_size = aggregate(per_source, ["size"], amount="sum(size)")
+    rising = add_columns(per_size, so_far="sum(amount) OVER (ORDER BY size)")
+    knee = rising.where(f"so_far >= {whole_share * total}D").selectExpr("coalesce(min(size), 1)").first()[0]
+    quotas = add_columns(per_source, quota=f"least(size, {knee} * pow(size / {knee}, {exponent}D))")
+    quota_sum = quotas.selectExpr("coalesce(sum(quota), 1)").first()[0]
+    return quotas.selectExpr("source", f"quota / {quota_sum}D AS weight")
 
 
 def _weight_table(spark: SparkSession, weights: Weights) -> tuple[DataFrame, int]:
     """Rows of ``_source``, ``_weight`` and ``_stream``, a name that is empty for all others, and their number."""
-    if len(weights) > MAX_SOURCES or not all(0 <= weight < float("inf") for weight in weights.values()):
-        raise ValueError(f"Give at most {MAX_SOURCES} weights, each finite and not negative")
-    columns = [pa.array(list(weights), pa.string()), pa.array(map(float, weights.values()), pa.float64())]
-    named = spark.createDataFrame(pa.table(columns, ["_source", "_weight"]))
-    return add_columns(named, _stream="coalesce('=' || _source, '')"), len(weights)
+    if isinstance(weights, Mapping):
+        columns = [pa.array(list(weights), pa.string()), pa.array(map(float, weights.values()), pa.float64())]
+        weights = spark.createDataFrame(pa.table(columns, ["source", "weight"]))
+    per_source = aggregate(weights, ["source"], _weight="IF(count(*) = 1, max(double(weight)), NULL)")
+    table, n_weights, n_valid = materialize_and_measure(
+        per_source.selectExpr("source AS _source", "_weight", "coalesce('=' || source, '') AS _stream"),
+        "count(*)",
+        "count(IF(_weight >= 0 AND _weight < double('inf'), 1, NULL))",
+    )
+    if n_valid < n_weights:
+        raise ValueError("The weights must be finite, not negative, and one per source")
+    return table, n_weights
 
 
 def _timed_blocks(streams: DataFrame, block_size: int) -> DataFrame:

@@ -5,10 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from barloom.llm import deadlines, mixing, queries
+from barloom.llm import deadlines, queries
 from barloom.llm.deadlines import earliest_deadline_first
 from barloom.llm.mixing import OTHERS, mix, schedule, tempered_weights
-from tests.helpers import records
+from barloom.session import BROADCAST_ROWS
+from tests.helpers import mapping, records
 from tests.llm.helpers import ODD_TEXTS, documents, sample_rows, with_clashes
 
 
@@ -89,10 +90,20 @@ def test_odd_rows_are_scheduled_and_unweighted_ones_are_left_without_a_slot(spar
     assert [(row["doc_id"], row["slot"]) for row in scheduled if not row["selected"]] == [(2, None)]
 
 
-def test_tempered_weights_damp_large_sources_and_pool_the_smallest(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 4)
+def test_tempered_weights_damp_large_sources_and_keep_the_smallest_apart(spark):
     weights = tempered_weights(sources(spark, {"hot": 900, "a": 100, "b": 100, "tiny": 3, None: 2}))
-    assert weights == pytest.approx({"hot": 300 / 505, "a": 100 / 505, "b": 100 / 505, OTHERS: 5 / 505})
+    expected = {"hot": 300 / 505, "a": 100 / 505, "b": 100 / 505, "tiny": 3 / 505, OTHERS: 2 / 505}
+    assert mapping(weights, "source", "weight") == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [100_000, 0])
+def test_thousands_of_equal_sources_are_all_used_whole(spark, tune, broadcast_rows):
+    tune(BROADCAST_ROWS, broadcast_rows)
+    docs = sources(spark, {f"s{n}": 3 for n in range(5000)})
+    rows = records(schedule(docs, tempered_weights(docs), block_size=10), "slot")
+    assert [row["slot"] for row in rows if row["selected"]] == list(range(15_000))
+    assert all(row["block"] == row["slot"] // 5000 for row in rows)
+    assert {(row["release"], row["deadline"]) for row in rows} == {(0, 5000), (5000, 10_000), (10_000, 15_000)}
 
 
 def test_the_job_schedules_every_document(spark, data_dir):
