@@ -1,11 +1,14 @@
-"""The licences that a scan knows from the start: the short ones in full, and the usual notices of all.
+"""The licences that a scan knows from the start: most of them in full, and the usual notices of all.
 
-Licences go by their SPDX identifiers. Longer texts can be added from files, see ``licenses.read_license_folder``.
+Licences go by their SPDX identifiers. The short texts stand here and the long ones in ``license_files``. AGPL-3.0 and
+the Creative Commons 4.0 licences other than CC-BY-SA have no full text; see ``licenses.known_licenses`` to add one.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-AllRightsReserved"
@@ -112,9 +115,21 @@ compliance with the License. You may obtain a copy of the License at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# Where the advice begins that follows a long licence's terms, and that copies often leave out.
+_APPENDIX = re.compile("(?<=END OF TERMS AND CONDITIONS)|For more information, please refer to")
+
+
+def long_texts() -> dict[str, str]:
+    """The texts in ``license_files`` by licence. They are read here, since executors need not have this package."""
+    found = (files("barloom.llm") / "license_files").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in found if file.name.endswith(".txt")}
+
 
 def fixed_wordings() -> Iterator[tuple[str, str, str]]:
-    """The licence, terms and text of everything but the one-line notices. Full texts come with each usual heading."""
+    """The licence, terms and text of everything but the one-line notices.
+
+    Short texts come with each usual heading, and long ones with and without their appendix.
+    """
     yield RESERVED, "reserved", "All rights reserved."
     for name, text in HEADERS.items():
         yield name, LICENSES[name][0], text
@@ -123,3 +138,6 @@ def fixed_wordings() -> Iterator[tuple[str, str, str]]:
         titles = ["", *names, *(f"The {title}" for title in names)]
         for title, reservation in product(titles, ("", "All rights reserved.")):
             yield name, terms, f"{title}\n{reservation}\n{text}"
+    for name, text in long_texts().items():
+        for wording in dict.fromkeys([text, _APPENDIX.split(text)[0]]):
+            yield name, LICENSES[name][0], wording

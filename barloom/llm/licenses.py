@@ -8,6 +8,7 @@ that is how a notice stands in a longer work. Everything is built-in SQL, and no
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 from functools import reduce
 from itertools import product
@@ -84,7 +85,10 @@ def _with_digest(passages: DataFrame) -> DataFrame:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as rows of ``license``, ``terms`` and ``text``."""
+    """The built-in catalogue, as rows of ``license``, ``terms`` and ``text``.
+
+    If ``$LICENSE_DIR`` names a folder that the executors can reach, :func:`read_license_folder` adds its files.
+    """
 
     def table(rows: Iterable[tuple[str, str, str]]) -> DataFrame:
         structs = listed(f"struct({literals(row)})" for row in rows)
@@ -92,7 +96,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
     names = table((name, terms, title) for name, (terms, titles) in LICENSES.items() for title in (name, *titles))
     opened = add_columns(names, opening=f"explode(array({literals(map(' '.join, product(*NOTICE_OPENINGS)))}))")
-    return table(fixed_wordings()).union(opened.selectExpr("license", "terms", "opening || ' ' || text"))
+    built_in = table(fixed_wordings()).union(opened.selectExpr("license", "terms", "opening || ' ' || text"))
+    folder = os.environ.get("LICENSE_DIR")
+    return built_in.union(read_license_folder(spark, folder)) if folder else built_in
 
 
 def read_license_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +63,24 @@ def test_a_folder_of_files_extends_the_catalogue(spark, tmp_path):
     assert mapping(found, "whole_text_license", "terms") == {"Own-1.0": "unreviewed", "GPL-3.0": "copyleft"}
 
 
+def test_the_job_knows_the_long_licences_and_those_of_a_configured_folder(spark, tmp_path, monkeypatch):
+    shipped = Path(queries.__file__).with_name("license_files")
+    names = "Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0 Unlicense".split()
+    texts = {name: (shipped / f"{name}.txt").read_text("utf-8") for name in names}
+    expected = {text: name for name, text in texts.items()} | {
+        texts["Apache-2.0"].split("APPENDIX")[0].upper(): "Apache-2.0",
+        texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2031 Nobody"): "Apache-2.0",
+        texts["Apache-2.0"].replace("royalty-free", "paid"): None,
+        "a stand in for the long text": "AGPL-3.0",
+    }
+    (tmp_path / "more").mkdir()
+    (tmp_path / "more" / "AGPL-3.0.txt").write_text("A stand-in for the long text.")
+    monkeypatch.setenv("LICENSE_DIR", str(tmp_path / "more"))
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.license_scan(spark, str(tmp_path)), "doc_id")
+    assert [row["whole_text_license"] for row in found] == list(expected.values())
+
+
 def test_the_job_finds_every_notice_and_nothing_else_without_python(spark, data_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
