@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from barloom.llm.arrays import as_binaries, offsets_of, span_indices, text_slices
+from barloom.llm.arrays import offsets_of, span_indices, text_slices
+from barloom.llm.word_cuts import WordCuts
 
 ID_TYPE = np.dtype("<u4")
 # Words that a worker remembers, and their bytes. Beyond either it forgets the newer half, which holds the rarer ones.
@@ -26,40 +27,14 @@ MAX_WORD_BYTES = 32 << 20
 
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
-_PROBE = "It's 12.5, isn't it?  Two  blanks,\n\n\tan indent \xa0 and Öl... e\N{COMBINING ACUTE ACCENT} !\nfin "
 
-_OTHER, _GAP, _VISIBLE, _LETTER, _STOP = range(5)
 
-
-def _kind_of(byte: int) -> int:
-    if byte in b" \n":
-        return _GAP
-    if byte in b".,;:!?":
-        return _STOP
-    # Control characters, and the bytes with which white space beyond ASCII starts in UTF-8.
-    if byte < 0x20 or byte in b"\xc2\xe1\xe2\xe3":
-        return _OTHER
-    return _LETTER if bytes([byte]).isalpha() else _VISIBLE
-
-
-_KINDS = bytes(map(_kind_of, range(256)))
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before the last blank ahead of a word, and between a letter and punctuation. Nothing is lost."""
-    data = b"".join(texts.cast(pa.binary()).to_pylist())
-    bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    kinds = np.frombuffer(data.translate(_KINDS) + bytes([_OTHER]), np.uint8)
-    is_start = np.append((kinds[:-1] == _GAP) & (kinds[1:] >= _VISIBLE), False)
-    is_start[1:] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
-    is_start[bounds - 1] = False
-    is_start[bounds] = True
-    starts = np.flatnonzero(is_start)
-    return as_binaries(np.frombuffer(data, np.uint8), starts).view(pa.string()), np.searchsorted(starts, bounds)
-
-
-def _keep_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return texts.cast(pa.string()), np.arange(len(texts) + 1)
+def read_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer that neither truncates nor pads, from an absolute path or one in the folder ``$TOKENIZER_DIR``."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 class WordEncoder:
@@ -67,18 +42,12 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         self._words, self._ids, self._bounds = pa.array([], pa.string()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
-        self._split = _split_words
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = "  ".join([_PROBE, *added, _PROBE])
-        if self.encode(pa.array([probe]))[0].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
-            self._split = _keep_whole
+        self._cuts = WordCuts.of(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of each text's."""
-        words, text_bounds = self._split(texts)
+        words, text_bounds = self._cuts.split(texts)
         encoded = words.dictionary_encode()
         places = self._remember(encoded.dictionary)
         starts, sizes = self._bounds[places], self._bounds[places + 1] - self._bounds[places]
@@ -114,7 +83,7 @@ class DocumentEncoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
+        tokenizer = read_tokenizer(path)
         self.end_id = end_id
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         # A worker keeps a broadcast value from task to task, and with it the encoder that it stores there.
