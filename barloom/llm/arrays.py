@@ -72,12 +72,14 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.A
     release_freed_memory()
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, most_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function that gives ``compute`` the :func:`text_slices` of each batch."""
 
     @F.arrow_udf(result_type)
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(part) for part in text_slices(texts, most_bytes)])
 
     return of_texts
 

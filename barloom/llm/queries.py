@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.columns import add_columns
-from barloom.llm import chat, embeddings, language, licenses, minhash, mixing, packing, quality, token_files, urls
-from barloom.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, PAGES
+from barloom.llm import (
+    chat,
+    embeddings,
+    filter_audit,
+    language,
+    licenses,
+    merkle,
+    minhash,
+    mixing,
+    packing,
+    quality,
+    text_filters,
+    token_counts,
+    token_files,
+    urls,
+)
+from barloom.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from barloom.llm.tokenizer import DocumentEncoder
 from barloom.session import materialize, new_work_folder
 from barloom.sources.tables import read_table
@@ -83,3 +98,37 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = add_columns(read_table(spark, data_dir, DOCUMENTS), held_out=is_held_out)
     profiles = language.learn_profiles(docs.where("NOT held_out"))
     return language.identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the corpus' Merkle manifest, and check against it a copy in which half of the texts lost their line ends."""
+    tampered = r"IF(crc32(string(doc_id)) % 2 = 0, replace(text, '\n', ''), text)"
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    manifest = merkle.Manifest.build(merkle.leaves_of(docs))
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    return manifest.verify(merkle.leaves_of(add_columns(docs, text=tampered))).selectExpr(
+        "doc_id",
+        "recorded_leaf AS leaf",
+        "subroot",
+        "root",
+        f"sha2({siblings}, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+        "source",
+        "position",
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and word-level byte-pair tokens, and whether it has more than a sequence of 2,048 holds."""
+    counter = token_counts.TokenCounter(spark, "word_bpe_49k.json")
+    counted = counter.count(read_table(spark, data_dir, DOCUMENTS), limit=2048)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "n_whole")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of all their 120 orders, and what it alone catches."""
+    failures = text_filters.find_failures(read_table(spark, data_dir, DOCUMENTS), carry=["source"])
+    labelled = text_filters.with_labels(failures, read_table(spark, data_dir, LABELS))
+    losses = {"good_lost": "is_good", "toxic_lost": "is_toxic"}
+    return filter_audit.audit_orders(labelled, dict(zip("ABCDE", text_filters.FAILURES)), "source", losses)

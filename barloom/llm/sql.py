@@ -1,8 +1,10 @@
 """The results of some corpus jobs, stated in plain DuckDB SQL over views of the input tables.
 
-These statements compare all pairs, so they suit small tables only. The tests compare each job with its statement.
+These statements try all pairs or orders, so they suit small tables only.
+The tests compare each job with its statement.
 """
 
+from itertools import permutations
 from string import ascii_lowercase, ascii_uppercase
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
@@ -41,3 +43,30 @@ links AS MATERIALIZED (
     WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n))
 SELECT id AS doc_id, n AS n_shingles, component_id, id = component_id AS kept
 FROM ({_components("sizes")}) JOIN sizes USING (id)"""
+
+FILTER_INTERACTIONS = f"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS t, regexp_extract_all(t, {_WORD}) AS w
+    FROM documents),
+judged AS MATERIALIZED (
+    SELECT part, quality, toxic, concat(
+        IF(len(w) < 200, 'A', ''),
+        IF(100 * list_unique(w) < 50 * len(w), 'B', ''),
+        IF(100 * len(regexp_extract_all(t, '[A-Z]')) > 2 * length(t), 'C', ''),
+        IF(regexp_matches(t, '[#$%&*|]'), 'D', ''),
+        IF(doc_id > min(doc_id) OVER (PARTITION BY t), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)),
+tried AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') != failed AS is_gone
+    FROM judged, unnest({list(map("".join, permutations("ABCDE")))}) o(filter_order), range(1, 6) s(step)),
+counted AS (
+    SELECT part, filter_order, CAST(step AS INT) AS step, letter,
+        count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+        count(*) FILTER (fails AND NOT is_gone) AS removed,
+        count(*) FILTER (fails AND is_gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (fails AND NOT is_gone AND quality = 1) AS good_lost,
+        count(*) FILTER (fails AND NOT is_gone AND toxic = 1) AS toxic_lost
+    FROM tried GROUP BY ALL)
+SELECT * EXCLUDE (letter), CAST(sum(removed) OVER (PARTITION BY part, letter) AS BIGINT) AS shapley FROM counted"""

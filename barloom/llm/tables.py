@@ -13,6 +13,7 @@ from barloom.session import materialize, materialize_and_measure
 DOCUMENTS = TableSpec(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint", ("doc_id",)
 )
+LABELS = TableSpec("labels", "doc_id bigint, quality bigint, toxic bigint", ("doc_id",))
 PAGES = TableSpec("pages", "page_id bigint, url string, html string", ("page_id",))
 CONVERSATIONS = TableSpec("conversations", "conv_id bigint, turn bigint, role string, text string", ("conv_id", "turn"))
 EMBEDDINGS = TableSpec("embeddings", "vec_id bigint, embedding array<double>, label bigint", ("vec_id",))
