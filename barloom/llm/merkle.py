@@ -159,7 +159,7 @@ class Manifest:
         return cls(shape, RankIndex(spark.read.parquet(f"{folder}/bitmaps")), spark.read.parquet(f"{folder}/tiles"))
 
     def sources(self) -> DataFrame:
-        """Each ``source`` with its ``subroot``, the ``root`` and its ``n_leaves``: the part of a manifest to publish."""
+        """Each ``source`` with its ``subroot``, the ``root`` and its ``n_leaves``: the part to publish."""
         named = add_columns(self.tiles, source=_SOURCE)
         return aggregate(named, ["source", "subroot", "root"], n_leaves="sum(size(_levels[0]))")
 

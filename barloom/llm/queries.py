@@ -101,7 +101,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the corpus' Merkle manifest, and check against it a copy in which half of the texts lost their line ends."""
+    """Build the corpus' Merkle manifest, and check against it a copy in which half the texts lost their line ends."""
     tampered = r"IF(crc32(string(doc_id)) % 2 = 0, replace(text, '\n', ''), text)"
     docs = read_table(spark, data_dir, DOCUMENTS)
     manifest = merkle.Manifest.build(merkle.leaves_of(docs))
