@@ -44,12 +44,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, n_rows: int) -
     The rows are sorted into range partitions and numbered within each; only the partition sizes are collected.
     """
     n_partitions = n_rows // (GROUP_ROWS.of(rows.sparkSession) or MAX_GROUP_ROWS) + 1
-    in_order = rows.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
-    placed, starts = add_columns(in_order, _place="monotonically_increasing_id()"), [1]
+    spread = rows.repartitionByRange(n_partitions, *order) if n_partitions > 1 else rows.repartition(1)
+    placed, starts = add_columns(spread.sortWithinPartitions(*order), _place="monotonically_increasing_id()"), [1]
     partition = f"int(shiftright(_place, {_PLACE_BITS}))"
     if n_partitions > 1:
         placed = checkpoint(placed)
         sizes = dict(aggregate(add_columns(placed, _part=partition), ["_part"], size="count(*)").collect())
-        starts = accumulate((sizes.get(part, 0) for part in range(n_partitions)), initial=1)
+        starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     number = f"array({listed(f'{start}L' for start in starts)})[{partition}] + _place % {1 << _PLACE_BITS}"
     return add_columns(placed, **{name: number}).drop("_place")
