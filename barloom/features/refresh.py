@@ -15,7 +15,7 @@ from barloom.market.store import compare_with_store
 from barloom.operators.pruning import asked_bars
 from barloom.operators.skew import look_up_sized
 from barloom.plans.feature_plan import FeaturePlan
-from barloom.schemas import BAR_KEY, BAR_VALUES, INSTRUMENTS, PARTITION, PRICE_DATA, SERIES_KEY, TableSpec
+from barloom.schemas import BAR_KEY, BAR_VALUES, BUCKET, INSTRUMENTS, PARTITION, PRICE_DATA, SERIES_KEY, TableSpec
 from barloom.session import checkpoint, materialize, materialize_and_measure, run_together
 from barloom.sources.warehouse import Table, Warehouse
 
@@ -48,7 +48,7 @@ class PendingSync:
 
     def of_touched_series(self, rows: DataFrame, since: str = "NULL") -> DataFrame:
         """A stored table's rows of the touched series, with their ``changed_from``; optionally only ``since`` then."""
-        spans = self.touched.selectExpr("bar_interval", f"timestamp({since}) AS range_start", "NULL AS range_end")
+        spans = self.touched.selectExpr(*SERIES_KEY, f"timestamp({since}) AS range_start", "NULL AS range_end")
         return look_up_sized(asked_bars(rows, spans), self.touched, self.n_touched, SERIES_KEY, ["date_time"])
 
     def affected(self, rows: DataFrame) -> DataFrame:
@@ -69,10 +69,10 @@ class FeatureTable:
         features = self._features(self.warehouse.read(PRICE_DATA))
         table = self._table(features)
         table.replace(checkpoint(features))
-        return table.read().drop(PARTITION)
+        return table.read().drop(PARTITION, BUCKET)
 
     def read(self) -> DataFrame:
-        return self._table(self._features(self.warehouse.read(PRICE_DATA).limit(0))).read().drop(PARTITION)
+        return self._table(self._features(self.warehouse.read(PRICE_DATA).limit(0))).read().drop(PARTITION, BUCKET)
 
     def sync(self, feed: DataFrame, adjusted: bool = False) -> DataFrame:
         """Sync a feed into the store and refresh the features. Returns the rewritten rows, by ticker."""
@@ -95,7 +95,7 @@ class FeatureTable:
         if not table.is_written():
             self.rebuild()
         table.merge(fresh, deletes=pending.affected(table.read()))
-        prices.merge(pending.bars)
+        prices.merge(pending.bars, is_cheap=True)
         rewritten = with_ticker(pending.affected(table.read()), self.warehouse.read(INSTRUMENTS))
         return rewritten.selectExpr("ticker", *fresh.drop("instrument_id").columns)
 
@@ -104,4 +104,4 @@ class FeatureTable:
 
     def _table(self, features: DataFrame) -> Table:
         ddl = features.schema.toNullable().toDDL()
-        return self.warehouse.table(TableSpec(self.name, ddl, BAR_KEY, bar_partition()))
+        return self.warehouse.table(TableSpec(self.name, ddl, BAR_KEY, bar_partition(), "instrument_id"))

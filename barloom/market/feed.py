@@ -13,8 +13,9 @@ from barloom.functions.intervals import IS_KNOWN
 from barloom.functions.numbers import double, finite
 from barloom.functions.times import DAY_MICROS, instant_literal, local_time, parse_instant, plus_micros
 from barloom.market.instruments import IS_BAD_TICKER
+from barloom.operators.pruning import Asked
 from barloom.operators.ranking import last_per_key
-from barloom.schemas import ACCEPTED_BARS, BAR_VALUES, FEED_BAR_KEY, PRICE_TYPE, PRICES, REJECTED_BARS
+from barloom.schemas import ACCEPTED_BARS, BAR_VALUES, FEED_BAR_KEY, FEED_SERIES_KEY, PRICE_TYPE, PRICES, REJECTED_BARS
 from barloom.session import materialize, run_together
 from barloom.sources.tables import require_columns
 from barloom.sources.warehouse import Warehouse
@@ -55,10 +56,27 @@ def as_feed(download: DataFrame, ticker: str, interval: str, fetched_at: datetim
     return add_columns(rows, feed_id="xxhash64(*)")
 
 
+def _timed(feed: DataFrame) -> DataFrame:
+    """A feed has times as the vendor's text ``bar_time`` or, once it has landed, as ``date_time``."""
+    return add_columns(feed, date_time=parse_instant("bar_time")) if "bar_time" in feed.columns else feed
+
+
+def placed_rows(feed: DataFrame) -> DataFrame:
+    """The rows that have a place in a series, valid or not, with ``date_time`` and an upper-case ticker."""
+    return add_columns(_timed(feed), ticker="upper(ticker)").dropna(subset=FEED_BAR_KEY)
+
+
+def asked_rows(feed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """A feed without most rows that no range asks for. Those of a landed feed are not even read."""
+    asked = Asked.by(ranges, FEED_SERIES_KEY)
+    is_raw = "bar_time" in feed.columns
+    return asked.of_series(add_columns(feed, ticker="upper(ticker)") if is_raw else asked.in_spans(feed))
+
+
 def check_feed(feed: DataFrame) -> DataFrame:
     """Add ``date_time``, and the ``reason`` why the store cannot take a row, which is null if it can."""
     require_columns(feed.columns, BAR_VALUES, "The feed")
-    return add_columns(add_columns(feed, date_time=parse_instant("bar_time")), reason=_REASON)
+    return add_columns(_timed(feed), reason=_REASON)
 
 
 def accepted_rows(feed: DataFrame) -> DataFrame:
@@ -80,14 +98,9 @@ def winning_bars(feed: DataFrame) -> DataFrame:
 
 def delivered_bars(feed: DataFrame) -> DataFrame:
     """The last delivery of every bar that can be placed in a series, valid or not. NaN and infinities become null."""
-    placed = feed.selectExpr(
-        "upper(ticker) AS ticker",
-        "bar_interval",
-        f"{parse_instant('bar_time')} AS date_time",
-        *(f"{finite(value)} AS {value}" for value in BAR_VALUES),
-        *DELIVERY_ORDER,
-    )
-    return last_per_key(placed.dropna(subset=FEED_BAR_KEY), FEED_BAR_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    values = (f"{finite(value)} AS {value}" for value in BAR_VALUES)
+    placed = placed_rows(feed).selectExpr(*FEED_BAR_KEY, *values, *DELIVERY_ORDER)
+    return last_per_key(placed, FEED_BAR_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
 def quarantine_rejects(warehouse: Warehouse, feed: DataFrame) -> None:

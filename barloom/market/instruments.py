@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 
 from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
+from barloom.operators.pruning import KeyFilter
 from barloom.operators.ranking import first_per_key, number_rows
 from barloom.operators.skew import look_up, look_up_sized
 from barloom.schemas import INSTRUMENTS, PREDICTIONS, PRICE_DATA, REJECTED_CHANGES
@@ -136,10 +137,11 @@ def delete_instruments(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     Returns, per id named, how many instruments and bars went and how many predictions still carry the id.
     """
     named = changes.where("change_kind = 'delete' AND instrument_id IS NOT NULL").select("instrument_id").distinct()
+    of_named = KeyFilter.of(named, "instrument_id").narrow
     counted = {
         "n_instruments": add_columns(warehouse.read(INSTRUMENTS), instrument_id="id"),
-        "n_bars": warehouse.read(PRICE_DATA),
-        "n_predictions_left": warehouse.read(PREDICTIONS),
+        "n_bars": of_named(warehouse.read(PRICE_DATA)),
+        "n_predictions_left": of_named(warehouse.read(PREDICTIONS)),
     }
     # Bars go first, so that no bar is ever without its instrument, even if the job stops in between.
     warehouse.table(PRICE_DATA).merge(deletes=look_up(counted["n_bars"], named, ["instrument_id"], ["date_time"]))

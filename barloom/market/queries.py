@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.market import calendars, coverage, feed, gaps, instruments, profile, requests, resampling, store
+from barloom.market import calendars, coverage, feed, gaps, instruments, landing, profile, requests, resampling, store
 from barloom.schemas import (
     BAR_VALUES,
     FEED_BARS,
@@ -152,8 +152,9 @@ def request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer price requests straight from the vendor's bars."""
-    return requests.scan_feed(_valid_requests(spark, data_dir), read_table(spark, data_dir, FEED_BARS))
+    """Take in the vendor's files, and answer price requests straight from their bars."""
+    landed = landing.land_feed(Warehouse.empty(spark), table_path(data_dir, FEED_BARS))
+    return requests.scan_feed(_valid_requests(spark, data_dir), landed)
 
 
 def price_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from barloom.functions.columns import add_columns, literal, literals
 from barloom.functions.intervals import DAILY, IS_KNOWN
 from barloom.functions.times import instant_literal, is_period, local_time, period_before, zone_names
 from barloom.market.calendars import DEFAULT_CALENDAR
-from barloom.market.feed import delivered_bars
+from barloom.market.feed import asked_rows, delivered_bars
 from barloom.market.instruments import IS_BAD_TICKER, with_instrument_id
 from barloom.operators.ranges import join_ranges
 from barloom.schemas import BAR_VALUES, FEED_SERIES_KEY, SERIES_KEY
@@ -102,5 +102,6 @@ def feed_ranges(valid: DataFrame) -> DataFrame:
 
 def scan_feed(valid: DataFrame, feed: DataFrame) -> DataFrame:
     """The vendor's bars for each valid request."""
-    answers = join_ranges(feed_ranges(valid), materialize(delivered_bars(feed)), FEED_SERIES_KEY, "request_id")
+    ranges = materialize(feed_ranges(valid))
+    answers = join_ranges(ranges, materialize(delivered_bars(asked_rows(feed, ranges))), FEED_SERIES_KEY, "request_id")
     return answers.selectExpr("request_id", "date_time", *BAR_VALUES)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.market.coverage import check_coverage
-from barloom.market.feed import accepted_rows, priced, quarantine_rejects, winning_bars
+from barloom.market.feed import accepted_rows, asked_rows, priced, quarantine_rejects, winning_bars
 from barloom.market.instruments import register_tickers, with_instrument_id, with_ticker
+from barloom.market.landing import land_feed
 from barloom.market.requests import feed_ranges, resolve_requests, scan_store
 from barloom.operators.pruning import bars_around
 from barloom.operators.ranges import count_overlaps, inside_any_range
@@ -55,20 +56,18 @@ def stored_bars(warehouse: Warehouse) -> DataFrame:
     return bars.selectExpr("ticker", *BAR_KEY, *BAR_VALUES)
 
 
-def upsert_bars(warehouse: Warehouse, winners: DataFrame, tickers: DataFrame | None = None) -> int:
-    """Insert or replace bars that are named by ticker, registering the tickers that are new. Returns their number.
-
-    ``tickers`` are rows with the same tickers as ``winners`` that are cheaper to compute.
-    """
-    instruments = register_tickers(warehouse, winners if tickers is None else tickers)
-    return warehouse.table(PRICE_DATA).merge(with_instrument_id(winners, instruments))
+def upsert_bars(warehouse: Warehouse, winners: DataFrame) -> int:
+    """Insert or replace bars that are named by ticker, registering the tickers that are new. Returns their number."""
+    winners = materialize(winners)
+    named = with_instrument_id(winners, register_tickers(warehouse, winners))
+    return warehouse.table(PRICE_DATA).merge(named, is_cheap=True)
 
 
 def sync_feed(warehouse: Warehouse, feed: DataFrame) -> SyncResult:
     """Merge the last valid delivery of every bar into the store, and quarantine the invalid rows."""
     n_affected, _ = run_together(
         warehouse.spark,
-        lambda: upsert_bars(warehouse, winning_bars(feed), accepted_rows(feed)),
+        lambda: upsert_bars(warehouse, winning_bars(feed)),
         lambda: quarantine_rejects(warehouse, feed),
     )
     return SyncResult(n_affected, stored_bars(warehouse))
@@ -106,12 +105,15 @@ def sync_ranges(warehouse: Warehouse, calls: DataFrame, feed_path: str, adjusted
     """Sync only the tickers, intervals and ranges that ``calls``, a table of price requests, ask for.
 
     Every bar that a call asks for is merged, whether or not its range has a gap. See ``requests.one_request`` for a
-    single ticker. The number of bars of each call is also kept in ``sync_reports``.
+    single ticker. The number of bars of each call is also kept in ``sync_reports``. Only feed files that are new are
+    parsed, and only the folders of the landed feed and of the store that the calls touch are read.
     """
-    feed = priced(read_feed(warehouse.spark, feed_path), adjusted)
+    landed = land_feed(warehouse, feed_path)
     valid, instruments = _admit(warehouse, calls)
-    asked, counted = count_overlaps(winning_bars(feed), feed_ranges(valid), FEED_SERIES_KEY, "request_id")
-    warehouse.table(PRICE_DATA).merge(with_instrument_id(asked, instruments))
+    ranges = materialize(feed_ranges(valid))
+    winners = winning_bars(priced(asked_rows(landed, ranges), adjusted))
+    asked, counted = count_overlaps(winners, ranges, FEED_SERIES_KEY, "request_id")
+    warehouse.table(PRICE_DATA).merge(with_instrument_id(asked, instruments), is_cheap=True)
     reports = warehouse.table(SYNC_REPORTS)
     reports.merge(add_columns(counted, n_affected="n_bars"))
     n_calls = asked.selectExpr(*FEED_BAR_KEY, "n_ranges AS n_calls")
@@ -147,10 +149,8 @@ def preview_sync(feed: DataFrame, instruments: DataFrame, prices: DataFrame) ->
 
 def feed_within(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     """The winning bars that lie in any of the ranges, which name their series by ticker."""
-    winners, ranges = run_together(
-        feed.sparkSession, lambda: materialize(winning_bars(feed)), lambda: materialize(ranges)
-    )
-    return inside_any_range(winners, ranges, FEED_SERIES_KEY)
+    ranges = materialize(ranges)
+    return inside_any_range(materialize(winning_bars(asked_rows(feed, ranges))), ranges, FEED_SERIES_KEY)
 
 
 def read_through(warehouse: Warehouse, requests: DataFrame, feed: DataFrame, adjusted: bool = False) -> DataFrame:

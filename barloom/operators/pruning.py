@@ -1,4 +1,7 @@
-"""Turning what a table of requests or changes touches into plain filters, which a scan can skip files by."""
+"""Turning what a table of requests or changes touches into plain filters, which a scan can skip files by.
+
+Only summaries of bounded size reach the driver: a few spans of time per interval, and at most one row per bucket hash.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +11,25 @@ from dataclasses import dataclass
 from heapq import nlargest
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, listed, literal, literals
-from barloom.functions.intervals import IS_KNOWN, bar_partition
+from barloom.functions.intervals import IS_KNOWN, STEP_MICROS, bar_partition
 from barloom.functions.times import DAY_MICROS, EARLIEST, LATEST
-from barloom.schemas import PARTITION, TableSpec
+from barloom.schemas import BUCKET, PARTITION, TableSpec, bucket_hash
 from barloom.session import BROADCAST_ROWS
 
 # Spans of one interval that a filter tells apart. Only the widest gaps between ranges are skipped.
 MAX_SPANS = 4
+# Up to so many instruments are named in a filter. More are only narrowed down to their buckets.
+MAX_NAMED = 200
 
 _MONTH_MICROS = 31 * DAY_MICROS
 # Ranges are pooled by the month of their start. Those further than this from 1970 share one, which bounds the pools.
 _MOST_MONTHS = 1200
+# The columns by which bars name their instrument.
+_OWNERS = ("instrument_id", "ticker")
 
 Span = tuple[int, int]
 
@@ -36,38 +43,90 @@ def covering_spans(spans: Sequence[Span]) -> list[Span]:
     return [(starts[first], reach[end - 1]) for first, end in pairwise([0, *cuts, len(starts)])]
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """The bucket ``hashes`` of some values of a ``column`` and, if they are few, the ``values`` themselves."""
+
+    column: str
+    hashes: list[int]
+    values: list[int | str] | None
+
+    @staticmethod
+    def measures(column: str) -> list[Column]:
+        return [F.expr(f"min({column}) AS least"), F.expr(f"max({column}) AS most")]
+
+    @classmethod
+    def from_summary(cls, column: str, per_hash: Sequence[Row]) -> KeyFilter:
+        found = [row for row in per_hash if row.least is not None]
+        are_few = len(found) <= MAX_NAMED and all(row.least == row.most for row in found)
+        return cls(column, [row.hash for row in found], sorted(row.least for row in found) if are_few else None)
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> KeyFilter:
+        per_hash = add_columns(rows, hash=bucket_hash(column)).groupBy("hash").agg(*cls.measures(column))
+        return cls.from_summary(column, per_hash.collect())
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Keep all rows with these values, and skip what buckets and file statistics rule out. Others may stay."""
+        if not self.hashes:
+            return rows.where("false")
+        if BUCKET in rows.columns and (layout := rows.schema[BUCKET].metadata).get("by") == self.column:
+            buckets = sorted({number % layout["count"] for number in self.hashes})
+            rows = rows.where(f"{BUCKET} IN ({listed(map(str, buckets))})")
+        if self.values:
+            named = (literal(value) if isinstance(value, str) else f"{value}L" for value in self.values)
+            rows = rows.where(f"{self.column} IN ({listed(named)})")
+        return rows
+
+
 @dataclass(frozen=True)
 class Asked:
     """What some ranges ask for: a few ``spans`` of time in microseconds per interval, and which ``series``.
 
     Ranges have ``bar_interval`` and bounds that are open where null. All unknown intervals share the spans of ``''``.
+    ``owners`` are the instruments, if the series name any, and ``longest`` is the most bars that fit into one range.
     """
 
     spans: list[tuple[str, Span]]
     series: DataFrame
     n_series: int
+    owners: KeyFilter | None
+    longest: int
 
     @classmethod
     def by(cls, ranges: DataFrame, keys: Sequence[str] = ("bar_interval",)) -> Asked:
         since, until = f"unix_micros(nvl(range_start, {EARLIEST}))", f"unix_micros(nvl(range_end, {LATEST}))"
+        owner = next((name for name in _OWNERS if name in keys), None)
         pooled = add_columns(
             ranges,
             known=f"IF({IS_KNOWN}, bar_interval, '')",
             pool=f"least(greatest({since} DIV {_MONTH_MICROS}, -{_MOST_MONTHS}), {_MOST_MONTHS})",
+            hash=bucket_hash(owner or "bar_interval"),
+        )
+        measures = (
+            f"min({since}) AS since",
+            f"max({until}) AS until",
+            f"max(({until} - {since}) DIV {STEP_MICROS}) AS n_bars",
+            f"count(DISTINCT {listed(keys)}) AS n_series",
         )
-        measures = map(F.expr, (f"min({since})", f"max({until})", f"count(DISTINCT {listed(keys)})"))
-        pools_and_total = pooled.groupingSets([["known", "pool"], []], "known", "pool").agg(*measures)
-        pools, n_series = defaultdict(list), 0
-        for interval, _, first, last, count in pools_and_total.collect():
-            if interval is None:
-                n_series = count
+        by_time_and_by_hash = pooled.groupingSets([["known", "pool"], ["hash"]], "known", "pool", "hash")
+        summary = by_time_and_by_hash.agg(*map(F.expr, measures), *KeyFilter.measures(owner or "hash")).collect()
+        pools, per_hash = defaultdict(list), []
+        for row in summary:
+            if row.known is None:
+                per_hash.append(row)
             else:
-                pools[interval].append((first, last))
-        spans = [(interval, span) for interval in sorted(pools) for span in covering_spans(pools[interval])]
-        return cls(spans, ranges.select(*keys).distinct(), n_series)
+                pools[row.known].append((row.since, row.until))
+        return cls(
+            [(interval, span) for interval in sorted(pools) for span in covering_spans(pools[interval])],
+            ranges.select(*keys).distinct(),
+            sum(row.n_series for row in per_hash),
+            owner and KeyFilter.from_summary(owner, per_hash),
+            max((row.n_bars for row in per_hash), default=0),
+        )
 
     def in_spans(self, bars: DataFrame) -> DataFrame:
-        """Filter bars by interval and time and, if they are read from a written table, by partition."""
+        """Filter bars by instrument, interval and time and, if they are read from a written table, by folder."""
         conditions = []
         for interval, bounds in self.spans:
             since, until = (f"timestamp_micros({micros})" for micros in bounds)
@@ -79,7 +138,7 @@ class Asked:
                 first, last = (bar_partition(literal(interval), instant) for instant in (since, until))
                 parts.append(f"{PARTITION} >= {first} AND {PARTITION} <= {last}")
             conditions.append(" AND ".join(parts))
-        return bars.where(" OR ".join(conditions) or "false")
+        return (self.owners.narrow(bars) if self.owners else bars).where(" OR ".join(conditions) or "false")
 
     def of_series(self, bars: DataFrame) -> DataFrame:
         """Drop the bars of other series ahead of a shuffle, if the series asked for are few enough to broadcast."""
@@ -88,14 +147,18 @@ class Asked:
         return bars.join(F.broadcast(self.series), self.series.columns, "left_semi")
 
 
+def _common_owner(*tables: DataFrame) -> list[str]:
+    return [name for name in _OWNERS if all(name in table.columns for table in tables)][:1]
+
+
 def asked_bars(bars: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Leave out the bars outside a few spans that hold all the ranges of their interval."""
-    return Asked.by(ranges).in_spans(bars)
+    """Leave out the bars outside a few spans that hold all ranges of their interval, and many of other instruments."""
+    return Asked.by(ranges, ["bar_interval", *_common_owner(bars, ranges)]).in_spans(bars)
 
 
 def bars_around(bars: DataFrame, others: DataFrame) -> DataFrame:
-    """:func:`asked_bars` for the times of some other bars."""
-    return asked_bars(bars, others.selectExpr("bar_interval", "date_time AS range_start", "date_time AS range_end"))
+    """:func:`asked_bars` for the instruments and times of some other bars."""
+    return asked_bars(bars, add_columns(others, range_start="date_time", range_end="date_time"))
 
 
 def same_partitions(stored: DataFrame, spec: TableSpec, rows: DataFrame) -> DataFrame:

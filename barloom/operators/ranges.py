@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.functions.intervals import STEP_SECONDS
-from barloom.functions.times import plus_micros
+from barloom.functions.times import EARLIEST, LATEST, plus_micros
 from barloom.operators.pruning import Asked
 from barloom.operators.series import SeriesFrame
 from barloom.operators.skew import GroupSizes, look_up, look_up_sized
@@ -25,6 +25,8 @@ BUCKET_BARS = 512
 RANGES_PER_BUCKET = 512
 # Overlapping ranges of one bucket are merged in this many independent lots.
 MERGE_LOTS = 16
+# Ranges that all span fewer buckets than this are cut up as they are, without a look at where their series have bars.
+SHORT_RANGE_BUCKETS = 64
 
 _BUCKET_SECONDS = f"({STEP_SECONDS} * {BUCKET_BARS})"
 _INSIDE = "date_time BETWEEN range_start AND range_end"
@@ -46,10 +48,13 @@ def _pieces(ranges: DataFrame) -> DataFrame:
 def _narrowed(ranges: DataFrame, bars: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Prune the bars to what is asked for, and shrink the ranges to the span of their series.
 
-    The latter closes open bounds and tames far-fetched ones.
+    The latter closes open bounds and tames far-fetched ones. It reads the bars' keys, so short ranges do without.
     """
     asked = Asked.by(ranges, keys)
     bars = asked.of_series(asked.in_spans(bars))
+    if asked.longest < SHORT_RANGE_BUCKETS * BUCKET_BARS:
+        closed = {"range_start": f"nvl(range_start, {EARLIEST})", "range_end": f"nvl(range_end, {LATEST})"}
+        return add_columns(ranges, **closed), bars
     spans = aggregate(bars, keys, _first="min(date_time)", _last="max(date_time)")
     spanned = look_up_sized(ranges, spans, asked.n_series, keys, ranges.columns)
     closed = add_columns(spanned, range_start="greatest(range_start, _first)", range_end="least(range_end, _last)")

@@ -15,8 +15,10 @@ BAR_KEY = (*SERIES_KEY, "date_time")
 FEED_SERIES_KEY = ("ticker", "bar_interval")
 FEED_BAR_KEY = (*FEED_SERIES_KEY, "date_time")
 
-# The column that a partitioned table has besides its declared ones.
-PARTITION = "part"
+# The columns that name a row's folder, which a written table has besides its declared ones.
+PARTITION, BUCKET = "part", "key_bucket"
+# Every number of buckets divides this one, so that one hash of a key tells its bucket in any table.
+MAX_BUCKETS = 1 << 14
 
 PRICE_TYPE = "decimal(20,6)"
 _WEIGHTS = "array<struct<feature: string, weight: double>>"
@@ -28,17 +30,28 @@ _FLOAT_VALUES = ", ".join(f"{value} double" for value in BAR_VALUES)
 _ORIGIN = "fetched_at timestamp, feed_id bigint"
 
 
+def bucket_hash(column: str) -> str:
+    return f"int(pmod(xxhash64(string({column})), {MAX_BUCKETS}))"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, its columns as DDL, and the non-null columns that identify and order its rows.
 
-    A table that grows large also has a ``partition``: SQL that turns a row's key into the name of its folder.
+    A table that grows large also has a ``partition``: SQL that turns a row's key into the name of its folder. A
+    table of bars divides each partition further into hash buckets of the key column ``bucket_by``.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     partition: str | None = None
+    bucket_by: str | None = None
+
+    def folders(self, n_buckets: int) -> dict[str, str]:
+        """The SQL for each level of a row's folder."""
+        levels = {PARTITION: self.partition, BUCKET: self.bucket_by and f"{bucket_hash(self.bucket_by)} % {n_buckets}"}
+        return {name: value for name, value in levels.items() if value}
 
 
 # Inputs
@@ -56,6 +69,7 @@ PRICE_DATA = TableSpec(
     is_adjusted boolean""",
     ("bar_interval", "instrument_id", "date_time"),
     bar_partition(),
+    "instrument_id",
 )
 FEED_BARS = TableSpec(
     "feed_bars",
@@ -116,16 +130,28 @@ REJECTED_BARS = TableSpec("rejected_bars", f"{FEED_BARS.ddl}, date_time timestam
 REJECTED_CHANGES = TableSpec("rejected_changes", f"{INSTRUMENT_CHANGES.ddl}, reason string", INSTRUMENT_CHANGES.key)
 REJECTED_REQUESTS = TableSpec("rejected_requests", "request_id bigint, ticker string, status string", ("request_id",))
 REJECTED_ENTRIES = TableSpec("rejected_entries", "entry_id bigint, symbol string, problem string", ("entry_id",))
-REJECTED_LINES = TableSpec("rejected_lines", "file_id bigint, line_number int, line string", ("file_id", "line_number"))
+REJECTED_LINES = TableSpec(
+    "rejected_lines", "file_id bigint, line_number bigint, line string", ("file_id", "line_number")
+)
 SKIPPED_FILES = TableSpec("skipped_files", "file_id bigint, ticker string, reason string", ("file_id",))
 
 # Results
 
 ACCEPTED_BARS = TableSpec("accepted_bars", f"{FEED_BARS.ddl}, date_time timestamp", FEED_BARS.key)
+LANDED_BARS = TableSpec(
+    "landed_bars",
+    f"ticker string, bar_interval string, date_time timestamp, {_FLOAT_VALUES}, adj_close double, {_ORIGIN}",
+    (*FEED_BAR_KEY, "feed_id"),
+    bar_partition(),
+    "ticker",
+)
+LANDED_FILES = TableSpec(
+    "landed_files", "path string, n_bytes bigint, modified_at timestamp", ("path", "n_bytes", "modified_at")
+)
 SYNC_REPORTS = TableSpec("sync_reports", "request_id bigint, n_affected bigint", ("request_id",))
 FILE_BARS = TableSpec(
     "file_bars",
-    f"file_id bigint, ticker string, date_time timestamp, line_number int, {_FLOAT_VALUES}",
+    f"file_id bigint, ticker string, date_time timestamp, line_number bigint, {_FLOAT_VALUES}",
     ("file_id", "date_time", "line_number"),
 )
 MODEL_ALIASES = TableSpec(
@@ -173,6 +199,7 @@ STREAMED_BARS = TableSpec(
     f"ticker string, bar_interval string, date_time timestamp, {_STORED_VALUES}, {_ORIGIN}",
     FEED_BAR_KEY,
     bar_partition(),
+    "ticker",
 )
 LATEST_INDICATORS = TableSpec(
     "latest_indicators",

@@ -55,8 +55,7 @@ def score_files(warehouse: Warehouse, ensembles: Ensembles, files: PriceFiles) -
     or one with an unresolved model, are listed in ``skipped_files``.
     """
     lines = materialize(files.lines().drop("line"))
-    headers = lines.where("line_number = 1").selectExpr("file_id", "ticker AS symbol")
-    named = headers.join(ensembles.assets, "symbol", "left")
+    named = files.headers.selectExpr("file_id", "ticker AS symbol").join(ensembles.assets, "symbol", "left")
     series, owners = run_together(
         warehouse.spark, lambda: _file_series(lines), lambda: _set_unserved_aside(warehouse, named)
     )

@@ -50,6 +50,8 @@ class Setting:
 GROUP_ROWS = Setting("spark.barloom.groupRows", 0)
 # Most rows of a narrow helper table that may be broadcast.
 BROADCAST_ROWS = Setting("spark.barloom.broadcastRows", 500_000)
+# Hash buckets per period that a table of bars gets when it is first written. A power of two.
+BUCKETS = Setting("spark.barloom.buckets", 16)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,12 +1,12 @@
-"""CSV exports of daily bars, one ticker per file and every file with its own header.
+"""CSV exports of bars, one ticker per file and every file with its own header.
 
-Spark's CSV reader applies one schema to all files by position, so it cannot follow headers that differ.
-Each file is instead read as one text, split with regular expressions, and matched to its own first line.
-The work is parallel over files; a file, being one ticker's daily history, is small.
+Spark's CSV reader applies one schema to all files by position, so it cannot follow headers that differ. The files are
+instead read as records, and each record is joined to what its own file's header says.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,80 +14,93 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.columns import add_columns
 from barloom.functions.numbers import parse_number
 from barloom.functions.times import parse_instant
+from barloom.operators.skew import look_up_sized, shuffle_partitions
 from barloom.schemas import BAR_VALUES, FILE_BARS, REJECTED_LINES
-from barloom.session import materialize, new_work_folder, run_together
+from barloom.session import materialize, materialize_and_measure, new_work_folder, run_together
+from barloom.sources.csv_records import fields_of, read_records, unquoted
 from barloom.sources.warehouse import Warehouse
 
-# A field may open with a quoted part, in which commas, line ends and doubled quotes are plain text.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\n]*+'
-_LINE = rf"({_FIELD}(?:,{_FIELD})*+)\n"
+# About how many files one folder of an unpacked archive holds at most.
+FILES_PER_FOLDER = 10_000
 
-_LOTS_PER_WRITER = 4
 
-
-def _fields(line: str) -> str:
-    return rf"regexp_extract_all(concat(rtrim('\r', {line}), ','), r'({_FIELD}),')"
-
-
-def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), regexp_replace({field}, r'(?s)^"(.*)"', '$1'), {field})"""
+def place_of(name: str) -> str:
+    """SQL for the first place after the time, from 0, at which a ``header`` has a name in any case; else null."""
+    return f"int(nullif(array_position(transform(slice(header, 2, size(header)), name -> lower(name)), '{name}'), 0))"
 
 
 @dataclass(frozen=True)
 class PriceFiles:
-    """A set of files: ``texts`` has ``file_id``, the upper-cased ``ticker`` and the ``csv_text`` of each."""
+    """A set of files.
 
-    texts: DataFrame
+    ``headers`` has each file's ``file_id``, upper-cased ``ticker`` and ``header``, the unquoted names of its columns.
+    ``records`` are the other records that are not blank, as ``file_id``, ``line_number`` and ``line``.
+    """
+
+    headers: DataFrame
+    n_files: int
+    records: DataFrame
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> PriceFiles:
         """The files ``<TICKER>.csv`` anywhere under ``folder``. A file's id is a hash of its path."""
-        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        ticker = f"upper(left({name}, length({name}) - length('.csv')))"
-        file_id = "xxhash64(_metadata.file_path)"
-        return cls(files.selectExpr(f"{file_id} AS file_id", f"{ticker} AS ticker", "value AS csv_text"))
+        name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+        named = {"file_id": "xxhash64(path)", "ticker": f"left({name}, length({name}) - length('.csv'))"}
+        return cls._open(spark, folder, "*.csv", lambda files: add_columns(files, **named))
 
     @classmethod
     def unpack(cls, archive: DataFrame) -> PriceFiles:
         """Write each ``csv_text`` of a table of files as a file in the shared folder, and open those files."""
-        spark = archive.sparkSession
+        spark, writers = archive.sparkSession, shuffle_partitions(archive)
         folder = new_work_folder(spark, "price-files")
-        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Spark lists the first level of folders in parallel, one task each, so the files are spread over a few lots.
-        lot = f"pmod(xxhash64(file_id), {_LOTS_PER_WRITER * writers})"
-        lots = archive.selectExpr(f"{lot} AS lot", "file_id", "csv_text")
-        lots.repartition(writers, "lot").write.partitionBy("lot", "file_id").text(folder)
-        files = spark.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
-        file_id = "bigint(regexp_extract(_metadata.file_path, 'file_id=(-?[0-9]+)/[^/]+$'))"
-        tickers = archive.selectExpr("file_id", "upper(ticker) AS ticker")
-        return cls(files.selectExpr(f"{file_id} AS file_id", "value AS csv_text").join(tickers, "file_id"))
+        lots = add_columns(archive, lot=f"pmod(xxhash64(file_id), {max(writers, archive.count() // FILES_PER_FOLDER)})")
+        in_order = lots.repartition(writers, "lot").sortWithinPartitions("lot", "file_id").select("lot", "csv_text")
+        in_order.write.option("maxRecordsPerFile", 1).partitionBy("lot").text(folder)
+
+        # Spark counts the files of a folder in their names, in the order of the rows.
+        counter = "row_number() OVER (PARTITION BY lot ORDER BY file_id) - 1 AS counter"
+        written = lots.selectExpr("lot", "file_id", "ticker", "octet_length(csv_text) + 1 AS n_written")
+        name = r"r'lot=(\d+)/[^/]*\.c(\d+)\.txt$'"
+
+        def identify(files: DataFrame) -> DataFrame:
+            parts = {part: f"bigint(regexp_extract(path, {name}, {n}))" for n, part in enumerate(["lot", "counter"], 1)}
+            paired = add_columns(files, **parts).join(written.selectExpr("*", counter), list(parts), "left")
+            return add_columns(paired, file_id="IF(n_bytes = n_written, file_id, raise_error('Unexpected ' || path))")
+
+        return cls._open(spark, folder, "*.txt", identify)
+
+    @classmethod
+    def _open(
+        cls, spark: SparkSession, folder: str, pattern: str, identify: Callable[[DataFrame], DataFrame]
+    ) -> PriceFiles:
+        files, records = read_records(spark, folder, pattern, identify)
+        header = f"transform({fields_of('line')}, name -> {unquoted('name')}) AS header"
+        headers = files.join(records.where("line_number = 1"), "file_id")
+        headers = materialize_and_measure(headers.selectExpr("file_id", "upper(ticker) AS ticker", header), "count(*)")
+        return cls(*headers, records.where(r"line_number > 1 AND line RLIKE r'\S'"))
 
     def lines(self) -> DataFrame:
-        """One row per non-blank line, the header being ``line_number`` 1.
+        """The records with their ``ticker``, their ``date_time`` and the five bar values.
 
-        ``date_time`` is the first field, and null if it is unreadable or the line is the header. The five bar values
-        are found by header name in any case; absent fields and anything but finite numbers are null.
+        The time is the first field, and null if that is unreadable. Values are found by header name in any case;
+        absent fields and anything but finite numbers are null.
         """
-        split = add_columns(self.texts, lines=rf"regexp_extract_all(concat(csv_text, '\n'), r'{_LINE}')")
-        named = add_columns(split, names=f"transform({_fields('lines[0]')}, name -> lower({_unquoted('name')}))")
-        after_time = "slice(names, 2, size(names))"
-        places = {value: f"int(nullif(array_position({after_time}, '{value}'), 0))" for value in BAR_VALUES}
-        numbered = add_columns(named, **places).selectExpr(
-            "file_id", "ticker", *BAR_VALUES, "posexplode(lines) AS (place, line)"
-        )
-        fields = add_columns(numbered.where(r"place = 0 OR line RLIKE r'\S'"), fields=_fields("line"))
-        texts = add_columns(
-            fields, time=_unquoted("fields[0]"), **{value: _unquoted(f"get(fields, {value})") for value in BAR_VALUES}
-        )
-        return texts.selectExpr(
-            "file_id",
-            "ticker",
-            "place + 1 AS line_number",
-            "line",
-            f"IF(place = 0, NULL, {parse_instant('time')}) AS date_time",
-            *(f"{parse_number(value)} AS {value}" for value in BAR_VALUES),
-        )
+        places = self.headers.selectExpr("file_id", "ticker", *(f"{place_of(name)} AS {name}" for name in BAR_VALUES))
+        placed = look_up_sized(self.records, places, self.n_files, ["file_id"], ["line_number"])
+        texts = add_columns(_split(placed), **{value: unquoted(f"get(fields, {value})") for value in BAR_VALUES})
+        values = (f"{parse_number(value)} AS {value}" for value in BAR_VALUES)
+        return texts.selectExpr("file_id", "ticker", "line_number", "line", "date_time", *values)
+
+    def numbers(self) -> DataFrame:
+        """The records with their ``date_time``, and as ``numbers`` every field, at the place of its column."""
+        texts = f"transform(fields, field -> {unquoted('field')})"
+        numbers = f"transform({texts}, text -> {parse_number('text')}) AS numbers"
+        return _split(self.records).selectExpr("file_id", "line_number", "date_time", numbers)
+
+
+def _split(records: DataFrame) -> DataFrame:
+    timed = add_columns(add_columns(records, fields=fields_of("line")), time=unquoted("fields[0]"))
+    return add_columns(timed, date_time=parse_instant("time"))
 
 
 def load_price_files(warehouse: Warehouse, files: PriceFiles) -> DataFrame:
@@ -95,7 +108,7 @@ def load_price_files(warehouse: Warehouse, files: PriceFiles) -> DataFrame:
     lines = materialize(add_columns(files.lines(), line="IF(date_time IS NULL, line, NULL)"))
     run_together(
         warehouse.spark,
-        lambda: warehouse.table(REJECTED_LINES).replace(lines.where("date_time IS NULL AND line_number > 1")),
+        lambda: warehouse.table(REJECTED_LINES).replace(lines.where("date_time IS NULL")),
         lambda: warehouse.table(FILE_BARS).replace(lines.where("date_time IS NOT NULL")),
     )
     return warehouse.read(FILE_BARS)

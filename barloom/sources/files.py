@@ -22,11 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The names in a folder that start with ``prefix``, sorted; none if the folder is absent."""
-    file_system, hadoop_path = _locate(spark, folder)
-    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
-    return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern within a folder, relative to it and sorted; none if the folder is absent."""
+    file_system, hadoop_path = _locate(spark, f"{folder}/{pattern}")
+    if not (entries := file_system.globStatus(hadoop_path)):
+        return []
+    # One text crosses from the JVM far faster than many paths.
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found).mkString("\n")
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths.splitlines())
 
 
 def read_lines(spark: SparkSession, path: str) -> list[str]:
@@ -66,4 +70,4 @@ class VersionedFolder:
         return path
 
     def _names(self) -> list[str]:
-        return names_in(self.spark, self.path, "version=")
+        return names_matching(self.spark, self.path, "version=*")

@@ -50,16 +50,17 @@ def feed_schema() -> StructType:
     return schema
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
     """Read landed vendor bars, refusing the feed if any of its files lacks a price or volume column.
 
     The executors check all files at once, and rule out most intact ones by their statistics alone.
     """
-    require_columns(spark.read.parquet(path).columns, BAR_VALUES, f"The feed at {path}")
-    faults = spark.read.schema(feed_schema()).parquet(path).where(LACKS_COLUMN)
+    apply_runtime_defaults(spark)
+    faults = spark.read.schema(feed_schema()).parquet(*paths).where(LACKS_COLUMN)
     if fault := faults.selectExpr(f"min({LACK_MESSAGE})").first()[0]:
         raise ValueError(fault)
-    return read_parquet(spark, path, FEED_BARS)
+    require_columns(spark.read.parquet(*paths).columns, BAR_VALUES, f"The feed at {paths[0]}")
+    return spark.read.schema(FEED_BARS.ddl).parquet(*paths)
 
 
 def read_landed_feed(spark: SparkSession, folder: str) -> DataFrame:

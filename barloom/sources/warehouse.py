@@ -1,9 +1,12 @@
 """Keyed, partitioned Parquet tables that jobs can change safely.
 
-Parquet has no ``MERGE``, so a change is an anti-join and a union over the partitions that it touches. These are
+Parquet has no ``MERGE``, so a change is an anti-join and a union over the folders that it touches. These are
 written to a new version of the table, with a list of the folders that are then live. The live folders are plain
 Parquet and hold exactly the table's rows. Readers see a table entirely before or entirely after a change, and applying
 the same change twice gives the same rows, which makes every job safe to rerun. Old versions are never removed here.
+
+Tables of bars have a folder per period and hash bucket of the instrument, so the cost of a change follows the
+instruments and times that it touches. The number of buckets is stored with the table.
 """
 
 from __future__ import annotations
@@ -12,20 +15,43 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.columns import add_columns
+from barloom.functions.columns import add_columns, listed
+from barloom.functions.intervals import STEP_SECONDS
 from barloom.operators.ranking import number_rows
 from barloom.operators.skew import broadcast_if_small, shuffle_partitions
-from barloom.schemas import PARTITION, TableSpec
-from barloom.session import apply_runtime_defaults, materialize_and_measure, new_work_folder
-from barloom.sources.files import VersionedFolder, exists, names_in, read_lines, write_lines
+from barloom.schemas import BUCKET, MAX_BUCKETS, PARTITION, TableSpec
+from barloom.session import BUCKETS, apply_runtime_defaults, materialize_and_measure, new_work_folder
+from barloom.sources.files import VersionedFolder, exists, names_matching, read_lines, write_lines
 from barloom.sources.tables import read_parquet, table_path
 
+# A bucket's folder is written by a task for every so many bars of its period, so one long series fills many files.
+SLICE_BARS = 4096
+
 _LIVE_LIST = "_LIVE"
+_BUCKET_COUNT = "_BUCKETS"
+_FOLDER_TYPES = {PARTITION: "string", BUCKET: "int"}
+_LOCKS: dict[str, RLock] = {}
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """A table's live ``folders``, which are ``None`` if it was never written, and its number of buckets."""
+
+    folders: Sequence[str] | None
+    n_buckets: int
+
+    def __post_init__(self) -> None:
+        if self.n_buckets < 1 or MAX_BUCKETS % self.n_buckets:
+            raise ValueError(f"The number of buckets must be a power of two up to {MAX_BUCKETS}, not {self.n_buckets}")
+
+    def only(self, folders: Sequence[str] | None) -> _Layout:
+        return _Layout(folders, self.n_buckets)
 
 
 @dataclass(frozen=True)
@@ -37,17 +63,21 @@ class Table:
     path: str
     seed: str | None = None
 
+    @property
+    def lock(self) -> RLock:
+        """Lets the threads of one job take turns at changing the table."""
+        return _LOCKS.setdefault(self.path, RLock())
+
     def is_written(self) -> bool:
         return self._versions.latest() is not None
 
-    def live_folders(self) -> list[str] | None:
+    def live_folders(self) -> Sequence[str] | None:
         """The folders, relative to ``path``, that hold the rows; ``None`` if the table was never written."""
-        latest = self._versions.latest()
-        return latest and read_lines(self.spark, f"{latest}/{_LIVE_LIST}")
+        return self._layout().folders
 
     def read(self) -> DataFrame:
-        """The rows as they are now, with their partition if they have one. Later changes do not affect them."""
-        return self._read(self.live_folders())
+        """The rows as they are now, with the columns that name their folder. Later changes do not affect them."""
+        return self._read(self._layout())
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key, a single number, is not stored. Files outside the range of their keys are skipped."""
@@ -57,48 +87,58 @@ class Table:
         first, last = rows.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
         return rows.join(self.read().where(f"{key} BETWEEN {first} AND {last}"), key, "left_anti")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, [])
+    def replace(self, rows: DataFrame, n_buckets: int | None = None) -> None:
+        """Make ``rows`` the whole content of the table, optionally with another number of buckets."""
+        with self.lock:
+            self._write(rows, _Layout([], n_buckets or self._layout().n_buckets))
 
-    def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> int:
+    def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None, is_cheap: bool = False) -> int:
         """Remove the keys of ``deletes``, then insert or replace ``upserts``, whose keys are unique, as one change.
 
-        Only the partitions that hold a changed key are rewritten, except that the first change lays out the seed.
-        Returns the number of rows given.
+        Only the folders that hold a changed key are rewritten, except that the first change lays out the seed. The
+        change is written out first, unless it ``is_cheap`` to compute again. Returns the number of rows given.
         """
         parts = [(upserts, "false"), (deletes.select(*self.spec.key) if deletes is not None else None, "true")]
         flagged = [add_columns(self.conform(rows), _deleted=flag) for rows, flag in parts if rows is not None]
-        changes, live = reduce(DataFrame.unionByName, flagged), self.live_folders()
-        partitions = f"array_join(collect_set(concat('{PARTITION}=', {self.spec.partition or 'NULL'})), ' ')"
-        changes, n_changes, touched = materialize_and_measure(changes, "count(*)", partitions)
-        if live is not None and not n_changes:
-            return 0
-        touched = set(touched.split())
-        untouched = {folder for folder in live or [] if self.spec.partition and folder.split("/")[-1] not in touched}
-        stored = self._read(live and sorted(set(live) - untouched))
-        keys = broadcast_if_small(changes.select(*self.spec.key), n_changes)
-        unchanged = self.conform(stored.join(keys, list(self.spec.key), "left_anti"))
-        self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), sorted(untouched))
+        changes = reduce(DataFrame.unionByName, flagged)
+        with self.lock:
+            layout = self._layout()
+            levels = (f"concat('{name}=', {value})" for name, value in self.spec.folders(layout.n_buckets).items())
+            measures = "count(*)", f"array_join(collect_set(concat_ws({listed([repr('/'), *levels])})), ' ')"
+            if is_cheap:
+                ((n_changes, touched),) = changes.selectExpr(*measures).collect()
+            else:
+                changes, n_changes, touched = materialize_and_measure(changes, *measures)
+            if layout.folders is not None and not n_changes:
+                return 0
+            touched, live = set(touched.split(" ")), layout.folders
+            untouched = {folder for folder in live or [] if folder.partition("/")[2] not in touched}
+            stored = self._read(layout.only(live and sorted(set(live) - untouched)))
+            keys = broadcast_if_small(changes.select(*self.spec.key), n_changes)
+            unchanged = self.conform(stored.join(keys, list(self.spec.key), "left_anti"))
+            self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), layout.only(sorted(untouched)))
         return n_changes
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new, without rewriting any."""
-        if (live := self.live_folders()) is None and self._has_seed():
-            rows = self.conform(rows).union(self.read())
-        self._write(rows, live or [])
+        with self.lock:
+            if (layout := self._layout()).folders is None and self._has_seed():
+                rows = self.conform(rows).union(self.read())
+            self._write(rows, layout.only(layout.folders or []))
 
     def append_with_ids(self, rows: DataFrame, order: list[str]) -> Column:
         """Add rows under consecutive values of ``id`` above all stored ones. Returns a condition that selects them."""
-        last_id = self.read().selectExpr("greatest(max(id), 0)").scalar()
-        rows, count = materialize_and_measure(rows, "count(*)")
-        if count or not self.is_written():
-            self.append(number_rows(rows, order, "id", count).withColumn("id", F.col("id") + last_id))
+        with self.lock:
+            last_id = self.read().selectExpr("greatest(max(id), 0)").scalar()
+            rows, count = materialize_and_measure(rows, "count(*)")
+            if count or not self.is_written():
+                self.append(number_rows(rows, order, "id", count).withColumn("id", F.col("id") + last_id))
         return F.col("id") > last_id
 
-    def compact(self) -> None:
+    def compact(self, n_buckets: int | None = None) -> None:
         """Write all rows into one version, after which every older version can be expired."""
-        self.replace(self.read())
+        with self.lock:
+            self.replace(self.read(), n_buckets)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types; columns that ``rows`` lacks are null."""
@@ -118,30 +158,45 @@ class Table:
     def _has_seed(self) -> bool:
         return self.seed is not None and exists(self.spark, self.seed)
 
-    def _read(self, folders: Sequence[str] | None) -> DataFrame:
-        if folders is None and self._has_seed():
+    def _layout(self) -> _Layout:
+        if not (latest := self._versions.latest()):
+            return _Layout(None, BUCKETS.of(self.spark))
+        (count,) = read_lines(self.spark, f"{latest}/{_BUCKET_COUNT}") if self.spec.bucket_by else [1]
+        return _Layout(read_lines(self.spark, f"{latest}/{_LIVE_LIST}"), int(count))
+
+    def _read(self, layout: _Layout) -> DataFrame:
+        if layout.folders is None and self._has_seed():
             return read_parquet(self.spark, self.seed, self.spec)
-        if not folders:
+        if not layout.folders:
             return self.conform(self.spark.range(0).select())
         apply_runtime_defaults(self.spark)
-        schema = f"{self.spec.ddl}, version string" + f", {PARTITION} string" * bool(self.spec.partition)
+        levels = (f"{name} {_FOLDER_TYPES[name]}" for name in self.spec.folders(layout.n_buckets))
+        schema = listed([self.spec.ddl, "version string", *levels])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("version")
-
-    def _write(self, rows: DataFrame, untouched: Sequence[str]) -> None:
-        """Add a version with ``rows``, in which the ``untouched`` folders of earlier versions stay live."""
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in layout.folders)).drop("version")
+        if self.spec.bucket_by:
+            # This lets whoever is handed the rows tell in which bucket a key lies.
+            return rows.withMetadata(BUCKET, {"by": self.spec.bucket_by, "count": layout.n_buckets})
+        return rows
+
+    def _write(self, rows: DataFrame, kept: _Layout) -> None:
+        """Add a version with ``rows``, in which the ``kept`` folders of earlier versions stay live."""
         apply_runtime_defaults(self.spark)
-        rows, partition = self.conform(rows), [PARTITION] * bool(self.spec.partition)
-        if partition:
-            # Each file gets a narrow range of keys, so scans of a few skip the rest, and a long series fills many.
-            rows = add_columns(rows, **{PARTITION: self.spec.partition})
-            rows = rows.repartitionByRange(shuffle_partitions(rows), PARTITION, *self.spec.key)
+        levels, n_tasks = self.spec.folders(kept.n_buckets), shuffle_partitions(rows)
+        rows = add_columns(self.conform(rows), **levels)
+        if self.spec.bucket_by:
+            time_slice = f"floor(unix_seconds(date_time) / ({STEP_SECONDS} * {SLICE_BARS}))"
+            rows = rows.repartitionById(n_tasks, F.expr(f"int(pmod(hash({listed(levels)}) + {time_slice}, {n_tasks}))"))
+        elif levels:
+            rows = rows.repartitionByRange(n_tasks, *levels, *self.spec.key)
 
         def write(path: str) -> None:
-            rows.sortWithinPartitions(*partition, *self.spec.key).write.parquet(path, partitionBy=partition)
-            version = path.split("/")[-1]
-            written = [f"{version}/{name}" for name in names_in(self.spark, path, f"{PARTITION}=")]
-            write_lines(self.spark, f"{path}/{_LIVE_LIST}", [*untouched, *(written if partition else [version])])
+            rows.sortWithinPartitions(*levels, *self.spec.key).write.parquet(path, partitionBy=list(levels))
+            pattern = "/".join([path.split("/")[-1], *(f"{name}=*" for name in levels)])
+            written = names_matching(self.spark, self.path, pattern)
+            write_lines(self.spark, f"{path}/{_LIVE_LIST}", [*kept.folders, *written])
+            if self.spec.bucket_by:
+                write_lines(self.spark, f"{path}/{_BUCKET_COUNT}", [str(kept.n_buckets)])
 
         self._versions.add(write)
 
@@ -173,8 +228,8 @@ class Warehouse:
         return self.table(spec).read()
 
     def new_fits_folder(self) -> str:
-        """A place for the fitted feature steps of one model, which must live as long as the model does."""
-        return f"{self.root}/fits/{uuid.uuid4().hex}"
+        """A place for the files of one MLlib model, which must live as long as its version does."""
+        return f"{self.root}/pipelines/{uuid.uuid4().hex}"
 
     def export(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/exports/{name}")

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -91,6 +92,15 @@ def stopping_before_write(spec):
         yield
 
 
+def spoil_files_without(stored, name, value):
+    """Deliberately corrupt the live files that lack a value, so that reading one fails. Returns their number."""
+    files = [file for folder in stored.live_folders() for file in (Path(stored.path) / folder).glob("*.parquet")]
+    others = [file for file in files if value not in pq.ParquetFile(file).read()[name].to_pylist()]
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    return len(others)
+
+
 def physical_plan(rows):
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")

@@ -14,7 +14,7 @@ from barloom.operators.pruning import MAX_SPANS, Asked
 from barloom.schemas import FORECAST_REQUESTS, INSTRUMENTS, PRICE_DATA
 from barloom.serving.forecasts import Lookback
 from barloom.session import BROADCAST_ROWS, GROUP_ROWS
-from tests.helpers import at, bars, column, frame, physical_plan, run_sql
+from tests.helpers import at, bars, column, frame, physical_plan, run_sql, spoil_files_without
 
 
 def plan_of(spark, data_dir, name):
@@ -107,6 +107,24 @@ def test_a_narrow_request_reads_only_its_partitions(spark, warehouse):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_time", plan) and answer.count() == 5
 
 
+def test_a_request_for_one_ticker_opens_no_file_of_another_bucket(spark, warehouse):
+    stored = warehouse.table(PRICE_DATA)
+    stored.replace(frame(spark, PRICE_DATA, [row for n in range(60) for row in bars(range(9), n)]))
+    instruments = spark.range(60).selectExpr("id", "string(id) AS ticker")
+    assert spoil_files_without(stored, "instrument_id", 7) > 10
+    request = one_request(spark, "7", start=at("2024-01-03"), end=at("2024-01-07"))
+    question = Lookback(days=4).ranges(frame(spark, FORECAST_REQUESTS, [(1, "7", "2024-01-07")]))
+
+    for answer in (
+        scan_store(valid_requests(request), instruments, stored.read()),
+        scan_store(valid_requests(one_request(spark, "7", start=at("2024-01-06"))), instruments, stored.read()),
+        Lookback().bars(with_instrument_id(question, instruments), stored.read()),
+    ):
+        plan = physical_plan(answer)
+        assert re.search(r"PartitionFilters: .*\(key_bucket#\d+ = \d+\)", plan)
+        assert re.search(r"PushedFilters: .*EqualTo\(instrument_id,7\)", plan) and answer.count() == 5
+
+
 def test_ranges_years_apart_skip_the_widest_gaps_between_them(spark, warehouse):
     times = [at(f"{year}-06-15") for year in range(1995, 2026)]
     warehouse.table(PRICE_DATA).replace(frame(spark, PRICE_DATA, bars(range(len(times)), times=times)))

@@ -1,5 +1,7 @@
 """Versioned tables, and the shared folder."""
 
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from barloom.market.store import purge_prices
-from barloom.schemas import PRICE_DATA, PURGE_REQUESTS, TableSpec
-from barloom.session import new_work_folder, shared_folder
-from tests.helpers import at, bars, frame, mapping
+from barloom.market.instruments import delete_instruments
+from barloom.market.requests import one_request
+from barloom.market.store import purge_prices, read_through, sync_feed
+from barloom.operators import pruning
+from barloom.operators.pruning import KeyFilter
+from barloom.schemas import FEED_BARS, INSTRUMENT_CHANGES, INSTRUMENTS, PRICE_DATA, PURGE_REQUESTS, TableSpec
+from barloom.session import BUCKETS, new_work_folder, run_together, shared_folder
+from tests.helpers import at, bars, delivery, frame, mapping, records
 
 NOTES = TableSpec("notes", "id bigint, note string", ("id",))
 
@@ -40,13 +46,82 @@ def test_a_change_rewrites_only_its_partitions_and_purged_bars_leave_the_live_fi
 
     purge_prices(warehouse, frame(spark, PURGE_REQUESTS, [(1, 1, "1d", years[1], years[2])]))
 
-    assert sorted(folder.split("=")[-1] for folder in before - set(table.live_folders())) == ["1d-2022", "1d-2023"]
+    replaced = sorted(folder.split("/")[1] for folder in before - set(table.live_folders()))
+    assert replaced == ["part=1d-2022", "part=1d-2023"]
     stored = [row for file in live_files(table) for row in pq.ParquetFile(file).read().to_pylist()]
     assert {row["close"]: row["bar_interval"] for row in stored} == {1: "1d", 4: "1d", 5: "1d", 7: "", 8: "a/b=c"}
     table.compact()
     assert len({folder.split("/")[0] for folder in table.live_folders()}) == 1 and table.read().count() == 5
 
 
+@pytest.fixture
+def market(spark, warehouse):
+    """A store of instruments 0 to 199, named by their id, with 100 daily bars each in 2023 and in 2024."""
+    rows = spark.range(200 * 200).selectExpr(
+        "id % 200 AS instrument_id",
+        "'1d' AS bar_interval",
+        "timestamp_seconds(unix_seconds(TIMESTAMP '2024-01-01 00:00:00Z') + (id DIV 200 - 100) * 86400) AS date_time",
+    )
+    warehouse.table(INSTRUMENTS).replace(spark.range(200).selectExpr("id", "string(id) AS ticker"))
+    warehouse.table(PRICE_DATA).replace(rows)
+    return warehouse.table(PRICE_DATA)
+
+
+@contextmanager
+def rewriting_one_bucket(table, n_periods, n_rows_gained):
+    """Expect the job inside to replace, of so many periods, just the folder of one bucket."""
+    before = set(live_files(table))
+    yield
+    written, replaced = set(live_files(table)) - before, before - set(live_files(table))
+    n_written, n_replaced = (sum(pq.read_metadata(file).num_rows for file in files) for files in (written, replaced))
+    assert len({file.parent.name for file in written | replaced}) == 1
+    assert len({file.parent for file in written}) == n_periods
+    assert n_written == n_replaced + n_rows_gained and n_written < n_periods * 200 * 100 / 8
+
+
+def test_every_change_to_one_instrument_rewrites_one_bucket(spark, warehouse, market):
+    with rewriting_one_bucket(market, n_periods=1, n_rows_gained=1):
+        sync_feed(warehouse, frame(spark, FEED_BARS, [delivery(1, "7", "2024-01-05"), delivery(2, "7", "2024-12-05")]))
+    with rewriting_one_bucket(market, n_periods=1, n_rows_gained=-3):
+        purge_prices(warehouse, frame(spark, PURGE_REQUESTS, [(1, 8, "1d", at("2023-12-01"), at("2023-12-03"))]))
+    with rewriting_one_bucket(market, n_periods=1, n_rows_gained=1):
+        feed = frame(spark, FEED_BARS, [delivery(n, str(n), "2024-11-01") for n in range(200)])
+        read_through(warehouse, one_request(spark, "9", start=at("2024-10-01"), end=at("2024-12-01")), feed)
+    with rewriting_one_bucket(market, n_periods=2, n_rows_gained=-200):
+        delete_instruments(warehouse, frame(spark, INSTRUMENT_CHANGES, [(1, "delete", 10)]))
+    assert market.read().count() == 200 * 200 + 1 - 3 + 1 - 200
+
+
+def test_a_table_keeps_its_number_of_buckets_until_it_is_compacted_to_another(spark, market, tune):
+    def buckets():
+        return {folder.split("=")[-1] for folder in market.live_folders()}
+
+    tune(BUCKETS, 2)
+    market.merge(frame(spark, PRICE_DATA, [row for n in range(200) for row in bars([1], n)]))
+    assert (len(buckets()), market.read().count()) == (16, 200 * 200)
+    with pytest.raises(ValueError, match="power of two"):
+        market.compact(3)
+    market.compact(4)
+    market.merge(frame(spark, PRICE_DATA, [row for n in range(200) for row in bars([2], n)]))
+    assert (buckets(), market.read().count()) == (set("0123"), 200 * 200)
+
+
+@pytest.mark.parametrize("n_asked", [0, 3, 40])
+def test_a_key_filter_loses_no_row_whether_it_names_instruments_or_only_buckets(spark, market, monkeypatch, n_asked):
+    monkeypatch.setattr(pruning, "MAX_NAMED", 10)
+    market.compact(128)
+    asked = frame(spark, "instrument_id int", zip([*range(n_asked), None]))
+    kept = records(KeyFilter.of(asked, "instrument_id").narrow(market.read()).groupBy("instrument_id").count())
+    assert {row["instrument_id"] for row in kept if row["count"] == 200} >= set(range(n_asked))
+    assert len(kept) == n_asked if n_asked <= 10 else len(kept) < 120
+
+
+def test_threads_of_one_job_may_append_to_one_table(spark, warehouse):
+    table = warehouse.table(NOTES)
+    run_together(spark, *(partial(table.append, frame(spark, NOTES, [(n, "x")])) for n in range(4)))
+    assert set(contents(table)) == {0, 1, 2, 3}
+
+
 def test_one_long_series_is_written_by_many_tasks(spark, warehouse):
     minutes = spark.range(20_000).selectExpr("1 instrument_id", "'1m' bar_interval", "timestamp(60 * id) date_time")
     warehouse.table(PRICE_DATA).merge(minutes)
