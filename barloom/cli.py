@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom import schemas
 from barloom.catalog import all_queries
 from barloom.features.refresh import FeatureTable
+from barloom.features.steps import stored_series
+from barloom.functions.columns import aggregate, literals
 from barloom.functions.intervals import DAILY, IS_DAILY
 from barloom.market import instruments, store
-from barloom.market.requests import one_request, scan_store, valid_requests
+from barloom.market.landing import land_feed
+from barloom.market.requests import one_request, scan_feed, scan_store, valid_requests
 from barloom.market.resampling import resample
-from barloom.models import configured, shared, training
+from barloom.models import configured, file_models, lstm, shared, training, tuning
 from barloom.models.registry import Registry, set_alias
 from barloom.plans.feature_plan import BRANCHES, FeaturePlan
 from barloom.plans.training_plan import TrainingPlan
+from barloom.plans.tuning_plan import TuningPlan
 from barloom.schemas import (
     ASSET_CONFIGS,
     FORECAST_REQUESTS,
     INSTRUMENT_CHANGES,
     INSTRUMENTS,
+    MODEL_VERSIONS,
     PRICE_DATA,
     PRICE_REQUESTS,
     PURGE_REQUESTS,
@@ -78,6 +83,12 @@ def _sync_ticker(warehouse: Warehouse, options: Options) -> DataFrame:
     return store.sync_ranges(warehouse, call, options.feed, options.adjusted).calls
 
 
+def _vendor_prices(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Answer price requests from the vendor's bars, taking in the files that are new."""
+    requests = valid_requests(read_parquet(warehouse.spark, options.requests, PRICE_REQUESTS))
+    return scan_feed(requests, land_feed(warehouse, options.feed))
+
+
 def _resample(warehouse: Warehouse, _: Options) -> DataFrame:
     """Roll the stored bars up into coarser intervals."""
     return resample(warehouse.read(PRICE_DATA))
@@ -87,7 +98,7 @@ def _prices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Answer price requests, refilling their gaps first if a feed is given."""
     requests = read_parquet(warehouse.spark, options.requests, PRICE_REQUESTS)
     if options.feed:
-        return store.read_through(warehouse, requests, read_feed(warehouse.spark, options.feed), options.adjusted)
+        return store.read_through(warehouse, requests, land_feed(warehouse, options.feed), options.adjusted)
     return scan_store(valid_requests(requests), warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA))
 
 
@@ -98,7 +109,7 @@ def _purge(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
     """Rewrite a table, by default the price store, into one version, so that all older ones can be expired."""
-    warehouse.table(TABLES[options.table]).compact()
+    warehouse.table(TABLES[options.table]).compact(options.buckets)
 
 
 def _instruments(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -117,21 +128,55 @@ def _features(warehouse: Warehouse, options: Options) -> DataFrame:
     return table.sync(read_feed(warehouse.spark, options.feed), options.adjusted) if options.feed else table.rebuild()
 
 
+def _release(warehouse: Warehouse, options: Options, versions: DataFrame | None) -> None:
+    if options.alias and versions is not None:
+        set_alias(warehouse, versions, options.alias)
+
+
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train, register and evaluate models for every instrument."""
     run = training.train(warehouse, warehouse.read(PRICE_DATA), TrainingPlan.load(options.config))
     training.evaluate(warehouse, run)
-    if options.alias:
-        set_alias(warehouse, run.versions, options.alias)
+    _release(warehouse, options, run.versions)
     return run.records
 
 
+def _tune(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Search feature sets and parameters for every instrument, and register the winners."""
+    run = tuning.tune(warehouse, warehouse.read(PRICE_DATA), TuningPlan.load(options.config))
+    _release(warehouse, options, run.versions)
+    return run.trials
+
+
+def _train_files(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Train and register a model for each CSV file in a folder, on all its numeric columns."""
+    plan = file_models.FilePlan.load(options.config)
+    run = file_models.train_on_files(warehouse, PriceFiles.in_folder(warehouse.spark, options.folder), plan)
+    _release(warehouse, options, run.versions)
+    return run.records
+
+
+def _train_lstm(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Train and register one recurrent network on all series, named lstm_shared."""
+    run = lstm.train_lstm(warehouse, stored_series(warehouse.read(PRICE_DATA)), "lstm_shared", FeaturePlan.load("lstm"))
+    _release(warehouse, options, run.version)
+    return run.predictions
+
+
+def _train_pooled(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Train and register configured MLlib regressors on features of all daily bars, so that they can be served."""
+    plan, features = configured.ConfiguredModels.load(options.config), FeaturePlan.load(options.tag, options.features)
+    predictions = configured.train_on_bars(warehouse, warehouse.read(PRICE_DATA).where(IS_DAILY), features, plan)
+    own = warehouse.read(MODEL_VERSIONS).where(f"model_name IN ({literals(plan.models)})")
+    _release(warehouse, options, aggregate(own, ["model_name"], model_version="max(model_version)"))
+    return predictions
+
+
 def _train_shared(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train and register one tree model on all instruments' daily bars, named TAG_shared."""
     bars, estimator = warehouse.read(PRICE_DATA).where(IS_DAILY), SHARED_ESTIMATORS[options.tag]()
     run = shared.train_shared(warehouse, bars, f"{options.tag}_shared", estimator, FeaturePlan.load(options.tag))
-    if options.alias and run.version is not None:
-        set_alias(warehouse, run.version, options.alias)
+    _release(warehouse, options, run.version)
     return run.predictions
 
 
@@ -156,13 +201,13 @@ def _forecast(warehouse: Warehouse, options: Options) -> DataFrame:
     requests = read_parquet(warehouse.spark, options.requests, FORECAST_REQUESTS)
     ensembles, lookback = _ensembles(warehouse, options), forecasts.Lookback(options.days, options.interval)
     if options.feed:
-        feed = read_feed(warehouse.spark, options.feed)
+        feed = land_feed(warehouse, options.feed)
         forecasts.backfill_lookbacks(warehouse, requests, feed, lookback, adjusted=options.adjusted)
     answers = forecasts.serve(warehouse, requests, ensembles, lookback)
     if options.store:
         answers = materialize(answers)
         forecasts.store_forecasts(warehouse, answers, ensembles)
-    return answers.select(*forecasts.ANSWER_COLUMNS)
+    return answers.select(*forecasts.ANSWER_COLUMNS, "reason")
 
 
 def _score_files(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -196,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for argument in arguments:
             subparser.add_argument(argument)
-        if {"feed", "--feed"} & set(arguments) or run is _stream:
+        if ({"feed", "--feed"} & set(arguments) and run is not _vendor_prices) or run is _stream:
             subparser.add_argument("--adjusted", action="store_true", help="adjust prices for splits and dividends")
         return subparser.add_argument
 
@@ -206,14 +251,24 @@ def _parser() -> argparse.ArgumentParser:
     option("--interval", default=DAILY)
     option("--start", type=datetime.fromisoformat)
     option("--end", type=datetime.fromisoformat)
+    command(_vendor_prices, "feed", "requests")
     command(_resample)
     command(_prices, "requests", "--feed")
     command(_purge, "requests")
-    command(_compact)("--table", choices=TABLES, default=PRICE_DATA.name)
+    option = command(_compact)
+    option("--table", choices=TABLES, default=PRICE_DATA.name)
+    option("--buckets", type=int, help="give a table of bars this many buckets per period, a power of two")
     command(_instruments, "changes")("--kind", choices=INSTRUMENT_JOBS, required=True)
     command(_load_files, "folder")
     command(_features, "--config", "--feed")("tag", choices=BRANCHES)
     command(_train, "--alias")("--config", default=shipped_config("train_multi"))
+    command(_tune, "--alias")("--config", default=shipped_config("tune_models"))
+    command(_train_files, "folder", "--alias")("--config", default=shipped_config("train_csv_files"))
+    command(_train_lstm, "--alias")
+    option = command(_train_pooled, "--alias")
+    option("--config", default=shipped_config("train_configured"))
+    option("--features", default=shipped_config("market_features"))
+    option("--tag", choices=BRANCHES, default="tree")
     command(_train_shared, "--alias")("tag", choices=SHARED_ESTIMATORS)
     option = command(_train_table, "table")
     option("--keys", nargs="+", default=["instrument_id"])
@@ -221,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_promote)
     option = command(_forecast, "requests", "--config", "--feed")
     option("--days", type=int, default=forecasts.Lookback.days)
+    option("--whole-history", dest="days", action="store_const", const=None, help="look back without limit")
     option("--interval", default=forecasts.Lookback.interval)
     option("--store", action="store_true", help="also append the answers to the predictions table")
     command(_score_files, "folder", "--config")

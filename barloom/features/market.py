@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
+from barloom.features.steps import Step
 from barloom.functions.columns import add_columns, aggregate
 from barloom.functions.times import utc_date
+from barloom.operators.series import SeriesFrame
 from barloom.operators.skew import look_up_sized
 from barloom.session import materialize_and_measure
 
+_DAY = utc_date("date_time")
+
 
-def with_market_context(rows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add the UTC ``weekday`` (Monday is 1) and ``breadth``: the share of that day's ``bars`` that rose."""
-    day = utc_date("date_time")
-    by_day = aggregate(add_columns(bars, _day=day), ["_day"], breadth="count_if(close > open) / count(*)")
+def with_breadth(series: SeriesFrame, market: DataFrame) -> SeriesFrame:
+    """Add ``breadth``: the share of the ``market``'s bars of the same UTC day that closed above their open."""
+    by_day = aggregate(add_columns(market, _day=_DAY), ["_day"], breadth="count_if(close > open) / count(*)")
     days, n_days = materialize_and_measure(by_day, "count(*)")
-    joined = look_up_sized(add_columns(rows, _day=day), days, n_days, ["_day"], ["instrument_id"], "left")
-    return joined.selectExpr(*rows.columns, "weekday(_day) + 1 AS weekday", "breadth")
+    joined = look_up_sized(add_columns(series.result(), _day=_DAY), days, n_days, ["_day"], series.keys, "left")
+    return replace(series, rows=joined.drop("_day"), layout=None)
+
+
+@dataclass(frozen=True)
+class MarketContext(Step):
+    """Make features of the UTC ``weekday`` (Monday is 1) and of ``breadth``, which :func:`with_breadth` adds."""
+
+    needs = ("breadth",)
+
+    def apply(self, series: SeriesFrame) -> SeriesFrame:
+        return series.add_features(weekday=f"weekday({_DAY}) + 1", breadth="breadth")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,17 @@ from barloom.market.feed import delivered_bars
 from barloom.market.instruments import with_ticker
 from barloom.operators.series import SeriesFrame
 from barloom.plans.feature_plan import FeaturePlan
-from barloom.schemas import BAR_KEY, BAR_VALUES, FEED_BARS, FEED_SERIES_KEY, INSTRUMENTS, PRICE_DATA, SERIES_KEY
-from barloom.session import new_work_folder, run_together
+from barloom.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
+    FEATURE_FITS,
+    FEED_BARS,
+    FEED_SERIES_KEY,
+    INSTRUMENTS,
+    PRICE_DATA,
+    SERIES_KEY,
+)
+from barloom.session import run_together
 from barloom.sources.configs import shipped_config
 from barloom.sources.tables import read_landed_feed, read_table
 from barloom.sources.warehouse import Warehouse
@@ -41,8 +52,9 @@ def _added_by(spark: SparkSession, data_dir: str, *steps: Step) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str, plan: FeaturePlan) -> DataFrame:
-    """The output of a plan whose fitted steps keep what they learn in the shared folder."""
-    series = plan.saving_fits_in(new_work_folder(spark, "fits")).apply(_series(spark, data_dir))
+    """The output of a plan whose fitted steps keep what they learn in a new warehouse."""
+    series, fits = plan.fit(_series(spark, data_dir), uuid.uuid4().hex)
+    Warehouse.empty(spark).table(FEATURE_FITS).append(reduce(DataFrame.union, fits))
     return series.feature_rows(["is_train", *series.features])
 
 

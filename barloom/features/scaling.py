@@ -1,12 +1,13 @@
 """Steps that are fitted to data: scaling per series, and principal components shared by all series.
 
-They learn from the rows whose ``is_train`` is true, or from all rows if there is no such column. Given a
-``state`` folder, a step saves what it learned there on first use and from then on applies the saved values,
-so later rows are treated exactly like the training rows.
+They learn from the rows whose ``is_train`` is true, or from all rows if there is no such column. What a step learns is
+an array of numbers. Kept as rows of the table ``feature_fits`` and joined to later bars, it treats these exactly like
+the training rows, and one join serves any number of fits.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,30 +15,45 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.features.steps import Step, check_choices, check_counts
-from barloom.functions.columns import add_columns, listed
+from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.functions.numbers import TOLERANCE, double
 from barloom.operators.least_squares import Group, partial_factors, solve_factors
 from barloom.operators.series import SeriesFrame
-from barloom.sources.files import VersionedFolder
+from barloom.session import materialize
 
-# The aggregates that each scaling method learns per column.
+# The aggregates that each scaling method learns from per column.
 SCALING_METHODS = {"minmax": ("min", "max"), "standard": ("min", "max", "mean", "stddev_pop")}
 
 
-@dataclass(frozen=True, kw_only=True)
+def series_name(keys: Sequence[str]) -> str:
+    """SQL for the name under which a series' fits are kept. That of a fit which all series share is empty."""
+    return f"concat_ws({listed([repr('/'), *keys])})"
+
+
 class FittedStep(Step):
-    state: str | None = None
     is_causal = False
+    # Whether one fit serves all series.
+    is_pooled = False
+
+    @abstractmethod
+    def learn(self, series: SeriesFrame) -> DataFrame:
+        """The array ``_learned`` of each series that has a training row, with its keys; if pooled, one for all."""
+
+    @abstractmethod
+    def use(self, series: SeriesFrame) -> SeriesFrame:
+        """Transform rows that have their ``_learned``."""
 
-    def _fit_once(self, series: SeriesFrame, fit: Callable[[SeriesFrame], DataFrame]) -> tuple[SeriesFrame, DataFrame]:
-        """The series to go on with, and the saved fit if there is one, or else a new one."""
-        folder = VersionedFolder(series.rows.sparkSession, self.state) if self.state else None
-        if not (folder and folder.latest()):
-            series = series.for_reuse()
-            if not folder:
-                return series, fit(series)
-            folder.add(fit(series).write.parquet)
-        return series, folder.spark.read.parquet(folder.latest())
+    def use_new_fit(self, series: SeriesFrame, learned: DataFrame) -> SeriesFrame:
+        return self.use(series.attach(learned)).drop("_learned")
+
+    def fit(self, series: SeriesFrame) -> tuple[SeriesFrame, DataFrame]:
+        """The transformed series, and what was ``learned`` per ``series`` name."""
+        series = series.for_reuse()
+        learned, name = materialize(self.learn(series)), series_name([] if self.is_pooled else series.keys)
+        return self.use_new_fit(series, learned), learned.selectExpr(f"{name} AS series", "_learned AS learned")
+
+    def apply(self, series: SeriesFrame) -> SeriesFrame:
+        return self.fit(series)[0]
 
 
 def _is_train(series: SeriesFrame) -> str:
@@ -48,7 +64,8 @@ def _is_train(series: SeriesFrame) -> str:
 class Scale(FittedStep):
     """Scale every feature by its own series' training values: into ``feature_range``, or to mean 0 and deviation 1.
 
-    A constant column is only shifted. Nothing is clipped, and series without a training row are dropped.
+    It learns an offset and a divisor per feature. A constant column is only shifted. Nothing is clipped, and series
+    without a training row are dropped.
     """
 
     method: str = "minmax"
@@ -60,69 +77,94 @@ class Scale(FittedStep):
             raise ValueError("feature_range must be a lower and a higher number")
 
     def apply(self, series: SeriesFrame) -> SeriesFrame:
+        """A fit that nobody keeps is a window over each series, which needs no pass of its own."""
+        statistics = self._statistics(series)
+        scaled = {name: self._scaled(name, *self._terms(name)) for name in series.features}
+        return series.add_totals(**statistics).keep_series("_n_train > 0").add(**scaled).drop(*statistics)
+
+    def learn(self, series: SeriesFrame) -> DataFrame:
+        terms = listed(term for name in series.features for term in self._terms(name))
+        fitted = series.totals(**self._statistics(series)).where("_n_train > 0")
+        return fitted.selectExpr(*series.keys, f"CAST(array({terms}) AS array<double>) AS _learned")
+
+    def use(self, series: SeriesFrame) -> SeriesFrame:
+        return series.add(**{name: self._scaled_at(name, str(place)) for place, name in enumerate(series.features)})
+
+    def learn_arrays(self, rows: DataFrame, keys: Sequence[str], values: str) -> DataFrame:
+        """:meth:`learn` from training rows with an array of ``values``, whose length may differ from key to key."""
+        cells = rows.selectExpr(*keys, f"posexplode({values}) AS (place, cell)")
+        statistics = {f"_cell_{function}": f"{function}(cell)" for function in SCALING_METHODS[self.method]}
+        terms = f"sort_array(collect_list(struct(place, array({listed(self._terms('cell'))}) AS terms))).terms"
+        return aggregate(aggregate(cells, [*keys, "place"], **statistics), keys, _learned=f"flatten({terms})")
+
+    def scaled_array(self, values: str) -> str:
+        """SQL that scales an array in a row that has its ``_learned``."""
+        return f"transform({values}, (cell, place) -> {self._scaled_at('cell', 'place')})"
+
+    def _statistics(self, series: SeriesFrame) -> dict[str, str]:
         is_train = _is_train(series)
-        statistics = {"n_train": f"count(IF({is_train}, 1, NULL))"} | {
-            f"{name}_{function}": f"{function}(IF({is_train}, double({name}), NULL))"
+        return {"_n_train": f"count(IF({is_train}, 1, NULL))"} | {
+            f"_{name}_{function}": f"{function}(IF({is_train}, double({name}), NULL))"
             for name in series.features
             for function in SCALING_METHODS[self.method]
         }
-        if self.state:
-            series, fitted = self._fit_once(series, lambda training: training.totals(**statistics))
-            series = series.attach(fitted.withColumnsRenamed({name: f"_{name}" for name in statistics}))
-        else:
-            series = series.add_totals(**{f"_{name}": total for name, total in statistics.items()})
-        scaled = series.keep_series("_n_train > 0").add(**{name: self._scaled(name) for name in series.features})
-        return scaled.drop(*(f"_{name}" for name in statistics))
-
-    def _scaled(self, name: str) -> str:
-        shifted, span = f"({name} - _{name}_min)", f"(_{name}_max - _{name}_min)"
-        if self.method == "standard":
-            return f"IF({span} < {TOLERANCE}, {shifted}, try_divide({name} - _{name}_mean, _{name}_stddev_pop))"
-        low, high = self.feature_range
-        return f"{double(low)} + {double(high - low)} * {shifted} / IF({span} < {TOLERANCE}, 1, {span})"
+
+    def _terms(self, name: str) -> tuple[str, str]:
+        """The offset and the divisor, from a column's statistics."""
+        least, span = f"_{name}_min", f"(_{name}_max - _{name}_min)"
+        offset, divisor = (f"_{name}_mean", f"_{name}_stddev_pop") if self.method == "standard" else (least, span)
+        return f"IF({span} < {TOLERANCE}, {least}, {offset})", f"IF({span} < {TOLERANCE}, 1, {divisor})"
+
+    def _scaled_at(self, value: str, place: str) -> str:
+        return self._scaled(value, f"get(_learned, 2 * {place})", f"get(_learned, 2 * {place} + 1)")
+
+    def _scaled(self, value: str, offset: str, divisor: str) -> str:
+        low, high = (0, 1) if self.method == "standard" else self.feature_range
+        return f"{double(low)} + try_divide({double(high - low)} * ({value} - {offset}), {divisor})"
 
 
 @dataclass(frozen=True)
 class PrincipalComponents(FittedStep):
     """Replace the features by ``pc1``, ``pc2``, ...: their centred values projected on the axes of most variance.
 
-    Each axis has unit length and points so that its largest loading is positive. Rows with a null feature do not
-    count in the fit and have null components.
+    It learns the means, followed by one axis after the other. Each axis has unit length and points so that its largest
+    loading is positive. Rows with a null feature do not count in the fit and have null components.
     """
 
     n_components: int | None = None
+    is_pooled = True
 
     def __post_init__(self) -> None:
         check_counts([] if self.n_components is None else [self.n_components], "The number of components")
 
-    def apply(self, series: SeriesFrame) -> SeriesFrame:
-        features = series.features
-        if (self.n_components or 0) > len(features):
-            raise ValueError(f"Cannot find {self.n_components} components in {len(features)} features")
-        series, fits = self._fit_once(series, _fit_axes)
-        fit = fits.first()
-        if fit is None:
-            series, means, axes = series.keep_series("false"), np.zeros(len(features)), np.eye(len(features))
-        else:
-            means, axes = fit.means, fit.axes
-        centred = {f"_centred_{name}": f"{name} - {double(mean)}" for name, mean in zip(features, means)}
+    def learn(self, series: SeriesFrame) -> DataFrame:
+        width = len(series.features)
+        if (self.n_components or 0) > width:
+            raise ValueError(f"Cannot find {self.n_components} components in {width} features")
+        training = add_columns(series.result().where(_is_train(series)).dropna(subset=series.features), pool="0")
+        factors = partial_factors(training, ["pool"], f"array(1D, {listed(series.features)})")
+        fitted = solve_factors(factors, ["pool"], _means_and_axes, "numbers array<double>")
+        return fitted.selectExpr(f"slice(numbers, 1, {width * (1 + (self.n_components or width))}) AS _learned")
+
+    def use(self, series: SeriesFrame) -> SeriesFrame:
+        return self._project(series, lambda place: f"get(_learned, {place})")
+
+    def use_new_fit(self, series: SeriesFrame, learned: DataFrame) -> SeriesFrame:
+        if (fit := learned.first()) is None:
+            return self._project(series.keep_series("false"), lambda place: "0D")
+        return self._project(series, lambda place: double(fit["_learned"][place]))
+
+    def _project(self, series: SeriesFrame, number: Callable[[int], str]) -> SeriesFrame:
+        width = len(series.features)
+        centred = {f"_centred_{name}": f"{name} - {number(place)}" for place, name in enumerate(series.features)}
         components = {
-            f"pc{number}": " + ".join(f"{double(loading)} * {name}" for name, loading in zip(centred, axis))
-            for number, axis in enumerate(axes[: self.n_components], start=1)
+            f"pc{axis}": " + ".join(f"{number(place)} * {name}" for place, name in enumerate(centred, axis * width))
+            for axis in range(1, 1 + (self.n_components or width))
         }
         return series.add(**centred).add(**components).drop(*centred).with_features(components)
 
 
-def _fit_axes(series: SeriesFrame) -> DataFrame:
-    """One row with the ``means``, ``axes`` and ``variances`` of the training rows; none if there are none."""
-    training = add_columns(series.result().where(_is_train(series)).dropna(subset=series.features), pool="0")
-    width = len(series.features) + 1
-    factors = partial_factors(training, ["pool"], f"array(1D, {listed(series.features)})", width)
-    result = "means array<double>, axes array<array<double>>, variances array<double>"
-    return solve_factors(factors, ["pool"], width, _principal_axes, result).drop("pool")
-
-
-def _principal_axes(group: Group) -> tuple:
-    _, strengths, axes = np.linalg.svd(group.factor[1:, 1:])
+def _means_and_axes(group: Group) -> tuple[np.ndarray]:
+    axes = np.linalg.svd(group.factor[1:, 1:])[2]
     largest = np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1)
-    return group.factor[0, 1:] / group.factor[0, 0], (axes * np.sign(largest)).tolist(), strengths**2 / group.n_rows
+    return (np.append(group.factor[0, 1:] / group.factor[0, 0], axes * np.sign(largest)),)

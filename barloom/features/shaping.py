@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from barloom.features.cleaning import FILL_METHODS, impute
-from barloom.features.scaling import SCALING_METHODS, FittedStep, Scale
+from barloom.features.scaling import SCALING_METHODS, Scale
 from barloom.features.steps import Step, check_choices, check_counts
 from barloom.functions.columns import listed
 from barloom.functions.numbers import TOLERANCE
@@ -69,7 +70,7 @@ class Difference(Step):
 
 
 @dataclass(frozen=True)
-class Sequences(FittedStep):
+class Sequences(Step):
     """For recurrent models: ``sample_values``, the scaled features of the last ``seq_len`` rows, oldest first.
 
     ``first_time`` is the time of the oldest. A series' last row ends no sample, since nothing follows to predict,
@@ -82,6 +83,7 @@ class Sequences(FittedStep):
     keep_na: bool = False
     dtype: str = "float32"
     ahead = 1
+    is_causal = False
 
     def __post_init__(self) -> None:
         check_counts([self.seq_len], "seq_len")
@@ -94,7 +96,7 @@ class Sequences(FittedStep):
 
     def apply(self, series: SeriesFrame) -> SeriesFrame:
         if self.scaler:
-            series = Scale(self.scaler, state=self.state).apply(series)
+            series = Scale(self.scaler).apply(series)
         vector = f"CAST(array({listed(series.features)}) AS array<{SQL_TYPES[self.dtype]}>)"
         is_usable = "true" if self.keep_na else " AND ".join(f"{name} IS NOT NULL" for name in series.features)
         series = series.looking(self.back, self.ahead).add(_vector=f"IF({is_usable}, {vector}, NULL)")
@@ -107,6 +109,67 @@ class Sequences(FittedStep):
         return complete.with_features(["first_time", "sample_values"])
 
 
+@dataclass(frozen=True)
+class Anchor(Step):
+    """Keep the ``last_close`` and, from a spread column, the ``unit`` of a move, as they are before any scaling."""
+
+    unit: str = "close_std20"
+
+    @property
+    def needs(self) -> list[str]:
+        return ["close", self.unit]
+
+    def apply(self, series: SeriesFrame) -> SeriesFrame:
+        return series.add(last_close="close", unit=f"greatest({self.unit}, {TOLERANCE})")
+
+
+@dataclass(frozen=True)
+class RecentRows(Step):
+    """For serving recurrent models: a row's inputs are its :class:`Anchor` and the features of the last rows.
+
+    Unlike with :class:`Sequences`, a series' last row has inputs too. Rows that do not end ``seq_len`` complete ones
+    are dropped.
+    """
+
+    seq_len: int = 60
+    needs = ("last_close", "unit")
+
+    def __post_init__(self) -> None:
+        check_counts([self.seq_len], "seq_len")
+
+    @property
+    def back(self) -> int:
+        return self.seq_len - 1
+
+    def apply(self, series: SeriesFrame) -> SeriesFrame:
+        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in series.features)
+        vector = f"IF({is_complete}, CAST(array({listed(series.features)}) AS array<float>), NULL)"
+        series = series.looking(self.back).add(_vector=vector)
+        recent = series.add(_recent=f"collect_list(_vector) {series.trailing(self.seq_len)}")
+        return recent.keep(f"size(_recent) = {self.seq_len}")
+
+    def inputs(self, series: SeriesFrame) -> str:
+        return "concat(array(double(last_close), double(unit)), CAST(flatten(_recent) AS array<double>))"
+
+
+@dataclass(frozen=True)
+class Select(Step):
+    """Make just these ``columns`` the features, in this order."""
+
+    columns: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if isinstance(self.columns, str) or not self.columns:
+            raise ValueError("columns must be a list of at least one name")
+
+    @property
+    def needs(self) -> Sequence[str]:
+        return self.columns
+
+    def apply(self, series: SeriesFrame) -> SeriesFrame:
+        return series.with_features(self.columns)
+
+
 @dataclass(frozen=True)
 class Narrow(Step):
     """Store every feature in single precision, which halves a feature table."""

@@ -8,7 +8,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, TimestampNTZType
 
-from barloom.functions.columns import add_columns, literal
+from barloom.functions.columns import add_columns, listed, literal
 from barloom.functions.numbers import finite
 from barloom.functions.times import instant_of
 from barloom.operators.series import SeriesFrame
@@ -43,6 +43,15 @@ class Step(ABC):
     def apply(self, series: SeriesFrame) -> SeriesFrame:
         """Transform the series."""
 
+    def inputs(self, series: SeriesFrame) -> str:
+        """SQL for the array that a model gets from a row, if this is its last step."""
+        return input_vector(series.features)
+
+
+def input_vector(features: Sequence[str]) -> str:
+    """The ``inputs`` array of the named columns."""
+    return f"CAST(array({listed(f'double({name})' for name in features)}) AS array<double>)"
+
 
 def run_steps(series: SeriesFrame, *steps: Step) -> SeriesFrame:
     """Apply steps in order. They share one shuffle until a step drops rows."""

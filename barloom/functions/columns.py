@@ -23,6 +23,11 @@ def literals(texts: Iterable[str]) -> str:
     return listed(map(literal, texts))
 
 
+def quoted(name: str) -> str:
+    """Any column name as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def add_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()}) if expressions else rows

@@ -6,17 +6,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.features.cleaning import Clean
-from barloom.features.market import with_market_context
-from barloom.features.steps import run_steps, stored_series
+from barloom.features.steps import stored_series
 from barloom.functions.columns import add_columns
 from barloom.functions.intervals import IS_DAILY
-from barloom.models import arima, configured, linear, lstm, shared, training
+from barloom.models import arima, configured, file_models, linear, lstm, shared, training, tuning
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.plans.training_plan import TrainingPlan
-from barloom.schemas import PRICE_DATA
-from barloom.session import materialize
+from barloom.plans.tuning_plan import TuningPlan
+from barloom.schemas import PRICE_DATA, PRICE_FILES
 from barloom.sources.configs import shipped_config
+from barloom.sources.csv_files import PriceFiles
 from barloom.sources.tables import read_table
 from barloom.sources.warehouse import Warehouse
 
@@ -53,6 +52,32 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate(warehouse, _train(warehouse, data_dir, shipped_config("train_multi")))
 
 
+def train_any_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ridge on scaled features and nearest neighbours on lagged closes per instrument, with all their predictions."""
+    run = _train(Warehouse.empty(spark), data_dir, shipped_config("train_any_estimator"))
+    columns = "instrument_id", "date_time", "tag AS model_name", "split_name", "target", "prediction"
+    return run.predictions.selectExpr(*columns)
+
+
+def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, the validation error of a ridge on two feature sets at five penalties, and the winner's test."""
+    plan = TuningPlan.load(shipped_config("tune_models"))
+    trials = tuning.tune(Warehouse.empty(spark), read_table(spark, data_dir, PRICE_DATA), plan).trials
+    return add_columns(trials, penalty="double(get_json_object(params, '$.alpha'))").select(
+        "instrument_id", "candidate", "n_inputs", "penalty", "n_train", "rmse_val", "is_best", "rmse_holdout"
+    )
+
+
+# One model per file
+
+
+def train_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ridge per CSV file on whatever numeric columns it has: each input's weight, and the file's hold-out error."""
+    files = PriceFiles.unpack(read_table(spark, data_dir, PRICE_FILES))
+    plan = file_models.FilePlan.load(shipped_config("train_csv_files"))
+    return file_models.input_weights(file_models.train_on_files(Warehouse.empty(spark), files, plan))
+
+
 # One model per series
 
 
@@ -89,10 +114,8 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressors that a configuration names, fitted on the cleaned close, the weekday and the market's breadth."""
     plan = configured.ConfiguredModels.load(shipped_config("train_configured"))
-    bars = _daily_bars(spark, data_dir)
-    closes = run_steps(stored_series(bars, ["instrument_id"]), Clean()).feature_rows(["close"])
-    table = materialize(with_market_context(closes, bars))
-    predictions = configured.train_on_table(Warehouse.empty(spark), table, ["instrument_id"], plan)
+    features = FeaturePlan.load("tree", shipped_config("market_features"))
+    predictions = configured.train_on_bars(Warehouse.empty(spark), _daily_bars(spark, data_dir), features, plan)
     return add_columns(predictions, weekday="int(weekday)")
 
 

@@ -6,13 +6,15 @@ that are loaded one by one. An address has the form ``models:/NAME``, optionally
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate, literal
 from barloom.operators.ranking import last_per_key
-from barloom.schemas import MODEL_ALIASES, MODEL_VERSIONS
+from barloom.schemas import FEATURE_FITS, MODEL_ALIASES, MODEL_VERSIONS
 from barloom.sources.warehouse import Warehouse
 
 ADDRESS_PREFIX = "models:/"
@@ -27,16 +29,20 @@ def address_of(name: str, alias: str = DEFAULT_ALIAS) -> str:
 
 @dataclass(frozen=True)
 class Registry:
-    """A view of the registry. ``moved_aliases`` override the aliases that versions were stored with."""
+    """A view of the registry.
+
+    ``moved_aliases`` override the aliases that versions were stored with, and ``fits`` hold what their steps learned.
+    """
 
     versions: DataFrame
     moved_aliases: DataFrame | None = None
+    fits: DataFrame | None = None
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> Registry:
-        # Aliases are read first: they only ever point at versions that were complete before them.
+        # Aliases only ever point at versions that were complete before them, as versions do at fits.
         moved_aliases = warehouse.read(MODEL_ALIASES)
-        return cls(warehouse.read(MODEL_VERSIONS), moved_aliases)
+        return cls(warehouse.read(MODEL_VERSIONS), moved_aliases, warehouse.read(FEATURE_FITS))
 
     def resolve(self, addresses: DataFrame) -> DataFrame:
         """Add the ``model_name`` in each ``uri``, and the ``model_version`` that it means, or null if there is none."""
@@ -63,22 +69,29 @@ class Registry:
         return last_per_key(selectors, ["model_name", "_selector"], ["_moved", "model_version"]).drop("_moved")
 
 
-def register(warehouse: Warehouse, models: DataFrame) -> DataFrame:
-    """Store each model as the next version of its ``model_name``, all in one step. Returns them as read back."""
+def register(warehouse: Warehouse, models: DataFrame, fits: Sequence[DataFrame] = ()) -> DataFrame:
+    """Store each model as the next version of its ``model_name``, all in one step. Returns them as read back.
+
+    The ``fits`` of their feature steps are stored first, so no version is ever without them.
+    """
+    if fits:
+        warehouse.table(FEATURE_FITS).append(reduce(DataFrame.unionByName, fits))
     table = warehouse.table(MODEL_VERSIONS)
-    before = table.read()
-    newest = aggregate(before, ["model_name"], model_version="max(model_version)")
-    table.append(
-        add_columns(
-            table.conform(models).drop("model_version").join(newest, "model_name", "left"),
-            model_version="coalesce(model_version, 0) + 1",
-            aliases="array()",
-            intercept="coalesce(intercept, 0)",
-            weights="coalesce(weights, array())",
-            nodes="coalesce(nodes, array())",
+    with table.lock:
+        before = table.read()
+        newest = aggregate(before, ["model_name"], model_version="max(model_version)")
+        table.append(
+            add_columns(
+                table.conform(models).drop("model_version").join(newest, "model_name", "left"),
+                model_version="coalesce(model_version, 0) + 1",
+                aliases="array()",
+                intercept="coalesce(intercept, 0)",
+                weights="coalesce(weights, array())",
+                nodes="coalesce(nodes, array())",
+                params="coalesce(params, '{}')",
+            )
         )
-    )
-    return table.read().join(before, list(MODEL_KEY), "left_anti")
+        return table.read().join(before, list(MODEL_KEY), "left_anti")
 
 
 def set_alias(warehouse: Warehouse, versions: DataFrame, alias: str = DEFAULT_ALIAS) -> None:

@@ -1,8 +1,7 @@
 """Applying many stored models to many rows.
 
-A row has an array ``inputs``. Its model has the registry's columns and ``input_names``, which names the
-elements of that array. The prediction is null if the row has no model or no inputs, if the model names an input
-that is absent or null, or if its estimator is not one of these:
+A row has an array ``inputs``. Its model has the registry's columns and ``offered``, which names the elements of that
+array; without that column they are the model's own ``input_names``. The registry's ``estimator`` tells a model's form:
 
 ``linear``
     The intercept plus each weight times its input.
@@ -10,33 +9,69 @@ that is absent or null, or if its estimator is not one of these:
     The mean over the trees of the leaf reached from node 0, going left while an input is at most the threshold.
 ``relative_forest``
     ``close + price_unit * forest``: a forest that predicts the move, so that any instrument can use it.
+``knn``, ``pickled``, ``lstm``
+    What the function in :data:`PREDICTORS` makes of the model's ``packed`` parts.
+``mllib``
+    A saved ``PipelineModel``.
+
+The prediction is null if the row has no model or no inputs, or if an input that the model uses is null. A version that
+was registered here and cannot be loaded or scored gives its rows a ``refusal`` with its ``version`` and the ``reason``.
+A row imported from another registry, which has no ``params``, promises nothing: of an unknown form, or with an input
+that is not offered, it predicts null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from barloom.functions.columns import add_columns, aggregate, listed, literals
-from barloom.models.forest import unpack_nodes
+from pyspark.sql.types import StructType
+
+from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
+from barloom.models.neighbours import mean_of_nearest
+from barloom.models.network import predict_sequences
+from barloom.models.own import predict_pickled
+from barloom.models.regressor import FOREST, LINEAR, MLLIB, NEIGHBOURS, PICKLED, RECURRENT, RELATIVE_FOREST, as_matrix
+from barloom.models.trees import walk, walk_packed
 from barloom.operators.skew import GroupSizes
-
-LINEAR, FOREST, RELATIVE_FOREST = "linear", "forest", "relative_forest"
-IS_FOREST = f"estimator IN ({literals([FOREST, RELATIVE_FOREST])})"
+from barloom.schemas import MODEL_VERSIONS
+
+# For each form that Python scores: the predictions, from a model's packed parts and a matrix of its own inputs.
+PREDICTORS = {
+    FOREST: walk_packed,
+    RELATIVE_FOREST: walk_packed,
+    NEIGHBOURS: mean_of_nearest,
+    PICKLED: predict_pickled,
+    RECURRENT: predict_sequences,
+}
+IS_REGISTERED = "params IS NOT NULL"
+IS_KNOWN_FORM = f"estimator IN ({literals([LINEAR, MLLIB, *PREDICTORS])})"
+PIPELINE_PATH = f"IF(estimator = '{MLLIB}', get_json_object(params, '$.path'), NULL)"
 
 # About how many rows of one model are scored together.
 BATCH_ROWS = 8192
 
+_IN_PYTHON = "python"
+_LACKING = "array_except(input_names, offered)"
+_REASON = f"""CASE WHEN NOT {IS_REGISTERED} THEN NULL
+    WHEN ({IS_KNOWN_FORM}) IS NOT TRUE THEN concat_ws(' ', 'unknown estimator', estimator)
+    WHEN reason IS NOT NULL THEN reason
+    WHEN array_size({_LACKING}) > 0 THEN 'nothing supplies its inputs ' || array_join({_LACKING}, ', ') END"""
+
 
-def linear_terms(input_names: str) -> str:
-    """A registry row as an intercept and weights by place among the given input names; null unless it is linear."""
-    place = f"int(array_position({input_names}, named.feature)) - 1"
-    terms = f"transform(weights, named -> struct({place} AS place, named.weight AS weight))"
+def linear_terms(offered: str) -> str:
+    """A registry row as an intercept and weights by place among the offered names; null unless it is linear."""
+    place = f"IF(get({offered}, own) = named.feature, own, int(array_position({offered}, named.feature)) - 1)"
+    terms = f"transform(weights, (named, own) -> struct({place} AS place, named.weight AS weight))"
     return f"IF(estimator = '{LINEAR}', struct(intercept, {terms} AS terms), NULL)"
 
 
@@ -47,92 +82,153 @@ def linear_value(model: str, inputs: str) -> str:
     return f"IF({inputs} IS NULL, NULL, {total})"
 
 
-def input_vector(features: Sequence[str]) -> str:
-    """The ``inputs`` array of the named columns."""
-    return f"CAST(array({listed(f'double({name})' for name in features)}) AS array<double>)"
+def failing_on_refusal(scored: DataFrame) -> DataFrame:
+    """Drop the column ``refusal``, and fail with the version's name if a row has one."""
+    complaint = "raise_error(concat('The model version ', refusal.version, ' is refused: ', refusal.reason))"
+    return add_columns(scored, prediction=f"IF(refusal IS NULL, prediction, {complaint})").drop("refusal")
 
 
 def predict_linear(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-    """:func:`predict` for a caller who knows that no model is a forest."""
-    return _apply_linear(rows, models, GroupSizes.measure(rows, on), row_id)
+    """:func:`predict` for a caller who knows that all models are linear."""
+    return failing_on_refusal(_apply_linear(rows, _routed(models, []), GroupSizes.measure(rows, on), row_id))
 
 
 def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-    """Replace ``inputs`` by the ``prediction`` of the model that ``on`` names. ``rows`` is read more than once.
+    """:func:`predict_or_refuse` for jobs that a refused version must stop."""
+    return failing_on_refusal(predict_or_refuse(rows, models, on, row_id))
 
-    Linear models are SQL, and only the rows of forests enter Python. Those are gathered per model, whatever series
-    they belong to, so a forest is shipped and parsed once per batch. A model with more rows than a batch has them
-    dealt over many tasks by a hash of ``row_id``.
-    """
-    groups = GroupSizes.measure(rows, on, BATCH_ROWS)
-    return _apply_linear(rows, models, groups, row_id).unionByName(_apply_forests(rows, models, groups, row_id))
 
+def predict_or_refuse(
+    rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str], pipelines: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``inputs`` by the ``prediction`` and ``refusal`` of the model that ``on`` names. ``rows`` is read often.
 
-def _apply_linear(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
-    """Score the rows whose model is absent or no forest."""
-    terms = models.selectExpr(*groups.keys, f"{IS_FOREST} AS _is_forest", f"{linear_terms('input_names')} AS _linear")
-    paired = groups.join(rows, terms, row_id, "left").where("_is_forest IS NOT TRUE")
-    return add_columns(paired, prediction=linear_value("_linear", "inputs")).drop("inputs", "_is_forest", "_linear")
+    Linear models are SQL. The rows of the forms that Python scores are gathered per model, whatever series they belong
+    to, so a model is shipped and parsed once per batch. A model with more rows than a batch has them dealt over many
+    tasks by a hash of ``row_id``. ``pipelines`` are the paths of the MLlib models in use, each of which is loaded once.
+    A caller who already knows why a model cannot be scored says so in its column ``reason``.
+    """
+    groups, models = GroupSizes.measure(rows, on, BATCH_ROWS), _routed(models, pipelines)
+    parts = [_apply_linear(rows, models, groups, row_id), _apply_in_python(rows, models, groups, row_id)]
+    return reduce(DataFrame.unionByName, parts + [_apply_mllib(rows, models, groups, row_id, one) for one in pipelines])
+
+
+def transform_inputs(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Replace ``inputs`` by an MLlib model's ``prediction``, which is null if an input is."""
+    filled = array_to_vector(F.expr("transform(inputs, value -> coalesce(value, 0))"))
+    scored = pipeline.transform(rows.withColumn("features", filled))
+    lacks_input = "exists(inputs, value -> value IS NULL)"
+    return add_columns(scored, prediction=f"IF({lacks_input}, NULL, prediction)").drop("inputs", "features")
+
+
+def _refusal(reason: str) -> str:
+    return f"IF({reason} IS NULL, NULL, struct(_version AS version, string({reason}) AS reason))"
+
+
+def _routed(models: DataFrame, pipelines: Sequence[str]) -> DataFrame:
+    """Add each model's ``_route``, which is null for SQL, and ``_places``: where its inputs are, unless in order."""
+    present, expected = set(models.columns), StructType.fromDDL(f"{MODEL_VERSIONS.ddl}, reason string")
+    absent = {one.name: f"CAST(NULL AS {one.dataType.simpleString()})" for one in expected if one.name not in present}
+    models = add_columns(models, **absent, **({} if "offered" in present else {"offered": "input_names"}))
+    is_loaded = f"{PIPELINE_PATH} IN ({literals(pipelines) or 'NULL'})"
+    unloaded = f"IF(estimator = '{MLLIB}' AND {IS_REGISTERED} AND ({is_loaded}) IS NOT TRUE, 'no saved pipeline', NULL)"
+    in_python = f"estimator IN ({literals(PREDICTORS)})"
+    return add_columns(
+        add_columns(models, reason=f"coalesce({_REASON}, {unloaded})"),
+        _version="concat_ws('@', model_name, model_version)",
+        _route=f"IF(reason IS NULL, IF({in_python}, '{_IN_PYTHON}', {PIPELINE_PATH}), NULL)",
+        _places="IF(input_names = offered, NULL, transform(input_names, n -> int(array_position(offered, n)) - 1))",
+    )
 
 
-def _apply_forests(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
-    on, batch_key, forest = groups.keys, [*groups.keys, "_salt"], ("nodes", "packed_nodes", "input_names")
-    others = [name for name in rows.columns if name not in on]
-    forests = groups.replicate(models.where(IS_FOREST).select(*on, "estimator", *forest)).drop("_salts")
-    wanted = groups.salt(rows, row_id).join(forests.select(*batch_key), batch_key, "left_semi")
+def _apply_linear(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
+    """Answer the rows whose model is linear, absent or refused."""
+    terms = models.selectExpr(
+        *groups.keys, "_route", f"{_refusal('reason')} AS refusal", f"{linear_terms('offered')} AS _linear"
+    )
+    paired = groups.join(rows, terms, row_id, "left").where("_route IS NULL")
+    prediction = f"IF(refusal IS NULL, {linear_value('_linear', 'inputs')}, NULL)"
+    return add_columns(paired, prediction=prediction).drop("inputs", "_route", "_linear")
+
+
+def _apply_mllib(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str], path: str) -> DataFrame:
+    own = models.where(f"_route = {literal(path)}").select(*groups.keys, "_version", "_places")
+    paired = groups.join(rows, own, row_id)
+    try:
+        pipeline = PipelineModel.load(path)
+    except (PySparkException, Py4JJavaError) as error:
+        reason = literal(f"its pipeline cannot be loaded: {str(error).splitlines()[0]}")
+        scored = add_columns(paired, prediction="double(NULL)", refusal=_refusal(reason))
+    else:
+        chosen = "coalesce(transform(_places, place -> inputs[place]), inputs)"
+        scored = transform_inputs(pipeline, add_columns(paired, inputs=chosen, refusal=_refusal("NULL")))
+    return scored.drop("inputs", "_version", "_places")
+
+
+def _apply_in_python(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
+    on, batch_key, model = groups.keys, [*groups.keys, "_salt"], ("estimator", "packed", "nodes", "offered", "_places")
+    others, routed = [name for name in rows.columns if name not in on], models.where(f"_route = '{_IN_PYTHON}'")
+    copies = groups.replicate(routed.selectExpr(*on, *model, "_version", f"{IS_REGISTERED} AS _is_ours")).drop("_salts")
+    wanted = groups.salt(rows, row_id).join(copies.select(*batch_key), batch_key, "left_semi")
     spread = groups.repartition(wanted, *batch_key, cost=8)
-    batches = aggregate(spread, batch_key, _rows=f"collect_list(struct({listed(others)}))").join(forests, batch_key)
-    walked = batches.withColumn("_leaves", F.arrow_udf(_walk_forests, "array<double>")(*forest, "_rows.inputs"))
-    unpacked = walked.selectExpr(
+    batches = aggregate(spread, batch_key, _rows=f"collect_list(struct({listed(others)}))").join(copies, batch_key)
+    score = F.arrow_udf(_score_batches, "results array<double>, reason string")
+    unpacked = batches.withColumn("_scored", score(*model, "_rows.inputs")).selectExpr(
         *on,
         "estimator",
-        *(f"int(array_position(input_names, '{name}')) - 1 AS _{name}" for name in ("close", "price_unit")),
-        "arrays_zip(_rows, _leaves) AS _pairs",
-    ).selectExpr("*", "inline(_pairs) AS (_row, _leaf)")
-    moved = "get(_row.inputs, _close) + get(_row.inputs, _price_unit) * _leaf"
-    return unpacked.selectExpr(
+        f"{_refusal('IF(_is_ours, _scored.reason, NULL)')} AS refusal",
+        *(f"int(array_position(offered, '{name}')) - 1 AS _{name}" for name in ("close", "price_unit")),
+        "arrays_zip(_rows, _scored.results) AS _pairs",
+    )
+    moved = "get(_row.inputs, _close) + get(_row.inputs, _price_unit) * _result"
+    return unpacked.selectExpr("*", "inline(_pairs) AS (_row, _result)").selectExpr(
         *on,
         *(f"_row.{name}" for name in others if name != "inputs"),
-        f"IF(estimator = '{FOREST}', _leaf, {moved}) AS prediction",
+        f"IF(estimator = '{RELATIVE_FOREST}', {moved}, _result) AS prediction",
+        "refusal",
     )
 
 
-def _walk_forests(forests: pa.Array, packs: pa.Array, input_names: pa.Array, batches: pa.Array) -> pa.Array:
-    """Per batch, the mean leaf value of each of its rows."""
-    results = [
-        _walk_forest(unpack_nodes(packed.as_py()) if packed.is_valid else nodes.values, names.values, batch.values)
-        for nodes, packed, names, batch in zip(forests, packs, input_names, batches)
-    ]
-    return pa.array(results, pa.list_(pa.float64()), from_pandas=True)
-
-
-def _walk_forest(nodes: pa.StructArray, names: pa.Array, vectors: pa.ListArray) -> np.ndarray:
-    """Walk all rows down all trees of one forest together. NaN stands for null."""
-    result = np.full(len(vectors), np.nan)
-    is_inner = nodes.field("leaf_value").is_null().to_numpy(zero_copy_only=False)
-    feature = pc.index_in(nodes.field("feature"), names).fill_null(-1).to_numpy()
-    if len(nodes) == 0 or (feature[is_inner] < 0).any():
-        return result
-
-    def column(name: str) -> np.ndarray:
-        return nodes.field(name).fill_null(0).to_numpy()
-
-    tree, number, threshold = column("tree").astype(np.int64) << 32, column("node"), column("threshold")
-    by_id = np.argsort(tree + number)
-    ids = (tree + number)[by_id]
-    left, right = (by_id[np.searchsorted(ids, tree + column(side))] for side in ("left_node", "right_node"))
-
-    has_inputs = np.flatnonzero(vectors.is_valid().to_numpy(zero_copy_only=False))
-    inputs = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(has_inputs), len(names))
-    at = np.tile(np.flatnonzero(number == 0), (len(inputs), 1))
-    row, walk = np.nonzero(is_inner[at])
-    while len(row):
-        node = at[row, walk]
-        at[row, walk] = node = np.where(inputs[row, feature[node]] <= threshold[node], left[node], right[node])
-        row, walk = row[is_inner[node]], walk[is_inner[node]]
-
-    leaves = column("leaf_value")[at]
-    lacks_input = np.isnan(inputs[:, np.unique(feature[is_inner])]).any(axis=1)
-    means = np.clip(leaves.mean(axis=1), leaves.min(axis=1), leaves.max(axis=1))
-    result[has_inputs] = np.where(lacks_input, np.nan, means)
+def _score_batches(
+    forms: pa.Array, packs: pa.Array, nodes: pa.Array, offered: pa.Array, places: pa.Array, batches: pa.Array
+) -> pa.Array:
+    """Per batch, each row's prediction or why there is none. A model may be anyone's code, and fail in any way."""
+    results, reasons = [], []
+    for *model, batch in zip(forms, packs, nodes, offered, places, batches):
+        result, reason = np.full(len(batch), np.nan), None
+        has_inputs = batch.values.is_valid().to_numpy(zero_copy_only=False)
+        try:
+            if has_inputs.any():
+                result[has_inputs] = _score_batch(*model, as_matrix(batch.values.drop_null()))
+        except Exception as error:
+            reason = f"{type(error).__name__}: {error}"
+        results.append(result)
+        reasons.append(reason)
+    columns = [pa.array(results, pa.list_(pa.float64()), from_pandas=True), pa.array(reasons, pa.string())]
+    return pa.StructArray.from_arrays(columns, ["results", "reason"])
+
+
+def _score_batch(
+    form: pa.Scalar, packed: pa.Scalar, nodes: pa.Scalar, offered: pa.Scalar, places: pa.Scalar, inputs: np.ndarray
+) -> np.ndarray:
+    """NaN stands for null."""
+    if not packed.is_valid:
+        if form.as_py() not in (FOREST, RELATIVE_FOREST) or not len(nodes):
+            raise ValueError("the model has no content")
+        return _walk_named_nodes(nodes.values, offered.values, inputs)
+    inputs = inputs[:, places.as_py()] if places.is_valid else inputs
+    result, is_complete = np.full(len(inputs), np.nan), ~np.isnan(inputs).any(axis=1)
+    if is_complete.any():
+        result[is_complete] = PREDICTORS[form.as_py()](packed.as_py(), inputs[is_complete])
+    if not np.isfinite(result[is_complete]).all():
+        raise ValueError("a prediction is not finite")
     return result
+
+
+def _walk_named_nodes(nodes: pa.StructArray, offered: pa.Array, inputs: np.ndarray) -> np.ndarray:
+    """Walk a forest whose nodes name their inputs."""
+    feature = pc.index_in(nodes.field("feature"), offered).fill_null(-1).to_numpy()
+    used = np.unique(feature[nodes.field("leaf_value").is_null().to_numpy(zero_copy_only=False)])
+    if (used < 0).any():
+        raise ValueError("a node names an input that nothing supplies")
+    return np.where(np.isnan(inputs[:, used]).any(axis=1), np.nan, walk(nodes, feature, inputs))

@@ -8,10 +8,11 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from barloom.features.steps import input_vector
 from barloom.functions.columns import add_columns, listed, literals
 from barloom.models.linear import as_linear_models
 from barloom.models.registry import register
-from barloom.models.scoring import input_vector, predict_linear
+from barloom.models.scoring import predict_linear
 from barloom.models.training import model_name
 from barloom.monitoring.predictions import INSTRUMENT_DAY, STANDARD_TAGS, actual_closes, by_model
 from barloom.operators.least_squares import Group, fit_least_squares, partial_factors, solve_factors, solve_linear
@@ -49,8 +50,8 @@ def best_weights(current: DataFrame, prices: DataFrame, tags: Sequence[str] = ST
 
     # As the weights add up to 1, the blend's error is the weighted sum of the models' errors.
     key, misses = ["instrument_id", "models"], f"array({listed(f'coalesce({tag} - actual, 0)' for tag in tags)})"
-    factors = partial_factors(examples, key, misses, len(tags))
-    blends = solve_factors(factors, key, len(tags), _best_blend, "weights array<double>, rmse double")
+    factors = partial_factors(examples, key, misses)
+    blends = solve_factors(factors, key, _best_blend, "weights array<double>, rmse double")
     return (
         blends.selectExpr("*", "posexplode(weights) AS (place, weight)")
         .where("bit_get(models, place) = 1")

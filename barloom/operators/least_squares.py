@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
+from math import isqrt
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -35,32 +36,38 @@ class Group(NamedTuple):
 Solver = Callable[[Group], tuple]
 
 
-def partial_factors(rows: DataFrame, keys: Sequence[str], cells: str, width: int) -> DataFrame:
-    """Reduce the array ``cells`` of ``width`` numbers per row to one factor per key and task."""
+def partial_factors(rows: DataFrame, keys: Sequence[str], cells: str) -> DataFrame:
+    """Reduce each row's array ``cells``, whose length may differ from key to key, to one factor per key and task."""
     matrix = rows.selectExpr(*keys, "1L AS n_rows", f"{cells} AS factor").sortWithinPartitions(*keys)
-    return _reduce(matrix, keys, width, lambda group: (group.factor.ravel(),), "factor array<double>")
+    return _reduce(matrix, keys, int, lambda group: (group.factor.ravel(),), "factor array<double>")
 
 
-def solve_factors(factors: DataFrame, keys: Sequence[str], width: int, solve: Solver, result_ddl: str) -> DataFrame:
+def solve_factors(factors: DataFrame, keys: Sequence[str], solve: Solver, result_ddl: str) -> DataFrame:
     """Merge each key's factors. Returns the keys, ``n_rows`` and what ``solve`` makes of the group."""
     gathered = factors.select(*keys, "n_rows", "factor").repartition(*keys).sortWithinPartitions(*keys, "factor")
-    return _reduce(gathered, keys, width, solve, result_ddl)
+    return _reduce(gathered, keys, isqrt, solve, result_ddl)
 
 
-def regression_factors(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], target: str) -> DataFrame:
-    """Partial factors for a regression with intercept. No input or target may be null."""
-    return partial_factors(rows, keys, f"array(1D, {listed(inputs)}, {target})", len(inputs) + 2)
+def regression_factors(rows: DataFrame, keys: Sequence[str], inputs: str, target: str) -> DataFrame:
+    """Partial factors for a regression with intercept from the array ``inputs``. No input or target may be null."""
+    return partial_factors(rows, keys, f"concat(array(1D), {inputs}, array({target}))")
 
 
-def solve_regressions(factors: DataFrame, keys: Sequence[str], n_inputs: int) -> DataFrame:
+def solve_regressions(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: ``n_rows``, ``intercept``, ``coefficients``, ``rmse`` and whether the best fit ``is_unique``."""
     result = "intercept double, coefficients array<double>, rmse double, is_unique boolean"
-    return solve_factors(factors, keys, n_inputs + 2, _regress, result)
+    return solve_factors(factors, keys, _regress, result)
+
+
+def solve_ridges(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and positive ``penalty`` on the summed squares of its ``coefficients``: those, and the ``intercept``."""
+    result = "intercept double, coefficients array<double>"
+    return solve_factors(factors, [*keys, "penalty"], _shrink, result).drop("penalty")
 
 
 def fit_least_squares(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], target: str) -> DataFrame:
     """Fit ``target`` from ``inputs`` and an intercept for every key, as :func:`solve_regressions` reports it."""
-    return solve_regressions(regression_factors(rows, keys, inputs, target), keys, len(inputs))
+    return solve_regressions(regression_factors(rows, keys, f"array({listed(inputs)})", target), keys)
 
 
 def fitted_value(inputs: Sequence[str]) -> str:
@@ -86,15 +93,28 @@ def _regress(group: Group) -> tuple:
     return misses[0] / factor[0, 0], coefficients, rmse, rank == len(coefficients)
 
 
-def _reduce(in_key_order: DataFrame, keys: Sequence[str], width: int, finish: Solver, result_ddl: str) -> DataFrame:
+def _shrink(group: Group) -> tuple:
+    """A penalty is as many further rows, which ask each coefficient to be 0 and leave the intercept free."""
+    (*_, penalty), _, factor = group
+    centred = factor[1:, 1:]
+    penalised = np.linalg.qr(np.vstack([centred, np.sqrt(penalty) * np.eye(len(centred))[:-1]]), mode="r")
+    coefficients = np.linalg.solve(penalised[:-1, :-1], penalised[:-1, -1])
+    return (factor[0, -1] - factor[0, 1:-1] @ coefficients) / factor[0, 0], coefficients
+
+
+def _reduce(
+    in_key_order: DataFrame, keys: Sequence[str], width_of: Callable[[int], int], finish: Solver, result_ddl: str
+) -> DataFrame:
+    """``width_of`` tells from the length of an array how many columns its rows have."""
     schema = StructType([*in_key_order.schema[: len(keys) + 1], *StructType.fromDDL(result_ddl)])
     arrow_schema = to_arrow_schema(schema)
 
     def reduce_group(key: tuple, pieces: Iterable[tuple]) -> tuple:
-        n_rows, factor = 0, np.zeros((width, width))
+        n_rows, factor = 0, 0
         for _, count, cells in pieces:
-            n_rows += count
-            factor = np.linalg.qr(np.vstack([cells.reshape(-1, width), factor]), mode="r")
+            n_rows, width = n_rows + count, width_of(cells.shape[1])
+            stacked = np.vstack([cells.reshape(-1, width), np.broadcast_to(factor, (width, width))])
+            factor = np.linalg.qr(stacked, mode="r")
         return (*key, n_rows, *finish(Group(key, n_rows, factor)))
 
     def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +129,9 @@ def _reduce(in_key_order: DataFrame, keys: Sequence[str], width: int, finish: So
 def _runs_of_equal_keys(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, np.ndarray]]:
     """The key, the number of original rows and the cells of each run of rows with one key."""
     *keys, counts = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:-1])
-    cells = batch.columns[-1].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+    cells = batch.columns[-1].flatten().to_numpy(zero_copy_only=False)
+    bounds = np.append(0, batch.columns[-1].value_lengths().to_numpy().cumsum())
     changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
     for start, end in pairwise([0, *changes, len(batch)]):
-        yield tuple(key[start] for key in keys), int(counts[start:end].sum()), cells[start:end]
+        own = cells[bounds[start] : bounds[end]].reshape(end - start, -1)
+        yield tuple(key[start] for key in keys), int(counts[start:end].sum()), own

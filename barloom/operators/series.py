@@ -106,8 +106,9 @@ class SeriesFrame:
         return replace(series, rows=valid, layout=replace(layout, back=layout.back - back, ahead=layout.ahead - ahead))
 
     def checkpointed(self) -> SeriesFrame:
-        """The same frame, computed once for several uses."""
-        return replace(self, rows=checkpoint(self.rows), is_costly=False)
+        """The same frame, computed once for several uses. Scratch columns are left behind, except the layout's."""
+        scratch = {name for name in self.rows.columns if name.startswith("_")} - {"_segment", "_position", "_length"}
+        return replace(self, rows=checkpoint(self.rows.drop(*scratch)), is_costly=False)
 
     def for_reuse(self) -> SeriesFrame:
         """The same frame, checkpointed if computing it twice would cost more than that."""
@@ -259,9 +260,13 @@ class SeriesFrame:
             return replace(self, rows=self.rows.join(per_series, list(self.keys)))
         groups = self.layout.groups
         segments = f"explode(coalesce(sequence(0, (_size - 1) DIV {groups.limit}), array({_UNCUT}L)))"
-        per_segment = add_columns(per_series.join(groups.large, list(self.keys), "left"), _segment=segments)
+        per_segment = add_columns(per_series.join(groups.large, list(groups.keys), "left"), _segment=segments)
         return replace(self, rows=self.rows.join(per_segment.drop("_size"), list(self._partition)))
 
+    def branch(self, per_series: DataFrame, key: str) -> SeriesFrame:
+        """Like :meth:`attach`, with each row of the table starting a series of its own, which its ``key`` names."""
+        return replace(self.attach(per_series), keys=(*self.keys, key))
+
 
 def _cut(rows: DataFrame, groups: GroupSizes, back: int, ahead: int) -> DataFrame:
     """Shuffle rows into overlapping segments and give each its ``_position`` in the series.

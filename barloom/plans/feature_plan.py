@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from itertools import takewhile
 from pathlib import Path
 from typing import Any
@@ -19,10 +19,21 @@ from pyspark.sql import DataFrame
 from barloom.features.cleaning import Clean
 from barloom.features.indicators import Indicators
 from barloom.features.labels import HoldOut
+from barloom.features.market import MarketContext
 from barloom.features.rolling import Lags, Regime, RollingStats
 from barloom.features.scaling import FittedStep, PrincipalComponents, Scale
-from barloom.features.shaping import CompleteRows, Difference, Narrow, RelativeToClose, Sequences
-from barloom.features.steps import Step, any_series, check_choices, run_steps
+from barloom.features.shaping import (
+    Anchor,
+    CompleteRows,
+    Difference,
+    Narrow,
+    RecentRows,
+    RelativeToClose,
+    Select,
+    Sequences,
+)
+from barloom.features.steps import Step, any_series, check_choices, input_vector, run_steps
+from barloom.functions.columns import add_columns, literal
 from barloom.operators.series import SeriesFrame
 from barloom.schemas import SERIES_KEY
 from barloom.sources.configs import configure, read_config_list, shipped_config
@@ -33,11 +44,15 @@ STEP_TYPES: dict[str, type[Step]] = {
     "rolling_stats": RollingStats,
     "lag_features": Lags,
     "regime": Regime,
+    "market": MarketContext,
+    "select": Select,
     "holdout": HoldOut,
     "scaler": Scale,
     "pca": PrincipalComponents,
     "relative": RelativeToClose,
     "downcast": Narrow,
+    "anchor": Anchor,
+    "recent_rows": RecentRows,
     "arima_branch": Difference,
     "tree_branch": CompleteRows,
     "lstm_branch": Sequences,
@@ -63,10 +78,15 @@ class FeaturePlan:
     @classmethod
     def load(cls, tag: str, config: str | Path | None = None) -> FeaturePlan:
         """The steps for a model tag from a file, by default the shipped one."""
+        return cls.from_config(read_config_list(config or shipped_config("features"), "steps"), tag)
+
+    @classmethod
+    def from_config(cls, entries: Sequence[Mapping[str, Any]], tag: str = "tree") -> FeaturePlan:
+        """The steps for a model tag from a list like that of a file."""
         check_choices([tag], BRANCHES, "model tag")
         aliases = {"branch": BRANCHES[tag]} | {f"{other}_branch": branch for other, branch in BRANCHES.items()}
         chosen = []
-        for entry in read_config_list(config or shipped_config("features"), "steps"):
+        for entry in entries:
             check_choices(entry, ("name", "params", "when"), "step settings")
             name = aliases.get(entry.get("name"), entry.get("name"))
             check_choices([name], STEP_TYPES, "steps")
@@ -82,6 +102,7 @@ class FeaturePlan:
 
     @classmethod
     def _from_entries(cls, entries: Sequence[tuple[str, Mapping[str, Any] | None]]) -> FeaturePlan:
+        check_choices((name for name, _ in entries), STEP_TYPES, "steps")
         if repeated := [name for name, count in Counter(name for name, _ in entries).items() if count > 1]:
             raise ValueError(f"Repeated steps {repeated}")
         return cls(tuple(configure(STEP_TYPES[name], params, f"step {name}") for name, params in entries))
@@ -95,25 +116,57 @@ class FeaturePlan:
         """How many earlier rows the steps together look at."""
         return sum(step.back for step in self.steps)
 
-    def before_fits(self) -> FeaturePlan:
-        """The steps ahead of the first fitted one. They are the same for all models trained from one configuration."""
-        return FeaturePlan(tuple(takewhile(lambda step: not isinstance(step, FittedStep), self.steps)))
+    @property
+    def needs_market(self) -> bool:
+        return any(isinstance(step, MarketContext) for step in self.steps)
+
+    def split_at_fits(self) -> tuple[FeaturePlan, FeaturePlan]:
+        """The steps ahead of the first fitted one, which give all models of this plan the same rows; and the others."""
+        head = tuple(takewhile(lambda step: not isinstance(step, FittedStep), self.steps))
+        return FeaturePlan(head), FeaturePlan(self.steps[len(head) :])
 
     def then(self, *steps: Step) -> FeaturePlan:
         return FeaturePlan((*self.steps, *steps))
 
-    def saving_fits_in(self, folder: str) -> FeaturePlan:
-        """The same plan, with each fitted step keeping what it learns under ``folder``."""
-        return FeaturePlan(
-            tuple(
-                replace(step, state=step.state or f"{folder}/step{place}") if isinstance(step, FittedStep) else step
-                for place, step in enumerate(self.steps)
-            )
-        )
+    def extended_by(self, other: FeaturePlan) -> FeaturePlan:
+        """The steps of both plans, refusing any that they would repeat."""
+        return FeaturePlan.from_json(self.then(*other.steps).to_json())
 
     def apply(self, series: SeriesFrame) -> SeriesFrame:
         return run_steps(series, *self.steps)
 
+    def fit(self, series: SeriesFrame, fit_id: str) -> tuple[SeriesFrame, list[DataFrame]]:
+        """Like :meth:`apply`, and also what each fitted step has learned, as rows of the table ``feature_fits``."""
+        head, rest = self.split_at_fits()
+        series = head.apply(series)
+        if not rest.steps:
+            return series, []
+        step, *later = rest.steps
+        series, learned = step.fit(series)
+        series, fits = FeaturePlan(tuple(later)).fit(series, fit_id)
+        return series, [add_columns(learned, fit_id=literal(fit_id), step=literal(_STEP_NAMES[type(step)])), *fits]
+
+    def reapply(self, series: SeriesFrame, owners: DataFrame, fits: DataFrame) -> SeriesFrame:
+        """Like :meth:`apply`, with nothing fitted anew.
+
+        ``owners`` has each series' keys, and the ``fit_id`` and ``fit_series`` of its rows in ``fits``. A series that
+        has no such rows is dropped.
+        """
+        head, rest = self.split_at_fits()
+        series = head.apply(series)
+        if not rest.steps:
+            return series
+        step, *later = rest.steps
+        name = "''" if step.is_pooled else "fit_series"
+        wanted = owners.selectExpr(*series.keys, "fit_id", f"{name} AS series")
+        saved = wanted.join(fits.where(f"step = {literal(_STEP_NAMES[type(step)])}"), ["fit_id", "series"])
+        series = step.use(series.attach(saved.selectExpr(*series.keys, "learned AS _learned"))).drop("_learned")
+        return FeaturePlan(tuple(later)).reapply(series, owners, fits)
+
+    def inputs(self, series: SeriesFrame) -> str:
+        """SQL for the array that a model gets from a row that has passed all steps."""
+        return self.steps[-1].inputs(series) if self.steps else input_vector(series.features)
+
     def transform(self, bars: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
         """Run the plan on any table of bars. Numeric columns are features, and all others pass through."""
         zone = next((step.tz for step in self.steps if isinstance(step, Clean)), None)

@@ -109,14 +109,18 @@ ASSET_CONFIGS = TableSpec(
     ("entry_id",),
 )
 # feature_steps holds a model's own feature plan as JSON. Where it is null, feature_set names a built-in plan.
-# packed_nodes, if not null, takes the place of nodes: the same rows as Arrow streams, which Spark moves far faster.
+# packed, if not null, holds the model in parts of its form's own format, and input_names are its inputs in order.
+# fit_id and fit_series name its rows in feature_fits. Without the latter, each series that it scores has its own.
 MODEL_VERSIONS = TableSpec(
     "model_versions",
     f"""model_name string, model_version bigint, aliases array<string>, estimator string, feature_set string,
-    intercept double, weights {_WEIGHTS}, nodes {_NODES}, packed_nodes array<binary>, feature_steps string,
-    params string""",
+    intercept double, weights {_WEIGHTS}, nodes {_NODES}, packed array<binary>, feature_steps string, params string,
+    input_names array<string>, fit_id string, fit_series string""",
     ("model_name", "model_version"),
 )
+FEATURE_FITS = TableSpec(
+    "feature_fits", "fit_id string, step string, series string, learned array<double>", ("fit_id", "step", "series")
+)
 PREDICTIONS = TableSpec(
     "predictions",
     """id bigint, instrument_id bigint, forecast_date timestamp_ntz, predicted_value double, model_name string,
@@ -171,10 +175,23 @@ FORECASTS = TableSpec(
 MODEL_RUNS = TableSpec(
     "model_runs",
     """run_id string, instrument_id bigint, tag string, model_name string, model_version bigint, params string,
-    date_start date, date_end date, n_train bigint, n_val bigint, mape_train double, mape_val double,
-    rmse_val double, mape_holdout double, rmse_holdout double""",
+    date_start date, date_end date, n_train bigint, n_val bigint, mape_train double, rmse_train double,
+    mape_val double, rmse_val double, mape_holdout double, rmse_holdout double""",
     ("run_id", "instrument_id", "tag"),
 )
+TUNING_RUNS = TableSpec(
+    "tuning_runs",
+    """run_id string, instrument_id bigint, candidate int, feature_set string, n_inputs int, params string,
+    n_train bigint, rmse_val double, is_best boolean, rmse_holdout double""",
+    ("run_id", "instrument_id", "candidate"),
+)
+FILE_RUNS = TableSpec(
+    "file_runs",
+    """run_id string, file_id bigint, ticker string, model_name string, model_version bigint, params string,
+    date_start date, date_end date, n_train bigint, mape_train double, rmse_train double, mape_holdout double,
+    rmse_holdout double""",
+    ("run_id", "file_id"),
+)
 ENSEMBLE_RUNS = TableSpec(
     "ensemble_runs",
     "run_id string, instrument_id bigint, strategy string, mape_combined double, rmse_combined double",

@@ -1,4 +1,7 @@
-"""Running the served ensembles over whole histories: stored daily bars, or CSV files."""
+"""Running the served ensembles over whole histories: stored daily bars, or CSV files.
+
+A model version that cannot be loaded or scored stops these jobs with its name.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,10 @@ from barloom.features.steps import run_steps, stored_series
 from barloom.functions.columns import add_columns, aggregate
 from barloom.functions.intervals import IS_DAILY
 from barloom.functions.numbers import mape, rmse
+from barloom.models.scoring import failing_on_refusal
 from barloom.operators.ranking import last_per_key
 from barloom.operators.series import SeriesFrame
-from barloom.schemas import BAR_VALUES, PRICES, SKIPPED_FILES
+from barloom.schemas import BAR_VALUES, PRICE_DATA, PRICES, SKIPPED_FILES
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.routing import META_SLOT
 from barloom.session import materialize, run_together
@@ -29,7 +33,8 @@ def score_every_bar(ensembles: Ensembles, instruments: DataFrame, prices: DataFr
     slots = owners.selectExpr("instrument_id", "inline(members)")
     members = slots.where(f"slot != {META_SLOT} AND model_version IS NOT NULL")
     wanted = history.result().join(members, "instrument_id").select("instrument_id", "date_time", "slot", "tag")
-    return wanted.join(ensembles.score(history, owners).drop("tag"), ["instrument_id", "date_time", "slot"], "left")
+    scored = failing_on_refusal(ensembles.score(history, owners, prices.where(IS_DAILY)))
+    return wanted.join(scored.drop("tag"), ["instrument_id", "date_time", "slot"], "left")
 
 
 def backtest(ensembles: Ensembles, instruments: DataFrame, prices: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def backtest(ensembles: Ensembles, instruments: DataFrame, prices: DataFrame) ->
     labelled = run_steps(history, NextClose("actual")).feature_rows(["close", "actual"]).where("actual IS NOT NULL")
     is_scored = "prediction IS NOT NULL"
     return aggregate(
-        ensembles.predict_bars(history, owners, labelled),
+        failing_on_refusal(ensembles.predict_bars(history, owners, prices.where(IS_DAILY), labelled)),
         ["instrument_id"],
         n_scored="count(prediction)",
         mape=mape("actual", "prediction"),
@@ -59,8 +64,9 @@ def score_files(warehouse: Warehouse, ensembles: Ensembles, files: PriceFiles) -
     series, owners = run_together(
         warehouse.spark, lambda: _file_series(lines), lambda: _set_unserved_aside(warehouse, named)
     )
-    bars = series.result().select("file_id", "date_time")
-    return ensembles.predict_bars(series, owners, bars).select("file_id", "symbol", "date_time", "prediction")
+    bars, market = series.result().select("file_id", "date_time"), warehouse.read(PRICE_DATA).where(IS_DAILY)
+    predicted = failing_on_refusal(ensembles.predict_bars(series, owners, market, bars))
+    return predicted.select("file_id", "symbol", "date_time", "prediction")
 
 
 def _set_unserved_aside(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from barloom.features.labels import HOLDOUT_ROWS, NextClose
 from barloom.features.steps import run_steps
 from barloom.functions.columns import add_columns, aggregate, listed
+from barloom.functions.intervals import IS_DAILY
 from barloom.functions.numbers import double, mape
 from barloom.models.registry import ADDRESS_PREFIX, DEFAULT_ALIAS, Registry, set_alias
+from barloom.models.scoring import failing_on_refusal
 from barloom.operators.skew import look_up
 from barloom.schemas import ASSET_CONFIGS, INSTRUMENTS, PRICE_DATA
 from barloom.serving.ensembles import Ensembles
@@ -60,10 +62,10 @@ def _trial_ensembles(warehouse: Warehouse, registry: Registry, rivals: DataFrame
 
 def _errors(warehouse: Warehouse, trials: Ensembles, n_bars: int) -> DataFrame:
     owners, bar = materialize(trials.assets_of(warehouse.read(INSTRUMENTS))), ["instrument_id", "date_time"]
-    prices = look_up(warehouse.read(PRICE_DATA), owners.select("instrument_id"), ["instrument_id"], ["date_time"])
-    history = daily_history(prices)
+    market = warehouse.read(PRICE_DATA).where(IS_DAILY)
+    history = daily_history(look_up(market, owners.select("instrument_id"), ["instrument_id"], ["date_time"]))
     scores = aggregate(
-        trials.score(history, owners, last_bars=n_bars + 1),
+        failing_on_refusal(trials.score(history, owners, market, wanted=f"n_later <= {n_bars}")),
         [*bar, "tag"],
         **{role: f"max(IF(slot % 2 = {parity}, prediction, NULL))" for parity, role in enumerate(_ROLES)},
     )

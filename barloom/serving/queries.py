@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.features.steps import stored_series
 from barloom.functions.columns import literal
+from barloom.functions.intervals import IS_DAILY
 from barloom.market.instruments import with_instrument_id
+from barloom.models.configured import ConfiguredModels, train_on_bars
+from barloom.models.lstm import train_lstm
 from barloom.models.registry import Registry, set_alias
-from barloom.models.training import train
+from barloom.models.training import model_name, train
+from barloom.plans.feature_plan import FeaturePlan
 from barloom.plans.training_plan import TrainingPlan
 from barloom.schemas import (
     ASSET_CONFIGS,
@@ -19,7 +26,7 @@ from barloom.schemas import (
 )
 from barloom.serving import forecasts, history, promotion, routing
 from barloom.serving.ensembles import Ensembles, score_of
-from barloom.serving.release import own_model_ensembles
+from barloom.serving.release import own_model_ensembles, serving_config
 from barloom.session import materialize, run_together
 from barloom.sources.configs import shipped_config
 from barloom.sources.csv_files import PriceFiles
@@ -127,3 +134,34 @@ def retrain_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"{score_of(literal(tag))} AS {tag}" for tag in tags),
         "prediction",
     )
+
+
+def forecast_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train two shared MLlib models, a ridge per instrument and the LSTM, and answer each request with their mean.
+
+    The versions are reloaded by alias, and score the newest daily bar by the request's date from the whole history.
+    A model's column is null where it was never fitted or the bar lacks its inputs.
+    """
+    store, models = Warehouse.working_copy(spark, data_dir), Warehouse.empty(spark)
+    prices, pooled = store.read(PRICE_DATA), ConfiguredModels.load(shipped_config("train_configured"))
+    own = TrainingPlan.load(shipped_config("train_any_estimator"))
+    market_features = FeaturePlan.load("tree", shipped_config("market_features"))
+    run_together(
+        spark,
+        lambda: train_on_bars(models, prices.where(IS_DAILY), market_features, pooled),
+        lambda: train(models, prices, replace(own, models=tuple(one for one in own.models if one.tag == "ridge"))),
+        lambda: train_lstm(models, stored_series(prices), "lstm", FeaturePlan.load("lstm")),
+    )
+    set_alias(models, models.read(MODEL_VERSIONS))
+
+    names = {tag: literal(tag) for tag in pooled.models} | {"ridge": model_name("'ridge'"), "lstm": "'lstm'"}
+    configs = serving_config(store.read(INSTRUMENTS), names)
+    ensembles = Ensembles.load(configs, Registry.open(models), allow_untrained=True)
+    answers = forecasts.serve(store, store.read(FORECAST_REQUESTS), ensembles, forecasts.Lookback(days=None))
+    return answers.selectExpr(
+        "request_id",
+        "IF(status = 'unknown_asset', 'no_bars', status) AS status",
+        "last_bar_time",
+        *(f"{score_of(literal(tag))} AS {tag}" for tag in names),
+        "prediction",
+    )

@@ -227,7 +227,7 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def new_fits_folder(self) -> str:
+    def new_model_folder(self) -> str:
         """A place for the files of one MLlib model, which must live as long as its version does."""
         return f"{self.root}/pipelines/{uuid.uuid4().hex}"
 

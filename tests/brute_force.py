@@ -11,6 +11,8 @@ LOADED = f"""
     FROM ({STORED}) WHERE bar_interval = '1d'
     AND epoch(date_time) >= (SELECT epoch(max(date_time)) - 730 * 86400 FROM price_data WHERE bar_interval = '1d')"""
 FEATURES = tree_features_of(LOADED, "instrument_id")
+# The tree features of whole daily histories.
+DAILY_FEATURES = tree_features_of(f"FROM ({STORED}) WHERE bar_interval = '1d'", "instrument_id")
 
 
 def labelled(folder, rows, keys="instrument_id"):
@@ -30,6 +32,17 @@ def least_squares(examples):
     return lambda rows: weights[0] + (rows[list(BAR_VALUES)].to_numpy(float) - centre) / sizes @ weights[1:], rank == 6
 
 
+def scaled_ridge(inputs, targets, penalty):
+    """A function that predicts rows, its intercept and its weights, for inputs scaled into the unit range."""
+    inputs, targets = np.asarray(inputs, float), np.asarray(targets, float)
+    least, span = inputs.min(axis=0), np.where(np.ptp(inputs, axis=0) < 1e-8, 1, np.ptp(inputs, axis=0))
+    centre = ((inputs - least) / span).mean(axis=0)
+    centred = (inputs - least) / span - centre
+    weights = np.linalg.solve(centred.T @ centred + penalty * np.eye(len(span)), centred.T @ (targets - targets.mean()))
+    intercept = targets.mean() - centre @ weights
+    return lambda rows: intercept + (np.asarray(rows, float) - least) / span @ weights, intercept, weights
+
+
 def rmse(actual, predicted):
     return np.sqrt(np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2))
 

@@ -6,7 +6,7 @@ import pytest
 
 from barloom.cli import main
 from barloom.schemas import FEED_BARS, FORECAST_REQUESTS, PREDICTIONS, PRICE_DATA, SKIPPED_FILES
-from tests.helpers import at, column, delivery, frame, mapping
+from tests.helpers import at, column, delivery, frame, january_store, mapping
 
 
 def test_sync_train_and_forecast(spark, warehouse, tmp_path, capsys):
@@ -37,6 +37,22 @@ def test_sync_train_and_forecast(spark, warehouse, tmp_path, capsys):
     assert mapping(warehouse.read(SKIPPED_FILES), "ticker", "reason") == {"OTHER": "unknown_asset"}
 
 
+def test_tune_serve_from_whole_histories_and_rebucket(spark, warehouse, tmp_path):
+    def run(*arguments):
+        main(["--warehouse", warehouse.root, *(str(argument) for argument in arguments)])
+
+    january_store(warehouse, days=range(1, 21))
+    frame(spark, FORECAST_REQUESTS, [(1, "a", "2030-01-01")]).write.parquet(str(tmp_path / "requests"))
+    (tmp_path / "tune.yaml").write_text("{tag: best, estimator: linear, holdout_rows: 2, validation_rows: 3}")
+    (serving := tmp_path / "serving.yaml").write_text("assets: [{symbol: a, base_models: {m: 'models:/best_1'}}]")
+
+    run("compact", "--buckets", 2)
+    run("tune", "--config", tmp_path / "tune.yaml", "--alias", "Production")
+    run("--output", tmp_path / "answers", "forecast", tmp_path / "requests", "--config", serving, "--whole-history")
+
+    assert mapping(spark.read.parquet(str(tmp_path / "answers")), "n_bars", "prediction") == {20: pytest.approx(21)}
+
+
 def test_a_ready_made_job_runs_by_name(spark, small_data_dir, capsys):
     main(["query", "instrument_list", small_data_dir])
     assert "list_position" in capsys.readouterr().out

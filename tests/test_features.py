@@ -13,7 +13,7 @@ from barloom.features.cleaning import Clean
 from barloom.features.indicators import Indicators
 from barloom.features.labels import HoldOut
 from barloom.features.rolling import Lags, Regime, RollingStats
-from barloom.features.scaling import PrincipalComponents, Scale
+from barloom.features.scaling import PrincipalComponents, Scale, series_name
 from barloom.features.shaping import CompleteRows, Difference, Sequences
 from barloom.features.sql import TREE_COLUMNS, TREE_FEATURES
 from barloom.features.steps import stored_series
@@ -109,16 +109,16 @@ def test_plans_survive_saving_as_json(tag):
     assert FeaturePlan.from_json(saved).to_json() == saved
 
 
-def test_saved_fits_treat_later_bars_like_the_training_rows(spark, warehouse):
+def test_saved_fits_treat_later_bars_like_the_training_rows(spark):
     rows = bars(random_walk(50, seed=1)) + bars(random_walk(50, seed=2), instrument_id=2)
     steps = HoldOut(10), Scale("standard"), PrincipalComponents(2)
-    plan = FeaturePlan(steps).saving_fits_in(warehouse.new_fits_folder())
-    fitted = plan.apply(stored_series(frame(spark, PRICE_DATA, rows))).keep("NOT is_train")
+    fitted, (scales, axes) = FeaturePlan(steps).fit(stored_series(frame(spark, PRICE_DATA, rows)), "fit")
 
-    later_bars = frame(spark, PRICE_DATA, rows[40:50] + rows[90:])
-    later = FeaturePlan.from_json(plan.to_json()).apply(stored_series(later_bars))
+    later_bars = stored_series(frame(spark, PRICE_DATA, rows[40:50] + rows[90:]))
+    owners = later_bars.totals(fit_id="'fit'", fit_series=series_name(SERIES_KEY))
+    later = FeaturePlan.from_json(FeaturePlan(steps).to_json()).reapply(later_bars, owners, scales.union(axes))
 
-    assert_same_rows(later.feature_rows(), fitted.feature_rows())
+    assert_same_rows(later.feature_rows(), fitted.keep("NOT is_train").feature_rows())
 
 
 def test_components_of_nothing_are_no_rows(spark):

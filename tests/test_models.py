@@ -1,9 +1,11 @@
 """Model fitting, against numpy, the models' own laws, and data whose pattern is known."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from barloom.features.cleaning import Clean
 from barloom.features.rolling import Lags
@@ -14,13 +16,14 @@ from barloom.functions.columns import add_columns
 from barloom.models import queries, shared
 from barloom.models.arima import fit_arima
 from barloom.models.configured import ConfiguredModels, score_table, train_on_table
-from barloom.models.forest import ForestParams, fit_forests, unpack_nodes
+from barloom.models.forest import Forest
+from barloom.models.linear import Linear
 from barloom.models.lstm import Network, score_lstm, train_lstm
-from barloom.models.registry import Registry, register
+from barloom.models.registry import Registry
 from barloom.models.scoring import predict
 from barloom.models.training import evaluate, load_bars, train
 from barloom.plans.feature_plan import FeaturePlan
-from barloom.plans.training_plan import DataRange, LinearParams, ModelPlan, TrainingPlan
+from barloom.plans.training_plan import DataRange, ModelPlan, TrainingPlan
 from barloom.schemas import (
     ASSET_CONFIGS,
     BAR_VALUES,
@@ -38,7 +41,7 @@ from barloom.sources.configs import shipped_config
 from barloom.sources.tables import read_table
 from barloom.sources.warehouse import Warehouse
 from tests.brute_force import FEATURES, LOADED, labelled, least_squares, mape, rmse
-from tests.helpers import bars, column, frame, mapping, random_walk, records, run_sql, table
+from tests.helpers import at, bars, column, frame, mapping, random_walk, records, run_sql, table
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
@@ -68,38 +71,6 @@ def test_walk_forward_matches_refitting_each_fold(spark, odd_dir, tune):
             assert result["mape_test"] == pytest.approx(mape(block["target"], model(block)), rel=1e-6)
 
 
-def forest_predictions(spark, inputs, targets, params, new_inputs=None):
-    def rows(matrix):
-        examples = [("a", place, list(row), target) for place, (row, target) in enumerate(zip(matrix, targets))]
-        return frame(spark, "model_name string, date_time int, inputs array<double>, target double", examples)
-
-    forests = add_columns(fit_forests(rows(inputs), ["model_name"], ["x", "y"], params), estimator="'forest'")
-    models = add_columns(register(Warehouse.empty(spark), forests), input_names="array('x', 'y')")
-    scored = predict(rows(inputs if new_inputs is None else new_inputs), models, ["model_name"], ["date_time"])
-    return np.array(column(scored, "prediction")), unpack_nodes(records(models)[0]["packed_nodes"]).to_pylist()
-
-
-@pytest.mark.parametrize("group_rows", [10_000, 200])
-def test_a_forest_learns_a_pattern_whether_grown_by_one_task_or_many(spark, tune, group_rows):
-    tune(GROUP_ROWS, group_rows)
-    seen, unseen = np.random.default_rng(0).uniform(-1, 1, (2, 1000, 2))
-
-    def pattern(points):
-        return 10 * (points[:, 0] > 0.3) + np.abs(points[:, 1])
-
-    predicted, nodes = forest_predictions(spark, seen, pattern(seen), ForestParams(20), unseen)
-
-    assert sorted(node["tree"] for node in nodes if node["node"] == 0) == list(range(20))
-    assert np.median(np.abs(predicted - pattern(unseen))) < 0.02
-
-
-def test_a_large_forest_grows_to_pure_leaves_from_all_its_rows(spark):
-    inputs = np.c_[np.arange(5000), np.zeros(5000)]
-    _, nodes = forest_predictions(spark, inputs, np.arange(5000.0), ForestParams(2, min_samples_leaf=1))
-    leaves = [node["leaf_value"] for node in nodes if node["leaf_value"] is not None]
-    assert len(leaves) == pytest.approx(2 * 5000 * (1 - 1 / np.e), rel=0.03) and all(map(float.is_integer, leaves))
-
-
 @pytest.mark.parametrize("job", [queries.train_single, queries.train_lstm])
 def test_predictions_depend_on_no_setting_of_the_cluster(spark, small_data_dir, job):
     other = spark.newSession()
@@ -124,16 +95,6 @@ def test_a_shared_forest_is_scored_by_many_tasks_and_linear_rows_stay_out_of_pyt
     assert len(tasks["f"]) > 4 and not tasks["f"] & tasks["l"]
 
 
-def test_trees_respect_their_depth_and_cannot_split_equal_inputs(spark):
-    inputs = np.c_[np.arange(200) // 100, np.zeros(200)]
-    _, nodes = forest_predictions(spark, inputs, np.arange(200.0), ForestParams(3, max_depth=5))
-    assert [(node["feature"], node["threshold"]) for node in nodes if node["leaf_value"] is None] == [("x", 0.5)] * 3
-
-    inputs = np.c_[np.arange(200), np.zeros(200)]
-    _, nodes = forest_predictions(spark, inputs, np.arange(200.0), ForestParams(3, max_depth=2))
-    assert len(nodes) == 3 * 7
-
-
 def test_single_trainer_labels_splits_and_fits_every_instrument(spark, small_data_dir):
     expected = labelled(small_data_dir, FEATURES).groupby("instrument_id").filter(lambda rows: len(rows) > 60)
     result = table(queries.train_single(spark, small_data_dir)).to_pandas().sort_values(["instrument_id", "date_time"])
@@ -204,7 +165,7 @@ def test_models_depend_neither_on_held_out_bars_nor_on_row_order(spark, warehous
 @pytest.mark.parametrize("strategy", ["none", "median"])
 def test_models_on_raw_collinear_bars_are_combined_by_the_strategy(spark, warehouse, strategy):
     ramp = [row | dict.fromkeys(("open", "high", "low"), row["close"]) for row in bars(np.linspace(20, 29, 10))]
-    models = ModelPlan("lr", "linear", LinearParams()), ModelPlan("rf", "forest", ForestParams(3))
+    models = ModelPlan("lr", Linear()), ModelPlan("rf", Forest(3))
     plan = TrainingPlan("multi", models, strategy=strategy, holdout_rows=2, validation_rows=0)
 
     holdout = records(evaluate(warehouse, train(warehouse, frame(spark, PRICE_DATA, ramp), plan)), "date_time")
@@ -219,7 +180,7 @@ def test_models_on_raw_collinear_bars_are_combined_by_the_strategy(spark, wareho
 def test_a_model_with_fitted_steps_is_served_as_it_was_trained_on_cut_series(spark, warehouse, tune):
     tune(GROUP_ROWS, 50)
     steps = Clean(window=5), Lags([1], drop_na=True), Scale(), PrincipalComponents(2)
-    model = ModelPlan("pc", "forest", ForestParams(4), FeaturePlan(steps))
+    model = ModelPlan("pc", Forest(4), FeaturePlan(steps))
     prices = frame(spark, PRICE_DATA, bars(random_walk(160, seed=2)))
     run = train(warehouse, prices, TrainingPlan("single", (model,), holdout_rows=20))
 
@@ -233,7 +194,7 @@ def test_a_model_with_fitted_steps_is_served_as_it_was_trained_on_cut_series(spa
 
 
 def test_versions_that_differ_in_their_fits_are_each_served_with_their_own(spark, warehouse):
-    model = ModelPlan("m", "linear", LinearParams(), FeaturePlan((Clean(window=5), Scale())))
+    model = ModelPlan("m", Linear(), FeaturePlan((Clean(window=5), Scale())))
     prices = frame(spark, PRICE_DATA, bars(np.arange(60) + random_walk(60, seed=3)))
     runs = [train(warehouse, prices, TrainingPlan("single", (model,), holdout_rows=rows)) for rows in (5, 30)]
 
@@ -262,6 +223,12 @@ def test_training_ranges_take_bounds_and_tickers(spark, odd_dir):
         ("period: 730d", "period: soon", "period"),
         ("holdout_rows: 60", "holdout_rows: -1", "size"),
         ("n_estimators", "n_trees", "Bad parameters"),
+        ("estimator: linear", "estimator: no.such.Thing", "Unknown estimator"),
+        ("estimator: linear", "estimator: fractions.Fraction", "cannot both fit and predict"),
+        ("estimator: linear", "{estimator: ridge, params: {alpha: 0}}", "positive"),
+        ("estimator: linear", "{estimator: knn, params: {k: 3}}", "Bad parameters"),
+        ("estimator: linear", "{estimator: knn, steps: [{name: magic}]}", "Unknown steps"),
+        ("estimator: forest", "estimator: forest\n    steps: [{name: core}]", "Repeated steps"),
     ],
 )
 def test_bad_training_configurations_are_refused(tmp_path, old, new, complaint):
@@ -345,6 +312,21 @@ def test_any_regressor_is_trained_on_any_columns_and_can_be_reloaded(spark, ware
     assert mapping(warehouse.read(SHARED_RUNS), "split_name", "n_rows") == {"train": 34, "holdout": 5}
 
 
+def test_inputs_and_keys_may_have_any_name(spark, warehouse):
+    names = ["label", "adj close", "a.b", "features", "target", "prediction", "_x", "tick`s"]
+    values = np.random.default_rng(0).normal(size=(41, len(names)))
+    rows = [("x", at("2025-01-01") + timedelta(n), values[n - 1].sum(), *values[n]) for n in range(1, 41)]
+    ddl = ", ".join(["k string, date_time timestamp", *(f"v{n} double" for n in range(len(names) + 1))])
+    given = frame(spark, ddl, rows).toDF("my key", "date_time", "Close", *names)
+
+    trained = train_on_table(warehouse, given, ["my key"], ConfiguredModels({"own": LinearRegression()}, 5))
+
+    expected, version = pytest.approx(values[1:].sum(axis=1)[:-1], abs=1e-6), warehouse.read(MODEL_VERSIONS)
+    assert column(trained, "prediction") == expected and {"my key", "adj close", "input_target"} < set(trained.columns)
+    assert column(score_table(version, given, "next close"), "next close")[:-1] == expected
+    assert version.first().input_names == ["Close", *names]
+
+
 def test_a_shared_model_needs_training_rows(spark, warehouse):
     run = shared.train_shared(warehouse, zigzags(spark, 1, 100), "all", shared.random_forest(), FeaturePlan.load("rf"))
     assert (run.version, run.predictions.count()) == (None, 0)
@@ -392,7 +374,8 @@ def test_the_network_learns_a_pattern_from_every_sequence_and_can_be_reloaded(sp
     run = train_lstm(warehouse, series, "all", FeaturePlan.load("lstm"), epochs=5, batch_size=32)
     assert holdout_mape(warehouse) < 0.02
 
-    trained, reloaded = (table(rows).to_pandas() for rows in (run.predictions, score_lstm(run.version, series)))
+    rescored = score_lstm(run.version, Registry.open(warehouse).fits, series)
+    trained, reloaded = (table(rows).to_pandas() for rows in (run.predictions, rescored))
     paired = trained.merge(reloaded, on=["instrument_id", "date_time"], validate="1:1")
     assert (len(trained), len(paired), len(reloaded)) == (6 * (700 - 119), len(trained), len(trained) + 6)
     np.testing.assert_allclose(paired["prediction_x"], paired["prediction_y"])
