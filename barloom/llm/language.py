@@ -18,15 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barloom.functions.columns import add_columns, aggregate
-from barloom.llm.arrays import SLICE_BYTES, as_struct, text_function, text_slices
+from barloom.llm.arrays import SLICE_BYTES, as_struct, offsets_of, span_indices, text_function, text_slices
 from barloom.llm.tables import make_room
+from barloom.session import materialize, materialize_and_measure
 
 UNDETERMINED = "und"
 # N-grams in the profile of a language and of a text.
 LANGUAGE_GRAMS = 1000
 TEXT_GRAMS = 400
-# Bounds the profiles, which every task gets.
-MAX_LANGUAGES = 256
+# Every task gets the profiles of about so many languages at a time. More take further passes over the texts.
+LANGUAGES_PER_PASS = 2000
 
 _BOUNDARY = ord(" ")
 _CODE_BITS = sys.maxunicode.bit_length()
@@ -80,44 +81,76 @@ def learn_profiles(labelled: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Profiles:
-    """``ranks[g, l]`` is the rank of ``grams[g]`` in language ``l``, or -1. The last row is for unknown n-grams."""
+    """A sparse table: ``grams[g]`` has the ``ranks`` in the languages ``owners`` from ``bounds[g]`` to the next."""
 
     languages: list[str]
     grams: np.ndarray
+    bounds: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
 
     @classmethod
     def load(cls, profiles: DataFrame) -> _Profiles:
-        rows = profiles.limit(MAX_LANGUAGES * LANGUAGE_GRAMS + 1).toArrow()
-        languages, columns = np.unique(rows["lang"].to_numpy(), return_inverse=True)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"There are profiles of more than {MAX_LANGUAGES} languages")
-        grams, places = np.unique(rows["gram"].to_numpy(), return_inverse=True)
-        ranks = np.full((len(grams) + 1, len(languages)), -1, np.int16)
-        ranks[places, columns] = rows["rank"].to_numpy()
-        return cls(list(languages), np.append(grams, np.iinfo(np.int64).max), ranks)
-
-    def nearest(self, text: str) -> tuple[str, float]:
+        rows = profiles.toArrow().sort_by("gram")
+        languages = rows["lang"].unique().sort()
+        grams, counts = np.unique(rows["gram"].to_numpy(), return_counts=True)
+        entries = pc.index_in(rows["lang"], languages).to_numpy(), rows["rank"].to_numpy().astype(np.int16)
+        return cls(languages.to_pylist(), np.append(grams, np.iinfo(np.int64).max), offsets_of(counts), *entries)
+
+    def nearest(self, text: str) -> tuple[str | None, float, float]:
         grams, counts = count_grams(text)
         if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0
+            return None, 0.0, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[:TEXT_GRAMS]]
         places = np.searchsorted(self.grams, profile)
-        ranks = self.ranks[np.where(self.grams[places] == profile, places, -1)]
-        distances = np.where(ranks < 0, LANGUAGE_GRAMS, np.abs(ranks - np.arange(len(profile))[:, None])).sum(0)
-        return self.languages[distances.argmin()], 1 - distances.min() / (LANGUAGE_GRAMS * len(profile))
+        known = np.flatnonzero(self.grams[places] == profile)
+        starts, ends = self.bounds[places[known]], self.bounds[places[known] + 1]
+        entries = span_indices(starts, ends - starts)
+        # Each n-gram that a language has spares it the penalty for a missing one, less its distance out of place.
+        spared = LANGUAGE_GRAMS - np.abs(self.ranks[entries] - np.repeat(known, ends - starts))
+        scores = np.bincount(self.owners[entries], spared, len(self.languages) + 1) / (LANGUAGE_GRAMS * len(profile))
+        return self.languages[scores.argmax()], scores.max(), np.partition(scores, -2)[-2]
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        languages, scores = zip(*map(self.nearest, texts.to_pylist()))
-        return as_struct(lang_pred=pa.array(languages), score=pa.array(scores))
+        languages, scores, seconds = zip(*map(self.nearest, texts.to_pylist()))
+        return as_struct(lang=pa.array(languages, pa.string()), score=pa.array(scores), second=pa.array(seconds))
+
+
+_BETTER_GUESS = """struct(
+    CASE WHEN _new.score > _guess.score THEN _new.lang WHEN _new.score < _guess.score THEN _guess.lang
+        ELSE least(_new.lang, _guess.lang) END AS lang,
+    greatest(_new.score, _guess.score) AS score,
+    greatest(least(_new.score, _guess.score), _new.second, _guess.second) AS second)"""
 
 
 def identify_languages(docs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row from its whole ``text`` alone, replacing columns of those names.
+    """Add ``second_score``, ``lang_pred`` and ``score`` to every row, repeated or not, from its whole ``text`` alone.
 
-    The score is 1 for a text whose n-grams are all in place and 0 for one that shares none with the language. Ties
-    go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if there are no profiles.
+    The score is 1 for a text whose n-grams are all in place and 0 for one that shares none with the language; the
+    second is that of the next best. Ties go to the language that sorts first. A text that is null or has no letter is
+    ``und`` with score 0, and so is every text if there are no profiles. There may be any number of languages. Columns
+    with the added names are replaced, those that start with an underscore are dropped, and no rows give no rows.
+    """
+    profiles, n_languages = materialize_and_measure(profiles, "count(IF(rank = 0, 1, NULL))")
+    rows, n_passes = make_room(docs, "second_score", "lang_pred", "score"), 1 + n_languages // LANGUAGES_PER_PASS
+    for number in range(n_passes):
+        some = _Profiles.load(profiles.where(f"pmod(xxhash64(lang), {n_passes}) = {number}"))
+        guess = text_function(some.identify, "lang string, score double, second double")("text")
+        rows = (materialize(rows) if number else rows).withColumn("_new", guess)
+        rows = add_columns(rows, _guess=_BETTER_GUESS if number else "_new").drop("_new")
+    lang_pred = f"coalesce(_guess.lang, '{UNDETERMINED}')"
+    return add_columns(rows, second_score="_guess.second", lang_pred=lang_pred, score="_guess.score").drop("_guess")
+
+
+def least_known_score(identified: DataFrame, max_loss: float = 0.005) -> float:
+    """The score below which a text is taken to be in no learned language, from the rows whose ``lang`` was confirmed.
+
+    Such a row's second score is the one that it would have got had its language been held out. The threshold lies
+    halfway between the medians of the two scores, but so low that at most ``max_loss`` of these rows fall below it.
     """
-    guess = text_function(_Profiles.load(profiles).identify, "lang_pred string, score double")("text")
-    return make_room(docs, "lang_pred", "score").withColumn("_guess", guess).select("*", "_guess.*").drop("_guess")
+    # Rounded, the scores have so few values that exact percentiles take bounded memory.
+    rounded = identified.where("lang = lang_pred").selectExpr(
+        *(f"floor(1000 * {name}) / 1000 AS {name}" for name in ("score", "second_score"))
+    )
+    threshold = f"least((median(score) + median(second_score)) / 2, percentile(score, {max_loss}))"
+    return rounded.selectExpr(f"coalesce({threshold}, 0)").first()[0]

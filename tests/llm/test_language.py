@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from barloom.llm import queries
+from barloom.llm import language, queries
 from barloom.llm.language import LANGUAGE_GRAMS, TEXT_GRAMS, identify_languages, learn_profiles
 from tests.helpers import records
 from tests.llm.helpers import ODD_TEXTS, documents, prose, sample_rows, with_clashes
@@ -55,6 +55,16 @@ def test_held_out_documents_are_identified(spark, data_dir):
     assert sum(hits) >= 0.98 * len(hits) and all(0 <= row["score"] <= 1 for row in guesses)
 
 
+@pytest.mark.parametrize("per_pass", [language.LANGUAGES_PER_PASS, 400])
+def test_a_thousand_languages_are_told_apart_in_any_number_of_passes(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(language, "LANGUAGES_PER_PASS", per_pass)
+    # Every made-up language has a twin with the same text, so each guess is a tie.
+    docs = documents(spark, [(n, prose(3, n // 2), f"l{n:04}") for n in range(1000)] + [(1000, "1"), (1001, "漢")])
+    found = records(identify_languages(docs, learn_profiles(docs)), "doc_id")
+    expected = [(f"l{n // 2 * 2:04}", 1, 1) for n in range(1000)] + [("und", 0, 0), ("l0000", 0, 0)]
+    assert [(row["lang_pred"], row["score"], row["second_score"]) for row in found] == expected
+
+
 def test_without_labels_everything_is_undetermined(spark):
     profiles = learn_profiles(documents(spark, []))
     assert identify_languages(documents(spark, ["words"]), profiles).first()[-2:] == ("und", 0)
