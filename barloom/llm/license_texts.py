@@ -131,6 +131,9 @@ def fixed_wordings() -> Iterator[tuple[str, str, str]]:
     Short texts come with each usual heading, and long ones with and without their appendix.
     """
     yield RESERVED, "reserved", "All rights reserved."
+    for name, (terms, _) in LICENSES.items():
+        for variant in ("", "-only", "-or-later") if "GPL" in name else ("",):
+            yield name, terms, f"SPDX-License-Identifier: {name}{variant}"
     for name, text in HEADERS.items():
         yield name, LICENSES[name][0], text
     for name, text in FULL_TEXTS.items():

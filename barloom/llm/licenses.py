@@ -2,8 +2,8 @@
 
 Case, punctuation, white space, list numbers, copyright lines and equivalent spellings make no difference to a
 licence. With those normalised away, a text is a known licence exactly if its SHA-256 digest is in a catalogue, which
-is a hash join. The lookup is made for each entire document, and for each of its entire paragraphs and lines, since
-that is how a notice stands in a longer work. Everything is built-in SQL, and no text is shuffled.
+is a hash join. The lookup is made for each entire document, and for its opening comment and each of its entire
+paragraphs and lines, since that is how a licence stands in a longer work. It is all SQL, and shuffles no text.
 """
 
 from __future__ import annotations
@@ -59,15 +59,22 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-_COMMENT_MARKS = r"[ \t#*/;>%-]*+"
+_COMMENT_MARK = r"[ \t#*/;>%-]"
+# A sentence of a licence may wrap so that a line starts with the word "copyright". So a copyright line must have a year
+# or a sign, or else stand apart: first in the text, or under a heading, a blank line or another such line.
+_DATED = r"copyright[ \t:]*+(?:\(c\)|[©<\[]|\d{4})|©|\(c\) *+\d{4}"
+_APART = rf"(?<=\A|\A.{{0,80}}\r?\n|^{_COMMENT_MARK}{{0,16}}(?:copyright.{{0,200}})?\r?\n)"
+_UNDATED = rf"(?={_COMMENT_MARK}*+copyright\b){_APART}"
 # A reservation of rights outlives the copyright line that it stands in.
-_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©<\[]|\d{4})|©|\(c\) *+\d{4}).*?(?:(all rights reserved).*|$)"
-_LIST_NUMBER = r"\(?\d[.)](?=[ \t])"
+_COPYRIGHT = rf"(?:{_COMMENT_MARK}*+(?:{_DATED})|{_UNDATED}).*?(?:(all rights reserved).*|$)"
+_LIST_NUMBER = rf"{_COMMENT_MARK}*+\(?\d[.)](?=[ \t])"
+# The comment with which a source file opens, after any interpreter line.
+_OPENING_COMMENT = r'\A(?:#!.*)?\s*+((?s:/\*.*?\*/|<!--.*?-->|""".*?""")|(?:[ \t]*+(?://|--|[#;%*]).*+\R?)++)'
 
 
 def _plain_lines(text: str) -> str:
     """Lower-case words with single blanks between them, in the lines of the text."""
-    noise = literal(f"(?m)^{_COMMENT_MARKS}(?:{_COPYRIGHT}|{_LIST_NUMBER})")
+    noise = literal(f"(?m)^(?:{_COPYRIGHT}|{_LIST_NUMBER})")
     relevant = f"replace(regexp_replace(lower(coalesce({text}, '')), {noise}, '$1'), '&', ' and ')"
     return f"regexp_replace({relevant}, {literal(r'[^\p{L}\p{N}\n]+')}, ' ')"
 
@@ -113,7 +120,7 @@ def read_license_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Look up every whole ``text``, and its paragraphs and lines, in rows of ``license``, ``terms`` and ``text``.
+    """Look up every whole ``text``, and the parts named above, in rows of ``license``, ``terms`` and ``text``.
 
     Returns per ``doc_id``: the ``digest`` of the entire text, the ``whole_text_license`` that it is (else null), all
     ``licenses`` found in it (sorted, separated by commas, else empty), and their strictest ``terms`` (else null).
@@ -125,10 +132,11 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     by_digest = aggregate(entries, ["digest"], entry="min(struct(license, terms))")
     digests, n_digests = materialize_and_measure(by_digest.select("digest", "entry.*"), "count(*)")
 
-    plain = docs.selectExpr("doc_id", "xxhash64(text) AS version", f"{_plain_lines('text')} AS plain")
+    comment = _plain_lines(f"regexp_extract(text, {literal(_OPENING_COMMENT)})")
+    plain = add_columns(docs.select("doc_id", "text"), version="xxhash64(text)", plain=_plain_lines("text"))
     paragraphs = r"filter(split(plain, '\n[ \n]*\n'), part -> part != plain AND contains(part, '\n'))"
-    whole_then_parts = rf"posexplode(concat(array(plain), {paragraphs}, split(plain, '\n'))) AS (place, passage)"
-    passages = _with_digest(plain.selectExpr("doc_id", "version", whole_then_parts))
+    whole_first = rf"concat(array(plain, {comment}), {paragraphs}, split(plain, '\n'))"
+    passages = _with_digest(plain.selectExpr("doc_id", "version", f"posexplode({whole_first}) AS (place, passage)"))
     matched = look_up_sized(passages, digests, n_digests, ["digest"], ["doc_id", "place"], "left")
     return aggregate(
         matched.where("place = 0 OR license IS NOT NULL"),

@@ -1,14 +1,16 @@
 """Licence scans. The copyright holders and the altered licences are made up for the tests."""
 
 import hashlib
+import re
 import textwrap
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from barloom.llm import queries
 from barloom.llm.license_texts import FULL_TEXTS, HEADERS, RESERVED
-from barloom.llm.licenses import known_licenses, read_license_folder, scan_licenses
+from barloom.llm.licenses import EQUIVALENT_SPELLINGS, known_licenses, read_license_folder, scan_licenses
 from barloom.session import BROADCAST_ROWS, GROUP_ROWS
 from tests.helpers import mapping, records
 from tests.llm.helpers import ODD_TEXTS, assert_runs_no_python, documents, prose, sample_rows, with_clashes
@@ -46,6 +48,34 @@ def test_notices_are_found_as_whole_lines_and_paragraphs_anywhere(spark, tune, b
     assert [(row["licenses"], row["terms"]) for row in scan(spark, list(expected))] == list(expected.values())
 
 
+def test_undated_copyright_lines_file_headers_and_tags_are_recognised(spark):
+    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+    reserved = f"Copyright Nobody\nAll rights reserved.\n\n{bsd}"
+    expected = {
+        f"Copyright Jane Doe\n\n{mit}": ("MIT", "permissive"),
+        f"MIT License\n\nCopyright The Foo Authors\nCopyright: others\n{mit}": ("MIT", "permissive"),
+        f"#!/bin/sh\n{textwrap.indent(f'Copyright Jane Doe\n\n{mit}', '# ', bool)}\n\necho hi": (None, "permissive"),
+        f"/*\n{textwrap.indent(reserved, ' * ')}\n */\nint x;": (None, "permissive"),
+        "// SPDX-License-Identifier: MIT\nint x;": (None, "permissive"),
+        "x = 1\n# SPDX-License-Identifier: GPL-2.0-or-later": (None, "copyleft"),
+        f"/* {mit}\nThe Software shall not be sold. */\nint x;": (None, None),
+        f"Copyright Jane Doe\n\n{mit.replace('free of charge', 'for a fee')}": (None, None),
+    }
+    assert [(row["whole_text_license"], row["terms"]) for row in scan(spark, list(expected))] == list(expected.values())
+
+
+def test_a_licence_wrapped_at_any_width_has_the_digest_of_its_plain_words(spark):
+    texts, expected = [], []
+    for text, width in product(FULL_TEXTS.values(), range(24, 100, 3)):
+        words = " " + " ".join(re.findall("[a-z]+", text.lower()))
+        for spelling, canonical in EQUIVALENT_SPELLINGS.items():
+            words = words.replace(f" {spelling}", f" {canonical}")
+        paragraphs = ["Copyright Nobody", *text.split("\n\n")]
+        texts.append("\n\n".join(textwrap.fill(re.sub(r"\d\. ", "", paragraph), width) for paragraph in paragraphs))
+        expected.append(hashlib.sha256(words.strip().encode()).hexdigest())
+    assert [row["digest"] for row in scan(spark, texts)] == expected
+
+
 def test_odd_and_repeated_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (20, "Our  LICENCE &\nmore."), (20, "Our  LICENCE &\nmore."), (None, "\n" * 100_000)]
     found = {row["doc_id"]: row for row in scan(spark, rows)}
