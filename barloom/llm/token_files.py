@@ -1,6 +1,6 @@
 """A corpus as flat files of token ids that a training job can memory-map.
 
-Every task writes one shard, which is three headerless files of little-endian integers:
+Every task writes shards of bounded size. A shard is three headerless files of little-endian integers:
 
 - ``NAME.tokens``: the ids of its documents, end to end; unsigned, in 16 bits if all ids fit and else in 32.
 - ``NAME.offsets``: where each document starts among them and where the last one ends; unsigned, in 64 bits.
@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, closing
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -31,16 +32,26 @@ from barloom.sources.files import exists
 
 OFFSET_TYPE, DOC_ID_TYPE = np.dtype("<u8"), np.dtype("<i8")
 
-_SHARD = "shard bigint, name string, id_bytes bigint, n_docs bigint, n_tokens bigint"
+# A shard is closed once it holds this many tokens.
+SHARD_TOKENS = 1 << 28
+
+_SHARD = "name string, id_bytes bigint, n_docs bigint, n_tokens bigint"
 _TOKENS_PER_BATCH = 1 << 21
+_DOCS_PER_READ = 1 << 16
+# Hadoop's names for file systems that Arrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    scheme, separator, rest = path.partition("://")
+    return FileSystem.from_uri(_SCHEMES.get(scheme, scheme) + separator + rest)
 
-def _write_shard(
-    folder: str, encoder: DocumentEncoder, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
-) -> dict[str, int | str]:
-    shard = TaskContext.get().partitionId()
-    name, n_docs, n_tokens = f"{shard:06d}-{uuid.uuid4().hex[:12]}", 0, 0
-    file_system, root = FileSystem.from_uri(folder)
+
+def _write_shard(folder: str, name: str, id_type: np.dtype, slices: Iterator[Encoded], enough: int) -> dict:
+    """Take slices of documents until the shard has ``enough`` tokens."""
+    (file_system, root), n_docs, n_tokens = _locate(folder), 0, 0
     file_system.create_dir(root)
     with ExitStack() as files:
         tokens, offsets, docs = (
@@ -48,20 +59,22 @@ def _write_shard(
             for kind in ("tokens", "offsets", "docs")
         )
         offsets.write(np.zeros(1, OFFSET_TYPE))
-        for doc_ids, ids, bounds in chain.from_iterable(map(encoder.encode, batches)):
+        for doc_ids, ids, bounds in slices:
             tokens.write(ids.astype(id_type))
             offsets.write((n_tokens + bounds[1:]).astype(OFFSET_TYPE))
             docs.write(doc_ids.drop_null().to_numpy().astype(DOC_ID_TYPE))
             n_docs, n_tokens = n_docs + len(doc_ids), n_tokens + len(ids)
-    return {"shard": shard, "name": name, "id_bytes": id_type.itemsize, "n_docs": n_docs, "n_tokens": n_tokens}
+            if n_tokens >= enough:
+                break
+    return {"name": name, "id_bytes": id_type.itemsize, "n_docs": n_docs, "n_tokens": n_tokens}
 
 
-def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str) -> None:
+def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str, shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode every row's whole ``text`` and write the ids, in ascending order of ``doc_id``, to a new corpus.
 
     A null text is an empty document, which is just the end id. Rows without an id come last. Rows that share an id
     are all written, in the order of a hash of their texts. No rows give a corpus without shards. Other columns are
-    ignored. There is at most one shard per shuffle partition, and ``folder`` must be shared by all executors.
+    ignored. A shard ends with the batch that fills ``shard_tokens``, and ``folder`` must be shared by all executors.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):
@@ -69,36 +82,63 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str) ->
     id_type = np.dtype("<u2") if encoder.largest_id < 1 << 16 else ID_TYPE
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield pa.RecordBatch.from_pylist([_write_shard(folder, encoder, id_type, chain([first], batches))])
+        slices = chain.from_iterable(map(encoder.encode, batches))
+        for number, first in enumerate(slices):
+            name = f"{TaskContext.get().partitionId():09d}-{number:06d}-{uuid.uuid4().hex[:12]}"
+            shard = _write_shard(folder, name, id_type, chain([first], slices), shard_tokens)
+            yield pa.RecordBatch.from_pylist([shard])
 
     in_order = docs.select("doc_id", "text").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    manifest = in_order.mapInArrow(write, _SHARD).toArrow().sort_by("shard")
+    manifest = in_order.mapInArrow(write, _SHARD).toArrow().sort_by("name")
+    manifest = manifest.add_column(0, "shard", pa.array(np.arange(len(manifest))))
     for base, size in (("first_doc", "n_docs"), ("first_token", "n_tokens")):
         manifest = manifest.append_column(base, pa.array(offsets_of(manifest[size].to_numpy())[:-1]))
     spark.createDataFrame(manifest).coalesce(1).write.parquet(f"{folder}/manifest")
 
 
-def map_file(path: str, number_type: np.dtype) -> np.ndarray:
-    """One of a shard's files as an array: memory-mapped where it is on a mounted file system, and else fetched."""
-    file_system, path = FileSystem.from_uri(path)
-    with pa.memory_map(path) if isinstance(file_system, LocalFileSystem) else file_system.open_input_file(path) as file:
-        return np.frombuffer(file.read_buffer(), number_type)
+@dataclass(frozen=True)
+class FlatFile:
+    """One of a shard's files: memory-mapped where it is on a mounted file system, and else read by byte range."""
+
+    file: pa.NativeFile
+    number_type: np.dtype
 
+    @classmethod
+    def open(cls, path: str, number_type: np.dtype) -> FlatFile:
+        file_system, path = _locate(path)
+        is_mounted = isinstance(file_system, LocalFileSystem)
+        return cls(pa.memory_map(path) if is_mounted else file_system.open_input_file(path), number_type)
 
-def _read_shard(folder: str, shard: dict) -> Iterator[pa.RecordBatch]:
+    def __len__(self) -> int:
+        return self.file.size() // self.number_type.itemsize
+
+    def __getitem__(self, span: slice) -> np.ndarray:
+        first, end, _ = span.indices(len(self))
+        self.file.seek(first * self.number_type.itemsize)
+        return np.frombuffer(self.file.read_buffer((end - first) * self.number_type.itemsize), self.number_type)
+
+    def close(self) -> None:
+        self.file.close()
+
+
+def read_shard(folder: str, shard: dict) -> Iterator[pa.RecordBatch]:
+    """The documents of one row of a manifest, a few at a time."""
     stem = f"{folder}/{shard['name']}"
-    tokens = map_file(f"{stem}.tokens", np.dtype(f"<u{shard['id_bytes']}"))
-    offsets = map_file(f"{stem}.offsets", OFFSET_TYPE).view(np.int64)
-    if len(tokens) != shard["n_tokens"] or len(offsets) != shard["n_docs"] + 1:
-        raise OSError(f"The files of {stem} are not of the size that the manifest gives")
-    known = pa.array(map_file(f"{stem}.docs", DOC_ID_TYPE))
-    doc_ids = pa.concat_arrays([known, pa.nulls(shard["n_docs"] - len(known), known.type)])
-    for first, end in bounded_ranges(offsets, _TOKENS_PER_BATCH):
-        bounds = offsets[first : end + 1]
-        ids = as_binaries(tokens[bounds[0] : bounds[-1]].astype(ID_TYPE), bounds - bounds[0])
-        starts = shard["first_token"] + bounds[:-1]
-        yield pa.record_batch({"doc_id": doc_ids[first:end], "start": starts, "n_tokens": np.diff(bounds), "ids": ids})
+    types = {"tokens": np.dtype(f"<u{shard['id_bytes']}"), "offsets": OFFSET_TYPE, "docs": DOC_ID_TYPE}
+    with ExitStack() as files:
+        opened = (FlatFile.open(f"{stem}.{kind}", number_type) for kind, number_type in types.items())
+        tokens, all_offsets, docs = (files.enter_context(closing(file)) for file in opened)
+        if len(tokens) != shard["n_tokens"] or len(all_offsets) != shard["n_docs"] + 1:
+            raise OSError(f"The files of {stem} are not of the size that the manifest gives")
+        for base in range(0, shard["n_docs"], _DOCS_PER_READ):
+            offsets = all_offsets[base : base + _DOCS_PER_READ + 1].view(np.int64)
+            known = pa.array(docs[base : base + _DOCS_PER_READ])
+            doc_ids = pa.concat_arrays([known, pa.nulls(len(offsets) - 1 - len(known), known.type)])
+            for first, end in bounded_ranges(offsets, _TOKENS_PER_BATCH):
+                bounds = offsets[first : end + 1]
+                ids = as_binaries(tokens[bounds[0] : bounds[-1]].astype(ID_TYPE), bounds - bounds[0])
+                columns = [doc_ids[first:end], shard["first_token"] + bounds[:-1], np.diff(bounds), ids]
+                yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +150,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_shard(folder, shard)
+                yield from read_shard(folder, shard)
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     one_per_task = manifest.repartition(max(manifest.count(), 1))
