@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.functions.columns import add_columns, aggregate
 from barloom.llm.arrays import as_binaries, span_indices
@@ -22,7 +23,8 @@ from barloom.llm.packing_plan import Configuration, plan_sequences
 from barloom.llm.prefix_sums import running_totals
 from barloom.llm.tables import make_room
 from barloom.llm.tokenizer import DocumentEncoder
-from barloom.session import materialize
+from barloom.operators.ranking import number_rows
+from barloom.session import materialize, materialize_and_measure
 
 CAPACITY = 2048
 # Tells apart even the pieces of different texts that share an id.
@@ -31,27 +33,33 @@ PIECE_IDENTITY = ("doc_id", "start", "ids_crc32")
 _SLOT_COLUMNS = ("_length", "_first_piece", "_n_pieces", "_per_sequence", "_first_sequence", "_offset")
 
 
-def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACITY) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACITY, carry: Sequence[str] = ()
+) -> DataFrame:
     """Encode every row's whole ``text`` into rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document that fits is one piece. A longer one is a first piece of up to ``capacity`` tokens, followed by full
     ones. ``ids`` holds little-endian unsigned 32-bit integers, and ``ids_crc32`` is their checksum. A null text is an
-    empty document, which is just the end id. Every row is a document, also if its id is null or repeated. Other
-    columns are ignored.
+    empty document, which is just the end id. Every row is a document, also if its id is null or repeated, and no rows
+    give no rows. Columns other than those to ``carry`` are ignored.
     """
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", *carry, "text")
+    added = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")
+    schema = StructType([*texts.drop("text").schema.toNullable(), *added])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, offsets in chain.from_iterable(map(encoder.encode, batches)):
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        to_come = batch.drop_columns("text")
+        for _, ids, offsets in encoder.encode(batch):
             sizes = np.diff(offsets)
             n_pieces = -(-sizes // capacity)
             owners, pieces = np.repeat(np.arange(len(sizes)), n_pieces), span_indices(np.zeros_like(sizes), n_pieces)
             starts = np.maximum(sizes[owners] - (n_pieces[owners] - pieces) * capacity, 0)
             bounds = np.append(offsets[owners] + starts, len(ids))
-            columns = [doc_ids.take(owners), pieces.astype(np.int32), starts, np.diff(bounds), as_binaries(ids, bounds)]
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+            columns = [pieces.astype(np.int32), starts, np.diff(bounds), as_binaries(ids, bounds)]
+            yield pa.record_batch([*to_come.take(owners).columns, *columns], schema.names)
+            to_come = to_come[len(sizes) :]
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    pieces = texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    pieces = texts.mapInArrow(lambda batches: chain.from_iterable(map(cut, batches)), schema)
     return add_columns(pieces, ids_crc32="crc32(ids)")
 
 
@@ -93,6 +101,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, identity: Sequence[str] =
     return placed.select(*stored.columns, "sequence_id", "offset")
 
 
+def pack_in_order(pieces: DataFrame, position: str, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`pack`, with the sequences numbered from 0 by the ``position`` of their longest pieces' documents.
+
+    That column orders the documents and tells them apart. So most tokens keep their order, and the shorter pieces,
+    which are dealt at random, are spread evenly among them. Token ids are shuffled once at most.
+    """
+    stored, piece = materialize(make_room(pieces, "sequence_id", "offset")), [position, "piece"]
+    placed = pack(stored.select(*piece, "length"), capacity, piece)
+    placed, n_sequences = materialize_and_measure(placed, "count(IF(`offset` = 0, 1, NULL))")
+    leads = aggregate(placed, ["sequence_id"], lead=f"min(struct(-length AS room, {position}, piece))")
+    numbers = number_rows(leads.select("sequence_id", "lead.*"), piece, "_number", n_sequences)
+    renumbered = placed.join(numbers.select("sequence_id", "_number"), "sequence_id")
+    places = renumbered.selectExpr(*piece, "_number - 1 AS sequence_id", "`offset`")
+    return stored.join(places, piece).select(*stored.columns, "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with its ``n_tokens``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = "sort_array(collect_list(struct(`offset`, doc_id, ids)))"

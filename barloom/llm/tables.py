@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from barloom.functions.columns import aggregate
+from barloom.functions.columns import add_columns, aggregate
 from barloom.operators.ranking import last_per_key
 from barloom.operators.skew import look_up_sized
 from barloom.schemas import TableSpec
@@ -24,6 +27,14 @@ def make_room(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.drop(*outputs, *(name for name in rows.columns if name.startswith("_")))
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add a ``position`` that sorts like the rows did when they were written, although Spark reads files by size."""
+    if rows.inputFiles():
+        with suppress(AnalysisException):
+            return add_columns(rows, position="_metadata.file_path || lpad(_metadata.row_index, 19, '0')")
+    return add_columns(rows, position="lpad(monotonically_increasing_id(), 19, '0')")
+
+
 def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Leave out rows without an id, and of those that share one keep the last by ``order``.
 

@@ -8,49 +8,83 @@ return the columns of ``documents`` and drop any others; no documents give no ro
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.columns import add_columns, literals
 from barloom.llm import language, minhash, mixing, packing, quality
-from barloom.llm.tables import DOCUMENTS
+from barloom.llm.tables import DOCUMENTS, with_position
 from barloom.llm.tokenizer import DocumentEncoder
+from barloom.operators.skew import broadcast_if_small
 from barloom.session import build_session, materialize, materialize_and_measure
 from barloom.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Below this score a text resembles none of the languages that the corpus is labelled with.
-MIN_LANGUAGE_SCORE = 0.25
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 
+# Texts are judged once into a narrow table. This key leads back to their rows, also where ids are null or repeated.
+_ROW_KEY = {"row_id": "coalesce(doc_id, 0)", "row_hash": "xxhash64(text, 0, lang, 1, source)"}
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are unlike every labelled language. Without labels, keep all."""
-    docs = docs.select(*COLUMNS)
-    profiles, n_grams = materialize_and_measure(language.learn_profiles(docs), "count(*)")
+
+def _with_findings(keyed: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    return keyed.join(broadcast_if_small(*materialize_and_measure(findings.distinct(), "count(*)")), [*_ROW_KEY], how)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] = ()) -> DataFrame:
+    """Keep the texts in ``languages``, by default all that the corpus is labelled with, and set ``lang`` to theirs.
+
+    A text goes if it is null or has no letter, or if its label is not confirmed and it scores like one of a language
+    that was never learned. Texts of any length are read whole, and repeated rows fare alike. Without labels, all stay.
+    """
+    keyed = add_columns(docs.select(*COLUMNS), **_ROW_KEY)
+    profiles, n_grams = materialize_and_measure(language.learn_profiles(keyed), "count(*)")
     if not n_grams:
-        return docs
-    return language.identify_languages(docs, profiles).where(f"score >= {MIN_LANGUAGE_SCORE}").select(*COLUMNS)
+        return keyed.select(*COLUMNS)
+    guesses = materialize(language.identify_languages(keyed, profiles).drop("text", "source"))
+    is_known = f"score > 0 AND (lang <=> lang_pred OR score >= {language.least_known_score(guesses)})"
+    is_wanted = f"lang_pred IN ({literals(languages)})" if languages else "true"
+    findings = add_columns(guesses, is_kept=f"{is_known} AND {is_wanted}").where("NOT (is_kept AND lang <=> lang_pred)")
+    judged = _with_findings(keyed, findings.select(*_ROW_KEY, "is_kept", "lang_pred"), "left")
+    return add_columns(judged.where("is_kept IS NOT FALSE"), lang="coalesce(lang_pred, lang)").select(*COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that break a quality rule, as null and empty ones do, and all of a source that mostly breaks them."""
-    return quality.judge(quality.measure_texts(docs.select(*COLUMNS))).where("kept").select(*COLUMNS)
+    """Drop texts that break a quality rule, as null and empty ones do, and all of a source that mostly breaks them.
+
+    Texts of any length are measured whole. Repeated rows each count and fare alike; a null source is never blocked.
+    """
+    keyed = add_columns(docs.select(*COLUMNS), **_ROW_KEY)
+    judged = quality.judge(materialize(quality.measure_texts(keyed).drop("text", "lang")))
+    return _with_findings(keyed, judged.where("NOT kept").select(*_ROW_KEY), "left_anti").select(*COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that share 80% of their 5-word shingles, keep the one with the smallest id. Each id stays once."""
+    """Of whole texts that share 80% of their 5-word shingles, keep the one with the smallest id.
+
+    Each id stays once, and rows without one go. A text that is null or has no word is a copy of nothing.
+    """
     return minhash.drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes, leaving out what large ones have beyond that."""
+    """Interleave the sources by the square roots of their sizes, leaving out what large ones have beyond that.
+
+    The rows come in the order of the mixture. A very long text stays whole, in the block where it starts. A null or
+    empty text counts as one character, repeated rows each count, and the rows without a source form one.
+    """
     docs = docs.select(*COLUMNS)
     return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as an empty one, and place its pieces in sequences of 2,048 tokens."""
-    return packing.pack(packing.cut_pieces(docs, DocumentEncoder(spark, TOKENIZER, END_ID)))
+    """Tokenize every row and place its pieces in sequences of 2,048 tokens, numbered in the order of the rows.
+
+    A null or empty text is just the end id, a long one is several pieces, and repeated rows are each packed.
+    """
+    ordered = with_position(docs.select("doc_id", "text"))
+    pieces = packing.cut_pieces(ordered, DocumentEncoder(spark, TOKENIZER, END_ID), carry=["position"])
+    return packing.pack_in_order(pieces, "position").drop("position")
 
 
 STAGES = [
@@ -79,4 +113,5 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="a folder that holds documents.parquet")
     parser.add_argument("output", help="a new Parquet folder for the training sequences")
     options = parser.parse_args()
-    packing.assemble_sequences(run(build_session(), options.folder)).write.parquet(options.output)
+    sequences = packing.assemble_sequences(run(build_session(), options.folder))
+    sequences.orderBy("sequence_id").write.parquet(options.output)

@@ -1,10 +1,11 @@
 """The corpus pipeline. The planted documents are made up for the tests."""
 
+import numpy as np
 import pytest
 
 from barloom.session import materialize
-from corpus_pipeline import COLUMNS, STAGES, run
-from tests.helpers import records
+from corpus_pipeline import COLUMNS, STAGES, keep_known_languages, mix_sources, pack_sequences, run
+from tests.helpers import mapping, records, table
 from tests.llm.helpers import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 
 
@@ -27,14 +28,53 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark):
     assert not removed["best_fit_packing"]
 
 
+# What each stage leaves of the odd texts 0 to 6, of a repeated very long one, 50, and of a row of nulls.
+ODD_SURVIVORS = {
+    "language_id": [3, 4, 5, 6, 50, 50],
+    "quality_rules": [50, 50],
+    "minhash_near_dedup": [*range(7), 50],
+    "source_mixing": [*range(7), 50, 50, None],
+    "best_fit_packing": [*range(7), 50, 50, None],
+}
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, name, stage):
     good = (50, prose(60_000, 0), "xx", "a", None)
-    odd = documents(spark, [*enumerate(ODD_TEXTS), good, good, (None, None, None, None, None)])
-    assert 50 in {row.doc_id for row in stage(spark, odd, "unused").select("doc_id").collect()}
+    own_languages = [(n, text, f"l{n}") for n, text in enumerate(ODD_TEXTS)]
+    result = records(stage(spark, documents(spark, [*own_languages, good, good, (None,)]), "unused"), "doc_id")
+    assert [row["doc_id"] for row in result if not row.get("piece")] == ODD_SURVIVORS[name]
     assert stage(spark, documents(spark, []), "unused").count() == 0
 
 
+def test_an_unlearned_language_goes_and_the_others_get_their_label(spark, data_dir):
+    truth = {row["doc_id"]: row for row in sample_rows(data_dir, "documents")}
+    rows = [(n, row["text"], None if row["lang"] == "de" or n % 2 else row["lang"]) for n, row in truth.items()]
+
+    kept = mapping(keep_known_languages(spark, documents(spark, rows), "unused", ["en", "fr"]), "doc_id", "lang")
+
+    for lang, fate in {"de": None, "es": None, "en": "en", "fr": "fr"}.items():
+        assert np.mean([kept.get(n) == fate for n, row in truth.items() if row["lang"] == lang]) > 0.96
+
+
+def test_the_sequences_follow_the_mixture(spark):
+    # One source has long texts and one has short ones, which a packer left to itself would put far apart.
+    sizes = {"long": (100, 400), "mixed": (100, 330), "short": (800, 40)}
+    rows = [(source, n_words + n % 20) for source, (n_docs, n_words) in sizes.items() for n in range(n_docs)]
+    docs = documents(spark, [(n, prose(n_words, n), "xx", source) for n, (source, n_words) in enumerate(rows)])
+    mixed = mix_sources(spark, docs, "unused")
+    order = {row.doc_id: place for place, row in enumerate(mixed.select("doc_id").collect())}
+
+    pieces = table(pack_sequences(spark, materialize(mixed), "unused").drop("ids")).to_pandas()
+
+    pieces = pieces.assign(source=[rows[n][0] for n in pieces["doc_id"]], place=pieces["doc_id"].map(order))
+    leads = pieces.sort_values(["length", "place"], ascending=[False, True]).groupby("sequence_id")["place"].first()
+    assert leads.is_monotonic_increasing and list(leads.index) == list(range(len(leads)))
+    tokens = pieces.pivot_table("length", "sequence_id", "source", "sum", 0).cumsum().to_numpy()
+    due = np.outer(tokens.sum(axis=1), tokens[-1] / tokens[-1].sum())
+    assert len(leads) > 150 and np.abs(tokens - due).max() < 6 * 2048
+
+
 def test_the_whole_run_packs_most_good_documents_and_no_copies(spark, small_data_dir):
     packed = {row["doc_id"] for row in records(run(spark, small_data_dir))}
     texts = {row["doc_id"]: row["text"] for row in sample_rows(small_data_dir, "documents")}
