@@ -3,7 +3,8 @@
 Each source's documents are shuffled and laid end to end, and cut into blocks of equal size. Block ``j`` (from 0) of
 a source with weight ``w`` may not start before slot ``floor(j / w)``, and is due by slot ``ceil((j + 1) / w)``. Giving
 each slot to the released block that is due first meets every deadline. After any number of slots, every source is
-therefore less than one block away from its share.
+therefore less than one block away from its share. A document that reaches into several blocks is delivered as that many
+spans; where documents must stay whole, each goes with its first span.
 
 Weights are not rounded. The blocks get their slots in a narrow table of their own, and each document finds its block
 from a prefix sum, without a sequential pass over the corpus.
@@ -29,7 +30,7 @@ TEXT_SIZE = "length(text)"
 # About the characters of one training sequence.
 BLOCK_SIZE = 8192
 
-_OUTPUTS = ("block", "block_offset", "release", "deadline", "slot", "selected")
+_OUTPUTS = ("span_start", "span_length", "block", "block_offset", "release", "deadline", "slot", "selected")
 # A time this close to a whole slot is that slot, so that floating-point error does not widen a block's window.
 _TOLERANCE = 1e-6
 # The blocks of a large source are listed in runs of this length, spread over tasks.
@@ -100,10 +101,11 @@ def _timed_blocks(streams: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def schedule(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Add every row's place in the mixture. ``weights`` are shares of ``size``, a SQL expression, per ``source``.
+def schedule_spans(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The mixture, a row per document and block. ``weights`` are each ``source``'s share of the SQL ``size``.
 
-    A document belongs to the ``block`` of its source in which it starts, at ``block_offset``. The block has a
+    The ``span_length`` units of a document from ``span_start`` lie in a ``block`` of its source at ``block_offset``, so
+    every block but a source's last is exactly full, however long the texts are. No rows give no rows. The block has a
     ``release``, a ``deadline`` and, from the first to just before the second, its ``slot``. The mixture is as large as
     it can be before a source runs out, and the blocks that start within their source's share of it are ``selected``.
     So every source with a weight takes part, even if it is so light that its slot follows some unselected ones.
@@ -122,12 +124,27 @@ def schedule(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, block_siz
     slots, n_blocks = materialize_and_measure(
         assign_slots(blocks).select("_stream", "_block", "release", "deadline", "slot", "selected"), "count(*)"
     )
-    block = f"_before DIV {block_size}"
-    cut = add_columns(laid_out, _block=block, block=block, block_offset=f"_before % {block_size}")
+    reached = f"explode(sequence(_before DIV {block_size}, (_before + _amount - 1) DIV {block_size}))"
+    start, end = f"greatest(_before, _block * {block_size})", f"least(_before + _amount, (_block + 1) * {block_size})"
+    cut = add_columns(
+        add_columns(laid_out, _block=reached),
+        span_start=f"{start} - _before",
+        span_length=f"{end} - {start}",
+        block="_block",
+        block_offset=f"{start} % {block_size}",
+    )
     placed = look_up_sized(cut, slots, n_blocks, ["_stream", "_block"], ["block_offset"], "left")
     return make_room(add_columns(placed, selected="coalesce(selected, false)"))
 
 
+def schedule(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Like :func:`schedule_spans`, with one row per document: that of its first span.
+
+    Delivered whole, a document puts its source ahead of the blocks' schedule by less than its own size.
+    """
+    return schedule_spans(docs, weights, size, block_size).where("span_start = 0").drop("span_start", "span_length")
+
+
 def mix(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The rows that :func:`schedule` selects, in the order of the mixture."""
     return schedule(docs, weights, size, block_size).where("selected").orderBy("slot", "block_offset").drop(*_OUTPUTS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.columns import add_columns
 from barloom.llm import (
     chat,
+    chat_audit,
     embeddings,
     filter_audit,
     language,
@@ -61,17 +62,22 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's slot in a fair interleaving of the sources, weighted by the square roots of their sizes."""
+    """The slot of each span of each document in a fair interleaving of the sources, by the roots of their sizes."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     sized = materialize(docs.selectExpr("doc_id", "source", "bigint(coalesce(length(text), 0)) AS n_chars"))
-    return mixing.schedule(sized, mixing.tempered_weights(sized, size="n_chars"), size="n_chars")
+    return mixing.schedule_spans(sized, mixing.tempered_weights(sized, size="n_chars"), size="n_chars")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict by the rules, or else by trees that learned from hosts with unwanted words in their names."""
-    pages = read_table(spark, data_dir, PAGES)
-    judged = urls.UrlFilter.train(urls.label_by_words(pages)).judge(pages, URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+    """Each page's verdict by the rules, or else by trees that learned which URLs lead to pages of poor content.
+
+    The pages of a quarter of the hosts are ``held_out`` from training; ``is_poor`` is each page's own label.
+    """
+    labelled = materialize(urls.label_by_content(read_table(spark, data_dir, PAGES)).drop("html"))
+    pages = add_columns(urls.split_urls(labelled), held_out="crc32(host) % 4 = 0").select(*labelled.columns, "held_out")
+    judged = urls.UrlFilter.train(pages.where("NOT held_out")).judge(pages, URL_RULES)
+    shown = "page_id", "host", "path", "rule", "verdict", "block_probability", "held_out", "blocked AS is_poor"
+    return judged.selectExpr(*shown)
 
 
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +91,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, data_dir, CONVERSATIONS))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, digests of the turns and of the text under the loss mask, as parsed from its formatted text."""
+    return chat_audit.round_trip(read_table(spark, data_dir, CONVERSATIONS))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 byte-pair tokens, with its checksum."""
     encoder = DocumentEncoder(spark, "byte_bpe_50k.json", end_id=0)

@@ -18,6 +18,24 @@ def _components(nodes: str) -> str:
     SELECT id, min(other) AS component_id FROM reach GROUP BY id"""
 
 
+def conversation_digests_of(turns: str) -> str:
+    return rf"""
+    WITH turns AS (
+        SELECT conv_id, coalesce(role, '') AS role, coalesce(text, '') AS text,
+            row_number() OVER (PARTITION BY conv_id ORDER BY turn, t.role NULLS FIRST, md5(t.text) NULLS FIRST) AS n
+        FROM {turns} t WHERE conv_id IS NOT NULL),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns, string_agg(role || chr(10) || text || chr(10), '' ORDER BY n) AS said,
+            coalesce(string_agg(text, '' ORDER BY n) FILTER (role = 'assistant'), '') AS trained
+        FROM turns GROUP BY conv_id)
+    SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars,
+        sha256(trained) AS loss_sha256, length(said) + 21 * n_turns + len(regexp_extract_all(said,
+            '\\|</?s>|\[/?INST\]|<\|(turn|text|end|im_start|im_end|endoftext)\|>')) AS formatted_chars
+    FROM joined"""
+
+
+CONVERSATION_DIGESTS = conversation_digests_of("conversations")
+
 EMBEDDING_NEAR_DUPLICATES = f"""
 WITH vectors AS MATERIALIZED (SELECT vec_id AS id, label, CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
 usable AS MATERIALIZED (

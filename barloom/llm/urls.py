@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
+from barloom.functions.columns import add_columns, aggregate, listed, literal
 from barloom.llm.boosting import BoostedTrees
 from barloom.llm.tables import make_room
 from barloom.operators.skew import look_up_sized
@@ -20,14 +20,11 @@ from barloom.session import materialize, materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words in a host name that mark gambling, adult, pharmacy, advertising and piracy sites.
-UNWANTED_WORDS = """
-    bet bets betting casino jackpot lottery poker slots
-    adult escort porn sex xxx
-    cialis pills viagra
-    ads adserver spam tracker
-    keygen torrent warez
-""".split()
+# What is not a page's own text: scripts, styles, menus and footers with their content, comments, and all other tags.
+_MARKUP = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
+# A page is poor if its text is short, repetitive, or full of symbols or exclamation marks.
+_IS_POOR = """size(_words) < 50 OR 100 * size(array_distinct(_words)) < 25 * size(_words)
+    OR 10 * regexp_count(_text, '[#*$%|!]') > size(_words)"""
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _OUTPUTS = ("host", "path", "rule", "verdict", "block_probability")
@@ -92,10 +89,14 @@ def split_urls(rows: DataFrame) -> DataFrame:
     return add_columns(parts, _suffix="substring_index(substring_index(host, '.', -1), ':', 1)")
 
 
-def label_by_words(rows: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Labels to start from where nobody has labelled URLs: ``blocked`` if the host of ``url`` holds a listed word."""
-    has_word = f"arrays_overlap(split(host, '[^a-z]+'), array({literals(words)}))"
-    return split_urls(rows.select("url")).selectExpr("url", f"{has_word} AS blocked")
+def label_by_content(pages: DataFrame) -> DataFrame:
+    """Labels to start from where nobody has labelled URLs: ``blocked`` if the text of the whole ``html`` is poor.
+
+    The URL plays no part. A page without ``html`` has a null label, and a column named ``blocked`` is replaced.
+    """
+    texts = add_columns(make_room(pages, "blocked"), _text=f"regexp_replace(html, {literal(_MARKUP)}, ' ')")
+    words = add_columns(texts, _words=r"regexp_extract_all(_text, r'\S+', 0)")
+    return make_room(add_columns(words, blocked=f"IF(html IS NULL, NULL, {_IS_POOR})"))
 
 
 @dataclass(frozen=True)

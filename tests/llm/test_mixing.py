@@ -7,7 +7,7 @@ import pytest
 
 from barloom.llm import deadlines, queries
 from barloom.llm.deadlines import earliest_deadline_first
-from barloom.llm.mixing import OTHERS, mix, schedule, tempered_weights
+from barloom.llm.mixing import OTHERS, mix, schedule, schedule_spans, tempered_weights
 from barloom.session import BROADCAST_ROWS
 from tests.helpers import mapping, records
 from tests.llm.helpers import ODD_TEXTS, documents, sample_rows, with_clashes
@@ -30,7 +30,13 @@ def slots_in_one_pass(shares, n_blocks):
     total, blocks = sum(shares.values()), [(name, block) for name in sorted(shares) for block in range(n_blocks[name])]
     releases = [block * total // shares[name] for name, block in blocks]
     due = [-(-(block + 1) * total // shares[name]) for name, block in blocks]
-    return dict(zip(blocks, earliest_deadline_first(releases, due)))
+    slots, slot = {}, 0
+    while waiting := [place for place in range(len(blocks)) if place not in slots]:
+        slot = max(slot, min(releases[place] for place in waiting))
+        slots[min((place for place in waiting if releases[place] <= slot), key=due.__getitem__)] = slot
+        slot += 1
+    assert dict(enumerate(earliest_deadline_first(releases, due))) == slots
+    return {blocks[place]: slot for place, slot in slots.items()}
 
 
 @pytest.mark.parametrize("shares", [[1], [5, 3, 2], [50] + [1] * 50, [997, 2, 1], list(range(1, 40))])
@@ -65,6 +71,22 @@ def test_ranges_give_the_same_slots_as_one_pass(spark, monkeypatch, width):
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
 
 
+def test_spans_keep_the_bound_in_characters_however_long_the_documents(spark):
+    sizes, weights = np.random.default_rng(0).pareto(1, 600).astype(int) * 20 + 1, {"a": 6, "b": 3, "c": 1}
+    docs = documents(spark, [(n, None, None, "aab"[n % 3] if n % 7 else "c", size) for n, size in enumerate(sizes)])
+    spans = records(schedule_spans(docs, weights, "n_chars", block_size=100), "slot", "block_offset")
+    assert sizes.max() > 30 * 100
+
+    delivered, covered = Counter(), Counter()
+    for span in spans:
+        assert span["span_start"] == covered[span["doc_id"]]
+        covered[span["doc_id"]] += span["span_length"]
+        if span["selected"]:
+            delivered[span["source"]] += span["span_length"]
+            assert all(abs(delivered[name] - weight / 10 * delivered.total()) < 100 for name, weight in weights.items())
+    assert covered == dict(enumerate(sizes)) and delivered.total() > 100 * 100
+
+
 def test_very_light_sources_keep_their_shares_of_a_long_mixture(spark):
     weights = {"web": 500_000, "light": 19, "rare": 4}
     docs = sources(spark, {"web": 500, "light": 19, "rare": 4})
@@ -107,8 +129,10 @@ def test_thousands_of_equal_sources_are_all_used_whole(spark, tune, broadcast_ro
 
 
 def test_the_job_schedules_every_document(spark, data_dir):
-    rows = records(queries.source_mixture(spark, data_dir), "doc_id")
-    assert [row["doc_id"] for row in rows] == sorted(row["doc_id"] for row in sample_rows(data_dir, "documents"))
+    rows, covered = records(queries.source_mixture(spark, data_dir)), Counter()
+    for row in rows:
+        covered[row["doc_id"]] += row["span_length"]
+    assert covered == {row["doc_id"]: max(len(row["text"]), 1) for row in sample_rows(data_dir, "documents")}
     assert len({row["slot"] for row in rows}) == len({(row["source"], row["block"]) for row in rows})
     assert sum(row["selected"] for row in rows) > 0.8 * len(rows)
 

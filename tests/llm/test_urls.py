@@ -1,6 +1,7 @@
 """URL rules, features and the boosted trees. All URLs are made up for the tests."""
 
 import re
+import zlib
 from math import log2
 
 import numpy as np
@@ -8,8 +9,8 @@ import pytest
 
 from barloom.llm import queries
 from barloom.llm.boosting import BoostedTrees
-from barloom.llm.urls import UrlFeatures, UrlFilter
-from tests.helpers import frame, records
+from barloom.llm.urls import UrlFeatures, UrlFilter, label_by_content
+from tests.helpers import column, frame, records
 from tests.llm.helpers import assert_runs_no_python, prose, sample_rows, with_clashes
 
 LABELLED = "url string, blocked boolean"
@@ -71,6 +72,47 @@ def test_labels_of_one_kind_give_one_verdict(spark, blocked, verdict):
     assert model.judge(labelled.limit(0)).count() == 0
 
 
+def test_the_trees_are_those_of_a_plain_booster(spark):
+    random = np.random.default_rng(0)
+    inputs = random.integers(0, 4, (400, 3))
+    labels = random.random(400) < 0.1 + 0.5 * (inputs[:, 0] > 1) * (inputs[:, 1] > 0) + 0.1 * inputs[:, 2]
+    log_odds = np.full(400, np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5)))
+
+    def step(rows):
+        return -(chance - labels)[rows].sum() / ((chance * (1 - chance))[rows].sum() + 1)
+
+    def worth(*leaves):
+        return sum(-(chance - labels)[rows].sum() * step(rows) / 2 for rows in leaves)
+
+    def grow(rows, depth):
+        cuts = [(rows & (values <= cut), rows & (values > cut)) for values in inputs.T for cut in range(3)]
+        best = max(cuts, key=lambda halves: worth(*halves))
+        is_leaf = depth == 0 or worth(*best) - worth(rows) <= 0.5
+        return rows * step(rows) / 2 if is_leaf else sum(grow(half, depth - 1) for half in best)
+
+    for _ in range(3):
+        chance = 1 / (1 + np.exp(-log_odds))
+        log_odds += grow(np.ones(400, bool), 2)
+
+    examples = frame(spark, "n int, a int, b int, c int, y boolean", zip(range(400), *inputs.T, labels))
+    probability = BoostedTrees(n_trees=3, depth=2).fit(examples, ["a", "b", "c"], "y")
+    fitted = column(examples.selectExpr("n", f"{probability} AS p"), "p", "n")
+    assert fitted == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_labels_come_from_a_pages_own_text_and_not_from_its_url(spark):
+    expected = {
+        f"<p>{prose(60, 0)}</p>": False,
+        f"<SCRIPT>{prose(60, 0)}</script><!-- {prose(60, 1)} --><p>few words": True,
+        f"<p>{prose(10, 0)} </p>" * 10: True,
+        prose(60, 0).replace(" ", "!! "): True,
+        "<" * 100_000: True,
+        None: None,
+    }
+    pages = frame(spark, "i int, url string, html string", [(n, "x://casino", html) for n, html in enumerate(expected)])
+    assert column(label_by_content(with_clashes(pages, "blocked")), "blocked", "i") == list(expected.values())
+
+
 def test_the_job_judges_every_page_without_python(spark, data_dir):
     verdicts = queries.url_verdicts(spark, data_dir)
     assert_runs_no_python(verdicts)
@@ -79,6 +121,6 @@ def test_the_job_judges_every_page_without_python(spark, data_dir):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
         fitting = [r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
         rule = max(fitting, key=lambda rule: len(rule.name), default=None)
-        by_name = "block" if re.search(r"\b(ads|adult|bets|casino|pills|spam)\b", host) else "allow"
-        assert (row["host"], row["path"]) == (host, path)
-        assert (row["rule"], row["verdict"]) == ((rule.name, rule.verdict) if rule else (None, by_name))
+        by_trees = "block" if row["block_probability"] > 0.5 else "allow"
+        assert (row["host"], row["path"], row["held_out"]) == (host, path, zlib.crc32(host.encode()) % 4 == 0)
+        assert (row["rule"], row["verdict"]) == ((rule.name, rule.verdict) if rule else (None, by_trees))
