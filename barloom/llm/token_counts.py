@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -167,9 +168,10 @@ class TokenCounter:
     def __init__(self, spark: SparkSession, path: str):
         tokenizer = read_tokenizer(path)
         cuts = WordCuts.of(definition := tokenizer.to_str())
-        whole = WholeTokens.prove(tokenizer, cuts)
+        # Broadcasts use plain pickles, which would name classes that executors need not have.
+        parts = cloudpickle.dumps((definition, cuts, WholeTokens.prove(tokenizer, cuts)))
         # A worker keeps a broadcast value from task to task, and with it the counter that it stores there.
-        self._per_worker = spark.sparkContext.broadcast({"parts": (definition, cuts, whole)})
+        self._per_worker = spark.sparkContext.broadcast({"parts": parts})
 
     def count(self, docs: DataFrame, limit: int = 2048) -> DataFrame:
         """Add ``n_bytes``, ``n_tokens``, ``over_limit`` and ``n_whole``, the tokens that took no merging.
@@ -184,7 +186,7 @@ class TokenCounter:
         def count_texts(texts: pa.Array) -> pa.StructArray:
             kept = per_worker.value
             if "counter" not in kept:
-                kept["counter"] = BatchCounter(*kept["parts"])
+                kept["counter"] = BatchCounter(*cloudpickle.loads(kept["parts"]))
             n_tokens, n_whole = kept["counter"].count(texts).T
             return as_struct(n_tokens=n_tokens, n_whole=n_whole)
 

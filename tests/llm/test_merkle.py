@@ -72,7 +72,7 @@ def test_the_job_notices_exactly_the_texts_that_lost_a_line_end(spark, data_dir)
     rows = sample_rows(data_dir, "documents")
     manifest, expected = plain_manifest(rows), []
     for row in sorted(rows, key=lambda row: row["doc_id"]):
-        entry, is_tampered = manifest[row["doc_id"]], zlib.crc32(b"%d" % row["doc_id"]) % 2 == 0
+        entry, is_tampered = manifest[row["doc_id"]], row["text"] and zlib.crc32(b"%d" % row["doc_id"]) % 2 == 0
         presented = row | {"text": row["text"].replace("\n", "")} if is_tampered else row
         node, proof = plain_leaf(presented), entry.pop("proof")
         for step in proof:

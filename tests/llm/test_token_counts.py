@@ -95,7 +95,7 @@ def test_the_job_counts_every_document_without_a_shuffle(spark, small_data_dir):
     result = queries.document_token_counts(spark, small_data_dir)
     counts = plain_counts(shipped(FILES[0])[1], texts)
     assert [(row["n_bytes"], row["n_tokens"], row["over_limit"]) for row in records(result, "doc_id")] == [
-        (len(text.encode()), count, count > 2048) for text, count in zip(texts, counts)
+        (len((text or "").encode()), count, count > 2048) for text, count in zip(texts, counts)
     ]
     plan = physical_plan(result)
     assert "Exchange" not in plan and plan.count("of_texts(") == 1
