@@ -90,12 +90,12 @@ def failing_on_refusal(scored: DataFrame) -> DataFrame:
 
 def predict_linear(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """:func:`predict` for a caller who knows that all models are linear."""
-    return failing_on_refusal(_apply_linear(rows, _routed(models, []), GroupSizes.measure(rows, on), row_id))
+    return failing_on_refusal(_apply_linear(rows, route(models), GroupSizes.measure(rows, on), row_id))
 
 
 def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """:func:`predict_or_refuse` for jobs that a refused version must stop."""
-    return failing_on_refusal(predict_or_refuse(rows, models, on, row_id))
+    return failing_on_refusal(predict_or_refuse(rows, route(models), on, row_id))
 
 
 def predict_or_refuse(
@@ -105,28 +105,19 @@ def predict_or_refuse(
 
     Linear models are SQL. The rows of the forms that Python scores are gathered per model, whatever series they belong
     to, so a model is shipped and parsed once per batch. A model with more rows than a batch has them dealt over many
-    tasks by a hash of ``row_id``. ``pipelines`` are the paths of the MLlib models in use, each of which is loaded once.
-    A caller who already knows why a model cannot be scored says so in its column ``reason``.
+    tasks by a hash of ``row_id``. The models come from :func:`route`, and each of its ``pipelines`` is loaded once.
     """
-    groups, models = GroupSizes.measure(rows, on, BATCH_ROWS), _routed(models, pipelines)
+    groups = GroupSizes.measure(rows, on, BATCH_ROWS)
     parts = [_apply_linear(rows, models, groups, row_id), _apply_in_python(rows, models, groups, row_id)]
     return reduce(DataFrame.unionByName, parts + [_apply_mllib(rows, models, groups, row_id, one) for one in pipelines])
 
 
-def transform_inputs(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Replace ``inputs`` by an MLlib model's ``prediction``, which is null if an input is."""
-    filled = array_to_vector(F.expr("transform(inputs, value -> coalesce(value, 0))"))
-    scored = pipeline.transform(rows.withColumn("features", filled))
-    lacks_input = "exists(inputs, value -> value IS NULL)"
-    return add_columns(scored, prediction=f"IF({lacks_input}, NULL, prediction)").drop("inputs", "features")
+def route(models: DataFrame, pipelines: Sequence[str] = ()) -> DataFrame:
+    """Add each model's ``_route``, which is null for SQL, and ``_places``: where its inputs are, unless in order.
 
-
-def _refusal(reason: str) -> str:
-    return f"IF({reason} IS NULL, NULL, struct(_version AS version, string({reason}) AS reason))"
-
-
-def _routed(models: DataFrame, pipelines: Sequence[str]) -> DataFrame:
-    """Add each model's ``_route``, which is null for SQL, and ``_places``: where its inputs are, unless in order."""
+    ``pipelines`` are the paths of the MLlib models in use. A caller who already knows why a model cannot be scored says
+    so in its column ``reason``.
+    """
     present, expected = set(models.columns), StructType.fromDDL(f"{MODEL_VERSIONS.ddl}, reason string")
     absent = {one.name: f"CAST(NULL AS {one.dataType.simpleString()})" for one in expected if one.name not in present}
     models = add_columns(models, **absent, **({} if "offered" in present else {"offered": "input_names"}))
@@ -141,6 +132,18 @@ def _routed(models: DataFrame, pipelines: Sequence[str]) -> DataFrame:
     )
 
 
+def transform_inputs(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Replace ``inputs`` by an MLlib model's ``prediction``, which is null if an input is."""
+    filled = array_to_vector(F.expr("transform(inputs, value -> coalesce(value, 0))"))
+    scored = pipeline.transform(rows.withColumn("features", filled))
+    lacks_input = "exists(inputs, value -> value IS NULL)"
+    return add_columns(scored, prediction=f"IF({lacks_input}, NULL, prediction)").drop("inputs", "features")
+
+
+def _refusal(reason: str) -> str:
+    return f"IF({reason} IS NULL, NULL, struct(_version AS version, string({reason}) AS reason))"
+
+
 def _apply_linear(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
     """Answer the rows whose model is linear, absent or refused."""
     terms = models.selectExpr(
