@@ -1,25 +1,38 @@
 """Earliest-deadline-first scheduling of a table of blocks, each of which takes one slot.
 
 The slots are cut into ranges that are filled side by side, with the same result as one pass over all of them. A block
-that is released and due within one range belongs to that range. Only the blocks whose window crosses the end of a
-range, at most one per stream and range, go through a single task, which deals them into the room that the others leave.
+that is released and due within one range belongs to that range. The others cross the end of a range and compete for
+the room that is left. They are sorted by deadline and cut into bands. An earlier band always goes first, so counts
+alone tell how much of each range's room a band gets, and then every band deals its own blocks into that room.
+
+No task holds more than a few ranges' worth of blocks, however many streams there are. The only sequential pass is over
+the counts per range and band.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import batched, chain
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from barloom.functions.columns import add_columns, aggregate
+from barloom.operators.ranking import number_rows
+from barloom.session import materialize, materialize_and_measure
 
-# The slots that one task fills. The schedule does not depend on it.
+# The slots of a range, and the blocks of a band. The schedule does not depend on it.
 RANGE_SLOTS = 50_000
+# Beyond so many blocks ranges widen, so that ranges times bands stay fewer than the slots of one range.
+_WIDEN_FROM = 10_000_000
+# A task tries out at most about so many blocks per slot of its range.
+_CROWD = 4
 _BATCH_ROWS = 10_000
+_GRANT = ["_band", "_range", "_count"]
 
 
 def earliest_deadline_first(releases: Sequence[int], deadlines: Sequence[int], start: int = 0) -> list[int]:
@@ -40,61 +53,106 @@ def earliest_deadline_first(releases: Sequence[int], deadlines: Sequence[int], s
     return slots
 
 
-def _fill_ranges(blocks: DataFrame, width: int) -> DataFrame:
-    """Add the ``slot`` that each block gets among those of its ``_range``."""
+def _fill_ranges(blocks: DataFrame, width: int, *pieces: str) -> DataFrame:
+    """Add the ``slot`` that each block gets among those of its ``_range`` that agree with it in ``pieces``."""
 
     def fill(rows: pa.Table) -> pa.Table:
         rows, start = rows.sort_by("_stream"), rows["_range"][0].as_py() * width
         slots = earliest_deadline_first(rows["release"].to_pylist(), rows["deadline"].to_pylist(), start)
         return rows.append_column("slot", pa.array(slots, pa.int64()))
 
-    return blocks.groupBy("_range").applyInArrow(fill, add_columns(blocks, slot="bigint(0)").schema.toNullable())
+    schema = add_columns(blocks, slot="bigint(0)").schema.toNullable()
+    return blocks.groupBy("_range", *pieces).applyInArrow(fill, schema)
 
 
-def _deal_into_ranges(rows: Iterable[dict], width: int) -> Iterator[dict]:
-    """Give each range's room to the waiting blocks that are due first, and let the others wait for the next.
+def _defer_crowded_out(released: DataFrame, width: int, most_midway: int) -> DataFrame:
+    """Move to the next ``_range`` the blocks that lose all slots of their own to others that are released in it.
 
-    The rows come by ``_range``: first the blocks that begin to wait there, then its ``_room`` unless it is all free.
+    Blocks released at a range's start can take any slot, so only its room limits them. Of the others, a range has at
+    most ``most_midway``. One that loses among some of them loses among all, so a crowd is thinned out in pieces.
     """
-    waiting, upcoming = [], 0
-
-    def take(room: int, index: int) -> Iterator[dict]:
-        return (heappop(waiting)[-1] | {"_range": index} for _ in range(min(room, len(waiting))))
-
-    for row in chain(rows, [None]):
-        while waiting and (row is None or upcoming < row["_range"]):
-            yield from take(width, upcoming)
+    decided, rivals = (released.where(f"release % {width} {test} 0") for test in "=>")
+    n_pieces = ceil(most_midway / width)
+    while True:
+        n_pieces = max(ceil(n_pieces / _CROWD), 1)
+        pieces = add_columns(rivals, _piece=f"pmod(xxhash64(_stream, _block, {n_pieces}), {n_pieces})")
+        tried = add_columns(_fill_ranges(pieces, width, "_piece"), _lost=f"slot DIV {width} > _range")
+        moved = add_columns(tried, _range="_range + int(_lost)")
+        if n_pieces == 1:
+            return decided.union(moved.select(*released.columns))
+        moved = materialize(moved)
+        decided = decided.union(moved.where("_lost").select(*released.columns))
+        rivals = moved.where("NOT _lost").select(*released.columns)
+
+
+def _share_rooms(counts: Iterable[dict], width: int) -> Iterator[tuple[int, int, int]]:
+    """Give each range's room to the earliest bands that have blocks waiting. Yields band, range and slots given.
+
+    The counts come by ``_range``: first the blocks of each ``_band`` that begin to wait there and then, without a band,
+    its room unless it is all free.
+    """
+    bands, waiting, upcoming = [], Counter(), 0
+
+    def grant(room: int, index: int) -> Iterator[tuple[int, int, int]]:
+        while bands and room:
+            given = min(room, waiting[bands[0]])
+            yield bands[0], index, given
+            room -= given
+            waiting[bands[0]] -= given
+            if not waiting[bands[0]]:
+                del waiting[heappop(bands)]
+
+    for row in chain(counts, [None]):
+        while bands and (row is None or upcoming < row["_range"]):
+            yield from grant(width, upcoming)
             upcoming += 1
         if row is None:
             return
         upcoming = row["_range"]
-        if row["_room"] is None:
-            heappush(waiting, (row["deadline"], row["_stream"], row["_block"], row))
-        else:
-            yield from take(row["_room"], upcoming)
+        if row["_band"] is None:
+            yield from grant(row["_count"], upcoming)
             upcoming += 1
+        else:
+            if row["_band"] not in waiting:
+                heappush(bands, row["_band"])
+            waiting[row["_band"]] += row["_count"]
+
+
+def _deal_into_ranges(crossing: DataFrame, n_crossing: int, rooms: DataFrame, width: int) -> DataFrame:
+    """Replace the ``_range`` in which each block begins to wait by the one in which its turn comes."""
+    numbered = number_rows(crossing, ["deadline", "_stream"], "_turn", n_crossing)
+    banded = add_columns(numbered, _band=f"(_turn - 1) DIV {width}")
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = _share_rooms(chain.from_iterable(batch.to_pylist() for batch in batches), width)
+        for rows in batched(shared, _BATCH_ROWS):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], _GRANT)
+
+    def deal(blocks: pa.Table, given: pa.Table) -> pa.Table:
+        places = np.sort(np.repeat(given["_range"].to_numpy(), given["_count"].to_numpy()))
+        first_places = np.searchsorted(places, blocks["_range"].to_numpy())
+        taken = earliest_deadline_first(first_places.tolist(), blocks["_turn"].to_pylist())
+        return blocks.drop_columns(["_turn", "_band", "_range"]).append_column("_range", pa.array(places[taken]))
+
+    counts = aggregate(banded, ["_range", "_band"], _count="count(*)").unionByName(rooms, allowMissingColumns=True)
+    in_order = counts.repartition(1).sortWithinPartitions(["_range", "_band"], ascending=[True, False])
+    grants = in_order.mapInArrow(share, ", ".join(f"{name} bigint" for name in _GRANT))
+    return banded.groupBy("_band").cogroup(grants.groupBy("_band")).applyInArrow(deal, crossing.schema.toNullable())
 
 
-def assign_slots(blocks: DataFrame) -> DataFrame:
-    """Add a ``slot`` to rows of ``_stream``, ``_block``, ``release`` and ``deadline``; ties go by ``_stream``.
+def assign_slots(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Add a ``slot`` to ``n_blocks`` rows of ``_stream``, ``_block``, ``release`` and ``deadline``.
 
-    It must be possible to meet all deadlines. A task holds a range's blocks and at most one more per stream.
+    Ties go by ``_stream``. It must be possible to meet all deadlines. The rows are read several times.
     """
-    width = RANGE_SLOTS
+    width = RANGE_SLOTS * max(ceil((n_blocks / _WIDEN_FROM) ** (2 / 3)), 1)
     released = add_columns(blocks, _range=f"release DIV {width}")
-    schema = released.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealt = _deal_into_ranges(chain.from_iterable(batch.to_pylist() for batch in batches), width)
-        for rows in batched(dealt, _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
-
-    crosses = f"deadline > (_range + 1) * {width}"
-    settled = released.where(f"NOT {crosses}")
-    rooms = aggregate(settled, ["_range"], _room=f"{width} - count(*)")
-    # A block that is crowded out by those released in its own range cannot use that range's room.
-    tried = _fill_ranges(released, width).where(crosses)
-    crossing = add_columns(tried, _range=f"least(slot DIV {width}, _range + 1)").drop("slot")
-    queue = crossing.unionByName(rooms, allowMissingColumns=True).repartition(1).sortWithinPartitions("_range", "_room")
-    return _fill_ranges(settled.unionByName(queue.mapInArrow(deal, schema)), width)
+    crosses = f"deadline > (release DIV {width} + 1) * {width}"
+    per_range = aggregate(
+        released, ["_range"], _count=f"{width} - count_if(NOT {crosses})", _midway=f"count_if(release % {width} > 0)"
+    )
+    per_range, most_midway = materialize_and_measure(per_range, "coalesce(max(_midway), 0)")
+    waiting = _defer_crowded_out(released, width, most_midway).where(crosses)
+    rooms = per_range.where(f"_count < {width}").drop("_midway")
+    dealt = _deal_into_ranges(*materialize_and_measure(waiting, "count(*)"), rooms, width)
+    return _fill_ranges(released.where(f"NOT {crosses}").unionByName(dealt), width)

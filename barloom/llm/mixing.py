@@ -30,7 +30,8 @@ TEXT_SIZE = "length(text)"
 # About the characters of one training sequence.
 BLOCK_SIZE = 8192
 
-_OUTPUTS = ("span_start", "span_length", "block", "block_offset", "release", "deadline", "slot", "selected")
+_TIMES = ("release", "deadline", "slot", "selected")
+_OUTPUTS = ("span_start", "span_length", "block", "block_offset", *_TIMES)
 # A time this close to a whole slot is that slot, so that floating-point error does not widen a block's window.
 _TOLERANCE = 1e-6
 # The blocks of a large source are listed in runs of this length, spread over tasks.
@@ -120,10 +121,9 @@ def schedule_spans(docs: DataFrame, weights: Weights, size: str = TEXT_SIZE, blo
     streamed = add_columns(named, _stream="coalesce(_stream, '')").drop("_source")
     laid_out, totals = running_totals(streamed, "_stream", ["doc_id", "_amount"], "_amount")
 
-    blocks = materialize(_timed_blocks(totals.join(table.where("_weight > 0"), "_stream"), block_size))
-    slots, n_blocks = materialize_and_measure(
-        assign_slots(blocks).select("_stream", "_block", "release", "deadline", "slot", "selected"), "count(*)"
-    )
+    timed = _timed_blocks(totals.join(table.where("_weight > 0"), "_stream"), block_size)
+    blocks, n_blocks = materialize_and_measure(timed, "count(*)")
+    slots = materialize(assign_slots(blocks, n_blocks).select("_stream", "_block", *_TIMES))
     reached = f"explode(sequence(_before DIV {block_size}, (_before + _amount - 1) DIV {block_size}))"
     start, end = f"greatest(_before, _block * {block_size})", f"least(_before + _amount, (_block + 1) * {block_size})"
     cut = add_columns(

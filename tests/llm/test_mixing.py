@@ -8,7 +8,7 @@ import pytest
 from barloom.llm import deadlines, queries
 from barloom.llm.deadlines import earliest_deadline_first
 from barloom.llm.mixing import OTHERS, mix, schedule, schedule_spans, tempered_weights
-from barloom.session import BROADCAST_ROWS
+from barloom.session import BROADCAST_ROWS, GROUP_ROWS
 from tests.helpers import mapping, records
 from tests.llm.helpers import ODD_TEXTS, documents, sample_rows, with_clashes
 
@@ -71,6 +71,21 @@ def test_ranges_give_the_same_slots_as_one_pass(spark, monkeypatch, width):
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
 
 
+@pytest.mark.parametrize("heavy", [{}, {"hot": 200, "warm": 37}])
+def test_far_more_sources_than_slots_per_range_never_meet_in_one_task(spark, monkeypatch, tune, heavy):
+    def bounded(releases, *rest):
+        assert len(releases) <= 80
+        return earliest_deadline_first(releases, *rest)
+
+    monkeypatch.setattr(deadlines, "RANGE_SLOTS", 10)
+    monkeypatch.setattr(deadlines, "earliest_deadline_first", bounded)
+    tune(GROUP_ROWS, 200)
+    shares = {f"s{n}": 1 + (n % 9 == 0) for n in range(403)} | heavy
+    n_blocks = {name: 3 * share for name, share in shares.items()}
+    rows = records(schedule(sources(spark, n_blocks), shares, block_size=10))
+    assert {(row["source"], row["block"]): row["slot"] for row in rows} == slots_in_one_pass(shares, n_blocks)
+
+
 def test_spans_keep_the_bound_in_characters_however_long_the_documents(spark):
     sizes, weights = np.random.default_rng(0).pareto(1, 600).astype(int) * 20 + 1, {"a": 6, "b": 3, "c": 1}
     docs = documents(spark, [(n, None, None, "aab"[n % 3] if n % 7 else "c", size) for n, size in enumerate(sizes)])
