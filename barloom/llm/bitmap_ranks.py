@@ -32,6 +32,10 @@ def _ones_below(word: str, number: str) -> str:
     return f"bit_count({word} & ~shiftleft(-1L, int({number} & 63)))"
 
 
+def _set_bits(word: str) -> str:
+    return f"filter(sequence(0, 63), place -> bit_get({word}, place) = 1)"
+
+
 @dataclass(frozen=True)
 class RankIndex:
     """The bitmaps of many groups. A container also has ``_base``, the ids before it, and its group's ``_total``."""
@@ -70,6 +74,17 @@ class RankIndex:
         rank = f"_base + get(_directory, {place}) + {_ones_below(word, '_id')}"
         return paired.selectExpr(*rows.columns, f"IF(({word} & {_bit('_id')}) != 0, {rank}, NULL) AS _rank", "_total")
 
+    def members(self) -> DataFrame:
+        """Every ``_group`` and ``_id`` with its ``_rank``, read back from the bits without a shuffle."""
+        words = self.containers.selectExpr("*", f"posexplode({_set_bits('_summary')}) AS (_place, _word)").selectExpr(
+            "_group",
+            "shiftleft(_container, 12) + _word * 64 AS _id",
+            "_base + _directory[_place] AS _rank",
+            "_words[_place] AS _bits",
+        )
+        ids = words.selectExpr("_group", "_id", "_rank", f"posexplode({_set_bits('_bits')}) AS (_place, _bit)")
+        return ids.selectExpr("_group", "_id + _bit AS _id", "_rank + _place AS _rank")
+
 
 def _with_bases(entries: DataFrame, span: int) -> DataFrame:
     """Add ``_base`` and ``_total`` to directory entries whose ``_container`` numbers are at most ``span`` apart."""

@@ -20,8 +20,8 @@ from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.llm.bitmap_ranks import RankIndex
 from barloom.llm.tables import one_row_per_id
 from barloom.operators.ranking import number_rows
-from barloom.operators.skew import look_up
-from barloom.session import materialize
+from barloom.operators.skew import broadcast_if_small, look_up
+from barloom.session import materialize, materialize_and_measure
 from barloom.sources.files import read_lines, write_lines
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -163,6 +163,33 @@ class Manifest:
         named = add_columns(self.tiles, source=_SOURCE)
         return aggregate(named, ["source", "subroot", "root"], n_leaves="sum(size(_levels[0]))")
 
+    def leaves(self) -> DataFrame:
+        """The ``doc_id``, ``source`` and ``leaf`` of every recorded document, from the manifest alone."""
+        slots = self.tiles.selectExpr("_group", "_rank AS _tile", "posexplode(_levels[0]) AS (_slot, leaf)")
+        placed = self.shape.slotted(self.index.members()).join(slots, [*_TILE_KEY, "_slot"])
+        return placed.selectExpr("_id AS doc_id", f"{_SOURCE} AS source", "leaf")
+
+    def changes_to(self, later: Manifest) -> DataFrame:
+        """The ``doc_id`` and ``source`` of each document whose ``change`` is ``added``, ``altered`` or ``removed``.
+
+        Unlike :meth:`verify` this notices lost documents, and it needs no text. Sources with equal subroots are not
+        looked into. A document that moved is removed from one source and added to the other.
+        """
+        old, new = (one.tiles.select("_group", "subroot").distinct() for one in (self, later))
+        unmatched = aggregate(old.union(new), ["_group", "subroot"], _n="count(*)").where("_n = 1")
+        groups = broadcast_if_small(*materialize_and_measure(unmatched.select("_group"), "count(*)"))
+        old, new = (
+            _members(one._within(groups).leaves()).withColumnRenamed("_digest", name)
+            for one, name in ((self, "old"), (later, "new"))
+        )
+        change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'altered' END"
+        differing = old.join(new, ["_group", "_id"], "full").where("old IS DISTINCT FROM new")
+        return differing.selectExpr("_id AS doc_id", f"{_SOURCE} AS source", f"{change} AS change")
+
+    def _within(self, groups: DataFrame) -> Manifest:
+        containers, tiles = (rows.join(groups, "_group", "left_semi") for rows in (self.index.containers, self.tiles))
+        return Manifest(self.shape, RankIndex(containers), tiles)
+
     def verify(self, leaves: DataFrame) -> DataFrame:
         """Check rows like those of :func:`leaves_of`, which may be any part of the corpus, or a changed copy of it.
 

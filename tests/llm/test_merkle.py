@@ -120,6 +120,24 @@ def test_of_rows_with_one_id_the_greatest_leaf_counts_and_a_lone_leaf_is_the_roo
     assert (winner["verified"], loser["verified"], loser["recorded_leaf"]) == (True, False, winner["leaf"])
 
 
+def test_two_manifests_tell_without_any_text_which_documents_were_added_altered_or_lost(spark):
+    ids = [-(2**63), -4097, -1, 0, 63, 64, 4095, 4096, 2**63 - 1, *range(100, 4000, 97)]
+    old = {n: (n, f"text {n}", "en", [None, "", "same"][place % 3]) for place, n in enumerate(ids)}
+    new = old | {-4097: (-4097, None, "en", ""), 0: (0, "text 0", "en", "other"), 5: (5, "", None, None)}
+    del new[-(2**63)]
+    leaves = [leaves_of(documents(spark, rows.values())) for rows in (old, new)]
+    earlier, later = Manifest.build(leaves[0], TreeShape(3, 2)), Manifest.build(leaves[1])
+
+    assert records(earlier.leaves(), "doc_id") == records(leaves[0], "doc_id")
+    assert [tuple(row.values()) for row in records(earlier.changes_to(later), "doc_id", "change")] == [
+        (-(2**63), None, "removed"),
+        (-4097, "", "altered"),
+        (0, "other", "added"),
+        (0, None, "removed"),
+        (5, None, "added"),
+    ]
+
+
 def test_the_manifest_of_no_documents_verifies_none(spark):
     manifest = Manifest.build(leaves_of(documents(spark, [])))
     assert manifest.sources().count() == 0
