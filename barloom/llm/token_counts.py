@@ -1,4 +1,4 @@
-"""Exact token counts by the whole-token shortcut, for tokenizer files of the ``tokenizers`` library.
+"""Exact token counts by the whole-token shortcut, for files of the ``tokenizers`` library and SentencePiece models.
 
 A tokenizer splits a text into pre-tokens and merges within each. Most pre-tokens of natural text are themselves in the
 vocabulary, but that alone does not make them one token, since the merges may take another way. So before any text is
@@ -11,20 +11,24 @@ other pieces of a text are normalised and split by the library, and then take th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from barloom.functions.columns import add_columns
 from barloom.llm.arrays import as_struct, offsets_of, text_function
 from barloom.llm.tables import make_room
-from barloom.llm.tokenizer import read_tokenizer
+from barloom.llm.tokenizer import read_tokenizer, tokenizer_path
 from barloom.llm.word_cuts import STOPS, WordCuts
 
 # A worker remembers the counts of this many strings of at most this length. Others are computed each time.
@@ -40,6 +44,10 @@ _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte)
 _SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTES = {spelled: byte for byte, spelled in _SPELLING.items()}
 
+# SentencePiece spells a space as this mark. A word is a run of marks with all that follows up to the next one.
+_MARK = "\u2581"
+_MARKED_WORD = re.compile(f"{_MARK}+[^{_MARK}]*")
+
 
 def _spelled(text: str) -> str:
     return text.encode().decode("latin-1").translate(_SPELLING)
@@ -159,17 +167,59 @@ class BatchCounter:
         )
 
 
+class PieceCounter:
+    """Like :class:`BatchCounter`, for a SentencePiece ``model``, whose pre-tokens are words with their spaces."""
+
+    def __init__(self, model: bytes, whole: frozenset[str]):
+        self._processor, self._whole = SentencePieceProcessor(model_proto=model), whole
+        # The library puts a mark before whatever it encodes, so a word is handed over without its first one.
+        self._merged = _Remembered(lambda word: len(self._processor.encode(word[1:])))
+
+    @staticmethod
+    def prove(model: bytes) -> frozenset[str]:
+        """The pieces that encode alone as one token; none if words cannot be encoded apart from their text.
+
+        They can if no piece reaches from one word into the next, and the model neither drops nor rewrites characters.
+        """
+        processor, probe = SentencePieceProcessor(model_proto=model), " A  e\u0301\t\ufb01 "
+        pieces = processor.id_to_piece(list(range(len(processor))))
+        keeps_text = processor.normalize(probe) == f" {probe}".replace(" ", _MARK)
+        if not keeps_text or _MARK not in pieces or any(_MARK in piece.lstrip(_MARK) for piece in pieces):
+            return frozenset()
+        return frozenset(piece for piece in pieces if piece[0] == _MARK and len(processor.encode(piece[1:])) <= 1)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        return np.fromiter(map(self._count_text, texts.to_pylist()), np.dtype((np.int64, 2)), len(texts))
+
+    def _count_text(self, text: str) -> tuple[int, int]:
+        if not self._whole:
+            return len(self._processor.encode(text)), 0
+        words = _MARKED_WORD.findall(self._processor.normalize(text))
+        rest = [word for word in words if word not in self._whole]
+        n_whole = len(words) - len(rest)
+        return n_whole + sum(map(self._merged.__getitem__, rest)), n_whole
+
+
+def prepare_counter(path: str) -> Callable[[], BatchCounter | PieceCounter]:
+    """Prove a tokenizer file's whole tokens. Returns a function that makes its counter in any process."""
+    if path.endswith(".model"):
+        model = Path(tokenizer_path(path)).read_bytes()
+        return partial(PieceCounter, model, PieceCounter.prove(model))
+    tokenizer = read_tokenizer(path)
+    cuts = WordCuts.of(definition := tokenizer.to_str())
+    return partial(BatchCounter, definition, cuts, WholeTokens.prove(tokenizer, cuts))
+
+
 class TokenCounter:
     """Counts the tokens of documents in tasks. What is sent to them is bounded by the vocabulary.
 
-    ``path`` is a tokenizer file on the machine that starts the job, absolute or in the folder ``$TOKENIZER_DIR``.
+    ``path`` is a tokenizer file on the machine that starts the job, absolute or in the folder ``$TOKENIZER_DIR``. One
+    whose name ends in ``.model`` is read by SentencePiece.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        tokenizer = read_tokenizer(path)
-        cuts = WordCuts.of(definition := tokenizer.to_str())
         # Broadcasts use plain pickles, which would name classes that executors need not have.
-        parts = cloudpickle.dumps((definition, cuts, WholeTokens.prove(tokenizer, cuts)))
+        parts = cloudpickle.dumps(prepare_counter(path))
         # A worker keeps a broadcast value from task to task, and with it the counter that it stores there.
         self._per_worker = spark.sparkContext.broadcast({"parts": parts})
 
@@ -177,16 +227,16 @@ class TokenCounter:
         """Add ``n_bytes``, ``n_tokens``, ``over_limit`` and ``n_whole``, the tokens that took no merging.
 
         The count is the library's for the whole ``text``, however long, without begin or end tokens; a special string
-        inside a text is one token. A null text is empty and has none. Each row is counted alone and nothing is
-        shuffled, so repeated rows stay, and no rows give no rows. Columns with the added names are replaced, and those
-        that start with an underscore are dropped.
+        inside a text counts as the library's default has it. A null text is empty and has none. Each row is counted
+        alone and nothing is shuffled, so repeated rows stay, and no rows give no rows. Columns with the added names are
+        replaced, and those that start with an underscore are dropped.
         """
         per_worker = self._per_worker
 
         def count_texts(texts: pa.Array) -> pa.StructArray:
             kept = per_worker.value
             if "counter" not in kept:
-                kept["counter"] = BatchCounter(*cloudpickle.loads(kept["parts"]))
+                kept["counter"] = cloudpickle.loads(kept["parts"])()
             n_tokens, n_whole = kept["counter"].count(texts).T
             return as_struct(n_tokens=n_tokens, n_whole=n_whole)
 

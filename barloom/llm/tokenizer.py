@@ -29,9 +29,14 @@ _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 
 
+def tokenizer_path(path: str) -> str:
+    """An absolute path as it is, and any other within the folder ``$TOKENIZER_DIR``."""
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), path)
+
+
 def read_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, from an absolute path or one in the folder ``$TOKENIZER_DIR``."""
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
+    """A tokenizer that neither truncates nor pads, from the file at :func:`tokenizer_path`."""
+    tokenizer = Tokenizer.from_file(tokenizer_path(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer

@@ -7,18 +7,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from barloom.llm import queries, token_counts
-from barloom.llm.token_counts import BatchCounter, TokenCounter, WholeTokens
-from barloom.llm.tokenizer import read_tokenizer
+from barloom.llm.token_counts import BatchCounter, TokenCounter, WholeTokens, prepare_counter
+from barloom.llm.tokenizer import read_tokenizer, tokenizer_path
 from barloom.llm.word_cuts import WordCuts
 from tests.helpers import physical_plan, records
 from tests.llm.helpers import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+MODEL = "piece_bpe_32k.model"
 # What normalisers and pre-tokenizers tell apart.
 SNIPPETS = [*"   \n\n\t\r\x1c\x85 　aZ1..,;!?'-<ΣİẞǅÅéЖª漢😀́", "'s", "'LL", "the", "The", "<|endoftext|>"]
 
@@ -54,6 +56,26 @@ def test_every_letter_that_arrow_handles_counts_as_in_the_library(name):
     assert_counts_alike(*shipped(name), texts)
 
 
+@cache
+def sentence_pieces():
+    return prepare_counter(MODEL)(), SentencePieceProcessor(model_file=tokenizer_path(MODEL))
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*SNIPPETS, "\u2581", "<s>", " " * 9]) | st.characters(codec="utf-8")).map("".join))
+def test_sentence_piece_counts_are_those_of_the_whole_text(text):
+    counter, processor = sentence_pieces()
+    assert counter.count(pa.array([text]))[0, 0] == len(processor.encode(text))
+
+
+def test_a_sentence_piece_model_counts_in_tasks_and_takes_the_shortcut(spark, small_data_dir):
+    texts = ["the cat sat", *ODD_TEXTS, *(row["text"] for row in sample_rows(small_data_dir, "documents"))]
+    _, processor = sentence_pieces()
+    rows = records(TokenCounter(spark, MODEL).count(documents(spark, texts)), "doc_id")
+    assert [row["n_tokens"] for row in rows] == [len(processor.encode(text or "")) for text in texts]
+    assert rows[0]["n_whole"] == 3
+
+
 def test_a_vocabulary_string_that_the_merges_never_reach_is_not_taken_for_one_token():
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", ".", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
