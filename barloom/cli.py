@@ -17,8 +17,9 @@ from barloom.features.steps import stored_series
 from barloom.functions.columns import aggregate, literals
 from barloom.functions.intervals import DAILY, IS_DAILY
 from barloom.market import instruments, store
-from barloom.market.landing import land_feed
-from barloom.market.requests import one_request, scan_feed, scan_store, valid_requests
+from barloom.market.changes import changes_since
+from barloom.market.landing import take_in
+from barloom.market.requests import feed_ranges, one_request, scan_feed, valid_requests
 from barloom.market.resampling import resample
 from barloom.models import configured, file_models, lstm, shared, training, tuning
 from barloom.models.registry import Registry, set_alias
@@ -29,7 +30,6 @@ from barloom.schemas import (
     ASSET_CONFIGS,
     FORECAST_REQUESTS,
     INSTRUMENT_CHANGES,
-    INSTRUMENTS,
     MODEL_VERSIONS,
     PRICE_DATA,
     PRICE_REQUESTS,
@@ -68,7 +68,7 @@ Options = argparse.Namespace
 def _sync(warehouse: Warehouse, options: Options) -> None:
     """Validate landed vendor bars and upsert them into the price store."""
     result = store.sync_prices(warehouse, options.feed, options.adjusted, not options.known_only)
-    print(f"Inserted or replaced {result.n_affected} bars")
+    print(f"Inserted or replaced {result.n_affected} bars (store version {warehouse.table(PRICE_DATA).version()})")
 
 
 def _sync_ranges(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -86,7 +86,7 @@ def _sync_ticker(warehouse: Warehouse, options: Options) -> DataFrame:
 def _vendor_prices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Answer price requests from the vendor's bars, taking in the files that are new."""
     requests = valid_requests(read_parquet(warehouse.spark, options.requests, PRICE_REQUESTS))
-    return scan_feed(requests, land_feed(warehouse, options.feed))
+    return scan_feed(requests, take_in(warehouse, options.feed).read_for(feed_ranges(requests)))
 
 
 def _resample(warehouse: Warehouse, _: Options) -> DataFrame:
@@ -98,13 +98,20 @@ def _prices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Answer price requests, refilling their gaps first if a feed is given."""
     requests = read_parquet(warehouse.spark, options.requests, PRICE_REQUESTS)
     if options.feed:
-        return store.read_through(warehouse, requests, land_feed(warehouse, options.feed), options.adjusted)
-    return scan_store(valid_requests(requests), warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA))
+        feed = take_in(warehouse, options.feed).read_for(valid_requests(requests))
+        return store.read_through(warehouse, requests, feed, options.adjusted)
+    return store.answer_from_store(warehouse, valid_requests(requests))
 
 
 def _purge(warehouse: Warehouse, options: Options) -> DataFrame:
     """Delete time ranges from the price store."""
-    return store.purge_prices(warehouse, read_parquet(warehouse.spark, options.requests, PURGE_REQUESTS))
+    purge = store.delete_ranges if options.brief else store.purge_prices
+    return purge(warehouse, read_parquet(warehouse.spark, options.requests, PURGE_REQUESTS))
+
+
+def _changes(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the bars that were inserted, revised or deleted since a version of the price store."""
+    return changes_since(warehouse, options.version)
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
@@ -201,7 +208,7 @@ def _forecast(warehouse: Warehouse, options: Options) -> DataFrame:
     requests = read_parquet(warehouse.spark, options.requests, FORECAST_REQUESTS)
     ensembles, lookback = _ensembles(warehouse, options), forecasts.Lookback(options.days, options.interval)
     if options.feed:
-        feed = land_feed(warehouse, options.feed)
+        feed = take_in(warehouse, options.feed).read_for(lookback.ranges(requests))
         forecasts.backfill_lookbacks(warehouse, requests, feed, lookback, adjusted=options.adjusted)
     answers = forecasts.serve(warehouse, requests, ensembles, lookback)
     if options.store:
@@ -254,7 +261,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_vendor_prices, "feed", "requests")
     command(_resample)
     command(_prices, "requests", "--feed")
-    command(_purge, "requests")
+    command(_purge, "requests")("--brief", action="store_true", help="count what went, without reading what stayed")
+    command(_changes)("version", type=int, help="a version as printed by sync; 0 is the seed")
     option = command(_compact)
     option("--table", choices=TABLES, default=PRICE_DATA.name)
     option("--buckets", type=int, help="give a table of bars this many buckets per period, a power of two")

@@ -10,9 +10,9 @@ from barloom.features.steps import stored_series
 from barloom.functions.columns import aggregate
 from barloom.functions.intervals import bar_partition
 from barloom.market.feed import priced, quarantine_rejects, winning_bars
-from barloom.market.instruments import register_tickers, with_ticker
+from barloom.market.instruments import register_tickers, with_instrument_id, with_ticker
 from barloom.market.store import compare_with_store
-from barloom.operators.pruning import asked_bars
+from barloom.operators.pruning import as_ranges, asked_bars
 from barloom.operators.skew import look_up_sized
 from barloom.plans.feature_plan import FeaturePlan
 from barloom.schemas import BAR_KEY, BAR_VALUES, BUCKET, INSTRUMENTS, PARTITION, PRICE_DATA, SERIES_KEY, TableSpec
@@ -38,7 +38,8 @@ class PendingSync:
             warehouse.spark, lambda: materialize(winning_bars(feed)), lambda: quarantine_rejects(warehouse, feed)
         )
         instruments = register_tickers(warehouse, winners)
-        bars = materialize(compare_with_store(winners, instruments, warehouse.read(PRICE_DATA)))
+        nearby = warehouse.table(PRICE_DATA).read_for(as_ranges(with_instrument_id(winners, instruments)))
+        bars = materialize(compare_with_store(winners, instruments, nearby))
         touched = aggregate(bars.where(_IS_CHANGE), SERIES_KEY, changed_from="min(date_time)")
         return cls(bars, *materialize_and_measure(touched, "count(*)"))
 
@@ -46,14 +47,15 @@ class PendingSync:
     def changed_bars(self) -> DataFrame:
         return self.bars.where(_IS_CHANGE).selectExpr(*BAR_KEY, *BAR_VALUES)
 
-    def of_touched_series(self, rows: DataFrame, since: str = "NULL") -> DataFrame:
+    def of_touched_series(self, table: Table, since: str = "NULL") -> DataFrame:
         """A stored table's rows of the touched series, with their ``changed_from``; optionally only ``since`` then."""
         spans = self.touched.selectExpr(*SERIES_KEY, f"timestamp({since}) AS range_start", "NULL AS range_end")
-        return look_up_sized(asked_bars(rows, spans), self.touched, self.n_touched, SERIES_KEY, ["date_time"])
+        rows = asked_bars(table.read_for(spans), spans)
+        return look_up_sized(rows, self.touched, self.n_touched, SERIES_KEY, ["date_time"])
 
-    def affected(self, rows: DataFrame) -> DataFrame:
+    def affected(self, table: Table) -> DataFrame:
         """A stored table's rows of touched series, from their first changed bar on."""
-        return self.of_touched_series(rows, "changed_from").where(_IS_AFFECTED).drop("changed_from")
+        return self.of_touched_series(table, "changed_from").where(_IS_AFFECTED).drop("changed_from")
 
 
 @dataclass(frozen=True)
@@ -87,16 +89,16 @@ class FeatureTable:
         if not all(step.is_causal for step in self.plan.steps):
             raise ValueError("New bars can change this plan's older rows, so its table has to be rebuilt")
         prices, changed = self.warehouse.table(PRICE_DATA), pending.changed_bars
-        history = pending.of_touched_series(prices.read())
+        history = pending.of_touched_series(prices)
         unchanged = history.join(changed, list(BAR_KEY), "left_anti").selectExpr(*changed.columns)
         features = self.plan.apply(stored_series(checkpoint(unchanged.union(changed))))
         fresh = features.attach(pending.touched).keep(_IS_AFFECTED).feature_rows()
         table = self._table(fresh)
         if not table.is_written():
             self.rebuild()
-        table.merge(fresh, deletes=pending.affected(table.read()))
-        prices.merge(pending.bars, is_cheap=True)
-        rewritten = with_ticker(pending.affected(table.read()), self.warehouse.read(INSTRUMENTS))
+        table.merge(fresh, deletes=pending.affected(table))
+        prices.upsert(pending.bars)
+        rewritten = with_ticker(pending.affected(table), self.warehouse.read(INSTRUMENTS))
         return rewritten.selectExpr("ticker", *fresh.drop("instrument_id").columns)
 
     def _features(self, prices: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def delete_instruments(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     of_named = KeyFilter.of(named, "instrument_id").narrow
     counted = {
         "n_instruments": add_columns(warehouse.read(INSTRUMENTS), instrument_id="id"),
-        "n_bars": of_named(warehouse.read(PRICE_DATA)),
+        "n_bars": of_named(warehouse.table(PRICE_DATA).read_for(named)),
         "n_predictions_left": of_named(warehouse.read(PREDICTIONS)),
     }
     # Bars go first, so that no bar is ever without its instrument, even if the job stops in between.

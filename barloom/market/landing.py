@@ -12,14 +12,19 @@ from barloom.market.feed import placed_rows
 from barloom.schemas import LANDED_BARS, LANDED_FILES
 from barloom.session import materialize
 from barloom.sources.tables import read_feed
-from barloom.sources.warehouse import Warehouse
+from barloom.sources.warehouse import Table, Warehouse
 
 # Files are taken in so many at a time, which bounds the paths that the driver holds and the work lost by a stop.
 FILES_PER_BATCH = 20_000
 
 
 def land_feed(warehouse: Warehouse, feed_path: str) -> DataFrame:
-    """Take in the files at ``feed_path`` that are new or changed. Returns all rows that have ever landed, as a feed.
+    """:func:`take_in` the files at ``feed_path``, and return all rows that have ever landed, as a feed."""
+    return take_in(warehouse, feed_path).read()
+
+
+def take_in(warehouse: Warehouse, feed_path: str) -> Table:
+    """Take in the files at ``feed_path`` that are new or changed. Returns the table of landed rows, still unopened.
 
     Rows without a ticker, an interval or a readable time belong to no series and are left out; all others stay, valid
     or not. Rows are written before the ledger, so a stop in between makes them land twice, and no job minds a repeated
@@ -34,4 +39,4 @@ def land_feed(warehouse: Warehouse, feed_path: str) -> DataFrame:
             bars.append(placed_rows(read_feed(spark, *paths)))
             ledger.append(batch)
         if len(paths) < FILES_PER_BATCH:
-            return bars.read()
+            return bars

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.market import calendars, coverage, feed, gaps, instruments, landing, profile, requests, resampling, store
+from barloom.market.changes import changes_since
 from barloom.schemas import (
     BAR_VALUES,
     FEED_BARS,
@@ -124,6 +125,17 @@ def price_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.purge_prices(warehouse, warehouse.read(PURGE_REQUESTS))
 
 
+def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the feed and apply the purges, then list every bar that is new, revised or gone, with old and new values."""
+    warehouse = Warehouse.working_copy(spark, data_dir)
+    start = warehouse.table(PRICE_DATA).version()
+    store.sync_prices(warehouse, table_path(data_dir, FEED_BARS))
+    # A purge that names an id which did not exist yet cannot mean the instrument that the sync has just given it to.
+    known = read_table(spark, data_dir, INSTRUMENTS).selectExpr("id AS instrument_id")
+    store.delete_ranges(warehouse, warehouse.read(PURGE_REQUESTS).join(known, "instrument_id", "left_semi"))
+    return changes_since(warehouse, start).drop("instrument_id")
+
+
 def price_read_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer price requests from the store, first refilling from the feed each range that has gaps."""
     warehouse = Warehouse.working_copy(spark, data_dir)

@@ -190,6 +190,20 @@ FROM (
     FROM price_data p)
 GROUP BY ALL"""
 
+STORE_CHANGES = f"""
+WITH before AS ({STORE}),
+after AS (
+    SELECT * FROM ({store_after(WINNING_BARS)}) p
+    WHERE NOT EXISTS (
+        SELECT 1 FROM purge_requests r JOIN instruments i ON i.id = r.instrument_id
+        WHERE i.ticker = p.ticker AND r.bar_interval = p.bar_interval
+          AND p.date_time BETWEEN r.start_time AND r.end_time))
+SELECT ticker, bar_interval, date_time,
+    CASE WHEN b.close IS NULL THEN 'inserted' WHEN a.close IS NULL THEN 'deleted' ELSE 'revised' END AS change,
+    {each("b.# AS old_#, a.# AS new_#", (*_PRICES, "volume"))}
+FROM before b FULL JOIN after a USING (ticker, bar_interval, date_time)
+WHERE list_bool_or([{each("b.# IS DISTINCT FROM a.#", (*_PRICES, "volume"))}])"""
+
 # Price requests
 
 _RESOLVED_REQUESTS = f"""

@@ -13,7 +13,7 @@ from barloom.functions.columns import add_columns, aggregate, listed
 from barloom.market.coverage import check_coverage
 from barloom.market.feed import accepted_rows, asked_rows, priced, quarantine_rejects, winning_bars
 from barloom.market.instruments import register_tickers, with_instrument_id, with_ticker
-from barloom.market.landing import land_feed
+from barloom.market.landing import take_in
 from barloom.market.requests import feed_ranges, resolve_requests, scan_store
 from barloom.operators.pruning import bars_around
 from barloom.operators.ranges import count_overlaps, inside_any_range
@@ -36,18 +36,31 @@ from barloom.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class SyncResult:
-    """How many bars a sync inserted or replaced, and the store as it was written."""
+    """How many bars a sync inserted or replaced."""
 
+    warehouse: Warehouse
     n_affected: int
-    store: DataFrame
+
+    @property
+    def store(self) -> DataFrame:
+        """The whole store as it is now. The sync itself opens only the folders that it needs."""
+        return stored_bars(self.warehouse)
 
 
 @dataclass(frozen=True)
 class RangeSyncResult:
-    """Per call, ``n_affected``: how many bars it inserted or replaced. Per bar of the written store, ``n_calls``."""
+    """Per call, ``n_affected``: how many bars it inserted or replaced. Per bar that was ``asked`` for, ``n_ranges``."""
 
+    warehouse: Warehouse
     calls: DataFrame
-    store: DataFrame
+    asked: DataFrame
+
+    @property
+    def store(self) -> DataFrame:
+        """The whole store as it is now, with the ``n_calls`` that asked for each bar."""
+        store = stored_bars(self.warehouse)
+        counted = store.join(self.asked.select(*FEED_BAR_KEY, "n_ranges"), list(FEED_BAR_KEY), "left")
+        return counted.selectExpr(*store.columns, "coalesce(n_ranges, 0) AS n_calls")
 
 
 def stored_bars(warehouse: Warehouse) -> DataFrame:
@@ -60,7 +73,7 @@ def upsert_bars(warehouse: Warehouse, winners: DataFrame) -> int:
     """Insert or replace bars that are named by ticker, registering the tickers that are new. Returns their number."""
     winners = materialize(winners)
     named = with_instrument_id(winners, register_tickers(warehouse, winners))
-    return warehouse.table(PRICE_DATA).merge(named, is_cheap=True)
+    return warehouse.table(PRICE_DATA).upsert(named)
 
 
 def sync_feed(warehouse: Warehouse, feed: DataFrame) -> SyncResult:
@@ -70,7 +83,7 @@ def sync_feed(warehouse: Warehouse, feed: DataFrame) -> SyncResult:
         lambda: upsert_bars(warehouse, winning_bars(feed)),
         lambda: quarantine_rejects(warehouse, feed),
     )
-    return SyncResult(n_affected, stored_bars(warehouse))
+    return SyncResult(warehouse, n_affected)
 
 
 def sync_prices(
@@ -108,20 +121,15 @@ def sync_ranges(warehouse: Warehouse, calls: DataFrame, feed_path: str, adjusted
     single ticker. The number of bars of each call is also kept in ``sync_reports``. Only feed files that are new are
     parsed, and only the folders of the landed feed and of the store that the calls touch are read.
     """
-    landed = land_feed(warehouse, feed_path)
+    landed = take_in(warehouse, feed_path)
     valid, instruments = _admit(warehouse, calls)
     ranges = materialize(feed_ranges(valid))
-    winners = winning_bars(priced(asked_rows(landed, ranges), adjusted))
+    winners = winning_bars(priced(asked_rows(landed.read_for(ranges), ranges), adjusted))
     asked, counted = count_overlaps(winners, ranges, FEED_SERIES_KEY, "request_id")
-    warehouse.table(PRICE_DATA).merge(with_instrument_id(asked, instruments), is_cheap=True)
+    warehouse.table(PRICE_DATA).upsert(with_instrument_id(asked, instruments))
     reports = warehouse.table(SYNC_REPORTS)
     reports.merge(add_columns(counted, n_affected="n_bars"))
-    n_calls = asked.selectExpr(*FEED_BAR_KEY, "n_ranges AS n_calls")
-    store = stored_bars(warehouse)
-    return RangeSyncResult(
-        reports.read().join(valid, "request_id", "left_semi"),
-        store.join(n_calls, list(FEED_BAR_KEY), "left").selectExpr(*store.columns, "coalesce(n_calls, 0) AS n_calls"),
-    )
+    return RangeSyncResult(warehouse, reports.read().join(valid, "request_id", "left_semi"), asked)
 
 
 def compare_with_store(winners: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:
@@ -153,31 +161,40 @@ def feed_within(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     return inside_any_range(materialize(winning_bars(asked_rows(feed, ranges))), ranges, FEED_SERIES_KEY)
 
 
+def answer_from_store(warehouse: Warehouse, valid: DataFrame) -> DataFrame:
+    """The stored bars of each valid price request. Only the folders of their instruments and times are opened."""
+    instruments = warehouse.read(INSTRUMENTS)
+    return scan_store(valid, instruments, warehouse.table(PRICE_DATA).read_for(with_instrument_id(valid, instruments)))
+
+
 def read_through(warehouse: Warehouse, requests: DataFrame, feed: DataFrame, adjusted: bool = False) -> DataFrame:
     """Answer price requests from the store, after refilling from the feed every requested range that has a gap.
 
     A refill replaces the whole range, stored bars included. Gaps that the feed cannot fill stay. With ``adjusted``,
-    refills are adjusted for splits and dividends; the answers' ``is_adjusted`` tells which bars are.
+    refills are adjusted for splits and dividends; the answers' ``is_adjusted`` tells which bars are. Asking again for a
+    range whose gap stayed rewrites nothing.
     """
     valid, instruments = _admit(warehouse, requests)
     prices = warehouse.table(PRICE_DATA)
     ranges = with_instrument_id(valid, instruments)
-    checked = check_coverage(ranges, prices.read(), warehouse.read(MARKET_SESSIONS), ["request_id"])
+    checked = check_coverage(ranges, prices.read_for(ranges), warehouse.read(MARKET_SESSIONS), ["request_id"])
     uncovered = checked.where("NOT covered")
-    prices.merge(with_instrument_id(feed_within(priced(feed, adjusted), uncovered), instruments))
-    return scan_store(valid, instruments, prices.read())
+    prices.upsert(materialize(with_instrument_id(feed_within(priced(feed, adjusted), uncovered), instruments)))
+    return answer_from_store(warehouse, valid)
 
 
-def purge_prices(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Delete the bars in the requested inclusive ranges. Returns per former series what went and what stayed."""
+def delete_ranges(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Delete the bars in the requested inclusive ranges, opening only their folders. Counts them per series."""
     table = warehouse.table(PRICE_DATA)
-    before = table.read()
-    ranges = requests.selectExpr(*SERIES_KEY, "start_time AS range_start", "end_time AS range_end")
-    table.merge(deletes=inside_any_range(before, ranges.dropna(), SERIES_KEY))
-    kept = aggregate(
-        table.read(), SERIES_KEY, n_kept="count(*)", first_kept="min(date_time)", last_kept="max(date_time)"
-    )
-    report = aggregate(before, SERIES_KEY, n_before="count(*)").join(kept, list(SERIES_KEY), "left")
-    return report.fillna(0, ["n_kept"]).selectExpr(
-        *SERIES_KEY, "n_before - n_kept AS n_deleted", "n_kept", "first_kept", "last_kept"
-    )
+    ranges = requests.selectExpr(*SERIES_KEY, "start_time AS range_start", "end_time AS range_end").dropna()
+    doomed = materialize(inside_any_range(table.read_for(ranges), ranges, SERIES_KEY).select(*BAR_KEY))
+    table.merge(deletes=doomed, is_cheap=True)
+    return aggregate(doomed, SERIES_KEY, n_deleted="count(*)")
+
+
+def purge_prices(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """:func:`delete_ranges`, with a report on the whole store: per former series what went and what stayed."""
+    deleted = delete_ranges(warehouse, requests)
+    span = {"first_kept": "min(date_time)", "last_kept": "max(date_time)"}
+    kept = aggregate(warehouse.read(PRICE_DATA), SERIES_KEY, n_kept="count(*)", **span)
+    return deleted.join(kept, list(SERIES_KEY), "full").fillna(0, ["n_deleted", "n_kept"])

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from heapq import nlargest
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import add_columns, listed, literal, literals
+from barloom.functions.columns import add_columns, aggregate, listed, literal, literals
 from barloom.functions.intervals import IS_KNOWN, STEP_MICROS, bar_partition
 from barloom.functions.times import DAY_MICROS, EARLIEST, LATEST
 from barloom.schemas import BUCKET, PARTITION, TableSpec, bucket_hash
@@ -156,9 +157,37 @@ def asked_bars(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     return Asked.by(ranges, ["bar_interval", *_common_owner(bars, ranges)]).in_spans(bars)
 
 
+def as_ranges(bars: DataFrame) -> DataFrame:
+    """Each bar as the range that asks for just its time."""
+    return add_columns(bars, range_start="date_time", range_end="date_time")
+
+
 def bars_around(bars: DataFrame, others: DataFrame) -> DataFrame:
     """:func:`asked_bars` for the instruments and times of some other bars."""
-    return asked_bars(bars, add_columns(others, range_start="date_time", range_end="date_time"))
+    return asked_bars(bars, as_ranges(others))
+
+
+def reached_folders(ranges: DataFrame, folders: Sequence[str], spec: TableSpec, n_buckets: int) -> list[str]:
+    """Those of the ``folders`` of a table of bars whose bucket and period one and the same range asks for.
+
+    Ranges without the table's ``bucket_by`` column ask for all instruments, and those without the column
+    ``bar_interval`` for all intervals and times. A null instrument asks for nothing. However many the ranges are, they
+    are reduced to a row per bucket and first period before they meet the folders.
+    """
+    listing = ranges.sparkSession.createDataFrame(pa.table({"folder": list(folders)}))
+    live = add_columns(listing, levels="str_to_map(folder, '/', '=')")
+    keys, last, conditions = {}, "NULL", []
+    if spec.bucket_by in ranges.columns:
+        keys["_bucket"] = f"nvl2({spec.bucket_by}, {spec.folders(n_buckets)[BUCKET]}, NULL)"
+        conditions.append(f"int(levels.{BUCKET}) = _bucket")
+    if "bar_interval" in ranges.columns:
+        keys["_first"] = bar_partition(instant=f"nvl(range_start, {EARLIEST})")
+        last = bar_partition(instant=f"nvl(range_end, {LATEST})")
+        conditions.append(f"split_part(levels.{PARTITION}, '-', 1) = split_part(_first, '-', 1)")
+        conditions.append(f"levels.{PARTITION} >= _first AND levels.{PARTITION} <= _last")
+    reach = aggregate(add_columns(ranges, **keys), keys, _last=f"max({last})")
+    reached = live.join(reach, F.expr(" AND ".join(conditions)), "left_semi")
+    return sorted(row.folder for row in reached.select("folder").collect())
 
 
 def same_partitions(stored: DataFrame, spec: TableSpec, rows: DataFrame) -> DataFrame:

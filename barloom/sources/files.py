@@ -45,6 +45,10 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
         stream.write("".join(f"{line}\n" for line in lines).encode())
 
 
+def version_number(path: str) -> int:
+    return int(path.rpartition("version=")[2].split("-")[0])
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder of numbered outputs that become visible only once they are complete.
@@ -56,14 +60,15 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def latest(self) -> str | None:
-        """The path of the newest complete version, if there is one."""
-        paths = (f"{self.path}/{name}" for name in reversed(self._names()))
+    def latest(self, up_to: int | None = None) -> str | None:
+        """The path of the newest complete version, optionally among those ``up_to`` a number, if there is one."""
+        names = [name for name in self._names() if up_to is None or version_number(name) <= up_to]
+        paths = (f"{self.path}/{name}" for name in reversed(names))
         return next((path for path in paths if exists(self.spark, f"{path}/{_MARKER}")), None)
 
     def add(self, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new version, then make it visible. Returns its path."""
-        number = max((int(name.removeprefix("version=").split("-")[0]) for name in self._names()), default=0) + 1
+        number = max(map(version_number, self._names()), default=0) + 1
         path = f"{self.path}/version={number:010d}-{uuid.uuid4().hex[:8]}"
         write(path)
         write_lines(self.spark, f"{path}/{_MARKER}", [])

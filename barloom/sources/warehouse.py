@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from barloom.functions.columns import add_columns, listed
 from barloom.functions.intervals import STEP_SECONDS
+from barloom.operators.pruning import reached_folders
 from barloom.operators.ranking import number_rows
 from barloom.operators.skew import broadcast_if_small, shuffle_partitions
 from barloom.schemas import BUCKET, MAX_BUCKETS, PARTITION, TableSpec
 from barloom.session import BUCKETS, apply_runtime_defaults, materialize_and_measure, new_work_folder
-from barloom.sources.files import VersionedFolder, exists, names_matching, read_lines, write_lines
+from barloom.sources.files import VersionedFolder, exists, names_matching, read_lines, version_number, write_lines
 from barloom.sources.tables import read_parquet, table_path
 
 # A bucket's folder is written by a task for every so many bars of its period, so one long series fills many files.
@@ -53,6 +54,14 @@ class _Layout:
     def only(self, folders: Sequence[str] | None) -> _Layout:
         return _Layout(folders, self.n_buckets)
 
+    def named(self, names: str) -> _Layout:
+        """The folders, of any version, that have one of the names in a text that lists them between blanks."""
+        wanted = set(names.split(" "))
+        return self.only(self.folders and [folder for folder in self.folders if folder.partition("/")[2] in wanted])
+
+    def without(self, other: _Layout) -> _Layout:
+        return self.only(self.folders and sorted(set(self.folders) - set(other.folders or [])))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -71,6 +80,10 @@ class Table:
     def is_written(self) -> bool:
         return self._versions.latest() is not None
 
+    def version(self) -> int:
+        """The number of the newest version, which grows with every change; 0 if the table was never written."""
+        return version_number(latest) if (latest := self._versions.latest()) else 0
+
     def live_folders(self) -> Sequence[str] | None:
         """The folders, relative to ``path``, that hold the rows; ``None`` if the table was never written."""
         return self._layout().folders
@@ -79,6 +92,25 @@ class Table:
         """The rows as they are now, with the columns that name their folder. Later changes do not affect them."""
         return self._read(self._layout())
 
+    def read_for(self, ranges: DataFrame) -> DataFrame:
+        """Like :meth:`read`, from only those folders of a table of bars that some ``ranges`` reach.
+
+        A filter on the whole table would skip the same files, but only after Spark has listed all of them. Bars that
+        share a folder with those asked for stay. See :func:`reached_folders` for the columns of the ranges.
+        """
+        if (layout := self._layout()).folders:
+            layout = layout.only(reached_folders(ranges, layout.folders, self.spec, layout.n_buckets))
+        return self._read(layout)
+
+    def read_rewritten(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """The rows at version ``since`` and now, both without the folders that have stayed live in between."""
+        if not 0 <= since <= (newest := self.version()):
+            raise ValueError(f"The table {self.spec.name} has the versions 0 to {newest}, not {since}")
+        then, now = self._layout(since), self._layout(newest)
+        if since and then.folders is None:
+            raise ValueError(f"Version {since} of the table {self.spec.name} has been expired, or was never completed")
+        return self._read(then.without(now)), self._read(now.without(then))
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key, a single number, is not stored. Files outside the range of their keys are skipped."""
         if not self.is_written() and not self._has_seed():
@@ -103,28 +135,40 @@ class Table:
         changes = reduce(DataFrame.unionByName, flagged)
         with self.lock:
             layout = self._layout()
-            levels = (f"concat('{name}=', {value})" for name, value in self.spec.folders(layout.n_buckets).items())
-            measures = "count(*)", f"array_join(collect_set(concat_ws({listed([repr('/'), *levels])})), ' ')"
             if is_cheap:
-                ((n_changes, touched),) = changes.selectExpr(*measures).collect()
+                ((n_changes, names),) = changes.selectExpr(*self._footprint(layout)).collect()
             else:
-                changes, n_changes, touched = materialize_and_measure(changes, *measures)
+                changes, n_changes, names = materialize_and_measure(changes, *self._footprint(layout))
             if layout.folders is not None and not n_changes:
                 return 0
-            touched, live = set(touched.split(" ")), layout.folders
-            untouched = {folder for folder in live or [] if folder.partition("/")[2] not in touched}
-            stored = self._read(layout.only(live and sorted(set(live) - untouched)))
+            touched = layout.named(names)
             keys = broadcast_if_small(changes.select(*self.spec.key), n_changes)
-            unchanged = self.conform(stored.join(keys, list(self.spec.key), "left_anti"))
-            self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), layout.only(sorted(untouched)))
+            unchanged = self.conform(self._read(touched).join(keys, list(self.spec.key), "left_anti"))
+            self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), layout.without(touched))
         return n_changes
 
+    def upsert(self, rows: DataFrame) -> int:
+        """:meth:`merge` for rows of which many may be stored already, and which are cheap to read several times.
+
+        Only the folders in which some value changes are rewritten, and if there is none the table gets no new version.
+        """
+        key, rows = list(self.spec.key), self.conform(rows)
+        with self.lock:
+            if not (layout := self._layout()).folders:
+                return self.merge(rows, is_cheap=True)
+            ((n_rows, names),) = rows.selectExpr(*self._footprint(layout)).collect()
+            if n_rows:
+                nearby = self._read(layout.named(names))
+                rivals = nearby.join(broadcast_if_small(rows.select(*key), n_rows), key, "left_semi")
+                self.merge(rows.subtract(self.conform(rivals)))
+        return n_rows
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new, without rewriting any."""
         with self.lock:
             if (layout := self._layout()).folders is None and self._has_seed():
                 rows = self.conform(rows).union(self.read())
-            self._write(rows, layout.only(layout.folders or []))
+            self._write(rows, layout)
 
     def append_with_ids(self, rows: DataFrame, order: list[str]) -> Column:
         """Add rows under consecutive values of ``id`` above all stored ones. Returns a condition that selects them."""
@@ -158,8 +202,14 @@ class Table:
     def _has_seed(self) -> bool:
         return self.seed is not None and exists(self.spark, self.seed)
 
-    def _layout(self) -> _Layout:
-        if not (latest := self._versions.latest()):
+    def _footprint(self, layout: _Layout) -> tuple[str, str]:
+        """Aggregates for the number of some rows and, if the table has folders to choose from, the names of theirs."""
+        levels = (f"concat('{name}=', {value})" for name, value in self.spec.folders(layout.n_buckets).items())
+        names = f"array_join(collect_set(concat_ws({listed([repr('/'), *levels])})), ' ')"
+        return "count(*)", names if layout.folders else "''"
+
+    def _layout(self, version: int | None = None) -> _Layout:
+        if not (latest := self._versions.latest(version)):
             return _Layout(None, BUCKETS.of(self.spark))
         (count,) = read_lines(self.spark, f"{latest}/{_BUCKET_COUNT}") if self.spec.bucket_by else [1]
         return _Layout(read_lines(self.spark, f"{latest}/{_LIVE_LIST}"), int(count))
@@ -194,7 +244,7 @@ class Table:
             rows.sortWithinPartitions(*levels, *self.spec.key).write.parquet(path, partitionBy=list(levels))
             pattern = "/".join([path.split("/")[-1], *(f"{name}=*" for name in levels)])
             written = names_matching(self.spark, self.path, pattern)
-            write_lines(self.spark, f"{path}/{_LIVE_LIST}", [*kept.folders, *written])
+            write_lines(self.spark, f"{path}/{_LIVE_LIST}", [*(kept.folders or []), *written])
             if self.spec.bucket_by:
                 write_lines(self.spark, f"{path}/{_BUCKET_COUNT}", [str(kept.n_buckets)])
 

@@ -23,7 +23,7 @@ from barloom.schemas import (
     PRICE_DATA,
 )
 from barloom.serving.ensembles import Ensembles
-from barloom.serving.forecasts import answer_requests
+from barloom.serving.forecasts import answer_from_warehouse
 from barloom.serving.routing import active_entries
 from barloom.session import materialize, materialize_and_measure, run_together
 from barloom.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def start_forecasts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
 
     def handle(batch: DataFrame) -> None:
         unanswered = materialize(answers.unseen(batch))
-        answers.append(answer_requests(unanswered, ensembles, warehouse.read(INSTRUMENTS), warehouse.read(PRICE_DATA)))
+        answers.append(answer_from_warehouse(warehouse, unanswered, ensembles))
 
     return start(warehouse, "forecasts", landing, landing.stream(warehouse.spark, FORECAST_REQUESTS.ddl), handle)
 
