@@ -7,38 +7,43 @@ per coordinate, rounded at random so as to add no bias. Only pairs whose upper b
 recomputed exactly, in double precision, so no link is ever false.
 
 To avoid comparing everything with everything, random hyperplanes cut each label's vectors into small cells, several
-times over. A pair is judged once, in the first cell that it shares. More vectors get finer cells and more
-repetitions, so the chance of missing a pair is the same at every size.
+times over. A pair is judged once, in the first cell that it shares. A label with many vectors gets a grid of its own,
+fitted on a sample: finer cells, more repetitions, and a centre. What is coded and cut is then a vector's direction from
+that centre, and its distance from it is stored as a second factor. Vectors that share a direction so fill the cells
+evenly, and their estimates err less.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, ceil, log, pi, sqrt
+from functools import cache, partial
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from barloom.functions.columns import add_columns, aggregate
 from barloom.llm import tiles
 from barloom.llm.arrays import as_lists
+from barloom.llm.cells import GRID_TYPE, Grid
 from barloom.llm.copies import Copies
 from barloom.llm.graph import connected_components, smallest_reachable
 from barloom.llm.tables import one_row_per_id
-from barloom.operators.skew import GroupSizes, broadcast_if_small
+from barloom.operators.skew import GroupSizes, broadcast_if_small, look_up_sized
 from barloom.session import materialize, materialize_and_measure
 
-# The vectors of the largest label per cell, on average; and per block of a cell that turns out larger.
-CELL_VECTORS = 256
+# A label with more vectors than this gets a fitted grid.
+FIT_FROM = 4096
+# The vectors per block of a cell that turns out large.
 BLOCK_VECTORS = 1024
-MIN_CELL_BITS, MAX_CELL_BITS = 4, 30
 
 _MIDDLE_LEVEL = 7.5
-_CODE = ("signs", "factor", "levels", "step")
-_SKETCH = "signs array<bigint>, factor float, levels array<bigint>, step float, cells array<int>"
+_CODE = ("signs", "factor", "levels", "step", "radius")
+_SKETCH = "signs array<bigint>, factor float, levels array<bigint>, step float, radius float, cells array<int>"
 _IS_USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -54,49 +59,33 @@ class RotatedCodes:
     """What makes two vectors near duplicates, and how sure the search is to find a pair right at ``threshold``.
 
     Such a pair shares no cell with probability ``miss_probability``, and is ruled out by its codes only if their
-    estimate errs by more than ``deviations`` standard deviations. Closer pairs are missed far more rarely.
+    estimate errs by more than ``deviations`` standard deviations. Closer pairs are missed far more rarely. A large
+    label's grid is fitted on about ``sample_vectors`` of its vectors, and the probability is then their average.
     """
 
     threshold: float = 0.93
     miss_probability: float = 1e-4
     deviations: float = 4.0
     seed: int = 0
+    sample_vectors: int = 512
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise ValueError("The threshold and the miss probability must lie between 0 and 1")
 
-    def n_repetitions(self, cell_bits: int) -> int:
-        same_cell = (1 - acos(self.threshold) / pi) ** cell_bits
-        return ceil(log(self.miss_probability) / log(1 - same_cell))
-
-    def encode(self, vectors: np.ndarray, cell_bits: int) -> dict[str, np.ndarray | pa.Array]:
-        """The code and the cells of each row of a matrix. Codes are padded to whole 64-bit words."""
-        units, n_dimensions = _unit_length(vectors), vectors.shape[1]
-        random = np.random.default_rng([self.seed, n_dimensions])
-        n_bits = 64 * ceil(n_dimensions / 64)
-        rotation, triangle = np.linalg.qr(random.standard_normal((n_bits, n_dimensions)))
-        rotated = units @ (rotation * np.sign(np.diag(triangle))).T
-        steps = np.abs(rotated).max(1) / _MIDDLE_LEVEL
-        levels = (rotated / steps[:, None] + _MIDDLE_LEVEL + random.random(n_bits)).astype(np.uint8)
-        planes = random.standard_normal((self.n_repetitions(cell_bits), n_dimensions, cell_bits))
-        cells = np.stack([(units @ cuts > 0) @ (1 << np.arange(cell_bits)) for cuts in planes], 1)
-        return {
-            "signs": as_lists(np.packbits(rotated > 0, 1).view(np.int64)),
-            "factor": (np.abs(rotated).sum(1) / sqrt(n_bits)).astype(np.float32),
-            "levels": as_lists((levels[:, : n_bits // 2] << 4 | levels[:, n_bits // 2 :]).view(np.int64)),
-            "step": steps.astype(np.float32),
-            "cells": as_lists(cells.astype(np.int32)),
-        }
-
     def estimate(self, tile: tiles.Tile) -> tuple[np.ndarray, np.ndarray]:
         """Per pair of a tile, the estimated cosine and its standard deviation were the pair at the threshold."""
         signs = np.unpackbits(tile.matrix("signs")[tile.left].view(np.uint8), 1) * np.float32(2) - 1
         packed, n_bits = tile.matrix("levels")[tile.right].view(np.uint8), signs.shape[1]
         levels = np.hstack([packed >> 4, packed & 15]) - np.float32(_MIDDLE_LEVEL)
         factors, steps = tile["factor"][tile.left, None], tile["step"][tile.right]
-        variances = (1 - factors**2) * (1 - self.threshold**2) / (n_bits - 1) + steps**2 / 4
-        return signs @ levels.T * steps / (sqrt(n_bits) * factors), np.sqrt(variances) / factors
+        a, b = tile["radius"][tile.left, None], tile["radius"][tile.right]
+        # By the law of cosines, the vectors' cosine is this base plus the scale times that of their directions.
+        base, scale = (1 - a**2) / 2 + (1 - b**2) / 2, a * b
+        needed = np.clip((self.threshold - base) / scale, -1, 1)
+        variances = (1 - factors**2) * (1 - needed**2) / (n_bits - 1) + steps**2 / 4
+        estimates = signs @ levels.T * steps / (sqrt(n_bits) * factors)
+        return base + scale * estimates, scale * np.sqrt(variances) / factors
 
     def may_link(self, tile: tiles.Tile) -> np.ndarray:
         """The pairs of a tile whose upper confidence bound reaches the threshold."""
@@ -116,27 +105,87 @@ class RotatedCodes:
         return pa.table(found).filter(counts > 0)
 
 
+class Coder:
+    """The random rotation and hyperplanes for vectors of one length, which are the same in every task."""
+
+    def __init__(self, seed: int, n_dimensions: int):
+        self._random, n_bits = np.random.default_rng([seed, n_dimensions]), 64 * ceil(n_dimensions / 64)
+        rotation, triangle = np.linalg.qr(self._random.standard_normal((n_bits, n_dimensions)))
+        self._rotation, self._dither = (rotation * np.sign(np.diag(triangle))).T, self._random.random(n_bits)
+        self._normals = np.empty(0)
+
+    def _planes(self, grid: Grid) -> np.ndarray:
+        """All grids take their planes from the start of one sequence, so it does not matter which asks first."""
+        needed = grid.n_repetitions * len(self._rotation) * grid.cell_bits
+        if needed > len(self._normals):
+            self._normals = np.append(self._normals, self._random.standard_normal(needed - len(self._normals)))
+        return self._normals[:needed].reshape(grid.n_repetitions, -1, grid.cell_bits)
+
+    def encode(self, vectors: np.ndarray, grid: Grid) -> dict[str, np.ndarray | pa.Array]:
+        """The code and the cells of each row of a matrix. Codes are padded to whole 64-bit words."""
+        residuals = _unit_length(vectors) - (grid.centre or 0)
+        radii = np.linalg.norm(residuals, axis=1)
+        rotated, n_bits = residuals / radii[:, None] @ self._rotation, len(self._dither)
+        steps = np.abs(rotated).max(1) / _MIDDLE_LEVEL
+        levels = (rotated / steps[:, None] + _MIDDLE_LEVEL + self._dither).astype(np.uint8)
+        cells = np.stack([(residuals @ cuts > 0) @ (1 << np.arange(grid.cell_bits)) for cuts in self._planes(grid)], 1)
+        return {
+            "signs": as_lists(np.packbits(rotated > 0, 1).view(np.int64)),
+            "factor": (np.abs(rotated).sum(1) / sqrt(n_bits)).astype(np.float32),
+            "levels": as_lists((levels[:, : n_bits // 2] << 4 | levels[:, n_bits // 2 :]).view(np.int64)),
+            "step": steps.astype(np.float32),
+            "radius": radii.astype(np.float32),
+            "cells": as_lists(cells.astype(np.int32)),
+        }
+
+
+def _with_grids(keyed: DataFrame, method: RotatedCodes) -> DataFrame:
+    """Add the fitted ``grid`` of each vector's space, which is null if its label is small."""
+    large, n_large = materialize_and_measure(
+        aggregate(keyed.dropna(subset="label"), ["label"], n_vectors="count(*)").where(f"n_vectors > {FIT_FROM}"),
+        "count(*)",
+    )
+    grid_type = from_arrow_type(GRID_TYPE).simpleString()
+    if not n_large:
+        return add_columns(keyed, grid=f"CAST(NULL AS {grid_type})")
+
+    def fit(rows: pa.Table) -> pa.Table:
+        drawn = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
+        sample = np.unique(_unit_length(drawn), axis=0)
+        n_distinct = len(sample) * max(rows["n_vectors"][0].as_py() / method.sample_vectors, 1)
+        grid = Grid.fit(sample, n_distinct, method.threshold, method.miss_probability)
+        return pa.table({"space": rows["space"][:1], "grid": pa.array([vars(grid)], GRID_TYPE)})
+
+    sized = look_up_sized(keyed, large, n_large, ["label"], ["id"])
+    samples = sized.where(f"IF(pmod(xxhash64(id), n_vectors) < {method.sample_vectors}, embedding IS NOT NULL, false)")
+    grids, n_numbers = materialize_and_measure(
+        samples.groupBy("space").applyInArrow(fit, f"space bigint, grid {grid_type}"),
+        "coalesce(sum(size(grid.centre)), 0)",
+    )
+    return look_up_sized(keyed, grids, n_numbers, ["space"], ["id"], "left")
+
+
 def _sketches(vectors: DataFrame, method: RotatedCodes) -> DataFrame:
     """Codes and cells. Vectors are compared within a ``space``: a label and a number of dimensions."""
-    largest_label = GroupSizes.measure(vectors, ["label"]).largest
-    cell_bits = min(max((largest_label // CELL_VECTORS).bit_length(), MIN_CELL_BITS), MAX_CELL_BITS)
-    checked = add_columns(vectors, embedding=f"IF({_IS_USABLE}, embedding, NULL)")
-    keyed = checked.selectExpr(
-        "id",
-        "nvl2(embedding, array(xxhash64(label, embedding), xxhash64(embedding, label)), NULL) AS fingerprint",
-        "xxhash64(label, size(embedding)) AS space",
-        "embedding",
+    checked = add_columns(
+        vectors, embedding=f"IF({_IS_USABLE}, embedding, NULL)", space="xxhash64(label, size(embedding))"
     )
+    fingerprint = "nvl2(embedding, array(xxhash64(label, embedding), xxhash64(embedding, label)), NULL)"
+    keyed = add_columns(_with_grids(checked, method), fingerprint=fingerprint).drop("label")
+    coarse = Grid.coarse(method.threshold, method.miss_probability)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder_for = cache(partial(Coder, method.seed))
         for batch in batches:
             sizes = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
-            for size in np.unique(sizes):
-                rows = batch.filter(sizes == size)
+            spaces = pc.if_else(batch["grid"].is_valid(), batch["space"], 0).to_numpy()
+            for size, space in set(zip(sizes.tolist(), spaces.tolist())):
+                rows = batch.filter((sizes == size) & (spaces == space))
                 # An unusable vector has no fingerprint, so the code of its stand-in is never looked at.
                 values = rows["embedding"].flatten().to_numpy() if size else np.ones(len(rows))
+                grid = Grid(**rows["grid"][0].as_py()) if size and space else coarse
                 keys = {name: rows[name] for name in ("id", "fingerprint", "space")}
-                yield pa.record_batch(keys | method.encode(values.reshape(len(rows), -1), cell_bits))
+                yield pa.record_batch(keys | coder_for(size or 1).encode(values.reshape(len(rows), -1), grid))
 
     return keyed.mapInArrow(encode, f"id bigint, fingerprint array<bigint>, space bigint, {_SKETCH}")
 
@@ -166,7 +215,7 @@ def near_duplicate_vectors(vectors: DataFrame, method: RotatedCodes = RotatedCod
     Returns per ``vec_id``: ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``.
     A vector links with nothing if it has no label, is null, empty or zero, or holds a null or non-finite value; nor
     with one of another length. Rows without an id are left out. Rows that share an id are one vector: the last by
-    label and embedding. Other columns are ignored.
+    label and embedding. Other columns are ignored, and no rows give no rows.
     """
     typed = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS embedding", "label")
     vectors = one_row_per_id(typed, "id", "label", "embedding")

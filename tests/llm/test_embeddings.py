@@ -1,15 +1,17 @@
 """Near-duplicate vectors, against comparing all pairs."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from barloom.llm import queries, sql
+from barloom.llm import embeddings, queries, sql
 from barloom.llm.arrays import as_struct
-from barloom.llm.embeddings import RotatedCodes, near_duplicate_vectors
+from barloom.llm.cells import Grid
+from barloom.llm.embeddings import Coder, RotatedCodes, near_duplicate_vectors
 from barloom.llm.tables import EMBEDDINGS
 from barloom.llm.tiles import Tile
 from barloom.session import BROADCAST_ROWS, GROUP_ROWS
-from tests.helpers import assert_same_rows, frame, records, run_sql
+from tests.helpers import arrow_rows, assert_same_rows, frame, records, run_sql
 from tests.llm.helpers import plain_components, with_clashes
 
 
@@ -23,11 +25,54 @@ def pairs_at(cosine, n_pairs, n_dimensions=64, seed=0):
     return np.vstack([first, cosine * first + np.sqrt(1 - cosine**2) * across])
 
 
+def cloud(n_vectors, typical_cosine, seed=0):
+    """Unit vectors that share a direction."""
+    spread = np.random.default_rng(seed).normal(size=(n_vectors, 64)) / 8
+    return unit(np.sqrt(typical_cosine) * np.eye(64)[seed] + np.sqrt(1 - typical_cosine) * spread)
+
+
+def estimates_per_pair(tile):
+    """How many cells two of a tile's left members share on average."""
+    sizes = np.concatenate([np.unique(cells, return_counts=True)[1] for cells in tile.matrix("cells")[tile.left].T])
+    return (sizes * (sizes - 1)).sum() / (len(tile.left) * (len(tile.left) - 1))
+
+
 def test_the_job_matches_its_statement(spark, data_dir):
     expected = run_sql(data_dir, sql.EMBEDDING_NEAR_DUPLICATES)
     assert_same_rows(queries.embedding_near_duplicates(spark, data_dir), expected)
 
 
+def test_the_job_finds_the_links_planted_among_vectors_that_share_a_direction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(embeddings, "FIT_FROM", 300)
+    rows = [(None, 0), ([0.0] * 64, 0), ([1.0, 2.0], 0), ([2.0, 4.0], 0), *[([3.0, 4.0], 3)] * 301]
+    for label, (size, cosine) in enumerate([(1500, 0.75), (400, 0.5), (100, 0.75)]):
+        vectors = cloud(size, cosine, seed=label)
+        planted = vectors[:50] + np.random.default_rng(9).normal(0, 0.04, (50, 64))
+        rows += [(vector, label) for vector in np.vstack([vectors, planted]).tolist()]
+    pq.write_table(arrow_rows(EMBEDDINGS, [(n, *row) for n, row in enumerate(rows)]), tmp_path / "embeddings.parquet")
+    expected = run_sql(tmp_path, sql.EMBEDDING_NEAR_DUPLICATES)
+    assert expected["n_links"].to_pylist().count(1) > 250
+    assert_same_rows(queries.embedding_near_duplicates(spark, str(tmp_path)), expected)
+
+
+def test_a_centred_grid_estimates_few_pairs_recomputes_fewer_and_keeps_those_at_the_threshold():
+    method, vectors, others = RotatedCodes(), *np.split(cloud(2000, 0.75), 2)
+    # Each partner lies towards another vector of the cloud, and so nearer to the centre than most.
+    across = unit(others - vectors * (vectors * others).sum(1, keepdims=True))
+    both, shares = np.vstack([vectors, 0.93 * vectors + np.sqrt(1 - 0.93**2) * across]), []
+    sides = np.repeat(np.int8([-1, 1]), 1000)
+    # The grid that suits a million unrelated vectors.
+    uncentred = Tile(as_struct(side=sides, **Coder(0, 64).encode(both, Grid(12, 38))))
+    for n_vectors in (1e6, 1e8):
+        grid = Grid.fit(both[::4], n_vectors, method.threshold, method.miss_probability)
+        tile = Tile(as_struct(side=sides, **Coder(0, 64).encode(both, grid)))
+        left, right = np.split(tile.matrix("cells"), 2)
+        shares.append(estimates_per_pair(tile))
+        assert ((left == right).any(1) & np.diag(method.may_link(tile))).mean() > 0.99
+        assert method.may_link(tile).mean() < method.may_link(uncentred).mean() / 3
+    assert shares[0] < estimates_per_pair(uncentred) / 4 and shares[1] < shares[0] / 5
+
+
 @pytest.mark.parametrize("group_rows, n_dimensions", [(0, 64), (40, 100)])
 def test_links_are_counted_once_and_exactly_in_whole_or_cut_cells(spark, tune, group_rows, n_dimensions):
     tune(GROUP_ROWS, group_rows)
@@ -63,7 +108,7 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_codes_estimate_without_bias_and_rule_out_nearly_all_far_pairs():
     method, sides = RotatedCodes(), np.repeat(np.int8([-1, 1]), 1000)
-    tile = Tile(as_struct(side=sides, **method.encode(pairs_at(0.93, 1000), cell_bits=4)))
+    tile = Tile(as_struct(side=sides, **Coder(0, 64).encode(pairs_at(0.93, 1000), Grid(4, 1))))
     cosines, deviations = (np.diag(matrix) for matrix in method.estimate(tile))
     assert cosines.mean() == pytest.approx(0.93, abs=0.005)
     assert cosines.std() <= deviations.mean()
