@@ -85,15 +85,14 @@ def accepted_rows(feed: DataFrame) -> DataFrame:
 
 
 def winning_bars(feed: DataFrame) -> DataFrame:
-    """The last accepted delivery of every bar, in the store's types."""
-    typed = accepted_rows(feed).selectExpr(
+    """The last accepted delivery of every bar, in the store's types. These are wider, so only winners are cast."""
+    return last_per_key(accepted_rows(feed), FEED_BAR_KEY, DELIVERY_ORDER).selectExpr(
         *FEED_BAR_KEY,
         *(f"CAST({price} AS {PRICE_TYPE}) AS {price}" for price in PRICES),
         "bigint(nanvl(volume, NULL)) AS volume",
         *DELIVERY_ORDER,
         "is_adjusted" if "is_adjusted" in feed.columns else "false AS is_adjusted",
     )
-    return last_per_key(typed, FEED_BAR_KEY, DELIVERY_ORDER)
 
 
 def delivered_bars(feed: DataFrame) -> DataFrame:

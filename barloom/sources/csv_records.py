@@ -23,8 +23,10 @@ _ENDS_IN_QUOTES = rf'^(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
 def fields_of(record: str) -> str:
-    """SQL for the array of a record's fields, which are still quoted."""
-    return rf"regexp_extract_all(concat(rtrim('\r', {record}), ','), r'({_FIELD}),')"
+    """SQL for the array of a record's fields, which are still quoted. Only a record with quotes needs the pattern."""
+    bare = rf"rtrim('\r', {record})"
+    matched = f"regexp_extract_all(concat({bare}, ','), r'({_FIELD}),')"
+    return f"""IF(contains({record}, '"'), {matched}, split({bare}, ','))"""
 
 
 def unquoted(field: str) -> str:
