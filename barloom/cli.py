@@ -15,7 +15,7 @@ from barloom.catalog import all_queries
 from barloom.features.refresh import FeatureTable
 from barloom.features.steps import stored_series
 from barloom.functions.columns import aggregate, literals
-from barloom.functions.intervals import DAILY, IS_DAILY
+from barloom.functions.intervals import DAILY
 from barloom.market import instruments, store
 from barloom.market.changes import changes_since
 from barloom.market.landing import take_in
@@ -116,7 +116,10 @@ def _changes(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
     """Rewrite a table, by default the price store, into one version, so that all older ones can be expired."""
-    warehouse.table(TABLES[options.table]).compact(options.buckets)
+    if options.buckets and options.folder_rows:
+        raise ValueError("Give either --buckets or --folder-rows, not both")
+    table = warehouse.table(TABLES[options.table])
+    table.compact(options.buckets if options.folder_rows is None else table.buckets_for(options.folder_rows))
 
 
 def _instruments(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -142,7 +145,7 @@ def _release(warehouse: Warehouse, options: Options, versions: DataFrame | None)
 
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train, register and evaluate models for every instrument."""
-    run = training.train(warehouse, warehouse.read(PRICE_DATA), TrainingPlan.load(options.config))
+    run = training.train_on_store(warehouse, TrainingPlan.load(options.config))
     training.evaluate(warehouse, run)
     _release(warehouse, options, run.versions)
     return run.records
@@ -150,7 +153,7 @@ def _train(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _tune(warehouse: Warehouse, options: Options) -> DataFrame:
     """Search feature sets and parameters for every instrument, and register the winners."""
-    run = tuning.tune(warehouse, warehouse.read(PRICE_DATA), TuningPlan.load(options.config))
+    run = tuning.tune_on_store(warehouse, TuningPlan.load(options.config))
     _release(warehouse, options, run.versions)
     return run.trials
 
@@ -173,7 +176,7 @@ def _train_lstm(warehouse: Warehouse, options: Options) -> DataFrame:
 def _train_pooled(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train and register configured MLlib regressors on features of all daily bars, so that they can be served."""
     plan, features = configured.ConfiguredModels.load(options.config), FeaturePlan.load(options.tag, options.features)
-    predictions = configured.train_on_bars(warehouse, warehouse.read(PRICE_DATA).where(IS_DAILY), features, plan)
+    predictions = configured.train_on_bars(warehouse, warehouse.table(PRICE_DATA).read_interval(DAILY), features, plan)
     own = warehouse.read(MODEL_VERSIONS).where(f"model_name IN ({literals(plan.models)})")
     _release(warehouse, options, aggregate(own, ["model_name"], model_version="max(model_version)"))
     return predictions
@@ -181,7 +184,7 @@ def _train_pooled(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _train_shared(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train and register one tree model on all instruments' daily bars, named TAG_shared."""
-    bars, estimator = warehouse.read(PRICE_DATA).where(IS_DAILY), SHARED_ESTIMATORS[options.tag]()
+    bars, estimator = warehouse.table(PRICE_DATA).read_interval(DAILY), SHARED_ESTIMATORS[options.tag]()
     run = shared.train_shared(warehouse, bars, f"{options.tag}_shared", estimator, FeaturePlan.load(options.tag))
     _release(warehouse, options, run.version)
     return run.predictions
@@ -266,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_compact)
     option("--table", choices=TABLES, default=PRICE_DATA.name)
     option("--buckets", type=int, help="give a table of bars this many buckets per period, a power of two")
+    option("--folder-rows", type=int, help="or as many as leave at most about this many bars in a folder")
     command(_instruments, "changes")("--kind", choices=INSTRUMENT_JOBS, required=True)
     command(_load_files, "folder")
     command(_features, "--config", "--feed")("tag", choices=BRANCHES)

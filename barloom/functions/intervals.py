@@ -14,6 +14,8 @@ PERIODS = {"1d": "day", "5d": "week", "1wk": "week", "1mo": "month", "3mo": "qua
 PERIOD_DAYS = {"day": 1, "week": 7, "month": 28, "quarter": 90}
 INTERVALS = (*INTRADAY_MINUTES, *PERIODS)
 DAILY = "1d"
+# The name under which the bars of all unknown intervals are stored together.
+_OTHER = "other"
 
 
 def _by_interval(choices: Mapping[str, object]) -> str:
@@ -57,4 +59,10 @@ def bar_partition(interval: str = "bar_interval", instant: str = "date_time") ->
     finest = [name for name, minutes in INTRADAY_MINUTES.items() if minutes < 15]
     digits = f"""CASE WHEN {interval} IN ({literals(finest)}) THEN 7
         WHEN {interval} IN ({literals([*INTRADAY_MINUTES, DAILY])}) THEN 4 ELSE 3 END"""
-    return f"concat(IF({interval} IN ({literals(INTERVALS)}), {interval}, 'other'), '-', left(string({day}), {digits}))"
+    name = f"IF({interval} IN ({literals(INTERVALS)}), {interval}, '{_OTHER}')"
+    return f"concat({name}, '-', left(string({day}), {digits}))"
+
+
+def partition_prefix(interval: str) -> str:
+    """How each :func:`bar_partition` that holds bars of an interval begins."""
+    return f"{interval if interval in INTERVALS else _OTHER}-"

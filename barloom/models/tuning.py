@@ -8,7 +8,7 @@ The common steps run once and a feature set's own steps twice, however many para
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from barloom.features.steps import run_steps
 from barloom.functions.columns import add_columns, aggregate, listed, literal
 from barloom.functions.numbers import rmse
 from barloom.models.registry import register
-from barloom.models.training import MODEL_OWNER, Examples, load_series, predict_with
+from barloom.models.training import MODEL_OWNER, Examples, load_series, open_range, predict_with
 from barloom.operators.series import SeriesFrame
 from barloom.plans.tuning_plan import TuningPlan
 from barloom.schemas import TUNING_RUNS
@@ -61,6 +61,12 @@ def tune(warehouse: Warehouse, prices: DataFrame, plan: TuningPlan) -> TuningRun
     return TuningRun(versions, records.read().where(f"run_id = {literal(run_id)}"))
 
 
+def tune_on_store(warehouse: Warehouse, plan: TuningPlan) -> TuningRun:
+    """:func:`tune` on the warehouse's own bars, opening only the folders of the plan's instruments and times."""
+    prices, data = open_range(warehouse, plan.data, plan.common, *plan.feature_sets.values())
+    return tune(warehouse, prices, replace(plan, data=data))
+
+
 @dataclass(frozen=True)
 class _Search:
     """A plan, and the ``labelled`` rows after its common steps that need no fit."""

@@ -162,6 +162,11 @@ def as_ranges(bars: DataFrame) -> DataFrame:
     return add_columns(bars, range_start="date_time", range_end="date_time")
 
 
+def ranges_of(owners: DataFrame, interval: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Give each row the same range of one interval. The bounds are SQL, and open if absent."""
+    return add_columns(owners, bar_interval=literal(interval), range_start=start or EARLIEST, range_end=end or LATEST)
+
+
 def bars_around(bars: DataFrame, others: DataFrame) -> DataFrame:
     """:func:`asked_bars` for the instruments and times of some other bars."""
     return asked_bars(bars, as_ranges(others))

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.columns import add_columns, listed
-from barloom.functions.intervals import STEP_SECONDS
+from barloom.functions.columns import add_columns, aggregate, listed, literal
+from barloom.functions.intervals import STEP_SECONDS, partition_prefix
 from barloom.operators.pruning import reached_folders
 from barloom.operators.ranking import number_rows
 from barloom.operators.skew import broadcast_if_small, shuffle_partitions
@@ -59,6 +59,13 @@ class _Layout:
         wanted = set(names.split(" "))
         return self.only(self.folders and [folder for folder in self.folders if folder.partition("/")[2] in wanted])
 
+    def of_interval(self, interval: str, newest_only: bool) -> _Layout:
+        """The folders that hold the bars of an interval, or only those of its last period."""
+        periods = {folder.split("/")[1] for folder in self.folders or []}
+        own = sorted(period for period in periods if period.startswith(f"{PARTITION}={partition_prefix(interval)}"))
+        wanted = set(own[-1:] if newest_only else own)
+        return self.only(self.folders and [folder for folder in self.folders if folder.split("/")[1] in wanted])
+
     def without(self, other: _Layout) -> _Layout:
         return self.only(self.folders and sorted(set(self.folders) - set(other.folders or [])))
 
@@ -102,6 +109,11 @@ class Table:
             layout = layout.only(reached_folders(ranges, layout.folders, self.spec, layout.n_buckets))
         return self._read(layout)
 
+    def read_interval(self, interval: str, newest_only: bool = False) -> DataFrame:
+        """The bars of one interval, from its own folders. With ``newest_only``, all but its last period are skipped."""
+        bars = self._read(self._layout().of_interval(interval, newest_only))
+        return bars.where(f"bar_interval = {literal(interval)}")
+
     def read_rewritten(self, since: int) -> tuple[DataFrame, DataFrame]:
         """The rows at version ``since`` and now, both without the folders that have stayed live in between."""
         if not 0 <= since <= (newest := self.version()):
@@ -184,6 +196,17 @@ class Table:
         with self.lock:
             self.replace(self.read(), n_buckets)
 
+    def buckets_for(self, folder_rows: int) -> int:
+        """The fewest buckets with which the folders of the fullest period hold at most ``folder_rows`` on average.
+
+        That is about what a change to one bar then rewrites. Only the key columns are read.
+        """
+        if folder_rows < 1 or not self.spec.bucket_by:
+            raise ValueError("Only a table of bars has buckets, and a folder must hold at least one row")
+        periods = aggregate(add_columns(self.read(), _period=self.spec.partition), ["_period"], n_rows="count(*)")
+        ((needed,),) = periods.selectExpr(f"coalesce(ceil(max(n_rows) / {folder_rows}), 1)").collect()
+        return min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types; columns that ``rows`` lacks are null."""
         present = set(rows.columns)

@@ -5,10 +5,14 @@ from pathlib import Path
 import pytest
 
 from barloom.cli import main
+from barloom.features.market import MarketContext
 from barloom.market import store
 from barloom.market.changes import changes_since
 from barloom.market.instruments import delete_instruments
 from barloom.market.requests import one_request, valid_requests
+from barloom.models.training import load_bars, open_range
+from barloom.plans.feature_plan import FeaturePlan
+from barloom.plans.training_plan import DataRange
 from barloom.schemas import BAR_KEY, FEED_BARS, INSTRUMENT_CHANGES, INSTRUMENTS, PRICE_DATA, PURGE_REQUESTS
 from barloom.sources.warehouse import Table
 from tests.helpers import at, column, delivery, frame, mapping, records
@@ -74,6 +78,37 @@ def test_jobs_for_one_ticker_and_year_open_one_folder(spark, warehouse, prices,
     assert [period for period, _ in opened] == ["part=1d-2022"]
 
 
+def test_training_one_ticker_opens_its_own_folders_and_dates_its_period_by_the_newest_bar(spark, warehouse, opened):
+    later = [(3, "1d", at("2025-06-01")), (7, "1m", at("2026-06-01"))]
+    warehouse.table(PRICE_DATA).merge(frame(spark, PRICE_DATA, later))
+
+    bars = load_bars(warehouse, *open_range(warehouse, DataRange(period="2y", tickers=["7"])))
+
+    assert column(bars, "date_time") == [at("2023-06-01"), at("2024-06-01")]
+    assert sorted(period for period, _ in opened) == ["part=1d-2023", "part=1d-2024", "part=1d-2025"]
+
+
+def test_features_of_the_market_open_all_instruments_but_only_at_the_times_of_the_range(warehouse, opened):
+    data = DataRange(start="2021-01-01", end="2021-12-31", tickers=["7"])
+    prices, _ = open_range(warehouse, data, FeaturePlan((MarketContext(),)))
+    assert prices.count() == 20 and [period for period, _ in opened] == ["part=1d-2021"] * 4
+    assert open_range(warehouse, DataRange("5m", period="1y"))[0].count() == 0
+
+
+def test_an_interval_is_read_from_its_own_folders(spark, prices, opened):
+    prices.merge(frame(spark, PRICE_DATA, [(3, name, at("2021-06-01")) for name in ("1m", "1mo", "odd", "odder")]))
+    assert [prices.read_interval(name).count() for name in ("1m", "odd", "5m")] == [1, 1, 0]
+    assert sorted(period for period, _ in opened) == ["part=1m-2021-06", "part=other-202"]
+
+
+def test_compaction_can_size_the_buckets_by_the_fullest_period(warehouse, prices):
+    assert [prices.buckets_for(n_rows) for n_rows in (20, 19, 5, 4)] == [1, 2, 4, 8]
+    main(["--warehouse", warehouse.root, "compact", "--folder-rows", "10"])
+    assert (len(prices.live_folders()), prices.read().count()) == (5 * 2, 100)
+    with pytest.raises(ValueError, match="table of bars"):
+        warehouse.table(INSTRUMENTS).buckets_for(10)
+
+
 def test_a_feed_that_has_grown_rewrites_only_the_folders_of_its_new_rows(spark, warehouse, prices):
     def sync(rows):
         return store.sync_feed(warehouse, frame(spark, FEED_BARS, rows)).n_affected
