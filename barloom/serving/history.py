@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from barloom.features.labels import NextClose
 from barloom.features.steps import run_steps, stored_series
 from barloom.functions.columns import add_columns, aggregate
-from barloom.functions.intervals import IS_DAILY
+from barloom.functions.intervals import DAILY, IS_DAILY
 from barloom.functions.numbers import mape, rmse
 from barloom.models.scoring import failing_on_refusal
 from barloom.operators.ranking import last_per_key
@@ -64,7 +64,7 @@ def score_files(warehouse: Warehouse, ensembles: Ensembles, files: PriceFiles) -
     series, owners = run_together(
         warehouse.spark, lambda: _file_series(lines), lambda: _set_unserved_aside(warehouse, named)
     )
-    bars, market = series.result().select("file_id", "date_time"), warehouse.read(PRICE_DATA).where(IS_DAILY)
+    bars, market = series.result().select("file_id", "date_time"), warehouse.table(PRICE_DATA).read_interval(DAILY)
     predicted = failing_on_refusal(ensembles.predict_bars(series, owners, market, bars))
     return predicted.select("file_id", "symbol", "date_time", "prediction")
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from barloom.features.labels import HOLDOUT_ROWS, NextClose
 from barloom.features.steps import run_steps
 from barloom.functions.columns import add_columns, aggregate, listed
-from barloom.functions.intervals import IS_DAILY
+from barloom.functions.intervals import DAILY, IS_DAILY
 from barloom.functions.numbers import double, mape
 from barloom.models.registry import ADDRESS_PREFIX, DEFAULT_ALIAS, Registry, set_alias
 from barloom.models.scoring import failing_on_refusal
+from barloom.operators.pruning import ranges_of
 from barloom.operators.skew import look_up
-from barloom.schemas import ASSET_CONFIGS, INSTRUMENTS, PRICE_DATA
+from barloom.schemas import ASSET_CONFIGS, INSTRUMENTS
 from barloom.serving.ensembles import Ensembles
 from barloom.serving.history import daily_history
 from barloom.serving.routing import META_SLOT, active_entries, model_addresses
@@ -62,7 +63,7 @@ def _trial_ensembles(warehouse: Warehouse, registry: Registry, rivals: DataFrame
 
 def _errors(warehouse: Warehouse, trials: Ensembles, n_bars: int) -> DataFrame:
     owners, bar = materialize(trials.assets_of(warehouse.read(INSTRUMENTS))), ["instrument_id", "date_time"]
-    market = warehouse.read(PRICE_DATA).where(IS_DAILY)
+    market = trials.open_store(warehouse, ranges_of(owners, DAILY)).where(IS_DAILY)
     history = daily_history(look_up(market, owners.select("instrument_id"), ["instrument_id"], ["date_time"]))
     scores = aggregate(
         failing_on_refusal(trials.score(history, owners, market, wanted=f"n_later <= {n_bars}")),
