@@ -12,7 +12,7 @@ array; without that column they are the model's own ``input_names``. The registr
 ``knn``, ``pickled``, ``lstm``
     What the function in :data:`PREDICTORS` makes of the model's ``packed`` parts.
 ``mllib``
-    A saved ``PipelineModel``.
+    A saved ``PipelineModel`` that has none of the forms above; see :mod:`barloom.models.export`.
 
 The prediction is null if the row has no model or no inputs, or if an input that the model uses is null. A version that
 was registered here and cannot be loaded or scored gives its rows a ``refusal`` with its ``version`` and the ``reason``.
@@ -55,7 +55,8 @@ PREDICTORS = {
 }
 IS_REGISTERED = "params IS NOT NULL"
 IS_KNOWN_FORM = f"estimator IN ({literals([LINEAR, MLLIB, *PREDICTORS])})"
-PIPELINE_PATH = f"IF(estimator = '{MLLIB}', get_json_object(params, '$.path'), NULL)"
+SAVED_PATH = "get_json_object(params, '$.path')"
+PIPELINE_PATH = f"IF(estimator = '{MLLIB}', {SAVED_PATH}, NULL)"
 
 # About how many rows of one model are scored together.
 BATCH_ROWS = 8192
