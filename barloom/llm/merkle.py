@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.columns import add_columns, aggregate, listed
+from barloom.functions.columns import add_columns, aggregate, listed, literal
 from barloom.llm.bitmap_ranks import RankIndex
 from barloom.llm.tables import one_row_per_id
 from barloom.operators.ranking import number_rows
@@ -147,6 +147,17 @@ class Manifest:
         rooted = sources.join(_source_proofs(sources.select("_group", "_digest"), shape), "_group")
         return cls(shape, index, materialize(shape.hand_down(rooted, lower)))
 
+    def amended(self, leaves: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest after dropping the ``doc_id`` values of ``removed`` and then adding or replacing ``leaves``.
+
+        It equals that of the changed corpus, but no earlier text is read: the other leaves come from this manifest. A
+        document may move to another source. Null and unknown ids remove nothing, and a null leaf replaces nothing.
+        """
+        fresh = materialize(leaves.select("doc_id", "source", "leaf")).where("leaf IS NOT NULL")
+        outdated = fresh.select("doc_id") if removed is None else fresh.select("doc_id").union(removed.select("doc_id"))
+        kept = self.leaves().join(outdated.distinct(), "doc_id", "left_anti")
+        return Manifest.build(kept.unionByName(fresh), self.shape)
+
     def save(self, folder: str) -> None:
         """Write the manifest into a new folder. It cannot be loaded until it is complete."""
         self.index.containers.write.parquet(f"{folder}/bitmaps")
@@ -190,13 +201,16 @@ class Manifest:
         containers, tiles = (rows.join(groups, "_group", "left_semi") for rows in (self.index.containers, self.tiles))
         return Manifest(self.shape, RankIndex(containers), tiles)
 
-    def verify(self, leaves: DataFrame) -> DataFrame:
+    def verify(self, leaves: DataFrame, published_root: str | None = None) -> DataFrame:
         """Check rows like those of :func:`leaves_of`, which may be any part of the corpus, or a changed copy of it.
 
         Returns per distinct row its ``doc_id``, ``source`` and ``leaf``; from the manifest its ``position`` in the
         source, ``recorded_leaf``, ``subroot``, ``root`` and ``proof``; the ``folded_root`` to which its own leaf leads;
         and whether that is the root, as ``verified``. A proof has per level the siblings ``before`` and ``after`` the
         node, concatenated. A row whose id is null or not recorded for its source has nulls and is not verified.
+
+        Whoever can change the corpus may have rebuilt its manifest too. Given a ``published_root`` from elsewhere, a
+        row is verified only if it leads to that one.
         """
         ranked = materialize(self.index.rank(materialize(_members(leaves).distinct())))
         paired = look_up(self.shape.slotted(ranked), _as_parents(self.tiles), _TILE_KEY, ["_id", "_digest"], "left")
@@ -211,7 +225,29 @@ class Manifest:
             f"{self.shape.proof()} AS proof",
         )
         folded = add_columns(proven, folded_root=fold_proof("leaf", "proof"))
-        return add_columns(folded, verified="(folded_root = root) IS TRUE")
+        trusted = "root" if published_root is None else literal(published_root.lower())
+        return add_columns(folded, verified=f"(folded_root = {trusted}) IS TRUE")
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs``, and :meth:`Manifest.verify` every row of a ``copy`` of them against it.
+
+    Here ``leaf`` is the recorded one, and ``proof_sha256`` stands for the proof: it is the digest of all siblings,
+    level by level and from left to right.
+    """
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    checked = Manifest.build(leaves_of(docs)).verify(leaves_of(copy))
+    return checked.selectExpr(
+        "doc_id",
+        "recorded_leaf AS leaf",
+        "subroot",
+        "root",
+        f"sha2({siblings}, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+        "source",
+        "position",
+    )
 
 
 def _source_proofs(subroots: DataFrame, shape: TreeShape) -> DataFrame:

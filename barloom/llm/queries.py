@@ -112,22 +112,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the corpus' Merkle manifest, and check against it a copy in which half the texts lost their line ends."""
-    tampered = r"IF(crc32(string(doc_id)) % 2 = 0, replace(text, '\n', ''), text)"
+    """Build the corpus' Merkle manifest, then read every document again and prove that it belongs to the root."""
     docs = read_table(spark, data_dir, DOCUMENTS)
-    manifest = merkle.Manifest.build(merkle.leaves_of(docs))
-    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
-    return manifest.verify(merkle.leaves_of(add_columns(docs, text=tampered))).selectExpr(
-        "doc_id",
-        "recorded_leaf AS leaf",
-        "subroot",
-        "root",
-        f"sha2({siblings}, 256) AS proof_sha256",
-        "folded_root",
-        "verified",
-        "source",
-        "position",
-    )
+    return merkle.audit_copy(docs, docs)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

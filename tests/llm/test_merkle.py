@@ -1,6 +1,5 @@
 """The manifest, against sorting the leaves and hashing them level by level."""
 
-import zlib
 from hashlib import sha256
 
 import numpy as np
@@ -8,7 +7,8 @@ import pytest
 
 from barloom.llm import bitmap_ranks, queries
 from barloom.llm.bitmap_ranks import RankIndex
-from barloom.llm.merkle import LEAF_FIELDS, Manifest, TreeShape, leaves_of
+from barloom.llm.merkle import LEAF_FIELDS, Manifest, TreeShape, audit_copy, leaves_of
+from barloom.llm.tables import DOCUMENTS
 from barloom.session import GROUP_ROWS
 from tests.helpers import frame, mapping, records
 from tests.llm.helpers import ODD_TEXTS, assert_runs_no_python, documents, prose, sample_rows, with_clashes
@@ -47,6 +47,19 @@ def plain_manifest(rows, arity=3):
     }
 
 
+def plain_audit(rows, copy):
+    manifest, audit = plain_manifest(rows), []
+    for row in sorted(copy, key=lambda row: row["doc_id"]):
+        entry, node = manifest[row["doc_id"]], plain_leaf(row)
+        proof = entry.pop("proof")
+        for step in proof:
+            node = digest(step["before"], node, step["after"])
+        siblings = digest(*(step["before"] + step["after"] for step in proof))
+        checked = dict(proof_sha256=siblings, folded_root=node, verified=plain_leaf(row) == entry["leaf"])
+        audit.append(entry | checked | {"doc_id": row["doc_id"], "source": row["source"]})
+    return audit
+
+
 def assert_proves_all(manifest, docs, arity=3):
     expected, found = plain_manifest(records(docs), arity), records(manifest.verify(leaves_of(docs)))
     assert len(found) == len(expected) and all(row["verified"] for row in found)
@@ -68,23 +81,20 @@ def test_ranks_count_the_smaller_ids_of_a_group_however_they_are_spread(spark, m
     assert largest == len(groups["dense"]) and index.containers.where("_group = 'dense'").count() == 4
 
 
-def test_the_job_notices_exactly_the_texts_that_lost_a_line_end(spark, data_dir):
+def test_the_job_proves_every_document(spark, small_data_dir):
+    rows, result = sample_rows(small_data_dir, "documents"), queries.manifest_proofs(spark, small_data_dir)
+    assert records(result, "doc_id") == plain_audit(rows, rows)
+    assert_runs_no_python(result)
+
+
+def test_an_audit_notices_exactly_the_texts_that_lost_a_line_end(spark, data_dir):
     rows = sample_rows(data_dir, "documents")
-    manifest, expected = plain_manifest(rows), []
-    for row in sorted(rows, key=lambda row: row["doc_id"]):
-        entry, is_tampered = manifest[row["doc_id"]], row["text"] and zlib.crc32(b"%d" % row["doc_id"]) % 2 == 0
-        presented = row | {"text": row["text"].replace("\n", "")} if is_tampered else row
-        node, proof = plain_leaf(presented), entry.pop("proof")
-        for step in proof:
-            node = digest(step["before"], node, step["after"])
-        siblings = digest(*(step["before"] + step["after"] for step in proof))
-        checked = dict(proof_sha256=siblings, folded_root=node, verified=not (is_tampered and "\n" in row["text"]))
-        expected.append(entry | checked | {"doc_id": row["doc_id"], "source": row["source"]})
+    # The copy is deliberately corrupted for the test.
+    copy = [row | {"text": row["text"].replace("\n", "")} if row["text"] and row["doc_id"] % 2 else row for row in rows]
 
-    result = queries.manifest_proofs(spark, data_dir)
+    found = records(audit_copy(frame(spark, DOCUMENTS, rows), frame(spark, DOCUMENTS, copy)), "doc_id")
 
-    assert records(result, "doc_id") == expected and {row["verified"] for row in expected} == {True, False}
-    assert_runs_no_python(result)
+    assert found == plain_audit(rows, copy) and {row["verified"] for row in found} == {True, False}
 
 
 @pytest.mark.parametrize("shape", [TreeShape(3, 2), TreeShape(2, 4)])
@@ -138,6 +148,21 @@ def test_two_manifests_tell_without_any_text_which_documents_were_added_altered_
     ]
 
 
+def test_an_amended_manifest_is_that_of_the_changed_corpus_and_fails_the_root_published_before(spark):
+    old = {n: (n, f"text {n}", "en", [None, "a", "b"][n % 3]) for n in range(-10, 20)} | {50: (50, "", None, "lone")}
+    changed = {0: (0, None, "en", None), 1: (1, "text 1", "en", "b"), 99: (99, "new", "de", "c")}
+    corpus = documents(spark, [row for n, row in (old | changed).items() if n not in (5, 50)])
+    fresh = with_clashes(leaves_of(documents(spark, [*changed.values(), changed[99], (None, "nameless")])), "_group")
+    removed = frame(spark, "doc_id bigint", zip([5, 5, 50, 99, 1234, None]))
+
+    amended = Manifest.build(leaves_of(documents(spark, old.values())), TreeShape(3, 2)).amended(fresh, removed)
+
+    assert_proves_all(amended, corpus)
+    for docs, is_current in ((corpus, True), (documents(spark, old.values()), False)):
+        root = plain_manifest(records(docs))[2]["root"].upper()
+        assert {row["verified"] for row in records(amended.verify(leaves_of(corpus), root))} == {is_current}
+
+
 def test_the_manifest_of_no_documents_verifies_none(spark):
     manifest = Manifest.build(leaves_of(documents(spark, [])))
     assert manifest.sources().count() == 0
