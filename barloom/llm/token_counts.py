@@ -1,4 +1,4 @@
-"""Exact token counts by the whole-token shortcut, for files of the ``tokenizers`` library and SentencePiece models.
+"""Exact token counts by the whole-token shortcut, for files of ``tokenizers``, SentencePiece and ``tiktoken``.
 
 A tokenizer splits a text into pre-tokens and merges within each. Most pre-tokens of natural text are themselves in the
 vocabulary, but that alone does not make them one token, since the merges may take another way. So before any text is
@@ -12,6 +12,7 @@ other pieces of a text are normalised and split by the library, and then take th
 from __future__ import annotations
 
 import re
+from base64 import b64decode
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from barloom.functions.columns import add_columns
@@ -48,6 +50,11 @@ _BYTES = {spelled: byte for byte, spelled in _SPELLING.items()}
 _MARK = "\u2581"
 _MARKED_WORD = re.compile(f"{_MARK}+[^{_MARK}]*")
 
+# A rank file names no pre-tokenizer. This is the usual pattern of byte-level vocabularies.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Places at which that pattern always ends a pre-token: where white space begins, and between a letter and punctuation.
+_SURE_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-z])(?=[.,;:!?])")
+
 
 def _spelled(text: str) -> str:
     return text.encode().decode("latin-1").translate(_SPELLING)
@@ -194,14 +201,47 @@ class PieceCounter:
     def _count_text(self, text: str) -> tuple[int, int]:
         if not self._whole:
             return len(self._processor.encode(text)), 0
-        words = _MARKED_WORD.findall(self._processor.normalize(text))
-        rest = [word for word in words if word not in self._whole]
-        n_whole = len(words) - len(rest)
-        return n_whole + sum(map(self._merged.__getitem__, rest)), n_whole
+        return _count_words(_MARKED_WORD.findall(self._processor.normalize(text)), self._whole, self._merged)
+
+
+class RankCounter:
+    """Like :class:`BatchCounter`, for the ``ranks`` of a ``tiktoken`` file that splits by :data:`RANK_PATTERN`.
+
+    Texts are cut only where the pattern cuts under any version of Unicode, and the library splits what is left.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], whole: frozenset[str] = frozenset()):
+        self._encoding = Encoding("ranks", pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._whole, self._merged = whole, _Remembered(lambda piece: len(self._encoding.encode_ordinary(piece)))
+
+    @classmethod
+    def prove(cls, ranks: dict[bytes, int]) -> frozenset[str]:
+        """The vocabulary strings that encode alone as one token. The pattern may split one, which then does not."""
+        merged = cls(ranks)._merged
+        return frozenset(text for token in ranks if merged[text := token.decode(errors="ignore")] == 1)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        counts = (_count_words(_SURE_CUT.split(text), self._whole, self._merged) for text in texts.to_pylist())
+        return np.fromiter(counts, np.dtype((np.int64, 2)), len(texts))
+
+
+def _count_words(words: list[str], whole: frozenset[str], merged: _Remembered) -> tuple[int, int]:
+    rest = [word for word in words if word not in whole]
+    n_whole = len(words) - len(rest)
+    return n_whole + sum(map(merged.__getitem__, rest)), n_whole
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a ``.tiktoken`` file with their ranks."""
+    lines = filter(None, Path(tokenizer_path(path)).read_bytes().splitlines())
+    return {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def prepare_counter(path: str) -> Callable[[], BatchCounter | PieceCounter]:
+def prepare_counter(path: str) -> Callable[[], BatchCounter | PieceCounter | RankCounter]:
     """Prove a tokenizer file's whole tokens. Returns a function that makes its counter in any process."""
+    if path.endswith(".tiktoken"):
+        ranks = read_ranks(path)
+        return partial(RankCounter, ranks, RankCounter.prove(ranks))
     if path.endswith(".model"):
         model = Path(tokenizer_path(path)).read_bytes()
         return partial(PieceCounter, model, PieceCounter.prove(model))
@@ -214,7 +254,7 @@ class TokenCounter:
     """Counts the tokens of documents in tasks. What is sent to them is bounded by the vocabulary.
 
     ``path`` is a tokenizer file on the machine that starts the job, absolute or in the folder ``$TOKENIZER_DIR``. One
-    whose name ends in ``.model`` is read by SentencePiece.
+    whose name ends in ``.model`` is read by SentencePiece, and one in ``.tiktoken`` as ranks without special tokens.
     """
 
     def __init__(self, spark: SparkSession, path: str):

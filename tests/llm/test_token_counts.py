@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from barloom.llm import queries, token_counts
-from barloom.llm.token_counts import BatchCounter, TokenCounter, WholeTokens, prepare_counter
+from barloom.llm.token_counts import BatchCounter, RankCounter, TokenCounter, WholeTokens, prepare_counter, read_ranks
 from barloom.llm.tokenizer import read_tokenizer, tokenizer_path
 from barloom.llm.word_cuts import WordCuts
 from tests.helpers import physical_plan, records
@@ -21,6 +22,7 @@ from tests.llm.helpers import ODD_TEXTS, documents, prose, sample_rows, with_cla
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 MODEL = "piece_bpe_32k.model"
+RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 # What normalisers and pre-tokenizers tell apart.
 SNIPPETS = [*"   \n\n\t\r\x1c\x85 　aZ1..,;!?'-<ΣİẞǅÅéЖª漢😀́", "'s", "'LL", "the", "The", "<|endoftext|>"]
 
@@ -76,6 +78,33 @@ def test_a_sentence_piece_model_counts_in_tasks_and_takes_the_shortcut(spark, sm
     assert rows[0]["n_whole"] == 3
 
 
+@cache
+def ranked(name):
+    encoding = Encoding(name, pat_str=token_counts.RANK_PATTERN, mergeable_ranks=read_ranks(name), special_tokens={})
+    return prepare_counter(name)(), encoding
+
+
+@pytest.mark.parametrize("name", RANK_FILES)
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(SNIPPETS) | st.characters(codec="utf-8"), min_size=8).map("".join))
+def test_counts_by_ranks_are_those_of_the_whole_text(name, text):
+    counter, encoding = ranked(name)
+    assert counter.count(pa.array([text]))[0, 0] == len(encoding.encode_ordinary(text))
+
+
+def test_a_rank_file_counts_in_tasks_like_the_same_vocabulary_in_the_other_library(spark, small_data_dir):
+    texts = ["the cat sat.", *ODD_TEXTS, *(row["text"] for row in sample_rows(small_data_dir, "documents"))]
+    tokenizer = read_tokenizer(FILES[1])
+    tokenizer.encode_special_tokens = True
+    rows = records(TokenCounter(spark, RANK_FILES[0]).count(documents(spark, texts)), "doc_id")
+    assert [row["n_tokens"] for row in rows] == plain_counts(tokenizer, texts) and rows[0]["n_whole"] == 4
+
+
+def test_a_ranked_string_that_the_pattern_splits_is_not_taken_for_one_token():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"a1": 257}
+    assert RankCounter(ranks, RankCounter.prove(ranks)).count(pa.array(["ab", "a1"])).tolist() == [[1, 1], [2, 0]]
+
+
 def test_a_vocabulary_string_that_the_merges_never_reach_is_not_taken_for_one_token():
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", ".", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
