@@ -16,10 +16,13 @@ from math import factorial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.columns import add_columns, aggregate, listed
+from barloom.functions.columns import add_columns, aggregate, listed, literal, quoted
+from barloom.functions.numbers import double
 from barloom.operators.skew import broadcast_if_small
 from barloom.session import materialize
 
+_OWN_COLUMNS = ("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "shapley")
+
 
 def first_rank(beginning: Sequence[int], n_filters: int) -> int:
     """The lexicographic rank, from 0, of the first order that has this beginning."""
@@ -55,12 +58,14 @@ def audit_orders(
     - ``shapley``: what its filter removes in all orders together, which is ``n!`` times the filter's Shapley value.
 
     A condition that is null does not hold, and a null part is the empty string. Repeated rows each count. The
-    expressions may use columns of any name. No rows give no rows.
+    expressions may use columns of any name, and a loss may have any name but those above. No rows give no rows.
     """
     if not filters or any(len(letter) != 1 for letter in filters):
         raise ValueError("Name at least one filter, and each by a single letter")
-    spark, letters, n_filters = rows.sparkSession, sorted(filters), len(filters)
-    tallies = {"removed": "true", **(losses or {})}
+    spark, letters, n_filters, losses = rows.sparkSession, sorted(filters), len(filters), losses or {}
+    if taken := [name for name in losses if name.lower() in _OWN_COLUMNS]:
+        raise ValueError(f"The losses {taken} are named like columns of the audit")
+    tallies = {"removed": "true"} | {f"_loss{place}": condition for place, condition in enumerate(losses.values())}
     mask = " + ".join(f"IF({filters[letter]}, {1 << place}, 0)" for place, letter in enumerate(letters))
     marked = rows.selectExpr(
         f"coalesce(string({part}), '') AS part",
@@ -88,11 +93,25 @@ def audit_orders(
         "removed",
         "_failing[_filter] - removed AS redundant",
         "_failing_alone[_filter] AS unique_fails",
-        *(losses or {}),
+        *(f"_loss{place} AS {quoted(name)}" for place, name in enumerate(losses)),
         "sum(removed) OVER (PARTITION BY part, _filter) AS shapley",
     )
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` and ``filter_order`` of an audit: the ``cost`` of applying it, and whether it ``is_cheapest``.
+
+    All orders keep the same rows, but a filter is paid only for those that reach it. ``costs`` are what each letter
+    takes per row; one that is not named is free. Of a part's equally cheap orders the first in the alphabet is marked.
+    """
+    priced = (f"WHEN {literal(letter)} THEN {double(cost)}" for letter, cost in costs.items())
+    price = f"CASE substr(filter_order, step, 1) {' '.join(priced)} ELSE 0D END" if costs else "0D"
+    # Adding the steps in their order makes ties the same in every run.
+    in_order = f"sort_array(collect_list(struct(step, {price} * (kept + removed) AS paid))).paid"
+    totals = aggregate(audit, ["part", "filter_order"], cost=f"aggregate({in_order}, 0D, (total, one) -> total + one)")
+    return add_columns(totals, is_cheapest="row_number() OVER (PARTITION BY part ORDER BY cost, filter_order) = 1")
+
+
 def _cells(per_mask: DataFrame, letters: Sequence[str]) -> DataFrame:
     """Every part's ranks and steps, with the place of the step's ``_filter`` and the totals that no order changes."""
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.llm import queries, sql
-from barloom.llm.filter_audit import audit_orders, removal_intervals
+from barloom.llm.filter_audit import audit_orders, order_costs, removal_intervals
 from barloom.llm.tables import DOCUMENTS, LABELS
 from barloom.llm.text_filters import FAILURES, Limits, find_failures, with_labels
 from barloom.session import BROADCAST_ROWS, GROUP_ROWS
@@ -46,6 +46,31 @@ def test_any_conditions_are_audited_as_if_each_order_were_applied(spark):
     assert [tuple(row.values()) for row in found] == [(*row, shares[row[0], row[1][row[2] - 1]]) for row in expected]
 
 
+def test_an_order_costs_what_its_filters_take_for_the_rows_that_reach_them(spark):
+    def paid(order, fails):
+        reached = next((step for step, letter in enumerate(order, start=1) if fails["abc".index(letter)]), 3)
+        return sum(costs.get(letter, 0) for letter in order[:reached])
+
+    costs = {"a": 10, "b": 0.5}
+    parts = {"clean": [[False] * 3], "mixed": (np.random.default_rng(0).random((100, 3)) < [0.8, 0.1, 0.3]).tolist()}
+    rows = [(part, *fails) for part, own in parts.items() for fails in own]
+    audit = audit_orders(frame(spark, "p string, a boolean, b boolean, c boolean", rows), dict(zip("abc", "abc")), "p")
+
+    found = records(order_costs(audit, costs), "part", "filter_order")
+
+    expected = [sum(paid(order, fails) for fails in own) for own in parts.values() for order in permutations("abc")]
+    assert [row["cost"] for row in found] == expected
+    assert [row["filter_order"] for row in found if row["is_cheapest"]] == ["abc", "cba"]
+
+
+def test_a_loss_may_have_any_name_but_one_of_the_audits_own(spark):
+    rows = frame(spark, "fails boolean, dear boolean", [(True, True), (True, False)])
+    (found,) = records(audit_orders(rows, {"a": "fails"}, losses={"dear ones": "dear", "_mask": "false"}))
+    assert (found["removed"], found["dear ones"], found["_mask"]) == (2, 1, 0)
+    with pytest.raises(ValueError, match="named like columns"):
+        audit_orders(rows, {"a": "fails"}, losses={"Removed": "dear"})
+
+
 def test_each_filter_fails_just_beyond_its_limit(spark):
     texts = {
         "a b c": {"is_short"},
