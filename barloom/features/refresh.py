@@ -57,6 +57,11 @@ class PendingSync:
         """A stored table's rows of touched series, from their first changed bar on."""
         return self.of_touched_series(table, "changed_from").where(_IS_AFFECTED).drop("changed_from")
 
+    def unaffected(self, rows: DataFrame) -> DataFrame:
+        """The rows of untouched series, and those of touched ones before their first changed bar."""
+        marked = look_up_sized(rows, self.touched, self.n_touched, SERIES_KEY, ["date_time"], "left")
+        return marked.where(f"({_IS_AFFECTED}) IS NOT TRUE").drop("changed_from")
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -68,9 +73,9 @@ class FeatureTable:
 
     def rebuild(self) -> DataFrame:
         """Write the table anew from the whole store, and return it."""
-        features = self._features(self.warehouse.read(PRICE_DATA))
+        features = self._features(prices := self.warehouse.read(PRICE_DATA))
         table = self._table(features)
-        table.replace(checkpoint(features))
+        table.replace(features, n_rows=prices.count())
         return table.read().drop(PARTITION, BUCKET)
 
     def read(self) -> DataFrame:
@@ -96,7 +101,8 @@ class FeatureTable:
         table = self._table(fresh)
         if not table.is_written():
             self.rebuild()
-        table.merge(fresh, deletes=pending.affected(table))
+        keys = pending.affected(table).select(*BAR_KEY).union(changed.select(*BAR_KEY))
+        table.rewrite(keys, lambda stored: pending.unaffected(stored).unionByName(fresh))
         prices.upsert(pending.bars)
         rewritten = with_ticker(pending.affected(table), self.warehouse.read(INSTRUMENTS))
         return rewritten.selectExpr("ticker", *fresh.drop("instrument_id").columns)

@@ -12,7 +12,7 @@ instruments and times that it touches. The number of buckets is stored with the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from threading import RLock
@@ -25,7 +25,7 @@ from barloom.functions.columns import add_columns, aggregate, listed, literal
 from barloom.functions.intervals import STEP_SECONDS, partition_prefix
 from barloom.operators.pruning import reached_folders
 from barloom.operators.ranking import number_rows
-from barloom.operators.skew import broadcast_if_small, shuffle_partitions
+from barloom.operators.skew import MAX_TASK_ROWS, broadcast_if_small, shuffle_partitions
 from barloom.schemas import BUCKET, MAX_BUCKETS, PARTITION, TableSpec
 from barloom.session import BUCKETS, apply_runtime_defaults, materialize_and_measure, new_work_folder
 from barloom.sources.files import VersionedFolder, exists, names_matching, read_lines, version_number, write_lines
@@ -131,10 +131,25 @@ class Table:
         first, last = rows.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
         return rows.join(self.read().where(f"{key} BETWEEN {first} AND {last}"), key, "left_anti")
 
-    def replace(self, rows: DataFrame, n_buckets: int | None = None) -> None:
-        """Make ``rows`` the whole content of the table, optionally with another number of buckets."""
+    def replace(self, rows: DataFrame, n_buckets: int | None = None, n_rows: int = 0) -> None:
+        """Make ``rows`` the whole content of the table, optionally with another number of buckets.
+
+        An estimate of ``n_rows`` lets a large table be written by more tasks.
+        """
         with self.lock:
-            self._write(rows, _Layout([], n_buckets or self._layout().n_buckets))
+            self._write(rows, _Layout([], n_buckets or self._layout().n_buckets), n_rows)
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the folders in which some ``keys`` lie by what ``change`` makes of them.
+
+        Unlike with :meth:`merge`, the new rows are computed once and go straight into the table.
+        """
+        with self.lock:
+            layout = self._layout()
+            ((n_keys, names),) = keys.selectExpr(*self._footprint(layout)).collect()
+            if n_keys:
+                stored = self.conform(self._read(touched := layout.named(names)))
+                self._write(change(stored), layout.without(touched), max(stored.count(), n_keys))
 
     def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None, is_cheap: bool = False) -> int:
         """Remove the keys of ``deletes``, then insert or replace ``upserts``, whose keys are unique, as one change.
@@ -252,10 +267,10 @@ class Table:
             return rows.withMetadata(BUCKET, {"by": self.spec.bucket_by, "count": layout.n_buckets})
         return rows
 
-    def _write(self, rows: DataFrame, kept: _Layout) -> None:
-        """Add a version with ``rows``, in which the ``kept`` folders of earlier versions stay live."""
+    def _write(self, rows: DataFrame, kept: _Layout, n_rows: int = 0) -> None:
+        """Add a version with about ``n_rows`` ``rows``, in which the ``kept`` folders of earlier versions stay live."""
         apply_runtime_defaults(self.spark)
-        levels, n_tasks = self.spec.folders(kept.n_buckets), shuffle_partitions(rows)
+        levels, n_tasks = self.spec.folders(kept.n_buckets), max(shuffle_partitions(rows), n_rows // MAX_TASK_ROWS)
         rows = add_columns(self.conform(rows), **levels)
         if self.spec.bucket_by:
             time_slice = f"floor(unix_seconds(date_time) / ({STEP_SECONDS} * {SLICE_BARS}))"
