@@ -27,7 +27,7 @@ from barloom.operators.pruning import reached_folders
 from barloom.operators.ranking import number_rows
 from barloom.operators.skew import MAX_TASK_ROWS, broadcast_if_small, shuffle_partitions
 from barloom.schemas import BUCKET, MAX_BUCKETS, PARTITION, TableSpec
-from barloom.session import BUCKETS, apply_runtime_defaults, materialize_and_measure, new_work_folder
+from barloom.session import BROADCAST_ROWS, BUCKETS, apply_runtime_defaults, materialize_and_measure, new_work_folder
 from barloom.sources.files import VersionedFolder, exists, names_matching, read_lines, version_number, write_lines
 from barloom.sources.tables import read_parquet, table_path
 
@@ -169,9 +169,13 @@ class Table:
             if layout.folders is not None and not n_changes:
                 return 0
             touched = layout.named(names)
-            keys = broadcast_if_small(changes.select(*self.spec.key), n_changes)
-            unchanged = self.conform(self._read(touched).join(keys, list(self.spec.key), "left_anti"))
-            self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), layout.without(touched))
+            stored, kept = self._read(touched), layout.without(touched)
+            if self.spec.bucket_by and n_changes > BROADCAST_ROWS.of(self.spark):
+                self._write(stored, kept, stored.count() + n_changes, changes)
+            else:
+                keys = broadcast_if_small(changes.select(*self.spec.key), n_changes)
+                unchanged = self.conform(stored.join(keys, list(self.spec.key), "left_anti"))
+                self._write(unchanged.union(self.conform(changes.where("NOT _deleted"))), kept)
         return n_changes
 
     def upsert(self, rows: DataFrame) -> int:
@@ -267,14 +271,21 @@ class Table:
             return rows.withMetadata(BUCKET, {"by": self.spec.bucket_by, "count": layout.n_buckets})
         return rows
 
-    def _write(self, rows: DataFrame, kept: _Layout, n_rows: int = 0) -> None:
-        """Add a version with about ``n_rows`` ``rows``, in which the ``kept`` folders of earlier versions stay live."""
+    def _write(self, rows: DataFrame, kept: _Layout, n_rows: int = 0, changes: DataFrame | None = None) -> None:
+        """Add a version with about ``n_rows`` ``rows``, in which the ``kept`` folders of earlier versions stay live.
+
+        A table of bars takes ``changes`` to these rows within the shuffle that lays them out, which saves a join.
+        """
         apply_runtime_defaults(self.spark)
         levels, n_tasks = self.spec.folders(kept.n_buckets), max(shuffle_partitions(rows), n_rows // MAX_TASK_ROWS)
-        rows = add_columns(self.conform(rows), **levels)
+        rows = self.conform(rows)
+        rows = add_columns(rows if changes is None else rows.unionByName(changes, allowMissingColumns=True), **levels)
         if self.spec.bucket_by:
             time_slice = f"floor(unix_seconds(date_time) / ({STEP_SECONDS} * {SLICE_BARS}))"
-            rows = rows.repartitionById(n_tasks, F.expr(f"int(pmod(hash({listed(levels)}) + {time_slice}, {n_tasks}))"))
+            # A period's buckets go to consecutive tasks, so those of the busiest one do not pile up in a few.
+            task = f"int(pmod({time_slice} + hash({PARTITION}) + {BUCKET}, {n_tasks}))"
+            rows = add_columns(rows, _task=task).repartitionById(n_tasks, "_task")
+            rows = (rows if changes is None else _after_changes(rows, [*levels, *self.spec.key, "_task"])).drop("_task")
         elif levels:
             rows = rows.repartitionByRange(n_tasks, *levels, *self.spec.key)
 
@@ -289,6 +300,13 @@ class Table:
         self._versions.add(write)
 
 
+def _after_changes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of changes and stored rows, whose ``_deleted`` is null: the upserts, and the rows whose key no change names."""
+    is_named = f"count(_deleted) OVER (PARTITION BY {listed(key)}) > 0"
+    marked = add_columns(rows, _is_named=" AND ".join([is_named, *(f"{name} IS NOT NULL" for name in key)]))
+    return marked.where("NOT coalesce(_deleted, _is_named)").drop("_deleted", "_is_named")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables and exports under one root. A table that was never written reads from the ``seed`` folder."""
