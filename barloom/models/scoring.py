@@ -91,9 +91,14 @@ def failing_on_refusal(scored: DataFrame) -> DataFrame:
     return add_columns(scored, prediction=f"IF(refusal IS NULL, prediction, {complaint})").drop("refusal")
 
 
-def predict_linear(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-    """:func:`predict` for a caller who knows that all models are linear."""
-    return failing_on_refusal(_apply_linear(rows, route(models), GroupSizes.measure(rows, on), row_id))
+def predict_linear(
+    rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str], *told_by: str
+) -> DataFrame:
+    """:func:`predict` for a caller who knows that all models are linear.
+
+    A key may have several models, which the columns ``told_by`` tell apart. Each of them then scores all its rows.
+    """
+    return failing_on_refusal(_apply_linear(rows, route(models), GroupSizes.measure(rows, on), row_id, *told_by))
 
 
 def predict(rows: DataFrame, models: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
@@ -148,10 +153,12 @@ def _refusal(reason: str) -> str:
     return f"IF({reason} IS NULL, NULL, struct(_version AS version, string({reason}) AS reason))"
 
 
-def _apply_linear(rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str]) -> DataFrame:
+def _apply_linear(
+    rows: DataFrame, models: DataFrame, groups: GroupSizes, row_id: Sequence[str], *told_by: str
+) -> DataFrame:
     """Answer the rows whose model is linear, absent or refused."""
     terms = models.selectExpr(
-        *groups.keys, "_route", f"{_refusal('reason')} AS refusal", f"{linear_terms('offered')} AS _linear"
+        *groups.keys, *told_by, "_route", f"{_refusal('reason')} AS refusal", f"{linear_terms('offered')} AS _linear"
     )
     paired = groups.join(rows, terms, row_id, "left").where("_route IS NULL")
     prediction = f"IF(refusal IS NULL, {linear_value('_linear', 'inputs')}, NULL)"

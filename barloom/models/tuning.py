@@ -18,6 +18,8 @@ from barloom.features.steps import run_steps
 from barloom.functions.columns import add_columns, aggregate, listed, literal
 from barloom.functions.numbers import rmse
 from barloom.models.registry import register
+from barloom.models.regressor import LINEAR
+from barloom.models.scoring import predict, predict_linear
 from barloom.models.training import MODEL_OWNER, Examples, load_series, open_range, predict_with
 from barloom.operators.series import SeriesFrame
 from barloom.plans.tuning_plan import TuningPlan
@@ -80,8 +82,12 @@ class _Search:
         each = f"explode(array({listed(map(str, self.plan.candidates(feature_set)))}))"
         wanted = add_columns(aggregate(examples.training_rows, MODEL_OWNER, n_train="count(*)"), candidate=each)
         models, trial = materialize(self._fit(feature_set, examples, wanted)), [*MODEL_OWNER, "candidate"]
-        rows = add_columns(examples.rows.where("split_name = 'validation'"), candidate=each)
-        scored = predict_with(self.plan.regressors[0], rows, models, trial)
+        rows = examples.rows.where("split_name = 'validation'")
+        if self.plan.regressors[0].form == LINEAR:
+            # The rows are partitioned by instrument, so they meet all its candidates without being copied or moved.
+            scored = predict_linear(rows, models, ["instrument_id"], ["date_time"], "candidate")
+        else:
+            scored = predict(add_columns(rows, candidate=each), models, trial, ["date_time"])
         errors = aggregate(scored, trial, rmse_val=rmse("target", "prediction"))
         described = models.selectExpr(*trial, "params", "size(input_names) AS n_inputs").join(wanted, trial)
         return add_columns(described.join(errors, trial, "left"), feature_set=literal(feature_set))

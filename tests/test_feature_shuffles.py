@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from barloom.models.training import train
+from barloom.models.tuning import tune as search
 from barloom.plans.training_plan import TrainingPlan
+from barloom.plans.tuning_plan import TuningPlan
 from barloom.schemas import PRICE_DATA
 from barloom.session import checkpoint_partitioned
 from barloom.sources.configs import shipped_config
@@ -50,3 +52,9 @@ def test_features_are_scaled_and_scored_in_place(spark, warehouse, prices):
     with never_shuffling(spark, "rsi14|inputs"):
         run = train(warehouse, prices, replace(plan, models=plan.models[:1]))
     assert run.predictions.count() == 1200 + 900 - 2 * 60
+
+
+def test_validation_rows_are_not_shuffled_for_each_candidate(spark, warehouse, prices):
+    with never_shuffling(spark, r"rsi14|inputs#.*candidate|candidate#.*\binputs"):
+        run = search(warehouse, prices, TuningPlan.load(shipped_config("tune_models")))
+    assert run.trials.where("rmse_val > 0").count() == 2 * 10
