@@ -1,5 +1,7 @@
 """The registry, the path from training to serving, and what serving writes."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -18,7 +20,7 @@ from barloom.schemas import (
 )
 from barloom.serving import forecasts, queries
 from barloom.serving.ensembles import Ensembles
-from barloom.serving.history import backtest
+from barloom.serving.history import backtest, daily_history
 from barloom.serving.promotion import promote
 from barloom.serving.routing import entry_statuses
 from barloom.session import materialize
@@ -132,3 +134,14 @@ def test_only_better_versions_are_promoted_and_a_rerun_changes_nothing(warehouse
     assert not any(row.promoted for row in promote(warehouse).collect())
     production = Registry.open(warehouse).aliased("Production")
     assert mapping(production, "model_name", "model_version") == {"better": 2, "equal": 1, "unused": 1}
+
+
+def test_only_the_models_of_the_assets_being_scored_are_copied(spark, odd_dir):
+    warehouse = Warehouse.working_copy(spark, odd_dir)
+    ensembles, prices = Ensembles.of(warehouse), warehouse.read(PRICE_DATA)
+    nobody = ensembles.assets_of(warehouse.read(INSTRUMENTS)).limit(0)
+
+    with patch("barloom.serving.ensembles.materialize", side_effect=materialize) as copy:
+        ensembles.score(daily_history(prices), nobody, prices)
+
+    assert copy.call_args.args[0].count() == 0 < ensembles.versions().count()
