@@ -44,6 +44,7 @@ from barloom.models.regressor import FOREST, LINEAR, MLLIB, NEIGHBOURS, PICKLED,
 from barloom.models.trees import walk, walk_packed
 from barloom.operators.skew import GroupSizes
 from barloom.schemas import MODEL_VERSIONS
+from barloom.session import BROADCAST_ROWS
 
 # For each form that Python scores: the predictions, from a model's packed parts and a matrix of its own inputs.
 PREDICTORS = {
@@ -117,7 +118,8 @@ def predict_or_refuse(
     """
     loads = aggregate(rows, on, _load=f"sum(greatest(array_size(inputs) DIV {_INPUTS_PER_ROW}, 1))")
     groups = GroupSizes.of(loads, on, "_load", BATCH_ROWS)
-    parts = [_apply_linear(rows, models, groups, row_id), _apply_in_python(rows, models, groups, row_id)]
+    for_sql, for_python = _divided(rows, models.where(f"_route = '{_IN_PYTHON}'").select(*on))
+    parts = [_apply_linear(for_sql, models, groups, row_id), _apply_in_python(for_python, models, groups, row_id)]
     return reduce(DataFrame.unionByName, parts + [_apply_mllib(rows, models, groups, row_id, one) for one in pipelines])
 
 
@@ -149,6 +151,13 @@ def transform_inputs(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     return add_columns(scored, prediction=f"IF({lacks_input}, NULL, prediction)").drop("inputs", "features")
 
 
+def _divided(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The rows without and with one of the keys, ahead of any shuffle; with too many keys for that, all rows twice."""
+    if keys.count() > BROADCAST_ROWS.of(rows.sparkSession):
+        return [rows, rows]
+    return [rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_anti", "left_semi")]
+
+
 def _refusal(reason: str) -> str:
     return f"IF({reason} IS NULL, NULL, struct(_version AS version, string({reason}) AS reason))"
 
@@ -183,8 +192,7 @@ def _apply_in_python(rows: DataFrame, models: DataFrame, groups: GroupSizes, row
     on, batch_key, model = groups.keys, [*groups.keys, "_salt"], ("estimator", "packed", "nodes", "offered", "_places")
     others, routed = [name for name in rows.columns if name not in on], models.where(f"_route = '{_IN_PYTHON}'")
     copies = groups.replicate(routed.selectExpr(*on, *model, "_version", f"{IS_REGISTERED} AS _is_ours")).drop("_salts")
-    wanted = groups.salt(rows, row_id).join(copies.select(*batch_key), batch_key, "left_semi")
-    spread = groups.repartition(wanted, *batch_key, cost=8)
+    spread = groups.repartition(groups.salt(rows, row_id), *batch_key, cost=8)
     batches = aggregate(spread, batch_key, _rows=f"collect_list(struct({listed(others)}))").join(copies, batch_key)
     score = F.arrow_udf(_score_batches, "results array<double>, reason string")
     unpacked = batches.withColumn("_scored", score(*model, "_rows.inputs")).selectExpr(
