@@ -58,3 +58,9 @@ def test_validation_rows_are_not_shuffled_for_each_candidate(spark, warehouse, p
     with never_shuffling(spark, r"rsi14|inputs#.*candidate|candidate#.*\binputs"):
         run = search(warehouse, prices, TuningPlan.load(shipped_config("tune_models")))
     assert run.trials.where("rmse_val > 0").count() == 2 * 10
+
+
+def test_the_bars_that_models_share_are_not_shuffled_for_each(spark, warehouse, prices):
+    with never_shuffling(spark, "open#.*next_close"):
+        run = train(warehouse, prices, TrainingPlan.load(shipped_config("train_multi")))
+    assert run.records.count() == 2 * 2
