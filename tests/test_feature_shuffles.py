@@ -8,14 +8,16 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barloom.features.labels import HoldOut
+from barloom.features.steps import run_steps, stored_series
 from barloom.models.training import train
 from barloom.models.tuning import tune as search
 from barloom.plans.training_plan import TrainingPlan
 from barloom.plans.tuning_plan import TuningPlan
 from barloom.schemas import PRICE_DATA
-from barloom.session import checkpoint_partitioned
+from barloom.session import GROUP_ROWS, checkpoint_partitioned
 from barloom.sources.configs import shipped_config
-from tests.helpers import bars, frame, physical_plan, random_walk
+from tests.helpers import bars, frame, physical_plan, random_walk, records
 
 
 @pytest.fixture
@@ -64,3 +66,16 @@ def test_the_bars_that_models_share_are_not_shuffled_for_each(spark, warehouse,
     with never_shuffling(spark, "open#.*next_close"):
         run = train(warehouse, prices, TrainingPlan.load(shipped_config("train_multi")))
     assert run.records.count() == 2 * 2
+
+
+def test_the_rows_that_a_long_series_has_left_are_held_out_in_place(spark, tune):
+    tune(GROUP_ROWS, 40)
+    series = stored_series(frame(spark, PRICE_DATA, bars(range(1, 201)) + bars(range(1, 31), instrument_id=2)))
+    # The hold-out reaches back over a segment that has lost all its rows.
+    thinned = series.looking(back=3).keep("close % 2 = 0 AND close NOT BETWEEN 115 AND 190")
+
+    held = run_steps(thinned, HoldOut(10)).add(number="_position").result()
+
+    assert ") Exchange\n" not in physical_plan(held)
+    found = [(row["number"], row["is_train"]) for row in records(held, "instrument_id", "date_time")]
+    assert found == [(number, number <= length - 10) for length in (62, 15) for number in range(1, length + 1)]
