@@ -10,21 +10,23 @@ from pyspark.sql import DataFrameWriter
 
 from barloom.features.labels import HoldOut
 from barloom.features.steps import run_steps, stored_series
+from barloom.models.lstm import train_lstm
 from barloom.models.training import train
 from barloom.models.tuning import tune as search
+from barloom.plans.feature_plan import FeaturePlan
 from barloom.plans.training_plan import TrainingPlan
 from barloom.plans.tuning_plan import TuningPlan
 from barloom.schemas import PRICE_DATA
 from barloom.session import GROUP_ROWS, checkpoint_partitioned
 from barloom.sources.configs import shipped_config
-from tests.helpers import bars, frame, physical_plan, random_walk, records
+from tests.helpers import bars, frame, physical_plan, records
 
 
 @pytest.fixture
 def prices(spark):
     """Enough bars for two partitions, in a session that treats every table as too large to broadcast unasked."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield frame(spark, PRICE_DATA, bars(random_walk(1200, seed=1)) + bars(random_walk(900, seed=2), instrument_id=2))
+    yield frame(spark, PRICE_DATA, bars(range(100, 1300)) + bars(range(200, 1100), instrument_id=2))
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
@@ -79,3 +81,9 @@ def test_the_rows_that_a_long_series_has_left_are_held_out_in_place(spark, tune)
     assert ") Exchange\n" not in physical_plan(held)
     found = [(row["number"], row["is_train"]) for row in records(held, "instrument_id", "date_time")]
     assert found == [(number, number <= length - 10) for length in (62, 15) for number in range(1, length + 1)]
+
+
+def test_the_features_of_sequences_are_scaled_in_place(spark, warehouse, prices):
+    with never_shuffling(spark, "rsi14"):
+        run = train_lstm(warehouse, stored_series(prices), "net", FeaturePlan.load("lstm"), epochs=1, syncs=1)
+    assert run.predictions.count() == 1200 + 900 - 2 * 119
