@@ -128,6 +128,16 @@ def test_one_long_series_is_written_by_many_tasks(spark, warehouse):
     assert max(pq.read_metadata(file).num_rows for file in live_files(warehouse.table(PRICE_DATA))) < 5000
 
 
+def test_a_period_with_a_small_share_of_the_bars_is_not_sliced_into_tiny_files(spark, warehouse):
+    # Two weeks of minutes in January, and one minute on each day of February.
+    seconds = "IF(id < 28, 86400 * (31 + id), 60 * id)"
+    minutes = spark.range(20_000).selectExpr("1 instrument_id", "'1m' bar_interval", f"timestamp({seconds}) date_time")
+    warehouse.table(PRICE_DATA).merge(minutes)
+    sizes = {str(file): pq.read_metadata(file).num_rows for file in live_files(warehouse.table(PRICE_DATA))}
+    assert [size for file, size in sizes.items() if "part=1m-1970-02" in file] == [28]
+    assert sum(sizes.values()) == 20_000 and max(sizes.values()) < 5000
+
+
 def test_a_failed_write_is_invisible_and_earlier_reads_stay_as_they_were(spark, warehouse):
     table = warehouse.table(NOTES)
     assert contents(table) == {}
