@@ -21,7 +21,7 @@ from barloom.functions.times import DAY_SECONDS, EARLIEST, LATEST, midnight, plu
 from barloom.market.calendars import SESSION_DAYS, in_sequence, join_sessions, with_day_range
 from barloom.operators.pruning import asked_bars
 from barloom.operators.ranges import RANGES_PER_BUCKET
-from barloom.operators.skew import GroupSizes, look_up_sized
+from barloom.operators.skew import GroupSizes, broadcast_if_small, look_up_sized
 from barloom.schemas import SERIES_KEY
 from barloom.session import materialize, materialize_and_measure
 
@@ -29,6 +29,8 @@ from barloom.session import materialize, materialize_and_measure
 _INTRADAY_SLOTS = 256
 _PERIOD_SLOTS = 64
 
+# The slots that a range expects follow from these alone, so ranges of all instruments share them.
+_DAYS = ("calendar_name", "_interval", "first_day", "last_day")
 # Running totals are kept per series and calendar, and totalled per bucket.
 _LEDGER = (*SERIES_KEY, "calendar_name")
 _BUCKET = (*_LEDGER, "bucket")
@@ -55,8 +57,9 @@ def check_coverage(ranges: DataFrame, prices: DataFrame, sessions: DataFrame, ra
     """
     ids, described = list(range_id), add_columns(ranges, step=STEP_SECONDS, period=PERIOD)
     calendars = sessions.selectExpr("calendar_name", "true AS has_calendar").distinct()
-    expected = _expected_slots(described, sessions, ids)
-    asked = materialize(described.join(expected, ids, "left").join(calendars, "calendar_name", "left"))
+    dated = add_columns(with_day_range(described), _interval="nvl(bar_interval, '')")
+    expected = broadcast_if_small(*materialize_and_measure(_expected_slots(dated, sessions), "count(*)"))
+    asked = materialize(dated.join(expected, list(_DAYS), "left").join(calendars, "calendar_name", "left"))
     counted = asked.join(_count_in_ranges(asked, prices, sessions, ids), ids, "left")
     return counted.fillna(0, ["n_bars", "n_expected", "n_filled"]).selectExpr(
         *ranges.columns,
@@ -68,15 +71,15 @@ def check_coverage(ranges: DataFrame, prices: DataFrame, sessions: DataFrame, ra
     )
 
 
-def _expected_slots(ranges: DataFrame, sessions: DataFrame, ids: list[str]) -> DataFrame:
-    """Per range with sessions: how many slots they have, and the first and last instant of those slots."""
+def _expected_slots(ranges: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per distinct range of days with sessions: how many slots they have, and the first and last instant of those."""
     period_begins = period_start("session_date", "period")
     # One and a half steps from a period's first day always land in the next period.
     next_period = period_start(f"date_add({period_begins}, int(1.5D * step / {DAY_SECONDS}))", "period")
     is_counted = f"previous_session >= greatest(first_day, {period_begins})"
     return aggregate(
-        join_sessions(with_day_range(ranges), in_sequence(sessions)),
-        ids,
+        join_sessions(ranges.select(*_DAYS, "bar_interval", "step", "period").distinct(), in_sequence(sessions)),
+        _DAYS,
         n_expected=f"sum(IF(period IS NULL, {GRID_SIZE}, IF({is_counted}, 0, 1)))",
         slots_start=f"min(IF(period IS NULL, market_open, {midnight(period_begins)}))",
         slots_end=plus_micros(f"max(IF(period IS NULL, market_close, {midnight(next_period)}))", -1),
@@ -136,7 +139,9 @@ def _mark_filled_slots(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     is_open = """calendar = calendar_name AND unit = coalesce(period, 'hours') AND day = bar_day
         AND (unit != 'hours' OR date_time >= market_open AND date_time < market_close)"""
     placed = add_columns(bars, bar_day=period_start(utc_date("date_time"), "period"), slot=_slot_number("date_time"))
-    matched = placed.join(open_hours.unionByName(open_periods, allowMissingColumns=True), F.expr(is_open), "left")
+    # Calendars do not grow with the store, and most bars lie on a few recent days, which a shuffle would pile up.
+    openings = materialize_and_measure(open_hours.unionByName(open_periods, allowMissingColumns=True), "count(*)")
+    matched = placed.join(broadcast_if_small(*openings), F.expr(is_open), "left")
     return matched.selectExpr(
         *_LEDGER,
         f"{_bucket('slot')} AS bucket",
