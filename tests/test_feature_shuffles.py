@@ -70,6 +70,14 @@ def test_the_bars_that_models_share_are_not_shuffled_for_each(spark, warehouse,
     assert run.records.count() == 2 * 2
 
 
+def test_forests_are_grown_and_scored_where_their_examples_are(spark, warehouse, prices):
+    plan = TrainingPlan.load(shipped_config("train_multi"))
+    # Only the whole history fills two partitions.
+    with never_shuffling(spark, "inputs|_rows"):
+        run = train(warehouse, prices, replace(plan, data=replace(plan.data, period="5y")))
+    assert run.predictions.where("tag = 'rf'").count() == 1200 + 900 - 2 * 60
+
+
 def test_the_rows_that_a_long_series_has_left_are_held_out_in_place(spark, tune):
     tune(GROUP_ROWS, 40)
     series = stored_series(frame(spark, PRICE_DATA, bars(range(1, 201)) + bars(range(1, 31), instrument_id=2)))
